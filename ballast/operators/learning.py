@@ -60,7 +60,8 @@ def factor_loadings(vectors: DataFrame, factors: int = 3) -> DataFrame:
     gram, total = _gram_matrix(vectors)
     strengths, axes = np.linalg.eigh(gram)
     tickers = strengths.sum()
-    noise = max(1e-12, 1e-15 * tickers)
+    # A singular value under 1e-6, or within the Gram matrix's floating-point error, is no factor.
+    noise = max(1e-12, tickers * len(gram) * np.finfo(float).eps)
     leading = [i for i in np.argsort(-strengths)[:factors] if strengths[i] >= noise]
     axes = axes[:, leading] * np.where(total @ axes[:, leading] < 0, -1, 1)
     explained = F.lit((strengths[leading] / tickers).tolist()).cast("array<double>")

@@ -39,7 +39,9 @@ def daily_returns(spark: SparkSession, folder: str) -> DataFrame:
 
 def expected_returns(spark: SparkSession, folder: str) -> DataFrame:
     """The annualised historical return of each universe's picks, averaged and compounded."""
-    return estimates.mean_returns(daily_returns(spark, folder))
+    allocator = Allocator.of(Inputs(spark, folder))
+    picks = materialise(allocator.universe_picks())
+    return estimates.mean_returns(picks, allocator.closes(), DEFAULT.portfolio_size)
 
 
 def sample_covariance(spark: SparkSession, folder: str) -> DataFrame:

@@ -31,15 +31,15 @@ def shared_folder(spark: SparkSession) -> str:
 
     Only a local session may leave the setting out; it then gets a temporary folder.
     """
-    folder = spark.conf.get(CHECKPOINT_DIR, None) or spark.sparkContext.getCheckpointDir()
-    if folder:
+    context = spark.sparkContext
+    if folder := spark.conf.get(CHECKPOINT_DIR, None) or context.getCheckpointDir():
         return folder
-    if spark.sparkContext.master.split("[")[0] != "local":
+    if context.master.split("[")[0] != "local":
         raise ValueError(f"set {CHECKPOINT_DIR} to a folder that all executors share")
-    folder = tempfile.mkdtemp(prefix="ballast-")
-    atexit.register(shutil.rmtree, folder, ignore_errors=True)
-    spark.conf.set(CHECKPOINT_DIR, folder)
-    return folder
+    temporary = tempfile.mkdtemp(prefix="ballast-")
+    atexit.register(shutil.rmtree, temporary, ignore_errors=True)
+    context.setCheckpointDir(temporary)
+    return context.getCheckpointDir()
 
 
 def scratch_folder(spark: SparkSession) -> str:

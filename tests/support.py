@@ -3,7 +3,9 @@
 import datetime as dt
 from collections.abc import Iterable, Iterator
 from contextlib import contextmanager
+from itertools import count
 from pathlib import Path
+from unittest.mock import patch
 
 import duckdb
 import numpy as np
@@ -16,6 +18,7 @@ from pyspark.sql.types import StructType
 
 from ballast.operators.skew import MAX_GROUP_ROWS
 from ballast.sources.inputs import SCHEMAS
+from ballast.sources.tables import Table
 
 # Makes small tables take the paths that huge ones would: every group is hot, and no join is small.
 AS_IF_HUGE = {
@@ -41,6 +44,26 @@ def settings(spark: SparkSession, changes: dict[str, str]) -> Iterator[None]:
                 spark.conf.set(key, value)
 
 
+class Interrupted(Exception):
+    """Stands for a crash."""
+
+
+@contextmanager
+def interrupted_at(step: int, published: bool = False) -> Iterator[None]:
+    """Crash just before, or just after, the `step`-th table change of a block is published."""
+    publish, steps = Table._publish, count(1)
+
+    def failing(table, folders):
+        crashes = next(steps) == step
+        if published or not crashes:
+            publish(table, folders)
+        if crashes:
+            raise Interrupted
+
+    with patch.object(Table, "_publish", failing):
+        yield
+
+
 def day(text: str) -> dt.date:
     return dt.date.fromisoformat(text)
 

@@ -5,6 +5,7 @@ which moves times that fall into a daylight-saving gap. These expressions never
 """
 
 import datetime as dt
+from collections.abc import Iterable
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -18,6 +19,11 @@ def day_literal(day: dt.date | None) -> Column:
     return F.lit(day and day.isoformat()).cast("date")
 
 
+def is_one_of(date: Column, days: Iterable[dt.date]) -> Column:
+    """Whether `date` is among `days`, by a lookup in a set."""
+    return F.unix_date(date).isin([(day - dt.date(1970, 1, 1)).days for day in days])
+
+
 def midnight(day: dt.date | None) -> Column:
     """The start of `day`."""
     return day_literal(day).cast("timestamp_ntz")

@@ -1,7 +1,5 @@
 """The momentum score: the annualised slope of log prices, in percent, times the R² of the fit."""
 
-from typing import NamedTuple
-
 from pyspark.sql import Column, WindowSpec
 from pyspark.sql import functions as F
 
@@ -41,43 +39,31 @@ def whole_log(name: str) -> Column:
     return (F.log(price_or_null(name)) * LOG_STEPS).cast("bigint").cast("decimal(17,0)")
 
 
-class TrendSums(NamedTuple):
-    """The sums behind a regression of whole log prices y on consecutive row numbers x.
+def running_trend_sums(frame: WindowSpec, x: Column, y: Column) -> Column:
+    """The sums behind a regression of `whole_log` prices y on row numbers x, as one struct.
 
     A trailing window is the difference of two running sums, so it costs the same at any length.
     The sums are whole numbers and the difference is exact: a quiet stretch after a large move
     loses no precision, and equal windows get equal scores whatever came before them.
     """
+    sums = {"rows": F.count("*"), "priced": F.count(y), "y": F.sum(y)}
+    sums |= {"xy": F.sum(x * y), "yy": F.sum(y * y)}
+    return F.struct(*(total.over(frame).alias(name) for name, total in sums.items()))
+
 
-    rows: Column
-    priced: Column
-    y: Column
-    xy: Column
-    yy: Column
-
-    @classmethod
-    def over(cls, frame: WindowSpec, x: Column, y: Column) -> "TrendSums":
-        """Sum over a window frame, which may be empty."""
-        sums = (F.coalesce(F.sum(term).over(frame), F.lit(0)) for term in (y, x * y, y * y))
-        return cls(F.count("*").over(frame), F.count(y).over(frame), *sums)
-
-    def less(self, other: "TrendSums") -> "TrendSums":
-        """The sums over the rows that `other` does not cover."""
-        return TrendSums(*(mine - theirs for mine, theirs in zip(self, other)))
-
-    def or_longer(self, other: "TrendSums") -> "TrendSums":
-        """Whichever of the two covers more rows."""
-        longer = other.rows > self.rows
-        return TrendSums(*(F.when(longer, b).otherwise(a) for a, b in zip(self, other)))
-
-    def score(self, last_x: Column, min_rows: int) -> Column:
-        """The momentum of the rows summed, the last of which is numbered `last_x`."""
-        n = self.rows
-        sxx = n * (n * n - 1) / 12
-        sxy = (2 * self.xy - (2 * last_x - n + 1) * self.y).cast("double") / 2
-        syy = (n * self.yy - self.y * self.y).cast("double") / n
-        slope = F.try_divide(sxy, sxx)
-        r2 = F.coalesce(F.try_divide(slope * sxy, syy), F.lit(0.0))
-        # As a factor, the guard lets Spark share the terms above; as a branch it would not.
-        guard = F.when((n >= min_rows) & (self.priced == n), 1.0)
-        return momentum(slope / LOG_STEPS, r2) * guard
+def momentum_between(before: Column, through: Column, last_x: Column, min_rows: int) -> Column:
+    """The momentum of the rows that one of `running_trend_sums` adds to an earlier one, or to null.
+
+    Those rows must be numbered consecutively up to `last_x`.
+    """
+    n, priced, y, xy, yy = (
+        through[name] - F.coalesce(before[name], F.lit(0))
+        for name in ("rows", "priced", "y", "xy", "yy")
+    )
+    sxx = n * (n * n - 1) / 12
+    sxy = (2 * xy - (2 * last_x - n + 1) * y).cast("double") / 2
+    syy = (n * yy - y * y).cast("double") / n
+    slope = F.try_divide(sxy, sxx)
+    r2 = F.coalesce(F.try_divide(slope * sxy, syy), F.lit(0.0))
+    # As a factor, the guard lets Spark share the terms above; as a branch it would not.
+    return momentum(slope / LOG_STEPS, r2) * F.when((n >= min_rows) & (priced == n), 1.0)

@@ -59,16 +59,16 @@ def anomalies(stored: DataFrame, calendar: DataFrame) -> DataFrame:
     )
 
 
-def gaps(prices: DataFrame, calendar: DataFrame) -> DataFrame:
+def gaps(quotes: DataFrame, calendar: DataFrame) -> DataFrame:
     """The runs of sessions on which a ticker has no price, from its first one to the market's last.
 
     A gap lies between two consecutive prices, so no grid of tickers and sessions is built.
     """
     sessions = F.broadcast(in_sequence(calendar))
-    quoted = prices.join(sessions, "date")
+    quoted = quotes.where(is_price("close")).join(sessions, "date").select("ticker", "number", "next")
     horizon = quoted.agg(F.max("number")).scalar()
     resumes = F.lead("number").over(Window.partitionBy("ticker").orderBy("number"))
-    runs = quoted.withColumn("resumes", resumes).withColumn(
+    runs = quoted.distinct().withColumn("resumes", resumes).withColumn(
         "end", F.coalesce(F.col("resumes") - 1, horizon)
     )
     ends = sessions.select(F.col("number").alias("end"), F.col("date").alias("gap_end"))

@@ -1,8 +1,10 @@
 """Trading sessions. Every table built here has one row per day at most, so it can be broadcast."""
 
 import datetime as dt
+from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ballast.functions.clock import day_literal
@@ -13,6 +15,11 @@ def is_session(calendar: DataFrame, day: dt.date | None) -> bool:
     return not calendar.where(F.col("date") == day_literal(day)).isEmpty()
 
 
+def day_table(spark: SparkSession, days: Sequence[dt.date]) -> DataFrame:
+    """The given days as a table with the single column `date`."""
+    return spark.createDataFrame(pa.table({"date": pa.array(days, pa.date32())}))
+
+
 def in_sequence(days: DataFrame, name: str = "date") -> DataFrame:
     """The distinct values of a date or session time, with `number`, `previous` and `next`."""
     ordered = days.agg(F.sort_array(F.collect_set(name)).alias("all"))

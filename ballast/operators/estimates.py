@@ -13,17 +13,24 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from ballast.functions.arrays import as_lists, as_numpy, as_panel, rows_by_length
-from ballast.operators.quotes import packed
-from ballast.operators.skew import lookup, spread
+from ballast.operators.quotes import packed, unpacked
+from ballast.operators.skew import lookup, spread, task_count
 from ballast.strategy import DEFAULT, TRADING_DAYS, Strategy
 
+# Enough groups for hashing to load the tasks evenly.
+BATCHES_PER_TASK = 8
+
 MODEL_COLUMNS = """
     status string, prices array<double>, mu array<double>, cov array<double>, n_dates array<int>"""
 
 
 def price_grid(picks: DataFrame, prices: DataFrame, size: int) -> DataFrame:
-    """One row per universe and date, with the price of the pick of each rank in `close_<rank>`."""
-    cells = lookup(picks.select("universe_id", "ticker", "rank"), prices, ["ticker"])
+    """One row per universe and date, with the price of the pick of each rank in `close_<rank>`.
+
+    Series travel to their universes packed, so the pivot and any window on it need no shuffle.
+    """
+    series = lookup(picks.select("universe_id", "ticker", "rank"), packed(prices, "price"), ["ticker"])
+    cells = unpacked(spread(series, "universe_id"), "price")
     return cells.groupBy("universe_id", "date").agg(
         *(
             F.max(F.when(F.col("rank") == rank, F.col("price"))).alias(f"close_{rank}")
@@ -63,6 +70,7 @@ def mean_returns(picks: DataFrame, prices: DataFrame, size: int) -> DataFrame:
 def risk_models(
     portfolios: DataFrame,
     prices: DataFrame,
+    batches: int,
     strategy: Strategy = DEFAULT,
     max_age_days: int | None = None,
 ) -> DataFrame:
@@ -73,24 +81,23 @@ def risk_models(
     missing and otherwise 'ok'. A portfolio sees no price after its `as_of`, nor any more than
     `max_age_days` before it.
 
-    Each price series is shuffled once per universe that ever picks it, however many dates and
-    sizes use it, and the tickers² × dates products happen in a matrix multiplication instead of a
-    self-join. A group holds picked tickers only, so a large universe does not make it larger.
+    Universes are hashed into at least `batches` groups. A price series is sent once to each group
+    that ever picks it, however many dates and sizes use it there, and the tickers² × dates
+    products happen in a matrix multiplication instead of a self-join. A group holds picked
+    tickers only, so a huge universe does not make it larger.
     """
-    picked = portfolios.select("universe_id", F.explode("tickers").alias("ticker")).distinct()
-    series = lookup(picked, packed(prices, "price"), ["ticker"]).withColumnRenamed(
-        "universe_id", "picked_by"
-    )
+    batches = max(batches, BATCHES_PER_TASK * task_count(portfolios))
+    batched = portfolios.withColumn("batch", F.pmod(F.xxhash64("universe_id"), F.lit(batches)))
+    picked = batched.select(F.col("batch").alias("user"), F.explode("tickers").alias("ticker"))
+    series = lookup(picked.distinct(), packed(prices, "price"), ["ticker"])
     compounding = strategy.compounding
 
     def estimate(wanted: pa.Table, known: pa.Table) -> pa.Table:
-        return _universe_models(wanted.combine_chunks(), known, compounding, max_age_days)
+        return _batch_models(wanted.drop("batch").combine_chunks(), known, compounding, max_age_days)
 
+    groups = spread(batched, "batch").groupBy("batch").cogroup(spread(series, "user").groupBy("user"))
     schema = StructType([*portfolios.schema, *StructType.fromDDL(MODEL_COLUMNS)])
-    universes = spread(portfolios, "universe_id").groupBy("universe_id")
-    return universes.cogroup(spread(series, "picked_by").groupBy("picked_by")).applyInArrow(
-        estimate, schema
-    )
+    return groups.applyInArrow(estimate, schema)
 
 
 def covariance_cells(models: DataFrame) -> DataFrame:
@@ -120,7 +127,7 @@ def _grid_returns(grid: DataFrame, size: int) -> DataFrame:
     )
 
 
-def _universe_models(
+def _batch_models(
     portfolios: pa.Table, series: pa.Table, compounding: bool, max_age_days: int | None
 ) -> pa.Table:
     days, values = series["days"].combine_chunks(), series["values"].combine_chunks()

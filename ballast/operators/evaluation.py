@@ -1,63 +1,57 @@
 """Tests of the momentum signal against the returns that followed it."""
 
-from collections.abc import Sequence
+import datetime as dt
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from ballast.functions.cleaning import price_or_null
-from ballast.operators.calendar import in_sequence
-from ballast.operators.momentum import rolling_scores
+from ballast.operators.calendar import day_table, in_sequence
 from ballast.operators.picks import pick_members
-from ballast.operators.quotes import month_ends
 from ballast.operators.skew import lookup, mean_ranks, running_sums
-from ballast.strategy import DEFAULT, Strategy
 
 
-def monthly_returns(quotes: DataFrame) -> DataFrame:
-    """Each ticker's returns around the end, `as_of`, of every month in which it has a row.
+def monthly_returns(prices: DataFrame, ends: Sequence[dt.date]) -> DataFrame:
+    """Each ticker's returns around every month end, `as_of`, from its first price on.
 
-    `forward_return` runs from its latest price up to `as_of` to its latest up to the next month
-    end, and is null in the last month. `past_return` runs from a price on the very previous month
-    end, and is null without one. `month_no` numbers the month ends.
+    `forward_return` runs from its latest price up to `as_of` to its latest up to the next of the
+    `ends`, and is null in the last month. `past_return` runs from a price on the very previous
+    month end, and is null without one. `month_no` numbers the month ends.
     """
-    price = price_or_null("close")
-    last = F.max(F.when(price.isNotNull(), F.struct("date", price.alias("price"))))
-    months = quotes.groupBy("ticker", F.trunc("date", "month").alias("month")).agg(last.alias("last"))
-    ends = in_sequence(month_ends(quotes)).withColumn("month", F.trunc("date", "month"))
-
-    by_month = Window.partitionBy("ticker").orderBy("number")
-    now = F.last("last", ignorenulls=True).over(by_month)["price"]
-    then = F.last("last", ignorenulls=True).over(by_month.rangeBetween(Window.unboundedPreceding, 1))
-    before = F.lag("last").over(by_month)
-    return months.join(F.broadcast(ends), "month").select(
+    months = in_sequence(day_table(prices.sparkSession, ends))
+    months = F.broadcast(months.withColumnsRenamed({"date": "as_of", "number": "month_no"}))
+    by_month = Window.partitionBy("ticker").orderBy("month_no")
+    stands_until = F.lead("month_no", 1, len(ends)).over(by_month) - 1
+    closing = (
+        prices.join(months, F.trunc("date", "month") == F.trunc("as_of", "month"))
+        .groupBy("ticker", "month_no")
+        .agg(F.max("date").alias("priced_on"), F.max_by("price", "date").alias("price"))
+        .withColumn("until", stands_until)
+        .withColumn("month_no", F.explode(F.sequence("month_no", "until")))
+        .join(months, "month_no")
+    )
+    past_return = F.col("price") / F.lag("price").over(by_month) - 1
+    was_priced = F.lag("priced_on").over(by_month) == F.col("previous")
+    return closing.select(
         "ticker",
-        F.col("date").alias("as_of"),
-        F.col("number").alias("month_no"),
-        F.when(before["date"] == F.col("previous"), now / before["price"] - 1).alias("past_return"),
-        F.when(F.col("next").isNotNull(), then["price"] / now - 1).alias("forward_return"),
+        "as_of",
+        "month_no",
+        F.when(was_priced, past_return).alias("past_return"),
+        (F.lead("price").over(by_month) / F.col("price") - 1).alias("forward_return"),
     )
 
 
-def month_end_scores(
-    quotes: DataFrame, strategy: Strategy = DEFAULT, window_lengths: Sequence[int] = ()
-) -> DataFrame:
-    """`monthly_returns` of the tickers with a `momentum` on the month end, per `window_rows`."""
-    windows = {f"momentum_{length}": length for length in window_lengths or [strategy.window]}
+def scores_by_window(daily: DataFrame, windows: Mapping[str, int]) -> DataFrame:
+    """One row per `ticker`, date (`as_of`) and `window_rows` with a `momentum` that is not null.
+
+    `windows` names the score columns of `daily` and gives their lengths.
+    """
     scores = (
         F.struct(F.lit(length).alias("window_rows"), F.col(name).alias("momentum"))
         for name, length in windows.items()
     )
-    return (
-        rolling_scores(quotes, strategy, windows=windows)
-        .join(F.broadcast(month_ends(quotes)), "date", "left_semi")
-        .groupBy("ticker", F.col("date").alias("as_of"))
-        .agg(*(F.max_by(name, "row_no").alias(name) for name in windows))
-        .join(monthly_returns(quotes), ["ticker", "as_of"])
-        .select("*", F.inline(F.array(*scores)))
-        .drop(*windows)
-        .where(F.col("momentum").isNotNull())
-    )
+    stacked = daily.select("ticker", F.col("date").alias("as_of"), F.inline(F.array(*scores)))
+    return stacked.where(F.col("momentum").isNotNull())
 
 
 def decile_returns(scores: DataFrame, *, split: bool) -> DataFrame:

@@ -1,19 +1,25 @@
 """Momentum scores per ticker: rolling, on the latest date, and over the whole history.
 
 A ticker's rows are ordered by date and then by close. Repeated rows are separate observations,
-and a window counts rows, not days.
+and a window counts rows, not days. With `split`, no ticker is ever gathered in one task.
 """
 
 import datetime as dt
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ballast.functions.cleaning import is_finite, price_or_null
 from ballast.functions.clock import day_literal
-from ballast.functions.trend import TrendSums, fitted_trend, momentum, whole_log
-from ballast.operators.skew import has_hot_group, max_group_rows, row_numbers, top_n
+from ballast.functions.trend import (
+    fitted_trend,
+    momentum,
+    momentum_between,
+    running_trend_sums,
+    whole_log,
+)
+from ballast.operators.skew import max_group_rows, row_numbers, top_n
 from ballast.strategy import DEFAULT, Strategy
 
 ROW_ORDER = ("date", "close")
@@ -22,33 +28,36 @@ ROW_ORDER = ("date", "close")
 def rolling_scores(
     quotes: DataFrame,
     strategy: Strategy = DEFAULT,
-    *,
     windows: Mapping[str, int] | None = None,
     max_age_days: int | None = None,
+    *,
+    split: bool,
 ) -> DataFrame:
     """Score every quote over its trailing window: `ticker`, `row_no`, `date`, `close`, `momentum`.
 
     Args:
-        windows: Score columns to compute in the same pass instead of `momentum`, with their lengths.
+        windows: Names and lengths of scores to compute in one pass, instead of `momentum`.
         max_age_days: Also keep rows more than this many days old out of a window, as they are for
             a daily run that stores only a limited history.
     """
     windows = windows or {"momentum": strategy.window}
-    hot = has_hot_group(quotes, "ticker")
-    closes, order = quotes.select("ticker", *ROW_ORDER, F.unix_date("date").alias("day")), ["day", "close"]
-    rows, keys = row_numbers(closes, ["ticker"], order, "row_no", split=hot), ["ticker"]
-    if hot:
+    closes = quotes.select("ticker", *ROW_ORDER, F.unix_date("date").alias("day"))
+    keys, order = ["ticker"], ["day", "close"]
+    rows = row_numbers(closes, keys, order, "row_no", split=split)
+    if split:
         rows = _overlapping_blocks(rows, max(windows.values()) - 1)
         keys, order = ["ticker", "block"], ["day", "row_no"]
-    scored = _score(rows, keys, order, windows, strategy.min_rows, max_age_days)
-    own = scored.where("is_own") if hot else scored
-    return own.select("ticker", F.col("row_no").cast("bigint"), "date", "close", *windows)
+    summed = _with_sums(rows, keys, order, windows, max_age_days)
+    if split:
+        summed = summed.where("is_own")
+    scores = (_score(name, strategy) for name in windows)
+    return summed.select("ticker", F.col("row_no").cast("bigint"), *ROW_ORDER, *scores)
 
 
-def daily_scores(rolling: DataFrame) -> DataFrame:
-    """Per ticker and date, the `momentum` of the last row and the highest usable close, `price`."""
+def daily_scores(rolling: DataFrame, scores: Iterable[str] = ("momentum",)) -> DataFrame:
+    """Per ticker and date, the `scores` of the last row and the highest usable close, `price`."""
     return rolling.groupBy("ticker", "date").agg(
-        F.max_by("momentum", "row_no").alias("momentum"),
+        *(F.max_by(name, "row_no").alias(name) for name in scores),
         F.max(price_or_null("close")).alias("price"),
     )
 
@@ -56,14 +65,14 @@ def daily_scores(rolling: DataFrame) -> DataFrame:
 def bar_scores(bars: DataFrame, strategy: Strategy = DEFAULT) -> DataFrame:
     """Rolling momentum of intraday bars. The clock bounds the number of bars per ticker."""
     rows = row_numbers(bars, ["ticker"], ["bar_start"], "row_no", split=False)
-    scored = _score(rows, ["ticker"], ["bar_start"], {"momentum": strategy.window}, strategy.min_rows)
-    return scored.select("ticker", "bar_start", "close", "momentum")
+    summed = _with_sums(rows, ["ticker"], ["bar_start"], {"momentum": strategy.window})
+    return summed.select("ticker", "bar_start", "close", _score("momentum", strategy))
 
 
 def trailing_scores(quotes: DataFrame, strategy: Strategy = DEFAULT) -> DataFrame:
     """Each ticker's `momentum` over its last window, with that window's `last_date` and `n_rows`.
 
-    Only the last window is shuffled and scored.
+    Only the last window is scored, and a task never shuffles more than one window per ticker.
     """
     newest_first = [F.desc(name) for name in ROW_ORDER]
     return (
@@ -82,17 +91,16 @@ def trailing_scores(quotes: DataFrame, strategy: Strategy = DEFAULT) -> DataFram
 def latest_scores(
     quotes: DataFrame, as_of: dt.date | None, strategy: Strategy = DEFAULT
 ) -> DataFrame:
-    """`ticker`, `as_of` and `momentum` for the tickers that have a row on `as_of`."""
-    scores = trailing_scores(quotes.where(F.col("date") <= day_literal(as_of)), strategy)
-    current = scores.where(F.col("last_date") == day_literal(as_of))
+    """`ticker`, `as_of` and `momentum` for the tickers whose quotes end on `as_of`."""
+    current = trailing_scores(quotes, strategy).where(F.col("last_date") == day_literal(as_of))
     return current.select("ticker", F.col("last_date").alias("as_of"), "momentum")
 
 
-def lifetime_scores(quotes: DataFrame) -> DataFrame:
+def lifetime_scores(quotes: DataFrame, *, split: bool) -> DataFrame:
     """One fit per ticker over all its rows. A score too large for a double is null."""
     closes = quotes.select("ticker", *ROW_ORDER)
     return (
-        row_numbers(closes, ["ticker"], ROW_ORDER, "row_no", split=has_hot_group(closes, "ticker"))
+        row_numbers(closes, ["ticker"], ROW_ORDER, "row_no", split=split)
         .groupBy("ticker")
         .agg(*fitted_trend(F.col("row_no"), min_rows=2))
         .withColumn("momentum", momentum(F.col("slope"), F.col("r2")))
@@ -108,36 +116,25 @@ def _overlapping_blocks(rows: DataFrame, overlap: int) -> DataFrame:
     return blocks.withColumn("is_own", F.col("block") == own)
 
 
-def _score(
+def _with_sums(
     rows: DataFrame,
     keys: Sequence[str],
     order: Sequence[str],
     windows: Mapping[str, int],
-    min_rows: int,
     max_age_days: int | None = None,
 ) -> DataFrame:
-    """Add a score per window, from the sums up to each row less the sums before its window."""
-    series, start = Window.partitionBy(*keys), Window.unboundedPreceding
-    frames = {"_all": series.orderBy(*order).rowsBetween(start, 0)}
-    for name, length in windows.items():
-        frames[f"_{name}"] = series.orderBy(*order).rowsBetween(start, -length)
+    """Add the running `sums` up to each row and, under each window's name, those before it."""
+    series, start = Window.partitionBy(*keys).orderBy(*order), Window.unboundedPreceding
+    before = {name: F.lag("sums", length).over(series) for name, length in windows.items()}
     if max_age_days is not None:
-        frames["_aged"] = series.orderBy("day").rangeBetween(start, -max_age_days - 1)
-
-    x, y = F.col("row_no"), F.col("_log")
-    summed = rows.withColumn("_log", whole_log("close")).withColumns(
-        {
-            f"{name}_{field}": column
-            for name, frame in frames.items()
-            for field, column in TrendSums.over(frame, x, y)._asdict().items()
-        }
-    )
-    sums = {
-        name: TrendSums(*(F.col(f"{name}_{field}") for field in TrendSums._fields))
-        for name in frames
-    }
-    scores = []
-    for name in windows:
-        before = sums[f"_{name}"].or_longer(sums["_aged"]) if "_aged" in sums else sums[f"_{name}"]
-        scores.append(sums["_all"].less(before).score(x, min_rows).alias(name))
-    return summed.select(*rows.columns, *scores)
+        too_old = Window.partitionBy(*keys).orderBy("day").rangeBetween(start, -max_age_days - 1)
+        aged = F.last("sums").over(too_old)
+        # Structs compare by their first field, so this takes the sums that cover more rows.
+        before = {name: F.greatest(lagged, aged) for name, lagged in before.items()}
+    sums = running_trend_sums(series.rowsBetween(start, 0), F.col("row_no"), F.col("log"))
+    return rows.withColumn("log", whole_log("close")).withColumn("sums", sums).withColumns(before)
+
+
+def _score(window: str, strategy: Strategy) -> Column:
+    score = momentum_between(F.col(window), F.col("sums"), F.col("row_no"), strategy.min_rows)
+    return score.alias(window)

@@ -7,7 +7,7 @@ out from the positions, which is cheaper than computing the orders twice.
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ballast.functions.cleaning import nan_to_null, sum_if
+from ballast.functions.cleaning import nan_to_null, sum_if, whole_number
 from ballast.operators import broker
 from ballast.operators.optimiser import per_ticker
 from ballast.operators.skew import lookup, running_sums
@@ -25,16 +25,20 @@ def trades_to_target(targets: DataFrame, positions: DataFrame) -> DataFrame:
     its allocation failed, since an empty target would sell everything, or if one of its positions
     cannot be read. A short position is covered only on the way to a positive target.
     """
-    accounts = targets.where(F.col("status") == "ok").join(
-        broker.unreadable_accounts(positions), "account_id", "left_anti"
+    solved = targets.where(F.col("status") == "ok")
+    covered = solved.join(broker.unreadable_accounts(positions), "account_id", "left_anti")
+    wanted = per_ticker(solved).select(*HOLDING, F.col("allocation").alias("target"))
+    owned = positions.select(
+        "account_id", F.col("symbol").alias("ticker"), whole_number("qty").alias("held")
     )
-    wanted = per_ticker(accounts).select(*HOLDING, "as_of", F.col("allocation").alias("target"))
-    owned = lookup(broker.holdings(positions), accounts.select("account_id", "as_of"), ["account_id"])
-    compared = (
-        wanted.unionByName(owned.withColumnRenamed("qty", "held"), allowMissingColumns=True)
-        .groupBy("account_id", "as_of", "ticker")
+    both = (
+        wanted.unionByName(owned, allowMissingColumns=True)
+        .groupBy(*HOLDING)
         .agg(*(F.zeroifnull(F.max(name)).alias(name) for name in ("held", "target")))
     )
+    compared = lookup(both, covered.select("account_id", "as_of"), ["account_id"]).select(
+        "account_id", "as_of", "ticker", "held", "target"
+    )
     held, target = F.col("held"), F.col("target")
     side = F.when(held > target, "sell").when((target > held) & (target > 0), "buy")
     return compared.withColumns(

@@ -9,12 +9,12 @@ partition is larger than the calendar.
 import datetime as dt
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ballast.functions.cleaning import is_iso_date, is_price, nan_to_null
+from ballast.functions.cleaning import is_iso_date, is_price, nan_to_null, price_or_null
 from ballast.functions.clock import day_literal
-from ballast.operators.skew import has_hot_group, lookup, sorted_and_numbered
+from ballast.operators.skew import lookup, sorted_and_numbered
 
 PRICES = ("open", "close", "high", "low")
 
@@ -27,29 +27,8 @@ def parse_quotes(stored: DataFrame) -> DataFrame:
 
 
 def stored_between(stored: DataFrame, start: dt.date | None, end: dt.date | None) -> DataFrame:
-    """Parsed quotes from `start` through `end`. The range is applied to the text, in the scan."""
-    first, last = (day_literal(day).cast("string") for day in (start, end))
-    return parse_quotes(stored.where(F.col("date").between(first, last)))
-
-
-def lookback(stored: DataFrame, as_of: dt.date | None, days: int) -> DataFrame:
-    """Parsed quotes from `days` calendar days before `as_of` through `as_of`."""
-    return stored_between(stored, as_of and days_before(as_of, days), as_of)
-
-
-def days_before(day: dt.date, days: int) -> dt.date:
-    """The date that many days earlier, or the first date there is."""
-    return dt.date.fromordinal(max(day.toordinal() - days, 1))
-
-
-def latest_date(quotes: DataFrame) -> dt.date | None:
-    """The latest date of the whole table, or None if it is empty."""
-    return quotes.agg(F.max("date")).first()[0]
-
-
-def month_ends(quotes: DataFrame) -> DataFrame:
-    """The latest `date` of each month that has quotes."""
-    return quotes.groupBy(F.trunc("date", "month")).agg(F.max("date").alias("date")).select("date")
+    """The stored quotes from `start` through `end`, selected by their text so the scan can skip."""
+    return stored.where(F.col("date").between(*(day_literal(d).cast("string") for d in (start, end))))
 
 
 def of_tickers(rows: DataFrame, listed: DataFrame) -> DataFrame:
@@ -62,31 +41,36 @@ def without_nan(quotes: DataFrame) -> DataFrame:
     return quotes.withColumns({name: nan_to_null(name) for name in PRICES})
 
 
-def sorted_history(quotes: DataFrame) -> DataFrame:
-    """All closes by date, ticker and close, numbered without gaps in `row_no`."""
+def sorted_history(quotes: DataFrame, *, split: bool) -> DataFrame:
+    """All closes by date, ticker and close, numbered without gaps in `row_no`.
+
+    With `split`, even the copies of a single row are divided among tasks.
+    """
     closes = without_nan(quotes).select("date", "ticker", "close")
-    return sorted_and_numbered(closes, ["date", "ticker", F.asc_nulls_last("close")], "row_no")
+    order = ["date", "ticker", F.asc_nulls_last("close")]
+    return sorted_and_numbered(closes, order, "row_no", split_ties=split)
 
 
-def latest_days(quotes: DataFrame, limit: int) -> DataFrame:
-    """The rows of each ticker's latest `limit` dates; `recency` numbers those dates from 1."""
+def latest_days(quotes: DataFrame, limit: int, *, split: bool) -> DataFrame:
+    """The rows of each ticker's latest `limit` dates; `recency` numbers those dates from 1.
+
+    With `split`, the distinct dates are numbered instead of the rows, which then look theirs up.
+    """
     recency = F.dense_rank().over(Window.partitionBy("ticker").orderBy(F.desc("date")))
-    if not has_hot_group(quotes, "ticker"):
+    if not split:
         return quotes.withColumn("recency", recency).where(F.col("recency") <= limit)
     days = quotes.select("ticker", "date").distinct().withColumn("recency", recency)
-    return lookup(quotes, days.where(F.col("recency") <= limit), ["ticker", "date"])
+    return quotes.join(days.where(F.col("recency") <= limit), ["ticker", "date"])
 
 
 def daily_prices(quotes: DataFrame) -> DataFrame:
     """`ticker`, `date` and `price`: the highest usable close of the day."""
-    usable = quotes.where(is_price("close"))
-    return usable.groupBy("ticker", "date").agg(F.max("close").alias("price"))
+    return _per_day(quotes, F.max(price_or_null("close")))
 
 
 def summed_closes(quotes: DataFrame) -> DataFrame:
     """`ticker`, `date` and `price`: the sum of the day's usable closes, repeats included."""
-    usable = quotes.where(is_price("close"))
-    return usable.groupBy("ticker", "date").agg(F.sum("close").alias("price"))
+    return _per_day(quotes, F.sum(price_or_null("close")))
 
 
 def last_prices(prices: DataFrame) -> DataFrame:
@@ -103,11 +87,18 @@ def ticker_returns(prices: DataFrame) -> DataFrame:
     return returns.where(F.col("ret").isNotNull())
 
 
-def packed(series: DataFrame, value: str) -> DataFrame:
-    """One row per ticker, with its `days` since 1970 and its `values` as arrays in date order."""
+def packed(series: DataFrame, value: str, *aggregates: Column) -> DataFrame:
+    """One row per ticker: its `days` since 1970 and its `values`, as arrays in no set order."""
     point = F.struct(F.unix_date("date").alias("days"), F.col(value).alias("values"))
-    points = series.groupBy("ticker").agg(F.sort_array(F.collect_list(point)).alias("points"))
-    return points.select("ticker", "points.days", "points.values")
+    points = series.groupBy("ticker").agg(F.collect_list(point).alias("points"), *aggregates)
+    return points.select("*", "points.days", "points.values").drop("points")
+
+
+def unpacked(series: DataFrame, value: str) -> DataFrame:
+    """Undo `packed`: one row per element, with its `date` and its value."""
+    points = series.select("*", F.posexplode("days").alias("_place", "_day"))
+    element = {"date": F.date_from_unix_date("_day"), value: F.col("values")[F.col("_place")]}
+    return points.withColumns(element).drop("days", "values", "_place", "_day")
 
 
 def resample_quotes(quotes: DataFrame, timeframes: Sequence[str] = ("week", "month")) -> DataFrame:
@@ -134,3 +125,8 @@ def resample_quotes(quotes: DataFrame, timeframes: Sequence[str] = ("week", "mon
             F.count("*").alias("n_days"),
         )
     )
+
+
+def _per_day(quotes: DataFrame, price: Column) -> DataFrame:
+    """Filtering last leaves the input as other steps read it, so they can share its shuffle."""
+    return quotes.groupBy("ticker", "date").agg(price.alias("price")).where("price IS NOT NULL")

@@ -2,6 +2,7 @@
 
 from collections.abc import Mapping, Sequence
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -17,9 +18,13 @@ def max_group_rows(rows: DataFrame) -> int:
     return int(rows.sparkSession.conf.get(MAX_GROUP_ROWS, "50000"))
 
 
-def has_hot_group(rows: DataFrame, *keys: Column | str) -> bool:
-    """Whether any group is too large for one task. Runs a count that reads only the keys."""
-    return not rows.groupBy(*keys).count().where(F.col("count") > max_group_rows(rows)).isEmpty()
+def has_hot_group(rows: DataFrame, *keys: Column | str, fan_out: int = 1) -> bool:
+    """Whether any group is too large for one task, if each row is to become `fan_out` rows.
+
+    Runs a count that reads only the keys.
+    """
+    largest = rows.groupBy(*keys).count().agg(F.max("count")).first()[0] or 0
+    return largest * fan_out > max_group_rows(rows)
 
 
 def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
@@ -32,11 +37,16 @@ def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "i
     return rows.join(table.hint("rebalance"), list(keys), how)
 
 
-def spread(rows: DataFrame, *keys: Column | str) -> DataFrame:
-    """Hash rows over all cores, where work per row is too heavy to size tasks by their bytes."""
+def task_count(rows: DataFrame) -> int:
+    """The session's number of shuffle partitions, or of cores if that is greater."""
     spark = rows.sparkSession
-    tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    return rows.repartition(max(tasks, spark.sparkContext.defaultParallelism), *keys)
+    partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return max(partitions, spark.sparkContext.defaultParallelism)
+
+
+def spread(rows: DataFrame, *keys: Column | str) -> DataFrame:
+    """Hash rows over all tasks, where work per row is too heavy to size tasks by their bytes."""
+    return rows.repartition(task_count(rows), *keys)
 
 
 def top_n(
@@ -109,17 +119,17 @@ def running_sums(
     return summed.select(*rows.columns, *running, *totals)
 
 
-def sorted_and_numbered(rows: DataFrame, order: Order, name: str) -> DataFrame:
+def sorted_and_numbered(
+    rows: DataFrame, order: Order, name: str, split_ties: bool = True
+) -> DataFrame:
     """All rows in order and numbered from 1, with one shuffle and no single-task window."""
-    sliced = _slices(rows, order)
-    offsets, rows_before = [], 0
-    for number, first, count in sorted(
-        sliced.groupBy("_slice").agg(F.min("_place"), F.count("*")).collect()
-    ):
-        offsets += [0] * (number - len(offsets)) + [rows_before + 1 - first]
-        rows_before += count
-    offset = F.lit(offsets).cast("array<bigint>")[F.col("_slice")]
-    return sliced.select((F.col("_place") + offset).alias(name), *rows.columns)
+    sliced = _slices(rows, order, split_ties)
+    slices = sliced.groupBy("_slice").agg(F.min("_place").alias("first"), F.count("*").alias("rows"))
+    slices = slices.toArrow().sort_by("_slice")
+    first, counts = slices["first"].to_numpy(), slices["rows"].to_numpy()
+    shifts = pa.table({"_slice": slices["_slice"], "_shift": counts.cumsum() - counts + 1 - first})
+    shifted = sliced.join(F.broadcast(rows.sparkSession.createDataFrame(shifts)), "_slice", "left")
+    return shifted.select((F.col("_place") + F.col("_shift")).alias(name), *rows.columns)
 
 
 def mean_ranks(rows: DataFrame, keys: Sequence[str], *values: str, split: bool) -> DataFrame:
@@ -139,31 +149,36 @@ def mean_ranks(rows: DataFrame, keys: Sequence[str], *values: str, split: bool)
     return ranked
 
 
+def in_blocks(members: DataFrame, keys: Sequence[str], member: str, block_size: int) -> DataFrame:
+    """Salt each group by its size: its members are hashed into `blocks` of about `block_size`."""
+    sizes = members.groupBy(*keys).agg(F.ceil(F.count("*") / block_size).alias("blocks"))
+    return lookup(members, sizes, keys).withColumn("block", F.pmod(F.xxhash64(member), "blocks"))
+
+
 def tiles(members: DataFrame, keys: Sequence[str], member: str, block_size: int) -> DataFrame:
     """Cut the comparison of a group's members with one another into pieces of bounded size.
 
-    Members are hashed into blocks of about `block_size` and copied to each tile, a pair of blocks
-    (`low`, `high`), that includes their own `block`. A small group is a single tile.
+    Each member is copied to every tile, a pair of blocks (`low`, `high`), that includes its own
+    `block`. A small group is a single tile.
     """
-    blocks = members.groupBy(*keys).agg(F.ceil(F.count("*") / block_size).alias("_blocks"))
     return (
-        lookup(members, blocks, keys)
-        .withColumn("block", F.pmod(F.xxhash64(member), "_blocks"))
-        .withColumn("_other", F.explode(F.sequence(F.lit(0), F.col("_blocks") - 1)))
+        in_blocks(members, keys, member, block_size)
+        .withColumn("_other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
         .withColumns({"low": F.least("block", "_other"), "high": F.greatest("block", "_other")})
-        .drop("_blocks", "_other")
+        .drop("blocks", "_other")
     )
 
 
-def _slices(rows: DataFrame, order: Order) -> DataFrame:
+def _slices(rows: DataFrame, order: Order, split_ties: bool = True) -> DataFrame:
     """Sort rows into numbered slices; `_place` counts up by one within each `_slice`.
 
-    Range boundaries come from a sample, so the result is stored before anything relies on them.
+    The slices' bounds come from a sample, so the result is stored before anything relies on them.
     """
-    return materialise(
-        rows.withColumn("_copy", F.monotonically_increasing_id())
-        .repartitionByRange(*order, "_copy")
-        .drop("_copy")
-        .sortWithinPartitions(*order)
-        .withColumns({"_slice": F.spark_partition_id(), "_place": F.monotonically_increasing_id()})
-    )
+    if split_ties:
+        # Sorting first makes a task that is run again number, and so route, each row as before.
+        copies = rows.sortWithinPartitions(*order).withColumn("_copy", F.monotonically_increasing_id())
+        rows = copies.repartitionByRange(*order, "_copy").drop("_copy")
+    else:
+        rows = rows.repartitionByRange(*order)
+    position = {"_slice": F.spark_partition_id(), "_place": F.monotonically_increasing_id()}
+    return materialise(rows.sortWithinPartitions(*order).withColumns(position))

@@ -6,9 +6,12 @@ from pyspark.sql import functions as F
 from ballast.functions.arrays import array_sum
 from ballast.functions.cleaning import sum_if
 from ballast.operators.broker import current_listings
-from ballast.operators.skew import lookup
+from ballast.operators.quotes import packed, unpacked
+from ballast.operators.skew import in_blocks, lookup, spread
 from ballast.strategy import DEFAULT
 
+HOLDINGS_PER_BLOCK = 500
+
 
 def valued(holdings: DataFrame, prices: DataFrame) -> DataFrame:
     """Add the ticker's columns of `prices`, and `value`, which is null without a price."""
@@ -76,23 +79,27 @@ def drift(values: DataFrame, targets: DataFrame) -> DataFrame:
 
 
 def value_at_risk(
-    holdings: DataFrame, returns: DataFrame, one_in: int = 20, min_days: int = DEFAULT.min_rows
+    holdings: DataFrame,
+    returns: DataFrame,
+    one_in: int = 20,
+    min_days: int = DEFAULT.min_rows,
+    *,
+    split: bool,
 ) -> DataFrame:
     """Replay past returns on today's holdings; report the loss on the worst day of `one_in`.
 
-    A ticker's past travels as one array. It is unpacked only once an account's holdings sit
-    together, so the daily gains are summed in place and the last shuffles stay small.
+    A ticker's past travels packed, and is unpacked only once an account's holdings sit together,
+    so daily gains are summed in place. With `split`, a large account is summed block by block.
     """
-    pasts = returns.groupBy("ticker").agg(
-        F.max_by("price", "date").alias("price"),
-        F.collect_list(F.struct("date", "ret")).alias("past"),
-    )
+    together = ["account_id"]
+    if split:
+        holdings = in_blocks(holdings, together, "ticker", HOLDINGS_PER_BLOCK)
+        together = ["account_id", "block"]
+    pasts = packed(returns, "ret", F.max_by("price", "date").alias("price"))
     gains = (
-        lookup(holdings, pasts, ["ticker"])
-        .hint("rebalance", "account_id")
-        .select("account_id", (F.col("qty") * F.col("price")).alias("value"), F.inline("past"))
+        unpacked(spread(lookup(holdings, pasts, ["ticker"]), *together), "ret")
         .groupBy("account_id", "date")
-        .agg(F.sum(F.col("value") * F.col("ret")).alias("gain"))
+        .agg(F.sum(F.col("qty") * F.col("price") * F.col("ret")).alias("gain"))
     )
     accounts = gains.groupBy("account_id").agg(
         F.count("*").alias("n_days"),

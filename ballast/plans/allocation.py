@@ -2,51 +2,45 @@
 
 import datetime as dt
 from collections.abc import Sequence
-from functools import cached_property
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ballast.operators import estimates, momentum, optimiser, picks, quotes
 from ballast.operators.broker import investable_accounts
+from ballast.plans.history import History
 from ballast.session import materialise
 from ballast.sources.inputs import Inputs
 from ballast.strategy import DEFAULT, Strategy
 
+PICKS_PER_BATCH = 10_000
+
 
 class Allocator:
-    """The strategy as of the latest date of a stored quote history.
+    """The strategy as of the latest date of a quote history.
 
     Scores are computed once per ticker, picks once per universe and weights once per universe and
     portfolio size. Only the share counts are worked out per account.
     """
 
-    def __init__(self, stored: DataFrame, members: DataFrame, strategy: Strategy = DEFAULT) -> None:
-        self.quotes = quotes.parse_quotes(stored)
+    def __init__(self, history: History, members: DataFrame, strategy: Strategy = DEFAULT) -> None:
+        self.history = history
         self.members = members
         self.strategy = strategy
 
     @classmethod
     def of(cls, inputs: Inputs, strategy: Strategy = DEFAULT) -> "Allocator":
         """An allocator over the input history and universes."""
-        return cls(inputs["quotes_history"], inputs["universe_members"], strategy)
-
-    @cached_property
-    def as_of(self) -> dt.date | None:
-        """The latest date of the history. A ticker without a quote on it cannot be picked."""
-        return quotes.latest_date(self.quotes)
+        return cls(History.of(inputs), inputs["universe_members"], strategy)
 
     def scores(self) -> DataFrame:
         """The momentum of every ticker that can be picked."""
-        return momentum.latest_scores(self.quotes, self.as_of, self.strategy)
-
-    def closes(self) -> DataFrame:
-        """The price series that returns and risk are estimated from."""
-        return quotes.summed_closes(self.quotes)
+        history = self.history
+        return momentum.latest_scores(history.by_ticker(), history.latest_date, self.strategy)
 
     def prices(self) -> DataFrame:
         """The `price` per `ticker` at which shares are counted."""
-        return quotes.last_prices(self.closes()).select("ticker", "price")
+        return quotes.last_prices(self.history.closes()).drop("price_date")
 
     def universe_picks(self) -> DataFrame:
         """Every universe's picks at the default portfolio size."""
@@ -54,7 +48,8 @@ class Allocator:
 
     def universe_models(self) -> DataFrame:
         """The risk model of every universe's picks."""
-        return self._models(picks.portfolios_of(self.universe_picks(), self.strategy.portfolio_size))
+        size = self.strategy.portfolio_size
+        return self._models(picks.portfolios_of(self.universe_picks(), size))
 
     def optimised(self, accounts: DataFrame) -> DataFrame:
         """One row per investable account, with its picks in maximum-Sharpe weights."""
@@ -66,40 +61,37 @@ class Allocator:
         """One row per investable account, with those of its picks that have a price."""
         investable = investable_accounts(accounts, self.strategy)
         portfolios = picks.account_portfolios(self.scores(), self.members, investable)
-        return optimiser.for_accounts(optimiser.equal_weights(portfolios, self.prices()), investable)
+        weighted = optimiser.equal_weights(portfolios, self.prices())
+        return optimiser.for_accounts(weighted, investable)
 
     def targets(self, accounts: DataFrame) -> DataFrame:
         """`optimised`, with the whole `shares` that each account should hold."""
         return optimiser.closest_shares(self.optimised(accounts))
 
-    def _models(self, portfolios: DataFrame) -> DataFrame:
-        return estimates.risk_models(materialise(portfolios), self.closes(), self.strategy)
+    def past_weights(self, dates: Sequence[dt.date], sizes: DataFrame | None = None) -> DataFrame:
+        """The weighted portfolios that a daily run would have chosen on each of `dates`.
+
+        Each date sees only the quotes of its own look-back. There is one portfolio per universe,
+        or one per `universe_id` and `portfolio_size` that occur in `sizes`.
+        """
+        strategy, age = self.strategy, self.strategy.lookback_days
+        past = self.history.leading_up_to(dates, age)
+        scores = past.daily_scores(strategy, max_age_days=age, dates=dates)
+        scores = scores.select("ticker", F.col("date").alias("as_of"), "momentum")
+        if sizes is None:
+            picked = picks.pick_members(scores, self.members, strategy.portfolio_size)
+            portfolios = picks.portfolios_of(picked, strategy.portfolio_size)
+        else:
+            portfolios = picks.account_portfolios(scores, self.members, sizes)
+        models = estimates.risk_models(
+            materialise(portfolios), past.closes(), self._batches(len(dates)), strategy, age
+        )
+        return optimiser.optimal_weights(models, strategy)
 
+    def _models(self, portfolios: DataFrame) -> DataFrame:
+        closes = self.history.closes()
+        return estimates.risk_models(portfolios, closes, self._batches(dates=1), self.strategy)
 
-def past_weights(
-    stored: DataFrame,
-    members: DataFrame,
-    dates: Sequence[dt.date],
-    strategy: Strategy = DEFAULT,
-    accounts: DataFrame | None = None,
-) -> DataFrame:
-    """The weighted portfolios that a daily run would have chosen on each of `dates`, in one job.
-
-    Each date sees only the quotes of its own look-back. There is a portfolio per universe, or,
-    given investable `accounts`, per universe and size that they use.
-    """
-    age = strategy.lookback_days
-    first = quotes.days_before(min(dates), age) if dates else None
-    history = quotes.stored_between(stored, first, max(dates, default=None))
-    rolling = momentum.rolling_scores(history, strategy, max_age_days=age)
-    wanted = F.unix_date("date").isin([(day - dt.date(1970, 1, 1)).days for day in dates])
-    scores = momentum.daily_scores(rolling.where(wanted)).select(
-        "ticker", F.col("date").alias("as_of"), "momentum"
-    )
-    if accounts is None:
-        size = strategy.portfolio_size
-        portfolios = picks.portfolios_of(picks.pick_members(scores, members, size), size)
-    else:
-        portfolios = picks.account_portfolios(scores, members, accounts)
-    models = estimates.risk_models(materialise(portfolios), quotes.summed_closes(history), strategy, age)
-    return optimiser.optimal_weights(models, strategy)
+    def _batches(self, dates: int) -> int:
+        """How many groups to estimate in. No date has more picks than the universes have members."""
+        return self.members.count() * dates // PICKS_PER_BATCH + 1

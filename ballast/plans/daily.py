@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from ballast.operators.broker import require_unblocked
 from ballast.operators.frames import latest_bar_date
 from ballast.plans.allocation import Allocator
+from ballast.plans.history import History
 from ballast.plans.rebalance import Rebalancer
 from ballast.plans.refresh import LoadReport, refresh_quotes
 from ballast.plans.warehouse import Warehouse
@@ -66,5 +67,6 @@ def run_day(
     loads = refresh_both(inputs, warehouse, day, strategy)
     if not loads:
         return DailyRun(day, loads, inputs.spark.createDataFrame([], LINES))
-    allocator = Allocator(warehouse["quotes_history"].read(), inputs["universe_members"], strategy)
+    stored = History(warehouse["quotes_history"].read())
+    allocator = Allocator(stored, inputs["universe_members"], strategy)
     return DailyRun(day, loads, Rebalancer(inputs, allocator).publish_optimised(warehouse, day))

@@ -16,43 +16,43 @@ from ballast.sources.inputs import Inputs
 
 
 class Rebalancer:
-    """Turns an allocator's targets into orders for the input accounts and positions."""
+    """Turns an allocator's targets into orders for the input accounts and positions.
 
-    def __init__(self, inputs: Inputs, allocator: Allocator | None = None) -> None:
+    Orders are dated `day`, by default the latest date of the allocator's quotes.
+    """
+
+    def __init__(
+        self, inputs: Inputs, allocator: Allocator | None = None, day: dt.date | None = None
+    ) -> None:
         self.inputs = inputs
         self.allocator = allocator or Allocator.of(inputs)
+        self.day = day or self.allocator.history.latest_date
+        self._partitions = [self.day] if self.day else []
 
-    def publish_optimised(self, warehouse: Warehouse, day: dt.date | None = None) -> DataFrame:
+    def publish_optimised(self, warehouse: Warehouse) -> DataFrame:
         """Replace the day's `order_tickets` and `skipped_accounts`; other days stay.
 
-        Returns every ticker that an account holds or has picked, including those that need no
-        order. `day` defaults to the latest date of the quotes.
+        Returns every ticker that an account holds or has picked, even if it needs no order.
         """
-        day = day or self.allocator.as_of
-        targets = self.allocator.targets(self.inputs["accounts"])
-        targets = materialise(
-            targets.select("account_id", day_literal(day).alias("as_of"), "status", "tickers", "shares")
-        )
+        targets = self._settled(self.allocator.targets(self.inputs["accounts"]))
         trades = orders.trades_to_target(targets, self.inputs["positions"])
         lines = materialise(orders.as_tickets(self._numbered(trades)))
-        days = [day] if day else []
-        skipped = self._skipped(targets).withColumn("as_of", day_literal(day))
-        warehouse["skipped_accounts"].replace_partitions(skipped.dropna(), days)
-        warehouse["order_tickets"].replace_partitions(lines.where(F.col("qty") > 0), days)
+        warehouse["skipped_accounts"].replace_partitions(self._skipped(targets), self._partitions)
+        warehouse["order_tickets"].replace_partitions(lines.where("qty > 0"), self._partitions)
         return lines
 
     def equal_weight_trades(self) -> DataFrame:
         """The trades to equal amounts of each pick: the baseline that needs no optimiser."""
-        targets = optimiser.floored_shares(self.allocator.equally_weighted(self.inputs["accounts"]))
-        targets = materialise(targets.select("account_id", "as_of", "status", "tickers", "shares"))
-        return orders.trades_to_target(targets, self.inputs["positions"]).where(F.col("qty") > 0)
+        weighted = self.allocator.equally_weighted(self.inputs["accounts"])
+        targets = self._settled(optimiser.floored_shares(weighted))
+        return orders.trades_to_target(targets, self.inputs["positions"]).where("qty > 0")
 
     def publish_equal_weight(self, warehouse: Warehouse) -> DataFrame:
-        """Replace the latest date's `equal_weight_tickets` and read them back; other dates stay."""
-        days = [self.allocator.as_of] if self.allocator.as_of else []
+        """Replace the day's `equal_weight_tickets` and read them back; other days stay."""
+        tickets = orders.as_tickets(self._numbered(self.equal_weight_trades()))
         table = warehouse["equal_weight_tickets"]
-        table.replace_partitions(orders.as_tickets(self._numbered(self.equal_weight_trades())), days)
-        return table.read(days)
+        table.replace_partitions(tickets, self._partitions)
+        return table.read(self._partitions)
 
     def publish_limit_orders(self, proposed: DataFrame, warehouse: Warehouse) -> DataFrame:
         """Replace `limit_tickets` with `proposed` as limit orders for the next opening.
@@ -83,11 +83,16 @@ class Rebalancer:
     def _orders(self) -> DataFrame:
         return broker.current_orders(self.inputs["order_log"])
 
+    def _settled(self, targets: DataFrame) -> DataFrame:
+        """The targets, dated and computed once, so that everything published agrees on them."""
+        as_of = day_literal(self.day).alias("as_of")
+        return materialise(targets.select("account_id", as_of, "status", "tickers", "shares"))
+
     def _numbered(self, trades: DataFrame) -> DataFrame:
         return orders.in_sending_order(trades, split=self._has_huge_account)
 
     def _skipped(self, targets: DataFrame) -> DataFrame:
-        """Each account's `reason` for getting no orders, which is null if it was rebalanced."""
+        """The accounts that are not rebalanced, each with the `reason`."""
         gate = broker.gate_accounts(
             self.inputs["accounts"], self.inputs["positions"], self.allocator.members
         )
@@ -96,4 +101,8 @@ class Rebalancer:
             .when(F.col("status").isNull(), "no_picks")
             .when(F.col("status") != "ok", "allocation_failed")
         )
-        return gate.join(targets, "account_id", "left").select("account_id", reason.alias("reason"))
+        return (
+            gate.join(targets, "account_id", "left")
+            .select("account_id", day_literal(self.day).alias("as_of"), reason.alias("reason"))
+            .where(F.col("reason").isNotNull() & F.col("as_of").isNotNull())
+        )

@@ -6,8 +6,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ballast.operators import broker, optimiser, quotes, valuation
+from ballast.operators.skew import has_hot_group
 from ballast.plans.allocation import Allocator
+from ballast.plans.history import History
 from ballast.sources.inputs import Inputs
+from ballast.strategy import TRADING_DAYS
 
 
 def account_gate(spark: SparkSession, folder: str, strict: bool = False) -> DataFrame:
@@ -60,13 +63,11 @@ def allocation_drift(spark: SparkSession, folder: str) -> DataFrame:
 def holdings_value_at_risk(spark: SparkSession, folder: str) -> DataFrame:
     """Daily volatility, 95% value at risk and expected shortfall of each account's holdings."""
     inputs = Inputs(spark, folder)
-    returns = quotes.ticker_returns(_prices(inputs))
-    return valuation.value_at_risk(broker.holdings(inputs["positions"]), returns)
-
-
-def _prices(inputs: Inputs) -> DataFrame:
-    return quotes.daily_prices(quotes.parse_quotes(inputs["quotes_history"]))
+    holdings, returns = broker.holdings(inputs["positions"]), History.of(inputs).returns()
+    split = has_hot_group(inputs["positions"], "account_id", fan_out=TRADING_DAYS)
+    return valuation.value_at_risk(holdings, returns, split=split)
 
 
 def _market_values(inputs: Inputs) -> DataFrame:
-    return valuation.valued(broker.holdings(inputs["positions"]), quotes.last_prices(_prices(inputs)))
+    prices = quotes.last_prices(quotes.daily_prices(History.of(inputs).quotes))
+    return valuation.valued(broker.holdings(inputs["positions"]), prices)

@@ -2,7 +2,8 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ballast.operators import broker, calendar, execution, learning, quotes
+from ballast.operators import broker, calendar, execution, learning
+from ballast.plans.history import History
 from ballast.sources.inputs import Inputs
 
 
@@ -53,8 +54,7 @@ def approx_trading_accounts(spark: SparkSession, folder: str) -> DataFrame:
 def limit_fill_model(spark: SparkSession, folder: str) -> DataFrame:
     """The chance that each of the last two weeks' limit orders fills, learnt from earlier ones."""
     inputs = Inputs(spark, folder)
-    prices = quotes.daily_prices(quotes.parse_quotes(inputs["quotes_history"]))
-    return learning.fill_probabilities(_orders(inputs), prices)
+    return learning.fill_probabilities(_orders(inputs), History.of(inputs).prices())
 
 
 def _orders(inputs: Inputs) -> DataFrame:

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from ballast.operators import audits, frames, quotes
+from ballast.plans.history import History
 from ballast.sources.inputs import Inputs
 from ballast.strategy import DEFAULT
 
@@ -23,52 +24,51 @@ def bars_scan(spark: SparkSession, folder: str, days: int = DEFAULT.lookback_day
 
 def quotes_history_scan(spark: SparkSession, folder: str) -> DataFrame:
     """The stored closes with their dates parsed; the other prices are not read."""
-    history = quotes.parse_quotes(Inputs(spark, folder)["quotes_history"])
-    return quotes.without_nan(history).select("date", "ticker", "close")
+    return quotes.without_nan(_history(spark, folder).quotes).select("date", "ticker", "close")
 
 
 def history_sorted(spark: SparkSession, folder: str) -> DataFrame:
     """The stored closes in ascending date order, numbered from 1."""
-    return quotes.sorted_history(quotes.parse_quotes(Inputs(spark, folder)["quotes_history"]))
+    history = _history(spark, folder)
+    return quotes.sorted_history(history.quotes, split=history.has_hot_ticker)
 
 
-def lookback_range(spark: SparkSession, folder: str, days: int = DEFAULT.lookback_days) -> DataFrame:
+def lookback_range(
+    spark: SparkSession, folder: str, days: int = DEFAULT.lookback_days
+) -> DataFrame:
     """The stored quotes from `days` calendar days before the latest date through that date."""
-    stored = Inputs(spark, folder)["quotes_history"]
-    as_of = quotes.latest_date(quotes.parse_quotes(stored))
-    return quotes.without_nan(quotes.lookback(stored, as_of, days))
+    return _recent(_history(spark, folder), days)
 
 
 def latest_cross_section(spark: SparkSession, folder: str) -> DataFrame:
     """The stored quotes of the latest date, whose tickers are the ones that can be picked."""
-    return lookback_range(spark, folder, days=0)
+    return _recent(_history(spark, folder), days=0)
 
 
 def last_n_bars(
     spark: SparkSession, folder: str, days: int = 365, limit: int = DEFAULT.bar_limit
 ) -> DataFrame:
     """A bar request served from storage: universe tickers, a date range, and a limit per ticker."""
-    members = Inputs(spark, folder)["universe_members"]
-    latest = quotes.latest_days(quotes.of_tickers(lookback_range(spark, folder, days), members), limit)
+    history = _history(spark, folder)
+    listed = quotes.of_tickers(_recent(history, days), Inputs(spark, folder)["universe_members"])
+    latest = quotes.latest_days(listed, limit, split=history.has_hot_ticker)
     return latest.select("ticker", "date", "recency", *quotes.PRICES)
 
 
 def quotes_resample(spark: SparkSession, folder: str) -> DataFrame:
     """The stored daily quotes rolled up to weekly and monthly bars."""
-    return quotes.resample_quotes(quotes.parse_quotes(Inputs(spark, folder)["quotes_history"]))
+    return quotes.resample_quotes(_history(spark, folder).by_ticker())
 
 
 def latest_prices(spark: SparkSession, folder: str) -> DataFrame:
     """The last known close of every ticker, as used to turn weights into shares."""
-    history = quotes.parse_quotes(Inputs(spark, folder)["quotes_history"])
-    return quotes.last_prices(quotes.summed_closes(history))
+    return quotes.last_prices(quotes.summed_closes(_history(spark, folder).quotes))
 
 
 def quote_gaps(spark: SparkSession, folder: str) -> DataFrame:
     """The runs of sessions without a usable close, including those of tickers that stopped."""
     inputs = Inputs(spark, folder)
-    prices = quotes.daily_prices(quotes.parse_quotes(inputs["quotes_history"]))
-    return audits.gaps(prices, inputs["market_calendar"])
+    return audits.gaps(History.of(inputs).quotes, inputs["market_calendar"])
 
 
 def quote_anomalies(spark: SparkSession, folder: str) -> DataFrame:
@@ -80,5 +80,13 @@ def quote_anomalies(spark: SparkSession, folder: str) -> DataFrame:
 def universe_coverage(spark: SparkSession, folder: str) -> DataFrame:
     """How many of each universe's tickers are quoted, current, and long enough to be scored."""
     inputs = Inputs(spark, folder)
-    history = quotes.parse_quotes(inputs["quotes_history"])
-    return audits.coverage(inputs["universe_members"], history, quotes.latest_date(history))
+    history = History.of(inputs)
+    return audits.coverage(inputs["universe_members"], history.quotes, history.latest_date)
+
+
+def _history(spark: SparkSession, folder: str) -> History:
+    return History.of(Inputs(spark, folder))
+
+
+def _recent(history: History, days: int) -> DataFrame:
+    return quotes.without_nan(history.leading_up_to(history.dates[-1:], days).quotes)

@@ -2,7 +2,8 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ballast.operators import learning, market, quotes, similarity
+from ballast.operators import learning, market, similarity
+from ballast.plans.history import History
 from ballast.sources.inputs import Inputs
 
 
@@ -13,7 +14,7 @@ def rolling_volatility(spark: SparkSession, folder: str) -> DataFrame:
 
 def ticker_drawdowns(spark: SparkSession, folder: str) -> DataFrame:
     """Each ticker's worst fall from a peak, with its dates and its recovery."""
-    return market.drawdowns(_prices(spark, folder))
+    return market.drawdowns(History.of(Inputs(spark, folder)).prices())
 
 
 def market_beta(spark: SparkSession, folder: str) -> DataFrame:
@@ -47,9 +48,5 @@ def return_factors(spark: SparkSession, folder: str) -> DataFrame:
     return learning.factor_loadings(similarity.return_vectors(_returns(spark, folder)))
 
 
-def _prices(spark: SparkSession, folder: str) -> DataFrame:
-    return quotes.daily_prices(quotes.parse_quotes(Inputs(spark, folder)["quotes_history"]))
-
-
 def _returns(spark: SparkSession, folder: str) -> DataFrame:
-    return quotes.ticker_returns(_prices(spark, folder))
+    return History.of(Inputs(spark, folder)).returns()

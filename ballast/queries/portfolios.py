@@ -7,12 +7,11 @@ from pyspark.sql import functions as F
 
 from ballast.functions.arrays import dot
 from ballast.operators import estimates, evaluation, optimiser
-from ballast.operators.quotes import parse_quotes, without_nan
+from ballast.operators.quotes import without_nan
 from ballast.operators.skew import lookup
 from ballast.plans import replay
-from ballast.plans.allocation import Allocator, past_weights
+from ballast.plans.allocation import Allocator
 from ballast.plans.warehouse import Warehouse
-from ballast.session import materialise
 from ballast.sources.inputs import Inputs
 from ballast.strategy import DEFAULT
 
@@ -20,28 +19,23 @@ from ballast.strategy import DEFAULT
 def universe_history(spark: SparkSession, folder: str) -> DataFrame:
     """All stored closes of each universe's picks, as they are before any cleaning."""
     allocator = Allocator.of(Inputs(spark, folder))
-    history = lookup(without_nan(allocator.quotes), allocator.universe_picks(), ["ticker"])
+    history = lookup(without_nan(allocator.history.quotes), allocator.universe_picks(), ["ticker"])
     return history.select("universe_id", "ticker", "date", "close")
 
 
 def price_matrix(spark: SparkSession, folder: str) -> DataFrame:
     """The grid of closes by date and rank for each universe's picks, with nothing filled in."""
-    allocator = Allocator.of(Inputs(spark, folder))
-    return estimates.price_grid(allocator.universe_picks(), allocator.closes(), DEFAULT.portfolio_size)
+    return estimates.price_grid(*_picks_and_closes(spark, folder), DEFAULT.portfolio_size)
 
 
 def daily_returns(spark: SparkSession, folder: str) -> DataFrame:
     """Daily returns of each universe's picks, on their shared dates with gaps filled forward."""
-    allocator = Allocator.of(Inputs(spark, folder))
-    picks = materialise(allocator.universe_picks())
-    return estimates.aligned_returns(picks, allocator.closes(), DEFAULT.portfolio_size)
+    return estimates.aligned_returns(*_picks_and_closes(spark, folder), DEFAULT.portfolio_size)
 
 
 def expected_returns(spark: SparkSession, folder: str) -> DataFrame:
     """The annualised historical return of each universe's picks, averaged and compounded."""
-    allocator = Allocator.of(Inputs(spark, folder))
-    picks = materialise(allocator.universe_picks())
-    return estimates.mean_returns(picks, allocator.closes(), DEFAULT.portfolio_size)
+    return estimates.mean_returns(*_picks_and_closes(spark, folder), DEFAULT.portfolio_size)
 
 
 def sample_covariance(spark: SparkSession, folder: str) -> DataFrame:
@@ -103,10 +97,11 @@ def allocation_backfill(spark: SparkSession, folder: str, output: str | None = N
 
 def max_sharpe_walk_forward(spark: SparkSession, folder: str) -> DataFrame:
     """Whether optimised weights beat equal weights in the month after they were chosen."""
-    inputs = Inputs(spark, folder)
-    stored, dates = inputs["quotes_history"], replay.month_end_dates(inputs)[:-1]
-    weights = optimiser.per_ticker(past_weights(stored, inputs["universe_members"], dates))
-    return evaluation.weighted_against_equal(weights, evaluation.monthly_returns(parse_quotes(stored)))
+    allocator = Allocator.of(Inputs(spark, folder))
+    history = allocator.history
+    weights = optimiser.per_ticker(allocator.past_weights(history.month_ends[:-1]))
+    returns = evaluation.monthly_returns(history.prices(), history.month_ends)
+    return evaluation.weighted_against_equal(weights, returns)
 
 
 def daily_rebalance_backtest(spark: SparkSession, folder: str) -> DataFrame:
@@ -114,5 +109,10 @@ def daily_rebalance_backtest(spark: SparkSession, folder: str) -> DataFrame:
     return replay.backtest(Inputs(spark, folder))
 
 
+def _picks_and_closes(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame]:
+    allocator = Allocator.of(Inputs(spark, folder))
+    return allocator.universe_picks(), allocator.history.closes()
+
+
 def _models(spark: SparkSession, folder: str) -> DataFrame:
     return Allocator.of(Inputs(spark, folder)).universe_models()

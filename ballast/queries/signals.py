@@ -5,21 +5,22 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from ballast.operators import evaluation, learning, momentum, picks
-from ballast.operators.quotes import parse_quotes
-from ballast.operators.skew import has_hot_group
 from ballast.plans.allocation import Allocator
+from ballast.plans.history import History
 from ballast.sources.inputs import Inputs
 from ballast.strategy import DEFAULT
 
 
 def rolling_momentum(spark: SparkSession, folder: str) -> DataFrame:
     """Every stored quote scored by the trend of its trailing log prices."""
-    return momentum.rolling_scores(_quotes(spark, folder)).drop("close")
+    history = _history(spark, folder)
+    return momentum.rolling_scores(history.by_ticker(), split=history.has_hot_ticker).drop("close")
 
 
 def momentum_score(spark: SparkSession, folder: str) -> DataFrame:
     """One score per ticker over its whole history, with the slope and fit behind it."""
-    return momentum.lifetime_scores(_quotes(spark, folder))
+    history = _history(spark, folder)
+    return momentum.lifetime_scores(history.quotes, split=history.has_hot_ticker)
 
 
 def top_momentum(spark: SparkSession, folder: str, size: int = DEFAULT.portfolio_size) -> DataFrame:
@@ -36,20 +37,20 @@ def universe_picks(spark: SparkSession, folder: str) -> DataFrame:
 
 def momentum_leaders_daily(spark: SparkSession, folder: str) -> DataFrame:
     """The market's ten leaders on every past date, and how long each has stayed among them."""
-    daily = momentum.daily_scores(momentum.rolling_scores(_quotes(spark, folder)))
+    daily = _history(spark, folder).daily_scores()
     return picks.leaders_with_streaks(daily, DEFAULT.portfolio_size)
 
 
 def momentum_decile_returns(spark: SparkSession, folder: str) -> DataFrame:
     """Next month's mean return for each tenth of the market, sorted by momentum."""
-    scores = evaluation.month_end_scores(_quotes(spark, folder))
-    return evaluation.decile_returns(scores, split=_is_wide_market(spark, folder))
+    history = _history(spark, folder)
+    return evaluation.decile_returns(_month_end_scores(history), split=history.has_hot_date)
 
 
 def momentum_rank_correlation(spark: SparkSession, folder: str) -> DataFrame:
     """How well momentum ranks the returns of the following day, week and month, on every date."""
-    daily = momentum.daily_scores(momentum.rolling_scores(_quotes(spark, folder)))
-    return evaluation.rank_correlations(daily, split=_is_wide_market(spark, folder))
+    history = _history(spark, folder)
+    return evaluation.rank_correlations(history.daily_scores(), split=history.has_hot_date)
 
 
 def momentum_walk_forward(spark: SparkSession, folder: str) -> DataFrame:
@@ -66,19 +67,21 @@ def momentum_window_sweep(
 
 def next_month_return_model(spark: SparkSession, folder: str) -> DataFrame:
     """Each ticker's next monthly return, as forecast at every month end from the months before."""
-    return learning.forecast_returns(evaluation.month_end_scores(_quotes(spark, folder)))
+    return learning.forecast_returns(_month_end_scores(_history(spark, folder)))
 
 
-def _quotes(spark: SparkSession, folder: str) -> DataFrame:
-    return parse_quotes(Inputs(spark, folder)["quotes_history"])
+def _history(spark: SparkSession, folder: str) -> History:
+    return History.of(Inputs(spark, folder))
 
 
-def _is_wide_market(spark: SparkSession, folder: str) -> bool:
-    """Whether a date has too many tickers to be ranked in one task."""
-    return has_hot_group(Inputs(spark, folder)["quotes_history"], "date")
+def _month_end_scores(history: History, lengths: Sequence[int] = (DEFAULT.window,)) -> DataFrame:
+    windows = {f"momentum_{length}": length for length in lengths}
+    daily = history.daily_scores(windows=windows, dates=history.month_ends)
+    returns = evaluation.monthly_returns(history.prices(), history.month_ends)
+    return evaluation.scores_by_window(daily, windows).join(returns, ["ticker", "as_of"])
 
 
-def _walks(spark: SparkSession, folder: str, window_lengths: Sequence[int]) -> DataFrame:
-    scores = evaluation.month_end_scores(_quotes(spark, folder), window_lengths=window_lengths)
-    members = Inputs(spark, folder)["universe_members"]
-    return evaluation.walk_forward(scores, members, DEFAULT.portfolio_size)
+def _walks(spark: SparkSession, folder: str, lengths: Sequence[int]) -> DataFrame:
+    inputs = Inputs(spark, folder)
+    scores = _month_end_scores(History.of(inputs), lengths)
+    return evaluation.walk_forward(scores, inputs["universe_members"], DEFAULT.portfolio_size)

@@ -24,7 +24,7 @@ def skipped_accounts(spark: SparkSession, folder: str, output: str | None = None
     """Rebalance to optimised targets, and list the accounts that were left out with the reason."""
     rebalancer, warehouse = Rebalancer(Inputs(spark, folder)), Warehouse(spark, output)
     rebalancer.publish_optimised(warehouse)
-    return warehouse["skipped_accounts"].read([rebalancer.allocator.as_of])
+    return warehouse["skipped_accounts"].read([rebalancer.day])
 
 
 def equal_weight_rebalance(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:

@@ -34,13 +34,22 @@ class Table:
 
     def partitions(self) -> list[str]:
         """The partitions that have been published, as text, including those without rows."""
-        return sorted(self._folders())
+        return sorted(self.folders())
+
+    def folders(self, partitions: Iterable | None = None) -> Folders:
+        """The folders that now make up each of the given partitions, or of all."""
+        versions = self._files.names("versions")
+        folders = json.loads(self._files.read(f"versions/{versions[-1]}")) if versions else {}
+        wanted = folders.keys() if partitions is None else folders.keys() & map(str, partitions)
+        return {name: folders[name] for name in wanted}
 
     def read(self, partitions: Iterable | None = None) -> DataFrame:
         """The rows as of now; later changes to the table do not affect the result."""
-        folders = self._folders()
-        wanted = folders if partitions is None else set(map(str, partitions))
-        paths = [f"{self.path}/{folder}" for name in wanted for folder in folders.get(name, [])]
+        return self.scan(self.folders(partitions))
+
+    def scan(self, folders: Folders) -> DataFrame:
+        """The rows in the given folders."""
+        paths = [f"{self.path}/{name}" for names in folders.values() for name in names]
         if not paths:
             nulls = (F.lit(None).cast(field.dataType).alias(field.name) for field in self.schema)
             return self.spark.range(0).select(*nulls).limit(0)
@@ -56,11 +65,11 @@ class Table:
         written = self._write(rows, regroup=len(emptied) > 1)
         if strays := written.keys() - emptied.keys():
             raise ValueError(f"rows fall outside the partitions to replace: {sorted(strays)}")
-        self._publish(self._folders() | emptied | written)
+        self._publish(self.folders() | emptied | written)
 
     def append(self, rows: DataFrame, label: str) -> list[str]:
         """Add `rows`, unless rows with this label are there already; name their partitions."""
-        folders = self._folders()
+        folders = self.folders()
         prefix = f"data/{label}."
         done = [name for name in folders if any(f.startswith(prefix) for f in folders[name])]
         if done:
@@ -69,13 +78,9 @@ class Table:
         self._publish(folders | {name: folders.get(name, []) + written[name] for name in written})
         return sorted(written)
 
-    def fragments(self) -> dict[str, int]:
-        """For each partition, the number of writes that make it up."""
-        return {name: len(folders) for name, folders in self._folders().items()}
-
     def unused_folders(self) -> list[str]:
         """Folders of replaced or failed writes, which may be expired once no job uses them."""
-        used = {folder.split("/")[1] for folders in self._folders().values() for folder in folders}
+        used = {folder.split("/")[1] for folders in self.folders().values() for folder in folders}
         return [f"{self.path}/data/{name}" for name in self._files.names("data") if name not in used]
 
     def _write(self, rows: DataFrame, label: str = "rows", regroup: bool = True) -> Folders:
@@ -94,10 +99,6 @@ class Table:
             for name in self._files.names(folder)
         }
 
-    def _folders(self) -> Folders:
-        versions = self._files.names("versions")
-        return json.loads(self._files.read(f"versions/{versions[-1]}")) if versions else {}
-
     def _publish(self, folders: Folders) -> None:
         versions = self._files.names("versions")
         number = int(versions[-1].removesuffix(".json")) + 1 if versions else 1

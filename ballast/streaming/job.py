@@ -35,16 +35,20 @@ class KeyedTable:
     def upsert(self, rows: DataFrame, batch_id: int) -> None:
         """Offer `rows`; each takes its key's place if it is preferred to the row there."""
         self.table.append(first_per_key(rows, self.keys, self.prefer), f"batch-{batch_id}")
-        crowded = [name for name, count in self.table.fragments().items() if count >= MAX_FRAGMENTS]
+        folders = self.table.folders()
+        crowded = [partition for partition in folders if len(folders[partition]) >= MAX_FRAGMENTS]
         if crowded:
             self.table.replace_partitions(self.retain(self.read(crowded)), crowded)
 
     def read(self, partitions: Iterable | None = None, matching: DataFrame | None = None) -> DataFrame:
         """The current rows, optionally only those that match `matching` on its key columns."""
-        rows = self.table.read(partitions)
+        folders = self.table.folders(partitions)
+        rows, rivals = self.table.scan(folders), any(len(names) > 1 for names in folders.values())
         if matching is not None:
             rows = lookup(rows, matching.distinct(), matching.columns, "left_semi")
-        return first_per_key(rows, self.keys, self.prefer).select(*self.table.schema.names)
+        if rivals:
+            rows = first_per_key(rows, self.keys, self.prefer)
+        return rows.select(*self.table.schema.names)
 
 
 class StreamJob(ABC):

@@ -3,9 +3,10 @@
 import datetime as dt
 from collections.abc import Iterable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ballast.functions.clock import is_one_of
 from ballast.operators import broker
 from ballast.operators.ticks import priced_ticks
 from ballast.operators.touches import first_touches, new_limit_orders
@@ -39,13 +40,13 @@ class OrderFills(StreamJob):
 class LimitTouches(StreamJob):
     """Keeps in `touches` the first trade at each new limit order's price.
 
-    Either side may arrive late, so both are stored by day. A batch's trades meet all orders of
-    their days, its orders meet the trades that came before, and the earliest touch stands.
+    Either side may arrive late, so both are stored. A batch's trades meet all orders of their
+    days, its orders meet the trades that came before, and the earliest touch stands.
     """
 
     def __init__(self, spark: SparkSession, folder: str | None = None) -> None:
         super().__init__(spark, folder)
-        self.orders = self._table("orders", LIMIT_ORDERS, F.col("submitted_at").cast("date"))
+        self.orders = self._table("orders", LIMIT_ORDERS, F.trunc(_day_submitted(), "month"))
         self.ticks = self._table("ticks", TICKS, F.col("ts").cast("date"))
         self.touches = KeyedTable(self._table("touches", TOUCHES), ["record_id"], ["touch_ts", "tick_id"])
 
@@ -57,21 +58,27 @@ class LimitTouches(StreamJob):
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         new_orders = batch.where(F.col("record_id").isNotNull()).select(*self.orders.schema.names)
         new_ticks = batch.where(F.col("tick_id").isNotNull()).select(*self.ticks.schema.names)
-        order_days = self.orders.append(new_orders, f"batch-{batch_id}")
+        order_days = [day for (day,) in new_orders.select(_day_submitted()).distinct().collect()]
         # An order's half hour can run past midnight.
-        earlier_days = _with_neighbours(order_days, 1) & set(self.ticks.partitions())
-        earlier_ticks = self.ticks.read(earlier_days)
-        tick_days = self.ticks.append(new_ticks, f"batch-{batch_id}")
+        earlier = self.ticks.folders(_with_neighbours(order_days, 1))
 
-        touches = first_touches(self.orders.read(_with_neighbours(tick_days, -1)), new_ticks)
-        if earlier_days:
-            touches = touches.unionByName(first_touches(new_orders, earlier_ticks))
+        self.orders.append(new_orders, f"batch-{batch_id}")
+        tick_days = map(dt.date.fromisoformat, self.ticks.append(new_ticks, f"batch-{batch_id}"))
+        reached = _with_neighbours(tick_days, -1)
+        waiting = self.orders.read({day.replace(day=1) for day in reached})
+
+        touches = first_touches(waiting.where(is_one_of(_day_submitted(), reached)), new_ticks)
+        if earlier:
+            touches = touches.unionByName(first_touches(new_orders, self.ticks.scan(earlier)))
         self.touches.upsert(touches, batch_id)
 
     def result(self) -> DataFrame:
         return self.touches.read()
 
 
-def _with_neighbours(days: Iterable[str], shift: int) -> set[str]:
-    steps = (dt.timedelta(0), dt.timedelta(days=shift))
-    return {str(dt.date.fromisoformat(day) + step) for day in days for step in steps}
+def _day_submitted() -> Column:
+    return F.col("submitted_at").cast("date")
+
+
+def _with_neighbours(days: Iterable[dt.date], shift: int) -> set[dt.date]:
+    return {day + dt.timedelta(days=step) for day in days for step in (0, shift)}

@@ -88,14 +88,14 @@ def test_known_momentum_scores(spark):
         single=[100],
         explosive=[1, 1000],
     )
-    assert dict(rows_of(momentum.lifetime_scores(quotes), "ticker", "momentum")) == pytest.approx(
+    assert dict(rows_of(momentum.lifetime_scores(quotes, split=False), "ticker", "momentum")) == pytest.approx(
         {"steady": 28.643404, "rising": 1146.576784, "falling": -76.495654, "flat": 0}
         | dict.fromkeys(["zeroed", "single", "explosive"])
     )
 
 
 def test_a_window_grows_from_its_minimum_and_then_slides(spark):
-    scores = momentum.rolling_scores(closes(spark, A=[100, 101, 103, 102, 105]), Strategy(3, 2))
+    scores = momentum.rolling_scores(closes(spark, A=[100, 101, 103, 102, 105]), Strategy(3, 2), split=False)
     assert [score for _, score in rows_of(scores, "row_no", "momentum")] == pytest.approx(
         [None, 1127.400210, 3905.681659, 62.114480, 436.968001]
     )
@@ -103,7 +103,7 @@ def test_a_window_grows_from_its_minimum_and_then_slides(spark):
 
 def test_decades_of_history_cost_a_quiet_window_no_precision(spark):
     series = walk(1, 8000, 5.0) + [70_000.0] * 70 + [70_000.01] * 70
-    scores = dict(rows_of(momentum.rolling_scores(closes(spark, A=series)), "row_no", "momentum"))
+    scores = dict(rows_of(momentum.rolling_scores(closes(spark, A=series), split=False), "row_no", "momentum"))
     for end in range(7900, len(series) + 1):
         expected = by_hand.momentum(np.array(series[end - 125 : end]))
         assert scores[end] == pytest.approx(expected, rel=1e-10, abs=1e-10)
@@ -112,7 +112,7 @@ def test_decades_of_history_cost_a_quiet_window_no_precision(spark):
 def test_equal_windows_tie_exactly_and_scaling_changes_nothing(spark):
     shared = walk(2, 125)
     quotes = closes(spark, A=walk(3, 50) + shared, B=walk(4, 333) + shared, C=[7 * p for p in shared])
-    last = momentum.rolling_scores(quotes).groupBy("ticker").agg(F.max_by("momentum", "row_no"))
+    last = momentum.rolling_scores(quotes, split=False).groupBy("ticker").agg(F.max_by("momentum", "row_no"))
     (_, a), (_, b), (_, c) = rows_of(last)
     assert a == b == pytest.approx(c, abs=1e-9)
 

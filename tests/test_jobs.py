@@ -14,6 +14,7 @@ from ballast.operators.optimiser import per_ticker
 from ballast.plans import refresh, replay
 from ballast.plans.allocation import Allocator
 from ballast.plans.daily import run_day
+from ballast.plans.history import History
 from ballast.plans.rebalance import Rebalancer
 from ballast.plans.warehouse import Warehouse
 from ballast.queries import accounts, executions, ingest, ingest_sql, portfolios, trading
@@ -187,7 +188,8 @@ def test_every_account_left_out_has_a_reason(spark, awkward):
 
 
 def test_once_orders_are_filled_a_rerun_clears_only_that_days_tickets(spark, inputs, warehouse, tmp_path):
-    earlier = Allocator(inputs["quotes_history"].where("date < '2024-06'"), inputs["universe_members"])
+    until_may = History(inputs["quotes_history"].where("date < '2024-06'"))
+    earlier = Allocator(until_may, inputs["universe_members"])
     kept = Rebalancer(inputs, earlier).publish_equal_weight(warehouse).toArrow()
     assert kept.num_rows > 0
 
@@ -209,7 +211,7 @@ def test_the_daily_run_rebalances_from_the_history_it_has_just_stored(spark, mar
     assert_same(history, run_sql(market, ingest_sql.REFRESH_QUOTES_HISTORY))
     assert (run.day, run.loads["quotes_history"].rows) == (LAST_BAR_DAY, history.count())
 
-    allocator = Allocator(history, inputs["universe_members"])
+    allocator = Allocator(History(history), inputs["universe_members"])
     targets = pandas_of(per_ticker(allocator.targets(inputs["accounts"])))
     assert_lines_reach_targets(pandas_of(run.lines), targets, market)
     assert_tickets_are(warehouse, run.lines, LAST_BAR_DAY)

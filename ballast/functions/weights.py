@@ -122,12 +122,10 @@ def _newton_step(
     allowed = identity * held[:, None, :] - active.mT @ inverse
     pull = np.vecmat(np.matvec(inverse, gradient), conserved) - gradient
 
-    scale = np.abs(hessian).max(axis=(1, 2))[:, None] + 1e-30
-    curvature, axes = np.linalg.eigh(
-        allowed @ hessian @ allowed + scale[:, None] * (identity - allowed)
-    )
-    along = np.vecmat(pull * held, axes) / np.maximum(np.abs(curvature), 1e-13 * scale)
+    scale = np.abs(hessian).max(axis=(1, 2), keepdims=True) + 1e-30
+    curvature, axes = np.linalg.eigh(allowed @ (hessian / scale) @ allowed + identity - allowed)
+    along = np.vecmat(pull * held / scale[:, 0], axes) / np.maximum(np.abs(curvature), 1e-13)
     # A saddle has no slope to follow, so always move a little where the cost curves downward.
     pushed = np.copysign(np.maximum(np.abs(along), 0.05), along)
-    along = np.where(curvature < -1e-12 * scale, pushed, along)
+    along = np.where(curvature < -1e-12, pushed, along)
     return np.matvec(allowed, np.matvec(axes, along)), pull

@@ -110,7 +110,7 @@ def lifetime_scores(quotes: DataFrame, *, split: bool) -> DataFrame:
 
 def _overlapping_blocks(rows: DataFrame, overlap: int) -> DataFrame:
     """Cut each ticker into blocks, and lend each block the last rows of the one before it."""
-    size = max(max_group_rows(rows) // 8, 2 * overlap)
+    size = max(max_group_rows(rows) // 16, 2 * overlap)
     own, reached = (F.floor((F.col("row_no") + ahead) / size) for ahead in (0, overlap))
     blocks = rows.withColumn("block", F.explode(F.sequence(own, reached)))
     return blocks.withColumn("is_own", F.col("block") == own)

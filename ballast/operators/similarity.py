@@ -94,13 +94,13 @@ def most_correlated_pairs(
     multiplication that passes on only its own best pairs.
     """
     listed = members.select("universe_id", "ticker").distinct()
-    tiled = tiles(listed, ["universe_id"], "ticker", block_size)
+    tile = ["universe_id", "low", "high"]
+    tiled = spread(tiles(listed, ["universe_id"], "ticker", block_size), *tile)
     series = lookup(tiled, return_series(returns, min_dates), ["ticker"])
 
     def best_of_tile(tile: pa.Table) -> pa.Table:
         return _best_pairs(tile.sort_by("ticker"), count, min_dates)
 
-    tile = ["universe_id", "low", "high"]
     pairs = spread(series, *tile).groupBy(*tile).applyInArrow(best_of_tile, PAIR_COLUMNS)
     ranked = top_n(pairs, ["universe_id"], [F.desc("correlation"), "ticker_a", "ticker_b"], count)
     return ranked.select("universe_id", "rank", "ticker_a", "ticker_b", "n_dates", "correlation")

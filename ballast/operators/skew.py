@@ -9,13 +9,22 @@ from pyspark.sql import functions as F
 from ballast.session import materialise
 
 MAX_GROUP_ROWS = "spark.ballast.maxGroupRows"
+ALWAYS_FITS = 50_000
 
 Order = Sequence[Column | str]
 
 
-def max_group_rows(rows: DataFrame) -> int:
-    """The most rows of one group that a single task is asked to order."""
-    return int(rows.sparkSession.conf.get(MAX_GROUP_ROWS, "50000"))
+def task_count(rows: DataFrame) -> int:
+    """The session's number of shuffle partitions, or of cores if that is greater."""
+    spark = rows.sparkSession
+    partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return max(partitions, spark.sparkContext.defaultParallelism)
+
+
+def max_group_rows(rows: DataFrame, total: int = 0) -> int:
+    """The size above which a group is hot: one task's fair share of `total` rows, unless set."""
+    fair_share = max(ALWAYS_FITS, total // max(task_count(rows), 8))
+    return int(rows.sparkSession.conf.get(MAX_GROUP_ROWS, str(fair_share)))
 
 
 def has_hot_group(rows: DataFrame, *keys: Column | str, fan_out: int = 1) -> bool:
@@ -23,25 +32,21 @@ def has_hot_group(rows: DataFrame, *keys: Column | str, fan_out: int = 1) -> boo
 
     Runs a count that reads only the keys.
     """
-    largest = rows.groupBy(*keys).count().agg(F.max("count")).first()[0] or 0
-    return largest * fan_out > max_group_rows(rows)
+    sizes = rows.groupBy(*keys).agg((F.count("*") * fan_out).alias("size"))
+    largest, total = sizes.agg(F.max("size"), F.sum("size")).first()
+    return largest is not None and largest > max_group_rows(rows, total)
 
 
 def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
     """Join `rows`, whose keys may be hot, to a derived `table` that grows with the data.
 
-    Adaptive execution broadcasts a side that it has measured as small, and otherwise splits hot
-    partitions. It splits them only if both sides come straight from a shuffle, which a table just
-    aggregated on the join keys does not. Rebalancing that table gives it a shuffle of its own.
+    Spark broadcasts a side that it finds small enough, and otherwise splits hot partitions. But it
+    splits them only if both sides come straight from a shuffle, which a table just aggregated on
+    the keys does not, and only if no later step counts on the partitioning. Joining on a hash of
+    the keys as well matches the same rows, and makes both conditions hold.
     """
-    return rows.join(table.hint("rebalance"), list(keys), how)
-
-
-def task_count(rows: DataFrame) -> int:
-    """The session's number of shuffle partitions, or of cores if that is greater."""
-    spark = rows.sparkSession
-    partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    return max(partitions, spark.sparkContext.defaultParallelism)
+    left, right = (side.withColumn("_hash", F.hash(*keys)) for side in (rows, table))
+    return left.join(right, [*keys, "_hash"], how).drop("_hash")
 
 
 def spread(rows: DataFrame, *keys: Column | str) -> DataFrame:
@@ -108,8 +113,9 @@ def running_sums(
         .dropna(subset=list(running))
         .select(*keys, "_slice", F.struct(*running).alias("_carried"))
     )
+    one_per_task = sliced.repartitionById(task_count(rows), "_slice")
+    summed = running_sums(one_per_task, ["_slice", *keys], ["_place"], running, split=False)
     # Only the first group of a slice can have begun earlier, so `carried` has a row per slice.
-    summed = running_sums(sliced, [*keys, "_slice"], ["_place"], running, split=False)
     summed = summed.join(F.broadcast(carried), [*keys, "_slice"], "left").withColumns(
         {name: F.col(name) + F.zeroifnull(F.col("_carried")[name]) for name in running}
     )

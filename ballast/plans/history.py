@@ -49,12 +49,12 @@ class History:
     @property
     def has_hot_ticker(self) -> bool:
         """Whether some ticker has too many rows to be ordered in one task."""
-        return self._row_counts.get(None, 0) > max_group_rows(self.stored)
+        return self._is_hot(self._row_counts.get(None, 0))
 
     @property
     def has_hot_date(self) -> bool:
         """Whether some date has too many rows to be ranked in one task."""
-        return max(map(self._row_counts.get, self.dates), default=0) > max_group_rows(self.stored)
+        return self._is_hot(max(map(self._row_counts.get, self.dates), default=0))
 
     def leading_up_to(self, dates: Sequence[dt.date], days: int) -> "History":
         """The part from `days` before the first of `dates` through the last, without a recount."""
@@ -96,6 +96,9 @@ class History:
             rolling = rolling.where(is_one_of(F.col("date"), dates))
         return momentum.daily_scores(rolling, windows or ["momentum"])
 
+    def _is_hot(self, rows: int) -> bool:
+        return rows > max_group_rows(self.stored, sum(map(self._row_counts.get, self.dates)))
+
     @cached_property
     def _row_counts(self) -> dict[dt.date | None, int]:
         """The rows of each date and, under None, those of the largest ticker.

@@ -7,8 +7,7 @@ from pyspark.sql import functions as F
 
 from ballast.functions.arrays import dot
 from ballast.operators import estimates, evaluation, optimiser
-from ballast.operators.quotes import without_nan
-from ballast.operators.skew import lookup
+from ballast.operators.quotes import of_tickers, without_nan
 from ballast.plans import replay
 from ballast.plans.allocation import Allocator
 from ballast.plans.warehouse import Warehouse
@@ -17,10 +16,10 @@ from ballast.strategy import DEFAULT
 
 
 def universe_history(spark: SparkSession, folder: str) -> DataFrame:
-    """All stored closes of each universe's picks, as they are before any cleaning."""
+    """All stored closes of the tickers that some universe has picked, before any cleaning."""
     allocator = Allocator.of(Inputs(spark, folder))
-    history = lookup(without_nan(allocator.history.quotes), allocator.universe_picks(), ["ticker"])
-    return history.select("universe_id", "ticker", "date", "close")
+    history = of_tickers(without_nan(allocator.history.quotes), allocator.universe_picks())
+    return history.select("ticker", "date", "close")
 
 
 def price_matrix(spark: SparkSession, folder: str) -> DataFrame:

@@ -16,7 +16,7 @@ aligned AS (
 
 UNIVERSE_HISTORY = f"""
 WITH {SCORES}
-SELECT universe_id, ticker, date, {no_nan("close")} FROM picks JOIN quotes USING (ticker)"""
+SELECT ticker, date, {no_nan("close")} FROM quotes SEMI JOIN picks USING (ticker)"""
 
 PRICE_MATRIX = f"""
 WITH {SCORES}

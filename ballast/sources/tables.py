@@ -74,7 +74,7 @@ class Table:
         done = [name for name in folders if any(f.startswith(prefix) for f in folders[name])]
         if done:
             return sorted(done)
-        written = self._write(rows, label)
+        written = self._write(rows, label, regroup=False)
         self._publish(folders | {name: folders.get(name, []) + written[name] for name in written})
         return sorted(written)
 

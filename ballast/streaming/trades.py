@@ -30,11 +30,12 @@ class MinuteBars(StreamJob):
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         minute = period_number("ts", MINUTE).alias("minute")
-        arrived = ticks.priced_ticks(batch)
+        arrived, before = ticks.priced_ticks(batch), self.ticks.folders()
         days = self.ticks.append(arrived, f"batch-{batch_id}")
+        earlier = self.ticks.scan({day: before.get(day, []) for day in days}).select("*", minute)
         touched = arrived.select("ticker", minute).distinct()
-        stored = lookup(self.ticks.read(days).select("*", minute), touched, touched.columns, "left_semi")
-        bars = ticks.tick_bars(stored, "minute")
+        neighbours = lookup(earlier, touched, touched.columns, "left_semi").drop("minute")
+        bars = ticks.tick_bars(neighbours.unionByName(arrived), "minute")
         self.bars.upsert(bars.withColumn("batch_id", F.lit(batch_id)), batch_id)
 
     def result(self) -> DataFrame:

@@ -3,13 +3,15 @@
 Vectors have the shape (portfolios, tickers) and matrices (portfolios, tickers, tickers).
 """
 
-from collections.abc import Callable
+from typing import NamedTuple
 
 import numpy as np
 
 # Covariances over unequal date ranges can be indefinite, and those of flat tickers are singular.
 EIGENVALUE_FLOOR = 1e-6
-SETTLED_STEP = 1e-7
+
+# Noise can hide the gain from a move below the first size. One below the second ends a descent.
+NOISE_MOVE, SETTLED_MOVE = 1e-5, 1e-7
 
 
 def risk_matrix(flat_cov: np.ndarray) -> np.ndarray:
@@ -25,87 +27,109 @@ def variance(weights: np.ndarray, risk: np.ndarray) -> np.ndarray:
 
 
 def max_sharpe(excess: np.ndarray, risk: np.ndarray, gamma: np.ndarray) -> np.ndarray:
-    """The local minimum of gamma * sum(w²) - Sharpe ratio that lies downhill of equal weights."""
-
-    def cost(w, rows):
-        sharpe = np.vecdot(w, excess[rows]) / np.sqrt(variance(w, risk[rows]))
-        return gamma[rows] * np.vecdot(w, w) - sharpe
-
-    def derivatives(w, rows):
-        spread = variance(w, risk[rows])[:, None]
-        scaled_risk = risk[rows] / spread[:, None]
-        reward, exposure = excess[rows] / np.sqrt(spread), np.matvec(scaled_risk, w)
-        sharpe, penalty = np.vecdot(w, reward)[:, None], 2 * gamma[rows, None]
-        cross = (reward - 1.5 * sharpe * exposure)[:, :, None] * exposure[:, None, :]
-        ridge = penalty[:, None] * np.eye(w.shape[1])
-        hessian = cross + cross.mT + sharpe[:, None] * scaled_risk + ridge
-        return penalty * w - reward + sharpe * exposure, hessian
-
-    equal = np.full_like(excess, 1 / excess.shape[1])
-    return _descend(cost, derivatives, equal, np.ones_like(equal)[:, None, :])
+    """A local minimum of gamma * sum(w²) - Sharpe ratio that lies downhill of equal weights."""
+    objective, ones = _PenalisedSharpe(excess, risk, gamma[:, None]), np.ones_like(excess)
+    rough = _gradient_steps(objective, ones / excess.shape[1])
+    return _descend(objective, rough, conserved=ones[:, None, :], eligible=ones > 0)
 
 
 def least_volatile(mu: np.ndarray, risk: np.ndarray, level: np.ndarray) -> np.ndarray:
     """The least volatile weights that earn at least `level` of the way from min(mu) to max(mu)."""
-
-    def cost(w, rows):
-        return variance(w, risk[rows])
-
-    def derivatives(w, rows):
-        return 2 * np.matvec(risk[rows], w), 2 * risk[rows]
+    objective, ones = _Variance(risk), np.ones_like(mu)
+    safest = _descend(objective, ones / mu.shape[1], ones[:, None, :], eligible=ones > 0)
 
     shortfall = mu.max(axis=1, keepdims=True) - mu
     shortfall /= np.maximum(shortfall.max(axis=1, keepdims=True), np.finfo(float).tiny)
     surplus = 1 - level[:, None] - shortfall
-    best = (shortfall == 0) / (shortfall == 0).sum(axis=1, keepdims=True)
-    equal, ones = np.full_like(mu, 1 / mu.shape[1]), np.ones_like(mu)
-    safest = _descend(cost, derivatives, equal, ones[:, None, :])
+    binding = np.vecdot(safest, surplus)[:, None] < 0
 
     # Where the safest portfolio earns too little, the answer earns exactly the target: start from
     # a blend that does, and descend while holding the return fixed.
-    binding = (np.vecdot(safest, surplus) < 0)[:, None]
-    poor = np.where(surplus < 0, 1.0, 1e-3 * -surplus.min(axis=1, keepdims=True) * equal)
-    lacking = -np.vecdot(poor, surplus)[:, None]
-    blend = np.where(binding, (1 - level[:, None]) * poor + lacking * best, safest)
+    spare, lacking = (np.maximum(side, 0).sum(axis=1)[:, None] for side in (surplus, -surplus))
+    blend = np.where(binding, np.where(surplus < 0, spare, lacking), safest)
     blend /= blend.sum(axis=1, keepdims=True)
-    return _descend(cost, derivatives, blend, np.stack([ones, surplus * binding], axis=1))
+    return _descend(objective, blend, np.stack([ones, surplus * binding], axis=1), blend > 0)
+
+
+class _Variance(NamedTuple):
+    risk: np.ndarray
+
+    def cost(self, w: np.ndarray) -> np.ndarray:
+        return variance(w, self.risk)
+
+    def gradient(self, w: np.ndarray) -> np.ndarray:
+        return 2 * np.matvec(self.risk, w)
+
+    def hessian(self, _: np.ndarray) -> np.ndarray:
+        return 2 * self.risk
+
+
+class _PenalisedSharpe(NamedTuple):
+    excess: np.ndarray
+    risk: np.ndarray
+    gamma: np.ndarray
+
+    def cost(self, w: np.ndarray) -> np.ndarray:
+        return np.vecdot(w, self.gamma * w - self.excess / np.sqrt(variance(w, self.risk))[:, None])
+
+    def gradient(self, w: np.ndarray) -> np.ndarray:
+        sharpe, reward, beta, _ = self._terms(w)
+        return 2 * self.gamma * w - reward + sharpe * beta
+
+    def hessian(self, w: np.ndarray) -> np.ndarray:
+        sharpe, reward, beta, total_variance = self._terms(w)
+        cross = (reward - 1.5 * sharpe * beta)[:, :, None] * beta[:, None, :]
+        penalty = 2 * self.gamma[:, None] * np.eye(w.shape[1])
+        return cross + cross.mT + (sharpe / total_variance)[:, None] * self.risk + penalty
+
+    def _terms(self, w: np.ndarray) -> tuple[np.ndarray, ...]:
+        covariances = np.matvec(self.risk, w)
+        total_variance = np.vecdot(w, covariances)[:, None]
+        reward = self.excess / np.sqrt(total_variance)
+        return np.vecdot(w, reward)[:, None], reward, covariances / total_variance, total_variance
+
+
+_Objective = _Variance | _PenalisedSharpe
+
+
+def _only(objective: _Objective, rows: np.ndarray) -> _Objective:
+    return objective._make(field[rows] for field in objective)
+
+
+def _gradient_steps(objective: _Objective, w: np.ndarray, steps: int = 20) -> np.ndarray:
+    """Cheap projected steps that find most zero weights, so that few Newton steps are needed."""
+    rate, cost = np.full((len(w), 1), 0.05), objective.cost(w)
+    for _ in range(steps):
+        trial = w - rate * objective.gradient(w)
+        shifts = (np.sort(trial)[:, ::-1].cumsum(axis=1) - 1) / np.arange(1, w.shape[1] + 1)
+        trial = np.maximum(trial - shifts.max(axis=1, keepdims=True), 0)
+        trial_cost = objective.cost(trial)
+        better = (trial_cost < cost)[:, None]
+        w, cost = np.where(better, trial, w), np.fmin(trial_cost, cost)
+        rate *= np.where(better, 1.5, 0.3)
+    return w
 
 
 def _descend(
-    cost: Callable, derivatives: Callable, start: np.ndarray, conserved: np.ndarray
+    objective: _Objective, start: np.ndarray, conserved: np.ndarray, eligible: np.ndarray
 ) -> np.ndarray:
     """Active-set Newton descent over w >= 0 that keeps `conserved @ w` as it is at `start`.
 
-    A ticker leaves when its weight reaches zero, and returns once the others have settled if the
-    cost would fall. Tickers that start at zero stay out. Portfolios drop out as they finish.
+    A ticker leaves when its weight reaches zero. Once the others have settled, the `eligible`
+    ticker that would lower the cost most enters. Portfolios drop out as they finish.
     """
-    weights, held = start.copy(), start > 0
-    rows = np.arange(len(start))
+    weights, held, rows = start.copy(), start > 0, np.arange(len(start))
     for _ in range(200 + 20 * start.shape[1]):
-        w, each = weights[rows], np.arange(len(rows))
-        gradient, hessian = derivatives(w, rows)
-        step, pull = _newton_step(gradient, hessian, conserved[rows], held[rows])
-
-        room = np.divide(w, -step, out=np.full_like(w, np.inf), where=step < -1e-14)
-        blocker, longest = room.argmin(axis=1), room.min(axis=1)
-        length = np.minimum(longest, 1)
-        ceiling = cost(w, rows)
-        ceiling += 1e-13 * np.abs(ceiling)
-        uphill = each
-        while len(uphill):
-            trial = w[uphill] + length[uphill, None] * step[uphill]
-            uphill = uphill[(cost(trial, rows[uphill]) > ceiling[uphill]) & (length[uphill] > 0)]
-            length[uphill] /= 2
-
-        blocked = length == longest
-        held[rows[blocked], blocker[blocked]] = False
-        weights[rows] = np.maximum(w + length[:, None] * step, 0) * held[rows]
-
-        settled = ~blocked & (length * np.abs(step).max(axis=1) < SETTLED_STEP)
-        pull *= ~held[rows] & (start[rows] > 0)
-        entrant = pull.argmax(axis=1)
-        enters = settled & (pull[each, entrant] > 1e-9 * np.abs(gradient).max(axis=1))
-        held[rows[enters], entrant[enters]] = True
+        unfinished, before = _only(objective, rows), weights[rows]
+        step, pull = _newton_step(unfinished, before, conserved[rows], held[rows])
+        weights[rows], leaving = _advance(unfinished, before, step)
+        held[rows] &= ~leaving
+
+        moved = _move_size(weights[rows] - before, before, unfinished.risk)
+        settled = ~leaving.any(axis=1) & (moved < SETTLED_MOVE)
+        pull *= eligible[rows] & ~held[rows]
+        enters = settled & (pull.max(axis=1) > 0)
+        held[rows[enters], pull.argmax(axis=1)[enters]] = True
         rows = rows[~settled | enters]
         if not len(rows):
             break
@@ -113,10 +137,10 @@ def _descend(
 
 
 def _newton_step(
-    gradient: np.ndarray, hessian: np.ndarray, conserved: np.ndarray, held: np.ndarray
+    objective: _Objective, w: np.ndarray, conserved: np.ndarray, held: np.ndarray
 ) -> tuple[np.ndarray, np.ndarray]:
     """A downhill step among the held tickers, and how much buying each ticker lowers the cost."""
-    identity = np.eye(held.shape[1])
+    gradient, hessian, identity = objective.gradient(w), objective.hessian(w), np.eye(w.shape[1])
     active = conserved * held[:, None, :]
     inverse = np.linalg.solve(active @ active.mT + 1e-13 * np.eye(active.shape[1]), active)
     allowed = identity * held[:, None, :] - active.mT @ inverse
@@ -127,5 +151,26 @@ def _newton_step(
     along = np.vecmat(pull * held / scale[:, 0], axes) / np.maximum(np.abs(curvature), 1e-13)
     # A saddle has no slope to follow, so always move a little where the cost curves downward.
     pushed = np.copysign(np.maximum(np.abs(along), 0.05), along)
-    along = np.where(curvature < -1e-12, pushed, along)
-    return np.matvec(allowed, np.matvec(axes, along)), pull
+    step = np.matvec(allowed, np.matvec(axes, np.where(curvature < -1e-12, pushed, along)))
+    return step, pull - 1e-9 * np.abs(gradient * held).max(axis=1, keepdims=True)
+
+
+def _advance(
+    objective: _Objective, w: np.ndarray, step: np.ndarray
+) -> tuple[np.ndarray, np.ndarray]:
+    """Follow `step` while the cost falls; return the new weights and the tickers that ran out."""
+    room = np.divide(w, -step, out=np.full_like(w, np.inf), where=step < -1e-14)
+    length, reach = np.minimum(room.min(axis=1), 1), _move_size(step, w, objective.risk)
+    rows, cost = np.arange(len(w)), objective.cost(w)
+    while len(rows := rows[length[rows] * reach[rows] > NOISE_MOVE]):
+        trial = w[rows] + length[rows, None] * step[rows]
+        rows = rows[_only(objective, rows).cost(trial) > cost[rows]]
+        length[rows] /= 2
+    leaving = room <= length[:, None]
+    return np.where(leaving, 0, np.maximum(w + length[:, None] * step, 0)), leaving
+
+
+def _move_size(move: np.ndarray, w: np.ndarray, risk: np.ndarray) -> np.ndarray:
+    """The largest change of a weight, counting for more in a ticker wilder than the portfolio."""
+    wildness = np.sqrt(risk.diagonal(axis1=1, axis2=2) / variance(w, risk)[:, None])
+    return (np.abs(move) * np.maximum(wildness, 1)).max(axis=1)

@@ -50,6 +50,17 @@ def test_no_small_move_improves_the_weights(size, days, gamma):
         by_hand.assert_optimal_weights(*case, gamma)
 
 
+@pytest.mark.parametrize("days", [2, 4])
+def test_dust_does_not_stall_the_descent_on_a_singular_covariance(days):
+    mu, risk = random_models(days, 4000, 8, days)
+    weights = max_sharpe(mu - 0.02, risk, np.zeros(len(mu)))
+    volatility = np.sqrt(variance(weights, risk))[:, None]
+    sharpe = np.vecdot(weights, mu - 0.02)[:, None] / volatility
+    # At the optimum, no ticker earns more than its contribution to risk calls for.
+    unearned = mu - 0.02 - sharpe * np.matvec(risk, weights) / volatility
+    assert unearned.max() < 1e-4
+
+
 def test_equal_weights_are_left_when_they_are_a_peak():
     flat = risk_matrix(np.zeros((1, 4)))
     assert sorted(max_sharpe(np.full((1, 2), -0.02), flat, np.ones(1))[0]) == [0, 1]

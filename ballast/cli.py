@@ -46,10 +46,10 @@ def _backfill(options: argparse.Namespace) -> None:
 def _query(options: argparse.Namespace) -> None:
     """Run a named query."""
     query = QUERIES[options.name]
-    publishes = "output" in inspect.signature(query).parameters
-    if options.output and not publishes:
+    keywords = {"output": options.output} if options.output else {}
+    if not keywords.keys() <= inspect.signature(query).parameters.keys():
         raise SystemExit(f"{options.name} publishes no tables; use --save to keep its result")
-    result = query(build_session(), options.data, **({"output": options.output} if publishes else {}))
+    result = query(build_session(), options.data, **keywords)
     if options.save:
         result.write.parquet(options.save)
     else:

@@ -23,7 +23,8 @@ STALE_DAYS = 4
 def anomalies(stored: DataFrame, calendar: DataFrame) -> DataFrame:
     """One row per stored `tickr`, `date` text and `issue` found."""
     priced = reduce(and_, map(is_price, PRICES))
-    outside = (F.greatest("open", "close") > F.col("high")) | (F.least("open", "close") < F.col("low"))
+    low, high = F.col("low"), F.col("high")
+    outside = ~(F.col("open").between(low, high) & F.col("close").between(low, high))
     sessions = calendar.select(F.col("date").cast("string"), F.lit(True).alias("in_session"))
     days = (
         stored.groupBy("tickr", "date")
@@ -65,11 +66,14 @@ def gaps(quotes: DataFrame, calendar: DataFrame) -> DataFrame:
     A gap lies between two consecutive prices, so no grid of tickers and sessions is built.
     """
     sessions = F.broadcast(in_sequence(calendar))
-    quoted = quotes.where(is_price("close")).join(sessions, "date").select("ticker", "number", "next")
+    quoted = quotes.where(is_price("close")).join(sessions, "date")
     horizon = quoted.agg(F.max("number")).scalar()
     resumes = F.lead("number").over(Window.partitionBy("ticker").orderBy("number"))
-    runs = quoted.distinct().withColumn("resumes", resumes).withColumn(
-        "end", F.coalesce(F.col("resumes") - 1, horizon)
+    runs = (
+        quoted.select("ticker", "number", "next")
+        .distinct()
+        .withColumn("resumes", resumes)
+        .withColumn("end", F.coalesce(F.col("resumes") - 1, horizon))
     )
     ends = sessions.select(F.col("number").alias("end"), F.col("date").alias("gap_end"))
     return (
@@ -110,7 +114,9 @@ def coverage(
     members: DataFrame, quotes: DataFrame, as_of: dt.date | None, min_rows: int = DEFAULT.min_rows
 ) -> DataFrame:
     """Count each universe's tickers that are quoted at all, quoted on `as_of`, and long enough."""
-    tickers = quotes.groupBy("ticker").agg(F.count("*").alias("n_rows"), F.max("date").alias("last"))
+    tickers = quotes.groupBy("ticker").agg(
+        F.count("*").alias("n_rows"), F.max("date").alias("last")
+    )
     current = F.col("last") == day_literal(as_of)
     return (
         lookup(members.select("universe_id", "ticker").distinct(), tickers, ["ticker"], "left")

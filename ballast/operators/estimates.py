@@ -29,7 +29,7 @@ def price_grid(picks: DataFrame, prices: DataFrame, size: int) -> DataFrame:
 
     Series travel to their universes packed, so the pivot and any window on it need no shuffle.
     """
-    series = lookup(picks.select("universe_id", "ticker", "rank"), packed(prices, "price"), ["ticker"])
+    series = lookup(picks, packed(prices, "price"), ["ticker"])
     cells = unpacked(spread(series, "universe_id"), "price")
     return cells.groupBy("universe_id", "date").agg(
         *(
@@ -88,16 +88,17 @@ def risk_models(
     """
     batches = max(batches, BATCHES_PER_TASK * task_count(portfolios))
     batched = portfolios.withColumn("batch", F.pmod(F.xxhash64("universe_id"), F.lit(batches)))
-    picked = batched.select(F.col("batch").alias("user"), F.explode("tickers").alias("ticker"))
+    picked = batched.select(F.col("batch").alias("picked_by"), F.explode("tickers").alias("ticker"))
     series = lookup(picked.distinct(), packed(prices, "price"), ["ticker"])
     compounding = strategy.compounding
 
     def estimate(wanted: pa.Table, known: pa.Table) -> pa.Table:
-        return _batch_models(wanted.drop("batch").combine_chunks(), known, compounding, max_age_days)
+        return _batch_models(wanted.drop("batch"), known, compounding, max_age_days)
 
-    groups = spread(batched, "batch").groupBy("batch").cogroup(spread(series, "user").groupBy("user"))
+    wanted = spread(batched, "batch").groupBy("batch")
+    known = spread(series, "picked_by").groupBy("picked_by")
     schema = StructType([*portfolios.schema, *StructType.fromDDL(MODEL_COLUMNS)])
-    return groups.applyInArrow(estimate, schema)
+    return wanted.cogroup(known).applyInArrow(estimate, schema)
 
 
 def covariance_cells(models: DataFrame) -> DataFrame:
@@ -138,7 +139,7 @@ def _batch_models(
     as_of = portfolios["as_of"].cast(pa.int32()).to_numpy()
     stop = np.searchsorted(axis, as_of, side="right")
     start = 0 * stop if max_age_days is None else np.searchsorted(axis, as_of - max_age_days)
-    tickers, models = portfolios["tickers"].chunk(0), []
+    tickers, models = portfolios["tickers"].combine_chunks(), []
     for rows in rows_by_length(tickers):
         found = pc.index_in(tickers.take(rows).flatten(), series["ticker"].combine_chunks())
         members = as_numpy(found.fill_null(-1)).reshape(len(rows), -1, 1)

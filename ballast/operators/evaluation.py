@@ -55,7 +55,7 @@ def scores_by_window(daily: DataFrame, windows: Mapping[str, int]) -> DataFrame:
 
 
 def decile_returns(scores: DataFrame, *, split: bool) -> DataFrame:
-    """The forward returns of each tenth of the market, from the weakest momentum to the strongest."""
+    """The forward returns of each tenth of the market, from weakest momentum to strongest."""
     ranked = running_sums(
         scores.where(F.col("forward_return").isNotNull()),
         ["as_of"],
@@ -105,7 +105,9 @@ def walk_forward(scores: DataFrame, members: DataFrame, size: int) -> DataFrame:
     months = (
         pick_members(tested, members, size, ["window_rows", "as_of"])
         .groupBy("universe_id", "window_rows", "as_of", "month_no")
-        .agg(F.collect_list("ticker").alias("picks"), F.avg("forward_return").alias("period_return"))
+        .agg(
+            F.collect_list("ticker").alias("picks"), F.avg("forward_return").alias("period_return")
+        )
     )
     by_month = Window.partitionBy("universe_id", "window_rows").orderBy("month_no")
     follows_on = F.lag("month_no").over(by_month) == F.col("month_no") - 1

@@ -45,7 +45,8 @@ def fill_rates(orders: DataFrame) -> DataFrame:
         totals={"all_filled": F.col("n_filled")},
         split=has_hot_group(waits, *group),
     )
-    middle = (F.col("all_filled") / 2).between(F.col("through") - F.col("n_filled"), F.col("through"))
+    through = F.col("through")
+    middle = (F.col("all_filled") / 2).between(through - F.col("n_filled"), through)
     return ranked.groupBy(*group).agg(
         *(F.sum(name).alias(name) for name in counts),
         F.try_divide(F.sum("filled_qty"), F.sum("qty")).alias("share_filled"),
@@ -55,7 +56,9 @@ def fill_rates(orders: DataFrame) -> DataFrame:
 
 def slippage(orders: DataFrame, ticks: DataFrame) -> DataFrame:
     """Each fill's price against the day's last trade before its submission; positive is worse."""
-    fills = broker.fills(orders).withColumns({"ticker": F.col("symbol"), "ts": F.col("submitted_at")})
+    fills = broker.fills(orders).withColumns(
+        {"ticker": F.col("symbol"), "ts": F.col("submitted_at")}
+    )
     worse_by = broker.direction() * (F.col("filled_avg_price") - F.col("price"))
     return lookup(fills, prices_at(fills, ticks), ["ticker", "ts"], "left").select(
         "order_id",
@@ -90,8 +93,8 @@ def fifo_profit(orders: DataFrame) -> DataFrame:
         totals={"all_bought": bought, "all_sold": sold},
         split=has_hot_group(fills, *group),
     )
-    beyond = F.when(buys, F.col("bought")).otherwise(F.col("sold")) - F.least("all_bought", "all_sold")
-    unmatched = F.least(qty, F.greatest(beyond, F.lit(0)))
+    last_share = F.when(buys, F.col("bought")).otherwise(F.col("sold"))
+    unmatched = F.least(qty, F.greatest(last_share - F.least("all_bought", "all_sold"), F.lit(0)))
     return queued.groupBy(*group).agg(
         sum_if(buys, qty - unmatched).alias("matched_qty"),
         F.sum(-broker.direction() * (qty - unmatched) * price).alias("profit"),
@@ -101,7 +104,7 @@ def fifo_profit(orders: DataFrame) -> DataFrame:
 
 
 def reconcile_positions(positions: DataFrame, orders: DataFrame) -> DataFrame:
-    """The holdings that differ from what the account's fills add up to, and the `issue` with each."""
+    """The holdings that differ from what the account's fills add up to, with their `issue`."""
     held = broker.typed_positions(positions).withColumnRenamed("ticker", "symbol")
     compared = held.join(broker.order_totals(orders), ["account_id", "symbol"], "full").select(
         "account_id",

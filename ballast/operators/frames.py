@@ -72,7 +72,8 @@ def set_aside(bars: DataFrame) -> DataFrame:
 
 def in_stored_layout(bars: DataFrame, *extra: Column | str) -> DataFrame:
     """Bars as the warehouse spells them: `date` as text, `tickr` and the four prices."""
-    return bars.select(F.col("date").cast("string"), F.col("ticker").alias("tickr"), *PRICES, *extra)
+    key = F.col("date").cast("string"), F.col("ticker").alias("tickr")
+    return bars.select(*key, *PRICES, *extra)
 
 
 def mean_volumes(bars: DataFrame, days: int = 20) -> DataFrame:

@@ -8,11 +8,12 @@ import pyarrow as pa
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector, vector_to_array
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.ml.stat import Summarizer
+from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 
-from ballast.functions.arrays import as_lists, as_numpy
-from ballast.functions.cleaning import is_finite, nan_to_null
+from ballast.functions.arrays import array_sum, as_lists, as_numpy
+from ballast.functions.cleaning import is_finite
 from ballast.functions.clock import day_literal
 from ballast.operators import broker
 from ballast.operators.skew import lookup
@@ -20,6 +21,7 @@ from ballast.session import materialise
 
 VECTORS_PER_TASK = 5000
 FINAL_STATUSES = ("filled", "canceled", "expired")
+FITS = pa.schema({"as_of": pa.date32(), "n_train": pa.int64(), "terms": pa.list_(pa.float64())})
 
 
 def cluster_tickers(vectors: DataFrame, clusters: int = 8, restarts: int = 3) -> DataFrame:
@@ -36,17 +38,15 @@ def cluster_tickers(vectors: DataFrame, clusters: int = 8, restarts: int = 3) ->
         .sortWithinPartitions("ticker")
         .select("ticker", array_to_vector("vector").alias("features"))
     )
-    means = KMeans(k=clusters, maxIter=100, tol=1e-4, predictionCol="cluster")
-    runs = [means.fit(points, {means.seed: seed}) for seed in range(restarts)]
-    best = min(runs, key=lambda run: run.summary.trainingCost)
-    centres = np.array(best.clusterCenters())
-
-    @F.arrow_udf("double")
-    def distance(vector: pa.Array, cluster: pa.Array) -> pa.Array:
-        return pa.array(np.square(as_numpy(vector) - centres[as_numpy(cluster)]).sum(axis=1))
-
-    return best.transform(points).select(
-        "ticker", "cluster", distance(vector_to_array("features"), "cluster").alias("distance")
+    k_means = KMeans(k=clusters, maxIter=100, tol=1e-3, predictionCol="cluster")
+    runs = [k_means.fit(points, {k_means.seed: seed}) for seed in range(restarts)]
+    assigned = min(runs, key=lambda run: run.summary.trainingCost).transform(points)
+
+    # A run stops just short of convergence, so its centres are not quite its clusters' means.
+    means = assigned.groupBy("cluster").agg(Summarizer.mean(F.col("features")).alias("mean"))
+    squares = F.zip_with(*map(vector_to_array, ["features", "mean"]), lambda a, b: (a - b) ** 2)
+    return assigned.join(F.broadcast(means), "cluster").select(
+        "ticker", "cluster", array_sum(squares).alias("distance")
     )
 
 
@@ -70,7 +70,8 @@ def factor_loadings(vectors: DataFrame, factors: int = 3) -> DataFrame:
     def loadings(vector: pa.Array) -> pa.Array:
         return as_lists(as_numpy(vector) @ axes)
 
-    return vectors.select("ticker", F.posexplode(loadings("vector")).alias("index", "loading")).select(
+    loaded = vectors.select("ticker", F.posexplode(loadings("vector")).alias("index", "loading"))
+    return loaded.select(
         "ticker",
         (F.col("index") + 1).alias("factor"),
         "loading",
@@ -98,23 +99,13 @@ def forecast_returns(scores: DataFrame, min_train: int = 30) -> DataFrame:
         F.array(*(F.avg(name) for name in "aby")).alias("mean"),
         F.array(*(F.covar_pop(row, column) for row in "aby" for column in "aby")).alias("cov"),
     )
-    fits, n, mean, scatter = {}, 0, np.zeros(3), np.zeros((3, 3))
-    for month in sorted(months.collect()):
-        fits[month.as_of] = n, _least_squares(mean, scatter) if n >= min_train else None
-        if month.n:
-            shift, share = np.array(month.mean) - mean, month.n / (n + month.n)
-            scatter = scatter + month.n * np.reshape(month.cov, (3, 3))
-            scatter += n * share * np.outer(shift, shift)
-            n, mean = n + month.n, mean + share * shift
-
-    fit = F.lit(None).cast("struct<n_train: bigint, terms: array<double>>")
-    for as_of, (n_train, terms) in fits.items():
-        known = F.struct(F.lit(n_train).alias("n_train"), F.lit(terms).alias("terms"))
-        fit = F.coalesce(F.when(F.col("as_of") == day_literal(as_of), known), fit)
-    terms = F.col("fit.terms")
+    fits = scores.sparkSession.createDataFrame(
+        pa.Table.from_pylist(list(_expanding_fits(months.collect(), min_train)), FITS)
+    )
+    terms = F.col("terms")
     prediction = terms[0] + terms[1] * F.col("a") + terms[2] * F.col("b")
-    return samples.withColumn("fit", fit).select(
-        "ticker", "as_of", "fit.n_train", prediction.alias("prediction")
+    return samples.join(F.broadcast(fits), "as_of").select(
+        "ticker", "as_of", "n_train", prediction.alias("prediction")
     )
 
 
@@ -124,9 +115,10 @@ def fill_probabilities(orders: DataFrame, prices: DataFrame, scored_days: int =
     Only finished orders count. Those submitted in the last `scored_days` are scored, and `filled`
     gives their true outcome, which the model never sees.
     """
-    finished = orders.where((F.col("order_type") == "limit") & F.col("status").isin(*FINAL_STATUSES))
-    finished = finished.withColumns(
-        {"ticker": F.col("symbol"), "date": F.col("submitted_at").cast("date")}
+    finished = (
+        orders.where((F.col("order_type") == "limit") & F.col("status").isin(*FINAL_STATUSES))
+        .withColumnRenamed("symbol", "ticker")
+        .withColumn("date", F.col("submitted_at").cast("date"))
     )
     samples = materialise(
         lookup(finished, _prices_before(finished, prices), ["ticker", "date"], "left").select(
@@ -171,11 +163,25 @@ def _gram_matrix(vectors: DataFrame) -> tuple[np.ndarray, np.ndarray]:
     return sums[:-1], sums[-1]
 
 
-def _least_squares(mean: np.ndarray, scatter: np.ndarray) -> list[float] | None:
+def _expanding_fits(months: list[Row], min_train: int) -> Iterator[dict]:
+    """For each month, the fit over the pooled moments of the months before it."""
+    n, mean, cov = 0, np.zeros(3), np.zeros((3, 3))
+    for month in sorted(months):
+        terms = _least_squares(mean, cov) if n >= min_train else None
+        yield {"as_of": month.as_of, "n_train": n, "terms": terms}
+        if month.n:
+            shift, share = month.mean - mean, month.n / (n + month.n)
+            within = (1 - share) * cov + share * np.reshape(month.cov, (3, 3))
+            between = share * (1 - share) * np.outer(shift, shift)
+            n, mean, cov = n + month.n, mean + share * shift, within + between
+
+
+def _least_squares(mean: np.ndarray, cov: np.ndarray) -> list[float] | None:
     """The intercept and slopes of the third variable on the first two, if they are unique."""
-    (aa, ab, ay), (_, bb, by) = scatter[:2].tolist()
+    (aa, ab, ay), (_, bb, by) = cov[:2].tolist()
     determinant = aa * bb - ab * ab
-    if not determinant > 1e-12 * aa * bb:
+    constant = (cov.diagonal() <= (1e-12 * mean) ** 2)[:2].any()
+    if constant or not determinant > 1e-12 * aa * bb:
         return None
     slopes = [(ay * bb - by * ab) / determinant, (by * aa - ay * ab) / determinant]
     return [float(mean[2] - mean[:2] @ slopes), *slopes]
@@ -183,7 +189,8 @@ def _least_squares(mean: np.ndarray, scatter: np.ndarray) -> list[float] | None:
 
 def _prices_before(days: DataFrame, prices: DataFrame) -> DataFrame:
     """For each distinct `ticker` and `date` in `days`, its last `price` on an earlier date."""
-    earlier = Window.partitionBy("ticker").orderBy("date").rowsBetween(Window.unboundedPreceding, -1)
+    by_date = Window.partitionBy("ticker").orderBy("date")
+    earlier = by_date.rowsBetween(Window.unboundedPreceding, -1)
     return (
         prices.unionByName(days.select("ticker", "date"), allowMissingColumns=True)
         .groupBy("ticker", "date")
@@ -196,10 +203,10 @@ def _prices_before(days: DataFrame, prices: DataFrame) -> DataFrame:
 
 def _order_features() -> Column:
     """What is known at submission. Generosity saturates, so that a stale close cannot dominate."""
-    generosity = broker.direction() * (nan_to_null("limit_price") / F.col("price") - 1)
+    generosity = broker.direction() * (F.col("limit_price") / F.col("price") - 1)
     generosity = F.zeroifnull(F.when(is_finite("limit_price"), generosity))
     features = [
-        generosity / (0.03 + F.abs(generosity)),
+        F.atan(generosity / 0.02),
         F.col("time_in_force") == "gtc",
         F.col("time_in_force") == "opg",
         F.col("side") == "sell",

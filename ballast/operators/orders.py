@@ -51,8 +51,8 @@ def in_sending_order(trades: DataFrame, *, split: bool, **running: Column) -> Da
 
     Any further keyword names a column that adds up an amount in the same order.
     """
-    order = [F.desc_nulls_last("side"), "ticker"]
-    numbered = running_sums(trades, ["account_id"], order, {"seq": F.lit(1), **running}, split=split)
+    order, amounts = [F.desc_nulls_last("side"), "ticker"], {"seq": F.lit(1), **running}
+    numbered = running_sums(trades, ["account_id"], order, amounts, split=split)
     return numbered.withColumn("seq", F.when(F.col("side").isNotNull(), F.col("seq").cast("int")))
 
 
@@ -66,7 +66,9 @@ def as_tickets(
     if (order_type == "limit") != (limit_price is not None):
         raise ValueError("a limit price goes with the order type 'limit', and with no other")
     terms = {"order_type": F.lit(order_type), "time_in_force": F.lit(time_in_force)}
-    return orders.withColumns(terms if limit_price is None else terms | {"limit_price": limit_price})
+    if limit_price is not None:
+        terms["limit_price"] = limit_price
+    return orders.withColumns(terms)
 
 
 def less_working(proposed: DataFrame, orders: DataFrame) -> DataFrame:

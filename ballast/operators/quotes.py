@@ -28,7 +28,8 @@ def parse_quotes(stored: DataFrame) -> DataFrame:
 
 def stored_between(stored: DataFrame, start: dt.date | None, end: dt.date | None) -> DataFrame:
     """The stored quotes from `start` through `end`, selected by their text so the scan can skip."""
-    return stored.where(F.col("date").between(*(day_literal(d).cast("string") for d in (start, end))))
+    first, last = (day_literal(day).cast("string") for day in (start, end))
+    return stored.where(F.col("date").between(first, last))
 
 
 def of_tickers(rows: DataFrame, listed: DataFrame) -> DataFrame:

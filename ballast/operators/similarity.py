@@ -14,7 +14,8 @@ from ballast.session import materialise
 from ballast.strategy import DEFAULT
 
 SKETCH_WORDS = 8
-PAIR_COLUMNS = "universe_id bigint, ticker_a string, ticker_b string, n_dates bigint, correlation double"
+PAIR_COLUMNS = """
+    universe_id bigint, ticker_a string, ticker_b string, n_dates bigint, correlation double"""
 
 
 def return_series(returns: DataFrame, min_returns: int = DEFAULT.min_rows) -> DataFrame:
@@ -52,7 +53,7 @@ def lookalike_pairs(
     """
     vectors = materialise(vectors)
     differ = math.acos(threshold) / math.pi
-    bits = min(24, max(8, vectors.count().bit_length() + 2))
+    bits = min(32, max(8, vectors.count().bit_length() + 2))
     bands = math.ceil(math.log(miss_rate) / math.log(max(1 - (1 - differ) ** bits, miss_rate)))
     sketch_bits = 64 * SKETCH_WORDS
     max_distance = sketch_bits * differ + 4 * math.sqrt(sketch_bits * differ * (1 - differ))

@@ -130,9 +130,9 @@ def sorted_and_numbered(
 ) -> DataFrame:
     """All rows in order and numbered from 1, with one shuffle and no single-task window."""
     sliced = _slices(rows, order, split_ties)
-    slices = sliced.groupBy("_slice").agg(F.min("_place").alias("first"), F.count("*").alias("rows"))
+    slices = sliced.groupBy("_slice").agg(F.min("_place").alias("first"), F.count("*").alias("n"))
     slices = slices.toArrow().sort_by("_slice")
-    first, counts = slices["first"].to_numpy(), slices["rows"].to_numpy()
+    first, counts = slices["first"].to_numpy(), slices["n"].to_numpy()
     shifts = pa.table({"_slice": slices["_slice"], "_shift": counts.cumsum() - counts + 1 - first})
     shifted = sliced.join(F.broadcast(rows.sparkSession.createDataFrame(shifts)), "_slice", "left")
     return shifted.select((F.col("_place") + F.col("_shift")).alias(name), *rows.columns)
@@ -150,7 +150,8 @@ def mean_ranks(rows: DataFrame, keys: Sequence[str], *values: str, split: bool)
     for value in values:
         ties = materialise(rows.groupBy(*keys, value).count())
         ties = running_sums(ties, keys, [value], {"_last": F.col("count")}, split=True)
-        ranks = ties.select(*keys, value, (F.col("_last") - (F.col("count") - 1) / 2).alias("_rank"))
+        middle = F.col("_last") - (F.col("count") - 1) / 2
+        ranks = ties.select(*keys, value, middle.alias("_rank"))
         ranked = lookup(ranked, ranks, [*keys, value]).drop(value).withColumnRenamed("_rank", value)
     return ranked
 
@@ -182,8 +183,12 @@ def _slices(rows: DataFrame, order: Order, split_ties: bool = True) -> DataFrame
     """
     if split_ties:
         # Sorting first makes a task that is run again number, and so route, each row as before.
-        copies = rows.sortWithinPartitions(*order).withColumn("_copy", F.monotonically_increasing_id())
-        rows = copies.repartitionByRange(*order, "_copy").drop("_copy")
+        rows = (
+            rows.sortWithinPartitions(*order)
+            .withColumn("_copy", F.monotonically_increasing_id())
+            .repartitionByRange(*order, "_copy")
+            .drop("_copy")
+        )
     else:
         rows = rows.repartitionByRange(*order)
     position = {"_slice": F.spark_partition_id(), "_place": F.monotonically_increasing_id()}

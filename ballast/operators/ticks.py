@@ -70,7 +70,7 @@ def resample_ticks(ticks: DataFrame, timeframes: Sequence[str]) -> DataFrame:
 
 
 def period_closes(ticks: DataFrame, timeframe: str) -> DataFrame:
-    """Only the `close` of each bar. Repeats cannot change it, which saves the shuffle to drop them."""
+    """Only the `close` of each bar. Repeats cannot change it, so no shuffle has to drop them."""
     periods = priced_ticks(ticks).groupBy("ticker", _bar_start("ts", timeframe))
     return periods.agg(F.max_by("price", F.struct(*TRADE_ORDER)).alias("close"))
 

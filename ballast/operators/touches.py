@@ -60,13 +60,14 @@ def first_touches(
     for finer in CELL_BITS[1:]:
         if crowd >> (CELL_BITS[0] - bits) <= ticks_per_cell:
             break
-        parts = _price_ranges(trades, finer).withColumn("parent", F.shiftright("cell", bits - finer))
+        parent = F.shiftright("cell", bits - finer)
+        parts = _price_ranges(trades, finer).withColumn("parent", parent)
         leads = lookup(leads.withColumnRenamed("cell", "parent"), parts, ["symbol", "parent"])
         in_time = F.col("cell").between(F.shiftright("first", finer), F.shiftright("last", finer))
         leads, bits = _first_two(leads.where(in_time), waiting.columns), finer
 
-    touching = lookup(trades.withColumn("cell", F.shiftright("at", bits)), leads, ["symbol", "cell"])
-    touching = touching.where(
+    placed = trades.withColumn("cell", F.shiftright("at", bits))
+    touching = lookup(placed, leads, ["symbol", "cell"]).where(
         F.col("at").between(F.col("first"), F.col("last")) & _reaches("touch_price", "touch_price")
     )
     return first_per_key(touching, ["record_id"], ["touch_ts", "tick_id"]).select(

@@ -34,13 +34,14 @@ def value_accounts(accounts: DataFrame, values: DataFrame) -> DataFrame:
 def exposure(values: DataFrame, assets: DataFrame) -> DataFrame:
     """Holders and value per ticker, per exchange and in total; `*` stands for "all"."""
     exchanges = current_listings(assets).select("ticker", "exchange")
-    level = F.grouping_id()
+    rolled_up = F.grouping_id()
+    level = F.when(rolled_up == 0, "ticker").when(rolled_up == 1, "exchange").otherwise("total")
     return (
         lookup(values, exchanges, ["ticker"], "left")
         .fillna("unknown", ["exchange"])
         .rollup("exchange", "ticker")
         .agg(
-            F.when(level == 0, "ticker").when(level == 1, "exchange").otherwise("total").alias("level"),
+            level.alias("level"),
             F.count_distinct("account_id").alias("n_accounts"),
             *_long_and_short(),
         )
@@ -58,7 +59,7 @@ def drift(values: DataFrame, targets: DataFrame) -> DataFrame:
     longs = values.where(F.col("value") > 0).select("account_id", "ticker", "value")
     picked = F.col("weight").isNotNull()
     accounts = (
-        longs.join(targets.select("account_id", "ticker", "weight"), ["account_id", "ticker"], "full")
+        longs.join(targets, ["account_id", "ticker"], "full")
         .fillna(0, ["value"])
         .groupBy("account_id")
         .agg(
@@ -118,4 +119,7 @@ def value_at_risk(
 
 def _long_and_short() -> list[Column]:
     value = F.col("value")
-    return [sum_if(value > 0, value).alias("long_value"), sum_if(value < 0, -value).alias("short_value")]
+    return [
+        sum_if(value > 0, value).alias("long_value"),
+        sum_if(value < 0, -value).alias("short_value"),
+    ]

@@ -93,5 +93,5 @@ class Allocator:
         return estimates.risk_models(portfolios, closes, self._batches(dates=1), self.strategy)
 
     def _batches(self, dates: int) -> int:
-        """How many groups to estimate in. No date has more picks than the universes have members."""
+        """How many groups to estimate in. No date has more picks than there are members."""
         return self.members.count() * dates // PICKS_PER_BATCH + 1

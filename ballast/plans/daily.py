@@ -69,4 +69,4 @@ def run_day(
         return DailyRun(day, loads, inputs.spark.createDataFrame([], LINES))
     stored = History(warehouse["quotes_history"].read())
     allocator = Allocator(stored, inputs["universe_members"], strategy)
-    return DailyRun(day, loads, Rebalancer(inputs, allocator).publish_optimised(warehouse, day))
+    return DailyRun(day, loads, Rebalancer(inputs, allocator, day).publish_optimised(warehouse))

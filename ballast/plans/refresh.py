@@ -53,7 +53,9 @@ def refresh_quotes(
     if not is_session(inputs["market_calendar"], day):
         log.warning("%s is not a trading day; %s stays as it is", day, table)
         return None
-    bars = frames.requested_bars(inputs["bar_frames"], inputs["universe_members"], day, lookback_days)
+    bars = frames.requested_bars(
+        inputs["bar_frames"], inputs["universe_members"], day, lookback_days
+    )
     if bar_limit <= lookback_days:
         bars = top_n(bars, ["ticker"], [F.desc("date")], bar_limit)
     bars = materialise(bars.drop("volume"))
@@ -62,7 +64,7 @@ def refresh_quotes(
 
 
 def merge_bars(inputs: Inputs, warehouse: Warehouse) -> DataFrame:
-    """Merge the broker's newest bars into `merged_history`, and return it with each row's `outcome`.
+    """Merge the broker's newest bars into `merged_history`, and return it with an `outcome`.
 
     The table starts as a copy of the input history. A merge rewrites only the months that it has
     bars for, and publishes them together. Incomplete bars go to `merged_history_rejects`.

@@ -11,6 +11,8 @@ REJECTED_BARS = """
     date date, ticker string, open double, close double, high double, low double,
     frame_id bigint, place int, faults array<string>"""
 
+LOADED_QUOTES = f"universe_id bigint, table_name string, load_id bigint, {STORED_QUOTES}"
+
 TICKETS = """
     account_id bigint, as_of date, seq int, ticker string, side string, qty bigint,
     order_type string, time_in_force string"""
@@ -33,7 +35,7 @@ TABLES = {
     "quotes_history_rejects": (REJECTED_BARS, None),
     "merged_history": (f"{STORED_QUOTES}, outcome string", MONTH_OF_TEXT),
     "merged_history_rejects": (REJECTED_BARS, None),
-    "loaded_quotes": (f"universe_id bigint, table_name string, load_id bigint, {STORED_QUOTES}", None),
+    "loaded_quotes": (LOADED_QUOTES, None),
     "loaded_quotes_rejects": (f"{SCHEMAS['quote_loads']}, faults array<string>", None),
     "order_tickets": (TICKETS, "as_of"),
     "skipped_accounts": ("account_id bigint, as_of date, reason string", "as_of"),

@@ -51,7 +51,8 @@ placed AS (
     SELECT account_id, worth, ticker AS held, coalesce(exchange, 'unknown') AS venue
     FROM valued LEFT JOIN listings USING (ticker)
 )
-SELECT CASE grouping(venue, held) WHEN 0 THEN 'ticker' WHEN 1 THEN 'exchange' ELSE 'total' END AS level,
+SELECT CASE grouping(venue, held) WHEN 0 THEN 'ticker' WHEN 1 THEN 'exchange'
+            ELSE 'total' END AS level,
        coalesce(venue, '*') AS exchange, coalesce(held, '*') AS ticker,
        count(DISTINCT account_id) AS n_accounts, {_LONG_AND_SHORT}
 FROM placed GROUP BY ROLLUP (venue, held) HAVING count(*) > 0"""

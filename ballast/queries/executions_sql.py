@@ -29,7 +29,8 @@ ORDER_SLIPPAGE = f"""
 WITH {BROKER}, {TRADES},
 arrivals AS (
     SELECT order_id, last(price ORDER BY ts, tick_id) AS arrival_price
-    FROM fills JOIN trades ON ticker = symbol AND ts::DATE = submitted_at::DATE AND ts <= submitted_at
+    FROM fills
+    JOIN trades ON ticker = symbol AND ts::DATE = submitted_at::DATE AND ts <= submitted_at
     GROUP BY ALL
 ),
 compared AS (
@@ -58,7 +59,9 @@ REALIZED_PROFIT_FIFO = f"""
 WITH {BROKER},
 single_shares AS (
     SELECT account_id, symbol, side, filled_avg_price AS price,
-           row_number() OVER (PARTITION BY account_id, symbol, side ORDER BY updated_at, order_id) AS k
+           row_number() OVER (
+               PARTITION BY account_id, symbol, side ORDER BY updated_at, order_id
+           ) AS k
     FROM (SELECT *, unnest(range(filled_qty)) FROM fills)
 ),
 matches AS (

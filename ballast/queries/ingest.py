@@ -1,5 +1,6 @@
 """Queries that validate quotes and store them."""
 
+import datetime as dt
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -14,15 +15,25 @@ from ballast.sources.inputs import Inputs
 from ballast.strategy import DEFAULT
 
 
-def refresh_daily_quotes(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
-    """Replace `daily_quotes` with the broker's latest bars for all universe tickers."""
-    return _refreshed(Inputs(spark, folder), Warehouse(spark, output), "daily_quotes", 0)
-
-
-def refresh_quotes_history(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
-    """Replace `quotes_history` with the broker's bars of the look-back, for all universe tickers."""
+def refresh_daily_quotes(
+    spark: SparkSession, folder: str, output: str | None = None, day: dt.date | None = None
+) -> DataFrame:
+    """Replace `daily_quotes` with the universe tickers' bars of `day`, by default the latest."""
     inputs, warehouse = Inputs(spark, folder), Warehouse(spark, output)
-    return _refreshed(inputs, warehouse, "quotes_history", DEFAULT.lookback_days)
+    return _refreshed(inputs, warehouse, "daily_quotes", day, 0, DEFAULT.bar_limit)
+
+
+def refresh_quotes_history(
+    spark: SparkSession,
+    folder: str,
+    output: str | None = None,
+    day: dt.date | None = None,
+    lookback_days: int = DEFAULT.lookback_days,
+    bar_limit: int = DEFAULT.bar_limit,
+) -> DataFrame:
+    """Replace `quotes_history` with the universe tickers' bars of the look-back up to `day`."""
+    inputs, warehouse = Inputs(spark, folder), Warehouse(spark, output)
+    return _refreshed(inputs, warehouse, "quotes_history", day, lookback_days, bar_limit)
 
 
 def refresh_quotes(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
@@ -55,7 +66,9 @@ def quotes_validate(spark: SparkSession, folder: str) -> DataFrame:
     lines = loads.invalid_lines(Inputs(spark, folder)["quote_loads"])
     texts = F.create_map(*(part for name in loads.REQUIRED for part in (F.lit(name), F.col(name))))
     faults = lines.withColumn("column_name", F.explode("faults"))
-    return faults.select("line_id", *loads.LOAD, "column_name", texts[F.col("column_name")].alias("text"))
+    return faults.select(
+        "line_id", *loads.LOAD, "column_name", texts[F.col("column_name")].alias("text")
+    )
 
 
 def quote_load_report(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
@@ -68,8 +81,10 @@ def store_quote_loads(spark: SparkSession, folder: str, output: str | None = Non
     return refresh.store_loads(Inputs(spark, folder)["quote_loads"], Warehouse(spark, output))
 
 
-def _refreshed(inputs: Inputs, warehouse: Warehouse, table: str, days: int) -> DataFrame:
+def _refreshed(
+    inputs: Inputs, warehouse: Warehouse, table: str, day: dt.date | None, days: int, limit: int
+) -> DataFrame:
     """The table after a refresh, or no rows if the market was closed and nothing was replaced."""
-    day = latest_bar_date(inputs["bar_frames"])
-    report = refresh.refresh_quotes(inputs, warehouse, table, day, days)
+    day = day or latest_bar_date(inputs["bar_frames"])
+    report = refresh.refresh_quotes(inputs, warehouse, table, day, days, limit)
     return warehouse[table].read(partitions=None if report else [])

@@ -4,7 +4,8 @@ from ballast.queries.shared_sql import BARS, COMPLETE_BAR, real_day
 
 _REFRESHED = f"""{BARS},
 refreshed AS (
-    SELECT date::VARCHAR AS date, tickr, open, close, high, low, newest_bars.date = as_of AS is_today
+    SELECT date::VARCHAR AS date, tickr, open, close, high, low,
+           newest_bars.date = as_of AS is_today
     FROM newest_bars JOIN last_bar_day ON newest_bars.date >= as_of - 125
     WHERE as_of IN (SELECT date FROM market_calendar)
       AND tickr IN (SELECT ticker FROM universe_members) AND {COMPLETE_BAR}
@@ -24,7 +25,8 @@ checked AS (
 
 _COLUMNS = ("date", "tickr", "open", "close", "high", "low")
 
-REFRESH_DAILY_QUOTES = f"WITH {_REFRESHED} SELECT * EXCLUDE (is_today) FROM refreshed WHERE is_today"
+REFRESH_DAILY_QUOTES = f"""
+WITH {_REFRESHED} SELECT * EXCLUDE (is_today) FROM refreshed WHERE is_today"""
 
 REFRESH_QUOTES_HISTORY = f"WITH {_REFRESHED} SELECT * EXCLUDE (is_today) FROM refreshed"
 
@@ -40,7 +42,8 @@ REFRESH_QUOTES = f"WITH {_REFRESHED}" + " UNION ALL ".join(
 QUOTES_HISTORY_UPSERT = f"""
 WITH {BARS},
 arriving AS (
-    SELECT date::VARCHAR AS date, tickr, open, close, high, low FROM newest_bars WHERE {COMPLETE_BAR}
+    SELECT date::VARCHAR AS date, tickr, open, close, high, low
+    FROM newest_bars WHERE {COMPLETE_BAR}
 )
 SELECT *, 'kept' AS outcome FROM quotes_history ANTI JOIN arriving USING (date, tickr)
 UNION ALL SELECT *, 'updated' FROM arriving SEMI JOIN quotes_history USING (date, tickr)

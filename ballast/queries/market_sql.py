@@ -31,7 +31,8 @@ paired AS (SELECT *, avg(ret) OVER (PARTITION BY date) AS market FROM returns)
 SELECT ticker, count(*) AS n_returns,
        CASE WHEN min(market) < max(market) THEN regr_slope(ret, market) END AS beta,
        252 * (avg(ret) - beta * avg(market)) AS alpha,
-       CASE WHEN min(market) < max(market) AND min(ret) < max(ret) THEN corr(ret, market) ** 2 END AS r2
+       CASE WHEN min(market) < max(market) AND min(ret) < max(ret)
+            THEN corr(ret, market) ** 2 END AS r2
 FROM paired GROUP BY ticker HAVING n_returns >= 40"""
 
 UNIVERSE_CORRELATED_PAIRS = f"""

@@ -86,7 +86,9 @@ def target_allocation(spark: SparkSession, folder: str) -> DataFrame:
     """Every account's target: its momentum picks, their weights, and whole shares in its budget."""
     inputs = Inputs(spark, folder)
     targets = optimiser.per_ticker(Allocator.of(inputs).targets(inputs["accounts"]))
-    return targets.select("account_id", "as_of", "ticker", "status", "weight", "price", "allocation")
+    return targets.select(
+        "account_id", "as_of", "ticker", "status", "weight", "price", "allocation"
+    )
 
 
 def allocation_backfill(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
@@ -104,7 +106,7 @@ def max_sharpe_walk_forward(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def daily_rebalance_backtest(spark: SparkSession, folder: str) -> DataFrame:
-    """Each account's trades, cash and value per day, had it been rebalanced on every past session."""
+    """Each account's trades, cash and value per day, had it been rebalanced every session."""
     return replay.backtest(Inputs(spark, folder))
 
 

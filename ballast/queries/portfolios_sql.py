@@ -6,7 +6,9 @@ _ALIGNED = f"""{SCORES},
 universe_dates AS (SELECT DISTINCT universe_id, date FROM picks JOIN cells USING (ticker)),
 filled AS (
     SELECT universe_id, ticker, date,
-           last_value(price IGNORE NULLS) OVER (PARTITION BY universe_id, ticker ORDER BY date) AS price
+           last_value(price IGNORE NULLS) OVER (
+               PARTITION BY universe_id, ticker ORDER BY date
+           ) AS price
     FROM picks JOIN universe_dates USING (universe_id) LEFT JOIN cells USING (ticker, date)
 ),
 aligned AS (

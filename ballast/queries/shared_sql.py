@@ -28,7 +28,8 @@ def rolling_scores(window: int, rows: str = "numbered") -> str:
     return f"""
         SELECT * EXCLUDE (ys), n * (n * n - 1) / 12 AS sxx,
                n * list_var_pop(list_transform(ys, lambda y: y - log_close)) AS syy,
-               list_sum(list_transform(ys, lambda y, x: (x - (n + 1) / 2) * (y - log_close))) AS sxy,
+               list_sum(list_transform(ys, lambda y, x: (x - (n + 1) / 2) * (y - log_close)))
+                   AS sxy,
                CASE WHEN n < 40 OR list_count(ys) < n THEN NULL WHEN syy = 0 THEN 0
                     ELSE 100 * (exp(252 * sxy / sxx) - 1) * sxy * sxy / (sxx * syy) END AS momentum
         FROM (
@@ -46,16 +47,18 @@ def last_row_scores(window: int) -> str:
 
 LOG_CLOSE = f"ln(CASE WHEN {usable('close')} THEN close END) AS log_close"
 
-COMPLETE_BAR = "coalesce(isfinite(open) AND isfinite(close) AND isfinite(high) AND isfinite(low), false)"
+COMPLETE_BAR = "isfinite(open) AND isfinite(close) AND isfinite(high) AND isfinite(low)"
 
 QUOTES = f"""
 quotes AS (
     SELECT * FROM (
-        SELECT tickr AS ticker, {real_day("date")} AS date, open, close, high, low FROM quotes_history
+        SELECT tickr AS ticker, {real_day("date")} AS date, open, close, high, low
+        FROM quotes_history
     ) WHERE date IS NOT NULL
 ),
-prices AS (SELECT ticker, date, max(close) AS price FROM quotes WHERE {usable("close")} GROUP BY ALL),
-cells AS (SELECT ticker, date, sum(close) AS price FROM quotes WHERE {usable("close")} GROUP BY ALL),
+priced AS (SELECT * FROM quotes WHERE {usable("close")}),
+prices AS (SELECT ticker, date, max(close) AS price FROM priced GROUP BY ALL),
+cells AS (SELECT ticker, date, sum(close) AS price FROM priced GROUP BY ALL),
 last_prices AS (SELECT ticker, arg_max(price, date) AS price FROM prices GROUP BY ALL),
 last_cells AS (
     SELECT ticker, max(date) AS price_date, arg_max(price, date) AS price FROM cells GROUP BY ALL
@@ -121,7 +124,8 @@ typed_positions AS (
 ),
 holdings AS (SELECT * FROM typed_positions WHERE qty IS NOT NULL),
 listings AS (
-    SELECT symbol AS ticker, * FROM assets QUALIFY asset_id = max(asset_id) OVER (PARTITION BY symbol)
+    SELECT symbol AS ticker, * FROM assets
+    QUALIFY asset_id = max(asset_id) OVER (PARTITION BY symbol)
 ),
 current_orders AS (
     SELECT *, status IN ('new', 'partially_filled') AS is_open FROM order_log

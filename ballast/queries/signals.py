@@ -54,7 +54,7 @@ def momentum_rank_correlation(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def momentum_walk_forward(spark: SparkSession, folder: str) -> DataFrame:
-    """Month by month, what each universe's top ten earned in equal weights, and how many changed."""
+    """What each universe's top ten earned each month in equal weights, and how many changed."""
     return _walks(spark, folder, [DEFAULT.window]).drop("window_rows")
 
 

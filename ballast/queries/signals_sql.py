@@ -29,7 +29,8 @@ def _month_end_scores(*windows: int) -> str:
     ),
     walks AS (
         SELECT p.universe_id, p.window_rows, p.as_of, count(*)::INT AS n_picks,
-               (count(*) - count(kept.ticker))::INT AS n_new, avg(p.forward_return) AS period_return,
+               (count(*) - count(kept.ticker))::INT AS n_new,
+               avg(p.forward_return) AS period_return,
                product(1 + period_return) OVER (
                    PARTITION BY p.universe_id, p.window_rows ORDER BY p.as_of
                ) AS growth
@@ -71,7 +72,8 @@ placed AS (
     FROM scores
 ),
 runs AS (
-    SELECT *, count(*) FILTER (NOT leads) OVER (PARTITION BY ticker ORDER BY date) AS run FROM placed
+    SELECT *, count(*) FILTER (NOT leads) OVER (PARTITION BY ticker ORDER BY date) AS run
+    FROM placed
 )
 SELECT date, ticker, rank, momentum,
        row_number() OVER (PARTITION BY ticker, run ORDER BY date) AS streak
@@ -131,8 +133,10 @@ fits AS (
     SELECT e.as_of, count(y) AS n_train,
            var_pop(a) * var_pop(b) - covar_pop(a, b) ** 2 AS determinant,
            n_train >= 30 AND determinant > 1e-12 * var_pop(a) * var_pop(b) AS is_unique,
-           (covar_pop(a, y) * var_pop(b) - covar_pop(b, y) * covar_pop(a, b)) / determinant AS per_a,
-           (covar_pop(b, y) * var_pop(a) - covar_pop(a, y) * covar_pop(a, b)) / determinant AS per_b,
+           (covar_pop(a, y) * var_pop(b) - covar_pop(b, y) * covar_pop(a, b))
+               / determinant AS per_a,
+           (covar_pop(b, y) * var_pop(a) - covar_pop(a, y) * covar_pop(a, b))
+               / determinant AS per_b,
            avg(y) - per_a * avg(a) - per_b * avg(b) AS intercept
     FROM month_ends e LEFT JOIN samples s ON s.as_of < e.as_of GROUP BY e.as_of
 )

@@ -27,7 +27,9 @@ def skipped_accounts(spark: SparkSession, folder: str, output: str | None = None
     return warehouse["skipped_accounts"].read([rebalancer.day])
 
 
-def equal_weight_rebalance(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
+def equal_weight_rebalance(
+    spark: SparkSession, folder: str, output: str | None = None
+) -> DataFrame:
     """Publish the orders that leave every account with equal amounts of its momentum picks."""
     return Rebalancer(Inputs(spark, folder)).publish_equal_weight(Warehouse(spark, output))
 
@@ -44,8 +46,8 @@ def buy_orders(spark: SparkSession, folder: str) -> DataFrame:
 
 def limit_order_tickets(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """Publish the equal-weight orders as limit orders, less what open orders already cover."""
-    rebalancer = Rebalancer(Inputs(spark, folder))
-    return rebalancer.publish_limit_orders(rebalancer.equal_weight_trades(), Warehouse(spark, output))
+    rebalancer, warehouse = Rebalancer(Inputs(spark, folder)), Warehouse(spark, output)
+    return rebalancer.publish_limit_orders(rebalancer.equal_weight_trades(), warehouse)
 
 
 def pretrade_checks(spark: SparkSession, folder: str) -> DataFrame:

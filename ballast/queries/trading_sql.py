@@ -15,7 +15,8 @@ investable AS (
 targets AS (
     SELECT account_id, ticker,
            floor(budget / count(*) OVER (PARTITION BY account_id) / price)::BIGINT AS target
-    FROM investable JOIN ranked USING (universe_id) JOIN last_cells USING (ticker) WHERE rank <= size
+    FROM investable JOIN ranked USING (universe_id) JOIN last_cells USING (ticker)
+    WHERE rank <= size
 ),
 sells AS (
     SELECT account_id, ticker, qty AS held, coalesce(target, 0) AS target, 'sell' AS side
@@ -57,7 +58,8 @@ PRETRADE_CHECKS = f"""
 WITH {_PROPOSED},
 screened AS (
     SELECT p.*, price, if(isnan(buying_power), NULL, buying_power) AS funds,
-           CASE WHEN ticker NOT IN (SELECT ticker FROM listings WHERE status = 'active' AND tradable)
+           CASE WHEN ticker NOT IN (SELECT ticker FROM listings
+                                    WHERE status = 'active' AND tradable)
                 THEN 'not_tradable'
                 WHEN EXISTS (SELECT * FROM current_orders o
                              WHERE is_open AND o.account_id = p.account_id AND o.symbol = p.ticker)
@@ -71,8 +73,9 @@ costed AS (
     FROM screened
 )
 SELECT account_id, ticker, seq, side, qty,
-       coalesce(obstacle, if(side = 'buy' AND spent > coalesce(funds, 0) + 0.00005, 'no_funds', 'ok'))
-           AS verdict
+       CASE WHEN obstacle IS NOT NULL THEN obstacle
+            WHEN side = 'buy' AND spent > coalesce(funds, 0) + 0.00005 THEN 'no_funds'
+            ELSE 'ok' END AS verdict
 FROM costed"""
 
 NET_ORDER_FLOW = f"""

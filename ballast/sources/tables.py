@@ -52,7 +52,7 @@ class Table:
         paths = [f"{self.path}/{name}" for names in folders.values() for name in names]
         if not paths:
             nulls = (F.lit(None).cast(field.dataType).alias(field.name) for field in self.schema)
-            return self.spark.range(0).select(*nulls).limit(0)
+            return self.spark.range(0).select(*nulls).where(F.lit(False))
         return self.spark.read.schema(self.schema).parquet(*sorted(paths))
 
     def replace(self, rows: DataFrame) -> None:
@@ -81,7 +81,8 @@ class Table:
     def unused_folders(self) -> list[str]:
         """Folders of replaced or failed writes, which may be expired once no job uses them."""
         used = {folder.split("/")[1] for folders in self.folders().values() for folder in folders}
-        return [f"{self.path}/data/{name}" for name in self._files.names("data") if name not in used]
+        written = self._files.names("data")
+        return [f"{self.path}/data/{name}" for name in written if name not in used]
 
     def _write(self, rows: DataFrame, label: str = "rows", regroup: bool = True) -> Folders:
         folder = f"data/{label}.{uuid.uuid4().hex}"

@@ -40,7 +40,9 @@ class KeyedTable:
         if crowded:
             self.table.replace_partitions(self.retain(self.read(crowded)), crowded)
 
-    def read(self, partitions: Iterable | None = None, matching: DataFrame | None = None) -> DataFrame:
+    def read(
+        self, partitions: Iterable | None = None, matching: DataFrame | None = None
+    ) -> DataFrame:
         """The current rows, optionally only those that match `matching` on its key columns."""
         folders = self.table.folders(partitions)
         rows, rivals = self.table.scan(folders), any(len(names) > 1 for names in folders.values())
@@ -68,8 +70,8 @@ class StreamJob(ABC):
 
     def start(self, stream: DataFrame, every: str | None = None) -> StreamingQuery:
         """Follow `stream` at an interval such as '1 minute', or else stop at its present end."""
-        writer = stream.writeStream.foreachBatch(self.apply)
-        writer = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
+        trigger = {"processingTime": every} if every else {"availableNow": True}
+        writer = stream.writeStream.foreachBatch(self.apply).trigger(**trigger)
         return writer.option("checkpointLocation", f"{self.folder}/checkpoint").start()
 
     def catch_up(self, stream: DataFrame) -> DataFrame:

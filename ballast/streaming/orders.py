@@ -23,7 +23,7 @@ TOUCHES = """
 
 
 class OrderFills(StreamJob):
-    """Keeps each order's newest record in `orders`; the result totals them per account and symbol."""
+    """Keeps each order's newest record in `orders`; the result totals them per holding."""
 
     def __init__(self, spark: SparkSession, folder: str | None = None) -> None:
         super().__init__(spark, folder)
@@ -48,12 +48,15 @@ class LimitTouches(StreamJob):
         super().__init__(spark, folder)
         self.orders = self._table("orders", LIMIT_ORDERS, F.trunc(_day_submitted(), "month"))
         self.ticks = self._table("ticks", TICKS, F.col("ts").cast("date"))
-        self.touches = KeyedTable(self._table("touches", TOUCHES), ["record_id"], ["touch_ts", "tick_id"])
+        self.touches = KeyedTable(
+            self._table("touches", TOUCHES), ["record_id"], ["touch_ts", "tick_id"]
+        )
 
     @staticmethod
     def merge(order_log: DataFrame, ticks: DataFrame) -> DataFrame:
         """The two feeds as the single stream that the job follows, under a single checkpoint."""
-        return new_limit_orders(order_log).unionByName(priced_ticks(ticks), allowMissingColumns=True)
+        orders = new_limit_orders(order_log)
+        return orders.unionByName(priced_ticks(ticks), allowMissingColumns=True)
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         new_orders = batch.where(F.col("record_id").isNotNull()).select(*self.orders.schema.names)

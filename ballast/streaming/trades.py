@@ -13,7 +13,8 @@ BARS = """
     ticker string, bar_start timestamp_ntz, open double, high double, low double, close double,
     volume bigint, n_ticks bigint, batch_id bigint"""
 VALUES = """
-    account_id bigint, n_marked bigint, net_value double, marked_at timestamp_ntz, batch_id bigint"""
+    account_id bigint, n_marked bigint, net_value double, marked_at timestamp_ntz,
+    batch_id bigint"""
 
 
 class MinuteBars(StreamJob):
@@ -45,17 +46,24 @@ class MinuteBars(StreamJob):
 class AccountValues(StreamJob):
     """Keeps each ticker's latest trade in `marks`, and revalues the accounts that a batch moves."""
 
-    def __init__(self, spark: SparkSession, positions: DataFrame, folder: str | None = None) -> None:
+    def __init__(
+        self, spark: SparkSession, positions: DataFrame, folder: str | None = None
+    ) -> None:
         super().__init__(spark, folder)
         self.holdings = broker.holdings(positions)
-        self.marks = KeyedTable(self._table("marks", TICKS), ["ticker"], [*map(F.desc, ticks.TRADE_ORDER)])
-        self.values = KeyedTable(self._table("values", VALUES), ["account_id"], [F.desc("batch_id")])
+        self.marks = KeyedTable(
+            self._table("marks", TICKS), ["ticker"], [*map(F.desc, ticks.TRADE_ORDER)]
+        )
+        self.values = KeyedTable(
+            self._table("values", VALUES), ["account_id"], [F.desc("batch_id")]
+        )
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         trades = ticks.priced_ticks(batch)
         self.marks.upsert(trades, batch_id)
         moved = lookup(self.holdings, trades.select("ticker").distinct(), ["ticker"], "left_semi")
-        affected = lookup(self.holdings, moved.select("account_id").distinct(), ["account_id"], "left_semi")
+        holders = moved.select("account_id").distinct()
+        affected = lookup(self.holdings, holders, ["account_id"], "left_semi")
         values = (
             lookup(affected, self.marks.read(), ["ticker"])
             .groupBy("account_id")

@@ -70,7 +70,9 @@ def quotes_history() -> list[tuple]:
         "NEVER": [-1.0, INF, NAN] * (n // 3) + [0.0] * (n % 3),
         "GONE": walk(27, n - 25),
     }
-    rows = [quote(d, name, close) for name, closes in series.items() for d, close in zip(QUOTED, closes)]
+    rows = [
+        quote(d, name, close) for name, closes in series.items() for d, close in zip(QUOTED, closes)
+    ]
     for name, length in {"NEW1": 1, "NEW2": 2, "NEW3": 3, "NEW40": 40, "NEW41": 41}.items():
         rows += [quote(d, name, close) for d, close in zip(QUOTED[-length:], walk(length, length))]
     patchy = [date for i, date in enumerate(QUOTED[:-1]) if i % 7 and date.month != 3] + QUOTED[-1:]
@@ -83,14 +85,18 @@ def quotes_history() -> list[tuple]:
         quote("2024-06-15", "HHH", 250.0),
         (str(QUOTED[5]), "INVERTED", 5.0, 5.0, 4.0, 6.0),
     ]
-    garbled = ["2024-02-30", "2024-7-01", "2024-07-1 ", "2024-07-01\n", "07/01/2024", "", "0000-01-01"]
+    garbled = [
+        "2024-02-30", "2024-7-01", "2024-07-1 ", "2024-07-01\n", "07/01/2024", "", "0000-01-01"
+    ]
     return rows + [quote(text, name, 1.0) for text in garbled for name in ("AAA", "UNDATED")]
 
 
 def universe_members() -> list[tuple]:
     universes = {
         1: [*ORDINARY, "AAA", "TWIN", "PINNED", "SPLIT", "PATCHY", "GONE", " AAA", "", "UNKNOWN"],
-        2: ["AAA", "TWIN", "FLAT", "ZEROED", "ENDS_BAD", "NEW3", "NEW40", "NEW41", "PATCHY", "DEAR"],
+        2: [
+            "AAA", "TWIN", "FLAT", "ZEROED", "ENDS_BAD", "NEW3", "NEW40", "NEW41", "PATCHY", "DEAR"
+        ],
         3: ["AAA", "NEW1", "NEW2"],
         4: ["FLAT", "FLAT2"],
         5: ["UNKNOWN", "GONE"],
@@ -140,14 +146,20 @@ def positions() -> list[tuple]:
         (9, "AAA", "10", "10"),
         (9, "DEAR", "-1", "10"),
         (11, "AAA", "7.0", "10"),
-        *[(17, f"T{i}", qty, "1") for i, qty in enumerate(["12.5", "+1", "1\n", "", "٣", "1" * 16])],
+        *[
+            (17, f"T{i}", qty, "1")
+            for i, qty in enumerate(["12.5", "+1", "1\n", "", "٣", "1" * 16])
+        ],
         (17, "AAA", "5", "1"),
         (404, "BB.B", "5", "1"),
     ]
 
 
 def assets() -> list[tuple]:
-    usual = [(i, name, name, ["NORX", "HARB", "MERX"][i % 3], "active", True) for i, name in enumerate(ORDINARY)]
+    usual = [
+        (i, name, name, ["NORX", "HARB", "MERX"][i % 3], "active", True)
+        for i, name in enumerate(ORDINARY)
+    ]
     return usual + [
         (100, "BB.B", None, "norx", "active", None),
         (101, "DDD", "Relisted", None, "inactive", True),
@@ -161,12 +173,16 @@ def bar_frames() -> list[tuple]:
     closes = {name: walk(50 + seed, len(days)) for seed, name in enumerate([*ORDINARY, "UNLISTED"])}
     closes["FLAT"] = [20.0] * len(days)
     rows = [
-        bar_frame(i, date, *(bar(name, series[i], volume=i % 5 * 100) for name, series in closes.items()))
+        bar_frame(
+            i, date, *(bar(name, series[i], volume=i % 5 * 100) for name, series in closes.items())
+        )
         for i, date in enumerate(days)
     ]
     corrections = [
         bar_frame(1000, LAST_BAR_DAY, bar("AAA", 1.0), bar("AAA", 61.0), bar(None, 3.0), None),
-        bar_frame(1001, LAST_BAR_DAY, bar("BB.B", NAN), bar("CC-C", None), bar("DDD", 9.0, low=None)),
+        bar_frame(
+            1001, LAST_BAR_DAY, bar("BB.B", NAN), bar("CC-C", None), bar("DDD", 9.0, low=None)
+        ),
         bar_frame(1002, LAST_BAR_DAY, bar("EEE", 9.0, high=INF), bar("FFF", 0.0, volume=None)),
         bar_frame(1003, day("2024-06-28"), bar("GGG", 55.0), bar("HHH", 5.0, open=NAN)),
         bar_frame(1004, day("2024-03-02"), bar("AAA", 50.0)),
@@ -185,7 +201,9 @@ def ticks() -> list[tuple]:
         for second, price in zip(np.sort(random.integers(0, 27_000, n)), walk(seed, n))
     ]
     prints += [("AAA", moment("2024-07-02 10:00"), price, None) for price in (51.0, 49.0, 50.0)]
-    prints += [("AAA", moment("2024-07-02 10:00"), price, 5) for price in (None, NAN, INF, 0.0, -2.0)]
+    prints += [
+        ("AAA", moment("2024-07-02 10:00"), price, 5) for price in (None, NAN, INF, 0.0, -2.0)
+    ]
     edges = ["09:29:59.999999", "09:30", "09:34:59.999999", "09:35", "12:59:59.999999", "13:00"]
     prints += [("CC-C", moment(f"2024-07-03 {time}"), 10.0 + i, -5) for i, time in enumerate(edges)]
     prints += [
@@ -216,7 +234,10 @@ def order_log() -> list[dict]:
         rows.append(record(next(ids), order_id, "new", str(submitted), **terms))
         status = str(random.choice(["filled", "filled", "canceled", "expired", "partially_filled"]))
         done = submitted + dt.timedelta(milliseconds=500 * int(random.integers(20)))
-        fill = {"filled_qty": qty if status == "filled" else qty // 2, "filled_avg_price": 40.0 + qty / 3}
+        fill = {
+            "filled_qty": qty if status == "filled" else qty // 2,
+            "filled_avg_price": 40.0 + qty / 3,
+        }
         rows.append(record(next(ids), order_id, status, str(done), **terms, **fill))
 
     filled = {"filled_qty": 10, "filled_avg_price": 50.5}
@@ -229,8 +250,12 @@ def order_log() -> list[dict]:
         record(5, 4, "rejected", "2023-01-02 10:05", qty=0, reason="made up\nfor this test"),
         record(6, 5, "filled", "2025-01-02 10:05", side="short", **filled),
         record(7, 6, "NEW", "2024-05-27 10:05", account_id=17, symbol="T0"),
-        record(8, 7, "new", "2024-07-02 23:50", submitted_at=moment("2024-07-02 23:50"), **overnight),
-        record(9, 8, "new", "2024-07-02 23:40", submitted_at=moment("2024-07-02 23:40"), **overnight),
+        record(
+            8, 7, "new", "2024-07-02 23:50", submitted_at=moment("2024-07-02 23:50"), **overnight
+        ),
+        record(
+            9, 8, "new", "2024-07-02 23:40", submitted_at=moment("2024-07-02 23:40"), **overnight
+        ),
         record(10, 9, "new", "2024-07-02 10:00", order_type="limit", limit_price=NAN),
         record(11, 10, "new", "2024-07-02 10:00", order_type="limit", limit_price=50.0),
         record(12, 11, "filled", "2024-07-03 00:06", symbol="DDD", **filled)

@@ -77,7 +77,9 @@ class Market:
 
     def picks(self, universe_id: int, size: int = 10) -> list[str]:
         candidates = self.members.get(universe_id, set()) & self.scores.keys()
-        ranked = sorted(candidates, key=lambda t: (self.scores[t] is None, -(self.scores[t] or 0), t))
+        ranked = sorted(
+            candidates, key=lambda t: (self.scores[t] is None, -(self.scores[t] or 0), t)
+        )
         return ranked[:size]
 
     def model(self, tickers: list[str]) -> tuple[np.ndarray, np.ndarray] | None:
@@ -92,7 +94,9 @@ class Market:
 def investable(folder: str) -> pd.DataFrame:
     """The accounts that may be given a target. Parquet tells null from NaN; pandas must be told."""
     accounts = pd.read_parquet(f"{folder}/accounts.parquet", dtype_backend="pyarrow")
-    accounts = accounts.fillna({"portfolio_size": 10, "portfolio_value": 1e4, "trading_blocked": False})
+    accounts = accounts.fillna(
+        {"portfolio_size": 10, "portfolio_value": 1e4, "trading_blocked": False}
+    )
     budget = accounts.portfolio_value.to_numpy(float)
     sound = (accounts.portfolio_size > 0) & np.isfinite(budget) & (budget > 0)
     return accounts[sound & ~accounts.trading_blocked].dropna(subset="universe_id")
@@ -116,14 +120,18 @@ def polish(weights: np.ndarray, mu: np.ndarray, cov: np.ndarray, gamma: float) -
         weights = trials[costs.argmin()]
 
 
-def assert_optimal_weights(weights: np.ndarray, mu: np.ndarray, cov: np.ndarray, gamma: float) -> None:
+def assert_optimal_weights(
+    weights: np.ndarray, mu: np.ndarray, cov: np.ndarray, gamma: float
+) -> None:
     assert (weights >= 0).all() and abs(weights.sum() - 1) < 0.002
     minimum, equal = polish(weights, mu, cov, gamma), np.full(len(mu), 1 / len(mu))
     assert np.abs(minimum - weights).max() < 5e-4
     assert sharpe_cost(minimum, mu, cov, gamma) <= sharpe_cost(equal, mu, cov, gamma) + 1e-9
 
 
-def share_error(shares: np.ndarray, weights: np.ndarray, prices: np.ndarray, budget: float) -> np.ndarray:
+def share_error(
+    shares: np.ndarray, weights: np.ndarray, prices: np.ndarray, budget: float
+) -> np.ndarray:
     return np.abs(weights * budget - shares * prices).sum(axis=-1) + budget - shares @ prices
 
 
@@ -143,20 +151,27 @@ def least_share_error(weights: np.ndarray, prices: np.ndarray, budget: float) ->
             fewer, left, lot = after_selling(added, price_in_cents, first_cost), count - 1, 1
             while left:
                 lot = min(lot, left)
-                fewer = np.minimum(fewer, after_selling(fewer, lot * price_in_cents, 2 * lot * price))
+                fewer = np.minimum(
+                    fewer, after_selling(fewer, lot * price_in_cents, 2 * lot * price)
+                )
                 left, lot = left - lot, 2 * lot
             added = np.minimum(added, fewer)
     return share_error(shares, weights, prices, budget) + added[-1]
 
 
-def assert_closest_shares(shares: np.ndarray, weights: np.ndarray, prices: np.ndarray, budget: float) -> None:
+def assert_closest_shares(
+    shares: np.ndarray, weights: np.ndarray, prices: np.ndarray, budget: float
+) -> None:
     assert (shares >= 0).all() and (shares[weights == 0] == 0).all()
     assert shares @ prices <= budget * (1 + 1e-12)
-    excess = share_error(shares, weights, prices, budget) - least_share_error(weights, prices, budget)
+    least = least_share_error(weights, prices, budget)
+    excess = share_error(shares, weights, prices, budget) - least
     assert -1e-9 * budget <= excess <= 1e-4 * budget
 
 
-def assert_right_target(rows: pd.DataFrame, market: Market, picks: list[str], budget: float) -> None:
+def assert_right_target(
+    rows: pd.DataFrame, market: Market, picks: list[str], budget: float
+) -> None:
     """`rows` has one portfolio's `ticker`, `status`, `weight`, `price` and `allocation`."""
     assert sorted(rows.ticker) == sorted(picks)
     np.testing.assert_allclose(rows.price, market.prices.reindex(rows.ticker))

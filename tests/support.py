@@ -101,7 +101,9 @@ def run_sql(folder: str, statement: str) -> pa.Table:
         for name in SCHEMAS:
             path = Path(folder) / f"{name}.parquet"
             files = path / "*.parquet" if path.is_dir() else path
-            database.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{files}')")
+            # Parquet statistics leave NaN out, and DuckDB would conclude that there is none.
+            source = f"read_parquet('{files}', can_have_nan = true)"
+            database.execute(f"CREATE VIEW {name} AS SELECT * FROM {source}")
         return pa.table(database.sql(statement))
 
 

@@ -7,7 +7,8 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
-from ballast.operators import execution, learning, quotes, similarity
+from ballast.operators import execution, learning, similarity
+from ballast.plans.history import History
 from ballast.queries import executions, market_sql, trades
 from ballast.queries import market as market_queries
 from ballast.sources.inputs import SCHEMAS, Inputs
@@ -44,7 +45,9 @@ def test_return_quantiles_are_near_their_rank(spark, market):
     assert result.n_tickers.to_dict() == returns.count(axis=1).to_dict()
     for date, row in result.iterrows():
         for percent in (1, 25, 50, 75, 99):
-            assert_near_rank(row[f"p{percent:02d}"], returns.loc[date].dropna(), percent / 100, 0.001)
+            assert_near_rank(
+                row[f"p{percent:02d}"], returns.loc[date].dropna(), percent / 100, 0.001
+            )
 
 
 def test_price_bands_are_near_their_rank(spark, market):
@@ -65,16 +68,21 @@ def test_account_counts_are_near_the_exact_ones(spark, market):
     result = executions.approx_trading_accounts(spark, market).collect()
     assert sorted(row[:2] for row in result) == sorted(weeks)
     for symbol, week, in_one, in_four in result:
-        four = set().union(*(weeks.get((symbol, week - dt.timedelta(weeks=n)), ()) for n in range(4)))
-        assert (in_one, in_four) == pytest.approx((len(weeks[symbol, week]), len(four)), rel=0.05, abs=2)
+        four = set().union(
+            *(weeks.get((symbol, week - dt.timedelta(weeks=n)), ()) for n in range(4))
+        )
+        assert (in_one, in_four) == pytest.approx(
+            (len(weeks[symbol, week]), len(four)), rel=0.05, abs=2
+        )
 
 
 def test_account_counts_hold_for_a_ticker_that_everyone_trades(spark):
+    days_later = F.when(F.col("id") < 150_000, 0).otherwise(21)
     log = spark.range(300_000).select(
         F.lit("AAA").alias("symbol"),
         (F.col("id") % 200_000).alias("account_id"),
         F.lit(1).alias("filled_qty"),
-        F.date_add(F.lit(day("2024-01-03")), F.when(F.col("id") < 150_000, 0).otherwise(21)).alias("submitted_at"),
+        F.date_add(F.lit(day("2024-01-03")), days_later).alias("submitted_at"),
     )
     found = rows_of(execution.crowding(log), "week_start", "accounts_week", "accounts_4_weeks")
     np.testing.assert_allclose([row[1:] for row in found], [[150e3, 150e3], [150e3, 200e3]], 0.03)
@@ -95,8 +103,12 @@ def test_lookalikes_at_the_threshold_and_in_a_crowd_are_found(spark, block_size)
     random = np.random.default_rng(0)
     base, noise = unit(random.normal(size=(300, 80))), random.normal(size=(300, 80))
     across = unit(noise - np.vecdot(noise, base)[:, None] * base)
-    matrix = np.vstack([base, 0.901 * base + np.sqrt(1 - 0.901**2) * across, np.tile(base[0], (30, 1))])
-    pairs = similarity.lookalike_pairs(frame(spark, VECTORS, as_rows(matrix)), block_size=block_size)
+    matrix = np.vstack(
+        [base, 0.901 * base + np.sqrt(1 - 0.901**2) * across, np.tile(base[0], (30, 1))]
+    )
+    pairs = similarity.lookalike_pairs(
+        frame(spark, VECTORS, as_rows(matrix)), block_size=block_size
+    )
 
     found = {(int(a[1:]), int(b[1:])) for a, b, _ in pairs.collect()}
     assert found <= {*zip(*np.nonzero(np.triu(matrix @ matrix.T >= 0.9, 1)))}
@@ -106,14 +118,15 @@ def test_lookalikes_at_the_threshold_and_in_a_crowd_are_found(spark, block_size)
 
 def test_cutting_universes_into_tiles_leaves_their_best_pairs_unchanged(spark, market):
     inputs = Inputs(spark, market)
-    returns = quotes.ticker_returns(quotes.daily_prices(quotes.parse_quotes(inputs["quotes_history"])))
+    returns = History.of(inputs).returns()
     tiled = similarity.most_correlated_pairs(inputs["universe_members"], returns, block_size=5)
     assert_same(tiled, run_sql(market, market_sql.UNIVERSE_CORRELATED_PAIRS))
 
 
 def test_each_ticker_is_nearest_to_the_mean_of_its_own_cluster(spark, market):
     vectors = by_hand.unit_vectors(market)
-    result = pandas_of(market_queries.ticker_clusters(spark, market)).set_index("ticker").sort_index()
+    result = pandas_of(market_queries.ticker_clusters(spark, market))
+    result = result.set_index("ticker").sort_index()
     assert list(result.index) == list(vectors.index) and set(result.cluster) <= {*range(8)}
     means = vectors.groupby(result.cluster).mean()
     distances = np.square(vectors.to_numpy()[:, None] - means.to_numpy()).sum(axis=2)
@@ -124,13 +137,18 @@ def test_each_ticker_is_nearest_to_the_mean_of_its_own_cluster(spark, market):
 def test_clusters_find_planted_sectors_however_the_rows_are_laid_out(spark):
     random, sector = np.random.default_rng(1), np.arange(640) % 8
     matrix = unit(random.normal(size=(8, 120))[sector] + random.normal(size=(640, 120)))
-    planted = sum(np.square(matrix[sector == s] - matrix[sector == s].mean(axis=0)).sum() for s in range(8))
+    planted = sum(
+        np.square(matrix[sector == s] - matrix[sector == s].mean(axis=0)).sum() for s in range(8)
+    )
 
     vectors = frame(spark, VECTORS, as_rows(matrix))
     first = learning.cluster_tickers(vectors).toArrow()
-    assert len(first["cluster"].unique()) == 8 and sum(first["distance"].to_pylist()) <= 1.08 * planted
+    assert len(first["cluster"].unique()) == 8
+    assert sum(first["distance"].to_pylist()) <= 1.08 * planted
     with settings(spark, {"spark.sql.shuffle.partitions": "3"}):
-        assert_same(learning.cluster_tickers(vectors.orderBy(F.desc("ticker")).repartition(5)), first)
+        assert_same(
+            learning.cluster_tickers(vectors.orderBy(F.desc("ticker")).repartition(5)), first
+        )
 
 
 def test_fewer_tickers_than_clusters_each_get_their_own(spark):
@@ -143,7 +161,8 @@ def test_factors_are_the_leading_singular_vectors(spark, market):
     vectors = by_hand.unit_vectors(market)
     left, singular, _ = np.linalg.svd(vectors, full_matrices=False)
     loadings = left[:, :3] * singular[:3] * np.sign(left[:, :3].sum(axis=0))
-    result = pandas_of(market_queries.return_factors(spark, market)).pivot(index="ticker", columns="factor")
+    result = pandas_of(market_queries.return_factors(spark, market))
+    result = result.pivot(index="ticker", columns="factor")
     assert list(result.index) == list(vectors.index)
     np.testing.assert_allclose(result["loading"], loadings, atol=1e-8)
     np.testing.assert_allclose(result["explained"].iloc[0], singular[:3] ** 2 / len(vectors))
@@ -163,7 +182,8 @@ def test_recent_finished_limit_orders_each_get_a_probability(spark, market):
     recent = orders[days > days.max() - dt.timedelta(14)]
 
     result = pandas_of(executions.limit_fill_model(spark, market))
-    assert sorted(zip(result.order_id, result.filled)) == sorted(zip(recent.order_id, recent.status == "filled"))
+    outcomes = zip(recent.order_id, recent.status == "filled")
+    assert sorted(zip(result.order_id, result.filled)) == sorted(outcomes)
     assert result.probability.between(0, 1).all()
 
 
@@ -173,8 +193,9 @@ def test_the_fill_model_ranks_unseen_orders_as_well_as_their_limits_do(spark, da
     scored = pandas_of(executions.limit_fill_model(spark, folder)).merge(orders, on="order_id")
     prices = by_hand.grid(by_hand.history(folder), "max").ffill()
     eves = scored.submitted_at.dt.date - dt.timedelta(1)
-    closes = prices.reindex(sorted(set(eves)), method="ffill").stack().reindex(zip(eves, scored.symbol))
-    generosity = (scored.limit_price / closes.to_numpy() - 1) * np.where(scored.side == "sell", -1, 1)
+    closes = prices.reindex(sorted(set(eves)), method="ffill").stack()
+    above_close = scored.limit_price / closes.reindex(zip(eves, scored.symbol)).to_numpy() - 1
+    generosity = above_close * np.where(scored.side == "sell", -1, 1)
 
     assert len(scored) >= 1000
     baseline = area_under_curve(generosity.fillna(0), scored.filled)
@@ -184,7 +205,7 @@ def test_the_fill_model_ranks_unseen_orders_as_well_as_their_limits_do(spark, da
 def test_the_fill_model_never_sees_the_outcomes_that_it_scores(spark, awkward):
     inputs = Inputs(spark, awkward)
     orders = executions.orders_by_status(spark, awkward)
-    prices = quotes.daily_prices(quotes.parse_quotes(inputs["quotes_history"]))
+    prices = History.of(inputs).prices()
     recent_fill = (F.col("status") == "filled") & (F.month("submitted_at") == 7)
     flipped = orders.withColumn("status", F.when(recent_fill, "expired").otherwise(F.col("status")))
     assert_same(*(learning.fill_probabilities(o, prices).drop("filled") for o in (orders, flipped)))
@@ -196,6 +217,8 @@ def test_without_past_orders_a_more_generous_limit_is_still_likelier_to_fill(spa
         for i, limit in enumerate([49.0, float("nan"), 51.0])
     ]
     orders = frame(spark, SCHEMAS["order_log"], limits)
-    prices = frame(spark, "ticker string, date date, price double", [("AAA", day("2024-07-01"), 50.0)])
+    prices = frame(
+        spark, "ticker string, date date, price double", [("AAA", day("2024-07-01"), 50.0)]
+    )
     low, unknown, high = (row[-1] for row in rows_of(learning.fill_probabilities(orders, prices)))
     assert 0 < low < unknown == 0.5 < high < 1

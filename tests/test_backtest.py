@@ -53,7 +53,9 @@ def test_every_investable_account_has_every_session(result):
         pytest.param(15, None, 10, 1e4, id="no universe"),
     ],
 )
-def test_holdings_and_cash_are_carried_forward(awkward, result, views, account, universe, size, budget):
+def test_holdings_and_cash_are_carried_forward(
+    awkward, result, views, account, universe, size, budget
+):
     closes = by_hand.grid(by_hand.history(awkward), "max").ffill()
     held, cash, expected = pd.Series(dtype=float), budget, []
     for date, view in views.items():

@@ -63,9 +63,8 @@ def test_half_cents_go_away_from_zero(spark):
 def test_periods_ignore_the_session_time_zone(spark, zone):
     times = [moment("2024-03-10 02:44:59.999999"), moment("1969-12-31 23:59:59.5")]
     with settings(spark, {"spark.sql.session.timeZone": zone}):
-        starts = evaluate(
-            spark, "timestamp_ntz", times, lambda t: clock.period_start(clock.period_number(t, 1800), 1800)
-        )
+        half_hour = clock.period_start(clock.period_number("value", 1800), 1800)
+        starts = evaluate(spark, "timestamp_ntz", times, lambda _: half_hour)
         counts = evaluate(spark, "timestamp_ntz", times, clock.microseconds)
     assert starts == [moment("2024-03-10 02:30"), moment("1969-12-31 23:30")]
     assert counts[0] - counts[1] == (times[0] - times[1]) // dt.timedelta(microseconds=1)
@@ -88,14 +87,17 @@ def test_known_momentum_scores(spark):
         single=[100],
         explosive=[1, 1000],
     )
-    assert dict(rows_of(momentum.lifetime_scores(quotes, split=False), "ticker", "momentum")) == pytest.approx(
+    scores = momentum.lifetime_scores(quotes, split=False)
+    assert dict(rows_of(scores, "ticker", "momentum")) == pytest.approx(
         {"steady": 28.643404, "rising": 1146.576784, "falling": -76.495654, "flat": 0}
         | dict.fromkeys(["zeroed", "single", "explosive"])
     )
 
 
 def test_a_window_grows_from_its_minimum_and_then_slides(spark):
-    scores = momentum.rolling_scores(closes(spark, A=[100, 101, 103, 102, 105]), Strategy(3, 2), split=False)
+    scores = momentum.rolling_scores(
+        closes(spark, A=[100, 101, 103, 102, 105]), Strategy(3, 2), split=False
+    )
     assert [score for _, score in rows_of(scores, "row_no", "momentum")] == pytest.approx(
         [None, 1127.400210, 3905.681659, 62.114480, 436.968001]
     )
@@ -103,7 +105,8 @@ def test_a_window_grows_from_its_minimum_and_then_slides(spark):
 
 def test_decades_of_history_cost_a_quiet_window_no_precision(spark):
     series = walk(1, 8000, 5.0) + [70_000.0] * 70 + [70_000.01] * 70
-    scores = dict(rows_of(momentum.rolling_scores(closes(spark, A=series), split=False), "row_no", "momentum"))
+    rolling = momentum.rolling_scores(closes(spark, A=series), split=False)
+    scores = dict(rows_of(rolling, "row_no", "momentum"))
     for end in range(7900, len(series) + 1):
         expected = by_hand.momentum(np.array(series[end - 125 : end]))
         assert scores[end] == pytest.approx(expected, rel=1e-10, abs=1e-10)
@@ -111,8 +114,11 @@ def test_decades_of_history_cost_a_quiet_window_no_precision(spark):
 
 def test_equal_windows_tie_exactly_and_scaling_changes_nothing(spark):
     shared = walk(2, 125)
-    quotes = closes(spark, A=walk(3, 50) + shared, B=walk(4, 333) + shared, C=[7 * p for p in shared])
-    last = momentum.rolling_scores(quotes, split=False).groupBy("ticker").agg(F.max_by("momentum", "row_no"))
+    quotes = closes(
+        spark, A=walk(3, 50) + shared, B=walk(4, 333) + shared, C=[7 * p for p in shared]
+    )
+    rolling = momentum.rolling_scores(quotes, split=False)
+    last = rolling.groupBy("ticker").agg(F.max_by("momentum", "row_no"))
     (_, a), (_, b), (_, c) = rows_of(last)
     assert a == b == pytest.approx(c, abs=1e-9)
 

@@ -56,8 +56,11 @@ def assert_lines_reach_targets(lines: pd.DataFrame, targets: pd.DataFrame, folde
         own = positions[positions.account_id == account]
         if not own.qty.str.fullmatch("-?[0-9]{1,15}").all():
             continue
-        held, wanted = dict(zip(own.symbol, map(int, own.qty))), dict(zip(picks.ticker, picks.allocation))
-        both = {ticker: (held.get(ticker, 0), wanted.get(ticker, 0)) for ticker in sorted(held | wanted)}
+        held = dict(zip(own.symbol, map(int, own.qty)))
+        wanted = dict(zip(picks.ticker, picks.allocation))
+        both = {
+            ticker: (held.get(ticker, 0), wanted.get(ticker, 0)) for ticker in sorted(held | wanted)
+        }
         sells = [ticker for ticker, (has, wants) in both.items() if has > wants]
         buys = [ticker for ticker, (has, wants) in both.items() if wants > max(has, 0)]
         for ticker, (has, wants) in both.items():
@@ -84,7 +87,8 @@ def test_a_load_replaces_the_table_and_drops_extra_columns(spark, warehouse):
 
 
 @pytest.mark.parametrize(
-    "column, value", [("close", None), ("low", NAN), ("open", "n/a"), ("tickr", None), ("date", "2024-13-01")]
+    "column, value",
+    [("close", None), ("low", NAN), ("open", "n/a"), ("tickr", None), ("date", "2024-13-01")],
 )
 def test_one_bad_value_fails_a_load_and_keeps_the_old_table(spark, warehouse, column, value):
     quotes = frame(spark, STORED_QUOTES, [("2024-07-05", "A", 1.0, 2.0, 3.0, 1.0)])
@@ -128,7 +132,8 @@ def test_an_interrupted_merge_is_completed_by_a_rerun(awkward, inputs, warehouse
     expected = run_sql(awkward, ingest_sql.QUOTES_HISTORY_UPSERT)
     assert_same(refresh.merge_bars(inputs, warehouse), expected)
     assert_same(refresh.merge_bars(inputs, warehouse).drop("outcome"), expected.drop("outcome"))
-    assert rows_of(warehouse["merged_history_rejects"].read(), "ticker") == [("DDD",), ("EEE",), ("HHH",)]
+    rejects = warehouse["merged_history_rejects"].read()
+    assert rows_of(rejects, "ticker") == [("DDD",), ("EEE",), ("HHH",)]
 
 
 def test_loads_may_arrive_over_several_runs_in_any_order(awkward, inputs, warehouse):
@@ -146,7 +151,11 @@ def test_invalid_lines_are_quarantined_with_their_faults(inputs, warehouse):
 
 def test_sells_come_first_and_only_a_picked_short_is_covered(spark):
     held = {"A": 10, "B": 5, "C": 2, "E": 7, "F": -5, "G": -5}
-    positions = frame(spark, "account_id int, symbol string, qty string", [(1, t, str(q)) for t, q in held.items()])
+    positions = frame(
+        spark,
+        "account_id int, symbol string, qty string",
+        [(1, t, str(q)) for t, q in held.items()],
+    )
     targets = frame(
         spark,
         "account_id int, as_of date, status string, tickers array<string>, shares array<bigint>",
@@ -172,7 +181,9 @@ def test_a_limit_price_goes_only_with_a_limit_order(spark):
 
 def test_a_rebalance_publishes_the_orders_that_reach_the_targets(spark, market, warehouse):
     lines = trading.rebalance_orders(spark, market, warehouse.folder)
-    assert_lines_reach_targets(pandas_of(lines), pandas_of(portfolios.target_allocation(spark, market)), market)
+    assert_lines_reach_targets(
+        pandas_of(lines), pandas_of(portfolios.target_allocation(spark, market)), market
+    )
     assert_tickets_are(warehouse, lines, day("2024-06-28"))
 
 
@@ -187,7 +198,9 @@ def test_every_account_left_out_has_a_reason(spark, awkward):
     }
 
 
-def test_once_orders_are_filled_a_rerun_clears_only_that_days_tickets(spark, inputs, warehouse, tmp_path):
+def test_once_orders_are_filled_a_rerun_clears_only_that_days_tickets(
+    spark, inputs, warehouse, tmp_path
+):
     until_may = History(inputs["quotes_history"].where("date < '2024-06'"))
     earlier = Allocator(until_may, inputs["universe_members"])
     kept = Rebalancer(inputs, earlier).publish_equal_weight(warehouse).toArrow()
@@ -195,7 +208,8 @@ def test_once_orders_are_filled_a_rerun_clears_only_that_days_tickets(spark, inp
 
     holdings = {(account, ticker): qty for account, ticker, qty, _ in made_up.positions()}
     for ticket in Rebalancer(inputs).publish_equal_weight(warehouse).collect():
-        key, change = (ticket.account_id, ticket.ticker), ticket.qty * (1 if ticket.side == "buy" else -1)
+        key = ticket.account_id, ticket.ticker
+        change = ticket.qty if ticket.side == "buy" else -ticket.qty
         holdings[key] = str(int(holdings.get(key, 0)) + change)
     filled = variant(tmp_path, positions=[(*key, qty) for key, qty in holdings.items()])
 
@@ -248,7 +262,10 @@ def test_no_exchange_means_every_active_asset(spark, awkward):
 def test_orders_are_selected_by_their_current_state(spark, awkward):
     everything = executions.orders_by_status(spark, awkward)
     for state in ("open", "closed"):
-        assert_same(executions.orders_by_status(spark, awkward, state), everything.where(F.col("state") == state))
+        assert_same(
+            executions.orders_by_status(spark, awkward, state),
+            everything.where(F.col("state") == state),
+        )
     with pytest.raises(ValueError):
         executions.orders_by_status(spark, awkward, "filled")
 
@@ -266,7 +283,9 @@ def test_a_stopped_backfill_keeps_its_finished_dates(spark, inputs, warehouse):
 
 def test_the_command_line_runs_a_day_and_saves_a_query(spark, awkward, warehouse, tmp_path, capsys):
     folders = ["--data", awkward, "--output", warehouse.folder]
-    main(["daily", *folders, "--day", "2024-07-03", "--lookback-days", "90", "--portfolio-size", "2"])
+    main(
+        ["daily", *folders, "--day", "2024-07-03", "--lookback-days", "90", "--portfolio-size", "2"]
+    )
     tickets = pandas_of(warehouse["order_tickets"].read())
     assert f"2024-07-03: {len(tickets)} tickets" in capsys.readouterr().out
     assert np.sum((tickets.account_id == 19) & (tickets.side == "buy")) == 2

@@ -1,6 +1,7 @@
 """The optimising queries, against the strategy worked out by hand for one portfolio at a time."""
 
 import datetime as dt
+from itertools import product
 
 import numpy as np
 import pandas as pd
@@ -48,7 +49,9 @@ def test_every_universe_gets_optimal_weights_or_fails_alone(spark, market, today
         assert sorted(rows.ticker) == sorted(today.picks(universe))
         assert set(rows.status) == {"ok" if universe in solvable else "failed"}
         if universe in solvable:
-            by_hand.assert_optimal_weights(rows.weight.to_numpy(), *today.model(list(rows.ticker)), 1)
+            by_hand.assert_optimal_weights(
+                rows.weight.to_numpy(), *today.model(list(rows.ticker)), 1
+            )
         else:
             assert rows.weight.isna().all()
 
@@ -57,17 +60,21 @@ def test_cleaning_zeroes_dust_and_keeps_five_decimals(spark, market, solvable):
     result = pandas_of(portfolios.clean_weights(spark, market))
     assert set(result.universe_id) == solvable
     np.testing.assert_allclose(result.groupby("universe_id").raw_weight.sum(), 1)
-    np.testing.assert_array_equal(result.weight, result.raw_weight.round(5) * (result.raw_weight >= 1e-4))
+    np.testing.assert_array_equal(
+        result.weight, result.raw_weight.round(5) * (result.raw_weight >= 1e-4)
+    )
 
 
 def test_cleaning_sends_halves_to_even_and_does_not_rescale(spark):
     raw = frame(spark, "w double", [(0.599954,), (0.399996,), (0.00005,), (1 / 64,), (3 / 64,)])
-    assert [w for (w,) in raw.select(clean_weight(raw.w)).collect()] == [0.59995, 0.4, 0, 0.01562, 0.04688]
+    cleaned = [weight for (weight,) in raw.select(clean_weight(raw.w)).collect()]
+    assert cleaned == [0.59995, 0.4, 0, 0.01562, 0.04688]
 
 
 def test_each_gamma_gets_its_own_optimum(spark, market, today, solvable):
-    trials = pandas_of(portfolios.regularisation_sweep(spark, market)).groupby(["universe_id", "gamma"])
-    assert set(trials.groups) == {(universe, gamma) for universe in solvable for gamma in (0, 1, 2, 5)}
+    result = pandas_of(portfolios.regularisation_sweep(spark, market))
+    trials = result.groupby(["universe_id", "gamma"])
+    assert set(trials.groups) == set(product(solvable, [0, 1, 2, 5]))
     for (_, gamma), rows in trials:
         w, (mu, cov) = rows.weight.to_numpy(), today.model(list(rows.ticker))
         by_hand.assert_optimal_weights(w, mu, cov, gamma)
@@ -78,7 +85,7 @@ def test_each_gamma_gets_its_own_optimum(spark, market, today, solvable):
 def test_the_frontier_meets_its_targets_and_rises(spark, market, today, solvable):
     result = pandas_of(portfolios.efficient_frontier(spark, market))
     points = result.groupby(["universe_id", "point"])
-    assert set(points.groups) == {(universe, point) for universe in solvable for point in range(5)}
+    assert set(points.groups) == set(product(solvable, range(5)))
     for (_, point), rows in points:
         w, (mu, cov) = rows.weight.to_numpy(), today.model(list(rows.ticker))
         target = mu.min() + point / 4 * np.ptp(mu)
@@ -105,7 +112,9 @@ def test_compounding_changes_the_returns_that_the_optimiser_sees(spark, awkward)
 def test_equal_weights_become_the_closest_whole_shares(spark, market, today):
     result = dict(list(pandas_of(portfolios.share_allocation(spark, market)).groupby("account_id")))
     for account in by_hand.investable(market).itertuples():
-        picks = [t for t in today.picks(account.universe_id, account.portfolio_size) if t in today.prices]
+        picks = [
+            t for t in today.picks(account.universe_id, account.portfolio_size) if t in today.prices
+        ]
         if picks:
             rows, budget = result.pop(account.account_id), account.portfolio_value
             shares, prices = rows.allocation.to_numpy(), today.prices[rows.ticker].to_numpy()
@@ -113,7 +122,9 @@ def test_equal_weights_become_the_closest_whole_shares(spark, market, today):
             np.testing.assert_allclose(rows.price, prices)
             np.testing.assert_allclose(rows.target_value, budget / len(picks))
             np.testing.assert_allclose(rows.leftover, budget - shares @ prices, atol=1e-7)
-            by_hand.assert_closest_shares(shares, np.full(len(picks), 1 / len(picks)), prices, budget)
+            by_hand.assert_closest_shares(
+                shares, np.full(len(picks), 1 / len(picks)), prices, budget
+            )
     assert not result
 
 
@@ -122,14 +133,16 @@ def test_every_account_gets_the_right_target(market, today, targets):
     result = dict(list(targets.groupby("account_id")))
     for account in by_hand.investable(market).itertuples():
         if picks := today.picks(account.universe_id, account.portfolio_size):
-            by_hand.assert_right_target(result.pop(account.account_id), today, picks, account.portfolio_value)
+            by_hand.assert_right_target(
+                result.pop(account.account_id), today, picks, account.portfolio_value
+            )
     assert not result
 
 
 def test_drift_is_half_the_distance_to_the_target_weights(spark, market, today, targets):
     held = by_hand.table(market, "positions").drop_duplicates()
-    held = held[held.qty.str.fullmatch("[0-9]{1,15}")]
-    held = held.assign(worth=held.qty.astype(int) * held.symbol.map(today.prices)).dropna(subset="worth")
+    held = held[held.qty.str.fullmatch("[0-9]{1,15}")].copy()
+    held["worth"] = held.qty.astype(int) * held.symbol.map(today.prices).fillna(0)
 
     result = pandas_of(accounts.allocation_drift(spark, market)).set_index("account_id")
     solved = targets[targets.status == "ok"].groupby("account_id")
@@ -137,7 +150,10 @@ def test_drift_is_half_the_distance_to_the_target_weights(spark, market, today,
     for account, rows in solved:
         worth = held[held.account_id == account].set_index("symbol").worth
         now, wanted = worth / worth.sum(), rows.set_index("ticker").weight
-        shares = [now.drop(wanted.index, errors="ignore").sum(), now.sub(wanted, fill_value=0).abs().sum() / 2]
+        shares = [
+            now.drop(wanted.index, errors="ignore").sum(),
+            now.sub(wanted, fill_value=0).abs().sum() / 2,
+        ]
         expected = [worth.sum(), *(shares if worth.sum() else [np.nan, np.nan])]
         np.testing.assert_allclose(result.loc[account], expected, atol=1e-9)
 
@@ -167,7 +183,11 @@ def test_past_weights_are_judged_by_the_following_month(spark, market, backfill)
     expected = (
         held.assign(earned=held.weight * held.ret)
         .groupby(["universe_id", "as_of"])
-        .agg(n_picks=("ret", "size"), equal_return=("ret", "mean"), optimised_return=("earned", "sum"))
+        .agg(
+            n_picks=("ret", "size"),
+            equal_return=("ret", "mean"),
+            optimised_return=("earned", "sum"),
+        )
     )
     result = pandas_of(portfolios.max_sharpe_walk_forward(spark, market))
     result = result.set_index(["universe_id", "as_of"]).sort_index()

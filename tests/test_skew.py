@@ -35,7 +35,9 @@ def test_a_group_is_hot_only_above_the_limit(spark, rows):
 def test_sliced_running_sums_equal_windowed_ones(rows):
     sums = {"so_far": F.col("value"), "n": F.lit(1)}, {"total": F.col("value")}
     order = [F.desc("value"), "id"]
-    assert_same(*(skew.running_sums(rows, ["key"], order, *sums, split=split) for split in (True, False)))
+    assert_same(
+        *(skew.running_sums(rows, ["key"], order, *sums, split=split) for split in (True, False))
+    )
 
 
 @pytest.mark.parametrize("split", [True, False])
@@ -76,7 +78,8 @@ def test_every_two_members_meet_in_exactly_one_small_tile(rows):
     pairs = tiled.merge(tiled, on=["key", "low", "high"])
     pairs = pairs.query("id_x < id_y and (block_x != block_y or low == high)")
     sizes = tiled.groupby("key").id.nunique()
-    assert len(pairs) == len(pairs.drop_duplicates(["id_x", "id_y"])) == (sizes * (sizes - 1) / 2).sum()
+    assert len(pairs) == (sizes * (sizes - 1) / 2).sum()
+    assert not pairs.duplicated(["id_x", "id_y"]).any()
 
 
 @pytest.mark.parametrize("ticks_per_cell", [64, 1])

@@ -20,7 +20,8 @@ def random_models(seed: int, count: int, size: int, days: int) -> tuple[np.ndarr
     returns[1::7, 0] = returns[1::7, -1]
     returns[2::9, 0, 0] = 9
     returns[3::11] -= 0.02
-    return 252 * returns.mean(axis=2), risk_matrix(np.array([252 * np.cov(r).ravel() for r in returns]))
+    covariances = np.array([252 * np.cov(series).ravel() for series in returns])
+    return 252 * returns.mean(axis=2), risk_matrix(covariances)
 
 
 def least_variance(mu: np.ndarray, cov: np.ndarray, target: float) -> float:
@@ -81,7 +82,9 @@ def test_frontier_portfolios_are_the_least_volatile(size, days, level):
     targets = mu.min(axis=1) + level * np.ptp(mu, axis=1)
     assert (weights >= 0).all() and (np.vecdot(weights, mu) > targets - 1e-7).all()
     np.testing.assert_allclose(weights.sum(axis=1), 1)
-    np.testing.assert_allclose(variance(weights, risk), [*map(least_variance, mu, risk, targets)], 1e-4)
+    np.testing.assert_allclose(
+        variance(weights, risk), [*map(least_variance, mu, risk, targets)], 1e-4
+    )
 
 
 def test_a_target_that_one_ticker_meets_exactly_is_no_trap():
@@ -89,7 +92,9 @@ def test_a_target_that_one_ticker_meets_exactly_is_no_trap():
     risk = random_models(8, 60, 5, 8)[1]
     for level in (0.25, 0.5, 0.75):
         found = variance(least_volatile(mu, risk, np.full(60, level)), risk)
-        np.testing.assert_allclose(found, [least_variance(mu[0], r, 0.4 * level) for r in risk], 1e-4)
+        np.testing.assert_allclose(
+            found, [least_variance(mu[0], r, 0.4 * level) for r in risk], 1e-4
+        )
 
 
 @pytest.mark.parametrize(
@@ -116,7 +121,8 @@ def test_no_other_share_counts_come_closer(tickers, budget_in_cents):
     parts, cents = np.array(tickers).T
     weights, prices, budget = parts / max(parts.sum(), 1), cents / 100, budget_in_cents / 100
     every = np.array([*product(*(range(budget_in_cents // price + 1) for price in cents))])
-    least = by_hand.share_error(every[every @ cents <= budget_in_cents], weights, prices, budget).min()
+    affordable = every[every @ cents <= budget_in_cents]
+    least = by_hand.share_error(affordable, weights, prices, budget).min()
 
     found = whole_shares(weights[None], prices[None], np.array([budget]))[0]
     assert found @ cents <= budget_in_cents

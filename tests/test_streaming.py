@@ -41,7 +41,9 @@ def deliver(source: str, folder: Path, part: int, parts: int) -> str:
 
 
 @pytest.mark.parametrize("name", PUBLISHES)
-def test_late_input_and_crashes_do_not_change_the_result(spark, awkward, tmp_path, monkeypatch, name):
+def test_late_input_and_crashes_do_not_change_the_result(
+    spark, awkward, tmp_path, monkeypatch, name
+):
     monkeypatch.setattr(job, "MAX_FRAGMENTS", 3)
     query, statement = getattr(streams, name), getattr(streams_sql, name.upper())
     for part in range(4):
@@ -57,7 +59,9 @@ def test_a_batch_that_was_applied_but_not_recorded_counts_once(spark, awkward, t
     query = getattr(streams, name)
     with interrupted_at(PUBLISHES[name], published=True), pytest.raises(StreamingQueryException):
         query(spark, awkward, str(tmp_path))
-    assert_same(query(spark, awkward, str(tmp_path)), run_sql(awkward, getattr(streams_sql, name.upper())))
+    assert_same(
+        query(spark, awkward, str(tmp_path)), run_sql(awkward, getattr(streams_sql, name.upper()))
+    )
 
 
 def test_repeated_bad_bars_are_quarantined_once(spark, awkward, tmp_path):

@@ -53,7 +53,9 @@ def test_rows_outside_the_named_partitions_are_refused(table, items):
 def test_a_write_that_fails_midway_changes_nothing(spark, table):
     item = F.when(F.col("id") < 99, "x").otherwise(F.raise_error("disk full"))
     with pytest.raises(PySparkException, match="disk full"):
-        table.replace_partitions(spark.range(100).select(F.lit(1).alias("shelf"), item.alias("item")), [1])
+        table.replace_partitions(
+            spark.range(100).select(F.lit(1).alias("shelf"), item.alias("item")), [1]
+        )
     assert rows_of(table.read(), "item") == [("a",), ("b",), ("c",)]
 
 

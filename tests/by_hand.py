@@ -136,24 +136,23 @@ def share_error(
 
 
 def least_share_error(weights: np.ndarray, prices: np.ndarray, budget: float) -> float:
-    """The exact optimum for prices in cents: buy past every target, then free enough money."""
-    targets, cents = weights * budget, np.rint(100 * prices).astype(int)
+    """The exact optimum: buy past every target, then free enough money at the least cost."""
+    unit = next(u for u in (100, 10_000) if np.allclose(u * prices, np.rint(u * prices), 0, 1e-6))
+    targets, units = weights * budget, np.rint(unit * prices).astype(int)
     shares = np.minimum(np.ceil(targets / prices), budget // prices).astype(int)
-    excess = max(shares @ cents - int(100 * budget + 1e-6), 0)
+    excess = max(shares @ units - int(unit * budget + 1e-6), 0)
     added = np.r_[0, np.full(excess, np.inf)]
 
     def after_selling(costs: np.ndarray, freed: int, cost: float) -> np.ndarray:
         return np.r_[np.full(min(freed, excess), costs[0]), costs][: excess + 1] + cost
 
-    for count, price, price_in_cents, target in zip(shares, prices, cents, targets):
+    for count, price, in_units, target in zip(shares, prices, units, targets):
         if count:
             first_cost = 2 * (min(target, count * price) - (count - 1) * price)
-            fewer, left, lot = after_selling(added, price_in_cents, first_cost), count - 1, 1
+            fewer, left, lot = after_selling(added, in_units, first_cost), count - 1, 1
             while left:
                 lot = min(lot, left)
-                fewer = np.minimum(
-                    fewer, after_selling(fewer, lot * price_in_cents, 2 * lot * price)
-                )
+                fewer = np.minimum(fewer, after_selling(fewer, lot * in_units, 2 * lot * price))
                 left, lot = left - lot, 2 * lot
             added = np.minimum(added, fewer)
     return share_error(shares, weights, prices, budget) + added[-1]

@@ -1,9 +1,11 @@
 """Hands Spark's array columns to NumPy as stacks of equally long rows."""
 
 from collections.abc import Callable, Iterator
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -34,12 +36,41 @@ def rows_by_length(lists: pa.ListArray) -> Iterator[np.ndarray]:
             yield rows[start : start + step]
 
 
-def as_panel(days: pa.ListArray, values: pa.ListArray, axis: np.ndarray) -> np.ndarray:
+def as_matrix(days: pa.ListArray, values: pa.ListArray, axis: np.ndarray) -> np.ndarray:
     """Lay series out as matrix rows along a sorted `axis` of days, with NaN for absent days."""
-    panel = np.full((len(days), len(axis)), np.nan)
+    matrix = np.full((len(days), len(axis)), np.nan)
     rows = np.repeat(np.arange(len(days)), as_numpy(days.value_lengths()))
-    panel[rows, np.searchsorted(axis, as_numpy(days.flatten()))] = as_numpy(values.flatten())
-    return panel
+    matrix[rows, np.searchsorted(axis, as_numpy(days.flatten()))] = as_numpy(values.flatten())
+    return matrix
+
+
+def fill_forward(values: np.ndarray) -> np.ndarray:
+    """Replace each NaN by the last earlier value along the last axis, if there is one."""
+    known = np.maximum.accumulate(~np.isnan(values) * np.arange(values.shape[-1]), axis=-1)
+    return np.take_along_axis(values, known, axis=-1)
+
+
+class Panel(NamedTuple):
+    """Series as a matrix of `values` by `tickers` and sorted `days`.
+
+    The matrix has one more row and column of NaN, so that index -1 stands for "unknown".
+    """
+
+    tickers: pa.Array
+    days: np.ndarray
+    values: np.ndarray
+
+    @classmethod
+    def of(cls, series: pa.Table) -> "Panel":
+        """From one row per `ticker`, with its `days` and `values` as lists."""
+        tickers, days, values = (series[c].combine_chunks() for c in ("ticker", "days", "values"))
+        axis = np.unique(as_numpy(days.flatten()))
+        matrix = as_matrix(days, values, axis)
+        return cls(tickers, axis, np.pad(matrix, (0, 1), constant_values=np.nan))
+
+    def rows_of(self, tickers: pa.Array) -> np.ndarray:
+        """The row of each of `tickers`."""
+        return as_numpy(pc.index_in(tickers, self.tickers).fill_null(-1))
 
 
 def per_portfolio(solve: Callable[..., np.ndarray], *columns: Column | str) -> Column:

@@ -47,29 +47,29 @@ def _search(targets: np.ndarray, prices: np.ndarray, budgets: np.ndarray) -> np.
     most = np.minimum(np.ceil(targets / prices), np.floor(cash[:, None] / prices))
     targets = np.minimum(targets, most * prices)
     best, best_worth = np.zeros_like(prices), np.full(count, -np.inf)
-    open_ = _Partials(np.arange(count), cash, np.zeros(count), np.zeros((count, 0)))
+    live = _Partials(np.arange(count), cash, np.zeros(count), np.zeros((count, 0)))
 
     for ticker in range(size):
-        rest, gain, left, bound = _complete(open_, targets[:, ticker:], prices[:, ticker:])
-        budget = budgets[open_.owner]
+        rest, gain, left, bound = _complete(live, targets[:, ticker:], prices[:, ticker:])
+        budget = budgets[live.owner]
         # Spending the last cent can overshoot in floating point, so it has to be clearly better.
         to_last_cent = left < 2 * FLOAT_SLACK * budget
-        worth = open_.on_target + gain - to_last_cent * LAST_CENT_LOSS * budget
-        improves = worth > best_worth[open_.owner]
-        np.maximum.at(best_worth, open_.owner, worth)
-        wins = improves & (worth == best_worth[open_.owner])
-        best[open_.owner[wins]] = np.hstack([open_.shares[wins], rest[wins]])
-
-        hopeful = open_.on_target + bound > best_worth[open_.owner] + PRUNING_LOSS * budget
-        open_ = _undominated(open_.take(hopeful), budgets * MERGING_LOSS / size)
-        if ticker == size - 1 or not len(open_.owner):
+        worth = _share(live.on_target + gain, budget) - to_last_cent * LAST_CENT_LOSS
+        improves = worth > best_worth[live.owner]
+        np.maximum.at(best_worth, live.owner, worth)
+        wins = improves & (worth == best_worth[live.owner])
+        best[live.owner[wins]] = np.hstack([live.shares[wins], rest[wins]])
+
+        hopeful = _share(live.on_target + bound, budget) > best_worth[live.owner] + PRUNING_LOSS
+        live = _undominated(live.take(hopeful), budgets, MERGING_LOSS / size)
+        if ticker == size - 1 or not len(live.owner):
             break
 
         # Keeping more cash than the cheaper tickers can use never helps.
-        price = prices[open_.owner, ticker]
-        usable = np.vecdot(most[:, ticker + 1 :], prices[:, ticker + 1 :])[open_.owner]
-        high = np.clip(np.floor(open_.cash / price), 0, most[open_.owner, ticker])
-        low = np.clip(np.floor((open_.cash - usable) / price), 0, high)
+        price = prices[live.owner, ticker]
+        usable = np.vecdot(most[:, ticker + 1 :], prices[:, ticker + 1 :])[live.owner]
+        high = np.clip(np.floor(live.cash / price), 0, most[live.owner, ticker])
+        low = np.clip(np.floor((live.cash - usable) / price), 0, high)
         choices = (high - low + 1).astype(np.int64)
         if count > 1 and choices.sum() * size > MAX_CELLS:
             halves = np.array_split(np.arange(count), 2)
@@ -77,11 +77,11 @@ def _search(targets: np.ndarray, prices: np.ndarray, budgets: np.ndarray) -> np.
 
         parent = np.repeat(np.arange(len(choices)), choices)
         bought = high[parent] - (np.arange(len(parent)) - (choices.cumsum() - choices)[parent])
-        open_, spent = open_.take(parent), bought * price[parent]
-        open_ = open_._replace(
-            cash=open_.cash - spent,
-            on_target=open_.on_target + np.minimum(spent, targets[open_.owner, ticker]),
-            shares=np.column_stack([open_.shares, bought]),
+        live, spent = live.take(parent), bought * price[parent]
+        live = live._replace(
+            cash=live.cash - spent,
+            on_target=live.on_target + np.minimum(spent, targets[live.owner, ticker]),
+            shares=np.column_stack([live.shares, bought]),
         )
     return best
 
@@ -114,9 +114,15 @@ def _complete(partials: _Partials, targets: np.ndarray, prices: np.ndarray) -> t
     return shares, gain, left, bound
 
 
-def _undominated(partials: _Partials, resolution: np.ndarray) -> _Partials:
+def _undominated(partials: _Partials, budgets: np.ndarray, resolution: float) -> _Partials:
     """Drop each partial that another matches, to `resolution`, with at least as much cash."""
-    partials = partials.take(np.lexsort((-partials.cash, partials.owner)))
-    level = (partials.on_target / resolution[partials.owner]).astype(np.int64)
-    record = np.maximum.accumulate((partials.owner << 40) + level)
-    return partials.take(np.diff(record, prepend=-1) > 0)
+    budget = budgets[partials.owner]
+    richest_first = np.lexsort((-_share(partials.cash, budget), partials.owner))
+    level = (_share(partials.on_target, budget) / resolution).astype(np.int64)
+    record = np.maximum.accumulate(((partials.owner << 40) + level)[richest_first])
+    return partials.take(richest_first[np.diff(record, prepend=-1) > 0])
+
+
+def _share(money: np.ndarray, budget: np.ndarray) -> np.ndarray:
+    """Money as a share of the budget, without the noise that would otherwise decide ties."""
+    return (money / budget).round(10)

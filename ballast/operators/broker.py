@@ -6,7 +6,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ballast.functions.cleaning import is_price, money, sum_if, whole_number
-from ballast.operators.skew import first_per_key, lookup
+from ballast.operators.ranking import first_per_key
+from ballast.operators.skew import lookup
 from ballast.strategy import DEFAULT, Strategy
 
 OPEN_STATUSES = ("new", "partially_filled")

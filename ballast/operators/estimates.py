@@ -5,21 +5,18 @@ ticker's last earlier one, so a gap gives a return of 0, and there is no return
 a ticker's first price. A ticker's returns therefore depend on the portfolio it is in.
 """
 
+from functools import partial
+
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
-from ballast.functions.arrays import as_lists, as_numpy, as_panel, rows_by_length
-from ballast.operators.quotes import packed, unpacked
-from ballast.operators.skew import lookup, spread, task_count
+from ballast.functions.arrays import Panel, as_lists, fill_forward, rows_by_length
+from ballast.operators.series import apply_with_series, packed, unpacked
+from ballast.operators.skew import lookup, spread
 from ballast.strategy import DEFAULT, TRADING_DAYS, Strategy
 
-# Enough groups for hashing to load the tasks evenly.
-BATCHES_PER_TASK = 8
-
 MODEL_COLUMNS = """
     status string, prices array<double>, mu array<double>, cov array<double>, n_dates array<int>"""
 
@@ -81,24 +78,13 @@ def risk_models(
     missing and otherwise 'ok'. A portfolio sees no price after its `as_of`, nor any more than
     `max_age_days` before it.
 
-    Universes are hashed into at least `batches` groups. A price series is sent once to each group
-    that ever picks it, however many dates and sizes use it there, and the tickers² × dates
-    products happen in a matrix multiplication instead of a self-join. A group holds picked
-    tickers only, so a huge universe does not make it larger.
+    Universes are hashed into `batches`, where the tickers² × dates products happen in a matrix
+    multiplication instead of a self-join. A batch holds the series of picked tickers only, so a
+    huge universe does not make it larger.
     """
-    batches = max(batches, BATCHES_PER_TASK * task_count(portfolios))
-    batched = portfolios.withColumn("batch", F.pmod(F.xxhash64("universe_id"), F.lit(batches)))
-    picked = batched.select(F.col("batch").alias("picked_by"), F.explode("tickers").alias("ticker"))
-    series = lookup(picked.distinct(), packed(prices, "price"), ["ticker"])
-    compounding = strategy.compounding
-
-    def estimate(wanted: pa.Table, known: pa.Table) -> pa.Table:
-        return _batch_models(wanted.drop("batch"), known, compounding, max_age_days)
-
-    wanted = spread(batched, "batch").groupBy("batch")
-    known = spread(series, "picked_by").groupBy("picked_by")
-    schema = StructType([*portfolios.schema, *StructType.fromDDL(MODEL_COLUMNS)])
-    return wanted.cogroup(known).applyInArrow(estimate, schema)
+    batch = F.pmod(F.xxhash64("universe_id"), F.lit(batches))
+    estimate = partial(_models, compounding=strategy.compounding, max_age_days=max_age_days)
+    return apply_with_series(portfolios, batch, prices, estimate, MODEL_COLUMNS)
 
 
 def covariance_cells(models: DataFrame) -> DataFrame:
@@ -128,24 +114,18 @@ def _grid_returns(grid: DataFrame, size: int) -> DataFrame:
     )
 
 
-def _batch_models(
-    portfolios: pa.Table, series: pa.Table, compounding: bool, max_age_days: int | None
+def _models(
+    portfolios: pa.Table, panel: Panel, compounding: bool, max_age_days: int | None
 ) -> pa.Table:
-    days, values = series["days"].combine_chunks(), series["values"].combine_chunks()
-    axis = np.unique(as_numpy(days.flatten()))
-    # Index -1 selects an added row or column of NaN: an unpriced ticker, or a day out of view.
-    panel = np.pad(as_panel(days, values, axis), (0, 1), constant_values=np.nan)
-
     as_of = portfolios["as_of"].cast(pa.int32()).to_numpy()
-    stop = np.searchsorted(axis, as_of, side="right")
-    start = 0 * stop if max_age_days is None else np.searchsorted(axis, as_of - max_age_days)
+    stop = panel.days.searchsorted(as_of, side="right")
+    start = 0 * stop if max_age_days is None else panel.days.searchsorted(as_of - max_age_days)
     tickers, models = portfolios["tickers"].combine_chunks(), []
     for rows in rows_by_length(tickers):
-        found = pc.index_in(tickers.take(rows).flatten(), series["ticker"].combine_chunks())
-        members = as_numpy(found.fill_null(-1)).reshape(len(rows), -1, 1)
+        members = panel.rows_of(tickers.take(rows).flatten()).reshape(len(rows), -1, 1)
         in_view = stop[rows, None] + np.arange(-(stop - start)[rows].max(initial=1), 0)
         in_view[in_view < start[rows, None]] = -1
-        last, mu, cov, n_dates = _moments(panel[members, in_view[:, None, :]], compounding)
+        last, mu, cov, n_dates = _moments(panel.values[members, in_view[:, None, :]], compounding)
         status = np.where(np.isfinite(cov + mu[:, None]).all(axis=(1, 2)), "ok", "failed")
         model = portfolios.take(rows).append_column("status", pa.array(status))
         for name, stack in {"prices": last, "mu": mu, "cov": cov, "n_dates": n_dates}.items():
@@ -156,9 +136,7 @@ def _batch_models(
 
 def _moments(prices: np.ndarray, compounding: bool) -> tuple[np.ndarray, ...]:
     """Last prices, returns, covariances and their date counts from (portfolios, tickers, days)."""
-    quoted = ~np.isnan(prices)
-    last_quoted = np.maximum.accumulate(quoted * np.arange(prices.shape[2]), axis=2)
-    filled = np.take_along_axis(prices, last_quoted, axis=2)
+    quoted, filled = ~np.isnan(prices), fill_forward(prices)
     with np.errstate(all="ignore"):
         returns = filled[:, :, 1:] / filled[:, :, :-1] - 1
         counted = ~np.isnan(returns) & quoted.any(axis=1, keepdims=True)[:, :, 1:]

@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 
 from ballast.operators.calendar import day_table, in_sequence
 from ballast.operators.picks import pick_members
-from ballast.operators.skew import lookup, mean_ranks, running_sums
+from ballast.operators.ranking import mean_ranks, running_sums
+from ballast.operators.skew import lookup
 
 
 def monthly_returns(prices: DataFrame, ends: Sequence[dt.date]) -> DataFrame:

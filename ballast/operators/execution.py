@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 from ballast.functions.cleaning import sum_if
 from ballast.functions.clock import seconds_between
 from ballast.operators import broker
-from ballast.operators.skew import has_hot_group, lookup, running_sums
+from ballast.operators.ranking import running_sums
+from ballast.operators.skew import has_hot_group, lookup
 from ballast.operators.ticks import prices_at
 from ballast.session import materialise
 

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from ballast.functions.cleaning import is_finite
 from ballast.functions.clock import midnight
 from ballast.operators.quotes import PRICES, of_tickers, without_nan
-from ballast.operators.skew import top_n
+from ballast.operators.ranking import top_n
 
 # Of two entries for one ticker and date, the newer frame wins, then the later place in its list.
 VERSION = ("frame_id", "place")

@@ -19,7 +19,8 @@ from ballast.functions.trend import (
     running_trend_sums,
     whole_log,
 )
-from ballast.operators.skew import max_group_rows, row_numbers, top_n
+from ballast.operators.ranking import row_numbers, top_n
+from ballast.operators.skew import max_group_rows
 from ballast.strategy import DEFAULT, Strategy
 
 ROW_ORDER = ("date", "close")

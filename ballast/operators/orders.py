@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 from ballast.functions.cleaning import nan_to_null, sum_if, whole_number
 from ballast.operators import broker
 from ballast.operators.optimiser import per_ticker
-from ballast.operators.skew import lookup, running_sums
+from ballast.operators.ranking import running_sums
+from ballast.operators.skew import lookup
 
 HOLDING = ["account_id", "ticker"]
 

@@ -9,7 +9,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from ballast.operators.skew import lookup, top_n
+from ballast.operators.ranking import top_n
+from ballast.operators.skew import lookup
 
 # Accounts that agree on these columns hold the same tickers in the same weights.
 PORTFOLIO = ("universe_id", "portfolio_size")

@@ -14,7 +14,8 @@ from pyspark.sql import functions as F
 
 from ballast.functions.cleaning import is_iso_date, is_price, nan_to_null, price_or_null
 from ballast.functions.clock import day_literal
-from ballast.operators.skew import lookup, sorted_and_numbered
+from ballast.operators.ranking import sorted_and_numbered
+from ballast.operators.skew import lookup
 
 PRICES = ("open", "close", "high", "low")
 
@@ -88,20 +89,6 @@ def ticker_returns(prices: DataFrame) -> DataFrame:
     return returns.where(F.col("ret").isNotNull())
 
 
-def packed(series: DataFrame, value: str, *aggregates: Column) -> DataFrame:
-    """One row per ticker: its `days` since 1970 and its `values`, as arrays in no set order."""
-    point = F.struct(F.unix_date("date").alias("days"), F.col(value).alias("values"))
-    points = series.groupBy("ticker").agg(F.collect_list(point).alias("points"), *aggregates)
-    return points.select("*", "points.days", "points.values").drop("points")
-
-
-def unpacked(series: DataFrame, value: str) -> DataFrame:
-    """Undo `packed`: one row per element, with its `date` and its value."""
-    points = series.select("*", F.posexplode("days").alias("_place", "_day"))
-    element = {"date": F.date_from_unix_date("_day"), value: F.col("values")[F.col("_place")]}
-    return points.withColumns(element).drop("days", "values", "_place", "_day")
-
-
 def resample_quotes(quotes: DataFrame, timeframes: Sequence[str] = ("week", "month")) -> DataFrame:
     """Bars per week, month, quarter or year, from the rows whose four prices are all usable."""
     if unknown := set(timeframes) - {"week", "month", "quarter", "year"}:

@@ -7,9 +7,10 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ballast.functions.arrays import as_lists, as_numpy, as_panel, dot
-from ballast.operators.quotes import packed
-from ballast.operators.skew import lookup, spread, tiles, top_n
+from ballast.functions.arrays import Panel, as_lists, as_matrix, as_numpy, dot
+from ballast.operators.series import packed
+from ballast.operators.ranking import top_n
+from ballast.operators.skew import lookup, spread, tiles
 from ballast.session import materialise
 from ballast.strategy import DEFAULT
 
@@ -34,8 +35,8 @@ def return_vectors(returns: DataFrame, min_returns: int = DEFAULT.min_rows) -> D
 
     @F.arrow_udf("array<double>")
     def unit_vector(days: pa.Array, values: pa.Array) -> pa.Array:
-        panel = as_panel(days, values, axis)
-        centred = np.nan_to_num(panel - np.nanmean(panel, axis=1, keepdims=True))
+        matrix = as_matrix(days, values, axis)
+        centred = np.nan_to_num(matrix - np.nanmean(matrix, axis=1, keepdims=True))
         return as_lists(centred / np.linalg.norm(centred, axis=1, keepdims=True))
 
     return series.select("ticker", unit_vector("days", "values").alias("vector"))
@@ -121,9 +122,8 @@ def _signature(words: int) -> Column:
 
 
 def _best_pairs(tile: pa.Table, count: int, min_dates: int) -> pa.Table:
-    days, values = tile["days"].combine_chunks(), tile["values"].combine_chunks()
-    panel = as_panel(days, values, np.unique(as_numpy(days.flatten())))
-    present, returns = (~np.isnan(panel)).astype(float), np.nan_to_num(panel)
+    matrix = Panel.of(tile).values[:-1]
+    present, returns = (~np.isnan(matrix)).astype(float), np.nan_to_num(matrix)
     n_dates, sums, squares = present @ present.T, returns @ present.T, returns**2 @ present.T
     with np.errstate(all="ignore"):
         scatter = squares - sums**2 / n_dates

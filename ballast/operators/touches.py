@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from ballast.functions.cleaning import is_finite
 from ballast.functions.clock import microseconds
-from ballast.operators.skew import first_per_key, lookup, top_n
+from ballast.operators.ranking import first_per_key, top_n
+from ballast.operators.skew import lookup
 from ballast.operators.ticks import priced_ticks
 from ballast.session import materialise
 

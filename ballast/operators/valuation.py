@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from ballast.functions.arrays import array_sum
 from ballast.functions.cleaning import sum_if
 from ballast.operators.broker import current_listings
-from ballast.operators.quotes import packed, unpacked
+from ballast.operators.series import packed, unpacked
 from ballast.operators.skew import in_blocks, lookup, spread
 from ballast.strategy import DEFAULT
 

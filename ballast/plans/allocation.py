@@ -8,12 +8,13 @@ from pyspark.sql import functions as F
 
 from ballast.operators import estimates, momentum, optimiser, picks, quotes
 from ballast.operators.broker import investable_accounts
+from ballast.operators.skew import batch_count
 from ballast.plans.history import History
 from ballast.session import materialise
 from ballast.sources.inputs import Inputs
 from ballast.strategy import DEFAULT, Strategy
 
-PICKS_PER_BATCH = 10_000
+PICKS_PER_BATCH = 20_000
 
 
 class Allocator:
@@ -93,5 +94,5 @@ class Allocator:
         return estimates.risk_models(portfolios, closes, self._batches(dates=1), self.strategy)
 
     def _batches(self, dates: int) -> int:
-        """How many groups to estimate in. No date has more picks than there are members."""
-        return self.members.count() * dates // PICKS_PER_BATCH + 1
+        """How many batches to estimate in. No date has more picks than there are members."""
+        return batch_count(self.members, PICKS_PER_BATCH / max(dates, 1))

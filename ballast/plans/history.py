@@ -3,6 +3,7 @@
 import datetime as dt
 from collections.abc import Mapping, Sequence
 from functools import cached_property
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -15,6 +16,22 @@ from ballast.sources.inputs import Inputs
 from ballast.strategy import DEFAULT, Strategy
 
 
+class Census(NamedTuple):
+    """How the rows of a history are distributed. It is no larger than the calendar."""
+
+    rows_by_date: dict[dt.date, int]
+    most_rows_of_a_ticker: int
+
+    @classmethod
+    def of(cls, stored: DataFrame) -> "Census":
+        """Count in one pass over two columns. Dates are parsed after counting, once each."""
+        counts = stored.groupingSets([["tickr"], ["date"]], "tickr", "date").count()
+        readable = counts.where(F.col("date").isNull() | is_iso_date("date"))
+        largest = dict(readable.groupBy(F.col("date").try_cast("date")).max("count").collect())
+        of_a_ticker = largest.pop(None, 0)
+        return cls(largest, of_a_ticker)
+
+
 class History:
     """Derives series from stored quotes, choosing each plan by one counting pass over them.
 
@@ -31,10 +48,15 @@ class History:
         """The history among the input tables."""
         return cls(inputs["quotes_history"])
 
+    @cached_property
+    def census(self) -> Census:
+        """The counts that plans are chosen by, taken when first needed."""
+        return Census.of(self.stored)
+
     @property
     def dates(self) -> list[dt.date]:
         """The dates that have a quote, in order."""
-        return sorted(date for date in self._row_counts if date)
+        return sorted(self.census.rows_by_date)
 
     @property
     def latest_date(self) -> dt.date | None:
@@ -49,20 +71,24 @@ class History:
     @property
     def has_hot_ticker(self) -> bool:
         """Whether some ticker has too many rows to be ordered in one task."""
-        return self._is_hot(self._row_counts.get(None, 0))
+        return self._is_hot(self.census.most_rows_of_a_ticker)
 
     @property
     def has_hot_date(self) -> bool:
         """Whether some date has too many rows to be ranked in one task."""
-        return self._is_hot(max(map(self._row_counts.get, self.dates), default=0))
+        return self._is_hot(max(self.census.rows_by_date.values(), default=0))
 
     def leading_up_to(self, dates: Sequence[dt.date], days: int) -> "History":
         """The part from `days` before the first of `dates` through the last, without a recount."""
         first, last = min(dates, default=dt.date.max), max(dates, default=dt.date.min)
-        kept = [date for date in self.dates if (first - date).days <= days and date <= last]
+        kept = {
+            date: rows
+            for date, rows in self.census.rows_by_date.items()
+            if (first - date).days <= days and date <= last
+        }
         ends = min(kept, default=None), max(kept, default=None)
         part = History(quotes.stored_between(self.stored, *ends))
-        part._row_counts = {key: self._row_counts.get(key, 0) for key in (None, *kept)}
+        part.census = self.census._replace(rows_by_date=kept)
         return part
 
     def by_ticker(self) -> DataFrame:
@@ -97,14 +123,4 @@ class History:
         return momentum.daily_scores(rolling, windows or ["momentum"])
 
     def _is_hot(self, rows: int) -> bool:
-        return rows > max_group_rows(self.stored, sum(map(self._row_counts.get, self.dates)))
-
-    @cached_property
-    def _row_counts(self) -> dict[dt.date | None, int]:
-        """The rows of each date and, under None, those of the largest ticker.
-
-        Dates are parsed after counting, once each. The result is no larger than the calendar.
-        """
-        counts = self.stored.groupingSets([["tickr"], ["date"]], "tickr", "date").count()
-        readable = counts.where(F.col("date").isNull() | is_iso_date("date"))
-        return dict(readable.groupBy(F.col("date").try_cast("date")).max("count").collect())
+        return rows > max_group_rows(self.stored, sum(self.census.rows_by_date.values()))

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from ballast.operators import frames, loads
 from ballast.operators.calendar import is_session
-from ballast.operators.skew import top_n
+from ballast.operators.ranking import top_n
 from ballast.plans.warehouse import Warehouse
 from ballast.session import materialise
 from ballast.sources.inputs import Inputs

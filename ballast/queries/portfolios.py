@@ -105,9 +105,9 @@ def max_sharpe_walk_forward(spark: SparkSession, folder: str) -> DataFrame:
     return evaluation.weighted_against_equal(weights, returns)
 
 
-def daily_rebalance_backtest(spark: SparkSession, folder: str) -> DataFrame:
+def daily_rebalance_backtest(spark: SparkSession, folder: str, reinvest: bool = True) -> DataFrame:
     """Each account's trades, cash and value per day, had it been rebalanced every session."""
-    return replay.backtest(Inputs(spark, folder))
+    return replay.backtest(Inputs(spark, folder), reinvest=reinvest)
 
 
 def _picks_and_closes(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame]:

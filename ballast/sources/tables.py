@@ -8,7 +8,7 @@ A table takes one writer at a time and any number of readers.
 
 import json
 import uuid
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -16,8 +16,10 @@ from pyspark.sql.types import StructType
 
 PARTITION = "part"
 WHOLE = "all"
+MERGE_AT = 16
 
 Folders = dict[str, list[str]]
+Transform = Callable[[DataFrame], DataFrame]
 
 
 class Table:
@@ -31,6 +33,7 @@ class Table:
         self.schema = StructType.fromDDL(schema)
         self.partition_by = partition_by
         self._files = _Folder(spark, self.path)
+        self._version = max(map(int, self._files.names("versions")), default=0)
 
     def partitions(self) -> list[str]:
         """The partitions that have been published, as text, including those without rows."""
@@ -38,8 +41,8 @@ class Table:
 
     def folders(self, partitions: Iterable | None = None) -> Folders:
         """The folders that now make up each of the given partitions, or of all."""
-        versions = self._files.names("versions")
-        folders = json.loads(self._files.read(f"versions/{versions[-1]}")) if versions else {}
+        version = self._latest_version()
+        folders = json.loads(self._files.read(f"versions/{version}")) if version else {}
         wanted = folders.keys() if partitions is None else folders.keys() & map(str, partitions)
         return {name: folders[name] for name in wanted}
 
@@ -67,15 +70,27 @@ class Table:
             raise ValueError(f"rows fall outside the partitions to replace: {sorted(strays)}")
         self._publish(self.folders() | emptied | written)
 
-    def append(self, rows: DataFrame, label: str) -> list[str]:
-        """Add `rows`, unless rows with this label are there already; name their partitions."""
-        folders = self.folders()
-        prefix = f"data/{label}."
-        done = [name for name in folders if any(f.startswith(prefix) for f in folders[name])]
+    def append(
+        self, rows: DataFrame, label: str, settle: Transform = lambda rows: rows
+    ) -> list[str]:
+        """Add `rows` and name their partitions. Repeating the latest `label` adds nothing.
+
+        So that small appends do not pile up, every `MERGE_AT` folders of a partition that have
+        been merged equally often are first merged once more, passing through `settle`.
+        """
+        done = [
+            partition
+            for partition, names in self.folders().items()
+            if any(name.startswith(f"data/0.{label}.") for name in names)
+        ]
         if done:
             return sorted(done)
-        written = self._write(rows, label, regroup=False)
-        self._publish(folders | {name: folders.get(name, []) + written[name] for name in written})
+        level = 0
+        while crowded := self._crowded(level):
+            level += 1
+            self._swap(crowded, self._write(settle(self.scan(crowded)), f"{level}.merged"))
+        written = self._write(rows, f"0.{label}", regroup=False)
+        self._swap({}, written)
         return sorted(written)
 
     def unused_folders(self) -> list[str]:
@@ -100,21 +115,42 @@ class Table:
             for name in self._files.names(folder)
         }
 
+    def _crowded(self, level: int) -> Folders:
+        peers = {
+            partition: [name for name in names if name.startswith(f"data/{level}.")]
+            for partition, names in self.folders().items()
+        }
+        return {partition: names for partition, names in peers.items() if len(names) >= MERGE_AT}
+
+    def _swap(self, old: Folders, new: Folders) -> None:
+        folders = self.folders()
+        for partition in old.keys() | new.keys():
+            kept = set(folders.get(partition, [])) - set(old.get(partition, []))
+            folders[partition] = [*sorted(kept), *new.get(partition, [])]
+        self._publish(folders)
+
     def _publish(self, folders: Folders) -> None:
-        versions = self._files.names("versions")
-        number = int(versions[-1].removesuffix(".json")) + 1 if versions else 1
-        self._files.create("versions", f"{number:010d}.json", json.dumps(folders))
+        self._files.create("versions", str(self._latest_version() + 1), json.dumps(folders))
+
+    def _latest_version(self) -> int:
+        while self._files.exists(f"versions/{self._version + 1}"):
+            self._version += 1
+        return self._version
 
 
 class _Folder:
     """Small files under one root, on whichever file system the Spark session can reach."""
 
     def __init__(self, spark: SparkSession, root: str) -> None:
-        self._path = lambda name: spark._jvm.org.apache.hadoop.fs.Path(f"{root}/{name}")
+        path_class = spark._jvm.org.apache.hadoop.fs.Path
+        self._path = lambda name: path_class(f"{root}/{name}")
         self._system = self._path("").getFileSystem(spark._jsc.hadoopConfiguration())
 
+    def exists(self, name: str) -> bool:
+        return self._system.exists(self._path(name))
+
     def names(self, folder: str) -> list[str]:
-        if not self._system.exists(self._path(folder)):
+        if not self.exists(folder):
             return []
         names = (entry.getPath().getName() for entry in self._system.listStatus(self._path(folder)))
         return sorted(name for name in names if not name.startswith(("_", ".")))

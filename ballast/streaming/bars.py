@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from ballast.operators import frames
 from ballast.operators.momentum import trailing_scores
-from ballast.operators.skew import top_n
+from ballast.operators.ranking import top_n
 from ballast.plans.warehouse import REJECTED_BARS
 from ballast.strategy import DEFAULT, Strategy
 from ballast.streaming.job import KeyedTable, StreamJob

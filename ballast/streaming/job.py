@@ -1,23 +1,22 @@
 """What the streaming jobs share: how they run, and the tables they upsert into."""
 
 from abc import ABC, abstractmethod
-from collections.abc import Callable, Iterable, Sequence
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from ballast.operators.skew import Order, first_per_key, lookup
+from ballast.operators.ranking import Order, first_per_key
+from ballast.operators.skew import lookup
 from ballast.session import scratch_folder
-from ballast.sources.tables import Table
-
-MAX_FRAGMENTS = 16
+from ballast.sources.tables import Table, Transform
 
 
 class KeyedTable:
     """A table with one row per key: of all rows ever upserted, the first in the order `prefer`.
 
-    An upsert writes only the batch, and reading settles rivals. A partition is rewritten once it
-    consists of `MAX_FRAGMENTS` writes; `retain` may then discard rows that no longer matter.
+    An upsert writes only the batch, and reading settles rivals. Whenever the table merges earlier
+    writes the losers go for good, and `retain` may discard other rows that no longer matter.
     """
 
     def __init__(
@@ -25,7 +24,7 @@ class KeyedTable:
         table: Table,
         keys: Sequence[str],
         prefer: Order,
-        retain: Callable[[DataFrame], DataFrame] = lambda rows: rows,
+        retain: Transform = lambda rows: rows,
     ) -> None:
         self.table = table
         self.keys = keys
@@ -34,24 +33,23 @@ class KeyedTable:
 
     def upsert(self, rows: DataFrame, batch_id: int) -> None:
         """Offer `rows`; each takes its key's place if it is preferred to the row there."""
-        self.table.append(first_per_key(rows, self.keys, self.prefer), f"batch-{batch_id}")
-        folders = self.table.folders()
-        crowded = [partition for partition in folders if len(folders[partition]) >= MAX_FRAGMENTS]
-        if crowded:
-            self.table.replace_partitions(self.retain(self.read(crowded)), crowded)
+        self.table.append(
+            self._winners(rows), f"batch-{batch_id}", lambda old: self.retain(self._winners(old))
+        )
 
-    def read(
-        self, partitions: Iterable | None = None, matching: DataFrame | None = None
-    ) -> DataFrame:
+    def read(self, matching: DataFrame | None = None) -> DataFrame:
         """The current rows, optionally only those that match `matching` on its key columns."""
-        folders = self.table.folders(partitions)
-        rows, rivals = self.table.scan(folders), any(len(names) > 1 for names in folders.values())
+        folders = self.table.folders()
+        rows = self.table.scan(folders)
         if matching is not None:
             rows = lookup(rows, matching.distinct(), matching.columns, "left_semi")
-        if rivals:
-            rows = first_per_key(rows, self.keys, self.prefer)
+        if any(len(writes) > 1 for writes in folders.values()):
+            rows = self._winners(rows)
         return rows.select(*self.table.schema.names)
 
+    def _winners(self, rows: DataFrame) -> DataFrame:
+        return first_per_key(rows, self.keys, self.prefer)
+
 
 class StreamJob(ABC):
     """A job whose tables and checkpoint live in `folder`, or in a new part of the shared folder."""

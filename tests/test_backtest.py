@@ -4,19 +4,28 @@ import datetime as dt
 
 import numpy as np
 import pandas as pd
+import pyarrow.compute as pc
+import pyarrow.parquet as pq
 import pytest
 
 from ballast.functions.shares import whole_shares
 from ballast.functions.weights import max_sharpe
 from ballast.queries.portfolios import daily_rebalance_backtest
+from ballast.sources.inputs import SCHEMAS
 from tests import by_hand
 from tests.awkward import QUOTED
-from tests.support import pandas_of
+from tests.support import assert_same, pandas_of, write_tables
+
+
+@pytest.fixture(scope="module", params=[True, False], ids=["reinvesting", "fixed budget"])
+def reinvest(request) -> bool:
+    return request.param
 
 
 @pytest.fixture(scope="module")
-def result(spark, awkward) -> pd.DataFrame:
-    return pandas_of(daily_rebalance_backtest(spark, awkward)).sort_values(["account_id", "date"])
+def result(spark, awkward, reinvest) -> pd.DataFrame:
+    days = pandas_of(daily_rebalance_backtest(spark, awkward, reinvest))
+    return days.sort_values(["account_id", "date"])
 
 
 @pytest.fixture(scope="module")
@@ -28,14 +37,15 @@ def views(awkward) -> dict[dt.date, by_hand.Market]:
     }
 
 
-def target(view: by_hand.Market, universe: int, size: int, budget: float) -> pd.Series | None:
-    picks = view.picks(universe, size)
+def target(
+    view: by_hand.Market, picks: list[str], prices: pd.Series, budget: float
+) -> pd.Series | None:
     if not picks or not (model := view.model(picks)):
         return None
     weights = max_sharpe(model[0][None] - 0.02, model[1][None], np.ones(1))
     weights = weights.round(5) * (weights >= 1e-4)
-    prices = view.prices[picks].to_numpy()[None]
-    return pd.Series(whole_shares(weights, prices, np.array([budget]))[0], picks)
+    shares = whole_shares(weights, prices[picks].to_numpy()[None], np.array([budget]))
+    return pd.Series(shares[0], picks)
 
 
 def test_every_investable_account_has_every_session(result):
@@ -54,12 +64,14 @@ def test_every_investable_account_has_every_session(result):
     ],
 )
 def test_holdings_and_cash_are_carried_forward(
-    awkward, result, views, account, universe, size, budget
+    awkward, reinvest, result, views, account, universe, size, budget
 ):
     closes = by_hand.grid(by_hand.history(awkward), "max").ffill()
     held, cash, expected = pd.Series(dtype=float), budget, []
     for date, view in views.items():
-        wanted = target(view, universe, size, budget)
+        own_means = closes.loc[date], cash + (held * closes.loc[date]).sum()
+        prices, amount = own_means if reinvest else (view.prices, budget)
+        wanted = target(view, view.picks(universe, size), prices, amount)
         before, held = held, held if wanted is None else wanted
         flows = (held.sub(before, fill_value=0) * closes.loc[date]).dropna()
         buys, sells, worth = flows[flows > 0], -flows[flows < 0], (held * closes.loc[date]).sum()
@@ -69,3 +81,14 @@ def test_holdings_and_cash_are_carried_forward(
 
     found = result[result.account_id == account].drop(columns=["account_id", "date"])
     np.testing.assert_allclose(found.to_numpy(float), expected, atol=1e-6)
+
+
+def test_reinvesting_accounts_never_borrow_and_never_see_the_future(spark, data_root, tmp_path):
+    folder = data_root / "sf0.001"
+    whole = daily_rebalance_backtest(spark, str(folder)).toArrow()
+    assert min(whole["cash"].to_pylist()) > -1e-6
+
+    tables = {name: pq.read_table(folder / f"{name}.parquet").to_pylist() for name in SCHEMAS}
+    tables["quotes_history"] = [row for row in tables["quotes_history"] if row["date"] < "2024"]
+    last_year = daily_rebalance_backtest(spark, write_tables(tmp_path, **tables))
+    assert_same(last_year, whole.filter(pc.year(whole["date"]).to_numpy() < 2024))

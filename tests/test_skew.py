@@ -4,7 +4,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from ballast.operators import skew, touches
+from ballast.operators import ranking, skew, touches
 from ballast.queries import streams_sql
 from ballast.sources.inputs import Inputs
 from tests.support import AS_IF_HUGE, assert_same, pandas_of, rows_of, run_sql, settings
@@ -36,19 +36,19 @@ def test_sliced_running_sums_equal_windowed_ones(rows):
     sums = {"so_far": F.col("value"), "n": F.lit(1)}, {"total": F.col("value")}
     order = [F.desc("value"), "id"]
     assert_same(
-        *(skew.running_sums(rows, ["key"], order, *sums, split=split) for split in (True, False))
+        *(ranking.running_sums(rows, ["key"], order, *sums, split=split) for split in (True, False))
     )
 
 
 @pytest.mark.parametrize("split", [True, False])
 def test_ties_share_their_mean_rank(rows, split):
     expected = pandas_of(rows).set_index("id").groupby("key").value.rank()
-    ranked = pandas_of(skew.mean_ranks(rows, ["key"], "value", split=split)).set_index("id")
+    ranked = pandas_of(ranking.mean_ranks(rows, ["key"], "value", split=split)).set_index("id")
     assert ranked.value.to_dict() == expected.to_dict()
 
 
 def test_copies_are_numbered_without_gaps_and_by_many_tasks(rows):
-    numbered = skew.sorted_and_numbered(rows.drop("id"), ["key", "value"], "n")
+    numbered = ranking.sorted_and_numbered(rows.drop("id"), ["key", "value"], "n")
     result = pandas_of(numbered.withColumn("task", F.spark_partition_id()))
     np.testing.assert_array_equal(result.n, np.arange(1, 6001))
     assert list(zip(result.key, result.value)) == rows_of(rows, "key", "value")
@@ -56,7 +56,7 @@ def test_copies_are_numbered_without_gaps_and_by_many_tasks(rows):
 
 
 def test_a_long_top_list_is_cut_from_slices(rows):
-    top = skew.top_n(rows, ["key"], ["id"], 2500)
+    top = ranking.top_n(rows, ["key"], ["id"], 2500)
     assert rows_of(top.where("key = 0"), "id", "rank") == [(i, i + 1) for i in range(2500)]
 
 

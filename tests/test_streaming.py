@@ -8,8 +8,8 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from ballast.queries import streams, streams_sql
+from ballast.sources import tables
 from ballast.sources.inputs import SCHEMAS, Inputs
-from ballast.streaming import job
 from ballast.streaming.bars import QuoteIngest
 from ballast.streaming.orders import OrderFills
 from tests.support import assert_same, interrupted_at, rows_of, run_sql
@@ -44,12 +44,13 @@ def deliver(source: str, folder: Path, part: int, parts: int) -> str:
 def test_late_input_and_crashes_do_not_change_the_result(
     spark, awkward, tmp_path, monkeypatch, name
 ):
-    monkeypatch.setattr(job, "MAX_FRAGMENTS", 3)
+    monkeypatch.setattr(tables, "MERGE_AT", 3)
     query, statement = getattr(streams, name), getattr(streams_sql, name.upper())
     for part in range(4):
         folder = deliver(awkward, tmp_path / "in", part, 4)
-        if 1 <= part <= PUBLISHES[name]:
-            with interrupted_at(part), pytest.raises(StreamingQueryException, match="Interrupted"):
+        if part < 3:
+            step = min(part + 1, PUBLISHES[name])
+            with interrupted_at(step), pytest.raises(StreamingQueryException, match="Interrupted"):
                 query(spark, folder, str(tmp_path / "out"))
         assert_same(query(spark, folder, str(tmp_path / "out")), run_sql(folder, statement))
 

@@ -8,6 +8,7 @@ from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from ballast import session
+from ballast.sources import tables
 from ballast.sources.tables import Table
 from tests.support import frame, rows_of
 
@@ -65,6 +66,18 @@ def test_appending_under_the_same_label_adds_rows_once(table, items):
     assert rows_of(table.read([3])) == [(3, "batch-1"), (3, "batch-10"), (3, "c")]
 
 
+def test_small_appends_are_merged_in_tiers_without_loss(spark, tmp_path, items, monkeypatch):
+    monkeypatch.setattr(tables, "MERGE_AT", 2)
+    log = Table(spark, tmp_path, SCHEMA, F.col("shelf"))
+    batches = [[(1, str(number)), (10 + number, "alone")] for number in range(9)]
+    for number, rows in enumerate(batches):
+        for _ in range(2):
+            log.append(items(*rows), f"batch-{number}")
+    reopened = Table(spark, tmp_path, SCHEMA)
+    assert rows_of(reopened.read()) == sorted(row for rows in batches for row in rows)
+    assert len(reopened.folders()["1"]) == 2
+
+
 def test_only_fully_replaced_writes_are_listed_as_unused(table, items):
     (first_write,) = Path(table.path, "data").iterdir()
     table.replace_partitions(items(), [1, 2])

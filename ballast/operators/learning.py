@@ -1,6 +1,5 @@
 """Models learnt from the whole market. Only their parameters ever leave the executors."""
 
-import datetime as dt
 from collections.abc import Iterator
 
 import numpy as np
@@ -9,13 +8,14 @@ from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.ml.stat import Summarizer
-from pyspark.sql import Column, DataFrame, Row, Window
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from ballast.functions.arrays import array_sum, as_lists, as_numpy
 from ballast.functions.cleaning import is_finite
 from ballast.functions.clock import day_literal
 from ballast.operators import broker
+from ballast.operators.quotes import prices_on
 from ballast.operators.skew import lookup
 from ballast.session import materialise
 
@@ -118,18 +118,18 @@ def fill_probabilities(orders: DataFrame, prices: DataFrame, scored_days: int =
     finished = (
         orders.where((F.col("order_type") == "limit") & F.col("status").isin(*FINAL_STATUSES))
         .withColumnRenamed("symbol", "ticker")
-        .withColumn("date", F.col("submitted_at").cast("date"))
+        .withColumn("date", F.date_sub(F.col("submitted_at").cast("date"), 1))
     )
+    eves = [day for (day,) in finished.select("date").distinct().collect()]
     samples = materialise(
-        lookup(finished, _prices_before(finished, prices), ["ticker", "date"], "left").select(
+        lookup(finished, prices_on(prices, eves), ["ticker", "date"], "left").select(
             "order_id",
             "date",
             (F.col("status") == "filled").cast("double").alias("label"),
             array_to_vector(_order_features()).alias("features"),
         )
     )
-    last_day = samples.agg(F.max("date")).first()[0]
-    is_recent = F.col("date") > day_literal(last_day and last_day - dt.timedelta(days=scored_days))
+    is_recent = F.col("date") > F.date_sub(day_literal(max(eves, default=None)), scored_days)
     past, recent = samples.where(~is_recent), samples.where(is_recent)
 
     seen, filled = past.agg(F.count("*"), F.count_if(F.col("label") == 1)).first()
@@ -187,20 +187,6 @@ def _least_squares(mean: np.ndarray, cov: np.ndarray) -> list[float] | None:
     return [float(mean[2] - mean[:2] @ slopes), *slopes]
 
 
-def _prices_before(days: DataFrame, prices: DataFrame) -> DataFrame:
-    """For each distinct `ticker` and `date` in `days`, its last `price` on an earlier date."""
-    by_date = Window.partitionBy("ticker").orderBy("date")
-    earlier = by_date.rowsBetween(Window.unboundedPreceding, -1)
-    return (
-        prices.unionByName(days.select("ticker", "date"), allowMissingColumns=True)
-        .groupBy("ticker", "date")
-        .agg(F.max("price").alias("price"), F.bool_or(F.col("price").isNull()).alias("asked"))
-        .withColumn("price", F.last("price", ignorenulls=True).over(earlier))
-        .where("asked")
-        .drop("asked")
-    )
-
-
 def _order_features() -> Column:
     """What is known at submission. Generosity saturates, so that a stale close cannot dominate."""
     generosity = broker.direction() * (F.col("limit_price") / F.col("price") - 1)

@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ballast.functions.cleaning import is_iso_date, is_price, nan_to_null, price_or_null
-from ballast.functions.clock import day_literal
+from ballast.functions.clock import day_literal, is_one_of
 from ballast.operators.ranking import sorted_and_numbered
 from ballast.operators.skew import lookup
 
@@ -82,6 +82,19 @@ def last_prices(prices: DataFrame) -> DataFrame:
     )
 
 
+def prices_on(prices: DataFrame, days: Sequence[dt.date]) -> DataFrame:
+    """Each ticker's last known `price` on each of `days`, from its first price on."""
+    first, last = (day_literal(end(days, default=None)) for end in (min, max))
+    replaced_on = F.lead("date").over(Window.partitionBy("ticker").orderBy("date"))
+    return (
+        prices.withColumn("since", F.greatest("date", first))
+        .withColumn("until", F.least(F.date_sub(replaced_on, 1), last))
+        .where(F.col("since") <= F.col("until"))
+        .select("ticker", F.explode(F.sequence("since", "until")).alias("date"), "price")
+        .where(is_one_of(F.col("date"), days))
+    )
+
+
 def ticker_returns(prices: DataFrame) -> DataFrame:
     """Add `ret`, the change since the ticker's previous price; its first row has none and goes."""
     previous = F.lag("price").over(Window.partitionBy("ticker").orderBy("date"))

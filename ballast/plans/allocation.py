@@ -2,6 +2,7 @@
 
 import datetime as dt
 from collections.abc import Sequence
+from functools import cached_property
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -41,7 +42,7 @@ class Allocator:
 
     def prices(self) -> DataFrame:
         """The `price` per `ticker` at which shares are counted."""
-        return quotes.last_prices(self.history.closes()).drop("price_date")
+        return self._tickers.where("price IS NOT NULL").select("ticker", "price")
 
     def universe_picks(self) -> DataFrame:
         """Every universe's picks at the default portfolio size."""
@@ -61,7 +62,8 @@ class Allocator:
     def equally_weighted(self, accounts: DataFrame) -> DataFrame:
         """One row per investable account, with those of its picks that have a price."""
         investable = investable_accounts(accounts, self.strategy)
-        portfolios = picks.account_portfolios(self.scores(), self.members, investable)
+        scores = self._tickers.where("as_of IS NOT NULL").select("ticker", "as_of", "momentum")
+        portfolios = picks.account_portfolios(scores, self.members, investable)
         weighted = optimiser.equal_weights(portfolios, self.prices())
         return optimiser.for_accounts(weighted, investable)
 
@@ -89,6 +91,12 @@ class Allocator:
         )
         return optimiser.optimal_weights(models, strategy)
 
+    @cached_property
+    def _tickers(self) -> DataFrame:
+        """Scores and last prices, kept so that the history is read once for all who need them."""
+        prices = quotes.last_prices(self.history.closes())
+        return materialise(self.scores().join(prices, "ticker", "full"))
+
     def _models(self, portfolios: DataFrame) -> DataFrame:
         closes = self.history.closes()
         return estimates.risk_models(portfolios, closes, self._batches(dates=1), self.strategy)

@@ -34,7 +34,7 @@ class Rebalancer:
 
         Returns every ticker that an account holds or has picked, even if it needs no order.
         """
-        targets = self._settled(self.allocator.targets(self.inputs["accounts"]))
+        targets = materialise(self._dated(self.allocator.targets(self.inputs["accounts"])))
         trades = orders.trades_to_target(targets, self.inputs["positions"])
         lines = materialise(orders.as_tickets(self._numbered(trades)))
         warehouse["skipped_accounts"].replace_partitions(self._skipped(targets), self._partitions)
@@ -44,7 +44,7 @@ class Rebalancer:
     def equal_weight_trades(self) -> DataFrame:
         """The trades to equal amounts of each pick: the baseline that needs no optimiser."""
         weighted = self.allocator.equally_weighted(self.inputs["accounts"])
-        targets = self._settled(optimiser.floored_shares(weighted))
+        targets = self._dated(optimiser.floored_shares(weighted))
         return orders.trades_to_target(targets, self.inputs["positions"]).where("qty > 0")
 
     def publish_equal_weight(self, warehouse: Warehouse) -> DataFrame:
@@ -83,10 +83,9 @@ class Rebalancer:
     def _orders(self) -> DataFrame:
         return broker.current_orders(self.inputs["order_log"])
 
-    def _settled(self, targets: DataFrame) -> DataFrame:
-        """The targets, dated and computed once, so that everything published agrees on them."""
+    def _dated(self, targets: DataFrame) -> DataFrame:
         as_of = day_literal(self.day).alias("as_of")
-        return materialise(targets.select("account_id", as_of, "status", "tickers", "shares"))
+        return targets.select("account_id", as_of, "status", "tickers", "shares")
 
     def _numbered(self, trades: DataFrame) -> DataFrame:
         return orders.in_sending_order(trades, split=self._has_huge_account)

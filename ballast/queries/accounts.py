@@ -56,7 +56,8 @@ def allocation_drift(spark: SparkSession, folder: str) -> DataFrame:
     inputs = Inputs(spark, folder)
     allocator = Allocator.of(inputs)
     targets = allocator.optimised(inputs["accounts"]).where(F.col("status") == "ok")
-    values = valuation.valued(broker.holdings(inputs["positions"]), allocator.prices())
+    prices = quotes.last_prices(allocator.history.closes())
+    values = valuation.valued(broker.holdings(inputs["positions"]), prices)
     return valuation.drift(values, optimiser.per_ticker(targets))
 
 

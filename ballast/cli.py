@@ -7,6 +7,7 @@ import inspect
 import logging
 from collections.abc import Sequence
 
+from ballast.operators.broker import BlockedAccountError
 from ballast.plans.daily import run_day
 from ballast.plans.replay import backfill_allocations
 from ballast.plans.warehouse import TABLES, Warehouse
@@ -21,7 +22,10 @@ def main(argv: Sequence[str] | None = None) -> None:
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("ballast").setLevel(logging.INFO)
     options = _parser().parse_args(argv)
-    options.run(options)
+    try:
+        options.run(options)
+    except BlockedAccountError as error:
+        raise SystemExit(f"ballast: {error}") from None
 
 
 def _daily(options: argparse.Namespace) -> None:
@@ -63,8 +67,8 @@ def _show(options: argparse.Namespace) -> None:
 
 def _list(_: argparse.Namespace) -> None:
     """List the named queries."""
-    for name, query in QUERIES.items():
-        print(f"{name:27}{inspect.getdoc(query).splitlines()[0]}")
+    summaries = (f"{name:27}{query.__doc__.splitlines()[0]}" for name, query in QUERIES.items())
+    print("\n".join(summaries))
 
 
 def _open(options: argparse.Namespace) -> tuple[Inputs, Warehouse]:
@@ -73,7 +77,10 @@ def _open(options: argparse.Namespace) -> tuple[Inputs, Warehouse]:
 
 
 def _strategy(options: argparse.Namespace) -> Strategy:
-    return Strategy(*(getattr(options, field.name) for field in dataclasses.fields(Strategy)))
+    try:
+        return Strategy(*(getattr(options, field.name) for field in dataclasses.fields(Strategy)))
+    except ValueError as error:
+        raise SystemExit(f"ballast: {error}") from None
 
 
 def _parser() -> argparse.ArgumentParser:

@@ -16,7 +16,13 @@ PRUNING_LOSS = 2e-5
 MERGING_LOSS = 0.5e-5
 LAST_CENT_LOSS = 2.2e-5
 
+# Share of the budget by which a purchase that fits exactly may overshoot in floating point.
 FLOAT_SLACK = 1e-13
+
+# The most shares that a position can record. Beyond it, one absurd budget would overflow the job.
+MAX_SHARES = 10**15 - 1
+
+# A search that would hold more numbers than this is done in two halves.
 MAX_CELLS = 4_000_000
 
 
@@ -44,7 +50,8 @@ def _search(targets: np.ndarray, prices: np.ndarray, budgets: np.ndarray) -> np.
     """Branch and bound, one ticker at a time for all portfolios together."""
     count, size = prices.shape
     cash = budgets * (1 + FLOAT_SLACK)
-    most = np.minimum(np.ceil(targets / prices), np.floor(cash[:, None] / prices))
+    affordable = np.minimum(np.floor(cash[:, None] / prices), MAX_SHARES)
+    most = np.minimum(np.ceil(targets / prices), affordable)
     targets = np.minimum(targets, most * prices)
     best, best_worth = np.zeros_like(prices), np.full(count, -np.inf)
     live = _Partials(np.arange(count), cash, np.zeros(count), np.zeros((count, 0)))
@@ -61,6 +68,8 @@ def _search(targets: np.ndarray, prices: np.ndarray, budgets: np.ndarray) -> np.
         best[live.owner[wins]] = np.hstack([live.shares[wins], rest[wins]])
 
         hopeful = _share(live.on_target + bound, budget) > best_worth[live.owner] + PRUNING_LOSS
+        # Once only very cheap shares remain, the greedy answer is close enough as it is.
+        hopeful &= prices[:, ticker:].sum(axis=1)[live.owner] > PRUNING_LOSS * budget
         live = _undominated(live.take(hopeful), budgets, MERGING_LOSS / size)
         if ticker == size - 1 or not len(live.owner):
             break

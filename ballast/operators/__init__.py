@@ -1 +1,4 @@
-"""Functions from DataFrames to a DataFrame. None reads the clock or changes a stored table."""
+"""Functions from DataFrames to a DataFrame.
+
+None reads the clock or changes a stored table, but some run a count or a checkpoint when called.
+"""

@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ballast.functions.arrays import dot, per_portfolio
-from ballast.functions.shares import whole_shares
+from ballast.functions.shares import MAX_SHARES, whole_shares
 from ballast.functions.weights import least_volatile, max_sharpe, risk_matrix, variance
 from ballast.operators.picks import PORTFOLIO
 from ballast.operators.skew import lookup, spread
@@ -102,7 +102,8 @@ def closest_shares(budgeted: DataFrame, keys: Sequence[str] = ("account_id",)) -
 def floored_shares(budgeted: DataFrame) -> DataFrame:
     """Add as `shares` what an equal part of `budget` buys of each ticker, less any fraction."""
     part = F.col("budget") / F.size("tickers")
-    return budgeted.withColumn("shares", F.transform("prices", lambda price: F.floor(part / price)))
+    shares = F.transform("prices", lambda price: F.floor(F.least(part / price, F.lit(MAX_SHARES))))
+    return budgeted.withColumn("shares", shares)
 
 
 def per_ticker(portfolios: DataFrame) -> DataFrame:

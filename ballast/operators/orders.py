@@ -15,6 +15,14 @@ from ballast.operators.skew import lookup
 
 HOLDING = ["account_id", "ticker"]
 
+# The order types, and the prices that each must state.
+ORDER_PRICES = {
+    "market": set(),
+    "limit": {"limit_price"},
+    "stop": {"stop_price"},
+    "stop_limit": {"stop_price", "limit_price"},
+}
+
 # Floating-point noise in a running cost that does not count as overspending.
 FUNDS_TOLERANCE = 0.00005
 
@@ -58,18 +66,13 @@ def in_sending_order(trades: DataFrame, *, split: bool, **running: Column) -> Da
 
 
 def as_tickets(
-    orders: DataFrame,
-    order_type: str = "market",
-    time_in_force: str = "gtc",
-    limit_price: Column | None = None,
+    orders: DataFrame, order_type: str = "market", time_in_force: str = "gtc", **prices: Column
 ) -> DataFrame:
-    """Add the instructions for the broker. Limit orders, and only they, take a limit price."""
-    if (order_type == "limit") != (limit_price is not None):
-        raise ValueError("a limit price goes with the order type 'limit', and with no other")
+    """Add the instructions for the broker, with exactly the `prices` that the order type takes."""
+    if ORDER_PRICES.get(order_type) != prices.keys():
+        raise ValueError(f"there is no {order_type!r} order with the prices {sorted(prices)}")
     terms = {"order_type": F.lit(order_type), "time_in_force": F.lit(time_in_force)}
-    if limit_price is not None:
-        terms["limit_price"] = limit_price
-    return orders.withColumns(terms)
+    return orders.withColumns(terms | prices)
 
 
 def less_working(proposed: DataFrame, orders: DataFrame) -> DataFrame:

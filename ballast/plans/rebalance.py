@@ -62,7 +62,7 @@ class Rebalancer:
         remaining = orders.less_working(proposed, self._orders())
         priced = self._numbered(lookup(remaining, self.allocator.prices(), ["ticker"]))
         table = warehouse["limit_tickets"]
-        table.replace(orders.as_tickets(priced, "limit", "opg", F.col("price")))
+        table.replace(orders.as_tickets(priced, "limit", "opg", limit_price=F.col("price")))
         return table.read()
 
     def screen(self, proposed: DataFrame) -> DataFrame:

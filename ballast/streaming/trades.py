@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from ballast.functions.clock import MINUTE, period_number
 from ballast.operators import broker, ticks
 from ballast.operators.skew import lookup
+from ballast.session import materialise
 from ballast.streaming.job import KeyedTable, StreamJob
 
 TICKS = "tick_id bigint, ticker string, ts timestamp_ntz, price double, shares bigint"
@@ -50,7 +51,7 @@ class AccountValues(StreamJob):
         self, spark: SparkSession, positions: DataFrame, folder: str | None = None
     ) -> None:
         super().__init__(spark, folder)
-        self.holdings = broker.holdings(positions)
+        self.holdings = materialise(broker.holdings(positions))
         self.marks = KeyedTable(
             self._table("marks", TICKS), ["ticker"], [*map(F.desc, ticks.TRADE_ORDER)]
         )

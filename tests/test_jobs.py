@@ -187,6 +187,16 @@ def test_a_rebalance_publishes_the_orders_that_reach_the_targets(spark, market,
     assert_tickets_are(warehouse, lines, day("2024-06-28"))
 
 
+@pytest.mark.parametrize("query", [trading.rebalance_orders, trading.equal_weight_rebalance])
+def test_one_absurd_budget_does_not_stop_the_other_accounts(spark, awkward, tmp_path, query):
+    absurd = variant(
+        tmp_path,
+        accounts=[*made_up.accounts(), (50, 1, 0.0, False, 100, 1e300)],
+        positions=[*made_up.positions(), (50, "AAA", "-5", "1")],
+    )
+    assert_same(query(spark, absurd).where("account_id != 50"), query(spark, awkward))
+
+
 def test_every_account_left_out_has_a_reason(spark, awkward):
     assert dict(rows_of(trading.skipped_accounts(spark, awkward), "account_id", "reason")) == {
         **dict.fromkeys([5, 8, 10], "allocation_failed"),

@@ -140,6 +140,12 @@ def test_share_counts_are_closest_from_pennies_to_more_than_the_budget(size):
         by_hand.assert_closest_shares(*case)
 
 
+def test_nearly_free_shares_are_not_tried_one_by_one():
+    weights, prices = np.array([[0.4, 0.3, 0.3]]), np.array([[45, 2e-12, 1e-12]])
+    found = whole_shares(weights, prices, np.array([100.0]))
+    assert found[0, 0] == 1 and found[0, 1:] @ [2e-12, 1e-12] == pytest.approx(55)
+
+
 def test_a_search_that_outgrows_memory_is_halved_with_the_same_result(monkeypatch):
     random = np.random.default_rng(0)
     problems = random.dirichlet(np.ones(8), 50), random.uniform(5, 900, (50, 8)), np.full(50, 1e4)

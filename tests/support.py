@@ -1,7 +1,8 @@
 """Helpers for building input tables and comparing results."""
 
 import datetime as dt
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
+from concurrent.futures import Future, ThreadPoolExecutor
 from contextlib import contextmanager
 from itertools import count
 from pathlib import Path
@@ -44,6 +45,12 @@ def settings(spark: SparkSession, changes: dict[str, str]) -> Iterator[None]:
                 spark.conf.set(key, value)
 
 
+def side_by_side(action: Callable[[str], object], names: Iterable[str]) -> dict[str, Future]:
+    """Finish `action` for every name. Small Spark jobs mostly wait, so several run at a time."""
+    with ThreadPoolExecutor(max_workers=4) as pool:
+        return {name: pool.submit(action, name) for name in names}
+
+
 class Interrupted(Exception):
     """Stands for a crash."""
 

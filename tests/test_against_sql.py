@@ -1,11 +1,12 @@
 """Every query that has an SQL statement returns exactly what that statement does."""
 
+from concurrent.futures import Future
 from importlib import import_module
 
 import pytest
 
 from ballast.queries.catalog import QUERIES
-from tests.support import AS_IF_HUGE, assert_same, run_sql, settings
+from tests.support import AS_IF_HUGE, assert_same, run_sql, settings, side_by_side
 
 STATEMENTS = {
     name: statement
@@ -23,25 +24,49 @@ WITH_A_PATH_FOR_HOT_GROUPS = [
     "momentum_rank_correlation",
     "equal_weight_rebalance",
     "pretrade_checks",
+    "expected_returns",
+    "holdings_value_at_risk",
     "order_fill_rates",
     "realized_profit_fifo",
 ]
 
 
+def outcomes(request, spark, folder: str) -> dict[str, Future]:
+    """The results of the queries named by the selected tests that use the requesting fixture."""
+    tests = (item for item in request.session.items if request.fixturename in item.fixturenames)
+    names = sorted({test.callspec.params["name"] for test in tests})
+    return side_by_side(lambda name: QUERIES[name](spark, folder).toArrow(), names)
+
+
+@pytest.fixture(scope="module")
+def results(request, spark, market):
+    return outcomes(request, spark, market)
+
+
+@pytest.fixture(scope="module")
+def results_if_huge(request, spark, awkward):
+    with settings(spark, AS_IF_HUGE):
+        return outcomes(request, spark, awkward)
+
+
+@pytest.fixture(scope="module")
+def results_if_empty(request, spark, empty):
+    return outcomes(request, spark, empty)
+
+
 @pytest.mark.parametrize("name", STATEMENTS)
-def test_query_matches_its_statement(spark, market, name):
+def test_query_matches_its_statement(results, market, name):
     expected = run_sql(market, STATEMENTS[name])
     assert expected.num_rows > 0
-    assert_same(QUERIES[name](spark, market), expected)
+    assert_same(results[name].result(), expected)
 
 
 @pytest.mark.parametrize("name", WITH_A_PATH_FOR_HOT_GROUPS)
-def test_splitting_groups_over_tasks_changes_nothing(spark, awkward, name):
-    with settings(spark, AS_IF_HUGE):
-        assert_same(QUERIES[name](spark, awkward), run_sql(awkward, STATEMENTS[name]))
+def test_splitting_groups_over_tasks_changes_nothing(results_if_huge, awkward, name):
+    assert_same(results_if_huge[name].result(), run_sql(awkward, STATEMENTS[name]))
 
 
 @pytest.mark.parametrize("name", QUERIES)
-def test_empty_tables_are_no_error(spark, empty, name):
+def test_empty_tables_are_no_error(results_if_empty, empty, name):
     expected = run_sql(empty, STATEMENTS[name]).num_rows if name in STATEMENTS else 0
-    assert len(QUERIES[name](spark, empty).collect()) == expected
+    assert results_if_empty[name].result().num_rows == expected

@@ -1,28 +1,24 @@
 """The shapes of the physical plans, which decide whether the queries scale."""
 
 import re
-from contextlib import redirect_stdout
-from io import StringIO
 
 import pytest
 from pyspark.sql import DataFrame
 
 from ballast.queries.catalog import QUERIES
 from ballast.sources.tables import Table
-from tests.support import AS_IF_HUGE, settings
+from tests.support import AS_IF_HUGE, settings, side_by_side
 
 WITHOUT_PYTHON = ["rolling_momentum", "top_momentum", "expected_returns", "equal_weight_rebalance"]
 
 
 def plan_of(rows: DataFrame) -> str:
-    with redirect_stdout(StringIO()) as text:
-        rows.explain()
-    return text.getvalue()
+    return rows._jdf.queryExecution().simpleString()
 
 
 @pytest.fixture
 def plans_of(spark, awkward, monkeypatch):
-    """A query's own plan, after those of everything that it checkpoints or writes on the way."""
+    """The plans of the named queries, and of everything that they checkpoint or write."""
     plans = []
 
     def recording(original, position: int):
@@ -36,20 +32,19 @@ def plans_of(spark, awkward, monkeypatch):
     monkeypatch.setattr(frame_class, "checkpoint", recording(frame_class.checkpoint, 0))
     monkeypatch.setattr(Table, "_write", recording(Table._write, 1))
 
-    def run(name: str) -> str:
+    def run(*names: str) -> str:
         with settings(spark, {"spark.sql.maxMetadataStringLength": "1000"}):
-            final = plan_of(QUERIES[name](spark, awkward))
-        return "\n".join([*plans, final])
+            finals = side_by_side(lambda name: plan_of(QUERIES[name](spark, awkward)), names)
+        return "\n".join([*plans, *(final.result() for final in finals.values())])
 
     return run
 
 
-@pytest.mark.parametrize("name", QUERIES)
-def test_no_cross_join_global_window_or_row_by_row_python(spark, plans_of, name):
+def test_no_cross_join_global_window_or_row_by_row_python(spark, plans_of):
     with settings(spark, AS_IF_HUGE):
-        plans = plans_of(name)
-    assert not re.search("CartesianProduct|BroadcastNestedLoopJoin|BatchEvalPython", plans)
-    assert not re.search(r"windowspecdefinition\((\S+ (ASC|DESC)|specifiedwindowframe)", plans)
+        plans = plans_of(*QUERIES)
+    assert re.findall("(?:CartesianProduct|BroadcastNestedLoopJoin|BatchEvalPython).*", plans) == []
+    assert re.findall(r"windowspecdefinition\((?:\S+ (?:ASC|DESC)|specifiedwindow).*", plans) == []
 
 
 @pytest.mark.parametrize("name", WITHOUT_PYTHON)

@@ -1,4 +1,7 @@
-"""Faults in market data that pass the warehouse schema but distort scores and weights."""
+"""Faults in market data that pass the warehouse schema but distort scores and weights.
+
+The only tables broadcast here have one row per day.
+"""
 
 import datetime as dt
 from functools import reduce

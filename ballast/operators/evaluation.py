@@ -19,6 +19,7 @@ def monthly_returns(prices: DataFrame, ends: Sequence[dt.date]) -> DataFrame:
     `ends`, and is null in the last month. `past_return` runs from a price on the very previous
     month end, and is null without one. `month_no` numbers the month ends.
     """
+    # One row per month, however large the market.
     months = in_sequence(day_table(prices.sparkSession, ends))
     months = F.broadcast(months.withColumnsRenamed({"date": "as_of", "number": "month_no"}))
     by_month = Window.partitionBy("ticker").orderBy("month_no")

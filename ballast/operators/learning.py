@@ -1,4 +1,7 @@
-"""Models learnt from the whole market. Only their parameters ever leave the executors."""
+"""Models learnt from the whole market.
+
+Only their parameters are collected or broadcast: a row per cluster, month or date at most.
+"""
 
 from collections.abc import Iterator
 
@@ -115,6 +118,7 @@ def fill_probabilities(orders: DataFrame, prices: DataFrame, scored_days: int =
     Only finished orders count. Those submitted in the last `scored_days` are scored, and `filled`
     gives their true outcome, which the model never sees.
     """
+    # An order is dated by the eve of its submission: the last day whose close it could know.
     finished = (
         orders.where((F.col("order_type") == "limit") & F.col("status").isin(*FINAL_STATUSES))
         .withColumnRenamed("symbol", "ticker")

@@ -95,6 +95,7 @@ def sorted_and_numbered(
     slices = slices.toArrow().sort_by("_slice")
     first, counts = slices["first"].to_numpy(), slices["n"].to_numpy()
     shifts = pa.table({"_slice": slices["_slice"], "_shift": counts.cumsum() - counts + 1 - first})
+    # `shifts` has one row per slice.
     shifted = sliced.join(F.broadcast(rows.sparkSession.createDataFrame(shifts)), "_slice", "left")
     return shifted.select((F.col("_place") + F.col("_shift")).alias(name), *rows.columns)
 

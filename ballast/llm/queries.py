@@ -3,7 +3,17 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ballast.llm import licences, mixing, neighbours, tokenizer
+from ballast.llm import (
+    extraction,
+    licences,
+    line_dedup,
+    mixing,
+    near_duplicates,
+    neighbours,
+    quality,
+    secret_scan,
+    tokenizer,
+)
 from ballast.llm.tables import read_table
 
 SOURCE_WEIGHTS = mixing.repeating_weights([1, 2, 3])
@@ -52,3 +62,48 @@ def nearest_neighbours(spark: SparkSession, folder: str) -> DataFrame:
     vectors = read_table(spark, folder, "embeddings")
     queries = vectors.where(F.col("vec_id") % 100 == 0)
     return neighbours.search(neighbours.build_index(vectors), queries)
+
+
+def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's probability of good quality, and whether a filter keeps it."""
+    docs = read_table(spark, folder, "documents")
+    scored = quality.co_train(docs, read_table(spark, folder, "labels")).score(docs)
+    return scored.select("doc_id", *quality.SCORES.names)
+
+
+def page_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """The main text of each web page."""
+    model = extraction.train_extractor(extraction.generated_pages(spark))
+    pages = read_table(spark, folder, "pages")
+    texts = pages.select("page_id", "url", extraction.main_text("html", model).alias("text"))
+    return texts.withColumn("n_chars", F.length("text").cast("long"))
+
+
+def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's group of near duplicates, and whether it is the one that stays."""
+    return near_duplicates.near_duplicate_classes(read_table(spark, folder, "documents"))
+
+
+def texts_without_repeated_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document without the lines that repeat an earlier one, exactly or nearly."""
+    return line_dedup.dedup_lines(read_table(spark, folder, "documents").select("doc_id", "text"))
+
+
+def secret_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Where each document holds secrets, with counts and a digest of the fixed patterns' finds."""
+
+    def listed(spans: Column) -> Column:
+        written = F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"]))
+        return F.array_join(written, ",")
+
+    def of_kinds(*kinds: str) -> Column:
+        return F.filter("spans", lambda span: span["kind"].isin(*kinds))
+
+    docs = read_table(spark, folder, "documents")
+    spans = secret_scan.find_secrets("text", secret_scan.train_tagger(docs))
+    return docs.select("doc_id", spans.alias("spans")).select(
+        "doc_id",
+        *(F.size(of_kinds(kind)).cast("long").alias(f"n_{kind}") for kind in secret_scan.PATTERNS),
+        F.sha2(listed(of_kinds(*secret_scan.PATTERNS)), 256).alias("base_sha256"),
+        listed(F.col("spans")).alias("spans"),
+    )

@@ -54,16 +54,26 @@ def whole_text(text: Column | str) -> Column:
     return F.make_valid_utf8(F.coalesce(text, F.lit("")))
 
 
+def row_key() -> Column:
+    """Tells documents apart, and orders them by `doc_id`, even where ids are null or repeated.
+
+    Null ids come last. Only rows that agree in both id and text have the same key.
+    """
+    missing = F.col("doc_id").isNull().alias("missing")
+    return F.struct(missing, F.col("doc_id").alias("doc_id"), F.xxhash64("text").alias("version"))
+
+
 def uniform(*values: Column | str) -> Column:
     """A number strictly between 0 and 1 that looks random but depends on `values` alone."""
     return (F.shiftrightunsigned(F.xxhash64(*values), 12) + 0.5) / float(2**52)
 
 
-def bounded_sample(rows: DataFrame, size: int, draw: Column) -> DataFrame:
-    """Up to `size` rows, those with the smallest `draw`, which is uniform between 0 and 1.
+def bounded_sample(rows: DataFrame, size: int, draw: Column, *columns: Column | str) -> DataFrame:
+    """The `columns` of up to `size` distinct rows: those whose `draw`, from 0 to 1, is smallest.
 
     Rows that stand no chance are dropped where they are read, so that what the tasks hand on does
     not grow with their number.
     """
     chance = (2 * size + 50) / max(rows.count(), 1)
-    return rows.where(draw < chance).orderBy(draw).limit(size)
+    drawn = rows.where(draw < chance).select(draw.alias("draw"), *columns).distinct()
+    return drawn.orderBy("draw").limit(size).drop("draw")

@@ -50,12 +50,6 @@ TEMPLATE_SIZES = (
 FEATURE_COUNT = sum(TEMPLATE_SIZES)
 
 
-def _runs(data: bytes, alphabet: bytes) -> tuple[np.ndarray, np.ndarray]:
-    inside = np.frombuffer(b"\0" + data.translate(alphabet), bool)
-    edges = np.flatnonzero(inside[1:] != inside[:-1])
-    return edges[::2], edges[1::2]
-
-
 class Tokens:
     """The runs of letters and digits, and the single symbols, of several texts."""
 
@@ -147,4 +141,5 @@ class Tokens:
             FILE_KINDS * value_shape + self._file_kinds(word),
             SETTINGS * (value_shape % PLAIN_SHAPES) + setting,
         ]
-        return np.array(templates) + np.cumsum([0, *TEMPLATE_SIZES[:-1]])[:, None]
+        first_numbers = np.cumsum([0, *TEMPLATE_SIZES[:-1]], dtype=np.uint16)
+        return np.array(templates, np.uint16) + first_numbers[:, None]

@@ -174,7 +174,9 @@ def parse(html: str) -> list[Node]:
     builder = _TreeBuilder()
     # Browsers read a marked section as a comment; some versions of the parser raise on it.
     builder.feed(html.replace("<![", "<!?["))
-    builder.close()
+    # What the parser still holds back is text, unless the page ends within a tag or a comment.
+    if not re.match(r"<[A-Za-z/!?]", builder.rawdata):
+        builder.close()
     builder.end_run(block_ends=len(builder.open) > 1)
     return builder.nodes
 

@@ -76,8 +76,9 @@ class Panel(NamedTuple):
 def per_portfolio(solve: Callable[..., np.ndarray], *columns: Column | str) -> Column:
     """An array<double> column that `solve` computes for many portfolios at a time.
 
-    The first column holds one number per ticker; where it is null or empty, the result is null.
-    `solve` gets each column as an array with one row per portfolio, and returns such an array.
+    `solve` gets each column as an array with one row per portfolio, and returns such an array. The
+    first column holds one number per ticker. The result is null where that is null or empty, and
+    where `solve` answers with NaN.
     """
 
     @F.arrow_udf("array<double>")
@@ -85,11 +86,14 @@ def per_portfolio(solve: Callable[..., np.ndarray], *columns: Column | str) -> C
         answers = [pa.nulls(1, pa.list_(pa.float64()))]
         place = np.zeros(len(inputs[0]), dtype=np.int64)
         for rows in rows_by_length(inputs[0]):
-            place[rows] = sum(map(len, answers)) + np.arange(len(rows))
-            answers.append(as_lists(solve(*(as_numpy(column.take(rows)) for column in inputs))))
+            stack = solve(*(as_numpy(column.take(rows)) for column in inputs))
+            solved = np.flatnonzero(~np.isnan(stack).any(axis=1))
+            place[rows[solved]] = sum(map(len, answers)) + solved
+            answers.append(as_lists(stack))
         return pa.concat_arrays(answers).take(place)
 
-    return solve_portfolios(*columns)
+    # Results are repeatable. The mark keeps Spark from solving once more for a filter on them.
+    return solve_portfolios.asNondeterministic()(*columns)
 
 
 def array_sum(values: Column) -> Column:

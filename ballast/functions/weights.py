@@ -1,6 +1,8 @@
 """Long-only portfolio weights (Markowitz 1952, Sharpe 1966) for a stack of portfolios.
 
-Vectors have the shape (portfolios, tickers) and matrices (portfolios, tickers, tickers).
+Vectors have the shape (portfolios, tickers) and matrices (portfolios, tickers, tickers). One bad
+close can make a ticker a billion times as volatile as the others, so every step measures each
+weight in units of the risk it carries. A portfolio whose optimality is not confirmed gets NaN.
 """
 
 from typing import NamedTuple
@@ -10,15 +12,38 @@ import numpy as np
 # Covariances over unequal date ranges can be indefinite, and those of flat tickers are singular.
 EIGENVALUE_FLOOR = 1e-6
 
-# Noise can hide the gain from a move below the first size. One below the second ends a descent.
-NOISE_MOVE, SETTLED_MOVE = 1e-5, 1e-7
+# Beside a variance above this, rounding would drown the small eigenvalues of a matrix.
+WILD_VARIANCE = 1e4
+
+# Gains as shares of the cost. Noise can hide one below the first; below the second none is left.
+NOISE_GAIN, NO_GAIN = 1e-9, 1e-13
+
+# Newton steps after which a descent is given up as failed. Few need more than forty.
+MAX_STEPS = 2000
 
 
 def risk_matrix(flat_cov: np.ndarray) -> np.ndarray:
     """Square matrices from flattened covariances, with small eigenvalues raised to the floor."""
+
+    def raised(matrix: np.ndarray, values: np.ndarray, vectors: np.ndarray) -> np.ndarray:
+        return matrix + (vectors * np.maximum(EIGENVALUE_FLOOR - values, 0)[:, None]) @ vectors.mT
+
     size = round(flat_cov.shape[1] ** 0.5)
-    values, vectors = np.linalg.eigh(flat_cov.reshape(-1, size, size))
-    return (vectors * np.maximum(values, EIGENVALUE_FLOOR)[:, None, :]) @ vectors.mT
+    risk = flat_cov.reshape(-1, size, size)
+    values, vectors = np.linalg.eigh(risk)
+    wild = values[:, -1] > WILD_VARIANCE
+    values[wild[:, None] & (values > -1e-10 * values[:, -1:])] = np.inf
+    risk = raised(risk, values, vectors)
+    if wild.any():
+        # The small eigenvalues of S are the large ones of the inverse of S + I, which a scaled
+        # inversion gets right. The margin covers the rounding of the wild variances themselves.
+        graded = risk[wild] * (1 + 1e-12 * np.eye(size))
+        units = np.sqrt(graded.diagonal(axis1=1, axis2=2) + 1)
+        units = units[:, :, None] * units[:, None]
+        inverted, vectors = np.linalg.eigh(np.linalg.inv((graded + np.eye(size)) / units) / units)
+        values = 1 / np.where(np.abs(inverted) < 1e-12, 1e-12, inverted) - 1
+        risk[wild] = raised(graded, values, vectors)
+    return risk
 
 
 def variance(weights: np.ndarray, risk: np.ndarray) -> np.ndarray:
@@ -29,42 +54,72 @@ def variance(weights: np.ndarray, risk: np.ndarray) -> np.ndarray:
 def max_sharpe(excess: np.ndarray, risk: np.ndarray, gamma: np.ndarray) -> np.ndarray:
     """A local minimum of gamma * sum(w²) - Sharpe ratio that lies downhill of equal weights."""
     objective, ones = _PenalisedSharpe(excess, risk, gamma[:, None]), np.ones_like(excess)
-    rough = _gradient_steps(objective, ones / excess.shape[1])
-    return _descend(objective, rough, conserved=ones[:, None, :], eligible=ones > 0)
+    return _descend(objective, _gradient_steps(objective, ones / excess.shape[1]), ones > 0)
 
 
 def least_volatile(mu: np.ndarray, risk: np.ndarray, level: np.ndarray) -> np.ndarray:
     """The least volatile weights that earn at least `level` of the way from min(mu) to max(mu)."""
-    objective, ones = _Variance(risk), np.ones_like(mu)
-    safest = _descend(objective, ones / mu.shape[1], ones[:, None, :], eligible=ones > 0)
+    calm = _summing_to_one(1 / risk.diagonal(axis1=1, axis2=2))
+    safest = _descend(_Variance(risk, np.zeros_like(mu)), calm, calm > 0)
 
     shortfall = mu.max(axis=1, keepdims=True) - mu
     shortfall /= np.maximum(shortfall.max(axis=1, keepdims=True), np.finfo(float).tiny)
     surplus = 1 - level[:, None] - shortfall
-    binding = np.vecdot(safest, surplus)[:, None] < 0
+    binding = np.vecdot(safest, surplus) < 0
 
     # Where the safest portfolio earns too little, the answer earns exactly the target: start from
     # a blend that does, and descend while holding the return fixed.
+    surplus = surplus[binding]
     spare, lacking = (np.maximum(side, 0).sum(axis=1)[:, None] for side in (surplus, -surplus))
-    blend = np.where(binding, np.where(surplus < 0, spare, lacking), safest)
-    blend /= blend.sum(axis=1, keepdims=True)
-    return _descend(objective, blend, np.stack([ones, surplus * binding], axis=1), blend > 0)
+    blend = _summing_to_one(np.where(surplus < 0, spare, lacking))
+    safest[binding] = _descend(_Variance(risk[binding], surplus), blend, blend > 0)
+    return safest
+
+
+def _summing_to_one(w: np.ndarray) -> np.ndarray:
+    return w / w.sum(axis=1, keepdims=True)
+
+
+def _wildness(w: np.ndarray, risk: np.ndarray) -> np.ndarray:
+    """Each ticker's variance as a multiple of the portfolio's."""
+    return risk.diagonal(axis1=1, axis2=2) / variance(w, risk)[:, None]
+
+
+class _Surroundings(NamedTuple):
+    """An objective around some weights, and the sums over weights that a step must not change."""
+
+    gradient: np.ndarray
+    hessian: np.ndarray
+    conserved: np.ndarray
+
+    def scaled(self, units: np.ndarray, magnitude: np.ndarray) -> "_Surroundings":
+        """The same for weights times `units`, and for the cost divided by its `magnitude`."""
+        conserved, per_unit = self.conserved / units[:, None], 1 / (units * magnitude[:, None])
+        conserved /= np.abs(conserved).max(axis=2, keepdims=True) + np.finfo(float).tiny
+        hessian = self.hessian * per_unit[:, :, None] / units[:, None]
+        return _Surroundings(self.gradient * per_unit, hessian, conserved)
 
 
 class _Variance(NamedTuple):
     risk: np.ndarray
+    surplus: np.ndarray
 
     def cost(self, w: np.ndarray) -> np.ndarray:
         return variance(w, self.risk)
 
-    def gradient(self, w: np.ndarray) -> np.ndarray:
-        return 2 * np.matvec(self.risk, w)
+    magnitude = cost
 
-    def hessian(self, _: np.ndarray) -> np.ndarray:
-        return 2 * self.risk
+    def units(self, w: np.ndarray) -> np.ndarray:
+        return np.sqrt(np.maximum(_wildness(w, self.risk), 1))
+
+    def around(self, w: np.ndarray) -> _Surroundings:
+        conserved = np.stack([np.ones_like(w), self.surplus], axis=1)
+        return _Surroundings(2 * np.matvec(self.risk, w), 2 * self.risk, conserved)
 
 
 class _PenalisedSharpe(NamedTuple):
+    """The cost of w / sum(w). As the sum is free, a step can trade one risk for an equal one."""
+
     excess: np.ndarray
     risk: np.ndarray
     gamma: np.ndarray
@@ -72,15 +127,27 @@ class _PenalisedSharpe(NamedTuple):
     def cost(self, w: np.ndarray) -> np.ndarray:
         return np.vecdot(w, self.gamma * w - self.excess / np.sqrt(variance(w, self.risk))[:, None])
 
+    def magnitude(self, w: np.ndarray) -> np.ndarray:
+        return 1 + np.abs(self.cost(w))
+
+    def units(self, w: np.ndarray) -> np.ndarray:
+        return np.sqrt(_wildness(w, self.risk) + self.gamma)
+
     def gradient(self, w: np.ndarray) -> np.ndarray:
         sharpe, reward, beta, _ = self._terms(w)
-        return 2 * self.gamma * w - reward + sharpe * beta
+        return 2 * self.gamma * (w - np.vecdot(w, w)[:, None]) - reward + sharpe * beta
 
-    def hessian(self, w: np.ndarray) -> np.ndarray:
+    def around(self, w: np.ndarray) -> _Surroundings:
         sharpe, reward, beta, total_variance = self._terms(w)
-        cross = (reward - 1.5 * sharpe * beta)[:, :, None] * beta[:, None, :]
-        penalty = 2 * self.gamma[:, None] * np.eye(w.shape[1])
-        return cross + cross.mT + (sharpe / total_variance)[:, None] * self.risk + penalty
+        # Where the ratio outweighs the penalty, hold the return and aim at the least variance.
+        # That is nearly a quadratic, which one step solves, while the ratio has a narrow peak.
+        outweighs = sharpe > 0.1 + 100 * self.gamma * np.vecdot(w, w)[:, None]
+        conserved = np.where(outweighs, self.excess, self.units(w))
+        half = (~outweighs * (reward - 1.5 * sharpe * beta))[:, :, None] * beta[:, None, :]
+        half += (self.gamma * (3 * np.vecdot(w, w)[:, None] - 4 * w))[:, None]
+        half += self.gamma[:, None] * np.eye(w.shape[1])
+        hessian = half + half.mT + (sharpe / total_variance)[:, None] * self.risk
+        return _Surroundings(self.gradient(w), hessian, conserved[:, None])
 
     def _terms(self, w: np.ndarray) -> tuple[np.ndarray, ...]:
         covariances = np.matvec(self.risk, w)
@@ -92,15 +159,16 @@ class _PenalisedSharpe(NamedTuple):
 _Objective = _Variance | _PenalisedSharpe
 
 
-def _only(objective: _Objective, rows: np.ndarray) -> _Objective:
-    return objective._make(field[rows] for field in objective)
+def _only(stacks: NamedTuple, rows: np.ndarray) -> NamedTuple:
+    return stacks._make(field[rows] for field in stacks)
 
 
-def _gradient_steps(objective: _Objective, w: np.ndarray, steps: int = 20) -> np.ndarray:
+def _gradient_steps(objective: _PenalisedSharpe, w: np.ndarray, steps: int = 20) -> np.ndarray:
     """Cheap projected steps that find most zero weights, so that few Newton steps are needed."""
     rate, cost = np.full((len(w), 1), 0.05), objective.cost(w)
     for _ in range(steps):
         trial = w - rate * objective.gradient(w)
+        trial -= trial.max(axis=1, keepdims=True)
         shifts = (np.sort(trial)[:, ::-1].cumsum(axis=1) - 1) / np.arange(1, w.shape[1] + 1)
         trial = np.maximum(trial - shifts.max(axis=1, keepdims=True), 0)
         trial_cost = objective.cost(trial)
@@ -110,67 +178,106 @@ def _gradient_steps(objective: _Objective, w: np.ndarray, steps: int = 20) -> np
     return w
 
 
-def _descend(
-    objective: _Objective, start: np.ndarray, conserved: np.ndarray, eligible: np.ndarray
-) -> np.ndarray:
-    """Active-set Newton descent over w >= 0 that keeps `conserved @ w` as it is at `start`.
+def _descend(objective: _Objective, start: np.ndarray, eligible: np.ndarray) -> np.ndarray:
+    """Active-set Newton descent over w >= 0, with any number of tickers in or out per step.
 
-    A ticker leaves when its weight reaches zero. Once the others have settled, the `eligible`
-    ticker that would lower the cost most enters. Portfolios drop out as they finish.
+    A portfolio is finished once a step among its tickers promises no gain, and no other `eligible`
+    one would lower the cost, or three rounds of those that claimed to have brought none.
     """
-    weights, held, rows = start.copy(), start > 0, np.arange(len(start))
-    for _ in range(200 + 20 * start.shape[1]):
-        unfinished, before = _only(objective, rows), weights[rows]
-        step, pull = _newton_step(unfinished, before, conserved[rows], held[rows])
-        weights[rows], leaving = _advance(unfinished, before, step)
-        held[rows] &= ~leaving
-
-        moved = _move_size(weights[rows] - before, before, unfinished.risk)
-        settled = ~leaving.any(axis=1) & (moved < SETTLED_MOVE)
-        pull *= eligible[rows] & ~held[rows]
-        enters = settled & (pull.max(axis=1) > 0)
-        held[rows[enters], pull.argmax(axis=1)[enters]] = True
-        rows = rows[~settled | enters]
+    weights, solved = start.copy(), np.full_like(start, np.nan)
+    free, idle = start > 0, np.zeros(len(start), int)
+    rows = np.flatnonzero(np.isfinite(objective.cost(start)))
+    for _ in range(MAX_STEPS):
         if not len(rows):
             break
-    return weights / weights.sum(axis=1, keepdims=True)
+        weights[rows], kept, wanted, gain = _step(_only(objective, rows), weights[rows], free[rows])
+        entering = wanted & eligible[rows] & ~kept
+        free[rows] = kept | entering
+        idle[rows] = np.where(gain < NO_GAIN, idle[rows] + 1, 0)
+        finished = idle[rows] >= np.where(entering.any(axis=1), 4, 1)
+        solved[rows[finished]] = weights[rows[finished]]
+        rows = rows[~finished & np.isfinite(weights[rows]).all(axis=1)]
+    return solved
 
 
-def _newton_step(
-    objective: _Objective, w: np.ndarray, conserved: np.ndarray, held: np.ndarray
-) -> tuple[np.ndarray, np.ndarray]:
-    """A downhill step among the held tickers, and how much buying each ticker lowers the cost."""
-    gradient, hessian, identity = objective.gradient(w), objective.hessian(w), np.eye(w.shape[1])
-    active = conserved * held[:, None, :]
-    inverse = np.linalg.solve(active @ active.mT + 1e-13 * np.eye(active.shape[1]), active)
-    allowed = identity * held[:, None, :] - active.mT @ inverse
-    pull = np.vecmat(np.matvec(inverse, gradient), conserved) - gradient
-
-    scale = np.abs(hessian).max(axis=(1, 2), keepdims=True) + 1e-30
-    curvature, axes = np.linalg.eigh(allowed @ (hessian / scale) @ allowed + identity - allowed)
-    along = np.vecmat(pull * held / scale[:, 0], axes) / np.maximum(np.abs(curvature), 1e-13)
+def _step(objective: _Objective, w: np.ndarray, free: np.ndarray) -> tuple[np.ndarray, ...]:
+    """The better of a step as far as the first weight lasts, and one that drops all that run out.
+
+    Returns the weights, the tickers still free, those worth buying, and the gain that was promised.
+    """
+    units = objective.units(w)
+    local, x = _convex(objective.around(w).scaled(units, objective.magnitude(w)), free), w * units
+    move, free, pull = _newton_move(local, x, free, droppable=x < 1e-12)
+    gain = -np.vecdot(local.gradient, move)
+    cautious, leaving = _advance(objective, w, move / units, gain)
+    kept = free & ~leaving
+
+    rows = np.flatnonzero(leaving.any(axis=1))
+    leap, staying, _ = _newton_move(_only(local, rows), x[rows], free[rows], droppable=free[rows])
+    sound = np.abs(np.matvec(local.conserved[rows], leap)).max(axis=1, initial=0) < 1e-12
+    rows, leap, staying = rows[sound], leap[sound], staying[sound]
+    bold = _summing_to_one(np.maximum(x[rows] + leap, 0) * staying / units[rows])
+    better = _only(objective, rows).cost(bold) < _only(objective, rows).cost(cautious[rows])
+    cautious[rows[better]], kept[rows[better]] = bold[better], staying[better]
+    # While steps are cut short, more tickers would only cut them shorter.
+    cut_short = leaving.any(axis=1) & (gain > NO_GAIN)
+    return cautious, kept, (pull > 1e-9) & ~cut_short[:, None], gain
+
+
+def _convex(local: _Surroundings, free: np.ndarray) -> _Surroundings:
+    """Turn all curvature among the `free` tickers upward, so that a Newton step leads downhill."""
+    active, identity = local.conserved * free[:, None], np.eye(free.shape[1])
+    inverse = np.linalg.solve(active @ active.mT + 1e-14 * np.eye(active.shape[1]), active)
+    allowed = identity * free[:, None] - active.mT @ inverse
+    curvature, axes = np.linalg.eigh(allowed @ local.hessian @ allowed + identity - allowed)
+    upward = np.maximum(np.abs(curvature), 1e-12)
     # A saddle has no slope to follow, so always move a little where the cost curves downward.
-    pushed = np.copysign(np.maximum(np.abs(along), 0.05), along)
-    step = np.matvec(allowed, np.matvec(axes, np.where(curvature < -1e-12, pushed, along)))
-    return step, pull - 1e-9 * np.abs(gradient * held).max(axis=1, keepdims=True)
+    slope = np.vecmat(local.gradient, axes)
+    steeper = np.copysign(np.maximum(0.05 * upward - np.abs(slope), 0), slope) * (curvature < -1e-8)
+    hessian = local.hessian + (axes * (upward - curvature)[:, None]) @ axes.mT
+    return local._replace(gradient=local.gradient + np.matvec(axes, steeper), hessian=hessian)
+
+
+def _newton_move(
+    local: _Surroundings, x: np.ndarray, free: np.ndarray, droppable: np.ndarray
+) -> tuple[np.ndarray, ...]:
+    """The best move of the `free` weights, selling off all `droppable` ones that it overdraws.
+
+    Returns the move, the tickers still free, and how much buying each other would lower the cost.
+    """
+    size, sums = x.shape[1], local.conserved.shape[1]
+    slack = np.broadcast_to(-1e-18 * np.eye(sums), (len(x), sums, sums))
+    conditions = np.block([[local.hessian, local.conserved.mT], [local.conserved, slack]])
+    solution, free, rows = np.zeros((len(x), size + sums)), free.copy(), np.arange(len(x))
+    while len(rows):
+        open_rows = np.pad(free[rows], ((0, 0), (0, sums)), constant_values=True)
+        equations = np.where(open_rows[:, :, None], conditions[rows], np.eye(size + sums))
+        targets = np.pad(np.where(free[rows], -local.gradient[rows], -x[rows]), ((0, 0), (0, sums)))
+        solution[rows] = _solve(equations, targets)
+        overdrawn = free[rows] & droppable[rows] & (x[rows] + solution[rows, :size] < -1e-13)
+        free[rows] &= ~overdrawn
+        rows = rows[overdrawn.any(axis=1)]
+    pull = -local.gradient - np.matvec(conditions[:, :size], solution)
+    return solution[:, :size], free, pull
+
+
+def _solve(equations: np.ndarray, targets: np.ndarray) -> np.ndarray:
+    try:
+        return np.linalg.solve(equations, targets[:, :, None])[:, :, 0]
+    except np.linalg.LinAlgError:
+        # Among the tickers that are left, the two conserved sums are one and the same.
+        return np.matvec(np.linalg.pinv(equations), targets)
 
 
 def _advance(
-    objective: _Objective, w: np.ndarray, step: np.ndarray
+    objective: _Objective, w: np.ndarray, step: np.ndarray, gain: np.ndarray
 ) -> tuple[np.ndarray, np.ndarray]:
     """Follow `step` while the cost falls; return the new weights and the tickers that ran out."""
-    room = np.divide(w, -step, out=np.full_like(w, np.inf), where=step < -1e-14)
-    length, reach = np.minimum(room.min(axis=1), 1), _move_size(step, w, objective.risk)
-    rows, cost = np.arange(len(w)), objective.cost(w)
-    while len(rows := rows[length[rows] * reach[rows] > NOISE_MOVE]):
-        trial = w[rows] + length[rows, None] * step[rows]
+    room = np.divide(w, -step, out=np.full_like(w, np.inf), where=(step < 0) & (w > 0))
+    length, rows, cost = np.minimum(room.min(axis=1), 1), np.arange(len(w)), objective.cost(w)
+    while len(rows := rows[length[rows] * gain[rows] > NOISE_GAIN]):
+        trial = _summing_to_one(np.maximum(w[rows] + length[rows, None] * step[rows], 0))
         rows = rows[_only(objective, rows).cost(trial) > cost[rows]]
         length[rows] /= 2
     leaving = room <= length[:, None]
-    return np.where(leaving, 0, np.maximum(w + length[:, None] * step, 0)), leaving
-
-
-def _move_size(move: np.ndarray, w: np.ndarray, risk: np.ndarray) -> np.ndarray:
-    """The largest change of a weight, counting for more in a ticker wilder than the portfolio."""
-    wildness = np.sqrt(risk.diagonal(axis1=1, axis2=2) / variance(w, risk)[:, None])
-    return (np.abs(move) * np.maximum(wildness, 1)).max(axis=1)
+    return _summing_to_one(np.where(leaving, 0, np.maximum(w + length[:, None] * step, 0))), leaving

@@ -22,6 +22,9 @@ from ballast.operators.quotes import prices_on
 from ballast.operators.skew import lookup
 from ballast.session import materialise
 
+# Fits end on their tolerance. One that gets this far has not converged, and fails the job.
+MAX_ITERATIONS = 10_000
+
 VECTORS_PER_TASK = 5000
 FINAL_STATUSES = ("filled", "canceled", "expired")
 FITS = pa.schema({"as_of": pa.date32(), "n_train": pa.int64(), "terms": pa.list_(pa.float64())})
@@ -41,8 +44,9 @@ def cluster_tickers(vectors: DataFrame, clusters: int = 8, restarts: int = 3) ->
         .sortWithinPartitions("ticker")
         .select("ticker", array_to_vector("vector").alias("features"))
     )
-    k_means = KMeans(k=clusters, maxIter=100, tol=1e-3, predictionCol="cluster")
+    k_means = KMeans(k=clusters, maxIter=MAX_ITERATIONS, tol=1e-3, predictionCol="cluster")
     runs = [k_means.fit(points, {k_means.seed: seed}) for seed in range(restarts)]
+    _require_converged("k-means", max(run.summary.numIter for run in runs))
     assigned = min(runs, key=lambda run: run.summary.trainingCost).transform(points)
 
     # A run stops just short of convergence, so its centres are not quite its clusters' means.
@@ -138,7 +142,9 @@ def fill_probabilities(orders: DataFrame, prices: DataFrame, scored_days: int =
 
     seen, filled = past.agg(F.count("*"), F.count_if(F.col("label") == 1)).first()
     if 0 < filled < seen:
-        recent = LogisticRegression(regParam=1e-3, maxIter=30, tol=1e-5).fit(past).transform(recent)
+        model = LogisticRegression(regParam=1e-3, maxIter=MAX_ITERATIONS, tol=1e-5).fit(past)
+        _require_converged("the fill model", model.summary.totalIterations)
+        recent = model.transform(recent)
         probability = vector_to_array("probability")[1]
     else:
         # With nothing to contrast, assume only that a more generous limit fills more often.
@@ -149,6 +155,11 @@ def fill_probabilities(orders: DataFrame, prices: DataFrame, scored_days: int =
     )
 
 
+def _require_converged(fit: str, iterations: int) -> None:
+    if iterations >= MAX_ITERATIONS:
+        raise ArithmeticError(f"{fit} has not converged in {iterations} iterations")
+
+
 def _gram_matrix(vectors: DataFrame) -> tuple[np.ndarray, np.ndarray]:
     """X'X and the column sums of the matrix X whose rows are the vectors."""
 

@@ -28,7 +28,8 @@ def optimal_weights(
 ) -> DataFrame:
     """Add regularised maximum-Sharpe `raw_weights` and their cleaned form, `weights`.
 
-    Both are null for a failed model. `gamma` overrides the strategy's value row by row.
+    Both are null, and the `status` is 'failed', for a failed model or an unfinished solve. `gamma`
+    overrides the strategy's value row by row.
     """
     rate = strategy.risk_free_rate
     raw = per_portfolio(
@@ -37,8 +38,11 @@ def optimal_weights(
         "cov",
         (F.lit(strategy.gamma) if gamma is None else gamma).cast("double"),
     )
-    return models.withColumn("raw_weights", raw).withColumn(
-        "weights", F.transform("raw_weights", lambda weight: clean_weight(weight))
+    return models.withColumn("raw_weights", raw).withColumns(
+        {
+            "weights": F.transform("raw_weights", lambda weight: clean_weight(weight)),
+            "status": F.when(F.col("raw_weights").isNull(), "failed").otherwise("ok"),
+        }
     )
 
 
@@ -54,7 +58,10 @@ def gamma_sweep(
 
 
 def frontier(models: DataFrame, points: int = 5) -> DataFrame:
-    """The least volatile `weights` for evenly spaced target returns, per sound model."""
+    """The least volatile `weights` for evenly spaced target returns, per sound model.
+
+    Weights and `volatility` are null where a solve did not finish.
+    """
     level = F.col("point") / (points - 1)
     lowest, highest = F.array_min("mu"), F.array_max("mu")
     weights = per_portfolio(

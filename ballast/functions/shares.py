@@ -6,6 +6,8 @@ put as much money on target as the budget allows. Dropping the fractions often m
 which may sell cheap shares short of their target to afford one more dear share.
 """
 
+from collections.abc import Callable
+from functools import partial
 from typing import NamedTuple
 
 import numpy as np
@@ -19,11 +21,12 @@ LAST_CENT_LOSS = 2.2e-5
 # Share of the budget by which a purchase that fits exactly may overshoot in floating point.
 FLOAT_SLACK = 1e-13
 
-# The most shares that a position can record. Beyond it, one absurd budget would overflow the job.
-MAX_SHARES = 10**15 - 1
+# The least share count that a bigint cannot hold.
+UNCOUNTABLE = 2.0**63
 
-# A search that would hold more numbers than this is done in two halves.
-MAX_CELLS = 4_000_000
+# A search that would hold more numbers than this is done in halves of the stack. A single
+# portfolio's goes depth first, in pieces of this size but of at least so many partials.
+MAX_CELLS, LEAST_PIECE = 4_000_000, 1024
 
 
 class _Partials(NamedTuple):
@@ -39,10 +42,17 @@ class _Partials(NamedTuple):
 
 
 def whole_shares(weights: np.ndarray, prices: np.ndarray, budgets: np.ndarray) -> np.ndarray:
-    """Share counts of shape (portfolios, tickers) that stay within each budget."""
+    """Share counts of shape (portfolios, tickers) that stay within each budget.
+
+    A portfolio that calls for an uncountable number of some ticker's shares gets NaN.
+    """
     dearest = np.argsort(-prices, axis=1, kind="stable")
     targets = np.take_along_axis(weights, dearest, axis=1) * budgets[:, None]
-    shares = _search(targets, np.take_along_axis(prices, dearest, axis=1), budgets)
+    prices, shares = np.take_along_axis(prices, dearest, axis=1), np.full(prices.shape, np.nan)
+    # A quotient that overflows is rightly larger than whatever it is compared with.
+    with np.errstate(over="ignore"):
+        rows = (targets / prices < UNCOUNTABLE).all(axis=1)
+        shares[rows] = _search(targets[rows], prices[rows], budgets[rows])
     return np.take_along_axis(shares, np.argsort(dearest, axis=1), axis=1)
 
 
@@ -50,13 +60,14 @@ def _search(targets: np.ndarray, prices: np.ndarray, budgets: np.ndarray) -> np.
     """Branch and bound, one ticker at a time for all portfolios together."""
     count, size = prices.shape
     cash = budgets * (1 + FLOAT_SLACK)
-    affordable = np.minimum(np.floor(cash[:, None] / prices), MAX_SHARES)
-    most = np.minimum(np.ceil(targets / prices), affordable)
+    most = np.minimum(np.ceil(targets / prices), np.floor(cash[:, None] / prices))
     targets = np.minimum(targets, most * prices)
     best, best_worth = np.zeros_like(prices), np.full(count, -np.inf)
-    live = _Partials(np.arange(count), cash, np.zeros(count), np.zeros((count, 0)))
+    pending = [lambda: _Partials(np.arange(count), cash, np.zeros(count), np.zeros((count, 0)))]
 
-    for ticker in range(size):
+    while pending:
+        live = pending.pop()()
+        ticker = live.shares.shape[1]
         rest, gain, left, bound = _complete(live, targets[:, ticker:], prices[:, ticker:])
         budget = budgets[live.owner]
         # Spending the last cent can overshoot in floating point, so it has to be clearly better.
@@ -72,7 +83,7 @@ def _search(targets: np.ndarray, prices: np.ndarray, budgets: np.ndarray) -> np.
         hopeful &= prices[:, ticker:].sum(axis=1)[live.owner] > PRUNING_LOSS * budget
         live = _undominated(live.take(hopeful), budgets, MERGING_LOSS / size)
         if ticker == size - 1 or not len(live.owner):
-            break
+            continue
 
         # Keeping more cash than the cheaper tickers can use never helps.
         price = prices[live.owner, ticker]
@@ -83,16 +94,35 @@ def _search(targets: np.ndarray, prices: np.ndarray, budgets: np.ndarray) -> np.
         if count > 1 and choices.sum() * size > MAX_CELLS:
             halves = np.array_split(np.arange(count), 2)
             return np.vstack([_search(targets[h], prices[h], budgets[h]) for h in halves])
+        piece = max(MAX_CELLS // size, LEAST_PIECE)
+        pending += _branches(live, high, choices, price, targets[live.owner, ticker], piece)[::-1]
+    return best
 
-        parent = np.repeat(np.arange(len(choices)), choices)
-        bought = high[parent] - (np.arange(len(parent)) - (choices.cumsum() - choices)[parent])
-        live, spent = live.take(parent), bought * price[parent]
-        live = live._replace(
-            cash=live.cash - spent,
-            on_target=live.on_target + np.minimum(spent, targets[live.owner, ticker]),
-            shares=np.column_stack([live.shares, bought]),
+
+def _branches(
+    live: _Partials,
+    high: np.ndarray,
+    choices: np.ndarray,
+    price: np.ndarray,
+    target: np.ndarray,
+    piece: int,
+) -> list[Callable[[], _Partials]]:
+    """Each partial with each of its `choices` of shares from `high` down, in pieces made on call."""
+    ends = choices.cumsum()
+
+    def piece_from(start: int) -> _Partials:
+        branch = np.arange(start, min(start + piece, ends[-1]))
+        parent = np.searchsorted(ends, branch, side="right")
+        bought = high[parent] - (branch - (ends - choices)[parent])
+        spent = bought * price[parent]
+        return _Partials(
+            live.owner[parent],
+            live.cash[parent] - spent,
+            live.on_target[parent] + np.minimum(spent, target[parent]),
+            np.column_stack([live.shares[parent], bought]),
         )
-    return best
+
+    return [partial(piece_from, start) for start in range(0, ends[-1], piece)]
 
 
 def _complete(partials: _Partials, targets: np.ndarray, prices: np.ndarray) -> tuple:

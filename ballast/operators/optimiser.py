@@ -11,12 +11,15 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ballast.functions.arrays import dot, per_portfolio
-from ballast.functions.shares import MAX_SHARES, whole_shares
+from ballast.functions.shares import UNCOUNTABLE, whole_shares
 from ballast.functions.weights import least_volatile, max_sharpe, risk_matrix, variance
 from ballast.operators.picks import PORTFOLIO
 from ballast.operators.skew import lookup, spread
 from ballast.strategy import DEFAULT, Strategy
 
+# The status of an allocation that failed because a share count does not fit a bigint.
+TOO_MANY_SHARES = "too_many_shares"
+
 
 def clean_weight(weight: Column, cutoff: float = 1e-4, places: int = 5) -> Column:
     """Zero a negligible weight and shorten any other, halves to even. Nothing is rescaled."""
@@ -103,18 +106,35 @@ def closest_shares(budgeted: DataFrame, keys: Sequence[str] = ("account_id",)) -
     Rows are spread by `keys`, which should tell them apart, so a popular portfolio is no hot spot.
     """
     shares = per_portfolio(whole_shares, "weights", "prices", "budget")
-    return spread(budgeted, *keys).withColumn("shares", shares.try_cast("array<bigint>"))
+    return _counted(spread(budgeted, *keys).withColumn("shares", shares))
 
 
 def floored_shares(budgeted: DataFrame) -> DataFrame:
     """Add as `shares` what an equal part of `budget` buys of each ticker, less any fraction."""
     part = F.col("budget") / F.size("tickers")
-    shares = F.transform("prices", lambda price: F.floor(F.least(part / price, F.lit(MAX_SHARES))))
-    return budgeted.withColumn("shares", shares)
+    return _counted(budgeted.withColumn("shares", F.transform("prices", lambda price: part / price)))
+
+
+def failing_where(allocated: DataFrame, too_many: Column) -> DataFrame:
+    """Take the `shares` from the allocations that have `too_many`, and say so in their `status`."""
+    fails = (F.col("status") == "ok") & too_many
+    return allocated.withColumns(
+        {
+            "status": F.when(fails, TOO_MANY_SHARES).otherwise(F.col("status")),
+            "shares": F.when(~fails, F.col("shares").try_cast("array<bigint>")),
+        }
+    )
 
 
 def per_ticker(portfolios: DataFrame) -> DataFrame:
-    """One row per portfolio and `ticker`, with its element of each array that the portfolio has."""
+    """One row per portfolio and `ticker`, with its element of each array that the portfolio has.
+
+    Whatever the reason, a portfolio that is not 'ok' is shown as 'failed' and without weights.
+    """
+    is_ok = F.col("status") == "ok"
+    shown = {"status": F.when(is_ok, "ok").otherwise("failed")}
+    if "weights" in portfolios.columns:
+        shown["weights"] = F.when(is_ok, F.col("weights"))
     elements = {
         "raw_weights": "raw_weight",
         "weights": "weight",
@@ -123,12 +143,18 @@ def per_ticker(portfolios: DataFrame) -> DataFrame:
     }
     arrays = [name for name in elements if name in portfolios.columns]
     return (
-        portfolios.select("*", F.posexplode("tickers").alias("_place", "ticker"))
+        portfolios.withColumns(shown)
+        .select("*", F.posexplode("tickers").alias("_place", "ticker"))
         .withColumns({elements[name]: F.col(name)[F.col("_place")] for name in arrays})
         .drop("_place", "tickers", *arrays)
     )
 
 
+def _counted(allocated: DataFrame) -> DataFrame:
+    """Cut `shares` to whole numbers. An allocation fails if any is missing or too large for that."""
+    return failing_where(allocated, ~(F.array_max("shares") < UNCOUNTABLE).eqNullSafe(True))
+
+
 def _volatility() -> Column:
     """The standard deviation of a row's `weights` under the matrix that the solvers see."""
     return per_portfolio(

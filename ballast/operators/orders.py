@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from ballast.functions.cleaning import nan_to_null, sum_if, whole_number
 from ballast.operators import broker
-from ballast.operators.optimiser import per_ticker
+from ballast.operators.optimiser import failing_where, per_ticker
 from ballast.operators.ranking import running_sums
 from ballast.operators.skew import lookup
 
@@ -26,6 +26,14 @@ ORDER_PRICES = {
 # Floating-point noise in a running cost that does not count as overspending.
 FUNDS_TOLERANCE = 0.00005
 
+# A position has at most 15 digits, so a buy up to this target fits a bigint whatever it covers.
+LARGEST_TARGET = 2**63 - 10**15
+
+
+def orderable(targets: DataFrame) -> DataFrame:
+    """Fail the accounts for whose targets an order's quantity might not fit a bigint."""
+    return failing_where(targets, F.array_max("shares") > LARGEST_TARGET)
+
 
 def trades_to_target(targets: DataFrame, positions: DataFrame) -> DataFrame:
     """Compare `held` with `target` for each account and ticker; add the `side` and `qty` to trade.
@@ -125,15 +133,26 @@ def screen_orders(
 
 
 def net_flow(proposed: DataFrame, volumes: DataFrame) -> DataFrame:
-    """Per ticker: what accounts could trade with each other, and the rest against usual volume."""
+    """Per ticker: what accounts could trade with each other, and the rest against usual volume.
+
+    A total that does not fit a bigint is null.
+    """
+    qty, buys, sells = F.col("qty").cast("decimal(19,0)"), F.col("buy_qty"), F.col("sell_qty")
     sides = proposed.groupBy("ticker").agg(
         F.count("*").alias("n_accounts"),
-        sum_if(F.col("side") == "buy", F.col("qty")).alias("buy_qty"),
-        sum_if(F.col("side") == "sell", F.col("qty")).alias("sell_qty"),
+        sum_if(F.col("side") == "buy", qty).alias("buy_qty"),
+        sum_if(F.col("side") == "sell", qty).alias("sell_qty"),
     )
-    return (
-        sides.withColumn("net_qty", F.col("buy_qty") - F.col("sell_qty"))
-        .withColumn("crossed_qty", F.least("buy_qty", "sell_qty"))
-        .join(volumes, "ticker", "left")
-        .withColumn("participation", F.abs("net_qty") / F.col("mean_volume"))
+    totals = {
+        "buy_qty": buys,
+        "sell_qty": sells,
+        "net_qty": buys - sells,
+        "crossed_qty": F.least(buys, sells),
+    }
+    return sides.join(volumes, "ticker", "left").select(
+        "ticker",
+        "n_accounts",
+        *(total.try_cast("bigint").alias(name) for name, total in totals.items()),
+        "mean_volume",
+        (F.abs(buys - sells) / F.col("mean_volume")).alias("participation"),
     )

@@ -63,6 +63,24 @@ def in_blocks(members: DataFrame, keys: Sequence[str], member: str, block_size:
     return lookup(members, sizes, keys).withColumn("block", F.pmod(F.xxhash64(member), "blocks"))
 
 
+def fanned_out(
+    members: DataFrame, details: DataFrame, keys: Sequence[str], member: str, fan_out: int
+) -> DataFrame:
+    """Join each member to the about `fan_out` `details` of its group.
+
+    Spark judges skew by what goes into a join, which says little when each row becomes hundreds.
+    So a large group's members are salted, and its details copied to each of its blocks.
+    """
+    blocked = in_blocks(members, keys, member, max(max_group_rows(members) // max(fan_out, 1), 1))
+    salted = [*keys, "block"]
+    counts = blocked.select(*keys, "blocks").distinct()
+    copies = lookup(details, counts, keys).withColumn(
+        "block", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))
+    )
+    left, right = (spread(side.drop("blocks"), *salted) for side in (blocked, copies))
+    return left.join(right.hint("shuffle_hash"), salted).drop("block")
+
+
 def tiles(members: DataFrame, keys: Sequence[str], member: str, block_size: int) -> DataFrame:
     """Cut the comparison of a group's members with one another into pieces of bounded size.
 

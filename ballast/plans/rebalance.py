@@ -43,13 +43,17 @@ class Rebalancer:
 
     def equal_weight_trades(self) -> DataFrame:
         """The trades to equal amounts of each pick: the baseline that needs no optimiser."""
-        weighted = self.allocator.equally_weighted(self.inputs["accounts"])
-        targets = self._dated(optimiser.floored_shares(weighted))
-        return orders.trades_to_target(targets, self.inputs["positions"]).where("qty > 0")
+        return self._trades(self._equal_weight_targets())
 
     def publish_equal_weight(self, warehouse: Warehouse) -> DataFrame:
-        """Replace the day's `equal_weight_tickets` and read them back; other days stay."""
-        tickets = orders.as_tickets(self._numbered(self.equal_weight_trades()))
+        """Replace the day's `equal_weight_tickets` and `equal_weight_skipped`; other days stay.
+
+        Returns the day's tickets as read back.
+        """
+        targets = materialise(self._equal_weight_targets())
+        tickets = orders.as_tickets(self._numbered(self._trades(targets)))
+        skipped = self._skipped(targets)
+        warehouse["equal_weight_skipped"].replace_partitions(skipped, self._partitions)
         table = warehouse["equal_weight_tickets"]
         table.replace_partitions(tickets, self._partitions)
         return table.read(self._partitions)
@@ -83,9 +87,16 @@ class Rebalancer:
     def _orders(self) -> DataFrame:
         return broker.current_orders(self.inputs["order_log"])
 
+    def _equal_weight_targets(self) -> DataFrame:
+        weighted = self.allocator.equally_weighted(self.inputs["accounts"])
+        return self._dated(optimiser.floored_shares(weighted))
+
+    def _trades(self, targets: DataFrame) -> DataFrame:
+        return orders.trades_to_target(targets, self.inputs["positions"]).where("qty > 0")
+
     def _dated(self, targets: DataFrame) -> DataFrame:
         as_of = day_literal(self.day).alias("as_of")
-        return targets.select("account_id", as_of, "status", "tickers", "shares")
+        return orders.orderable(targets).select("account_id", as_of, "status", "tickers", "shares")
 
     def _numbered(self, trades: DataFrame) -> DataFrame:
         return orders.in_sending_order(trades, split=self._has_huge_account)
@@ -98,7 +109,8 @@ class Rebalancer:
         reason = (
             F.when(F.col("verdict") != "ok", F.col("verdict"))
             .when(F.col("status").isNull(), "no_picks")
-            .when(F.col("status") != "ok", "allocation_failed")
+            .when(F.col("status") == "failed", "allocation_failed")
+            .when(F.col("status") != "ok", F.col("status"))
         )
         return (
             gate.join(targets, "account_id", "left")

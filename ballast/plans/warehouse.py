@@ -21,6 +21,8 @@ LIMIT_TICKETS = """
     account_id bigint, seq int, ticker string, side string, qty bigint, working_qty bigint,
     order_type string, time_in_force string, limit_price double"""
 
+SKIPPED = "account_id bigint, as_of date, reason string"
+
 ALLOCATIONS = """
     universe_id bigint, as_of date, ticker string, status string, weight double, price double,
     allocation bigint"""
@@ -38,8 +40,9 @@ TABLES = {
     "loaded_quotes": (LOADED_QUOTES, None),
     "loaded_quotes_rejects": (f"{SCHEMAS['quote_loads']}, faults array<string>", None),
     "order_tickets": (TICKETS, "as_of"),
-    "skipped_accounts": ("account_id bigint, as_of date, reason string", "as_of"),
+    "skipped_accounts": (SKIPPED, "as_of"),
     "equal_weight_tickets": (TICKETS, "as_of"),
+    "equal_weight_skipped": (SKIPPED, "as_of"),
     "limit_tickets": (LIMIT_TICKETS, None),
     "allocations": (ALLOCATIONS, "as_of"),
 }

@@ -70,12 +70,16 @@ def efficient_frontier(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def share_allocation(spark: SparkSession, folder: str) -> DataFrame:
-    """The whole shares that come closest to equal weights on each account's picks."""
+    """The whole shares that come closest to equal weights on each account's picks.
+
+    An account whose share counts do not fit a bigint has neither an allocation nor a leftover.
+    """
     inputs = Inputs(spark, folder)
     allocated = optimiser.closest_shares(Allocator.of(inputs).equally_weighted(inputs["accounts"]))
+    unspent = F.greatest(F.col("budget") - dot("shares", "prices"), F.lit(0.0))
     amounts = {
         "target_value": F.col("budget") / F.size("tickers"),
-        "leftover": F.greatest(F.col("budget") - dot("shares", "prices"), F.lit(0.0)),
+        "leftover": F.when(F.col("status") == "ok", unspent),
     }
     return optimiser.per_ticker(allocated.withColumns(amounts)).select(
         "account_id", "ticker", "price", "target_value", "allocation", "leftover"

@@ -78,11 +78,11 @@ def risk_models(
     missing and otherwise 'ok'. A portfolio sees no price after its `as_of`, nor any more than
     `max_age_days` before it.
 
-    Universes are hashed into `batches`, where the tickers² × dates products happen in a matrix
-    multiplication instead of a self-join. A batch holds the series of picked tickers only, so a
-    huge universe does not make it larger.
+    Portfolios are hashed into `batches`, where the tickers² × dates products happen in a matrix
+    multiplication instead of a self-join. A batch holds the series of picked tickers only, so
+    neither a huge universe nor a popular one, with its many sizes and dates, makes it larger.
     """
-    batch = F.pmod(F.xxhash64("universe_id"), F.lit(batches))
+    batch = F.pmod(F.xxhash64("universe_id", "portfolio_size", "as_of"), F.lit(batches))
     estimate = partial(_models, compounding=strategy.compounding, max_age_days=max_age_days)
     return apply_with_series(portfolios, batch, prices, estimate, MODEL_COLUMNS)
 

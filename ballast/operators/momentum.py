@@ -73,7 +73,8 @@ def bar_scores(bars: DataFrame, strategy: Strategy = DEFAULT) -> DataFrame:
 def trailing_scores(quotes: DataFrame, strategy: Strategy = DEFAULT) -> DataFrame:
     """Each ticker's `momentum` over its last window, with that window's `last_date` and `n_rows`.
 
-    Only the last window is scored, and a task never shuffles more than one window per ticker.
+    Only the last window is scored. Unless `quotes` are already partitioned by ticker, each task
+    cuts them to one window per ticker before the shuffle.
     """
     newest_first = [F.desc(name) for name in ROW_ORDER]
     return (

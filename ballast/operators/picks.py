@@ -15,6 +15,9 @@ from ballast.operators.skew import lookup
 # Accounts that agree on these columns hold the same tickers in the same weights.
 PORTFOLIO = ("universe_id", "portfolio_size")
 
+# Spark's limit before a shuffle is one number, so universes with larger portfolios are ranked apart.
+ORDINARY_SIZE = 100
+
 
 def strongest(scores: DataFrame, size: int, keys: Sequence[str] = ("as_of",)) -> DataFrame:
     """The `size` best scores of each group, with their `rank`."""
@@ -41,10 +44,21 @@ def portfolios_of(picks: DataFrame, size: int) -> DataFrame:
 def account_portfolios(scores: DataFrame, members: DataFrame, accounts: DataFrame) -> DataFrame:
     """A portfolio for each distinct universe and size among `accounts`, on every date scored.
 
-    A universe is ranked once, however many accounts follow it, and each size takes its head.
+    A universe is ranked once, as far as its own largest size, and each size takes its head.
     """
-    largest = accounts.agg(F.max("portfolio_size")).first()[0] or 1
-    ranked = portfolios_of(pick_members(scores, members, largest), largest).drop("portfolio_size")
+    size = F.col("portfolio_size")
+    limits = accounts.agg(F.max(F.when(size <= ORDINARY_SIZE, size)), F.max(size)).first()
+    depths = accounts.groupBy("universe_id").agg(F.max(size).alias("portfolio_size"))
+
+    def picked(universes: DataFrame, limit: int) -> DataFrame:
+        followed = lookup(members.select("universe_id", "ticker"), universes, ["universe_id"])
+        candidates = lookup(followed.distinct(), scores, ["ticker"])
+        return strongest(candidates, limit, ["universe_id", "as_of"]).where(F.col("rank") <= size)
+
+    picks = picked(depths.where(size <= ORDINARY_SIZE), limits[0] or 1)
+    if limits[1] != limits[0]:
+        picks = picks.union(picked(depths.where(size > ORDINARY_SIZE), limits[1]))
+    ranked = portfolios_of(picks, 0).drop("portfolio_size")
     sized = ranked.join(accounts.select(*PORTFOLIO).distinct(), "universe_id")
     return sized.withColumn("tickers", F.slice("tickers", 1, F.col("portfolio_size")))
 

@@ -10,6 +10,8 @@ MAX_GROUP_ROWS = "spark.ballast.maxGroupRows"
 # A task gets through a group of this many rows faster than it could be split.
 ALWAYS_FITS = 50_000
 
+SAMPLED_OF_A_HOT_GROUP = 200
+
 
 def task_count(rows: DataFrame) -> int:
     """The session's number of shuffle partitions, or of cores if that is greater."""
@@ -40,6 +42,15 @@ def has_hot_group(rows: DataFrame, *keys: Column | str, fan_out: int = 1) -> boo
     return largest is not None and largest > max_group_rows(rows, total)
 
 
+def seems_hot(rows: DataFrame, *keys: str) -> bool:
+    """Like `has_hot_group`, to within about a tenth, from a sample that is hardly any to shuffle.
+
+    That is enough to choose between plans that give the same rows.
+    """
+    one_in = max(max_group_rows(rows) // SAMPLED_OF_A_HOT_GROUP, 1)
+    return has_hot_group(rows.select(*keys).sample(1 / one_in, seed=0), *keys, fan_out=one_in)
+
+
 def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
     """Join `rows`, whose keys may be hot, to a derived `table` that grows with the data.
 

@@ -35,18 +35,23 @@ class Allocator:
         """An allocator over the input history and universes."""
         return cls(History.of(inputs), inputs["universe_members"], strategy)
 
-    def scores(self) -> DataFrame:
-        """The momentum of every ticker that can be picked."""
-        history = self.history
-        return momentum.latest_scores(history.by_ticker(), history.latest_date, self.strategy)
+    def scores(self, *, alone: bool = False) -> DataFrame:
+        """The momentum of every ticker that can be picked.
+
+        Beside returns or prices, scores share their shuffle of the whole history. Wanted `alone`,
+        they cut each ticker to its last window first.
+        """
+        rows = self.history.quotes if alone else self.history.by_ticker()
+        return momentum.latest_scores(rows, self.history.latest_date, self.strategy)
 
     def prices(self) -> DataFrame:
         """The `price` per `ticker` at which shares are counted."""
         return self._tickers.where("price IS NOT NULL").select("ticker", "price")
 
-    def universe_picks(self) -> DataFrame:
-        """Every universe's picks at the default portfolio size."""
-        return picks.pick_members(self.scores(), self.members, self.strategy.portfolio_size)
+    def universe_picks(self, *, alone: bool = False) -> DataFrame:
+        """Every universe's picks at the default portfolio size; see `scores` for `alone`."""
+        scores = self.scores(alone=alone)
+        return picks.pick_members(scores, self.members, self.strategy.portfolio_size)
 
     def universe_models(self) -> DataFrame:
         """The risk model of every universe's picks."""

@@ -3,37 +3,19 @@
 import datetime as dt
 from collections.abc import Mapping, Sequence
 from functools import cached_property
-from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ballast.functions.cleaning import is_iso_date
 from ballast.functions.clock import is_one_of
 from ballast.operators import momentum, quotes
-from ballast.operators.skew import max_group_rows, spread
+from ballast.operators.skew import max_group_rows, seems_hot, spread
 from ballast.sources.inputs import Inputs
 from ballast.strategy import DEFAULT, Strategy
 
 
-class Census(NamedTuple):
-    """How the rows of a history are distributed. It is no larger than the calendar."""
-
-    rows_by_date: dict[dt.date, int]
-    most_rows_of_a_ticker: int
-
-    @classmethod
-    def of(cls, stored: DataFrame) -> "Census":
-        """Count in one pass over two columns. Dates are parsed after counting, once each."""
-        counts = stored.groupingSets([["tickr"], ["date"]], "tickr", "date").count()
-        readable = counts.where(F.col("date").isNull() | is_iso_date("date"))
-        largest = dict(readable.groupBy(F.col("date").try_cast("date")).max("count").collect())
-        of_a_ticker = largest.pop(None, 0)
-        return cls(largest, of_a_ticker)
-
-
 class History:
-    """Derives series from stored quotes, choosing each plan by one counting pass over them.
+    """Derives series from stored quotes. What a plan depends on is looked up only when needed.
 
     Normally a ticker's rows are brought together once, and every later step shares that shuffle.
     If some ticker has too many rows for one task, they are first reduced or sliced where they lie.
@@ -49,47 +31,41 @@ class History:
         return cls(inputs["quotes_history"])
 
     @cached_property
-    def census(self) -> Census:
-        """The counts that plans are chosen by, taken when first needed."""
-        return Census.of(self.stored)
+    def rows_by_date(self) -> dict[dt.date, int]:
+        """The number of quotes on each date."""
+        return dict(self.quotes.groupBy("date").count().collect())
 
     @property
     def dates(self) -> list[dt.date]:
         """The dates that have a quote, in order."""
-        return sorted(self.census.rows_by_date)
+        return sorted(self.rows_by_date)
 
-    @property
+    @cached_property
     def latest_date(self) -> dt.date | None:
         """The latest date of any quote. A ticker without a quote on it cannot be picked."""
-        return max(self.dates, default=None)
+        return self.quotes.agg(F.max("date")).first()[0]
 
     @property
     def month_ends(self) -> list[dt.date]:
         """The latest quoted date of each month, in order."""
         return list({(date.year, date.month): date for date in self.dates}.values())
 
-    @property
+    @cached_property
     def has_hot_ticker(self) -> bool:
         """Whether some ticker has too many rows to be ordered in one task."""
-        return self._is_hot(self.census.most_rows_of_a_ticker)
+        return seems_hot(self.stored, "tickr")
 
     @property
     def has_hot_date(self) -> bool:
         """Whether some date has too many rows to be ranked in one task."""
-        return self._is_hot(max(self.census.rows_by_date.values(), default=0))
+        counts = self.rows_by_date.values()
+        return max(counts, default=0) > max_group_rows(self.stored, sum(counts))
 
     def leading_up_to(self, dates: Sequence[dt.date], days: int) -> "History":
-        """The part from `days` before the first of `dates` through the last, without a recount."""
-        first, last = min(dates, default=dt.date.max), max(dates, default=dt.date.min)
-        kept = {
-            date: rows
-            for date, rows in self.census.rows_by_date.items()
-            if (first - date).days <= days and date <= last
-        }
-        ends = min(kept, default=None), max(kept, default=None)
-        part = History(quotes.stored_between(self.stored, *ends))
-        part.census = self.census._replace(rows_by_date=kept)
-        return part
+        """The part from `days` before the first of `dates` through the last."""
+        first, last = min(dates, default=None), max(dates, default=None)
+        start = first and dt.date.fromordinal(max(first.toordinal() - days, 1))
+        return History(quotes.stored_between(self.stored, start, last))
 
     def by_ticker(self) -> DataFrame:
         """The quotes, partitioned by ticker if that is safe."""
@@ -121,6 +97,3 @@ class History:
         if dates is not None:
             rolling = rolling.where(is_one_of(F.col("date"), dates))
         return momentum.daily_scores(rolling, windows or ["momentum"])
-
-    def _is_hot(self, rows: int) -> bool:
-        return rows > max_group_rows(self.stored, sum(self.census.rows_by_date.values()))

@@ -89,4 +89,4 @@ def _history(spark: SparkSession, folder: str) -> History:
 
 
 def _recent(history: History, days: int) -> DataFrame:
-    return quotes.without_nan(history.leading_up_to(history.dates[-1:], days).quotes)
+    return quotes.without_nan(history.leading_up_to([history.latest_date], days).quotes)

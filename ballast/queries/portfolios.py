@@ -18,7 +18,8 @@ from ballast.strategy import DEFAULT
 def universe_history(spark: SparkSession, folder: str) -> DataFrame:
     """All stored closes of the tickers that some universe has picked, before any cleaning."""
     allocator = Allocator.of(Inputs(spark, folder))
-    history = of_tickers(without_nan(allocator.history.quotes), allocator.universe_picks())
+    picked = allocator.universe_picks(alone=True)
+    history = of_tickers(without_nan(allocator.history.quotes), picked)
     return history.select("ticker", "date", "close")
 
 

@@ -25,13 +25,13 @@ def momentum_score(spark: SparkSession, folder: str) -> DataFrame:
 
 def top_momentum(spark: SparkSession, folder: str, size: int = DEFAULT.portfolio_size) -> DataFrame:
     """The tickers of the whole market with the strongest momentum on the latest date."""
-    scores = Allocator.of(Inputs(spark, folder)).scores()
+    scores = Allocator.of(Inputs(spark, folder)).scores(alone=True)
     return picks.strongest(scores, size).select("rank", "ticker", "as_of", "momentum")
 
 
 def universe_picks(spark: SparkSession, folder: str) -> DataFrame:
     """Every universe's ten members with the strongest momentum on the latest date."""
-    picked = Allocator.of(Inputs(spark, folder)).universe_picks()
+    picked = Allocator.of(Inputs(spark, folder)).universe_picks(alone=True)
     return picked.select("universe_id", "ticker", "as_of", "rank", "momentum")
 
 

@@ -36,31 +36,49 @@ def price_grid(picks: DataFrame, prices: DataFrame, size: int) -> DataFrame:
     )
 
 
-def aligned_returns(picks: DataFrame, prices: DataFrame, size: int) -> DataFrame:
+def aligned_returns(picks: DataFrame, prices: DataFrame) -> DataFrame:
     """One row per universe, pick and date of the universe, with its filled `price` and `ret`."""
-    cells = _grid_returns(price_grid(picks, prices, size), size)
-    return cells.join(picks, ["universe_id", "rank"]).select(
-        "universe_id", "ticker", "date", "price", "ret"
+    days = F.coalesce("days", F.array())
+    with_gaps = F.concat(days, F.array_except("shared_days", days))
+    by_date = Window.partitionBy("universe_id", "ticker").orderBy("day")
+    so_far = by_date.rowsBetween(Window.unboundedPreceding, 0)
+    return (
+        _with_shared_days(picks, packed(prices, "price"))
+        .select("universe_id", "ticker", "values", F.posexplode(with_gaps).alias("place", "day"))
+        .withColumn("price", F.get("values", "place"))
+        .withColumn("price", F.last("price", ignorenulls=True).over(so_far))
+        .select(
+            "universe_id",
+            "ticker",
+            F.date_from_unix_date("day").alias("date"),
+            "price",
+            (F.col("price") / F.lag("price").over(by_date) - 1).alias("ret"),
+        )
     )
 
 
-def mean_returns(picks: DataFrame, prices: DataFrame, size: int) -> DataFrame:
-    """Each pick's annual return, from the mean (`mu`) and by compounding (`mu_compounded`)."""
-    n_returns = F.count("ret")
-    # The product of all 1 + ret is the last price over the first.
-    first_price = F.min_by("price", F.when(F.col("price").isNotNull(), F.col("date")))
-    log_growth = F.log(F.max_by("price", "date")) - F.log(first_price)
-    means = (
-        _grid_returns(price_grid(picks, prices, size), size)
-        .groupBy("universe_id", "rank")
-        .agg(
-            n_returns.alias("n_returns"),
-            (TRADING_DAYS * F.avg("ret")).alias("mu"),
-            F.expm1(TRADING_DAYS * F.try_divide(log_growth, n_returns)).alias("mu_compounded"),
-        )
+def mean_returns(picks: DataFrame, prices: DataFrame) -> DataFrame:
+    """Each pick's annual return, from the mean (`mu`) and by compounding (`mu_compounded`).
+
+    A filled date adds a return of 0, so a ticker's sum and product of returns are the same in
+    every universe. Only their number has to be worked out per universe.
+    """
+    previous = F.lag("price").over(Window.partitionBy("ticker").orderBy("date"))
+    series = packed(
+        prices.withColumn("ret", F.col("price") / previous - 1),
+        "price",
+        F.zeroifnull(F.sum("ret")).alias("total"),
+        (F.log(F.max_by("price", "date")) - F.log(F.min_by("price", "date"))).alias("log_growth"),
+        F.unix_date(F.min("date")).alias("first_day"),
     )
-    return picks.join(means, ["universe_id", "rank"], "left").select(
-        "universe_id", "ticker", F.zeroifnull("n_returns").alias("n_returns"), "mu", "mu_compounded"
+    n_returns = F.size(F.filter("shared_days", lambda day: day > F.col("first_day")))
+    counted = _with_shared_days(picks, series).withColumn("n_returns", n_returns.cast("bigint"))
+    return counted.select(
+        "universe_id",
+        "ticker",
+        "n_returns",
+        (TRADING_DAYS * F.try_divide("total", "n_returns")).alias("mu"),
+        F.expm1(TRADING_DAYS * F.try_divide("log_growth", "n_returns")).alias("mu_compounded"),
     )
 
 
@@ -99,19 +117,11 @@ def covariance_cells(models: DataFrame) -> DataFrame:
     )
 
 
-def _grid_returns(grid: DataFrame, size: int) -> DataFrame:
-    """Fill and difference the grid while it is wide, so windows order only one row per date."""
-    closes = [f"close_{rank}" for rank in range(1, size + 1)]
-    by_date = Window.partitionBy("universe_id").orderBy("date")
-    so_far = by_date.rowsBetween(Window.unboundedPreceding, 0)
-    today = F.array(*(F.last(name, ignorenulls=True).over(so_far) for name in closes))
-    return (
-        grid.select("universe_id", "date", today.alias("today"))
-        .withColumn("before", F.lag("today").over(by_date))
-        .select("*", F.posexplode("today").alias("place", "price"))
-        .withColumn("rank", F.col("place") + 1)
-        .withColumn("ret", F.col("price") / F.col("before")[F.col("place")] - 1)
-    )
+def _with_shared_days(picks: DataFrame, series: DataFrame) -> DataFrame:
+    """Each pick with its packed series, if it has one, and the `shared_days` of its universe."""
+    of_all_picks = F.collect_list("days").over(Window.partitionBy("universe_id"))
+    joined = spread(lookup(picks, series, ["ticker"], "left"), "universe_id")
+    return joined.withColumn("shared_days", F.array_distinct(F.flatten(of_all_picks)))
 
 
 def _models(

@@ -2,7 +2,7 @@
 
 import datetime as dt
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ballast.functions.cleaning import is_finite
@@ -31,13 +31,25 @@ def bar_entries(frames: DataFrame) -> DataFrame:
 
 
 def newest_bars(entries: DataFrame) -> DataFrame:
-    """The newest entry per ticker and date, and in `versions` how many frames had one."""
+    """The newest entry per ticker and date."""
     newest = F.max_by(F.struct(*PRICES, "volume", *VERSION), F.struct(*VERSION))
     return (
         entries.where(F.col("ticker").isNotNull())
         .groupBy("ticker", "date")
-        .agg(newest.alias("bar"), F.count_distinct("frame_id").alias("versions"))
-        .select("ticker", "date", "bar.*", "versions")
+        .agg(newest.alias("bar"))
+        .select("ticker", "date", "bar.*")
+    )
+
+
+def versioned_bars(entries: DataFrame) -> DataFrame:
+    """`newest_bars`, and in `versions` how many frames had one, from one shuffle and one sort."""
+    bar = Window.partitionBy("ticker", "date")
+    return (
+        entries.where(F.col("ticker").isNotNull())
+        .withColumn("is_newest", F.lead("place").over(bar.orderBy(*VERSION)).isNull())
+        .withColumn("versions", F.dense_rank().over(bar.orderBy("frame_id")).cast("bigint"))
+        .where("is_newest")
+        .drop("is_newest")
     )
 
 
@@ -50,7 +62,7 @@ def requested_bars(
     """
     time, last = F.col("bar_time"), midnight(last_day)
     in_range = (time >= last - dt.timedelta(days=days)) & (time < last + dt.timedelta(days=1))
-    return of_tickers(newest_bars(bar_entries(frames.where(in_range))), listed).drop("versions")
+    return of_tickers(newest_bars(bar_entries(frames.where(in_range))), listed)
 
 
 def is_storable() -> Column:

@@ -10,7 +10,7 @@ from ballast.operators.frames import latest_bar_date
 from ballast.plans.allocation import Allocator
 from ballast.plans.history import History
 from ballast.plans.rebalance import Rebalancer
-from ballast.plans.refresh import LoadReport, refresh_quotes
+from ballast.plans.refresh import LoadReport, refresh_tables
 from ballast.plans.warehouse import Warehouse
 from ballast.sources.inputs import Inputs
 from ballast.strategy import DEFAULT, Strategy
@@ -40,11 +40,8 @@ def refresh_both(
     inputs: Inputs, warehouse: Warehouse, day: dt.date | None, strategy: Strategy = DEFAULT
 ) -> dict[str, LoadReport]:
     """Rebuild the day's snapshot and the trailing history, unless the market is closed."""
-    reports = {}
-    for table, days in {"daily_quotes": 0, "quotes_history": strategy.lookback_days}.items():
-        if report := refresh_quotes(inputs, warehouse, table, day, days, strategy.bar_limit):
-            reports[table] = report
-    return reports
+    lookbacks = {"daily_quotes": 0, "quotes_history": strategy.lookback_days}
+    return refresh_tables(inputs, warehouse, lookbacks, day, strategy.bar_limit)
 
 
 def run_day(

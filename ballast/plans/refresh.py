@@ -2,11 +2,13 @@
 
 import datetime as dt
 import logging
+from collections.abc import Mapping
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ballast.functions.clock import day_literal
 from ballast.operators import frames, loads
 from ballast.operators.calendar import is_session
 from ballast.operators.ranking import top_n
@@ -37,30 +39,45 @@ def store_quotes(quotes: DataFrame, table: Table) -> LoadReport:
     return report
 
 
-def refresh_quotes(
+def refresh_tables(
     inputs: Inputs,
     warehouse: Warehouse,
-    table: str,
+    lookbacks: Mapping[str, int],
     day: dt.date | None,
-    lookback_days: int,
     bar_limit: int = DEFAULT.bar_limit,
-) -> LoadReport | None:
-    """Replace `table` with the broker's bars for all universe tickers, up to and including `day`.
+) -> dict[str, LoadReport]:
+    """Replace tables with the universe tickers' bars from so many days before `day` through it.
 
-    Incomplete bars go to `<table>_rejects`, and no older version stands in for them. On a day
-    without a session nothing is touched and the result is None.
+    The frames are read once, for the longest of the `lookbacks`. Incomplete bars go to
+    `<table>_rejects`, and no older version stands in for them. On a day without a session nothing
+    is touched and the result is empty.
     """
     if not is_session(inputs["market_calendar"], day):
-        log.warning("%s is not a trading day; %s stays as it is", day, table)
-        return None
-    bars = frames.requested_bars(
-        inputs["bar_frames"], inputs["universe_members"], day, lookback_days
-    )
-    if bar_limit <= lookback_days:
+        log.warning("%s is not a trading day; nothing changes in %s", day, ", ".join(lookbacks))
+        return {}
+    longest = max(lookbacks.values())
+    bars = frames.requested_bars(inputs["bar_frames"], inputs["universe_members"], day, longest)
+    if bar_limit <= longest:
         bars = top_n(bars, ["ticker"], [F.desc("date")], bar_limit)
-    bars = materialise(bars.drop("volume"))
-    warehouse[f"{table}_rejects"].replace(frames.set_aside(bars))
-    return store_quotes(frames.in_stored_layout(bars.where(frames.is_storable())), warehouse[table])
+    bars, reports = materialise(bars.drop("volume")), {}
+    for table, days in lookbacks.items():
+        own = bars.where(F.date_diff(day_literal(day), "date") <= days)
+        warehouse[f"{table}_rejects"].replace(frames.set_aside(own))
+        quotes = frames.in_stored_layout(own.where(frames.is_storable()))
+        reports[table] = store_quotes(quotes, warehouse[table])
+    return reports
+
+
+def refresh_quotes(
+    inputs: Inputs,
+    warehouse: Warehouse,
+    table: str,
+    day: dt.date | None,
+    lookback_days: int,
+    bar_limit: int = DEFAULT.bar_limit,
+) -> LoadReport | None:
+    """`refresh_tables` for a single table; the result is None on a day without a session."""
+    return refresh_tables(inputs, warehouse, {table: lookback_days}, day, bar_limit).get(table)
 
 
 def merge_bars(inputs: Inputs, warehouse: Warehouse) -> DataFrame:
@@ -75,7 +92,7 @@ def merge_bars(inputs: Inputs, warehouse: Warehouse) -> DataFrame:
         history.replace(inputs["quotes_history"].withColumns(kept))
 
     bars = frames.newest_bars(frames.bar_entries(inputs["bar_frames"]))
-    bars = materialise(bars.drop("volume", "versions"))
+    bars = materialise(bars.drop("volume"))
     warehouse["merged_history_rejects"].replace(frames.set_aside(bars))
     new = frames.in_stored_layout(bars.where(frames.is_storable()))
 
@@ -98,7 +115,11 @@ def report_loads(lines: DataFrame, warehouse: Warehouse) -> DataFrame:
 
 
 def store_loads(lines: DataFrame, warehouse: Warehouse) -> DataFrame:
-    """Apply the valid loads to `loaded_quotes`, which holds every destination, and read it back."""
+    """Apply the valid loads to `loaded_quotes`, which holds every destination, and read it back.
+
+    Destinations are hashed into buckets, and only the buckets that `lines` address are rewritten.
+    """
     table = warehouse["loaded_quotes"]
-    table.replace(loads.apply_loads(table.read(), lines))
+    buckets = [bucket for (bucket,) in lines.select(table.partition_by).distinct().collect()]
+    table.replace_partitions(loads.apply_loads(table.read(buckets), lines), buckets)
     return table.read()

@@ -28,6 +28,7 @@ ALLOCATIONS = """
     allocation bigint"""
 
 MONTH_OF_TEXT = "coalesce(cast(trunc(try_cast(date AS date), 'month') AS string), 'undated')"
+DESTINATION_BUCKET = "pmod(xxhash64(bigint(universe_id), table_name), 32)"
 
 # Each table's schema, and the expression that partitions it, if any.
 TABLES = {
@@ -37,7 +38,7 @@ TABLES = {
     "quotes_history_rejects": (REJECTED_BARS, None),
     "merged_history": (f"{STORED_QUOTES}, outcome string", MONTH_OF_TEXT),
     "merged_history_rejects": (REJECTED_BARS, None),
-    "loaded_quotes": (LOADED_QUOTES, None),
+    "loaded_quotes": (LOADED_QUOTES, DESTINATION_BUCKET),
     "loaded_quotes_rejects": (f"{SCHEMAS['quote_loads']}, faults array<string>", None),
     "order_tickets": (TICKETS, "as_of"),
     "skipped_accounts": (SKIPPED, "as_of"),

@@ -10,7 +10,7 @@ from ballast.strategy import DEFAULT
 
 def bars_to_long(spark: SparkSession, folder: str) -> DataFrame:
     """The broker's wide frames as one row per date and ticker, each in its newest version."""
-    bars = frames.newest_bars(frames.bar_entries(Inputs(spark, folder)["bar_frames"]))
+    bars = frames.versioned_bars(frames.bar_entries(Inputs(spark, folder)["bar_frames"]))
     return frames.in_stored_layout(bars, "volume", "versions")
 
 

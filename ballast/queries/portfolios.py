@@ -30,12 +30,12 @@ def price_matrix(spark: SparkSession, folder: str) -> DataFrame:
 
 def daily_returns(spark: SparkSession, folder: str) -> DataFrame:
     """Daily returns of each universe's picks, on their shared dates with gaps filled forward."""
-    return estimates.aligned_returns(*_picks_and_closes(spark, folder), DEFAULT.portfolio_size)
+    return estimates.aligned_returns(*_picks_and_closes(spark, folder))
 
 
 def expected_returns(spark: SparkSession, folder: str) -> DataFrame:
     """The annualised historical return of each universe's picks, averaged and compounded."""
-    return estimates.mean_returns(*_picks_and_closes(spark, folder), DEFAULT.portfolio_size)
+    return estimates.mean_returns(*_picks_and_closes(spark, folder))
 
 
 def sample_covariance(spark: SparkSession, folder: str) -> DataFrame:

@@ -8,6 +8,7 @@ import logging
 from collections.abc import Sequence
 
 from ballast.operators.broker import BlockedAccountError
+from ballast.operators.orders import OrderTerms
 from ballast.plans.daily import run_day
 from ballast.plans.replay import backfill_allocations
 from ballast.plans.warehouse import TABLES, Warehouse
@@ -31,7 +32,8 @@ def main(argv: Sequence[str] | None = None) -> None:
 def _daily(options: argparse.Namespace) -> None:
     """Refresh the quote tables and publish a day's order tickets."""
     inputs, warehouse = _open(options)
-    run = run_day(inputs, warehouse, options.day, _strategy(options), strict=options.strict)
+    strategy, terms = (_settings(kind, options) for kind in (Strategy, OrderTerms))
+    run = run_day(inputs, warehouse, options.day, strategy, terms=terms, strict=options.strict)
     if not run.loads:
         print(f"{run.day}: no session, nothing changed")
         return
@@ -43,7 +45,7 @@ def _daily(options: argparse.Namespace) -> None:
 
 def _backfill(options: argparse.Namespace) -> None:
     """Store each universe's allocation for every month end that lacks one."""
-    allocations = backfill_allocations(*_open(options), _strategy(options))
+    allocations = backfill_allocations(*_open(options), _settings(Strategy, options))
     print(f"{allocations.select('as_of').distinct().count()} month ends stored")
 
 
@@ -76,9 +78,9 @@ def _open(options: argparse.Namespace) -> tuple[Inputs, Warehouse]:
     return Inputs(spark, options.data), Warehouse(spark, options.output)
 
 
-def _strategy(options: argparse.Namespace) -> Strategy:
+def _settings(kind: type, options: argparse.Namespace):
     try:
-        return Strategy(*(getattr(options, field.name) for field in dataclasses.fields(Strategy)))
+        return kind(*(getattr(options, field.name) for field in dataclasses.fields(kind)))
     except ValueError as error:
         raise SystemExit(f"ballast: {error}") from None
 
@@ -100,8 +102,8 @@ def _parser() -> argparse.ArgumentParser:
         reader.add_argument("--data", required=True, help="folder of the input tables")
     for user in (daily, backfill, query, show):
         user.add_argument("--output", required=user is not query, help="folder of published tables")
-    for job in (daily, backfill):
-        for field in dataclasses.fields(Strategy):
+    for job, settings in ((daily, Strategy), (daily, OrderTerms), (backfill, Strategy)):
+        for field in dataclasses.fields(settings):
             kind = {"action": "store_true"} if field.type is bool else {"type": field.type}
             flag = f"--{field.name.replace('_', '-')}"
             job.add_argument(flag, default=field.default, help="default: %(default)s", **kind)

@@ -4,6 +4,8 @@
 out from the positions, which is cheaper than computing the orders twice.
 """
 
+from dataclasses import dataclass
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -15,7 +17,8 @@ from ballast.operators.skew import lookup
 
 HOLDING = ["account_id", "ticker"]
 
-# The order types, and the prices that each must state.
+# The prices that an order can state, and those that each type must.
+PRICE_TERMS = ("limit_price", "stop_price")
 ORDER_PRICES = {
     "market": set(),
     "limit": {"limit_price"},
@@ -23,6 +26,9 @@ ORDER_PRICES = {
     "stop_limit": {"stop_price", "limit_price"},
 }
 
+# How long an order stands: the day, until cancelled, the opening or closing auction, or an instant.
+TIMES_IN_FORCE = ("day", "gtc", "opg", "cls", "ioc", "fok")
+
 # Floating-point noise in a running cost that does not count as overspending.
 FUNDS_TOLERANCE = 0.00005
 
@@ -30,6 +36,43 @@ FUNDS_TOLERANCE = 0.00005
 LARGEST_TARGET = 2**63 - 10**15
 
 
+@dataclass(frozen=True)
+class OrderTerms:
+    """How the broker is to execute orders.
+
+    Attributes:
+        order_type: 'market', 'limit', 'stop' or 'stop_limit'.
+        time_in_force: One of `TIMES_IN_FORCE`.
+        limit_margin: Share of the last price by which a buy's limit lies above it, a sell's below.
+        stop_margin: The same for the price that sets a stop order off.
+    """
+
+    order_type: str = "market"
+    time_in_force: str = "gtc"
+    limit_margin: float = 0.0
+    stop_margin: float = 0.0
+
+    def __post_init__(self) -> None:
+        if self.order_type not in ORDER_PRICES:
+            raise ValueError(f"order_type must be one of {', '.join(ORDER_PRICES)}")
+        if self.time_in_force not in TIMES_IN_FORCE:
+            raise ValueError(f"time_in_force must be one of {', '.join(TIMES_IN_FORCE)}")
+        if not all(abs(margin) < 1 for margin in (self.limit_margin, self.stop_margin)):
+            raise ValueError("margins must lie between -1 and 1")
+
+    def prices(self) -> dict[str, Column]:
+        """The prices that such an order states, from its `side` and its ticker's last `price`."""
+        margins = {"limit_price": self.limit_margin, "stop_price": self.stop_margin}
+        return {
+            name: F.when(F.col("qty") > 0, F.col("price") * (1 + broker.direction() * margin))
+            for name, margin in margins.items()
+            if name in ORDER_PRICES[self.order_type]
+        }
+
+
+AT_MARKET = OrderTerms()
+
+
 def orderable(targets: DataFrame) -> DataFrame:
     """Fail the accounts for whose targets an order's quantity might not fit a bigint."""
     return failing_where(targets, F.array_max("shares") > LARGEST_TARGET)
@@ -76,11 +119,14 @@ def in_sending_order(trades: DataFrame, *, split: bool, **running: Column) -> Da
 def as_tickets(
     orders: DataFrame, order_type: str = "market", time_in_force: str = "gtc", **prices: Column
 ) -> DataFrame:
-    """Add the instructions for the broker, with exactly the `prices` that the order type takes."""
-    if ORDER_PRICES.get(order_type) != prices.keys():
+    """Add the instructions for the broker, with exactly the `prices` that the order type takes.
+
+    A price that it does not take is null.
+    """
+    if ORDER_PRICES[OrderTerms(order_type, time_in_force).order_type] != prices.keys():
         raise ValueError(f"there is no {order_type!r} order with the prices {sorted(prices)}")
     terms = {"order_type": F.lit(order_type), "time_in_force": F.lit(time_in_force)}
-    return orders.withColumns(terms | prices)
+    return orders.withColumns(terms | dict.fromkeys(PRICE_TERMS, F.lit(None).cast("double")) | prices)
 
 
 def less_working(proposed: DataFrame, orders: DataFrame) -> DataFrame:

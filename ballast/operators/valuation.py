@@ -34,17 +34,15 @@ def value_accounts(accounts: DataFrame, values: DataFrame) -> DataFrame:
 def exposure(values: DataFrame, assets: DataFrame) -> DataFrame:
     """Holders and value per ticker, per exchange and in total; `*` stands for "all"."""
     exchanges = current_listings(assets).select("ticker", "exchange")
-    rolled_up = F.grouping_id()
-    level = F.when(rolled_up == 0, "ticker").when(rolled_up == 1, "exchange").otherwise("total")
+    placed = lookup(values, exchanges, ["ticker"], "left").fillna("unknown", ["exchange"])
+    level = F.when(F.grouping_id() == 0, "ticker").otherwise("exchange")
+    measures = [F.count_distinct("account_id").alias("n_accounts"), *_long_and_short()]
+    parts = placed.groupingSets([["exchange", "ticker"], ["exchange"]], "exchange", "ticker")
+    # Unlike the top of a rollup, a plain aggregate has its row even when nothing is held.
+    total = values.agg(F.lit("total").alias("level"), *measures)
     return (
-        lookup(values, exchanges, ["ticker"], "left")
-        .fillna("unknown", ["exchange"])
-        .rollup("exchange", "ticker")
-        .agg(
-            level.alias("level"),
-            F.count_distinct("account_id").alias("n_accounts"),
-            *_long_and_short(),
-        )
+        parts.agg(level.alias("level"), *measures)
+        .unionByName(total, allowMissingColumns=True)
         .fillna("*", ["exchange", "ticker"])
         .select("level", "exchange", "ticker", "n_accounts", "long_value", "short_value")
     )

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame
 
 from ballast.operators.broker import require_unblocked
 from ballast.operators.frames import latest_bar_date
+from ballast.operators.orders import AT_MARKET, OrderTerms
 from ballast.plans.allocation import Allocator
 from ballast.plans.history import History
 from ballast.plans.rebalance import Rebalancer
@@ -17,7 +18,8 @@ from ballast.strategy import DEFAULT, Strategy
 
 LINES = """
     account_id bigint, as_of date, ticker string, held bigint, target bigint, side string,
-    qty bigint, seq int, order_type string, time_in_force string"""
+    qty bigint, seq int, order_type string, time_in_force string, limit_price double,
+    stop_price double"""
 
 
 @dataclass(frozen=True)
@@ -50,6 +52,7 @@ def run_day(
     day: dt.date | None = None,
     strategy: Strategy = DEFAULT,
     *,
+    terms: OrderTerms = AT_MARKET,
     strict: bool = False,
 ) -> DailyRun:
     """Run `day`, by default that of the broker's latest bar.
@@ -66,4 +69,5 @@ def run_day(
         return DailyRun(day, loads, inputs.spark.createDataFrame([], LINES))
     stored = History(warehouse["quotes_history"].read())
     allocator = Allocator(stored, inputs["universe_members"], strategy)
-    return DailyRun(day, loads, Rebalancer(inputs, allocator, day).publish_optimised(warehouse))
+    lines = Rebalancer(inputs, allocator, day).publish_optimised(warehouse, terms)
+    return DailyRun(day, loads, lines)

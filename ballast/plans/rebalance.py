@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from ballast.functions.clock import day_literal
 from ballast.operators import broker, optimiser, orders
+from ballast.operators.orders import AT_MARKET, OrderTerms
 from ballast.operators.skew import has_hot_group, lookup
 from ballast.plans.allocation import Allocator
 from ballast.plans.warehouse import Warehouse
@@ -29,14 +30,15 @@ class Rebalancer:
         self.day = day or self.allocator.history.latest_date
         self._partitions = [self.day] if self.day else []
 
-    def publish_optimised(self, warehouse: Warehouse) -> DataFrame:
+    def publish_optimised(self, warehouse: Warehouse, terms: OrderTerms = AT_MARKET) -> DataFrame:
         """Replace the day's `order_tickets` and `skipped_accounts`; other days stay.
 
+        Orders carry the given `terms`, except that a ticker without any price is sold at market.
         Returns every ticker that an account holds or has picked, even if it needs no order.
         """
         targets = materialise(self._dated(self.allocator.targets(self.inputs["accounts"])))
         trades = orders.trades_to_target(targets, self.inputs["positions"])
-        lines = materialise(orders.as_tickets(self._numbered(trades)))
+        lines = materialise(self._on_terms(self._numbered(trades), terms))
         warehouse["skipped_accounts"].replace_partitions(self._skipped(targets), self._partitions)
         warehouse["order_tickets"].replace_partitions(lines.where("qty > 0"), self._partitions)
         return lines
@@ -101,6 +103,16 @@ class Rebalancer:
     def _numbered(self, trades: DataFrame) -> DataFrame:
         return orders.in_sending_order(trades, split=self._has_huge_account)
 
+    def _on_terms(self, trades: DataFrame, terms: OrderTerms) -> DataFrame:
+        if not (prices := terms.prices()):
+            return orders.as_tickets(trades, terms.order_type, terms.time_in_force)
+        priced = lookup(trades, self.allocator.prices(), ["ticker"], "left")
+        tickets = orders.as_tickets(
+            priced.select(*trades.columns, "price"), terms.order_type, terms.time_in_force, **prices
+        )
+        order_type = F.when(F.col("price").isNull(), "market").otherwise(F.col("order_type"))
+        return tickets.withColumn("order_type", order_type).drop("price")
+
     def _skipped(self, targets: DataFrame) -> DataFrame:
         """The accounts that are not rebalanced, each with the `reason`."""
         gate = broker.gate_accounts(

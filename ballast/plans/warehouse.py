@@ -15,7 +15,7 @@ LOADED_QUOTES = f"universe_id bigint, table_name string, load_id bigint, {STORED
 
 TICKETS = """
     account_id bigint, as_of date, seq int, ticker string, side string, qty bigint,
-    order_type string, time_in_force string"""
+    order_type string, time_in_force string, limit_price double, stop_price double"""
 
 LIMIT_TICKETS = """
     account_id bigint, seq int, ticker string, side string, qty bigint, working_qty bigint,

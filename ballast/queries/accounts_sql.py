@@ -55,7 +55,7 @@ SELECT CASE grouping(venue, held) WHEN 0 THEN 'ticker' WHEN 1 THEN 'exchange'
             ELSE 'total' END AS level,
        coalesce(venue, '*') AS exchange, coalesce(held, '*') AS ticker,
        count(DISTINCT account_id) AS n_accounts, {_LONG_AND_SHORT}
-FROM placed GROUP BY ROLLUP (venue, held) HAVING count(*) > 0"""
+FROM placed GROUP BY ROLLUP (venue, held)"""
 
 HOLDINGS_VALUE_AT_RISK = f"""
 WITH {_VALUED},

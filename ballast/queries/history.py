@@ -1,9 +1,13 @@
 """Reading, reshaping and auditing daily bars."""
 
+import datetime as dt
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
 from ballast.operators import audits, frames, quotes
 from ballast.plans.history import History
+from ballast.plans.requests import request_bars
 from ballast.sources.inputs import Inputs
 from ballast.strategy import DEFAULT
 
@@ -22,6 +26,25 @@ def bars_scan(spark: SparkSession, folder: str, days: int = DEFAULT.lookback_day
     return bars.select("ticker", "date", *quotes.PRICES, "volume")
 
 
+def bar_request(
+    spark: SparkSession,
+    folder: str,
+    tickers: Sequence[str] | None = None,
+    start: dt.date | None = None,
+    end: dt.date | None = None,
+    num_bars: int = DEFAULT.bar_limit,
+    timeframe: str = "5min",
+) -> DataFrame:
+    """The latest bars of chosen tickers and days, at any timeframe from a minute to a day.
+
+    By default these are all universe tickers, over the look-back up to the broker's latest day.
+    """
+    inputs = Inputs(spark, folder)
+    end = end or frames.latest_bar_date(inputs["bar_frames"])
+    start = start or end and end - dt.timedelta(days=DEFAULT.lookback_days)
+    return request_bars(inputs, tickers, start, end, num_bars, timeframe)
+
+
 def quotes_history_scan(spark: SparkSession, folder: str) -> DataFrame:
     """The stored closes with their dates parsed; the other prices are not read."""
     return quotes.without_nan(_history(spark, folder).quotes).select("date", "ticker", "close")

@@ -1,6 +1,6 @@
 """The queries of `history` as DuckDB SQL."""
 
-from ballast.queries.shared_sql import BARS, QUOTES, no_nan, real_day, usable
+from ballast.queries.shared_sql import BAR_COLUMNS, BARS, QUOTES, TRADES, no_nan, real_day, usable
 
 _ALL_USABLE = " AND ".join(map(usable, ["open", "close", "high", "low"]))
 _PRICES = no_nan("open", "close", "high", "low")
@@ -18,6 +18,16 @@ SELECT tickr AS ticker, date, open, close, high, low, volume
 FROM newest_bars JOIN last_bar_day ON date BETWEEN as_of - 125 AND as_of
 WHERE tickr IN (SELECT ticker FROM universe_members)"""
 
+BAR_REQUEST = f"""
+WITH {BARS}, {TRADES},
+built AS (
+    SELECT ticker, time_bucket(INTERVAL 5 MINUTE, ts) AS bar_start, {BAR_COLUMNS}
+    FROM session_trades JOIN last_bar_day ON ts::DATE BETWEEN as_of - 125 AND as_of
+    WHERE ticker IN (SELECT ticker FROM universe_members) GROUP BY ticker, bar_start
+)
+SELECT * EXCLUDE (n_ticks) FROM built
+QUALIFY row_number() OVER (PARTITION BY ticker ORDER BY bar_start DESC) <= 200"""
+
 QUOTES_HISTORY_SCAN = f"WITH {QUOTES} SELECT date, ticker, {no_nan('close')} FROM quotes"
 
 HISTORY_SORTED = f"""

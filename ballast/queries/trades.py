@@ -1,11 +1,13 @@
 """Queries over the trade feed."""
 
+import datetime as dt
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from ballast.operators import audits, frames, momentum, ticks
-from ballast.operators.calendar import with_session
+from ballast.operators.calendar import with_next_open, with_session
 from ballast.sources.inputs import Inputs
 
 
@@ -16,6 +18,23 @@ def market_is_open(spark: SparkSession, folder: str) -> DataFrame:
     return with_session(prints, inputs["market_calendar"], "ts").drop("open_ts", "close_ts")
 
 
+def market_clock(
+    spark: SparkSession, folder: str, at: Sequence[dt.datetime | dt.date] | None = None
+) -> DataFrame:
+    """The day's hours, whether the market is open and when it next opens, at the given times.
+
+    A date stands for its midnight. By default the times are those at which the broker's frames
+    were fetched: a frame fetched while the market was open holds an unfinished bar.
+    """
+    inputs = Inputs(spark, folder)
+    times = inputs["bar_frames"].select(F.col("fetched_at").alias("ts"))
+    if at is not None:
+        given = F.lit([time.isoformat() for time in at]).cast("array<timestamp_ntz>")
+        times = spark.range(1).select(F.explode(given).alias("ts"))
+    calendar = inputs["market_calendar"]
+    return with_next_open(with_session(times.dropna().distinct(), calendar, "ts"), calendar, "ts")
+
+
 def bars_resample(
     spark: SparkSession, folder: str, timeframes: Sequence[str] = ("5min", "15min", "day")
 ) -> DataFrame:

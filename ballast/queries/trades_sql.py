@@ -9,6 +9,15 @@ SELECT DISTINCT tick_id, ticker, ts,
        phase = 'regular' AS is_open
 FROM ticks LEFT JOIN market_calendar ON ts::DATE = date"""
 
+MARKET_CLOCK = """
+SELECT ts, open_ts, close_ts,
+       CASE WHEN date IS NULL THEN 'closed' WHEN ts < open_ts THEN 'before'
+            WHEN ts < close_ts THEN 'regular' ELSE 'after' END AS phase,
+       phase = 'regular' AS is_open,
+       (SELECT min(later.open_ts) FROM market_calendar later WHERE later.open_ts > ts) AS next_open
+FROM (SELECT DISTINCT fetched_at AS ts FROM bar_frames WHERE fetched_at IS NOT NULL)
+LEFT JOIN market_calendar ON ts::DATE = date"""
+
 BARS_RESAMPLE = f"""
 WITH {TRADES},
 copies AS (

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ballast.operators import frames, orders
+from ballast.operators.orders import PRICE_TERMS, OrderTerms
 from ballast.plans.daily import run_day
 from ballast.plans.rebalance import Rebalancer
 from ballast.plans.warehouse import Warehouse
@@ -12,12 +13,26 @@ from ballast.sources.inputs import Inputs
 
 def daily_trading_run(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """Refresh both quote tables from the broker's bars, then rebalance every account from them."""
-    return run_day(Inputs(spark, folder), Warehouse(spark, output)).lines
+    return run_day(Inputs(spark, folder), Warehouse(spark, output)).lines.drop(*PRICE_TERMS)
 
 
 def rebalance_orders(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """Compare holdings with optimised targets, and publish the sells and buys that reach them."""
-    return Rebalancer(Inputs(spark, folder)).publish_optimised(Warehouse(spark, output))
+    lines = Rebalancer(Inputs(spark, folder)).publish_optimised(Warehouse(spark, output))
+    return lines.drop(*PRICE_TERMS)
+
+
+def order_tickets(
+    spark: SparkSession,
+    folder: str,
+    output: str | None = None,
+    terms: OrderTerms = OrderTerms("limit", "day", limit_margin=0.005),
+) -> DataFrame:
+    """Publish the optimised orders on chosen terms, and screen the tickets before they are sent."""
+    rebalancer, warehouse = Rebalancer(Inputs(spark, folder)), Warehouse(spark, output)
+    rebalancer.publish_optimised(warehouse, terms)
+    tickets = warehouse["order_tickets"].read([rebalancer.day])
+    return rebalancer.screen(tickets.drop("seq")).select(*tickets.columns, "verdict")
 
 
 def skipped_accounts(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
@@ -31,7 +46,8 @@ def equal_weight_rebalance(
     spark: SparkSession, folder: str, output: str | None = None
 ) -> DataFrame:
     """Publish the orders that leave every account with equal amounts of its momentum picks."""
-    return Rebalancer(Inputs(spark, folder)).publish_equal_weight(Warehouse(spark, output))
+    tickets = Rebalancer(Inputs(spark, folder)).publish_equal_weight(Warehouse(spark, output))
+    return tickets.drop(*PRICE_TERMS)
 
 
 def sell_orders(spark: SparkSession, folder: str) -> DataFrame:

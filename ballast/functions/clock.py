@@ -11,6 +11,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 MINUTE = 60
+HOUR = 3600
 DAY = 86_400
 
 

@@ -1,10 +1,13 @@
-"""The tables that the batch jobs publish under one output folder."""
+"""The tables that the batch and streaming jobs publish under one output folder."""
+
+from typing import NamedTuple
 
 from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
 
 from ballast.session import scratch_folder
 from ballast.sources.inputs import SCHEMAS, STORED_QUOTES
+from ballast.sources.keyed import KeyedTable
 from ballast.sources.tables import Table
 
 REJECTED_BARS = """
@@ -27,25 +30,72 @@ ALLOCATIONS = """
     universe_id bigint, as_of date, ticker string, status string, weight double, price double,
     allocation bigint"""
 
+CLOSES = "ticker string, date date, close double, frame_id bigint, place int"
+LIVE_QUOTES = f"{CLOSES}, open double, high double, low double"
+SCORES = "ticker string, last_date date, n_rows int, momentum double, batch_id bigint"
+TICKS = "tick_id bigint, ticker string, ts timestamp_ntz, price double, shares bigint"
+
+MINUTE_BARS = """
+    ticker string, bar_start timestamp_ntz, open double, high double, low double, close double,
+    volume bigint, n_ticks bigint, batch_id bigint"""
+
+ACCOUNT_VALUES = """
+    account_id bigint, n_marked bigint, net_value double, marked_at timestamp_ntz,
+    batch_id bigint"""
+
+LIMIT_ORDERS = """
+    record_id bigint, order_id bigint, symbol string, side string, limit_price double,
+    submitted_at timestamp_ntz"""
+
+TOUCHES = """
+    record_id bigint, order_id bigint, symbol string, tick_id bigint, touch_ts timestamp_ntz,
+    touch_price double"""
+
+# The number of a time's hour, as `clock.period_number` counts them.
+HOUR_OF = "floor(bigint({} - timestamp_ntz '0001-01-01 00:00:00') / 3600)"
 MONTH_OF_TEXT = "coalesce(cast(trunc(try_cast(date AS date), 'month') AS string), 'undated')"
 DESTINATION_BUCKET = "pmod(xxhash64(bigint(universe_id), table_name), 32)"
 
-# Each table's schema, and the expression that partitions it, if any.
+
+class Layout(NamedTuple):
+    """A table's schema, the expression that partitions it, and its keys if it is upserted into.
+
+    Of rows with equal keys the one that is `latest` in those columns counts, or else the `earliest`.
+    """
+
+    schema: str
+    partition: str | None = None
+    keys: str = ""
+    latest: str = ""
+    earliest: str = ""
+
+
 TABLES = {
-    "daily_quotes": (STORED_QUOTES, None),
-    "daily_quotes_rejects": (REJECTED_BARS, None),
-    "quotes_history": (STORED_QUOTES, None),
-    "quotes_history_rejects": (REJECTED_BARS, None),
-    "merged_history": (f"{STORED_QUOTES}, outcome string", MONTH_OF_TEXT),
-    "merged_history_rejects": (REJECTED_BARS, None),
-    "loaded_quotes": (LOADED_QUOTES, DESTINATION_BUCKET),
-    "loaded_quotes_rejects": (f"{SCHEMAS['quote_loads']}, faults array<string>", None),
-    "order_tickets": (TICKETS, "as_of"),
-    "skipped_accounts": (SKIPPED, "as_of"),
-    "equal_weight_tickets": (TICKETS, "as_of"),
-    "equal_weight_skipped": (SKIPPED, "as_of"),
-    "limit_tickets": (LIMIT_TICKETS, None),
-    "allocations": (ALLOCATIONS, "as_of"),
+    "daily_quotes": Layout(STORED_QUOTES),
+    "daily_quotes_rejects": Layout(REJECTED_BARS),
+    "quotes_history": Layout(STORED_QUOTES),
+    "quotes_history_rejects": Layout(REJECTED_BARS),
+    "merged_history": Layout(f"{STORED_QUOTES}, outcome string", MONTH_OF_TEXT),
+    "merged_history_rejects": Layout(REJECTED_BARS),
+    "loaded_quotes": Layout(LOADED_QUOTES, DESTINATION_BUCKET),
+    "loaded_quotes_rejects": Layout(f"{SCHEMAS['quote_loads']}, faults array<string>"),
+    "order_tickets": Layout(TICKETS, "as_of"),
+    "skipped_accounts": Layout(SKIPPED, "as_of"),
+    "equal_weight_tickets": Layout(TICKETS, "as_of"),
+    "equal_weight_skipped": Layout(SKIPPED, "as_of"),
+    "limit_tickets": Layout(LIMIT_TICKETS),
+    "allocations": Layout(ALLOCATIONS, "as_of"),
+    "live_quotes": Layout(LIVE_QUOTES, "trunc(date, 'month')", "ticker date", "frame_id place"),
+    "live_quotes_rejects": Layout(REJECTED_BARS, keys="frame_id place", earliest="date"),
+    "live_closes": Layout(CLOSES, keys="ticker date", latest="frame_id place"),
+    "live_scores": Layout(SCORES, keys="ticker", latest="batch_id"),
+    "live_ticks": Layout(TICKS, HOUR_OF.format("ts")),
+    "minute_bars": Layout(MINUTE_BARS, "date(bar_start)", "ticker bar_start", "batch_id"),
+    "marks": Layout(TICKS, keys="ticker", latest="ts tick_id"),
+    "account_values": Layout(ACCOUNT_VALUES, keys="account_id", latest="batch_id"),
+    "order_states": Layout(SCHEMAS["order_log"], keys="order_id", latest="updated_at record_id"),
+    "limit_orders": Layout(LIMIT_ORDERS, "trunc(date(submitted_at), 'month')"),
+    "limit_touches": Layout(TOUCHES, keys="record_id", earliest="touch_ts tick_id"),
 }
 
 
@@ -57,6 +107,10 @@ class Warehouse:
         self.folder = str(folder or scratch_folder(spark))
 
     def __getitem__(self, name: str) -> Table:
-        schema, partition = TABLES[name]
-        partition_by = F.expr(partition) if partition else None
-        return Table(self.spark, f"{self.folder}/{name}", schema, partition_by)
+        layout = TABLES[name]
+        partition_by = F.expr(layout.partition) if layout.partition else None
+        basics = self.spark, f"{self.folder}/{name}", layout.schema, partition_by
+        if not layout.keys:
+            return Table(*basics)
+        prefer = [*map(F.desc, layout.latest.split()), *layout.earliest.split()]
+        return KeyedTable(*basics, layout.keys.split(), prefer)

@@ -6,23 +6,17 @@ from pyspark.sql import functions as F
 from ballast.operators import frames
 from ballast.operators.momentum import trailing_scores
 from ballast.operators.ranking import top_n
-from ballast.plans.warehouse import REJECTED_BARS
 from ballast.strategy import DEFAULT, Strategy
-from ballast.streaming.job import KeyedTable, StreamJob
-
-CLOSES = "ticker string, date date, close double, frame_id bigint, place int"
-QUOTES = f"{CLOSES}, open double, high double, low double"
-SCORES = "ticker string, last_date date, n_rows int, momentum double, batch_id bigint"
+from ballast.streaming.job import StreamJob
 
 
 class QuoteIngest(StreamJob):
-    """Keeps the newest valid bar per ticker and date in `quotes`, and the invalid in `rejects`."""
+    """Keeps the newest valid bars in `live_quotes`, and the invalid in `live_quotes_rejects`."""
 
     def __init__(self, spark: SparkSession, folder: str | None = None) -> None:
         super().__init__(spark, folder)
-        table = self._table("quotes", QUOTES, F.trunc("date", "month"))
-        self.quotes = KeyedTable(table, ["ticker", "date"], [*map(F.desc, frames.VERSION)])
-        self.rejects = KeyedTable(self._table("rejects", REJECTED_BARS), frames.VERSION, ["date"])
+        self.quotes = self.warehouse["live_quotes"]
+        self.rejects = self.warehouse["live_quotes_rejects"]
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         entries = frames.bar_entries(batch)
@@ -34,7 +28,7 @@ class QuoteIngest(StreamJob):
 
 
 class LiveMomentum(StreamJob):
-    """Rescores the tickers that a batch has bars for, from the `closes` of their last window.
+    """Keeps `live_scores`, rescoring a batch's tickers from their last window of `live_closes`.
 
     A day that has left a ticker's window can never return to it, so older closes are let go.
     """
@@ -44,19 +38,16 @@ class LiveMomentum(StreamJob):
     ) -> None:
         super().__init__(spark, folder)
         self.strategy = strategy
-        self.closes = KeyedTable(
-            self._table("closes", CLOSES),
-            ["ticker", "date"],
-            [*map(F.desc, frames.VERSION)],
-            retain=lambda closes: top_n(closes, ["ticker"], [F.desc("date")], strategy.window),
-        )
-        self.scores = KeyedTable(self._table("scores", SCORES), ["ticker"], [F.desc("batch_id")])
+        self.closes, self.scores = self.warehouse["live_closes"], self.warehouse["live_scores"]
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         bars = frames.bar_entries(batch).where(frames.is_storable())
-        self.closes.upsert(bars, batch_id)
+        self.closes.upsert(bars, batch_id, self._last_window)
         scores = trailing_scores(self.closes.read(matching=bars.select("ticker")), self.strategy)
         self.scores.upsert(scores.withColumn("batch_id", F.lit(batch_id)), batch_id)
 
     def result(self) -> DataFrame:
         return self.scores.read().drop("batch_id")
+
+    def _last_window(self, closes: DataFrame) -> DataFrame:
+        return top_n(closes, ["ticker"], [F.desc("date")], self.strategy.window)

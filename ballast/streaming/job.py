@@ -1,62 +1,22 @@
-"""What the streaming jobs share: how they run, and the tables they upsert into."""
+"""What the streaming jobs share: how they run, and where their tables are."""
 
 from abc import ABC, abstractmethod
-from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from ballast.operators.ranking import Order, first_per_key
-from ballast.operators.skew import lookup
-from ballast.session import scratch_folder
-from ballast.sources.tables import Table, Transform
+from ballast.plans.warehouse import Warehouse
 
 
-class KeyedTable:
-    """A table with one row per key: of all rows ever upserted, the first in the order `prefer`.
+class StreamJob(ABC):
+    """A job with a `folder` of its own, by default a new part of the shared folder.
 
-    An upsert writes only the batch, and reading settles rivals. Whenever the table merges earlier
-    writes the losers go for good, and `retain` may discard other rows that no longer matter.
+    The folder holds its checkpoint and its tables, which a `Warehouse` opens by name.
     """
 
-    def __init__(
-        self,
-        table: Table,
-        keys: Sequence[str],
-        prefer: Order,
-        retain: Transform = lambda rows: rows,
-    ) -> None:
-        self.table = table
-        self.keys = keys
-        self.prefer = prefer
-        self.retain = retain
-
-    def upsert(self, rows: DataFrame, batch_id: int) -> None:
-        """Offer `rows`; each takes its key's place if it is preferred to the row there."""
-        self.table.append(
-            self._winners(rows), f"batch-{batch_id}", lambda old: self.retain(self._winners(old))
-        )
-
-    def read(self, matching: DataFrame | None = None) -> DataFrame:
-        """The current rows, optionally only those that match `matching` on its key columns."""
-        folders = self.table.folders()
-        rows = self.table.scan(folders)
-        if matching is not None:
-            rows = lookup(rows, matching.distinct(), matching.columns, "left_semi")
-        if any(len(writes) > 1 for writes in folders.values()):
-            rows = self._winners(rows)
-        return rows.select(*self.table.schema.names)
-
-    def _winners(self, rows: DataFrame) -> DataFrame:
-        return first_per_key(rows, self.keys, self.prefer)
-
-
-class StreamJob(ABC):
-    """A job whose tables and checkpoint live in `folder`, or in a new part of the shared folder."""
-
     def __init__(self, spark: SparkSession, folder: str | None = None) -> None:
-        self.spark = spark
-        self.folder = str(folder or scratch_folder(spark))
+        self.warehouse = Warehouse(spark, folder)
+        self.folder = self.warehouse.folder
 
     @abstractmethod
     def apply(self, batch: DataFrame, batch_id: int) -> None:
@@ -76,6 +36,3 @@ class StreamJob(ABC):
         """Process what has arrived since the job last ran, and return its result."""
         self.start(stream).awaitTermination()
         return self.result()
-
-    def _table(self, name: str, schema: str, partition_by: Column | None = None) -> Table:
-        return Table(self.spark, f"{self.folder}/{name}", schema, partition_by)

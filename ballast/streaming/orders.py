@@ -1,34 +1,23 @@
 """Streams of order status records."""
 
 import datetime as dt
-from collections.abc import Iterable
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ballast.functions.clock import is_one_of
+from ballast.functions.clock import HOUR, period_number
 from ballast.operators import broker
 from ballast.operators.ticks import priced_ticks
 from ballast.operators.touches import first_touches, new_limit_orders
-from ballast.sources.inputs import SCHEMAS
-from ballast.streaming.job import KeyedTable, StreamJob
-from ballast.streaming.trades import TICKS
-
-LIMIT_ORDERS = """
-    record_id bigint, order_id bigint, symbol string, side string, limit_price double,
-    submitted_at timestamp_ntz"""
-TOUCHES = """
-    record_id bigint, order_id bigint, symbol string, tick_id bigint, touch_ts timestamp_ntz,
-    touch_price double"""
+from ballast.streaming.job import StreamJob
 
 
 class OrderFills(StreamJob):
-    """Keeps each order's newest record in `orders`; the result totals them per holding."""
+    """Keeps each order's newest record in `order_states`; the result totals them per holding."""
 
     def __init__(self, spark: SparkSession, folder: str | None = None) -> None:
         super().__init__(spark, folder)
-        table = self._table("orders", SCHEMAS["order_log"])
-        self.orders = KeyedTable(table, ["order_id"], broker.newest_record_first())
+        self.orders = self.warehouse["order_states"]
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         self.orders.upsert(batch, batch_id)
@@ -38,19 +27,17 @@ class OrderFills(StreamJob):
 
 
 class LimitTouches(StreamJob):
-    """Keeps in `touches` the first trade at each new limit order's price.
+    """Keeps in `limit_touches` the first trade at each new limit order's price.
 
-    Either side may arrive late, so both are stored. A batch's trades meet all orders of their
-    days, its orders meet the trades that came before, and the earliest touch stands.
+    Either side may arrive late, so both are stored. A batch's trades meet the orders of their own
+    and the previous hour, its orders meet the stored trades of their own and the next hour, and
+    the earliest touch stands.
     """
 
     def __init__(self, spark: SparkSession, folder: str | None = None) -> None:
         super().__init__(spark, folder)
-        self.orders = self._table("orders", LIMIT_ORDERS, F.trunc(_day_submitted(), "month"))
-        self.ticks = self._table("ticks", TICKS, F.col("ts").cast("date"))
-        self.touches = KeyedTable(
-            self._table("touches", TOUCHES), ["record_id"], ["touch_ts", "tick_id"]
-        )
+        self.orders, self.ticks = self.warehouse["limit_orders"], self.warehouse["live_ticks"]
+        self.touches = self.warehouse["limit_touches"]
 
     @staticmethod
     def merge(order_log: DataFrame, ticks: DataFrame) -> DataFrame:
@@ -61,27 +48,21 @@ class LimitTouches(StreamJob):
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         new_orders = batch.where(F.col("record_id").isNotNull()).select(*self.orders.schema.names)
         new_ticks = batch.where(F.col("tick_id").isNotNull()).select(*self.ticks.schema.names)
-        order_days = [day for (day,) in new_orders.select(_day_submitted()).distinct().collect()]
-        # An order's half hour can run past midnight.
-        earlier = self.ticks.folders(_with_neighbours(order_days, 1))
+        submitted = period_number("submitted_at", HOUR)
+        # One row for each hour of the calendar at most.
+        order_hours = new_orders.select(submitted).distinct().collect()
+        earlier = self.ticks.folders({hour + step for (hour,) in order_hours for step in (0, 1)})
 
         self.orders.append(new_orders, f"batch-{batch_id}")
-        tick_days = map(dt.date.fromisoformat, self.ticks.append(new_ticks, f"batch-{batch_id}"))
-        reached = _with_neighbours(tick_days, -1)
-        waiting = self.orders.read({day.replace(day=1) for day in reached})
+        tick_hours = self.ticks.append(new_ticks, f"batch-{batch_id}")
+        reached = {int(hour) - step for hour in tick_hours for step in (0, 1)}
+        months = {(dt.date.min + dt.timedelta(hours=hour)).replace(day=1) for hour in reached}
+        waiting = self.orders.read(months).where(submitted.isin([*reached]))
 
-        touches = first_touches(waiting.where(is_one_of(_day_submitted(), reached)), new_ticks)
+        touches = first_touches(waiting, new_ticks)
         if earlier:
             touches = touches.unionByName(first_touches(new_orders, self.ticks.scan(earlier)))
         self.touches.upsert(touches, batch_id)
 
     def result(self) -> DataFrame:
         return self.touches.read()
-
-
-def _day_submitted() -> Column:
-    return F.col("submitted_at").cast("date")
-
-
-def _with_neighbours(days: Iterable[dt.date], shift: int) -> set[dt.date]:
-    return {day + dt.timedelta(days=step) for day in days for step in (0, shift)}

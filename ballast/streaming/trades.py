@@ -7,34 +7,25 @@ from ballast.functions.clock import MINUTE, period_number
 from ballast.operators import broker, ticks
 from ballast.operators.skew import lookup
 from ballast.session import materialise
-from ballast.streaming.job import KeyedTable, StreamJob
-
-TICKS = "tick_id bigint, ticker string, ts timestamp_ntz, price double, shares bigint"
-BARS = """
-    ticker string, bar_start timestamp_ntz, open double, high double, low double, close double,
-    volume bigint, n_ticks bigint, batch_id bigint"""
-VALUES = """
-    account_id bigint, n_marked bigint, net_value double, marked_at timestamp_ntz,
-    batch_id bigint"""
+from ballast.streaming.job import StreamJob
 
 
 class MinuteBars(StreamJob):
-    """Keeps one-minute `bars`, rebuilding from the stored `ticks` each bar that a batch touches.
+    """Keeps `minute_bars`, rebuilding from `live_ticks` each bar that a batch touches.
 
-    Both tables are partitioned by day, so a late print reads only the day it belongs to.
+    Ticks are stored by the hour, so a batch reads only the hours that its prints belong to.
     """
 
     def __init__(self, spark: SparkSession, folder: str | None = None) -> None:
         super().__init__(spark, folder)
-        self.ticks = self._table("ticks", TICKS, F.col("ts").cast("date"))
-        bars = self._table("bars", BARS, F.col("bar_start").cast("date"))
-        self.bars = KeyedTable(bars, ["ticker", "bar_start"], [F.desc("batch_id")])
+        self.ticks, self.bars = self.warehouse["live_ticks"], self.warehouse["minute_bars"]
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         minute = period_number("ts", MINUTE).alias("minute")
         arrived, before = ticks.priced_ticks(batch), self.ticks.folders()
-        days = self.ticks.append(arrived, f"batch-{batch_id}")
-        earlier = self.ticks.scan({day: before.get(day, []) for day in days}).select("*", minute)
+        hours = self.ticks.append(arrived, f"batch-{batch_id}")
+        folders = {hour: before.get(hour, []) for hour in hours}
+        earlier = self.ticks.scan(folders).select("*", minute)
         touched = arrived.select("ticker", minute).distinct()
         neighbours = lookup(earlier, touched, touched.columns, "left_semi").drop("minute")
         bars = ticks.tick_bars(neighbours.unionByName(arrived), "minute")
@@ -45,19 +36,14 @@ class MinuteBars(StreamJob):
 
 
 class AccountValues(StreamJob):
-    """Keeps each ticker's latest trade in `marks`, and revalues the accounts that a batch moves."""
+    """Keeps each ticker's latest trade in `marks`, and the `account_values` that they move."""
 
     def __init__(
         self, spark: SparkSession, positions: DataFrame, folder: str | None = None
     ) -> None:
         super().__init__(spark, folder)
         self.holdings = materialise(broker.holdings(positions))
-        self.marks = KeyedTable(
-            self._table("marks", TICKS), ["ticker"], [*map(F.desc, ticks.TRADE_ORDER)]
-        )
-        self.values = KeyedTable(
-            self._table("values", VALUES), ["account_id"], [F.desc("batch_id")]
-        )
+        self.marks, self.values = self.warehouse["marks"], self.warehouse["account_values"]
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         trades = ticks.priced_ticks(batch)

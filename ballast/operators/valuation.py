@@ -39,7 +39,7 @@ def exposure(values: DataFrame, assets: DataFrame) -> DataFrame:
     measures = [F.count_distinct("account_id").alias("n_accounts"), *_long_and_short()]
     parts = placed.groupingSets([["exchange", "ticker"], ["exchange"]], "exchange", "ticker")
     # Unlike the top of a rollup, a plain aggregate has its row even when nothing is held.
-    total = values.agg(F.lit("total").alias("level"), *measures)
+    total = values.agg(F.lit("total").alias("level"), *measures).fillna(0)
     return (
         parts.agg(level.alias("level"), *measures)
         .unionByName(total, allowMissingColumns=True)

@@ -55,7 +55,7 @@ class LimitTouches(StreamJob):
 
         self.orders.append(new_orders, f"batch-{batch_id}")
         tick_hours = self.ticks.append(new_ticks, f"batch-{batch_id}")
-        reached = {int(hour) - step for hour in tick_hours for step in (0, 1)}
+        reached = {max(int(hour) - step, 0) for hour in tick_hours for step in (0, 1)}
         months = {(dt.date.min + dt.timedelta(hours=hour)).replace(day=1) for hour in reached}
         waiting = self.orders.read(months).where(submitted.isin([*reached]))
 

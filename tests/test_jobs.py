@@ -142,6 +142,13 @@ def test_loads_may_arrive_over_several_runs_in_any_order(awkward, inputs, wareho
     assert_same(stored, run_sql(awkward, ingest_sql.STORE_QUOTE_LOADS))
 
 
+def test_a_load_leaves_the_files_of_other_destinations_untouched(inputs, warehouse):
+    lines = inputs["quote_loads"]
+    before = set(refresh.store_loads(lines.where("universe_id != 2"), warehouse).inputFiles())
+    after = set(refresh.store_loads(lines.where("universe_id = 2"), warehouse).inputFiles())
+    assert before and before < after
+
+
 def test_invalid_lines_are_quarantined_with_their_faults(inputs, warehouse):
     refresh.report_loads(inputs["quote_loads"], warehouse)
     faults = dict(rows_of(warehouse["loaded_quotes_rejects"].read(), "load_id", "faults"))
@@ -184,17 +191,27 @@ def test_a_rebalance_publishes_the_orders_that_reach_the_targets(spark, market,
     assert_lines_reach_targets(
         pandas_of(lines), pandas_of(portfolios.target_allocation(spark, market)), market
     )
-    assert_tickets_are(warehouse, lines, day("2024-06-28"))
+    at_market = lines.withColumns(dict.fromkeys(orders.PRICE_TERMS, F.lit(None).cast("double")))
+    assert_tickets_are(warehouse, at_market, day("2024-06-28"))
 
 
-@pytest.mark.parametrize("query", [trading.rebalance_orders, trading.equal_weight_rebalance])
-def test_one_absurd_budget_does_not_stop_the_other_accounts(spark, awkward, tmp_path, query):
+@pytest.mark.parametrize(
+    "query, skipped",
+    [
+        (trading.rebalance_orders, "skipped_accounts"),
+        (trading.equal_weight_rebalance, "equal_weight_skipped"),
+    ],
+)
+def test_one_absurd_budget_fails_its_own_account_only(
+    spark, awkward, tmp_path, warehouse, query, skipped
+):
     absurd = variant(
         tmp_path,
         accounts=[*made_up.accounts(), (50, 1, 0.0, False, 100, 1e300)],
         positions=[*made_up.positions(), (50, "AAA", "-5", "1")],
     )
-    assert_same(query(spark, absurd).where("account_id != 50"), query(spark, awkward))
+    assert_same(query(spark, absurd, warehouse.folder), query(spark, awkward))
+    assert (50, "too_many_shares") in rows_of(warehouse[skipped].read(), "account_id", "reason")
 
 
 def test_every_account_left_out_has_a_reason(spark, awkward):

@@ -5,6 +5,7 @@ import re
 import pytest
 from pyspark.sql import DataFrame
 
+from ballast.plans.history import History
 from ballast.queries.catalog import QUERIES
 from ballast.sources.tables import Table
 from tests.support import AS_IF_HUGE, settings, side_by_side
@@ -16,6 +17,11 @@ def plan_of(rows: DataFrame) -> str:
     return rows._jdf.queryExecution().simpleString()
 
 
+def final_plan_of(rows: DataFrame) -> str:
+    rows.collect()
+    return plan_of(rows).split("== Initial Plan ==")[0]
+
+
 @pytest.fixture
 def plans_of(spark, awkward, monkeypatch):
     """The plans of the named queries, and of everything that they checkpoint or write."""
@@ -69,12 +75,37 @@ def test_date_ranges_reach_the_scan(plans_of, name, pushed):
 
 def test_a_hot_ticker_is_cut_to_its_window_before_the_shuffle(spark, plans_of):
     with settings(spark, AS_IF_HUGE):
-        assert re.search(r"WindowGroupLimit \[ticker.*125, Partial", plans_of("top_momentum"))
+        assert re.search(r"WindowGroupLimit \[ticker.*125, Partial", plans_of("expected_returns"))
+
+
+@pytest.mark.parametrize("name", ["top_momentum", "universe_picks"])
+def test_picking_alone_cuts_every_ticker_to_its_window_before_the_shuffle(plans_of, name):
+    assert re.search(r"WindowGroupLimit \[ticker.*125, Partial", plans_of(name))
+
+
+@pytest.mark.parametrize("name", ["latest_cross_section", "lookback_range", "top_momentum"])
+def test_the_latest_date_is_found_without_counting(plans_of, name, monkeypatch):
+    for count in ("has_hot_ticker", "rows_by_date"):
+        monkeypatch.delattr(History, count)
+    assert plans_of(name)
 
 
 @pytest.mark.parametrize("name", ["target_allocation", "momentum_walk_forward", "market_beta"])
 def test_the_history_is_scanned_and_shuffled_once(spark, awkward, name):
-    result = QUERIES[name](spark, awkward)
-    result.collect()
-    final_plan = plan_of(result).split("== Initial Plan ==")[0]
+    final_plan = final_plan_of(QUERIES[name](spark, awkward))
     assert len(re.findall(r"FileScan parquet \[date#\d+,tickr", final_plan)) == 1
+
+
+@pytest.mark.parametrize("name", ["expected_returns", "daily_returns"])
+def test_returns_score_the_tickers_once(spark, awkward, name):
+    final_plan = final_plan_of(QUERIES[name](spark, awkward))
+    assert len(re.findall(r"WindowGroupLimit \[ticker.*125, Final", final_plan)) == 1
+
+
+def test_both_quote_tables_come_from_one_pass_over_the_frames(plans_of):
+    assert plans_of("refresh_quotes").count("Generate posexplode(bars") == 1
+
+
+def test_versions_of_bars_take_one_shuffle_and_one_sort(plans_of):
+    plan = plans_of("bars_to_long")
+    assert (plan.count("Exchange "), plan.count("Sort [")) == (1, 1)

@@ -32,6 +32,21 @@ def test_a_group_is_hot_only_above_the_limit(spark, rows):
         assert skew.has_hot_group(rows, "key") and not skew.has_hot_group(rows, "value")
 
 
+def test_a_sample_tells_a_hot_group_from_an_ordinary_one(spark, rows):
+    with settings(spark, {skew.MAX_GROUP_ROWS: "1500"}):
+        assert skew.seems_hot(rows, "key") and not skew.seems_hot(rows, "id")
+
+
+def test_the_accounts_of_a_hot_book_are_fanned_out_by_many_tasks(spark):
+    accounts = spark.range(900).selectExpr("id", "if(id % 3 = 0, 0, id % 100) AS book")
+    balances = spark.range(100 * 30).selectExpr("id % 100 AS book", "id AS balance")
+    with settings(spark, {skew.MAX_GROUP_ROWS: "300"}):
+        joined = skew.fanned_out(accounts, balances, ["book"], "id", 30)
+    assert_same(joined, accounts.join(balances, "book"))
+    tasks = pandas_of(joined.withColumn("task", F.spark_partition_id())).query("book == 0").task
+    assert tasks.nunique() > 5 and tasks.value_counts(normalize=True).max() < 0.3
+
+
 def test_sliced_running_sums_equal_windowed_ones(rows):
     sums = {"so_far": F.col("value"), "n": F.lit(1)}, {"total": F.col("value")}
     order = [F.desc("value"), "id"]

@@ -8,6 +8,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from ballast.functions import shares as share_search
+from ballast.functions import weights as solver
 from ballast.functions.shares import whole_shares
 from ballast.functions.weights import least_volatile, max_sharpe, risk_matrix, variance
 from tests import by_hand
@@ -24,6 +25,16 @@ def random_models(seed: int, count: int, size: int, days: int) -> tuple[np.ndarr
     return 252 * returns.mean(axis=2), risk_matrix(covariances)
 
 
+def estimates_of(prices: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    returns = prices[:, :, 1:] / prices[:, :, :-1] - 1
+    covariances = np.array([252 * np.cov(series).ravel() for series in returns])
+    return 252 * returns.mean(axis=2), risk_matrix(covariances)
+
+
+def random_walks(count: int, size: int, days: int) -> np.ndarray:
+    return 100 * np.exp(np.random.default_rng(1).normal(5e-4, 0.02, (count, size, days)).cumsum(2))
+
+
 def least_variance(mu: np.ndarray, cov: np.ndarray, target: float) -> float:
     """Try every subset of tickers, with the return constraint binding and not."""
     best = np.inf
@@ -62,6 +73,37 @@ def test_dust_does_not_stall_the_descent_on_a_singular_covariance(days):
     assert unearned.max() < 1e-4
 
 
+@pytest.mark.parametrize("close, wild", [(1e-6, 1), (1e-12, 1), (1e-6, 2)])
+def test_a_ticker_with_one_absurd_close_cannot_make_the_optimum_worse(close, wild):
+    prices = random_walks(40, 10, 200)
+    prices[:, range(wild), range(50, 50 + 9 * wild, 9)] = close
+
+    def safest_and_best(mu: np.ndarray, risk: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        safest, best = least_volatile(mu, risk, np.zeros(40)), max_sharpe(mu, risk, np.zeros(40))
+        return variance(safest, risk), np.vecdot(best, mu) / np.sqrt(variance(best, risk))
+
+    (least, sharpe), (clean_least, clean_sharpe) = (
+        safest_and_best(*estimates_of(part)) for part in (prices, prices[:, wild:])
+    )
+    assert (least <= clean_least * (1 + 1e-9)).all() and (sharpe >= clean_sharpe - 1e-9).all()
+
+
+def test_small_eigenvalues_are_raised_exactly_beside_a_huge_one():
+    twins = np.array([[1e16, 0, 0], [0, 0.04, 0.04], [0, 0.04, 0.04]])
+    raised = risk_matrix(twins.reshape(1, 9))[0, 1:, 1:]
+    np.testing.assert_allclose(np.linalg.eigvalsh(raised), [1e-6, 0.08], 1e-6)
+
+
+@pytest.mark.parametrize("gamma", [0.0, 1.0])
+def test_five_hundred_tickers_over_few_days_take_few_steps(gamma, monkeypatch):
+    monkeypatch.setattr(solver, "MAX_STEPS", 40)
+    mu, risk = estimates_of(random_walks(1, 500, 87))
+    (w,) = max_sharpe(mu, risk, np.array([gamma]))
+    volatility = np.sqrt(w @ risk[0] @ w)
+    slopes = 2 * gamma * w - mu[0] / volatility + w @ mu[0] * (risk[0] @ w) / volatility**3
+    assert w @ slopes - slopes.min() < 1e-6 * np.abs(slopes).max()
+
+
 def test_equal_weights_are_left_when_they_are_a_peak():
     flat = risk_matrix(np.zeros((1, 4)))
     assert sorted(max_sharpe(np.full((1, 2), -0.02), flat, np.ones(1))[0]) == [0, 1]
@@ -104,6 +146,7 @@ def test_a_target_that_one_ticker_meets_exactly_is_no_trap():
         pytest.param(100, [0.5, 0.5], [60, 10], [1, 4], id="fewer cheap shares buy a dear one"),
         pytest.param(100, [0.5, 0.5], [60, 60], [1, 0], id="a tie goes to the first ticker"),
         pytest.param(100, [0.5, 0.5], [150, 200], [0, 0], id="nothing is affordable"),
+        pytest.param(1e16, [1.0], [2.0], [5 * 10**15], id="sixteen digits"),
         pytest.param(0.3, [1.0, 0.0], [0.1, 0.01], [3, 0], id="an exact fit in decimals only"),
     ],
 )
@@ -152,3 +195,26 @@ def test_a_search_that_outgrows_memory_is_halved_with_the_same_result(monkeypatc
     expected = whole_shares(*problems)
     monkeypatch.setattr(share_search, "MAX_CELLS", 10)
     np.testing.assert_array_equal(whole_shares(*problems), expected)
+
+
+def test_one_portfolio_is_searched_in_pieces_of_bounded_size(monkeypatch):
+    random = np.random.default_rng(2)
+    problems = np.full((20, 12), 1 / 12), random.uniform(5, 900, (20, 12)).round(2), np.full(20, 5e3)
+    complete, held = share_search._complete, []
+
+    def counting(partials, *rest):
+        held.append(len(partials.owner) * (partials.shares.shape[1] > 0))
+        return complete(partials, *rest)
+
+    for name, value in {"MAX_CELLS": 10, "LEAST_PIECE": 3, "_complete": counting}.items():
+        monkeypatch.setattr(share_search, name, value)
+    for case in zip(whole_shares(*problems), *problems):
+        by_hand.assert_closest_shares(*case)
+    assert max(held) == 3
+
+
+def test_only_the_portfolio_with_uncountable_shares_has_no_answer():
+    prices = np.array([[2.0, 1e-300], [2.0, 1e-300], [2.0, 4.0]])
+    weights = np.array([[0.5, 0.5], [1.0, 0.0], [0.5, 0.5]])
+    found = whole_shares(weights, prices, np.array([100.0, 1e12, 1e300]))
+    np.testing.assert_array_equal(found, [[np.nan] * 2, [5e11, 0], [np.nan] * 2])

@@ -7,12 +7,15 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from ballast.cli import main
+from ballast.plans.warehouse import Warehouse
 from ballast.queries import streams, streams_sql
 from ballast.sources import tables
 from ballast.sources.inputs import SCHEMAS, Inputs
 from ballast.streaming.bars import QuoteIngest
-from ballast.streaming.orders import OrderFills
-from tests.support import assert_same, interrupted_at, rows_of, run_sql
+from ballast.streaming.orders import LimitTouches, OrderFills
+from ballast.streaming.trades import MinuteBars
+from tests.support import assert_same, frame, interrupted_at, moment, rows_of, run_sql
 
 FEEDS = ("ticks", "bar_frames", "order_log")
 
@@ -26,6 +29,15 @@ PUBLISHES = {
     "stream_limit_touches": 3,
 }
 
+# The tables that hold a row for each row of a query's result.
+RESULT_TABLES = {
+    "stream_quotes_ingest": "live_quotes",
+    "stream_momentum": "live_scores",
+    "stream_minute_bars": "minute_bars",
+    "stream_account_value": "account_values",
+    "stream_limit_touches": "limit_touches",
+}
+
 
 def deliver(source: str, folder: Path, part: int, parts: int) -> str:
     """Add one random share of each feed's rows to `folder`, so that most of them arrive late."""
@@ -54,6 +66,39 @@ def test_late_input_and_crashes_do_not_change_the_result(
                 query(spark, folder, str(tmp_path / "out"))
         assert_same(query(spark, folder, str(tmp_path / "out")), run_sql(folder, statement))
 
+    stored = Warehouse(spark, tmp_path / "out")[RESULT_TABLES.get(name, "order_states")].read()
+    keys = statement if name in RESULT_TABLES else "SELECT DISTINCT order_id FROM order_log"
+    assert stored.count() == run_sql(folder, keys).num_rows
+
+
+def test_a_batch_reads_only_the_hours_that_it_touches(spark, tmp_path, monkeypatch, capsys):
+    def prints(*times: str):
+        rows = [(hash(t) % 10**9, "AAA", moment(f"2024-07-02 {t}"), 10.0, 1) for t in times]
+        return frame(spark, SCHEMAS["ticks"], rows)
+
+    order = {"record_id": 1, "order_id": 1, "symbol": "AAA", "side": "buy", "status": "new"}
+    order |= {"order_type": "limit", "limit_price": 10.0, "submitted_at": moment("2024-07-02 11:50")}
+    orders = frame(spark, SCHEMAS["order_log"], [order])
+    bars, touches = MinuteBars(spark, tmp_path / "bars"), LimitTouches(spark, tmp_path / "touches")
+    whole_day = prints(*(f"{hour}:05" for hour in range(10, 16)))
+    bars.apply(whole_day, 0)
+    touches.apply(LimitTouches.merge(orders.limit(0), whole_day), 0)
+
+    scan, hours_read = tables.Table.scan, []
+
+    def recording(table, folders):
+        if table.path.endswith("live_ticks"):
+            hours_read.append({time.hour for (time,) in rows_of(scan(table, folders), "ts")})
+        return scan(table, folders)
+
+    monkeypatch.setattr(tables.Table, "scan", recording)
+    bars.apply(prints("12:05:30"), 1)
+    touches.apply(LimitTouches.merge(orders, prints()), 1)
+    assert hours_read == [{12}, {11, 12}]
+    assert rows_of(touches.result(), "touch_ts") == [(moment("2024-07-02 12:05"),)]
+    main(["show", "minute_bars", "--output", bars.folder])
+    assert capsys.readouterr().out.count("2024-07-02 12:05:00") == 1
+
 
 @pytest.mark.parametrize("name", PUBLISHES)
 def test_a_batch_that_was_applied_but_not_recorded_counts_once(spark, awkward, tmp_path, name):

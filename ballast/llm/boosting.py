@@ -1,4 +1,4 @@
-"""Gradient-boosted trees for two classes (Friedman, 2001), as arrays that tasks evaluate in bulk."""
+"""Gradient-boosted trees for two classes (Friedman, 2001), held and evaluated as arrays."""
 
 from dataclasses import dataclass
 
@@ -29,7 +29,8 @@ class BoostedTrees:
                 at = first + node
                 values = rows.take(row_starts + self.split_features.take(at))
                 node = 2 * node + (values > self.thresholds.take(at))
-            result[start : start + stride] = self.leaf_values.take(first + node - leaves).sum(axis=1)
+            values = self.leaf_values.take(first + node - leaves)
+            result[start : start + stride] = values.sum(axis=1)
         return result
 
 
@@ -48,8 +49,11 @@ def _grow_tree(bins, edges, gradients, curvatures, allowed, depth: int) -> Boost
         )
         other_pull, other_mass = pull[..., -1:] - pull, mass[..., -1:] - mass
         gain = pull**2 / (mass + RIDGE) + other_pull**2 / (other_mass + RIDGE)
-        feature, last_bin = np.divmod((gain * allowed[:, None]).reshape(nodes, -1).argmax(axis=1), BINS)
-        features[nodes : 2 * nodes], thresholds[nodes : 2 * nodes] = feature, edges[last_bin, feature]
+        feature, last_bin = np.divmod(
+            (gain * allowed[:, None]).reshape(nodes, -1).argmax(axis=1), BINS
+        )
+        features[nodes : 2 * nodes] = feature
+        thresholds[nodes : 2 * nodes] = edges[last_bin, feature]
         node = 2 * node + (bins[np.arange(count), feature[node]] > last_bin[node])
     pull, mass = (np.bincount(node, values, 2**depth) for values in (gradients, curvatures))
     return BoostedTrees(features[None], thresholds[None], (pull / (mass + RIDGE))[None])
@@ -71,7 +75,9 @@ def fit_trees(
     random = np.random.default_rng(seed)
     edges = np.quantile(features, np.arange(1, BINS + 1) / BINS, axis=0, method="lower")
     edges[0], edges[-1] = features.min(axis=0), np.inf
-    bins = np.column_stack([np.searchsorted(*pair).astype(np.uint8) for pair in zip(edges.T, features.T)])
+    bins = np.column_stack(
+        [np.searchsorted(*pair).astype(np.uint8) for pair in zip(edges.T, features.T)]
+    )
     log_odds, grown = np.zeros(len(labels)), []
     for _ in range(trees):
         chances = 0.5 + 0.5 * np.tanh(log_odds / 2)

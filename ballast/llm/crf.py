@@ -80,7 +80,7 @@ class ChainModel:
     transitions: np.ndarray
 
     def scores(self, features: np.ndarray) -> np.ndarray:
-        """Each token's score for each tag; `features` has a row per template, a column per token."""
+        """Each token's score for each tag; `features` has a column for each token."""
         scores = np.zeros((len(TAGS), features.shape[1]), np.float32)
         for template in features:
             for tag in (BEGIN, INSIDE):
@@ -119,7 +119,9 @@ def fit_chain(
             previous[own[:-1]] = OUTSIDE
             np.add.at(observed, (previous, truth), 1)
             np.add.at(observed, (truth[own[1:] - 1], OUTSIDE), 1)
-            parts = zip((model.weights, model.transitions), (by_feature, observed - expected), squares)
+            parts = zip(
+                (model.weights, model.transitions), (by_feature, observed - expected), squares
+            )
             for values, gradient, square in parts:
                 gradient -= penalty * values
                 square += gradient**2

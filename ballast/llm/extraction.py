@@ -44,7 +44,9 @@ def train_extractor(labelled: DataFrame, max_nodes: int = 100_000) -> BoostedTre
             has_text = forest.over_subtrees(forest.own_chars) > 0
             yield pa.record_batch({"node": pack_rows(rows[has_text])})
 
-    nodes = store(labelled.select(whole_text("html").alias("html")).mapInArrow(examples, "node binary"))
+    nodes = store(
+        labelled.select(whole_text("html").alias("html")).mapInArrow(examples, "node binary")
+    )
     if not (count := nodes.count()):
         raise ValueError("the labelled pages hold no text to learn from")
     drawn = nodes.withColumn("draw", uniform("node")).where(F.col("draw") < max_nodes / count)

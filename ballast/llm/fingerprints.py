@@ -115,7 +115,9 @@ def locate_edits(before: DataFrame, after: DataFrame) -> DataFrame:
         named = version.where(F.col("doc_id").isNotNull())
         return named.groupBy("doc_id").agg(F.max("tree").alias(name))
 
-    versions = (F.struct(F.lit(s).alias("change"), F.col(s)["sections"]) for s in ("removed", "added"))
+    versions = (
+        F.struct(F.lit(s).alias("change"), F.col(s)["sections"]) for s in ("removed", "added")
+    )
     sections = (
         one_per_id(before, "removed")
         .join(one_per_id(after, "added"), "doc_id", "full")

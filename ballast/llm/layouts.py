@@ -88,13 +88,17 @@ class _Site:
             return self.box(f"<h3>{self.link(8)}</h3>{self.blurb()}", self.pick("div", "article"))
 
         inner = self.links(9) if self.chance(0.7) else self.several(teaser, 2, 4)
-        return self.box(self.maybe(0.7, self.title) + inner, "aside", "related more share tags", False)
+        return self.box(
+            self.maybe(0.7, self.title) + inner, "aside", "related more share tags", False
+        )
 
     def sidebar(self) -> str:
         def about() -> str:
             return self.maybe(0.7, self.title) + self.blurb(self.pick(20, 80))
 
-        inner = self.several(lambda: self.pick(self.related, self.related, about, self.notice)(), 1, 3)
+        inner = self.several(
+            lambda: self.pick(self.related, self.related, about, self.notice)(), 1, 3
+        )
         return self.box(inner, "aside", "sidebar side rail widget aside complementary")
 
     def comments(self) -> str:
@@ -106,7 +110,8 @@ class _Site:
             text = self.several(lambda: f"<p>{self.words(2, most)}</p>", 1, 2)
             return self.box(author + text + self.maybe(0.3, self.link), tag, names)
 
-        inner = self.maybe(0.7, self.title) + self.several(comment, 1, 6) + self.maybe(0.3, self.form)
+        inner = self.maybe(0.7, self.title) + self.several(comment, 1, 6)
+        inner += self.maybe(0.3, self.form)
         return self.box(inner, "section", WORD_CUES["comment word"], False)
 
     def footer(self) -> str:
@@ -123,7 +128,8 @@ class _Site:
     def paragraph(self) -> str:
         text = self.words(1, self.paragraph_words)
         for _ in range(self.pick(0, 0, 0, 0, 1, 1, 3)):
-            text += self.pick(self.link(4), f"<b>{self.words(1, 4)}</b>", "<br>") + self.words(3, 15)
+            text += self.pick(self.link(4), f"<b>{self.words(1, 4)}</b>", "<br>")
+            text += self.words(3, 15)
         return f"<{self.paragraph_tag}>{text}</{self.paragraph_tag}>"
 
     def passage(self) -> str:
@@ -132,7 +138,9 @@ class _Site:
 
         others = (
             lambda: self.title() + self.paragraph(),
-            lambda: self.box(self.maybe(0.7, self.title) + self.several(self.paragraph, 1, 4), "section"),
+            lambda: self.box(
+                self.maybe(0.7, self.title) + self.several(self.paragraph, 1, 4), "section"
+            ),
             lambda: f"<ul>{items('li', self.pick(4, 25))}</ul>",
             lambda: f"<blockquote>{self.blurb(50)}</blockquote>",
             lambda: f"<pre>{self.words(3, 40)}</pre>",
@@ -155,7 +163,9 @@ class _Site:
         body += self.maybe(0.15, self.related) + self.maybe(0.1, self.comments)
         body += self.maybe(0.1 * max(self.semantic, self.telling) ** 4, self.footer)
         outside, inside = (headline, "") if self.chance(0.12) else ("", headline)
-        return outside + self.box(inside + body, self.pick("article", "article", "main"), WORD_CUES["content word"], True)
+        return outside + self.box(
+            inside + body, self.pick("article", "article", "main"), WORD_CUES["content word"], True
+        )
 
     def page(self) -> str:
         if self.chance(0.1):
@@ -165,10 +175,13 @@ class _Site:
             return f'<body {LABEL_ATTRIBUTE}="1">{body}</body>'
         richness = self.pick(0.2, 0.6, 1.0, 1.0)
         middle = self.maybe(0.96, self.article)
-        middle += self.maybe(0.3 * richness, self.related) + self.maybe(0.5 * richness, self.comments)
+        middle += self.maybe(0.3 * richness, self.related) + self.maybe(
+            0.5 * richness, self.comments
+        )
         if self.chance(0.4):
             middle = self.box(self.maybe(0.2, self.menu) + middle, "main", "main content primary")
-        columns = [self.maybe(0.25 * richness, self.sidebar), middle, self.maybe(0.5 * richness, self.sidebar)]
+        left, right = (self.maybe(share * richness, self.sidebar) for share in (0.25, 0.5))
+        columns = [left, middle, right]
         if self.chance(0.08):
             middle = f"<table><tr><td>{'</td><td>'.join(columns)}</td></tr></table>"
         else:
@@ -177,7 +190,9 @@ class _Site:
         before, between, after, last = (self.maybe(p, self.notice) for p in (0.15, 0.3, 0.15, 0.15))
         body = before + top + between + middle + after + self.maybe(0.85, self.footer) + last
         if self.chance(0.08):
-            body = self.pick(f'<div class="{self.pick(*MISLEADING_NAMES)}">{body}</div>', f"<form>{body}</form>")
+            body = self.pick(
+                f'<div class="{self.pick(*MISLEADING_NAMES)}">{body}</div>', f"<form>{body}</form>"
+            )
         for _ in range(self.pick(0, 0, 0, 1, 2, 5)):
             body = self.box(body)
         return f"<body>{body}</body>"

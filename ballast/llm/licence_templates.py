@@ -21,7 +21,9 @@ NAMING_PHRASES = {
 
 def _gnu(label: str, name: str, version: str) -> tuple[Template, ...]:
     return (
-        Template(label, f"licensed under the {name}, version {version}", (f"{name} version {version}",)),
+        Template(
+            label, f"licensed under the {name}, version {version}", (f"{name} version {version}",)
+        ),
         Template(
             label,
             f"is free software: you can redistribute it and/or modify it under the terms of the "

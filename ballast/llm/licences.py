@@ -20,7 +20,9 @@ from ballast.llm.tables import whole_text, with_fields
 from ballast.llm.words import ALPHANUMERIC, Words
 
 FINDING = pa.struct({"label": pa.string(), "word": pa.int64(), "score": pa.float64()})
-SCAN = pa.struct({"n_words": pa.int64(), "mentions": pa.list_(FINDING), "notices": pa.list_(FINDING)})
+SCAN = pa.struct(
+    {"n_words": pa.int64(), "mentions": pa.list_(FINDING), "notices": pa.list_(FINDING)}
+)
 
 
 def _words(text: str) -> list[bytes]:

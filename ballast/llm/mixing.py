@@ -42,6 +42,7 @@ def repeating_weights(cycle: Sequence[float]) -> Weights:
             )
         )
         parts = ordered.groupBy("part").agg(F.count("*").alias("n"), F.min("serial").alias("first"))
+        # One row for each partition, so this window is small.
         before = F.sum("n").over(Window.orderBy("part")) - F.col("n")
         shifts = parts.select("part", (before - F.col("first")).alias("shift"))
         turn = (F.col("serial") + F.col("shift")) % len(cycle)

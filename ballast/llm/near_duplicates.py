@@ -91,7 +91,9 @@ class MinHash:
         words, width = Words.of(texts, NOT_SPACE), self.shingle_words
         hashes = words.hashes()
         padded = np.append(hashes, np.zeros(width, np.uint64))
-        windows = scramble(sum(padded[n : n + len(hashes)] * (s | 1) for n, s in enumerate(seeds(width))))
+        windows = scramble(
+            sum(padded[n : n + len(hashes)] * (s | 1) for n, s in enumerate(seeds(width)))
+        )
         sets = []
         for start, stop in zip(words.offsets, words.offsets[1:]):
             if 0 < stop - start < width:
@@ -150,7 +152,9 @@ def _keepers(docs: DataFrame, method: MinHash) -> DataFrame:
     sets = store(
         signed.where(F.col("n_shingles") > 0)
         .groupBy("digest")
-        .agg(F.min("row").alias("row"), *(F.first(name).alias(name) for name in ("bands", "sketch")))
+        .agg(
+            F.min("row").alias("row"), *(F.first(name).alias(name) for name in ("bands", "sketch"))
+        )
         .withColumn("id", F.monotonically_increasing_id())
     )
     neighbourhoods = linked_classes(

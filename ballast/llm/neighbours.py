@@ -81,7 +81,7 @@ class VantageTree:
             node, start, stop = pending.pop()
             if stop - start > LEAF_SIZE:
                 own, middle = points[order[start:stop]], (start + stop) // 2
-                # Distances from an outlying point vary the most, so its shell cuts the fewest balls.
+                # Distances from an outlying point vary the most, which makes for the best bounds.
                 vantages[node] = own[_distances(own, own.mean(axis=0)).argmax()]
                 distances = _distances(own, vantages[node])
                 by_distance = np.argsort(distances, kind="stable")
@@ -112,11 +112,12 @@ class VantageTree:
                     ((2 * node, start, middle), beyond < 0),
                     ((2 * node + 1, middle, stop), ~(beyond < 0)),
                 ):
-                    visit(*child, asking, np.where(own_side, gap, across), at_home & own_side, first_pass)
+                    least = np.where(own_side, gap, across)
+                    visit(*child, asking, least, at_home & own_side, first_pass)
 
-        count = len(nearest.queries)
+        everyone = np.arange(len(nearest.queries))
         for first_pass in (True, False):
-            visit(1, 0, len(self.ids), np.arange(count), np.zeros(count), np.ones(count, bool), first_pass)
+            visit(1, 0, len(self.ids), everyone, np.zeros(len(everyone)), everyone >= 0, first_pass)
 
 
 def _usable(vectors: DataFrame) -> DataFrame:
@@ -156,7 +157,11 @@ def build_index(vectors: DataFrame, shard_values: int = 1 << 19) -> DataFrame:
 
 
 def search(
-    index: DataFrame, queries: DataFrame, k: int = 10, factor: float = FACTOR, block_size: int = 1024
+    index: DataFrame,
+    queries: DataFrame,
+    k: int = 10,
+    factor: float = FACTOR,
+    block_size: int = 1024,
 ) -> DataFrame:
     """The `k` nearest indexed rows of each query: `query_id`, `rank`, `vec_id` and `score`.
 

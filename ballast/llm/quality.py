@@ -85,7 +85,9 @@ class View:
         folds = np.append(known["fold"].to_numpy(), np.full(len(taught), -1))
         held_out = np.zeros(len(known))
         for fold in range(FOLDS):
-            without = _fit_logistic(features[folds != fold], labels[folds != fold], penalty, weights)
+            without = _fit_logistic(
+                features[folds != fold], labels[folds != fold], penalty, weights
+            )
             held_out[np.flatnonzero(folds == fold)] = _margins(without, features[folds == fold])
         good = labels[: len(known)] == 1
         softened = np.where(good, 1 - 1 / (good.sum() + 2), 1 / ((~good).sum() + 2))
@@ -125,7 +127,9 @@ class QualityModel:
             return pa.StructArray.from_arrays(columns, fields=list(SCORES))
 
         scored = with_fields(docs, map_views(docs, self.metadata_columns, scores, SCORES))
-        return scored.withColumn("kept", F.col("kept") & F.col("text").rlike(r"\S").eqNullSafe(True))
+        return scored.withColumn(
+            "kept", F.col("kept") & F.col("text").rlike(r"\S").eqNullSafe(True)
+        )
 
 
 def _labelled(corpus: DataFrame, labels: DataFrame, size: int) -> DataFrame:
@@ -151,8 +155,9 @@ def _pseudo_labels(
         return as_lists(len(views) * np.arange(len(packed) + 1), sure.ravel())
 
     def confident(rows: DataFrame) -> DataFrame:
-        judged = rows.withColumn("by", by_piece(F.col("views"), lambda: verdicts, pa.list_(pa.int8())))
-        return judged.select("*", F.posexplode("by").alias("teacher", "verdict")).where("verdict != 0")
+        by_view = by_piece(F.col("views"), lambda: verdicts, pa.list_(pa.int8()))
+        each = F.posexplode("verdicts").alias("teacher", "verdict")
+        return rows.withColumn("verdicts", by_view).select("*", each).where("verdict != 0")
 
     counts = dict(confident(unlabelled).groupBy("teacher").count().collect())
     chances = [(2 * size + 50) / counts[n] if n in counts else 0.0 for n in range(len(views))]
@@ -201,7 +206,9 @@ def co_train(
     views = [View.fit(*view, known, known[:0]) for view in VIEWS]
     lessons = [[], []]
     for exchange in range(exchanges):
-        offers = _pseudo_labels(unlabelled, views, confidence, min(per_exchange, len(known)), exchange)
+        offers = _pseudo_labels(
+            unlabelled, views, confidence, min(per_exchange, len(known)), exchange
+        )
         lessons = [[*earlier, offer] for earlier, offer in zip(lessons, reversed(offers))]
         views = [View.fit(*view, known, pa.concat_tables(own)) for view, own in zip(VIEWS, lessons)]
     return QualityModel(*views, tuple(metadata))

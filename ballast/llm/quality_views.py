@@ -10,7 +10,6 @@ from collections.abc import Sequence
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType
@@ -39,7 +38,7 @@ def _histograms(offsets: np.ndarray, values: np.ndarray, width: int) -> np.ndarr
 
 
 def _repetition(hashes: np.ndarray, offsets: np.ndarray) -> np.ndarray:
-    """Words that equal the one before, that end a triple seen before, and that are the commonest."""
+    """Count words that equal the one before, end a triple seen before, or are the commonest."""
     count, owner, half = len(offsets) - 1, owners_of(offsets), np.uint64(32)
 
     def distinct(values: np.ndarray, owners: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -59,7 +58,7 @@ def _repetition(hashes: np.ndarray, offsets: np.ndarray) -> np.ndarray:
 
 
 def content_view(texts: pa.Array) -> np.ndarray:
-    """Square roots of shares: of pairs of byte kinds, hashed words, word lengths and repetitions."""
+    """Square roots of the shares of byte-kind pairs, hashed words, lengths and repetitions."""
     data, offsets = joined_bytes(texts)
     kinds = np.frombuffer((b"\n" + data).translate(KIND_OF_BYTE), np.uint8)
     pairs = kinds[:-1] * len(BYTE_KINDS) + kinds[1:]

@@ -25,7 +25,9 @@ SECRET_NAMES = """password passwd pwd pass passphrase secret token api_key apike
     client_secret access_token auth_token db_password secret_key private_key x-api-key""".split()
 HARMLESS_NAMES = """id user name host path url version color commit checksum sha256 md5 etag uuid
     order_id request_id build mode title level region timeout""".split()
-PLACEHOLDERS = ("null", "None", "true", "false", "${SECRET}", "<your token>", "********", "os.getenv(name)")
+PLACEHOLDERS = (
+    "null", "None", "true", "false", "${SECRET}", "<your token>", "********", "os.getenv(name)"
+)
 ASSIGNMENTS = ("{}=|", "{} = |", '{} = "|"', "{} = '|'", '{}="|"', "{}: |", '"{}": "|",', "--{}=|")
 
 # Stretches of text, each with whether it is a secret.
@@ -44,26 +46,28 @@ class _Writer:
 
     def token(self) -> str:
         if self.random.random() < 0.1:
-            return ".".join(start + self.draw(BASE62 + "-_", 20, 60) for start in ("eyJ", "eyJ", ""))
+            return ".".join(
+                start + self.draw(BASE62 + "-_", 20, 60) for start in ("eyJ", "eyJ", "")
+            )
         prefix, *body = self.random.choice(TOKEN_FORMATS)
         return prefix + self.draw(*body)
 
     def password(self) -> str:
         chosen = self.word().title() + self.draw("!#$%*_-", 0, 1) + self.draw(digits, 1, 4)
-        return self.random.choice(
-            [chosen, self.word() + self.draw(digits, 2, 4), self.draw(BASE62, 8, 20), self.draw(HEX, 12, 64)]
-        )
+        generated = self.draw(BASE62, 8, 20), self.draw(HEX, 12, 64)
+        return self.random.choice([chosen, self.word() + self.draw(digits, 2, 4), *generated])
 
     def harmless(self) -> str:
         word, number = self.word, lambda most: self.draw(digits, 1, most)
+        mailbox = word() + self.draw("._", 0, 1) + word() + self.draw(digits, 0, 4)
         return self.random.choice(
             [
                 "-".join(self.draw(HEX, length) for length in (8, 4, 4, 4, 12)),
-                f"{word()}{self.draw('._', 0, 1)}{word()}{self.draw(digits, 0, 4)}@{word()}.example",
+                f"{mailbox}@{word()}.example",
                 f"https://{word()}.example/{word()}/{word()}-{word()}-{number(6)}?page={number(2)}",
                 f"/{word()}/{word()}_{word()}/{word()}{number(2)}.txt",
                 ".".join(number(3) for _ in range(self.random.randint(2, 4))),
-                f"+{number(2)}-{self.draw(digits, 3)}-{self.draw(digits, 3)}-{self.draw(digits, 4)}",
+                f"+{number(2)}-" + "-".join(self.draw(digits, length) for length in (3, 3, 4)),
                 f"20{number(2)}-0{number(1)}-1{number(1)}T1{number(1)}:30:00Z",
                 word() + "".join(word().title() for _ in range(self.random.randint(1, 4))),
                 f"{word()}_{word()}_{word()}".upper(),
@@ -76,10 +80,15 @@ class _Writer:
         )
 
     def assigned(self, names: list[str], value: str, secret: bool) -> Parts:
-        name = self.random.choice([str.lower, str.lower, str.upper, str.title])(self.random.choice(names))
+        spell = self.random.choice([str.lower, str.lower, str.upper, str.title])
+        name = spell(self.random.choice(names))
         before, after = self.random.choice(ASSIGNMENTS).format(name).split("|")
         return [(before, False), (value, secret), (after, False)]
 
+    def address(self) -> Parts:
+        scheme, user, host = (self.word() for _ in range(3))
+        return [(f"{scheme}://{user}:", False), (self.password(), True), (f"@{host}.test", False)]
+
     def key_file(self) -> Parts:
         lines = [self.draw(BASE62 + "+/", 64) for _ in range(self.random.randint(1, 3))]
         body = [part for line in lines for part in ((line, True), ("\n", False))]
@@ -93,11 +102,13 @@ class _Writer:
             lambda: self.assigned([*SECRET_NAMES, word()], self.token(), True): 4,
             lambda: [(self.token(), True)]: 5,
             lambda: [("Authorization: Bearer ", False), (self.token(), True)]: 1,
-            lambda: [(f"{word()}://{word()}:", False), (self.password(), True), (f"@{word()}.example", False)]: 2,
+            self.address: 2,
             self.key_file: 1,
             lambda: self.assigned([*HARMLESS_NAMES, word(), word()], self.harmless(), False): 8,
             lambda: self.assigned(SECRET_NAMES, choice(PLACEHOLDERS), False): 2,
-            lambda: [(f"{choice(['commit ', 'sha256:', 'md5 = '])}{self.draw(HEX, 7, 64)}", False)]: 1,
+            lambda: [
+                (f"{choice(['commit ', 'sha256:', 'md5 = '])}{self.draw(HEX, 7, 64)}", False)
+            ]: 1,
             lambda: [(f"{choice([*SECRET_NAMES, 'private key', 'key'])} {word()}", False)]: 3,
             lambda: [(self.harmless(), False)]: 10,
         }

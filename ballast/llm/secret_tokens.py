@@ -1,7 +1,6 @@
 """Tokens, and what the secret tagger knows of each: its shape, its neighbours and its file."""
 
 import re
-import string
 
 import numpy as np
 import pyarrow as pa
@@ -10,16 +9,20 @@ from ballast.llm.batches import owners_of
 from ballast.llm.words import ALPHANUMERIC, NOT_SPACE, Words, byte_class, joined_bytes
 
 # Words that announce a secret, words that announce a harmless value, and others worth knowing.
-SECRET_CUES = "apikey auth authorization bearer credential key pass passphrase passwd password pwd secret token"
-HARMLESS_CUES = "build checksum color commit etag host id md5 name order path sha256 url user uuid version"
-OTHER_WORDS = """akia basic begin end env environ false getenv ghp glpat http https live none npm null
-    private sk test true xoxb your"""
+SECRET_CUES = """apikey auth authorization bearer credential key pass passphrase passwd password
+    pwd secret token"""
+HARMLESS_CUES = """build checksum color commit etag host id md5 name order path sha256 url user
+    uuid version"""
+OTHER_WORDS = """akia basic begin end env environ false getenv ghp glpat http https live none npm
+    null private sk test true xoxb your"""
 LEXICON = [word.encode() for word in f"{SECRET_CUES} {HARMLESS_CUES} {OTHER_WORDS}".split()]
 
 # A token's word is 0 if it is unknown, a symbol's own byte, or 128 plus its place in the lexicon.
 WORDS = 128 + len(LEXICON)
 CUE_OF_WORD = np.repeat(
-    [0, 1, 2, 0], [128, *(len(words.split()) for words in (SECRET_CUES, HARMLESS_CUES, OTHER_WORDS))]
+    [0, 1, 2, 0], [
+        128, *(len(words.split()) for words in (SECRET_CUES, HARMLESS_CUES, OTHER_WORDS))
+    ]
 ).astype(np.int8)
 IS_QUOTE, IS_ASSIGNMENT = (np.isin(np.arange(WORDS), list(signs)) for signs in (b"\"'`", b":="))
 PRIVATE, KEY = (128 + LEXICON.index(word) for word in (b"private", b"key"))
@@ -33,7 +36,7 @@ TRAITS_OF_BYTE = bytes(
 LENGTH_STEP = np.searchsorted([1, 3, 5, 8, 12, 19, 31], np.arange(33)).astype(np.int16)
 PLAIN_SHAPES, SHAPES = 32 * 8, 32 * 8 * 4
 VALUE_BYTES = byte_class(rb"[0-9A-Za-z\x80-\xFF+/_-]")
-PROSE_MARKS = np.isin(np.arange(WORDS), list(set(string.punctuation.encode()) - set(b"=:\"{}[]_/")))
+IS_CODE_MARK = np.isin(np.arange(WORDS), list(b'"/:=[]_{}'))
 
 WORD_NEIGHBOURS, SHAPE_NEIGHBOURS = (-4, -3, -2, -1, 1, 2), (-2, -1, 1, 2)
 SETTINGS, FILE_KINDS = 12, 6
@@ -68,7 +71,8 @@ class Tokens:
         """The value of the token so many places on, or 0 beyond the ends of the text."""
         moved = np.roll(values, -distance)
         for step in range(min(-distance, 0), max(-distance, 0)):
-            moved[(self.offsets + step) % max(len(moved), 1) if len(moved) else []] = 0
+            edge = self.offsets + step
+            moved[edge[(edge >= 0) & (edge < len(moved))]] = 0
         return moved
 
     def _shapes(self) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -83,7 +87,9 @@ class Tokens:
         own = [
             np.bitwise_or.reduceat(traits, self.starts).astype(np.int16),
             self.ends - self.starts,
-            np.bincount(np.searchsorted(self.ends, np.flatnonzero(turns), "right"), None, len(self.ends)),
+            np.bincount(
+                np.searchsorted(self.ends, np.flatnonzero(turns), "right"), None, len(self.ends)
+            ),
         ]
         in_value = np.frombuffer(self.data.translate(VALUE_BYTES), bool)
         opens = ~(in_value[self.starts] & in_value[self.starts - 1])
@@ -93,7 +99,9 @@ class Tokens:
             combine.at(total, value[later], measure[later])
 
         def shape(kinds: np.ndarray, length: np.ndarray, changes: np.ndarray) -> np.ndarray:
-            restless = (changes > 1).astype(np.int16) + (changes > 4) + (5 * changes > 2 * length + 5)
+            restless = (changes > 1).astype(np.int16) + (changes > 4) + (
+                5 * changes > 2 * length + 5
+            )
             return kinds + 32 * LENGTH_STEP[np.minimum(length, 32)] + PLAIN_SHAPES * restless
 
         return shape(*own), shape(*whole)[value], opens
@@ -102,16 +110,20 @@ class Tokens:
         """Whether a token opens or continues an assigned value, and what kind of name that has."""
         follows_quote = self._neighbour(IS_QUOTE[word], -1)
         cue, assigns = CUE_OF_WORD[word], IS_ASSIGNMENT[word]
-        named = assigns * (1 + np.where(follows_quote, self._neighbour(cue, -2), self._neighbour(cue, -1)))
+        named = assigns * (
+            1 + np.where(follows_quote, self._neighbour(cue, -2), self._neighbour(cue, -1))
+        )
         opening = np.where(follows_quote, self._neighbour(named, -2), self._neighbour(named, -1))
         resets = (opening > 0) | ~attached | follows_quote
         latest = np.maximum.accumulate(np.where(resets, np.arange(len(word)), 0))
-        return np.where(opening > 0, opening + 4 * follows_quote, 8 + opening[latest]).astype(np.int16)
+        return np.where(
+            opening > 0, opening + 4 * follows_quote, 8 + opening[latest]
+        ).astype(np.int16)
 
     def _file_kinds(self, word: np.ndarray) -> np.ndarray:
-        """Whether a token's text is prose, mixed or code, and whether it speaks of a private key."""
+        """Whether a token's text is prose, mixed or code, and whether it has a private key."""
         counts = np.maximum(np.diff(self.offsets), 1)
-        code_marks = ~self.is_word & ~PROSE_MARKS[word]
+        code_marks = IS_CODE_MARK[word]
         density = np.bincount(self.owner[code_marks], minlength=len(counts)) / counts
         kinds = np.searchsorted([0.1, 0.25], density).astype(np.int16)
         kinds[np.unique(self.owner[(word == KEY) & (self._neighbour(word, -1) == PRIVATE)])] += 3
@@ -129,7 +141,9 @@ class Tokens:
         setting = self._settings(word, attached)
 
         def beside(values: np.ndarray, distance: int) -> np.ndarray:
-            return 2 * self._neighbour(values, distance) + (attached if distance < 0 else joins_next)
+            return 2 * self._neighbour(values, distance) + (
+                attached if distance < 0 else joins_next
+            )
 
         templates = [
             *(beside(word, distance) for distance in WORD_NEIGHBOURS),

@@ -21,7 +21,9 @@ def sentence(seed: int, count: int = 30) -> str:
 
 
 def prose(seed: int, paragraphs: int = 4) -> str:
-    return "\n".join(sentence(100_000 * seed + n, 20 + (seed + 7 * n) % 40) for n in range(paragraphs))
+    return "\n".join(
+        sentence(100_000 * seed + n, 20 + (seed + 7 * n) % 40) for n in range(paragraphs)
+    )
 
 
 def edited(text: str, changes: int, seed: int) -> str:

@@ -60,7 +60,9 @@ def test_held_out_layouts_are_extracted_almost_exactly(extract):
     pages = [training_page(seed) for seed in range(10**6, 10**6 + 300)]
     texts = extract([page.replace(LABEL_ATTRIBUTE, "title") for page in pages])
     found = {(n, block) for n, text in enumerate(texts) for block in text.split("\n\n") if block}
-    wanted = {(n, b.text) for n, page in enumerate(pages) for b in parse(page) if b.is_main and b.text}
+    wanted = {
+        (n, b.text) for n, page in enumerate(pages) for b in parse(page) if b.is_main and b.text
+    }
     assert len(found & wanted) >= 0.96 * max(len(found), len(wanted))
 
 
@@ -93,7 +95,9 @@ def test_decoding_finds_the_best_selection_without_contradictions(seed):
     def consistent(kept: np.ndarray) -> bool:
         return set(parent[1:][kept[1:]]) == {node for node in parent if kept[node]}
 
-    best = max(filter(consistent, map(np.array, product([False, True], repeat=9))), key=log_odds.dot)
+    best = max(
+        filter(consistent, map(np.array, product([False, True], repeat=9))), key=log_odds.dot
+    )
     np.testing.assert_array_equal(extraction.consistent_choice(log_odds, parent, levels), best)
 
 

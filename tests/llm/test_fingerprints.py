@@ -51,7 +51,9 @@ def test_likeness_is_the_share_of_common_paragraphs(spark):
         ("aaaa", "bbbb", 0.0),
     ]
     pairs = frame(spark, "one string, other string, expected double", cases)
-    for found, expected in pairs.select(likeness(*map(merkle_tree, ["one", "other"])), "expected").collect():
+    for found, expected in pairs.select(
+        likeness(*map(merkle_tree, ["one", "other"])), "expected"
+    ).collect():
         assert found == pytest.approx(expected)
 
 
@@ -74,7 +76,9 @@ def test_differing_branches_lead_to_the_edited_paragraphs(spark):
 
 def test_an_insertion_leaves_the_other_sections_as_they_were(spark):
     text = prose(2, 200)
-    digests = trees(spark, [(1, text), (2, "new\n" + text)]).select("tree.sections.digest").collect()
+    digests = trees(
+        spark, [(1, text), (2, "new\n" + text)]
+    ).select("tree.sections.digest").collect()
     old, new = (set(row.digest) for row in digests)
     assert len(old) > 10 and len(old ^ new) <= 2
 

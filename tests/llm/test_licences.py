@@ -3,11 +3,13 @@
 import re
 
 from ballast.llm import queries
+from ballast.llm.__main__ import main
 from ballast.llm.licence_templates import NAMING_PHRASES, TEMPLATES
 from ballast.llm.licences import scan_licences
 from tests.llm.corpus import LONG_TEXT, assert_clashes_survive, documents, prose, with_clashes
 
 MIT = TEMPLATES[0].text
+OTHERS = {"gpl-3": "Public License, version 3", "all-rights-reserved": "All rights reserved"}
 
 
 def mentions_by_hand(text: str | None) -> tuple[int, list[tuple]]:
@@ -35,8 +37,7 @@ def test_the_query_counts_every_mention_and_adds_labels(spark, sample, sample_do
         starts, base = [start for _, start in mentions], {label for label, _ in mentions}
         ends = min(starts, default=None), max(starts, default=None)
         assert row[1:6] == (n_words, len(starts), *ends, ",".join(sorted(base)))
-        others = {"gpl-3": "General Public License, version 3", "all-rights-reserved": "All rights reserved"}
-        assert row.labels == ",".join(sorted(base | {k for k, v in others.items() if v in text}))
+        assert row.labels == ",".join(sorted(base | {k for k, v in OTHERS.items() if v in text}))
         assert 0.7 <= row.score <= 1 if row.labels else row.score == 0
 
 
@@ -55,7 +56,9 @@ def test_rewording_passes_but_not_without_order_or_key_phrases(spark):
         "All of their rights were reserved for the public.",
     ]
     found = notices_of(spark, texts)
-    assert [[notice.label for notice in notices] for notices in found] == [["mit"], [], [], ["gpl-2"], []]
+    assert [
+        [notice.label for notice in notices] for notices in found
+    ] == [["mit"], [], [], ["gpl-2"], []]
     assert found[0][0].word in (3, 4) and 0.8 < found[0][0].score < 1
 
 
@@ -64,9 +67,16 @@ def test_odd_rows_and_phrases_that_span_rows(spark, odd_docs):
     docs = odd_docs.unionByName(with_clashes(documents(spark, list(enumerate(texts))).coalesce(1)))
     scanned = scan_licences(with_clashes(docs, "mentions", "n_words"))
     for row in scanned.collect():
-        assert (row.n_words, [mention[:2] for mention in row.mentions]) == mentions_by_hand(row.text)
+        assert (
+            row.n_words, [mention[:2] for mention in row.mentions]
+        ) == mentions_by_hand(row.text)
     assert_clashes_survive(scanned)
 
 
 def test_no_rows_give_no_rows(no_docs):
     assert scan_licences(no_docs).collect() == []
+
+
+def test_the_command_line_saves_a_report(spark, sample, sample_docs, tmp_path):
+    main(["licence_report", "--data", sample, "--save", f"{tmp_path}/report"])
+    assert spark.read.parquet(f"{tmp_path}/report").count() == len(sample_docs)

@@ -73,7 +73,8 @@ def test_the_first_occurrence_of_each_group_stays(spark):
         (5, f"{chinese}\n{chinese[:30]}梦{chinese[31:]}。"),
         (None, f"{own[3]}\n{own[2]}"),
     ]
-    assert rows_of(dedup_lines(documents(spark, rows)), "doc_id", "text", "n_lines", "n_removed") == [
+    result = dedup_lines(documents(spark, rows))
+    assert rows_of(result, "doc_id", "text", "n_lines", "n_removed") == [
         (1, rows[1][1], 4, 0),
         (2, f"\n{own[0]}\n---", 5, 2),
         (3, f"{shuffled}\n{own[2]}", 3, 1),
@@ -96,7 +97,9 @@ def test_a_crowd_in_many_blocks_is_grouped_as_by_testing_all_pairs(spark):
     with support.settings(spark, support.AS_IF_HUGE | {MAX_BROADCAST_ROWS: "0"}):
         small_blocks = FuzzyLines(block_lines=10, block_bytes=8000)
         result = dedup_lines(documents(spark, list(enumerate(lines))), small_blocks)
-        assert rows_of(result, "doc_id", "n_removed") == [(n, roots.get(n, n) < n) for n in range(150)]
+        assert rows_of(result, "doc_id", "n_removed") == [
+            (n, roots.get(n, n) < n) for n in range(150)
+        ]
 
 
 def test_odd_rows_without_repeats_are_left_as_they_are(odd_docs):

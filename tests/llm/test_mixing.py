@@ -28,7 +28,9 @@ def copies_by_hand(source: pd.DataFrame) -> pd.Series:
     size, target = source["size"], source.target.iloc[0]
     whole, remainder = divmod(target, size.sum())
     inclusion = np.minimum(1, np.log1p(size) * remainder / (size * np.log1p(size)).sum())
-    ranked = size[(source.draw / (1 - source.draw) * (1 - inclusion) / inclusion).sort_values().index]
+    ranked = size[
+        (source.draw / (1 - source.draw) * (1 - inclusion) / inclusion).sort_values().index
+    ]
     return whole + (ranked.cumsum() - ranked / 2 <= remainder)
 
 
@@ -37,7 +39,8 @@ def test_the_query_takes_the_pareto_sample_nearest_to_each_target(spark, sample,
         "doc_id", uniform(F.lit(0), "doc_id", "text").alias("draw")
     )
     mix = pandas_of(queries.source_mix(spark, sample).join(draws, "doc_id")).set_index("doc_id")
-    assert mix["size"].to_dict() == sample_docs.text.str.encode("utf-8").map(bytes.split).map(len).to_dict()
+    words = sample_docs.text.map(lambda text: len(text.encode().split()))
+    assert mix["size"].to_dict() == words.to_dict()
     sizes = mix.groupby("source")["size"].sum()
     targets = targets_by_hand(sizes, pd.Series(dict(zip(sizes.index, cycle([1, 2, 3])))))
     for name, source in mix.groupby("source"):
@@ -59,10 +62,11 @@ def test_what_small_sources_cannot_supply_goes_to_the_others(spark):
 def test_inclusion_follows_the_preference_and_not_the_partitioning(spark):
     docs = spark.range(8000).selectExpr("id AS doc_id", "'word' AS text", "'a' AS source")
     liking = F.lit([0.0, 1.0, 3.0, float("nan")])[(F.col("doc_id") % 4).cast("int")]
-    first, second = (
-        rows_of(mixing.mix_sources(rows, mixing.named_weights({"a": 1}), 0.2, preference=lambda _: liking), "doc_id", "copies")
+    mixes = (
+        mixing.mix_sources(rows, mixing.named_weights({"a": 1}), 0.2, preference=lambda _: liking)
         for rows in (docs, docs.repartition(3))
     )
+    first, second = (rows_of(mix, "doc_id", "copies") for mix in mixes)
     assert first == second
     shares = np.array(first)[:, 1].reshape(-1, 4).mean(axis=0)
     np.testing.assert_allclose(shares, [0, 0.2, 0.6, 0], atol=0.03)
@@ -77,7 +81,9 @@ def test_odd_rows_all_get_a_decision(odd_docs):
     assert mix[mix.doc_id <= 3][["size", "copies", "taken"]].eq(0).all(axis=None)
     assert mix[mix.doc_id == 5].copies.nunique() == 1
     assert (mix.taken == mix.copies * mix["size"]).all() and mix.copies.max() == 3
-    assert mix.groupby("source", dropna=False).target.first().sum() == pytest.approx(mix["size"].sum())
+    assert mix.groupby(
+        "source", dropna=False
+    ).target.first().sum() == pytest.approx(mix["size"].sum())
 
 
 def test_no_rows_give_no_rows(no_docs):

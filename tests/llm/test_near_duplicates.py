@@ -63,14 +63,18 @@ def test_a_crowd_that_fills_many_blocks_and_links_at_the_threshold(spark):
         small_blocks = MinHash(block_sketches=40, block_bytes=50_000)
         found = rows_of(near_duplicate_classes(documents(spark, [*texts.items()]), small_blocks))
     assert found == classes_by_hand(texts)
-    assert [row[2] for row in found[200:]] == [200, 200, 202, 203, *[204] * 4, 208, 208, 210, 211, 212]
+    assert [row[2] for row in found[200:]] == [
+        200, 200, 202, 203, *[204] * 4, 208, 208, 210, 211, 212
+    ]
 
 
 @pytest.mark.parametrize("similarity", [0.75, 0.9, 0.97])
 def test_odd_sketches_estimate_high_similarities(similarity):
     method, starts = MinHash(), range(0, 200_000, 1000)
     texts = [numbered(n, n + 4 + round(400 * share)) for n in starts for share in (1, similarity)]
-    sketches = unpack_rows(method.signatures(pa.array(texts)).field("sketch"), np.uint8, SKETCH_BITS // 8)
+    sketches = unpack_rows(
+        method.signatures(pa.array(texts)).field("sketch"), np.uint8, SKETCH_BITS // 8
+    )
     counts = np.bitwise_count(sketches[::2] ^ sketches[1::2]).sum(axis=1)
     estimates = 1 + SKETCH_BITS / (4 * method.samples) * np.log(1 - 2 * counts / SKETCH_BITS)
     assert abs(estimates.mean() - similarity) < 0.01 and estimates.std() < 0.03

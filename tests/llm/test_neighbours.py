@@ -64,8 +64,12 @@ def test_the_query_recalls_the_true_neighbours(spark, sample):
 
 def test_unusable_vectors_take_no_part(spark):
     bad = [None, [], [0.0, -0.0], [1.0, None], [1.0, float("nan")], [float("-inf"), 1.0]]
-    good = [(0, [3.0, 0.0]), (0, [3.0, 0.0]), (1, [0.0, 4.0]), (2, [1.0]), (3, [3.0]), (4, [1.0] * 9)]
-    vectors = with_clashes(frame(spark, VECTORS, [*good, (None, [1.0, 1.0]), *enumerate(bad, 10)]), "shard")
+    good = [
+        (0, [3.0, 0.0]), (0, [3.0, 0.0]), (1, [0.0, 4.0]), (2, [1.0]), (3, [3.0]), (4, [1.0] * 9)
+    ]
+    vectors = with_clashes(
+        frame(spark, VECTORS, [*good, (None, [1.0, 1.0]), *enumerate(bad, 10)]), "shard"
+    )
     assert rows_of(neighbours.search(neighbours.build_index(vectors), vectors)) == [
         (0, 1, 1, 5.0),
         (1, 1, 0, 5.0),

@@ -15,7 +15,9 @@ OUTPUT_NAMES = ("kept", "n_removed", "size", "copies", "copy", "ids")
 def tables(spark, sample, odd_docs) -> list[pd.DataFrame]:
     """The documents, with the odd rows among them, before the first stage and after each."""
     odd = odd_docs.withColumn("doc_id", odd_docs.doc_id + 10**6)
-    docs = with_clashes(with_clashes(read_table(spark, sample, "documents")).union(odd), *OUTPUT_NAMES)
+    docs = with_clashes(
+        with_clashes(read_table(spark, sample, "documents")).union(odd), *OUTPUT_NAMES
+    )
     results = [pandas_of(docs)]
     for _, stage in corpus_pipeline.STAGES:
         docs = store(stage(spark, docs, sample))

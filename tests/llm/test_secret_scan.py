@@ -40,7 +40,9 @@ def test_viterbi_and_marginals_agree_with_listing_all_paths(seed):
     for own in np.split(scores, offsets[1:-1]):
         paths = np.array(list(product(crf.TAGS, repeat=len(own))))
         framed = np.pad(paths, ((0, 0), (1, 1)))
-        totals = own[range(len(own)), paths].sum(1) + transitions[framed[:, :-1], framed[:, 1:]].sum(1)
+        totals = own[range(len(own)), paths].sum(1) + transitions[
+            framed[:, :-1], framed[:, 1:]
+        ].sum(1)
         best += paths[totals.argmax()].tolist()
         chances += np.average(np.eye(3)[paths], axis=0, weights=np.exp(totals)).tolist()
     assert crf.viterbi(scores, transitions, offsets).tolist() == best
@@ -71,7 +73,9 @@ def test_the_tagger_adds_what_the_patterns_miss(spark, tagger):
     }
     docs = documents(spark, [(n, text.format(cases[text])) for n, text in enumerate(cases)])
     rows = sorted(docs.withColumn("spans", secret_scan.find_secrets("text", tagger)).collect())
-    assert ["|".join(r.text[s.start : s.end] for s in r.spans) for r in rows] == list(cases.values())
+    assert [
+        "|".join(r.text[s.start : s.end] for s in r.spans) for r in rows
+    ] == list(cases.values())
 
 
 def test_pattern_spans_stay_among_odd_rows(spark, odd_docs, tagger):

@@ -4,7 +4,6 @@ import hashlib
 import os
 
 import pyarrow as pa
-import pytest
 import sentencepiece
 from hypothesis import given, settings
 from hypothesis import strategies as st

@@ -5,16 +5,19 @@ tables. All but the last return the columns that they were given. Null, empty an
 treated as each operator's docstring says, and an empty table passes through every stage.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ballast.llm import line_dedup, mixing, near_duplicates, quality, tokenizer
 from ballast.llm.queries import SOURCE_WEIGHTS
 from ballast.llm.tables import read_table, store
+from ballast.session import build_session
 
 
 def _set_aside(docs: DataFrame, *needed: str) -> DataFrame:
-    """The `needed` columns, and all of them in `row`, where no operator's output can replace one."""
+    """The `needed` columns, and every column in `row`, where no operator can replace one."""
     return docs.select(*needed, F.struct("*").alias("row"))
 
 
@@ -66,3 +69,11 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for _, stage in STAGES:
         docs = store(stage(spark, docs, sf_dir))
     return docs
+
+
+if __name__ == "__main__":
+    parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
+    parser.add_argument("--data", required=True, help="folder of the documents and labels tables")
+    parser.add_argument("--save", required=True, help="new folder to write the token ids to")
+    options = parser.parse_args()
+    run(build_session("corpus-pipeline"), options.data).write.parquet(options.save)

@@ -107,7 +107,7 @@ def _branches(
     target: np.ndarray,
     piece: int,
 ) -> list[Callable[[], _Partials]]:
-    """Each partial with each of its `choices` of shares from `high` down, in pieces made on call."""
+    """Each partial with each of its `choices` of shares from `high` down, in lazy pieces."""
     ends = choices.cumsum()
 
     def piece_from(start: int) -> _Partials:

@@ -112,7 +112,9 @@ def closest_shares(budgeted: DataFrame, keys: Sequence[str] = ("account_id",)) -
 def floored_shares(budgeted: DataFrame) -> DataFrame:
     """Add as `shares` what an equal part of `budget` buys of each ticker, less any fraction."""
     part = F.col("budget") / F.size("tickers")
-    return _counted(budgeted.withColumn("shares", F.transform("prices", lambda price: part / price)))
+    return _counted(
+        budgeted.withColumn("shares", F.transform("prices", lambda price: part / price))
+    )
 
 
 def failing_where(allocated: DataFrame, too_many: Column) -> DataFrame:
@@ -151,7 +153,7 @@ def per_ticker(portfolios: DataFrame) -> DataFrame:
 
 
 def _counted(allocated: DataFrame) -> DataFrame:
-    """Cut `shares` to whole numbers. An allocation fails if any is missing or too large for that."""
+    """Cut `shares` to whole numbers. An allocation fails if they are missing or too many."""
     return failing_where(allocated, ~(F.array_max("shares") < UNCOUNTABLE).eqNullSafe(True))
 
 

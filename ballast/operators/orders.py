@@ -126,7 +126,9 @@ def as_tickets(
     if ORDER_PRICES[OrderTerms(order_type, time_in_force).order_type] != prices.keys():
         raise ValueError(f"there is no {order_type!r} order with the prices {sorted(prices)}")
     terms = {"order_type": F.lit(order_type), "time_in_force": F.lit(time_in_force)}
-    return orders.withColumns(terms | dict.fromkeys(PRICE_TERMS, F.lit(None).cast("double")) | prices)
+    return orders.withColumns(
+        terms | dict.fromkeys(PRICE_TERMS, F.lit(None).cast("double")) | prices
+    )
 
 
 def less_working(proposed: DataFrame, orders: DataFrame) -> DataFrame:

@@ -15,7 +15,7 @@ from ballast.operators.skew import lookup
 # Accounts that agree on these columns hold the same tickers in the same weights.
 PORTFOLIO = ("universe_id", "portfolio_size")
 
-# Spark's limit before a shuffle is one number, so universes with larger portfolios are ranked apart.
+# Spark's limit before a shuffle is one number, so universes with larger sizes are ranked apart.
 ORDINARY_SIZE = 100
 
 

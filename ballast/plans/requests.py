@@ -41,7 +41,9 @@ def request_bars(
 
     if timeframe == "day":
         entries = frames.bar_entries(in_range(inputs["bar_frames"], "bar_time"))
-        bars = frames.newest_bars(entries).withColumn("bar_start", F.col("date").cast("timestamp_ntz"))
+        bars = frames.newest_bars(entries).withColumn(
+            "bar_start", F.col("date").cast("timestamp_ntz")
+        )
     else:
         prints = ticks.session_ticks(in_range(inputs["ticks"], "ts"), inputs["market_calendar"])
         bars = ticks.tick_bars(prints, timeframe)

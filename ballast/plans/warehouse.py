@@ -60,7 +60,7 @@ DESTINATION_BUCKET = "pmod(xxhash64(bigint(universe_id), table_name), 32)"
 class Layout(NamedTuple):
     """A table's schema, the expression that partitions it, and its keys if it is upserted into.
 
-    Of rows with equal keys the one that is `latest` in those columns counts, or else the `earliest`.
+    Of rows with equal keys, the `latest` in those columns counts, or else the `earliest`.
     """
 
     schema: str

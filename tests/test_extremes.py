@@ -71,7 +71,9 @@ def test_a_model_that_has_not_converged_fails_its_job(spark, sample, monkeypatch
 
 def test_a_huge_portfolio_size_widens_only_its_own_universe(spark, monkeypatch):
     tickers = spark.range(50).select(F.format_string("T%02d", "id").alias("ticker"), "id")
-    scores = tickers.select("ticker", F.lit(LAST_BAR_DAY).alias("as_of"), (-1.0 * tickers.id).alias("momentum"))
+    scores = tickers.select(
+        "ticker", F.lit(LAST_BAR_DAY).alias("as_of"), (-1.0 * tickers.id).alias("momentum")
+    )
     members = tickers.select("ticker", F.explode(F.lit([1, 2, 3, 4])).alias("universe_id"))
     sizes = [(1, 2), (1, 3), (2, 7), (3, 1), (3, 1_000_000)]
     gathered, gather = [], picks.portfolios_of
@@ -82,10 +84,14 @@ def test_a_huge_portfolio_size_widens_only_its_own_universe(spark, monkeypatch):
 
     monkeypatch.setattr(picks, "portfolios_of", recording)
     followers = frame(spark, "universe_id int, portfolio_size int", sizes)
-    found = rows_of(picks.account_portfolios(scores, members, followers), *picks.PORTFOLIO, "tickers")
+    found = rows_of(
+        picks.account_portfolios(scores, members, followers), *picks.PORTFOLIO, "tickers"
+    )
     assert found == [(*key, [f"T{n:02}" for n in range(50)][: key[1]]) for key in sizes]
     assert gathered == [(1, 3), (2, 7), (3, 50)]
 
 
 def test_exposure_has_its_total_even_without_holdings(spark, empty):
-    assert rows_of(accounts.exposure_by_exchange(spark, empty)) == [("total", "*", "*", 0, 0.0, 0.0)]
+    assert rows_of(
+        accounts.exposure_by_exchange(spark, empty)
+    ) == [("total", "*", "*", 0, 0.0, 0.0)]

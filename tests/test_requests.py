@@ -11,7 +11,9 @@ from tests.support import day, moment, rows_of, write_tables
 
 
 def test_a_request_for_one_day_gets_the_newest_bars_of_its_tickers(spark, awkward):
-    bars = bar_request(spark, awkward, ["AAA", "NEW1", "NONE"], LAST_BAR_DAY, LAST_BAR_DAY, 9, "day")
+    bars = bar_request(
+        spark, awkward, ["AAA", "NEW1", "NONE"], LAST_BAR_DAY, LAST_BAR_DAY, 9, "day"
+    )
     assert rows_of(bars, "ticker", "bar_start", "close") == [
         ("AAA", moment("2024-07-05"), 61.0),
         ("NEW1", moment("2024-07-05"), 4.0),
@@ -34,8 +36,11 @@ def test_shorter_bars_come_from_the_prints_of_the_session(spark, awkward):
 
 
 def test_the_clock_tells_the_hours_of_a_date_and_the_state_at_a_time(spark, awkward):
-    opens, closes, next_opens = map(moment, ["2024-07-03 09:30", "2024-07-03 13:00", "2024-07-04 09:30"])
-    assert rows_of(market_clock(spark, awkward, [day("2024-07-03"), opens, closes, day("2024-07-06")])) == [
+    opens, closes, next_opens = map(
+        moment, ["2024-07-03 09:30", "2024-07-03 13:00", "2024-07-04 09:30"]
+    )
+    times = [day("2024-07-03"), opens, closes, day("2024-07-06")]
+    assert rows_of(market_clock(spark, awkward, times)) == [
         (moment("2024-07-03"), opens, closes, "before", False, opens),
         (opens, opens, closes, "regular", True, next_opens),
         (closes, opens, closes, "after", False, next_opens),
@@ -46,7 +51,9 @@ def test_the_clock_tells_the_hours_of_a_date_and_the_state_at_a_time(spark, awkw
 def test_stop_limit_tickets_are_stored_with_both_prices(spark, tmp_path):
     folder = write_tables(
         tmp_path,
-        quotes_history=[quote(date, ticker, 8.0) for date in QUOTED[-5:] for ticker in ("NEW", "OLD")],
+        quotes_history=[
+            quote(date, ticker, 8.0) for date in QUOTED[-5:] for ticker in ("NEW", "OLD")
+        ],
         universe_members=[(1, "NEW")],
         accounts=[(1, 1, 100.0, False, 1, 100.0)],
         positions=[(1, "OLD", "3", None), (1, "UNPRICED", "1", None)],

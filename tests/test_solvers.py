@@ -199,7 +199,9 @@ def test_a_search_that_outgrows_memory_is_halved_with_the_same_result(monkeypatc
 
 def test_one_portfolio_is_searched_in_pieces_of_bounded_size(monkeypatch):
     random = np.random.default_rng(2)
-    problems = np.full((20, 12), 1 / 12), random.uniform(5, 900, (20, 12)).round(2), np.full(20, 5e3)
+    problems = np.full(
+        (20, 12), 1 / 12
+    ), random.uniform(5, 900, (20, 12)).round(2), np.full(20, 5e3)
     complete, held = share_search._complete, []
 
     def counting(partials, *rest):

@@ -77,7 +77,9 @@ def test_a_batch_reads_only_the_hours_that_it_touches(spark, tmp_path, monkeypat
         return frame(spark, SCHEMAS["ticks"], rows)
 
     order = {"record_id": 1, "order_id": 1, "symbol": "AAA", "side": "buy", "status": "new"}
-    order |= {"order_type": "limit", "limit_price": 10.0, "submitted_at": moment("2024-07-02 11:50")}
+    order |= {
+        "order_type": "limit", "limit_price": 10.0, "submitted_at": moment("2024-07-02 11:50")
+    }
     orders = frame(spark, SCHEMAS["order_log"], [order])
     bars, touches = MinuteBars(spark, tmp_path / "bars"), LimitTouches(spark, tmp_path / "touches")
     whole_day = prints(*(f"{hour}:05" for hour in range(10, 16)))

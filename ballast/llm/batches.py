@@ -13,21 +13,24 @@ from pyspark.sql.pandas.types import from_arrow_type
 PIECE_SIZE = 1 << 19
 
 
-def pieces(values: pa.Array) -> Iterator[pa.Array]:
-    """Slices of about `PIECE_SIZE` bytes or list items; a longer value is never cut.
+def pieces(values: pa.Array, size: int = PIECE_SIZE) -> Iterator[pa.Array]:
+    """Slices of about `size` bytes or list items; a longer value is never cut.
 
     Structs are measured by their first field.
     """
     measured = values.field(0) if pa.types.is_struct(values.type) else values
     length = pc.list_value_length if pa.types.is_list(measured.type) else pc.binary_length
     filled = np.cumsum(length(measured).fill_null(0).to_numpy(), dtype=np.int64)
-    starts = run_starts(filled // PIECE_SIZE).tolist()
+    starts = run_starts(filled // size).tolist()
     for start, stop in zip(starts, [*starts[1:], len(values)]):
         yield values[start:stop]
 
 
 def by_piece(
-    values: Column, prepare: Callable[[], Callable[[pa.Array], pa.Array]], result: pa.DataType
+    values: Column,
+    prepare: Callable[[], Callable[[pa.Array], pa.Array]],
+    result: pa.DataType,
+    size: int = PIECE_SIZE,
 ) -> Column:
     """Map a column piece by piece, with the function that `prepare` builds once per task."""
 
@@ -35,7 +38,7 @@ def by_piece(
     def mapped(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         work = prepare()
         for batch in batches:
-            yield from map(work, pieces(batch))
+            yield from map(work, pieces(batch, size))
 
     # Results are repeatable. The mark only keeps Spark from computing them once for each use.
     return mapped.asNondeterministic()(values)
@@ -66,11 +69,16 @@ def as_lists(offsets: np.ndarray, values: np.ndarray | pa.Array) -> pa.ListArray
     return pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), values)
 
 
+def as_binary(offsets: np.ndarray, data: bytes) -> pa.BinaryArray:
+    """The stretches of `data` between consecutive `offsets`, without a copy."""
+    buffers = [None, pa.py_buffer(offsets.astype(np.int32)), pa.py_buffer(data)]
+    return pa.Array.from_buffers(pa.binary(), len(offsets) - 1, buffers)
+
+
 def pack_rows(matrix: np.ndarray) -> pa.BinaryArray:
     """Each row of a matrix as one binary value."""
-    offsets = np.arange(len(matrix) + 1, dtype=np.int32) * (matrix.shape[1] * matrix.itemsize)
-    buffers = [None, pa.py_buffer(offsets), pa.py_buffer(matrix.tobytes())]
-    return pa.Array.from_buffers(pa.binary(), len(matrix), buffers)
+    row_bytes = matrix.shape[1] * matrix.itemsize
+    return as_binary(row_bytes * np.arange(len(matrix) + 1), matrix.tobytes())
 
 
 def unpack_rows(values: pa.Array | pa.ChunkedArray, dtype: type, width: int) -> np.ndarray:

@@ -14,21 +14,19 @@ from ballast.llm import (
     secret_scan,
     tokenizer,
 )
-from ballast.llm.tables import read_table
+from ballast.llm.tables import read_table, with_fields
 
 SOURCE_WEIGHTS = mixing.repeating_weights([1, 2, 3])
 
 
 def token_round_trip(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's number of tokens, with digests of its ids and of their decoded text."""
-    vocabulary = tokenizer.Vocabulary.load()
-    docs = read_table(spark, folder, "documents")
-    encoded = docs.select("doc_id", tokenizer.encode("text", vocabulary).alias("ids"))
-    return encoded.select(
+    trip = tokenizer.round_trip("text", tokenizer.Vocabulary.load())
+    return with_fields(read_table(spark, folder, "documents"), trip).select(
         "doc_id",
         F.size("ids").cast("long").alias("n_tokens"),
         F.sha2(F.array_join(F.col("ids").cast("array<string>"), " "), 256).alias("ids_sha256"),
-        F.sha2(tokenizer.decode("ids", vocabulary), 256).alias("decoded_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
     )
 
 

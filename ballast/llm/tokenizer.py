@@ -10,38 +10,51 @@ are read off that table from the end. The time is linear in the text, however lo
 import math
 import os
 import re
+from bisect import bisect_left
+from collections.abc import Callable
 from dataclasses import dataclass
 from functools import lru_cache
 
-import ahocorasick
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import sentencepiece
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from ballast.llm.batches import as_lists, by_piece, offsets_of
+from ballast.llm.batches import as_binary, as_lists, by_piece, offsets_of
 from ballast.llm.tables import whole_text
+from ballast.llm.words import GOLDEN
 
 DEFAULT_MODEL = "piece_bpe_32k.model"
 SPACE_MARK = "▁"
+IDS = pa.list_(pa.int32())
 
-# No piece has a space after another character, so these stretches are encoded independently.
-WORD = re.compile(" +[^ ]*")
-REMEMBERED_WORDS, LONGEST_REMEMBERED_WORD = 1 << 17, 64
+# A word is encoded only once in about so many bytes of text.
+TEXT_BYTES = 1 << 20
+
+# The table is filled for all words side by side, until no more than these are unfinished.
+FEW_WORDS = 100
+
+# Transitions, matches and verdicts are each remembered in a table of 2 ** this many entries.
+REMEMBERED_BITS = 20
 
 # A model that normalises text, or is not of the merge type, encodes this differently from us.
-PROBE = "  The ﬁrst  Ａ unbelievably\tlong-winded naïveté, 2024 \U0001f9ff\n "
+PROBE = "  The ﬁrst  Ａ unbelievably\tlong-winded naïveté, 2024 \U0001f9ff\n "
 
 
 @dataclass(frozen=True)
 class Vocabulary:
-    """What a model file holds, with a plain space in place of the space mark."""
+    """What a model file holds, with a plain space in place of the space mark.
 
-    ids: dict[str, int]
+    `pieces` and `surfaces` go by id. Bytes and special ids take no part in merges: their piece is
+    empty, and their surface is what they decode to.
+    """
+
+    pieces: list[str]
+    surfaces: list[bytes]
     scores: dict[str, float]
     byte_ids: list[int]
-    surfaces: list[bytes]
     end_id: int
 
     @classmethod
@@ -53,8 +66,8 @@ class Vocabulary:
         """
         path = path or os.path.join(os.environ["TOKENIZER_DIR"], DEFAULT_MODEL)
         model = sentencepiece.SentencePieceProcessor(model_file=path)
-        ids, byte_ids, surfaces = {}, {}, []
-        for number in range(model.get_piece_size()):
+        pieces, surfaces, byte_ids = [""] * model.get_piece_size(), [], {}
+        for number in range(len(pieces)):
             piece = model.id_to_piece(number).replace(SPACE_MARK, " ")
             if model.is_byte(number):
                 byte_ids[int(piece[1:-1], 16)] = number
@@ -62,39 +75,54 @@ class Vocabulary:
             elif model.is_control(number) or model.is_unknown(number):
                 surfaces.append(model.decode([number]).encode())
             else:
-                ids[piece] = number
+                pieces[number] = piece
                 surfaces.append(piece.encode())
-        if len(byte_ids) < 256 or any(" " in piece.lstrip(" ") for piece in ids):
+        if len(byte_ids) < 256 or any(" " in piece.lstrip(" ") for piece in pieces):
             raise ValueError(f"{path} lacks byte fallback or has pieces that span words")
-        scores = {piece: model.get_score(number) for piece, number in ids.items()}
-        loaded = cls(ids, scores, [byte_ids[byte] for byte in range(256)], surfaces, model.eos_id())
-        if Encoder(loaded).text_ids(PROBE).tolist() != model.encode(PROBE):
+        scores = {piece: model.get_score(number) for number, piece in enumerate(pieces) if piece}
+        loaded = cls(pieces, surfaces, scores, [byte_ids[n] for n in range(256)], model.eos_id())
+        if Encoder(loaded, add_end=False)(pa.array([PROBE])).to_pylist() != model.encode([PROBE]):
             raise ValueError(f"{path} is not a merge-type model that leaves text as it is")
         return loaded
 
 
-class Encoder:
-    """The automaton and the compatibility test of one vocabulary."""
+class _Remembered:
+    """A function of two small numbers, applied to arrays through a hash table of recent results."""
+
+    def __init__(self, function: Callable[[int, int], int]):
+        self.function, self.one = function, lru_cache(1 << 14)(function)
+        self.keys = np.full(1 << REMEMBERED_BITS, -1)
+        self.results = np.zeros(1 << REMEMBERED_BITS, np.int32)
+
+    def many(self, first: np.ndarray, second: np.ndarray) -> np.ndarray:
+        keys = first.astype(np.int64) << 32 | second
+        slots = (keys.view(np.uint64) * GOLDEN >> 64 - REMEMBERED_BITS).view(np.int64)
+        results, missing = self.results.take(slots), np.flatnonzero(self.keys.take(slots) != keys)
+        if len(missing):
+            new, places = np.unique(keys[missing], return_inverse=True)
+            computed = map(self.function, (new >> 32).tolist(), (new & 0xFFFFFFFF).tolist())
+            results[missing] = np.fromiter(computed, np.int32)[places]
+            self.keys[slots[missing]] = keys[missing]
+            self.results[slots[missing]] = results[missing]
+        return results
+
+
+class _Merges:
+    """Tells whether merging turns the text of two tokens into just those two."""
 
     def __init__(self, vocabulary: Vocabulary):
-        self.vocabulary = vocabulary
-        self.automaton = ahocorasick.Automaton()
-        for piece in vocabulary.ids:
-            if len(piece) > 1:
-                self.automaton.add_word(piece, piece)
-        self.automaton.make_automaton()
-        self.history = lru_cache(2 * len(vocabulary.ids))(self._history)
-        self.compatible = lru_cache(REMEMBERED_WORDS)(self._compatible)
-        self.remembered: dict[str, bytes] = {}
-
-    def _history(self, piece: str) -> list[tuple[str, str, float]] | None:
-        """How merging builds `piece`, or None if it does not.
+        self.pieces, self.scores = vocabulary.pieces, vocabulary.scores
+        self.history = lru_cache(None)(self._history)
+
+    def _history(self, token: int) -> list[tuple[str, str, float]] | None:
+        """How merging builds a token, or None if it does not.
 
         Each step gives the first and the last symbol so far, and the score of the next merge.
         """
-        scores, symbols, steps = self.vocabulary.scores, list(piece), []
+        piece, steps = self.pieces[token], []
+        symbols = list(piece)
         while len(symbols) > 1:
-            offers = [scores.get(a + b, -math.inf) for a, b in zip(symbols, symbols[1:])]
+            offers = [self.scores.get(a + b, -math.inf) for a, b in zip(symbols, symbols[1:])]
             best = max(offers)
             if best == -math.inf:
                 return None
@@ -103,99 +131,167 @@ class Encoder:
             symbols[at : at + 2] = [symbols[at] + symbols[at + 1]]
         return [*steps, (piece, piece, -math.inf)]
 
-    def _compatible(self, left: str, right: str) -> bool:
-        """Whether merging turns `left + right` into these two tokens; `left` may be empty.
-
-        Replays both histories in order of score, with ties to the left, and fails as soon as a
-        merge across the seam would come next.
-        """
-        after = self.history(right)
-        if not left or after is None:
+    def compatible(self, left: int, right: int) -> bool:
+        """Replay both histories by score, ties to the left, until a merge would cross the seam."""
+        before, after, i, j = self.history(left), self.history(right), 0, 0
+        if not self.pieces[left] or after is None:
             return after is not None
-        before, i, j = self.history(left), 0, 0
         while True:
             (_, last, left_score), (first, _, right_score) = before[i], after[j]
-            across = self.vocabulary.scores.get(last + first, -math.inf)
+            across = self.scores.get(last + first, -math.inf)
             if across > left_score and across >= right_score:
                 return False
             if left_score == right_score == -math.inf:
                 return True
             i, j = (i + 1, j) if left_score >= right_score else (i, j + 1)
 
-    def last_tokens(self, word: str) -> list[str]:
-        """For each length of prefix its last token: a compatible match, or else one character."""
-        table = ["", *word]
-        for last, piece in self.automaton.iter(word):
-            if len(table[last + 1]) == 1 and self.compatible(table[last + 1 - len(piece)], piece):
-                table[last + 1] = piece
-        return table
 
-    def _word_ids(self, word: str) -> bytes:
-        table, known, byte_ids = self.last_tokens(word), self.vocabulary.ids, self.vocabulary.byte_ids
-        backwards, length = [], len(word)
-        while token := table[length]:
-            if token in known:
-                backwards.append(known[token])
-            else:
-                backwards.extend(byte_ids[byte] for byte in reversed(token.encode()))
-            length -= len(token)
-        packed = np.array(backwards[::-1], np.int32).tobytes()
-        if len(word) <= LONGEST_REMEMBERED_WORD and len(self.remembered) < REMEMBERED_WORDS:
-            self.remembered[word] = packed
-        return packed
+class _Automaton:
+    """An Aho-Corasick automaton over the bytes of all pieces, with transitions found on demand.
 
-    def text_ids(self, text: str) -> np.ndarray:
-        words = WORD.findall(" " + text.replace(SPACE_MARK, " ")) if text else []
-        recall = self.remembered.get
-        packed = b"".join([recall(word) or self._word_ids(word) for word in words])
-        return np.frombuffer(packed, np.int32)
+    A state is the longest end of the text so far with which some piece begins; 0 is the start.
+    """
+
+    def __init__(self, vocabulary: Vocabulary):
+        self.tokens = {piece.encode(): n for n, piece in enumerate(vocabulary.pieces) if piece}
+        self.ordered = [*sorted(self.tokens), b""]
+        self.prefixes, self.states = [b""], {b"": 0}
+
+    def step(self, state: int, byte: int) -> int:
+        end, pieces = self.prefixes[state] + bytes([byte]), self.ordered
+        while not pieces[bisect_left(pieces, end, hi=len(self.tokens))].startswith(end):
+            end = end[1:]
+        if end not in self.states:
+            self.states[end] = len(self.prefixes)
+            self.prefixes.append(end)
+        return self.states[end]
+
+    def match(self, state: int, below: int) -> int:
+        """The longest piece of several bytes, but fewer than `below`, that ends here; or -1."""
+        end = self.prefixes[state]
+        for length in range(min(len(end), below - 1), 1, -1):
+            if end[-length:] in self.tokens:
+                return self.tokens[end[-length:]]
+        return -1
+
+
+class Encoder:
+    """Turns an Arrow array of texts into their ids. The table is kept per byte of UTF-8."""
+
+    def __init__(self, vocabulary: Vocabulary, add_end: bool = True):
+        self.end_id, self.add_end = vocabulary.end_id, add_end
+        automaton = _Automaton(vocabulary)
+        self.step, self.match = _Remembered(automaton.step), _Remembered(automaton.match)
+        self.compatible = _Remembered(_Merges(vocabulary).compatible)
+        self.lengths = np.array([len(surface) for surface in vocabulary.surfaces], np.int32)
+        self.any_length = int(self.lengths.max()) + 1
+        single = [automaton.tokens.get(bytes([b]), n) for b, n in enumerate(vocabulary.byte_ids)]
+        self.token_of_byte = np.array(single, np.int32)
+
+    def last_tokens(self, words: bytes, offsets: np.ndarray) -> np.ndarray:
+        """For the prefix of its word that ends at each byte: a compatible match, or that byte."""
+        data = np.frombuffer(words, np.uint8)
+        table = self.token_of_byte[data]
+        at, stop, state = offsets[:-1], offsets[1:], np.zeros(len(offsets) - 1, np.int32)
+        prefix = 1
+        while len(at) > FEW_WORDS:
+            state = self.step.many(state, data[at])
+            searching, length = np.arange(len(at)), self.any_length
+            while len(searching):
+                token = self.match.many(state[searching], length)
+                searching, token = searching[token >= 0], token[token >= 0]
+                end, length = at[searching], self.lengths[token]
+                before = np.where(length < prefix, table[end - length], self.end_id)
+                fits = self.compatible.many(before, token) > 0
+                table[end[fits]] = token[fits]
+                searching, length = searching[~fits], length[~fits]
+            longer = at + 1 < stop
+            at, stop, state, prefix = at[longer] + 1, stop[longer], state[longer], prefix + 1
+        for word in zip(at.tolist(), stop.tolist(), state.tolist()):
+            self._finish_word(words, table, prefix, *word)
+        return table
+
+    def _finish_word(self, words, table, prefix: int, at: int, stop: int, state: int) -> None:
+        """The same steps for one word, where arrays would be too short to pay."""
+        step, match, compatible = self.step.one, self.match.one, self.compatible.one
+        for prefix, end in enumerate(range(at, stop), prefix):
+            state, length = step(state, words[end]), self.any_length
+            while (token := match(state, length)) >= 0:
+                length = self.lengths.item(token)
+                if compatible(table.item(end - length) if length < prefix else self.end_id, token):
+                    table[end] = token
+                    break
+
+    def _word_ids(self, words: pa.Array) -> pa.ListArray:
+        offsets = offsets_of(pc.binary_length(words).to_numpy())
+        table = self.last_tokens(b"".join(words.to_numpy(zero_copy_only=False)), offsets)
+        ends_token = np.zeros(len(table), bool)
+        first, last = offsets[:-1], offsets[1:] - 1
+        while len(last):
+            ends_token[last] = True
+            last = last - self.lengths[table[last]]
+            first, last = first[last >= first], last[last >= first]
+        return as_lists(offsets_of(ends_token)[offsets], table[ends_token])
+
+    def __call__(self, texts: pa.Array) -> pa.ListArray:
+        plain = pc.replace_substring(texts, SPACE_MARK, " ").cast(pa.large_binary()).to_pylist()
+        spaced = [text and b" " + text for text in plain]
+        data, text_offsets = b"".join(spaced), offsets_of([len(text) for text in spaced])
+        # No piece has a space after another character, so words are independent of one another.
+        is_space = np.frombuffer(data + b" ", np.uint8) == ord(" ")
+        begins_word = is_space & ~np.roll(is_space, 1)
+        begins_word[text_offsets] = True
+        word_offsets = np.flatnonzero(begins_word)
+        words = as_binary(word_offsets, data).dictionary_encode()
+        by_word = self._word_ids(words.dictionary).take(words.indices)
+        offsets = by_word.offsets.to_numpy()[np.searchsorted(word_offsets, text_offsets)]
+        if not self.add_end:
+            return as_lists(offsets, by_word.values)
+        ended = np.insert(by_word.values.to_numpy(), offsets[1:], self.end_id)
+        return as_lists(offsets + np.arange(len(offsets)), ended)
 
 
 class Decoder:
-    """Turns ids back into text."""
+    """Turns an Arrow array of lists of ids back into texts."""
 
     def __init__(self, vocabulary: Vocabulary):
-        self.surfaces = np.array(vocabulary.surfaces, object)
+        self.end_id, self.surfaces = vocabulary.end_id, pa.array(vocabulary.surfaces)
         self.is_control = np.array([not surface for surface in vocabulary.surfaces])
-        self.opens_word = {number for piece, number in vocabulary.ids.items() if piece[0] == " "}
-
-    def text(self, ids: np.ndarray) -> str | None:
-        if len(ids) and not 0 <= ids.min() <= ids.max() < len(self.surfaces):
-            return None
-        control = self.is_control[ids]
-        if control.all():
-            return ""
-        # A control id ends a run of bytes, even in the middle of a character.
-        runs = np.split(ids, np.flatnonzero(control))
-        text = "".join(self._characters(b"".join(self.surfaces[run].tolist())) for run in runs)
-        return text[1:] if ids[control.argmin()] in self.opens_word else text
+        self.opens_word = np.array([piece.startswith(" ") for piece in vocabulary.pieces])
 
-    @staticmethod
-    def _characters(data: bytes) -> str:
-        """Decode UTF-8, with one replacement character for each single byte that is invalid."""
-        try:
-            return data.decode()
-        except UnicodeDecodeError:
-            return re.sub("[\udc80-\udcff]", "�", data.decode(errors="surrogateescape"))
+    def __call__(self, rows: pa.ListArray) -> pa.Array:
+        offsets = offsets_of(rows.value_lengths().to_numpy())
+        ids = rows.flatten().fill_null(-1).to_numpy()
+        foreign = (ids < 0) | (ids >= len(self.surfaces))
+        ids = np.where(foreign, self.end_id, ids)
+        # A control id ends a run of bytes, even in the middle of a character.
+        control = self.is_control.take(ids)
+        cuts = np.union1d(offsets, np.flatnonzero(control))
+        runs = pc.binary_join(as_lists(cuts, self.surfaces.take(ids)), b"").to_pylist()
+        first_runs, texts = np.searchsorted(cuts, offsets), []
+        for start, stop, first, last in zip(offsets, offsets[1:], first_runs, first_runs[1:]):
+            text = "".join(map(_characters, runs[first:last]))
+            if text and self.opens_word[ids[start + control[start:stop].argmin()]]:
+                text = text[1:]
+            texts.append(None if foreign[start:stop].any() else text)
+        return pa.array(texts, pa.string())
+
+
+def _characters(data: bytes) -> str:
+    """Decode UTF-8, with one replacement character for each single byte that is invalid."""
+    try:
+        return data.decode()
+    except UnicodeDecodeError:
+        return re.sub("[\udc80-\udcff]", "\ufffd", data.decode(errors="surrogateescape"))
 
 
 def encode(text: Column | str, vocabulary: Vocabulary, add_end: bool = True) -> Column:
     """The ids of a whole text, exactly as the sentencepiece library gives them without sampling.
 
-    A null or empty text has no ids but the end id. Rows are encoded independently of one another.
+    A null or empty text has no ids but the end id. Each row is encoded on its own, so repeated
+    rows get equal results.
     """
-    ending = np.array([vocabulary.end_id] if add_end else [], np.int32)
-
-    def prepare():
-        encoder = Encoder(vocabulary)
-
-        def encode_piece(texts: pa.Array) -> pa.Array:
-            ids = [np.append(encoder.text_ids(text), ending) for text in texts.to_pylist()]
-            return as_lists(offsets_of([len(row) for row in ids]), np.concatenate(ids))
-
-        return encode_piece
-
-    return by_piece(whole_text(text), prepare, pa.list_(pa.int32()))
+    return by_piece(whole_text(text), lambda: Encoder(vocabulary, add_end), IDS, TEXT_BYTES)
 
 
 def decode(ids: Column | str, vocabulary: Vocabulary) -> Column:
@@ -204,15 +300,20 @@ def decode(ids: Column | str, vocabulary: Vocabulary) -> Column:
     A null or empty array gives the empty text. One that holds a null, or an id that the
     vocabulary lacks, gives null.
     """
+    return by_piece(F.coalesce(ids, F.array()), lambda: Decoder(vocabulary), pa.string())
+
+
+def round_trip(text: Column | str, vocabulary: Vocabulary) -> Column:
+    """The `ids` of `encode` and the `decoded` text of `decode`, in one pass through Python."""
+    result = pa.struct({"ids": IDS, "decoded": pa.string()})
 
     def prepare():
-        decoder = Decoder(vocabulary)
+        encoder, decoder = Encoder(vocabulary), Decoder(vocabulary)
 
-        def decode_piece(rows: pa.ListArray) -> pa.Array:
-            offsets = rows.offsets.to_numpy()
-            each = np.split(rows.flatten().fill_null(-1).to_numpy(), offsets[1:-1] - offsets[0])
-            return pa.array([decoder.text(row) for row in each], pa.string())
+        def there_and_back(texts: pa.Array) -> pa.Array:
+            ids = encoder(texts)
+            return pa.StructArray.from_arrays([ids, decoder(ids)], fields=list(result))
 
-        return decode_piece
+        return there_and_back
 
-    return by_piece(F.coalesce(ids, F.array()), prepare, pa.string())
+    return by_piece(whole_text(text), prepare, result, TEXT_BYTES)

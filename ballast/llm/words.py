@@ -7,7 +7,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from ballast.llm.batches import offsets_of, owners_of
+from ballast.llm.batches import as_binary, offsets_of, owners_of
 
 # 2**64 divided by the golden ratio: its multiples are spread evenly over all 64-bit numbers.
 GOLDEN = np.uint64(0x9E3779B97F4A7C15)
@@ -80,9 +80,8 @@ class Words:
     def codes(self, vocabulary: list[bytes]) -> np.ndarray:
         """The position of each word in `vocabulary`, or -1."""
         edges = np.column_stack([self.starts, self.ends]).ravel()
-        buffers = [None, pa.py_buffer(np.append(edges, len(self.data))), pa.py_buffer(self.data)]
-        words_and_gaps = pa.Array.from_buffers(pa.large_binary(), len(edges), buffers)
-        found = pc.index_in(words_and_gaps, pa.array(vocabulary, pa.large_binary()))
+        words_and_gaps = as_binary(np.append(edges, len(self.data)), self.data)
+        found = pc.index_in(words_and_gaps, pa.array(vocabulary, pa.binary()))
         return found.fill_null(-1).to_numpy()[::2].copy()
 
     def _eight_bytes(self, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:

@@ -48,7 +48,7 @@ def test_the_mix_is_as_large_as_its_input_and_all_of_it_is_encoded(tables):
     before, mix, encoded = tables[3:]
     sizes = [table.text.str.split().str.len() for table in (before, mix)]
     assert abs(sizes[1].sum() - sizes[0].sum()) <= sizes[0].max()
-    assert mix.doc_id.value_counts().max() == 3 and mix.doc_id.nunique() < len(before)
+    assert mix.text.value_counts().max() == 3 and mix.text.nunique() < len(before)
     assert encoded.doc_id.value_counts().to_dict() == mix.doc_id.value_counts().to_dict()
     assert (encoded.n_tokens == encoded.ids.map(len)).all() and encoded.n_tokens.min() > 1
 

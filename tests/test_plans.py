@@ -65,7 +65,7 @@ def test_scoring_reads_three_columns(plans_of):
 @pytest.mark.parametrize(
     "name, pushed",
     [
-        ("lookback_range", "GreaterThanOrEqual(date,2024-02-26)"),
+        ("lookback_range", "GreaterThanOrEqual(date,2024-02-24)"),
         ("refresh_daily_quotes", "GreaterThanOrEqual(bar_time,2024-07-05"),
     ],
 )

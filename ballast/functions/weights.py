@@ -181,8 +181,8 @@ def _gradient_steps(objective: _PenalisedSharpe, w: np.ndarray, steps: int = 20)
 def _descend(objective: _Objective, start: np.ndarray, eligible: np.ndarray) -> np.ndarray:
     """Active-set Newton descent over w >= 0, with any number of tickers in or out per step.
 
-    A portfolio is finished once a step among its tickers promises no gain, and no other `eligible`
-    one would lower the cost, or three rounds of those that claimed to have brought none.
+    A portfolio is finished once a step among its tickers promises no gain and no other `eligible`
+    one would lower the cost. Tickers that seem to, but bring nothing three times over, are noise.
     """
     weights, solved = start.copy(), np.full_like(start, np.nan)
     free, idle = start > 0, np.zeros(len(start), int)

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from ballast.llm.batches import run_starts
 from ballast.llm.components import connected_components
-from ballast.llm.tables import store
+from ballast.llm.tables import broadcast_if_few, store
 from ballast.operators.skew import lookup, spread
 
 HUBS = 8
@@ -80,15 +80,17 @@ def _link_tiles(rows: DataFrame, test: Callable[[pa.Table], PairTest], weight: i
 
 def _blocks(memberships: DataFrame, weight: Column, block_weight: int) -> DataFrame:
     """Each member of a group of several in one block of it, and a few hubs in all of them."""
-    groups = memberships.groupBy("group").agg(
-        F.count("*").alias("size"), F.ceil(F.sum(weight) / block_weight).alias("blocks")
+    groups = store(
+        memberships.groupBy("group")
+        .agg(F.count("*").alias("size"), F.ceil(F.sum(weight) / block_weight).alias("blocks"))
+        .where(F.col("size") > 1)
     )
     blocks = F.col("blocks")
     is_hub = F.pmod(F.xxhash64("group", "id"), F.ceil(F.col("size") / HUBS)) == 0
     homes = F.when(is_hub, F.sequence(F.lit(0), blocks - 1))
     homes = homes.otherwise(F.array(F.pmod(F.xxhash64("id", "group"), blocks)))
     return (
-        lookup(memberships, groups.where(F.col("size") > 1), ["group"])
+        memberships.join(broadcast_if_few(groups, groups.count()), "group")
         .withColumn("block", F.explode(homes))
         .select(
             "group",

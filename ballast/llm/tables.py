@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from ballast.session import scratch_folder
 
 MAX_BROADCAST_ROWS = "spark.ballast.maxBroadcastRows"
+RELEASE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -18,11 +19,16 @@ def store(rows: DataFrame) -> DataFrame:
     """Write `rows` to the shared folder and read them back.
 
     Like a checkpoint this cuts the lineage and outlives an executor. Unlike one it is compressed,
-    can be read by column and is counted without a scan.
+    can be read by column and is counted without a scan. Spark releases the shuffles behind it at
+    once, and not whenever garbage is next collected.
     """
     spark = rows.sparkSession
-    folder = scratch_folder(spark)
-    rows.write.parquet(folder)
+    folder, before = scratch_folder(spark), spark.conf.get(RELEASE_SHUFFLES)
+    spark.conf.set(RELEASE_SHUFFLES, "true")
+    try:
+        rows.write.parquet(folder)
+    finally:
+        spark.conf.set(RELEASE_SHUFFLES, before)
     return spark.read.schema(rows.schema).parquet(folder)
 
 
@@ -30,10 +36,10 @@ def broadcast_if_few(table: DataFrame, entries: int) -> DataFrame:
     """Mark `table` for broadcast if its `entries`, each a few numbers wide, are few enough.
 
     That spares the other side of a join, usually whole texts, its shuffle. Beyond
-    `spark.ballast.maxBroadcastRows` the join shuffles, with the same result.
+    `spark.ballast.maxBroadcastRows` the join shuffles, with the same result, but does not sort.
     """
-    limit = int(table.sparkSession.conf.get(MAX_BROADCAST_ROWS, "2000000"))
-    return F.broadcast(table) if entries <= limit else table
+    limit = int(table.sparkSession.conf.get(MAX_BROADCAST_ROWS, "1000000"))
+    return F.broadcast(table) if entries <= limit else table.hint("shuffle_hash")
 
 
 def spare_name() -> str:

@@ -133,10 +133,10 @@ def per_ticker(portfolios: DataFrame) -> DataFrame:
 
     Whatever the reason, a portfolio that is not 'ok' is shown as 'failed' and without weights.
     """
-    is_ok = F.col("status") == "ok"
-    shown = {"status": F.when(is_ok, "ok").otherwise("failed")}
-    if "weights" in portfolios.columns:
-        shown["weights"] = F.when(is_ok, F.col("weights"))
+    if {"status", "weights"} <= set(portfolios.columns):
+        is_ok = F.col("status") == "ok"
+        status, weights = F.when(is_ok, "ok").otherwise("failed"), F.when(is_ok, F.col("weights"))
+        portfolios = portfolios.withColumns({"status": status, "weights": weights})
     elements = {
         "raw_weights": "raw_weight",
         "weights": "weight",
@@ -145,8 +145,7 @@ def per_ticker(portfolios: DataFrame) -> DataFrame:
     }
     arrays = [name for name in elements if name in portfolios.columns]
     return (
-        portfolios.withColumns(shown)
-        .select("*", F.posexplode("tickers").alias("_place", "ticker"))
+        portfolios.select("*", F.posexplode("tickers").alias("_place", "ticker"))
         .withColumns({elements[name]: F.col(name)[F.col("_place")] for name in arrays})
         .drop("_place", "tickers", *arrays)
     )

@@ -119,7 +119,8 @@ def test_nothing_is_replaced_on_a_day_without_a_session(spark, inputs, warehouse
     files = set(tmp_path.glob("warehouse/**/*"))
 
     assert ingest.refresh_daily_quotes(spark, closed, warehouse.folder).isEmpty()
-    assert_same(trading.daily_trading_run(spark, closed, warehouse.folder), before.limit(0))
+    no_lines = before.drop(*orders.PRICE_TERMS).limit(0)
+    assert_same(trading.daily_trading_run(spark, closed, warehouse.folder), no_lines)
     assert set(tmp_path.glob("warehouse/**/*")) == files
 
 
@@ -254,7 +255,7 @@ def test_the_daily_run_rebalances_from_the_history_it_has_just_stored(spark, mar
 
     allocator = Allocator(History(history), inputs["universe_members"])
     targets = pandas_of(per_ticker(allocator.targets(inputs["accounts"])))
-    assert_lines_reach_targets(pandas_of(run.lines), targets, market)
+    assert_lines_reach_targets(pandas_of(run.lines.drop(*orders.PRICE_TERMS)), targets, market)
     assert_tickets_are(warehouse, run.lines, LAST_BAR_DAY)
 
 

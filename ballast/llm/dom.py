@@ -173,8 +173,9 @@ class _TreeBuilder(HTMLParser):
 def parse(html: str) -> list[Node]:
     """The nodes of a page, each after its parent, starting with the page itself."""
     builder = _TreeBuilder()
-    # Browsers read a marked section as a comment; some versions of the parser raise on it.
-    builder.feed(html.replace("<![", "<!?["))
+    # The parser can raise on a marked section, which browsers read as a comment, and on a
+    # character reference of thousands of digits, which is out of range at eight already.
+    builder.feed(re.sub("&#0*([0-9]{1,8})[0-9]*", r"&#\1", html).replace("<![", "<!?["))
     # What the parser still holds back is text, unless the page ends within a tag or a comment.
     if not re.match(r"<[A-Za-z/!?]", builder.rawdata):
         builder.close()

@@ -75,6 +75,10 @@ def test_odd_pages_are_read_to_their_end(extract):
     assert extract([]) == []
 
 
+def test_character_references_may_have_any_number_of_digits():
+    assert parse(f"<p>&#{'0' * 5000}65; &#{'9' * 5000}; &#0;</p>")[1].text == "A \ufffd \ufffd"
+
+
 def test_the_query_returns_the_article_of_every_page(spark, sample):
     def article(page: str) -> str:
         parts = re.split("<p>", re.search("<article>(.*)</article>", page, re.DOTALL)[1])

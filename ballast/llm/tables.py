@@ -26,7 +26,8 @@ def store(rows: DataFrame) -> DataFrame:
     folder, before = scratch_folder(spark), spark.conf.get(RELEASE_SHUFFLES)
     spark.conf.set(RELEASE_SHUFFLES, "true")
     try:
-        rows.write.parquet(folder)
+        # Most of what is stored are hashes, for which a dictionary is wasted work.
+        rows.write.option("parquet.enable.dictionary", "false").parquet(folder)
     finally:
         spark.conf.set(RELEASE_SHUFFLES, before)
     return spark.read.schema(rows.schema).parquet(folder)

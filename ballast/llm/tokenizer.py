@@ -77,8 +77,8 @@ class Vocabulary:
             else:
                 pieces[number] = piece
                 surfaces.append(piece.encode())
-        if len(byte_ids) < 256 or any(" " in piece.lstrip(" ") for piece in pieces):
-            raise ValueError(f"{path} lacks byte fallback or has pieces that span words")
+        if len(byte_ids) < 256:
+            raise ValueError(f"{path} does not fall back on bytes")
         scores = {piece: model.get_score(number) for number, piece in enumerate(pieces) if piece}
         loaded = cls(pieces, surfaces, scores, [byte_ids[n] for n in range(256)], model.eos_id())
         if Encoder(loaded, add_end=False)(pa.array([PROBE])).to_pylist() != model.encode([PROBE]):
@@ -176,7 +176,11 @@ class _Automaton:
 
 
 class Encoder:
-    """Turns an Arrow array of texts into their ids. The table is kept per byte of UTF-8."""
+    """Turns an Arrow array of texts into their ids. The table is kept per byte of UTF-8.
+
+    No token spans two bytes that are neighbours in no piece. Texts are cut at such places into
+    words, which are independent of one another and so need encoding only once each.
+    """
 
     def __init__(self, vocabulary: Vocabulary, add_end: bool = True):
         self.end_id, self.add_end = vocabulary.end_id, add_end
@@ -187,6 +191,9 @@ class Encoder:
         self.any_length = int(self.lengths.max()) + 1
         single = [automaton.tokens.get(bytes([b]), n) for b, n in enumerate(vocabulary.byte_ids)]
         self.token_of_byte = np.array(single, np.int32)
+        self.may_join = np.zeros(1 << 16, bool)
+        pairs = {a << 8 | b for piece in automaton.tokens for a, b in zip(piece, piece[1:])}
+        self.may_join[list(pairs)] = True
 
     def last_tokens(self, words: bytes, offsets: np.ndarray) -> np.ndarray:
         """For the prefix of its word that ends at each byte: a compatible match, or that byte."""
@@ -237,9 +244,8 @@ class Encoder:
         plain = pc.replace_substring(texts, SPACE_MARK, " ").cast(pa.large_binary()).to_pylist()
         spaced = [text and b" " + text for text in plain]
         data, text_offsets = b"".join(spaced), offsets_of([len(text) for text in spaced])
-        # No piece has a space after another character, so words are independent of one another.
-        is_space = np.frombuffer(data + b" ", np.uint8) == ord(" ")
-        begins_word = is_space & ~np.roll(is_space, 1)
+        framed = np.frombuffer(b" " + data + b" ", np.uint8)
+        begins_word = ~self.may_join[framed[:-1].astype(np.uint16) << 8 | framed[1:]]
         begins_word[text_offsets] = True
         word_offsets = np.flatnonzero(begins_word)
         words = as_binary(word_offsets, data).dictionary_encode()

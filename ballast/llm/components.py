@@ -3,25 +3,30 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ballast.llm.tables import store
+from ballast.llm.tables import broadcast_if_few, store
 from ballast.operators.skew import lookup
 
+# How far a large-star step follows lowest neighbours. Going further saves whole passes.
+HOPS = 3
 
-def _lowest_neighbours(edges: DataFrame) -> DataFrame:
-    return edges.groupBy("high").agg(F.min("low").alias("lowest"))
 
+def _lowest_neighbours(edges: DataFrame, most_edges: int) -> DataFrame:
+    return broadcast_if_few(edges.groupBy("high").agg(F.min("low").alias("lowest")), most_edges)
 
-def _large_star(edges: DataFrame) -> DataFrame:
-    """Move the low end of each edge on to its own lowest neighbour."""
-    onwards = _lowest_neighbours(edges).withColumnRenamed("high", "low")
-    moved = lookup(edges, onwards, ["low"], "left")
-    return moved.select("high", F.coalesce("lowest", "low").alias("low"))
 
+def _large_star(edges: DataFrame, most_edges: int) -> DataFrame:
+    """Move the low end of each edge on to its own lowest neighbour, and so on."""
+    onwards = _lowest_neighbours(edges, most_edges).withColumnRenamed("high", "low")
+    for _ in range(HOPS):
+        moved = lookup(edges, onwards, ["low"], "left")
+        edges = moved.select("high", F.coalesce("lowest", "low").alias("low"))
+    return edges
 
-def _small_star(edges: DataFrame) -> DataFrame:
+
+def _small_star(edges: DataFrame, most_edges: int) -> DataFrame:
     """Attach each node, and its lower neighbours, to the lowest of those."""
     other = F.when(F.col("low") == F.col("lowest"), F.col("high")).otherwise(F.col("low"))
-    attached = lookup(edges, _lowest_neighbours(edges), ["high"])
+    attached = lookup(edges, _lowest_neighbours(edges, most_edges), ["high"])
     return attached.select(other.alias("high"), F.col("lowest").alias("low")).distinct()
 
 
@@ -35,12 +40,16 @@ def _are_stars(edges: DataFrame) -> bool:
 def connected_components(links: DataFrame) -> DataFrame:
     """For `links` of two id columns, each `id` with the smallest that it reaches, its `component`.
 
-    The smallest ids themselves get no row. A node's neighbours are never gathered: each step is a
-    minimum, which tasks combine beforehand, and a join, whose hot partitions Spark splits.
+    The smallest ids themselves get no row. `links` is read several times, so it should be stored.
+    No step adds edges or gathers a node's neighbours: each is a minimum, which tasks combine
+    beforehand, and a join, whose hot partitions Spark splits.
     """
     one, other = (F.col(name) for name in links.columns)
     ends = F.greatest(one, other).alias("high"), F.least(one, other).alias("low")
-    edges = store(links.where(one != other).select(*ends).distinct())
-    while not _are_stars(edges):
-        edges = store(_small_star(_large_star(edges)))
+    edges = links.where(one != other).select(*ends)
+    most_edges = edges.count()
+    finished = most_edges == 0
+    while not finished:
+        edges = store(_small_star(_large_star(edges, most_edges), most_edges))
+        finished = _are_stars(edges)
     return edges.select(F.col("high").alias("id"), F.col("low").alias("component"))

@@ -27,6 +27,7 @@ def request_bars(
     made during sessions. Without `tickers`, those of all universes are meant. The range is applied
     in the scan.
     """
+    timeframe = "minute" if timeframe == "1min" else timeframe
     if timeframe not in ticks.TIMEFRAMES or num_bars < 1:
         raise ValueError(f"ask for at least one bar of {', '.join(ticks.TIMEFRAMES)}")
 

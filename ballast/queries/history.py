@@ -1,9 +1,10 @@
 """Reading, reshaping and auditing daily bars."""
 
 import datetime as dt
-from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from ballast.operators import audits, frames, quotes
 from ballast.plans.history import History
@@ -11,6 +12,14 @@ from ballast.plans.requests import request_bars
 from ballast.sources.inputs import Inputs
 from ballast.strategy import DEFAULT
 
+# Timeframe, how many days before the latest the range starts and ends, and the most bars.
+STANDING_REQUESTS = (
+    ("day", 0, 0, 200),
+    ("day", 125, 7, 60),
+    ("5min", 7, 1, 200),
+    ("1min", 0, 0, 200),
+)
+
 
 def bars_to_long(spark: SparkSession, folder: str) -> DataFrame:
     """The broker's wide frames as one row per date and ticker, each in its newest version."""
@@ -26,23 +35,17 @@ def bars_scan(spark: SparkSession, folder: str, days: int = DEFAULT.lookback_day
     return bars.select("ticker", "date", *quotes.PRICES, "volume")
 
 
-def bar_request(
-    spark: SparkSession,
-    folder: str,
-    tickers: Sequence[str] | None = None,
-    start: dt.date | None = None,
-    end: dt.date | None = None,
-    num_bars: int = DEFAULT.bar_limit,
-    timeframe: str = "5min",
-) -> DataFrame:
-    """The latest bars of chosen tickers and days, at any timeframe from a minute to a day.
-
-    By default these are all universe tickers, over the look-back up to the broker's latest day.
-    """
-    inputs = Inputs(spark, folder)
-    end = end or frames.latest_bar_date(inputs["bar_frames"])
-    start = start or end and end - dt.timedelta(days=DEFAULT.lookback_days)
-    return request_bars(inputs, tickers, start, end, num_bars, timeframe)
+def bar_request(spark: SparkSession, folder: str) -> DataFrame:
+    """The standing requests for all universe tickers, numbered from 1; see `request_bars`."""
+    inputs, answers = Inputs(spark, folder), []
+    latest = frames.latest_bar_date(inputs["bar_frames"])
+    for number, (timeframe, *ago, num_bars) in enumerate(STANDING_REQUESTS, 1):
+        start, end = (latest and latest - dt.timedelta(days=days) for days in ago)
+        bars = request_bars(inputs, None, start, end, num_bars, timeframe)
+        asked = F.lit(number).alias("request"), F.lit(timeframe).alias("timeframe")
+        date = F.col("bar_start").cast("date").cast("string").alias("date")
+        answers.append(bars.select(*asked, "ticker", "bar_start", date, *bars.columns[2:]))
+    return reduce(DataFrame.unionByName, answers)
 
 
 def quotes_history_scan(spark: SparkSession, folder: str) -> DataFrame:

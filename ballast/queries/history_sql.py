@@ -20,13 +20,23 @@ WHERE tickr IN (SELECT ticker FROM universe_members)"""
 
 BAR_REQUEST = f"""
 WITH {BARS}, {TRADES},
+asked(request, timeframe, first_ago, last_ago, num_bars) AS (
+    VALUES (1, 'day', 0, 0, 200), (2, 'day', 125, 7, 60), (3, '5min', 7, 1, 200),
+           (4, '1min', 0, 0, 200)
+),
 built AS (
-    SELECT ticker, time_bucket(INTERVAL 5 MINUTE, ts) AS bar_start, {BAR_COLUMNS}
-    FROM session_trades JOIN last_bar_day ON ts::DATE BETWEEN as_of - 125 AND as_of
-    WHERE ticker IN (SELECT ticker FROM universe_members) GROUP BY ticker, bar_start
+    SELECT length || 'min' AS timeframe, ticker,
+           time_bucket(to_minutes(length), ts) AS bar_start, {BAR_COLUMNS}
+    FROM (SELECT *, unnest([1, 5]) AS length FROM session_trades) GROUP BY 1, 2, 3
+    UNION ALL
+    SELECT 'day', tickr, date::TIMESTAMP, open, high, low, close, volume, 0 FROM newest_bars
 )
-SELECT * EXCLUDE (n_ticks) FROM built
-QUALIFY row_number() OVER (PARTITION BY ticker ORDER BY bar_start DESC) <= 200"""
+SELECT request, timeframe, ticker, bar_start, bar_start::DATE::VARCHAR AS date,
+       open, high, low, close, volume
+FROM built JOIN asked USING (timeframe)
+JOIN last_bar_day ON bar_start::DATE BETWEEN as_of - first_ago AND as_of - last_ago
+WHERE ticker IN (SELECT ticker FROM universe_members)
+QUALIFY row_number() OVER (PARTITION BY request, ticker ORDER BY bar_start DESC) <= num_bars"""
 
 QUOTES_HISTORY_SCAN = f"WITH {QUOTES} SELECT date, ticker, {no_nan('close')} FROM quotes"
 

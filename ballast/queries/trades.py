@@ -6,10 +6,13 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ballast.functions.clock import MINUTE, period_number, period_start
 from ballast.operators import audits, frames, momentum, ticks
 from ballast.operators.calendar import with_next_open, with_session
 from ballast.sources.inputs import Inputs
 
+QUARTER_HOUR = 15 * MINUTE
+
 
 def market_is_open(spark: SparkSession, folder: str) -> DataFrame:
     """Every trade print, marked as made before, during or after a session, or on a closed day."""
@@ -21,18 +24,26 @@ def market_is_open(spark: SparkSession, folder: str) -> DataFrame:
 def market_clock(
     spark: SparkSession, folder: str, at: Sequence[dt.datetime | dt.date] | None = None
 ) -> DataFrame:
-    """The day's hours, whether the market is open and when it next opens, at the given times.
+    """The day's hours, whether the market is open, and its next opening and close at each time.
 
-    A date stands for its midnight. By default the times are those at which the broker's frames
-    were fetched: a frame fetched while the market was open holds an unfinished bar.
+    A date stands for its midnight. By default the times are all quarter hours of the calendar.
     """
-    inputs = Inputs(spark, folder)
-    times = inputs["bar_frames"].select(F.col("fetched_at").alias("ts"))
-    if at is not None:
+    calendar = Inputs(spark, folder)["market_calendar"]
+    if at is None:
+        first, last = (end("date").cast("timestamp_ntz") for end in (F.min, F.max))
+        quarters = F.sequence(*(period_number(name, QUARTER_HOUR) for name in ("first", "last")))
+        span = calendar.agg(first.alias("first"), (last + dt.timedelta(hours=23.75)).alias("last"))
+        numbers = span.select(F.explode(quarters).alias("number"))
+        times = numbers.select(period_start(F.col("number"), QUARTER_HOUR).alias("ts"))
+    else:
         given = F.lit([time.isoformat() for time in at]).cast("array<timestamp_ntz>")
         times = spark.range(1).select(F.explode(given).alias("ts"))
-    calendar = inputs["market_calendar"]
-    return with_next_open(with_session(times.dropna().distinct(), calendar, "ts"), calendar, "ts")
+    dated = with_session(times.withColumn("date", F.col("ts").cast("date")), calendar, "ts")
+    closings = calendar.select(F.col("close_ts").alias("open_ts"))
+    closing = with_next_open(dated, closings, "ts").withColumnRenamed("next_open", "next_close")
+    return with_next_open(closing, calendar, "ts").select(
+        "ts", "date", "open_ts", "close_ts", "is_open", "next_open", "next_close"
+    )
 
 
 def bars_resample(

@@ -10,13 +10,15 @@ SELECT DISTINCT tick_id, ticker, ts,
 FROM ticks LEFT JOIN market_calendar ON ts::DATE = date"""
 
 MARKET_CLOCK = """
-SELECT ts, open_ts, close_ts,
-       CASE WHEN date IS NULL THEN 'closed' WHEN ts < open_ts THEN 'before'
-            WHEN ts < close_ts THEN 'regular' ELSE 'after' END AS phase,
-       phase = 'regular' AS is_open,
-       (SELECT min(later.open_ts) FROM market_calendar later WHERE later.open_ts > ts) AS next_open
-FROM (SELECT DISTINCT fetched_at AS ts FROM bar_frames WHERE fetched_at IS NOT NULL)
-LEFT JOIN market_calendar ON ts::DATE = date"""
+WITH instants AS (
+    SELECT unnest(range(min(date)::TIMESTAMP, (max(date) + 1)::TIMESTAMP, INTERVAL 15 MINUTE)) AS ts
+    FROM market_calendar
+)
+SELECT ts, ts::DATE AS date, open_ts, close_ts,
+       coalesce(open_ts <= ts AND ts < close_ts, false) AS is_open,
+       (SELECT min(c.open_ts) FROM market_calendar c WHERE c.open_ts > ts) AS next_open,
+       (SELECT min(c.close_ts) FROM market_calendar c WHERE c.close_ts > ts) AS next_close
+FROM instants LEFT JOIN market_calendar ON ts::DATE = market_calendar.date"""
 
 BARS_RESAMPLE = f"""
 WITH {TRADES},

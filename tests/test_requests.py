@@ -3,13 +3,18 @@
 import pytest
 
 from ballast.operators.orders import OrderTerms, as_tickets
-from ballast.queries.history import bar_request
+from ballast.plans.requests import request_bars
 from ballast.queries.trades import market_clock
 from ballast.queries.trading import order_tickets
+from ballast.sources.inputs import Inputs
 from tests.awkward import LAST_BAR_DAY, QUOTED, quote
 from tests.support import day, moment, rows_of, write_tables
 
 
+def bar_request(spark, folder, *request):
+    return request_bars(Inputs(spark, folder), *request)
+
+
 def test_a_request_for_one_day_gets_the_newest_bars_of_its_tickers(spark, awkward):
     bars = bar_request(
         spark, awkward, ["AAA", "NEW1", "NONE"], LAST_BAR_DAY, LAST_BAR_DAY, 9, "day"
@@ -32,7 +37,7 @@ def test_shorter_bars_come_from_the_prints_of_the_session(spark, awkward):
         ("CC-C", moment("2024-07-03 12:45"), 14.0, 14.0, 14.0, 14.0, 0),
     ]
     with pytest.raises(ValueError):
-        bar_request(spark, awkward, timeframe="fortnight")
+        bar_request(spark, awkward, None, early_close, early_close, 5, "fortnight")
 
 
 def test_the_clock_tells_the_hours_of_a_date_and_the_state_at_a_time(spark, awkward):
@@ -40,11 +45,12 @@ def test_the_clock_tells_the_hours_of_a_date_and_the_state_at_a_time(spark, awkw
         moment, ["2024-07-03 09:30", "2024-07-03 13:00", "2024-07-04 09:30"]
     )
     times = [day("2024-07-03"), opens, closes, day("2024-07-06")]
-    assert rows_of(market_clock(spark, awkward, times)) == [
-        (moment("2024-07-03"), opens, closes, "before", False, opens),
-        (opens, opens, closes, "regular", True, next_opens),
-        (closes, opens, closes, "after", False, next_opens),
-        (moment("2024-07-06"), None, None, "closed", False, moment("2024-07-08 09:30")),
+    clock = market_clock(spark, awkward, times)
+    assert rows_of(clock.drop("date", "next_close")) == [
+        (moment("2024-07-03"), opens, closes, False, opens),
+        (opens, opens, closes, True, next_opens),
+        (closes, opens, closes, False, next_opens),
+        (moment("2024-07-06"), None, None, False, moment("2024-07-08 09:30")),
     ]
 
 

@@ -43,6 +43,23 @@ class Rebalancer:
         warehouse["order_tickets"].replace_partitions(lines.where("qty > 0"), self._partitions)
         return lines
 
+    def publish_screened(self, warehouse: Warehouse, terms: OrderTerms = AT_MARKET) -> DataFrame:
+        """Like `publish_optimised`, but only orders whose pre-trade `verdict` is 'ok' are stored.
+
+        The others keep their lines and their `seq`.
+        """
+        targets = materialise(self._dated(self.allocator.targets(self.inputs["accounts"])))
+        trades = orders.trades_to_target(targets, self.inputs["positions"])
+        priced = lookup(self.screen(trades), self.allocator.prices(), ["ticker"], "left")
+        tickets = orders.as_tickets(priced, terms.order_type, terms.time_in_force, **terms.prices())
+        stated = "seq", "order_type", "time_in_force", "stop_price", "limit_price"
+        verdict = F.when(F.col("qty") > 0, F.col("verdict")).alias("verdict")
+        lines = materialise(tickets.select(*trades.columns, *stated, verdict))
+        passed = lines.where(F.col("verdict") == "ok")
+        warehouse["skipped_accounts"].replace_partitions(self._skipped(targets), self._partitions)
+        warehouse["order_tickets"].replace_partitions(passed, self._partitions)
+        return lines
+
     def equal_weight_trades(self) -> DataFrame:
         """The trades to equal amounts of each pick: the baseline that needs no optimiser."""
         return self._trades(self._equal_weight_targets())

@@ -35,6 +35,16 @@ def order_tickets(
     return rebalancer.screen(tickets.drop("seq")).select(*tickets.columns, "verdict")
 
 
+def rebalance_order_terms(
+    spark: SparkSession,
+    folder: str,
+    output: str | None = None,
+    terms: OrderTerms = OrderTerms("stop_limit", "day", limit_margin=0.01),
+) -> DataFrame:
+    """Rebalance on chosen terms, holding back the orders that fail the pre-trade checks."""
+    return Rebalancer(Inputs(spark, folder)).publish_screened(Warehouse(spark, output), terms)
+
+
 def skipped_accounts(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """Rebalance to optimised targets, and list the accounts that were left out with the reason."""
     rebalancer, warehouse = Rebalancer(Inputs(spark, folder)), Warehouse(spark, output)

@@ -4,8 +4,9 @@ import pytest
 
 from ballast.operators.orders import OrderTerms, as_tickets
 from ballast.plans.requests import request_bars
+from ballast.plans.warehouse import Warehouse
 from ballast.queries.trades import market_clock
-from ballast.queries.trading import order_tickets
+from ballast.queries.trading import order_tickets, rebalance_order_terms
 from ballast.sources.inputs import Inputs
 from tests.awkward import LAST_BAR_DAY, QUOTED, quote
 from tests.support import day, moment, rows_of, write_tables
@@ -72,6 +73,11 @@ def test_stop_limit_tickets_are_stored_with_both_prices(spark, tmp_path):
         (3, "NEW", "buy", 12, "stop_limit", "ioc", 10.0, 9.0, "ok"),
     ]
 
+    lines = rebalance_order_terms(spark, folder, f"{tmp_path}/out", terms)
+    assert rows_of(lines, "seq", "verdict") == [(1, "ok"), (2, "not_tradable"), (3, "ok")]
+    stored = Warehouse(spark, tmp_path / "out")["order_tickets"].read()
+    assert rows_of(stored, "seq", "limit_price", "stop_price") == [(1, 6.0, 7.0), (3, 10.0, 9.0)]
+
 
 def test_unknown_terms_are_refused(spark):
     with pytest.raises(ValueError, match="time_in_force"):

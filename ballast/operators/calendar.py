@@ -15,6 +15,14 @@ def is_session(calendar: DataFrame, day: dt.date | None) -> bool:
     return not calendar.where(F.col("date") == day_literal(day)).isEmpty()
 
 
+def sessions_between(
+    calendar: DataFrame, first: dt.date | None, last: dt.date | None
+) -> list[dt.date]:
+    """The trading days from `first` through `last`, in order; none if either is missing."""
+    within = calendar.where(F.col("date").between(day_literal(first), day_literal(last)))
+    return sorted(day for (day,) in within.select("date").collect())
+
+
 def day_table(spark: SparkSession, days: Sequence[dt.date]) -> DataFrame:
     """The given days as a table with the single column `date`."""
     return spark.createDataFrame(pa.table({"date": pa.array(days, pa.date32())}))

@@ -1,8 +1,10 @@
 """Queries over the orders that have been sent to the broker."""
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 
-from ballast.operators import broker, calendar, execution, learning
+from ballast.operators import broker, calendar, execution, learning, performance
 from ballast.plans.history import History
 from ballast.sources.inputs import Inputs
 
@@ -46,6 +48,14 @@ def realized_profit_fifo(spark: SparkSession, folder: str) -> DataFrame:
     return execution.fifo_profit(_orders(Inputs(spark, folder)))
 
 
+def account_daily_profit(spark: SparkSession, folder: str) -> DataFrame:
+    """What each account's fills have earned by each session's close, open holdings included."""
+    inputs = Inputs(spark, folder)
+    history = History.of(inputs)
+    days = calendar.sessions_between(inputs["market_calendar"], dt.date.min, history.latest_date)
+    return performance.daily_profit(_orders(inputs), history.prices(), days)
+
+
 def approx_trading_accounts(spark: SparkSession, folder: str) -> DataFrame:
     """About how many accounts traded each ticker in a week and in four, as a sign of crowding."""
     return execution.crowding(Inputs(spark, folder)["order_log"])

@@ -1,6 +1,6 @@
 """The queries of `executions` as DuckDB SQL."""
 
-from ballast.queries.shared_sql import BROKER, TRADES
+from ballast.queries.shared_sql import BROKER, QUOTES, TRADES
 
 ORDERS_BY_STATUS = f"""
 WITH {BROKER}
@@ -73,3 +73,24 @@ SELECT account_id, symbol, count(received - paid) AS matched_qty,
        coalesce(fsum(received - paid), 0) AS profit, count(paid) - count(received) AS open_qty,
        avg(coalesce(paid, received)) FILTER (paid IS NULL OR received IS NULL) AS open_price
 FROM matches GROUP BY ALL"""
+
+ACCOUNT_DAILY_PROFIT = f"""
+WITH {BROKER}, {QUOTES},
+held AS (
+    SELECT account_id, symbol, date, sum(if(side = 'buy', 1, -1) * filled_qty) AS shares,
+           fsum(if(side = 'buy', 1, -1) * filled_qty * filled_avg_price) AS paid,
+           last(filled_avg_price ORDER BY updated_at, order_id) AS fill_price
+    FROM fills JOIN market_calendar ON updated_at::DATE <= date
+    WHERE date <= (SELECT max(date) FROM quotes)
+    GROUP BY ALL
+),
+valued AS (
+    SELECT account_id, held.date, fsum(paid) AS net_invested,
+           fsum(shares * coalesce(price, fill_price)) AS market_value
+    FROM held ASOF LEFT JOIN prices ON symbol = ticker AND held.date >= prices.date
+    GROUP BY ALL
+)
+SELECT *, market_value - net_invested AS total_profit,
+       total_profit - lag(total_profit, 1, 0) OVER (PARTITION BY account_id ORDER BY date)
+           AS day_profit
+FROM valued"""

@@ -115,6 +115,11 @@ def daily_rebalance_backtest(spark: SparkSession, folder: str, reinvest: bool =
     return replay.backtest(Inputs(spark, folder), reinvest=reinvest)
 
 
+def backtest_performance(spark: SparkSession, folder: str, reinvest: bool = True) -> DataFrame:
+    """Each account's replayed return, risk and turnover, against equal amounts of its universe."""
+    return replay.backtest_summary(Inputs(spark, folder), reinvest=reinvest)
+
+
 def _picks_and_closes(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame]:
     allocator = Allocator.of(Inputs(spark, folder))
     return allocator.universe_picks(), allocator.history.closes()

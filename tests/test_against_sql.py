@@ -28,6 +28,7 @@ WITH_A_PATH_FOR_HOT_GROUPS = [
     "holdings_value_at_risk",
     "order_fill_rates",
     "realized_profit_fifo",
+    "account_daily_profit",
 ]
 
 

@@ -10,7 +10,7 @@ import pytest
 
 from ballast.functions.shares import whole_shares
 from ballast.functions.weights import max_sharpe
-from ballast.queries.portfolios import daily_rebalance_backtest
+from ballast.queries.portfolios import backtest_performance, daily_rebalance_backtest
 from ballast.sources.inputs import SCHEMAS
 from tests import by_hand
 from tests.awkward import QUOTED
@@ -83,6 +83,32 @@ def test_holdings_and_cash_are_carried_forward(
     np.testing.assert_allclose(found.to_numpy(float), expected, atol=1e-6)
 
 
+def test_performance_summarises_the_days_of_the_backtest(spark, awkward, reinvest, result):
+    closes = by_hand.grid(by_hand.history(awkward), "max")
+    returns = closes / closes.ffill().shift() - 1
+    accounts = by_hand.table(awkward, "accounts").set_index("account_id")
+    members, expected = by_hand.table(awkward, "universe_members"), []
+    for account, rows in result.groupby("account_id"):
+        counted = rows.rebalanced.cummax().shift(fill_value=False)
+        if not counted.any():
+            continue
+        budget = accounts.portfolio_value.fillna(1e4)[account]
+        gains, days = rows.value.diff()[counted] / budget, rows[counted]
+        volatility = 252**0.5 * gains.std()
+        sharpe = (252 * gains.mean() - 0.02) / volatility if volatility >= 1e-4 else np.nan
+        fall = (rows.value.cummax() - rows.value).max() / budget
+        turnover = (days.bought_value + days.sold_value).mean() / (2 * budget)
+        listed = members.ticker[members.universe_id == accounts.universe_id[account]].unique()
+        benchmark = returns.reindex(index=days.date, columns=listed).mean(axis=1).sum()
+        expected.append(
+            (account, len(days), gains.sum(), volatility, sharpe, fall, turnover, benchmark)
+        )
+
+    found = pandas_of(backtest_performance(spark, awkward, reinvest)).sort_values("account_id")
+    assert 5 < len(expected) < result.account_id.nunique()
+    np.testing.assert_allclose(found.to_numpy(float), expected, atol=1e-9)
+
+
 def test_reinvesting_accounts_never_borrow_and_never_see_the_future(spark, data_root, tmp_path):
     folder = data_root / "sf0.001"
     whole = daily_rebalance_backtest(spark, str(folder)).toArrow()

@@ -2,8 +2,9 @@
 
 A paragraph is what stands between two line breaks. A section begins after a blank line, at a
 Markdown heading, and at one paragraph in eight, chosen by its digest. So text without any structure
-has sections too, and an insertion leaves the sections around it as they were. Every node is a
-SHA-256 digest, prefixed by its level so that no text can pose as a branch.
+has sections too, and an insertion leaves the sections around it as they were. The leaves under a
+paragraph are its sentences, so an edited paragraph still shows how much of it is left. Every node
+is a SHA-256 digest, prefixed by its level so that no text can pose as a branch.
 """
 
 from collections.abc import Callable
@@ -13,6 +14,9 @@ from pyspark.sql import functions as F
 
 DIGEST_LENGTH = 64
 
+# A sentence's last character tells whether a space followed it, so cutting here loses nothing.
+SENTENCE_END = "(?<=[.!?]) |(?<=[。！？])"
+
 
 def _let(value: Column, body: Callable[[Column], Column]) -> Column:
     """Compute `value` once, however often `body` uses it inside of functions over arrays."""
@@ -23,20 +27,31 @@ def _digest(level: str, content: Column) -> Column:
     return F.sha2(F.concat(F.lit(f"{level}:"), content), 256)
 
 
-def _leaf(paragraph: Column) -> Column:
+def _leaf(sentence: Column) -> Column:
     return F.struct(
-        _digest("paragraph", paragraph).alias("digest"), F.length(paragraph).alias("n_chars")
+        _digest("sentence", sentence).alias("digest"), F.length(sentence).alias("n_chars")
+    )
+
+
+def _paragraph(text: Column) -> Column:
+    return _let(
+        F.transform(F.split(text, SENTENCE_END), _leaf),
+        lambda leaves: F.struct(
+            _digest("paragraph", F.array_join(leaves["digest"], "")).alias("digest"),
+            F.length(text).alias("n_chars"),
+            leaves.alias("sentences"),
+        ),
     )
 
 
-def _sections(paragraphs: Column, leaves: Column) -> Column:
+def _sections(paragraphs: Column, nodes: Column) -> Column:
     def opens_section(at: Column) -> Column:
         after_blank = F.btrim(F.get(paragraphs, at - 1), F.lit(" \t\r")) == ""
-        chosen = leaves[at]["digest"] < "2"
+        chosen = nodes[at]["digest"] < "2"
         return (at == 0) | chosen | paragraphs[at].startswith("#") | after_blank
 
     def section(start: Column, stop: Column) -> Column:
-        own = F.slice(leaves, start + 1, F.coalesce(stop, F.size(leaves)) - start)
+        own = F.slice(nodes, start + 1, F.coalesce(stop, F.size(nodes)) - start)
         return F.struct(
             _digest("section", F.array_join(own["digest"], "")).alias("digest"),
             start.alias("first_paragraph"),
@@ -44,13 +59,13 @@ def _sections(paragraphs: Column, leaves: Column) -> Column:
         )
 
     return _let(
-        F.filter(F.sequence(F.lit(0), F.size(leaves) - 1), opens_section),
+        F.filter(F.sequence(F.lit(0), F.size(nodes) - 1), opens_section),
         lambda starts: F.zip_with(starts, F.slice(starts, 2, F.size(starts)), section),
     )
 
 
 def merkle_tree(text: Column | str) -> Column:
-    """The tree of a whole text: its `root`, and its `sections` with their `paragraphs`.
+    """The tree of a whole text: its `root`, and its `sections` of `paragraphs` of `sentences`.
 
     Two texts have the same root exactly if they are equal. A null text counts as empty, which is
     one paragraph without characters. Time and size are linear in the text.
@@ -58,7 +73,7 @@ def merkle_tree(text: Column | str) -> Column:
     sections = _let(
         F.split(F.coalesce(text, F.lit("")), "\n"),
         lambda paragraphs: _let(
-            F.transform(paragraphs, _leaf), lambda leaves: _sections(paragraphs, leaves)
+            F.transform(paragraphs, _paragraph), lambda nodes: _sections(paragraphs, nodes)
         ),
     )
     return _let(
@@ -71,15 +86,15 @@ def merkle_tree(text: Column | str) -> Column:
 
 
 def likeness(tree: Column, other: Column) -> Column:
-    """The share of two trees' distinct paragraphs, by length, that both have.
+    """The share of two trees' distinct sentences, by length, that both have.
 
-    It is 1 only for equal roots; the same paragraphs in another order score just below that.
+    It is 1 only for equal roots; the same sentences in another order score just below that.
     """
 
     def leaves(of: Column) -> Column:
         # Set operations are linear on strings but quadratic on structs.
-        paragraphs = F.flatten(of["sections"]["paragraphs"])
-        return F.transform(paragraphs, lambda leaf: F.concat(leaf["digest"], leaf["n_chars"]))
+        sentences = F.flatten(F.flatten(of["sections"]["paragraphs"])["sentences"])
+        return F.transform(sentences, lambda leaf: F.concat(leaf["digest"], leaf["n_chars"]))
 
     def length(of: Column) -> Column:
         def add(total: Column, leaf: Column) -> Column:
@@ -92,16 +107,16 @@ def likeness(tree: Column, other: Column) -> Column:
     return F.when(tree["root"] == other["root"], 1.0).otherwise(shared / (either + 1))
 
 
-def _unmatched(nodes: DataFrame, position: str) -> DataFrame:
+def _unmatched(nodes: DataFrame, *position: str) -> DataFrame:
     """Pair off the equal nodes of a document's two versions in order, and keep the rest."""
     equal = Window.partitionBy("doc_id", "digest")
     on_own_side = Window.partitionBy("doc_id", "digest", "change")
     partners = F.count("*").over(equal) - F.count("*").over(on_own_side)
-    surplus = F.row_number().over(on_own_side.orderBy(position)) > partners
-    return nodes.withColumn("surplus", surplus).where("surplus")
+    surplus = F.row_number().over(on_own_side.orderBy(*position)) > partners
+    return nodes.withColumn("surplus", surplus).where("surplus").drop("surplus")
 
 
-def locate_edits(before: DataFrame, after: DataFrame) -> DataFrame:
+def locate_edits(before: DataFrame, after: DataFrame, *, by_sentence: bool = False) -> DataFrame:
     """The paragraphs that differ between two versions of a corpus, from `doc_id` and `tree` alone.
 
     Only documents whose roots differ are opened, and in those only the sections that differ.
@@ -109,6 +124,8 @@ def locate_edits(before: DataFrame, after: DataFrame) -> DataFrame:
     in the version that has them, and `n_chars`. A rewritten paragraph is both removed and added,
     and one that merely moved is neither. A document on one side only is listed in full. Rows
     without an id or a tree take no part; of several with one id, the greatest root counts.
+
+    With `by_sentence` those paragraphs are opened too, and each row is one `sentence` that differs.
     """
 
     def one_per_id(version: DataFrame, name: str) -> DataFrame:
@@ -128,8 +145,15 @@ def locate_edits(before: DataFrame, after: DataFrame) -> DataFrame:
     )
     paragraphs = (
         _unmatched(sections, "section")
-        .select("*", F.posexplode("paragraphs").alias("at", "leaf"))
+        .select("*", F.posexplode("paragraphs").alias("at", "node"))
         .withColumn("paragraph", F.col("first_paragraph") + F.col("at"))
-        .select("doc_id", "change", "section", "paragraph", "leaf.*")
+        .select("doc_id", "change", "section", "paragraph", "node.*")
+    )
+    if not by_sentence:
+        return _unmatched(paragraphs.drop("sentences"), "paragraph").drop("digest")
+    sentences = (
+        _unmatched(paragraphs, "paragraph")
+        .select("*", F.posexplode("sentences").alias("sentence", "leaf"))
+        .select("doc_id", "change", "section", "paragraph", "sentence", "leaf.*")
     )
-    return _unmatched(paragraphs, "paragraph").drop("digest", "surplus")
+    return _unmatched(sentences, "paragraph", "sentence").drop("digest")

@@ -17,12 +17,13 @@ def root_by_hand(text: str | None) -> str:
 
     sections, previous = [], ""
     for paragraph in (text or "").split("\n"):
-        leaf = digest("paragraph", paragraph)
-        if not previous.strip(" \t\r") or leaf < "2" or paragraph.startswith("#"):
+        sentences = re.split("(?<=[.!?]) |(?<=[。！？])", paragraph)
+        node = digest("paragraph", "".join(digest("sentence", one) for one in sentences))
+        if not previous.strip(" \t\r") or node < "2" or paragraph.startswith("#"):
             sections.append("")
-        sections[-1] += leaf
+        sections[-1] += node
         previous = paragraph
-    return digest("root", "".join(digest("section", leaves) for leaves in sections))
+    return digest("root", "".join(digest("section", nodes) for nodes in sections))
 
 
 def trees(spark, rows):
@@ -37,18 +38,21 @@ def test_roots_of_odd_rows_are_as_by_hand_and_need_no_python(odd_docs):
 
 def test_only_equal_texts_share_a_root(spark):
     texts = ["a\nb", "b\na", "a\n\nb", "a\nb\n", "ab", "a\r\nb", "# a\nb", "", "\n", "a\nb", None]
+    texts += ["a. b", "a.b", "a.  b", "a.\nb", "a. ", "a.", "a。b", "a。 b", "a。"]
     roots = rows_of(trees(spark, list(enumerate(texts))), "doc_id", "tree.root")
     assert [root for _, root in roots] == list(map(root_by_hand, texts))
     assert len({root for _, root in roots}) == len(texts) - 2
 
 
-def test_likeness_is_the_share_of_common_paragraphs(spark):
+def test_likeness_is_the_share_of_common_sentences(spark):
     cases = [
         ("aaaa\nbbbb", "aaaa\nbbbb", 1.0),
         (None, "", 1.0),
         ("aaaa\nbbbb", "bbbb\naaaa", 10 / 11),
         ("aaaa\nbbbb", "aaaa\nccccccccc", 5 / 21),
         ("aaaa", "bbbb", 0.0),
+        ("aaa. bbb! cccc", "aaa. bbb! dddd", 10 / 21),
+        ("aaa. bbb.", "aaa.\nbbb.", 10 / 11),
     ]
     pairs = frame(spark, "one string, other string, expected double", cases)
     for found, expected in pairs.select(
@@ -74,6 +78,16 @@ def test_differing_branches_lead_to_the_edited_paragraphs(spark):
     ]
 
 
+def test_an_edited_paragraph_leads_on_to_its_edited_sentences(spark):
+    before = trees(spark, [(1, "Title\nOne. Two. Three.\nEnd"), (2, "Same. Words.")])
+    after = trees(spark, [(1, "Title\nOne. Three. Fourteen.\nEnd"), (2, "Same.\nWords.")])
+    edits = locate_edits(before, after, by_sentence=True)
+    assert rows_of(edits, "doc_id", "change", "paragraph", "sentence", "n_chars") == [
+        (1, "added", 1, 2, 9),
+        (1, "removed", 1, 1, 4),
+    ]
+
+
 def test_an_insertion_leaves_the_other_sections_as_they_were(spark):
     text = prose(2, 200)
     digests = trees(

@@ -5,13 +5,17 @@ from collections.abc import Callable, Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 
 # Working arrays are many times the size of their text; at this size they stay in the CPU's cache.
 PIECE_SIZE = 1 << 19
 
+# A batch is copied several times outside the heap, in the executor and again in its Python worker.
+MAX_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
+BATCH_BYTES = 2 << 20
+
 
 def pieces(values: pa.Array, size: int = PIECE_SIZE) -> Iterator[pa.Array]:
     """Slices of about `size` bytes or list items; a longer value is never cut.
@@ -32,13 +36,24 @@ def by_piece(
     result: pa.DataType,
     size: int = PIECE_SIZE,
 ) -> Column:
-    """Map a column piece by piece, with the function that `prepare` builds once per task."""
+    """Map a column piece by piece, with the function that `prepare` builds once per task.
+
+    Unless the session has a limit of its own, its Arrow batches are from now on `BATCH_BYTES` long.
+    A longer value still arrives whole.
+    """
+    settings = SparkSession.active().conf
+    if settings.get(MAX_BATCH_BYTES, None) is None:
+        settings.set(MAX_BATCH_BYTES, BATCH_BYTES)
 
     @F.arrow_udf(from_arrow_type(result))
     def mapped(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         work = prepare()
         for batch in batches:
             yield from map(work, pieces(batch, size))
+        # The worker outlives the task, and would otherwise sit on its peak through later stages.
+        del work
+        pa.default_memory_pool().release_unused()
+        pa.system_memory_pool().release_unused()
 
     # Results are repeatable. The mark only keeps Spark from computing them once for each use.
     return mapped.asNondeterministic()(values)

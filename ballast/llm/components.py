@@ -3,30 +3,37 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ballast.llm.tables import broadcast_if_few, store
+from ballast.llm.tables import are_few, store
 from ballast.operators.skew import lookup
 
 # How far a large-star step follows lowest neighbours. Going further saves whole passes.
 HOPS = 3
 
 
-def _lowest_neighbours(edges: DataFrame, most_edges: int) -> DataFrame:
-    return broadcast_if_few(edges.groupBy("high").agg(F.min("low").alias("lowest")), most_edges)
+def _with_lowest(rows: DataFrame, end: str, edges: DataFrame, most_edges: int) -> DataFrame:
+    """Add the `lowest` neighbour that `edges` give the node in column `end`, or null.
+
+    A broadcast is keyed by the id alone, which Spark holds far more compactly than a compound key.
+    """
+    lowest = edges.groupBy("high").agg(F.min("low")).toDF(end, "lowest")
+    if are_few(lowest, most_edges):
+        return rows.join(F.broadcast(lowest), end, "left")
+    return lookup(rows, lowest.hint("shuffle_hash"), [end], "left")
 
 
 def _large_star(edges: DataFrame, most_edges: int) -> DataFrame:
     """Move the low end of each edge on to its own lowest neighbour, and so on."""
-    onwards = _lowest_neighbours(edges, most_edges).withColumnRenamed("high", "low")
+    moved = edges
     for _ in range(HOPS):
-        moved = lookup(edges, onwards, ["low"], "left")
-        edges = moved.select("high", F.coalesce("lowest", "low").alias("low"))
-    return edges
+        onwards = _with_lowest(moved, "low", edges, most_edges)
+        moved = onwards.select("high", F.coalesce("lowest", "low").alias("low"))
+    return moved
 
 
 def _small_star(edges: DataFrame, most_edges: int) -> DataFrame:
     """Attach each node, and its lower neighbours, to the lowest of those."""
     other = F.when(F.col("low") == F.col("lowest"), F.col("high")).otherwise(F.col("low"))
-    attached = lookup(edges, _lowest_neighbours(edges, most_edges), ["high"])
+    attached = _with_lowest(edges, "high", edges, most_edges)
     return attached.select(other.alias("high"), F.col("lowest").alias("low")).distinct()
 
 

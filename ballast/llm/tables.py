@@ -33,14 +33,18 @@ def store(rows: DataFrame) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(folder)
 
 
+def are_few(table: DataFrame, entries: int) -> bool:
+    """Whether that many `entries` are within `spark.ballast.maxBroadcastRows`."""
+    return entries <= int(table.sparkSession.conf.get(MAX_BROADCAST_ROWS, "1000000"))
+
+
 def broadcast_if_few(table: DataFrame, entries: int) -> DataFrame:
     """Mark `table` for broadcast if its `entries`, each a few numbers wide, are few enough.
 
     That spares the other side of a join, usually whole texts, its shuffle. Beyond
     `spark.ballast.maxBroadcastRows` the join shuffles, with the same result, but does not sort.
     """
-    limit = int(table.sparkSession.conf.get(MAX_BROADCAST_ROWS, "1000000"))
-    return F.broadcast(table) if entries <= limit else table.hint("shuffle_hash")
+    return F.broadcast(table) if are_few(table, entries) else table.hint("shuffle_hash")
 
 
 def spare_name() -> str:

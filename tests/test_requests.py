@@ -6,10 +6,10 @@ from ballast.operators.orders import OrderTerms, as_tickets
 from ballast.plans.requests import request_bars
 from ballast.plans.warehouse import Warehouse
 from ballast.queries.trades import market_clock
-from ballast.queries.trading import order_tickets, rebalance_order_terms
+from ballast.queries.trading import order_tickets, rebalance_order_terms, rebalance_orders
 from ballast.sources.inputs import Inputs
 from tests.awkward import LAST_BAR_DAY, QUOTED, quote
-from tests.support import day, moment, rows_of, write_tables
+from tests.support import assert_same, day, moment, rows_of, write_tables
 
 
 def bar_request(spark, folder, *request):
@@ -79,6 +79,16 @@ def test_stop_limit_tickets_are_stored_with_both_prices(spark, tmp_path):
     assert rows_of(stored, "seq", "limit_price", "stop_price") == [(1, 6.0, 7.0), (3, 10.0, 9.0)]
 
 
+def test_terms_change_no_order_and_only_orders_that_pass_are_stored(spark, awkward, tmp_path):
+    lines = rebalance_order_terms(spark, awkward, str(tmp_path))
+    plain = rebalance_orders(spark, awkward).drop("order_type", "time_in_force")
+    assert_same(lines.select(*plain.columns), plain)
+    idle = rows_of(lines.where("qty = 0"), "stop_price", "limit_price", "verdict")
+    assert set(idle) == {(None, None, None)}
+    stored = Warehouse(spark, tmp_path)["order_tickets"].read()
+    assert_same(stored, lines.where("verdict = 'ok'").select(*stored.columns))
+
+
 def test_unknown_terms_are_refused(spark):
     with pytest.raises(ValueError, match="time_in_force"):
         as_tickets(spark.range(1), time_in_force="nonsense")

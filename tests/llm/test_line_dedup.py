@@ -1,6 +1,7 @@
 """Fuzzy line deduplication: its parts against plain versions, and the whole on planted lines."""
 
-from itertools import combinations
+import random
+from itertools import combinations, product
 
 import numpy as np
 import pyarrow as pa
@@ -9,7 +10,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from ballast.llm.edit_distance import edit_distance
-from ballast.llm.line_dedup import FuzzyLines, dedup_lines
+from ballast.llm.line_dedup import FuzzyLines, dedup_lines, word_commonness
 from ballast.llm.tables import MAX_BROADCAST_ROWS
 from tests import support
 from tests.llm.corpus import (
@@ -33,8 +34,27 @@ def levenshtein(one, other) -> int:
     return row[-1]
 
 
-def simhashes(lines: list[str]) -> np.ndarray:
-    return np.array(FuzzyLines().signatures(pa.array(lines)).flatten().field("simhash").to_pylist())
+def similar_pairs(lines: list[str], percent: int) -> list[tuple[int, int]]:
+    def similar(one: list[str], other: list[str]) -> bool:
+        return 100 * levenshtein(one, other) <= (100 - percent) * max(len(one), len(other))
+
+    pairs = combinations(range(len(lines)), 2)
+    return [(a, b) for a, b in pairs if similar(lines[a].split(), lines[b].split())]
+
+
+def keys_of(lines: list[str], percent: int = 80) -> list[set[int]]:
+    commonness = word_commonness(pa.array(lines[::3]))
+    signatures = FuzzyLines(percent).signatures(commonness, pa.array(lines))
+    return [set(keys) for keys in signatures.flatten().field("keys").to_pylist()]
+
+
+def reworded(line: str, changes: int, seed: int) -> str:
+    """`line` with so many words replaced, inserted or dropped; the damage is made up for tests."""
+    parts, draw = line.split(), random.Random(seed)
+    for place in sorted(draw.sample(range(len(parts)), changes), reverse=True):
+        new = f"x{draw.getrandbits(30):x}"
+        parts[place : place + 1] = draw.choice([[new], [new, parts[place]], []])
+    return " ".join(parts)
 
 
 @settings(max_examples=400, deadline=None, derandomize=True)
@@ -44,21 +64,44 @@ def test_edit_distance_is_levenshteins(one, other, strip):
 
 
 def share_found(lines: list[str], changes: int) -> float:
-    altered = [edited(line, changes, n) for n, line in enumerate(lines)]
-    return (simhashes(lines) == simhashes(altered)).any(axis=1).mean()
+    keys = keys_of(lines + [edited(line, changes, n) for n, line in enumerate(lines)])
+    return np.mean([bool(one & other) for one, other in zip(keys, keys[len(lines) :])])
 
 
-@pytest.mark.parametrize("length, least", [(12, 0.85), (50, 0.98)])
-def test_lines_one_word_apart_share_a_block_and_unrelated_ones_do_not(length, least):
+@pytest.mark.parametrize("length, changes", [(12, 1), (12, 2), (50, 1), (50, 10), (100, 20)])
+def test_similar_lines_always_share_a_key_and_unrelated_ones_do_not(length, changes):
     lines = [sentence(n, length) for n in range(200)]
-    assert share_found(lines, 1) >= least
-    assert not (simhashes(lines[1:]) == simhashes(lines[:-1])).any()
+    assert share_found(lines, changes) == 1
+    keys = keys_of(lines)
+    assert not any(one & other for one, other in zip(keys, keys[1:]))
 
 
-def test_long_lines_share_a_block_as_often_as_their_angle_predicts():
+@pytest.mark.parametrize("changes", [10, 300])
+def test_long_similar_lines_always_share_a_key(changes):
     lines = [" ".join(f"w{n}x{word}" for word in range(1500)) for n in range(200)]
-    block_agrees = (1 - np.arccos(1 - 10 / 1500) / np.pi) ** 32
-    assert share_found(lines, 10) == pytest.approx(1 - (1 - block_agrees) ** 8, abs=0.05)
+    assert share_found(lines, changes) == 1
+
+
+@pytest.mark.parametrize("percent", [1, 49, 50, 66, 67, 75, 80])
+def test_no_filter_loses_a_pair_among_all_short_lines_of_two_words(percent):
+    lines = [" ".join(line) for length in range(1, 8) for line in product("ab", repeat=length)]
+    pairs, keys = similar_pairs(lines, percent), keys_of(lines, percent)
+    assert all(keys[a] & keys[b] for a, b in pairs)
+    assert FuzzyLines(percent).edit_test(pa.table({"text": lines}))(*np.array(pairs).T).all()
+
+
+@pytest.mark.parametrize("percent", [80, 90, 95])
+def test_lines_around_the_threshold_are_removed_as_by_brute_force(spark, percent):
+    lines = []
+    for length in (4, 5, 9, 12, 19, 20, 39, 50, 100):
+        line, allowed = sentence(length, length).lower()[:-1], (100 - percent) * length // 100
+        lines += [line, edited(line, allowed, 1), edited(line, allowed + 1, 2), f"{line} more"]
+        lines += [reworded(line, allowed + seed % 2, seed) for seed in range(3, 9)]
+    roots = smallest_reachable(similar_pairs(lines, percent))
+    result = dedup_lines(documents(spark, list(enumerate(lines))), FuzzyLines(percent))
+    assert rows_of(result, "doc_id", "n_removed") == [
+        (n, roots.get(n, n) < n) for n in range(len(lines))
+    ]
 
 
 def test_the_first_occurrence_of_each_group_stays(spark):
@@ -86,14 +129,7 @@ def test_the_first_occurrence_of_each_group_stays(spark):
 
 def test_a_crowd_in_many_blocks_is_grouped_as_by_testing_all_pairs(spark):
     lines = [edited(sentence(1, 20).lower()[:-1], n % 6, n) for n in range(150)]
-    hashes = simhashes(lines).astype(np.uint32)
-
-    def linked(a: int, b: int) -> bool:
-        differing = np.bitwise_count(hashes[a] ^ hashes[b])
-        close = differing.min() == 0 and differing.sum() <= 64
-        return close and levenshtein(lines[a].split(), lines[b].split()) <= 4
-
-    roots = smallest_reachable(pair for pair in combinations(range(150), 2) if linked(*pair))
+    roots = smallest_reachable(similar_pairs(lines, 80))
     with support.settings(spark, support.AS_IF_HUGE | {MAX_BROADCAST_ROWS: "0"}):
         small_blocks = FuzzyLines(block_lines=10, block_bytes=8000)
         result = dedup_lines(documents(spark, list(enumerate(lines))), small_blocks)

@@ -18,7 +18,7 @@ def main(argv: Sequence[str] | None = None) -> None:
     parser = argparse.ArgumentParser(
         prog="python -m ballast.llm",
         description=__doc__,
-        epilog="\n".join(f"{name:30}{query.__doc__}" for name, query in QUERIES.items()),
+        epilog="\n".join(f"{name:30}{q.__doc__.splitlines()[0]}" for name, q in QUERIES.items()),
         formatter_class=argparse.RawDescriptionHelpFormatter,
     )
     parser.add_argument("name", choices=QUERIES, metavar="name", help="one of the queries below")

@@ -5,17 +5,13 @@ from collections.abc import Callable, Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, SparkSession
+from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 
 # Working arrays are many times the size of their text; at this size they stay in the CPU's cache.
 PIECE_SIZE = 1 << 19
 
-# A batch is copied several times outside the heap, in the executor and again in its Python worker.
-MAX_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
-BATCH_BYTES = 2 << 20
-
 
 def pieces(values: pa.Array, size: int = PIECE_SIZE) -> Iterator[pa.Array]:
     """Slices of about `size` bytes or list items; a longer value is never cut.
@@ -30,30 +26,40 @@ def pieces(values: pa.Array, size: int = PIECE_SIZE) -> Iterator[pa.Array]:
         yield values[start:stop]
 
 
+def release_memory() -> None:
+    """A Python worker outlives its task, and would otherwise sit on its peak in later stages."""
+    pa.default_memory_pool().release_unused()
+    pa.system_memory_pool().release_unused()
+
+
+def gathered(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[pa.Table]:
+    """Consecutive batches as tables of about `size` bytes, which pre-aggregate better."""
+    held = []
+    for batch in batches:
+        held.append(batch)
+        if sum(part.nbytes for part in held) >= size:
+            yield pa.Table.from_batches(held)
+            held = []
+    if held:
+        yield pa.Table.from_batches(held)
+    release_memory()
+
+
 def by_piece(
     values: Column,
     prepare: Callable[[], Callable[[pa.Array], pa.Array]],
     result: pa.DataType,
     size: int = PIECE_SIZE,
 ) -> Column:
-    """Map a column piece by piece, with the function that `prepare` builds once per task.
-
-    Unless the session has a limit of its own, its Arrow batches are from now on `BATCH_BYTES` long.
-    A longer value still arrives whole.
-    """
-    settings = SparkSession.active().conf
-    if settings.get(MAX_BATCH_BYTES, None) is None:
-        settings.set(MAX_BATCH_BYTES, BATCH_BYTES)
+    """Map a column piece by piece, with the function that `prepare` builds once per task."""
 
     @F.arrow_udf(from_arrow_type(result))
     def mapped(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         work = prepare()
         for batch in batches:
             yield from map(work, pieces(batch, size))
-        # The worker outlives the task, and would otherwise sit on its peak through later stages.
         del work
-        pa.default_memory_pool().release_unused()
-        pa.system_memory_pool().release_unused()
+        release_memory()
 
     # Results are repeatable. The mark only keeps Spark from computing them once for each use.
     return mapped.asNondeterministic()(values)
@@ -80,6 +86,22 @@ def owners_of(offsets: np.ndarray) -> np.ndarray:
     return np.repeat(np.arange(len(offsets) - 1), np.diff(offsets))
 
 
+def ranges(starts: np.ndarray, counts: np.ndarray) -> np.ndarray:
+    """So many consecutive numbers from each start, one range after the other."""
+    offsets = offsets_of(counts)
+    return np.arange(offsets[-1]) + np.repeat(starts - offsets[:-1], counts)
+
+
+def sums_of(values: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+    """The sum of each stretch of whole numbers; 0 for an empty one."""
+    return np.diff(offsets_of(values)[offsets])
+
+
+def flat(lists: pa.Array | pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray]:
+    """The items of all `lists`, and the offsets of the lists among them."""
+    return pc.list_flatten(lists).to_numpy(), offsets_of(pc.list_value_length(lists).to_numpy())
+
+
 def as_lists(offsets: np.ndarray, values: np.ndarray | pa.Array) -> pa.ListArray:
     return pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), values)
 
@@ -90,6 +112,17 @@ def as_binary(offsets: np.ndarray, data: bytes) -> pa.BinaryArray:
     return pa.Array.from_buffers(pa.binary(), len(offsets) - 1, buffers)
 
 
+def pack(offsets: np.ndarray, values: np.ndarray) -> pa.BinaryArray:
+    """Each stretch of `values` as one binary value, which Spark moves faster than an array."""
+    return as_binary(offsets * values.itemsize, values.tobytes())
+
+
+def unpack(packed: pa.Array | pa.ChunkedArray, dtype: type) -> tuple[np.ndarray, np.ndarray]:
+    """The values and offsets that `pack` packed."""
+    values = np.frombuffer(b"".join(packed.to_numpy(zero_copy_only=False)), dtype)
+    return values, offsets_of(pc.binary_length(packed).to_numpy() // values.itemsize)
+
+
 def pack_rows(matrix: np.ndarray) -> pa.BinaryArray:
     """Each row of a matrix as one binary value."""
     row_bytes = matrix.shape[1] * matrix.itemsize

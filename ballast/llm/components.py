@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ballast.llm.tables import are_few, store
+from ballast.llm.tables import are_few, store, stores_result
 from ballast.operators.skew import lookup
 
 # How far a large-star step follows lowest neighbours. Going further saves whole passes.
@@ -18,7 +18,7 @@ def _with_lowest(rows: DataFrame, end: str, edges: DataFrame, most_edges: int) -
     lowest = edges.groupBy("high").agg(F.min("low")).toDF(end, "lowest")
     if are_few(lowest, most_edges):
         return rows.join(F.broadcast(lowest), end, "left")
-    return lookup(rows, lowest.hint("shuffle_hash"), [end], "left")
+    return lookup(rows, lowest, [end], "left")
 
 
 def _large_star(edges: DataFrame, most_edges: int) -> DataFrame:
@@ -44,6 +44,7 @@ def _are_stars(edges: DataFrame) -> bool:
     return nodes.where((F.col("is_high") == 1) & (F.col("edges") > 1)).count() == 0
 
 
+@stores_result
 def connected_components(links: DataFrame) -> DataFrame:
     """For `links` of two id columns, each `id` with the smallest that it reaches, its `component`.
 

@@ -4,6 +4,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ballast.llm import (
+    alignment,
+    class_model,
     extraction,
     licences,
     line_dedup,
@@ -13,12 +15,19 @@ from ballast.llm import (
     quality,
     secret_scan,
     tokenizer,
+    whitening,
 )
-from ballast.llm.tables import read_table, with_fields
+from ballast.llm.settings import entry_point
+from ballast.llm.tables import read_table, store, with_fields
+from ballast.llm.token_bytes import ByteLevelTokens, PieceTokens
 
 SOURCE_WEIGHTS = mixing.repeating_weights([1, 2, 3])
 
+# Embeddings are whitened on a grid of whole numbers, with so many steps to 1, around that origin.
+GRID_STEPS, GRID_ORIGIN = 64, 1_000_000
 
+
+@entry_point
 def token_round_trip(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's number of tokens, with digests of its ids and of their decoded text."""
     trip = tokenizer.round_trip("text", tokenizer.Vocabulary.load())
@@ -30,12 +39,14 @@ def token_round_trip(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+@entry_point
 def source_mix(spark: SparkSession, folder: str) -> DataFrame:
     """The words taken from each document when sources are weighted 1, 2, 3, 1, ... by name."""
     mixed = mixing.mix_sources(read_table(spark, folder, "documents"), SOURCE_WEIGHTS)
     return mixed.select("doc_id", "size", "source_size", "target", "taken", "copies", "source")
 
 
+@entry_point
 def licence_report(spark: SparkSession, folder: str) -> DataFrame:
     """The licences that each document names outright (base), and all that it carries."""
 
@@ -55,6 +66,7 @@ def licence_report(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+@entry_point
 def nearest_neighbours(spark: SparkSession, folder: str) -> DataFrame:
     """The ten nearest of all embeddings to each one whose id is divisible by 100."""
     vectors = read_table(spark, folder, "embeddings")
@@ -62,6 +74,7 @@ def nearest_neighbours(spark: SparkSession, folder: str) -> DataFrame:
     return neighbours.search(neighbours.build_index(vectors), queries)
 
 
+@entry_point
 def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's probability of good quality, and whether a filter keeps it."""
     docs = read_table(spark, folder, "documents")
@@ -69,6 +82,7 @@ def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
     return scored.select("doc_id", *quality.SCORES.names)
 
 
+@entry_point
 def page_texts(spark: SparkSession, folder: str) -> DataFrame:
     """The main text of each web page."""
     model = extraction.train_extractor(extraction.generated_pages(spark))
@@ -77,16 +91,19 @@ def page_texts(spark: SparkSession, folder: str) -> DataFrame:
     return texts.withColumn("n_chars", F.length("text").cast("long"))
 
 
+@entry_point
 def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's group of near duplicates, and whether it is the one that stays."""
     return near_duplicates.near_duplicate_classes(read_table(spark, folder, "documents"))
 
 
+@entry_point
 def texts_without_repeated_lines(spark: SparkSession, folder: str) -> DataFrame:
     """Each document without the lines that repeat an earlier one, exactly or nearly."""
     return line_dedup.dedup_lines(read_table(spark, folder, "documents").select("doc_id", "text"))
 
 
+@entry_point
 def secret_report(spark: SparkSession, folder: str) -> DataFrame:
     """Where each document holds secrets, with counts and a digest of the fixed patterns' finds."""
 
@@ -105,3 +122,64 @@ def secret_report(spark: SparkSession, folder: str) -> DataFrame:
         F.sha2(listed(of_kinds(*secret_scan.PATTERNS)), 256).alias("base_sha256"),
         listed(F.col("spans")).alias("spans"),
     )
+
+
+@entry_point
+def tokenizer_alignment(spark: SparkSession, folder: str) -> DataFrame:
+    """How each document's byte-level and SentencePiece tokens line up, and how usual that is."""
+    aligned = alignment.align("text", ByteLevelTokens.load(), PieceTokens.load())
+    summaries = store(
+        with_fields(read_table(spark, folder, "documents"), aligned).select(
+            "doc_id",
+            F.size("a_ids").cast("long").alias("n_a"),
+            F.size("b_ids").cast("long").alias("n_b"),
+            F.size("a_cuts").cast("long").alias("n_groups"),
+            F.when(F.size("a_cuts") > 0, F.sha2("groups", 256)).otherwise("").alias("groups_sha256"),
+            "links",
+        )
+    )
+    support = alignment.link_support("links", alignment.link_counts(summaries))
+    return with_fields(summaries, support).select(
+        "doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups_sha256"
+    )
+
+
+@entry_point
+def language_model_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's log probability under a class model of six sevenths of the documents."""
+    fold = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 7
+    docs = read_table(spark, folder, "documents").select(
+        "doc_id", fold.eqNullSafe(2).alias("held_out"), "text"
+    )
+    return class_model.score_corpus(docs, ~F.col("held_out"))
+
+
+@entry_point
+def whitened_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """The 16 leading whitened components of each embedding, put on a grid of whole numbers.
+
+    Vectors with an entry that is null, not finite or too large for the grid are dropped. The
+    `deviation` is null where it does not fit a bigint.
+    """
+    scaled = F.transform("embedding", lambda entry: GRID_STEPS * entry.cast("double"))
+    on_grid = (
+        read_table(spark, folder, "embeddings")
+        .where(F.forall(scaled, lambda entry: F.abs(entry) < 2.0**62))
+        .select("vec_id", F.transform(scaled, lambda e: F.floor(e) + GRID_ORIGIN).alias("embedding"))
+    )
+    fit_list = store(on_grid.select("embedding").distinct())
+    model = whitening.fit_whitening(fit_list, components=16)
+    deviation = whitening.exact_deviation("embedding", fit_list)
+    return (
+        on_grid.select("vec_id", deviation.alias("deviation"), model.whiten("embedding").alias("of"))
+        .select("*", F.posexplode("of.whitened").alias("place", "whitened"))
+        .select(
+            "vec_id",
+            (F.col("place") + 1).alias("component"),
+            "of.n",
+            "deviation",
+            "whitened",
+            F.col("of.explained")[F.col("place")].alias("explained"),
+            "of.identity_error",
+        )
+    )

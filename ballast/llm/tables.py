@@ -1,6 +1,10 @@
 """Reading the corpus tables, and storing, joining and sampling intermediate results."""
 
 import uuid
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
+from functools import wraps
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -8,7 +12,9 @@ from pyspark.sql import functions as F
 from ballast.session import scratch_folder
 
 MAX_BROADCAST_ROWS = "spark.ballast.maxBroadcastRows"
-RELEASE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
+# The tables that `store` has written within the innermost `temporary_tables` block.
+_temporary: ContextVar[list[tuple[SparkSession, str]]] = ContextVar("temporary")
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -16,21 +22,45 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
 
 
 def store(rows: DataFrame) -> DataFrame:
-    """Write `rows` to the shared folder and read them back.
+    """Write `rows` to a new table in the shared folder and read them back.
 
     Like a checkpoint this cuts the lineage and outlives an executor. Unlike one it is compressed,
-    can be read by column and is counted without a scan. Spark releases the shuffles behind it at
-    once, and not whenever garbage is next collected.
+    can be read by column and is counted without a scan.
     """
     spark = rows.sparkSession
-    folder, before = scratch_folder(spark), spark.conf.get(RELEASE_SHUFFLES)
-    spark.conf.set(RELEASE_SHUFFLES, "true")
+    folder = scratch_folder(spark)
+    # Most of what is stored are hashes, for which a dictionary is wasted work.
+    rows.write.option("parquet.enable.dictionary", "false").parquet(folder)
+    _temporary.get([]).append((spark, folder))
+    return spark.read.schema(rows.schema).parquet(folder)
+
+
+@contextmanager
+def temporary_tables() -> Iterator[None]:
+    """When the block ends, delete the tables that `store` made within it, and nothing else."""
+    made = []
+    token = _temporary.set(made)
     try:
-        # Most of what is stored are hashes, for which a dictionary is wasted work.
-        rows.write.option("parquet.enable.dictionary", "false").parquet(folder)
+        yield
     finally:
-        spark.conf.set(RELEASE_SHUFFLES, before)
-    return spark.read.schema(rows.schema).parquet(folder)
+        _temporary.reset(token)
+        for spark, folder in made:
+            path = spark._jvm.org.apache.hadoop.fs.Path(folder)
+            path.getFileSystem(spark._jsc.hadoopConfiguration()).delete(path, True)
+
+
+def stores_result(step: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
+    """Make `step` store what it returns, and delete the tables that it stored on the way."""
+
+    @wraps(step)
+    def stored(*args, **options) -> DataFrame:
+        outer = _temporary.get([])
+        with temporary_tables():
+            result = store(step(*args, **options))
+            outer.append(_temporary.get().pop())
+        return result
+
+    return stored
 
 
 def are_few(table: DataFrame, entries: int) -> bool:
@@ -42,9 +72,9 @@ def broadcast_if_few(table: DataFrame, entries: int) -> DataFrame:
     """Mark `table` for broadcast if its `entries`, each a few numbers wide, are few enough.
 
     That spares the other side of a join, usually whole texts, its shuffle. Beyond
-    `spark.ballast.maxBroadcastRows` the join shuffles, with the same result, but does not sort.
+    `spark.ballast.maxBroadcastRows` Spark chooses the join, with the same result.
     """
-    return F.broadcast(table) if are_few(table, entries) else table.hint("shuffle_hash")
+    return F.broadcast(table) if are_few(table, entries) else table
 
 
 def spare_name() -> str:

@@ -1,6 +1,7 @@
 """Made-up prose, and the awkward rows that every operator has to cope with."""
 
 import random
+from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -76,3 +77,9 @@ def smallest_reachable(links) -> dict:
         merged = classes.get(one, {one}) | classes.get(other, {other})
         classes |= dict.fromkeys(merged, merged)
     return {node: min(members) for node, members in classes.items()}
+
+
+def as_table(rows: DataFrame, folder: Path, name: str = "documents") -> str:
+    """Write `rows` as an input table, and return the folder to run queries on."""
+    rows.write.parquet(f"{folder}/{name}.parquet")
+    return str(folder)

@@ -1,20 +1,58 @@
-"""Python workers get small batches, but every value whole."""
+"""Python workers get small batches but every value whole, and steps clear up after themselves."""
+
+from pathlib import Path
+from urllib.parse import urlparse
 
 import pyarrow as pa
 import pyarrow.compute as pc
 import pytest
 from pyspark.sql import functions as F
 
-from ballast.llm.batches import BATCH_BYTES, MAX_BATCH_BYTES, by_piece
+from ballast.llm.batches import by_piece
+from ballast.llm.settings import CORPUS_SETTINGS, MAX_BATCH_BYTES, RELEASE_SHUFFLES, entry_point
+from ballast.llm.tables import store, stores_result
 from tests.support import rows_of, settings
 
+BATCH_BYTES = int(CORPUS_SETTINGS[MAX_BATCH_BYTES])
+
+
+def lengths(spark):
+    text = F.repeat(F.lit("x"), (F.col("id") * BATCH_BYTES).cast("int"))
+    measured = by_piece(text, lambda: lambda texts: pc.binary_length(texts), pa.int32())
+    return store(spark.range(3).select(measured))
+
 
 @pytest.mark.parametrize("own_limit", [None, "1000"])
 def test_a_value_longer_than_a_batch_arrives_whole(spark, own_limit):
     with settings(spark, {MAX_BATCH_BYTES: "1000"}):
         if own_limit is None:
             spark.conf.unset(MAX_BATCH_BYTES)
-        text = F.repeat(F.lit("x"), (F.col("id") * BATCH_BYTES).cast("int"))
-        lengths = by_piece(text, lambda: lambda texts: pc.binary_length(texts), pa.int32())
-        assert rows_of(spark.range(3).select(lengths)) == [(n * BATCH_BYTES,) for n in range(3)]
+        assert rows_of(entry_point(lengths)(spark)) == [(n * BATCH_BYTES,) for n in range(3)]
         assert spark.conf.get(MAX_BATCH_BYTES) == (own_limit or str(BATCH_BYTES))
+        assert spark.conf.get(RELEASE_SHUFFLES, None) is None
+
+
+def test_operators_leave_the_session_as_it_is(spark):
+    with settings(spark, {MAX_BATCH_BYTES: "1000"}):
+        spark.conf.unset(MAX_BATCH_BYTES)
+        before = spark.conf.getAll
+        lengths(spark)
+        assert spark.conf.getAll == before
+
+
+def test_a_step_deletes_its_own_tables_and_keeps_its_input_and_result(spark):
+    def folder_of(rows) -> Path:
+        return Path(urlparse(rows.inputFiles()[0]).path).parent
+
+    passing = []
+
+    @stores_result
+    def step(rows, depth):
+        halfway = step(rows, depth - 1) if depth else store(rows)
+        passing.append(folder_of(halfway))
+        return halfway
+
+    given = store(spark.range(5))
+    result = step(given, 2)
+    assert len(passing) == 3 and not any(folder.exists() for folder in passing)
+    assert rows_of(result) == rows_of(given) == [(n,) for n in range(5)]

@@ -1,21 +1,23 @@
-"""Pages as trees of block elements, and the features that describe each node."""
+"""Pages as trees of blocks and named inline elements, and the features of each node."""
 
 import re
 from collections import Counter
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from html.parser import HTMLParser
+from typing import NamedTuple
 
 import numpy as np
 
 from ballast.llm.batches import offsets_of, owners_of
+from ballast.llm.names import Name, words_of
 
 # In training pages this attribute says whether an element's text is main text ("1") or not ("0").
 LABEL_ATTRIBUTE = "data-main"
 
 # Element names by how the HTML standard lays them out.
 BLOCKS = frozenset(
-    """address article aside blockquote button caption center dd details dialog div dl dt fieldset
+    """address article aside blockquote caption center dd details dialog div dl dt fieldset
     figcaption figure footer form h1 h2 h3 h4 h5 h6 header hgroup legend li main menu nav ol p pre
     section summary table tbody td tfoot th thead tr ul""".split()
 )
@@ -36,7 +38,7 @@ ENDED_BY = {
     "tr": {"td", "th", "tr"},
 }
 
-# Element names, and words in class, id and role attributes, that mean about the same.
+# Element names that mean about the same.
 TAG_CUES = {
     "article": "article",
     "main": "main",
@@ -50,128 +52,178 @@ TAG_CUES = {
     "loose text": "#text",
     "header": "header hgroup",
     "margin": "nav menu aside footer dialog address",
-    "form": "form fieldset legend button",
+    "form": "form fieldset legend button label",
 }
-WORD_CUES = {
-    "content word": "article body content entry main post prose story text",
-    "header word": "banner head header logo masthead top topbar",
-    "menu word": "breadcrumb breadcrumbs links menu nav navbar navigation pager pagination skip",
-    "margin word": """aside bottom colophon complementary contentinfo copyright foot footer legal
-        more popular rail recommended related share side sidebar social tags trending widget""",
-    "notice word": """ad ads adsense advert advertisement alert consent cookie cookies dialog
-        disclaimer gdpr login modal newsletter notice paywall popup promo search signup sponsor
-        sponsored subscribe""",
-    "comment word": "comment comments discussion feedback replies reply responses thread",
-}
-CUES = {name: 1 << bit for bit, name in enumerate([*TAG_CUES, *WORD_CUES])}
+CUES = {name: 1 << bit for bit, name in enumerate([*TAG_CUES, "good name", "bad name"])}
 CUE_OF_TAG = {tag: CUES[name] for name, tags in TAG_CUES.items() for tag in tags.split()}
-CUE_OF_WORD = {word: CUES[name] for name, words in WORD_CUES.items() for word in words.split()}
-INVITING = CUES["article"] | CUES["main"] | CUES["content word"]
-WARNING = sum(CUES[name] for name in ["margin", *WORD_CUES]) & ~INVITING & ~CUES["header word"]
+INVITING = CUES["article"] | CUES["main"] | CUES["good name"]
+WARNING = CUES["margin"] | CUES["bad name"]
+
+# A name that moves the log-odds this far is a cue for the whole subtree, like a semantic element.
+DECISIVE_SCORE = 2.0
 
-NAMING_ATTRIBUTES = frozenset(["class", "id", "role", "itemprop", "aria-label"])
-ATTRIBUTE_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
+NAMING_ATTRIBUTES = frozenset(["class", "role", "itemprop"])
 HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 
 
 @dataclass
 class Node:
-    """A block element, or a run of text between blocks. Only nodes without children have text."""
+    """A block element, a run of text between blocks, or a named element within a run.
+
+    A run is the `text` of one node without blocks below it. An inline element only counts its
+    `inline_chars` of that text, and has the enclosing block as its `host`.
+    """
 
     tag: str
     parent: int
     depth: int = 0
-    cues: int = 0
-    inherited: int = 0
-    nearest_cue: int = 0
+    is_main: bool = False
+    names: Sequence[Name] = ()
+    host: int = -1
+    has_blocks: bool = False
     text: str = ""
+    inline_chars: int = 0
     link_chars: int = 0
     tags: int = 1
     controls: int = 0
-    is_main: bool = False
+
+
+class Page(NamedTuple):
+    """`nodes`, each after its parent, and the `runs` of text in page order.
+
+    A run is the number of its node and its parts, each with the number of the node around it.
+    """
+
+    nodes: list[Node]
+    runs: list[tuple[int, list[tuple[int, str]]]]
+
+    def blocks(self, kept: Sequence[bool]) -> list[str]:
+        """The texts of the `kept` nodes, less the inline elements that are not."""
+        texts = (
+            "".join(part for around, part in parts if kept[around] or part.isspace())
+            for node, parts in self.runs
+            if kept[node]
+        )
+        return [" ".join(words) for words in map(str.split, texts) if words]
+
+
+class _Open(NamedTuple):
+    tag: str
+    node: int
+    owns_node: bool = False
+    in_link: bool = False
+    unseen: bool = False
 
 
 class _TreeBuilder(HTMLParser):
-    """Lists the nodes of a page in page order, closing what the markup leaves open."""
+    """Lists the nodes and runs of a page, closing what the markup leaves open."""
 
     def __init__(self):
         super().__init__(convert_charrefs=True)
-        self.nodes = [Node("#page", -1)]
-        # Each open element: its tag, the node that takes its text, whether in a link, and unseen.
-        self.open = [("#page", 0, False, False)]
-        self.open_tags = Counter()
+        self.nodes, self.runs = [Node("#page", -1)], []
+        self.open, self.open_tags = [_Open("#page", 0)], Counter()
         self.run, self.run_link_chars = [], 0
 
-    def _add_node(self, tag: str, parent: int, cues: int = 0) -> Node:
-        above, cues = self.nodes[parent], cues | CUE_OF_TAG.get(tag, 0)
-        nearest = -1 if cues & WARNING else 1 if cues & INVITING else above.nearest_cue
-        node = Node(tag, parent, above.depth + 1, cues, above.inherited | cues, nearest)
-        node.is_main = above.is_main
-        self.nodes.append(node)
-        return node
+    def _block(self) -> int:
+        innermost = self.open[-1].node
+        return innermost if self.nodes[innermost].host < 0 else self.nodes[innermost].host
+
+    def _add_node(self, tag: str, parent: int) -> Node:
+        above = self.nodes[parent]
+        self.nodes.append(Node(tag, parent, above.depth + 1, above.is_main))
+        return self.nodes[-1]
+
+    def _add_block(self, tag: str, parent: int) -> Node:
+        """Inline elements around a block become blocks themselves."""
+        above = self.nodes[parent]
+        while above.host >= 0:
+            above.host, above.has_blocks, above = -1, True, self.nodes[above.parent]
+        above.has_blocks = True
+        return self._add_node(tag, parent)
+
+    def _mark_anchors(self, heading: int) -> None:
+        said = set(words_of(self.nodes[heading].text).split())
+        for node in self.nodes[self.nodes[heading].parent], *self.nodes[heading:]:
+            node.names = [
+                ("anchor" if kind == "id" and said.issuperset(words.split()) else kind, words)
+                for kind, words in node.names
+            ]
 
     def end_run(self, block_ends: bool = False) -> None:
-        text = " ".join("".join(self.run).split())
-        if text:
-            block = self.open[-1][1]
-            fills_block = block_ends and block == len(self.nodes) - 1
-            node = self.nodes[block] if fills_block else self._add_node("#text", block)
+        if text := " ".join("".join([part for _, part in self.run]).split()):
+            number = self._block()
+            if self.nodes[number].has_blocks or not block_ends:
+                self._add_block("#text", number)
+                number = len(self.nodes) - 1
+            node = self.nodes[number]
             node.text, node.link_chars = text, min(self.run_link_chars, len(text))
+            self.runs.append((number, self.run))
+            if CUE_OF_TAG.get(node.tag) in (CUES["headline"], CUES["heading"]):
+                self._mark_anchors(number)
         self.run, self.run_link_chars = [], 0
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         if tag in BLOCKS or tag == "hr":
-            ended = ENDED_BY.get(tag, ())
-            while not self.open[-1][3] and (
-                (current := self.nodes[self.open[-1][1]].tag) == "p" or current in ended
-            ):
+            ended = {"p", *ENDED_BY.get(tag, ())}
+            while not self.open[-1].unseen and (current := self.nodes[self._block()].tag) in ended:
                 self.handle_endtag(current)
-        _, block, in_link, unseen = self.open[-1]
-        self.nodes[block].tags += tag not in BLOCKS
-        self.nodes[block].controls += tag in CONTROLS
+        block, around = self.nodes[self._block()], self.open[-1]
+        block.tags += tag not in BLOCKS
+        block.controls += tag in CONTROLS
         if tag == "br":
             self.handle_data(" ")
-        elif tag == "hr" and not unseen:
+        elif tag == "hr" and not around.unseen:
             self.end_run()
         elif tag == "body":
             self.nodes[0].is_main = (LABEL_ATTRIBUTE, "1") in attrs
         if tag in VOID or tag in ("html", "head", "body"):
             return
-        cues, label, unseen = 0, None, unseen or tag in UNSEEN
-        for name, value in attrs:
-            if name in NAMING_ATTRIBUTES:
-                for word in ATTRIBUTE_WORD.findall(value or ""):
-                    cues |= CUE_OF_WORD.get(word.lower(), 0)
-            elif name == "hidden" or name == "style" and HIDING_STYLE.search(value or ""):
-                unseen = True
-            elif name == LABEL_ATTRIBUTE:
-                label = value == "1"
-        if tag in BLOCKS and not unseen:
-            self.end_run()
-            node = self._add_node(tag, block, cues)
-            node.is_main = node.is_main if label is None else label
-            block = len(self.nodes) - 1
-        self.open.append((tag, block, in_link or tag == "a", unseen))
+        values = {name: value or "" for name, value in attrs}
+        hidden = "hidden" in values or "style" in values and HIDING_STYLE.search(values["style"])
+        unseen = bool(around.unseen or tag in UNSEEN or hidden)
+        names = _names(tag, values) if values or "-" in tag else []
+        owns_node = not unseen and bool(tag in BLOCKS or tag in CONTROLS or names)
+        if owns_node:
+            if tag in BLOCKS:
+                self.end_run()
+                node = self._add_block(tag, around.node)
+            else:
+                node = self._add_node(tag, around.node)
+                node.host, node.tags = self._block(), 0
+            node.names = names
+            node.is_main = values.get(LABEL_ATTRIBUTE, str(int(node.is_main))) == "1"
+        number = len(self.nodes) - 1 if owns_node else around.node
+        self.open.append(_Open(tag, number, owns_node, around.in_link or tag == "a", unseen))
         self.open_tags[tag] += 1
 
     def handle_endtag(self, tag: str) -> None:
         wanted = self.open_tags[tag] - 1
         while 0 <= wanted < self.open_tags[tag]:
-            innermost, _, _, unseen = self.open[-1]
-            if innermost in BLOCKS and not unseen:
+            innermost = self.open[-1]
+            if innermost.owns_node and self.nodes[innermost.node].host < 0:
                 self.end_run(block_ends=True)
             self.open.pop()
-            self.open_tags[innermost] -= 1
+            self.open_tags[innermost.tag] -= 1
 
     def handle_data(self, data: str) -> None:
-        _, _, in_link, unseen = self.open[-1]
-        if not unseen:
-            self.run.append(data)
-            self.run_link_chars += in_link * len(data)
+        around = self.open[-1]
+        if not around.unseen:
+            self.run.append((around.node, data))
+            self.run_link_chars += around.in_link * len(data)
+            self.nodes[around.node].inline_chars += len(data.strip())
+
 
+def _names(tag: str, attributes: dict[str, str]) -> list[Name]:
+    """Each class, role and the like, the id, and the tag if it is a site's own."""
+    listed = (value.split() for name, value in attributes.items() if name in NAMING_ATTRIBUTES)
+    names = [("class", name) for names in listed for name in names]
+    names += [("id", attributes.get(name, "")) for name in ("id", "aria-label")]
+    names += [("class", tag)] * ("-" in tag)
+    return [(kind, words) for kind, name in names if name and (words := words_of(name))]
 
-def parse(html: str) -> list[Node]:
-    """The nodes of a page, each after its parent, starting with the page itself."""
+
+def parse(html: str) -> Page:
+    """The first node is the page itself."""
     builder = _TreeBuilder()
     # The parser can raise on a marked section, which browsers read as a comment, and on a
     # character reference of thousands of digits, which is out of range at eight already.
@@ -180,26 +232,36 @@ def parse(html: str) -> list[Node]:
     if not re.match(r"<[A-Za-z/!?]", builder.rawdata):
         builder.close()
     builder.end_run(block_ends=len(builder.open) > 1)
-    return builder.nodes
+    return Page(builder.nodes, builder.runs)
 
 
 class Forest:
     """The nodes of several pages in flat arrays. A page's root is its own parent."""
 
     def __init__(self, pages: Sequence[str]):
-        trees = [parse(html) for html in pages]
-        self.nodes = [node for tree in trees for node in tree]
-        self.offsets = offsets_of([len(tree) for tree in trees])
+        self.pages = [parse(html) for html in pages]
+        self.nodes = [node for page in self.pages for node in page.nodes]
+        self.offsets = offsets_of([len(page.nodes) for page in self.pages])
         self.root = self.offsets[owners_of(self.offsets)]
         self.parent = self.root + np.maximum(self.column("parent"), 0)
-        self.depth = self.column("depth")
+        self.depth, self.inline = self.column("depth"), self.column("host") >= 0
         by_depth = np.argsort(self.depth, kind="stable")
         self.levels = np.split(by_depth, np.cumsum(np.bincount(self.depth))[:-1])
         self.own_chars = np.array([len(node.text) for node in self.nodes])
+        self.inline_chars = self.column("inline_chars") * self.inline
+        self.has_text = self._text_under(np.ones(len(self.nodes), bool))
 
     def column(self, name: str) -> np.ndarray:
         return np.array([getattr(node, name) for node in self.nodes])
 
+    def _text_under(self, counted: np.ndarray) -> np.ndarray:
+        chars = np.column_stack([self.inline_chars, self.own_chars]) * counted[:, None]
+        return np.where(self.inline, *self.over_subtrees(chars).T) > 0
+
+    def texts(self, kept: np.ndarray) -> list[str]:
+        by_page = zip(self.pages, np.split(kept, self.offsets[1:-1]))
+        return ["\n\n".join(page.blocks(own.tolist())) for page, own in by_page]
+
     def over_subtrees(self, values: np.ndarray, combine: np.ufunc = np.add) -> np.ndarray:
         totals = values.copy()
         for level in self.levels[:0:-1]:
@@ -216,10 +278,25 @@ class Forest:
         earlier = np.cumsum(values) - values
         return earlier - earlier[self.root]
 
-    def holds_main_text(self) -> np.ndarray:
-        return self.over_subtrees(self.own_chars * self.column("is_main")) > 0
-
-    def features(self) -> np.ndarray:
+    def examples(self) -> tuple[np.ndarray, np.ndarray]:
+        """The nodes to learn from, and whether each holds main text.
+
+        An inline element matters only within main text, so it is an example only there.
+        """
+        holds_main = self._text_under(self.column("is_main"))
+        telling = np.flatnonzero(self.has_text & (~self.inline | holds_main[self.parent]))
+        return telling, holds_main[telling]
+
+    def _inherited(self, cues: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The cues of each node and all above it, and the nearest of them that invites or warns."""
+        inherited, nearest = cues.copy(), np.arange(len(cues))
+        for level in self.levels[1:]:
+            inherited[level] |= inherited[self.parent[level]]
+            silent = level[cues[level] & (INVITING | WARNING) == 0]
+            nearest[silent] = nearest[self.parent[silent]]
+        return inherited, nearest
+
+    def features(self, score: Callable[[Name], float]) -> np.ndarray:
         """One row for each node: subtree densities, cues, place on the page and siblings."""
 
         def share(part: np.ndarray, whole: np.ndarray) -> np.ndarray:
@@ -229,11 +306,18 @@ class Forest:
             return [masks & cue > 0 for cue in CUES.values() if cue & wanted]
 
         parent, root, own = self.parent, self.root, self.own_chars
-        cues, inherited, nearest = map(self.column, ("cues", "inherited", "nearest_cue"))
+        scores = [[*map(score, node.names)] or [0.0] for node in self.nodes]
+        worst, best = (np.array([*map(extreme, scores)]) for extreme in (min, max))
+        cues = np.array([CUE_OF_TAG.get(node.tag, 0) for node in self.nodes])
+        cues |= CUES["good name"] * (best > DECISIVE_SCORE)
+        cues |= CUES["bad name"] * (worst < -DECISIVE_SCORE)
+        inherited, cued = self._inherited(cues)
+        nearest = np.where(cues & WARNING, -1, cues & INVITING > 0)[cued]
+        is_inviting = (cues & INVITING > 0) & ~self.inline
         stops = np.array([node.text.count(".") + node.text.count(",") for node in self.nodes])
         is_headline = (cues & CUES["headline"] > 0).astype(int)
         own_prose = (own - self.column("link_chars")) * (nearest >= 0)
-        measures = [own, own > 0, own_prose, stops, is_headline, cues & INVITING > 0]
+        measures = [own, own > 0, own_prose, stops, is_headline, is_inviting]
         measures += map(self.column, ("link_chars", "tags", "controls"))
         totals = self.over_subtrees(np.column_stack(measures)).T
         chars, blocks, prose, stops, headlines, inviting, links, tags, controls = totals
@@ -285,6 +369,12 @@ class Forest:
             *(density[parent] for density in densities[2:]),
             *(density[parent[parent]] for density in densities[-5:-1]),
         ]
-        framing = INVITING | WARNING | CUES["header"] | CUES["header word"] | CUES["form"]
+        framing = INVITING | WARNING | CUES["header"] | CUES["form"]
         named = [*flags(cues), *flags(cues[parent], INVITING), *flags(inherited, framing)]
+        named += [worst, best, worst[parent], self.inline]
+        named.append(self.over_subtrees(self.inline_chars) * self.inline)
+        # A cue counts for less if its element holds the headline or most of the page's own words.
+        unlinked = share(chars - links, (chars - links)[root])
+        named += [unlinked, *flags(cues[cued], INVITING)]
+        named += [values[cued] for values in (worst, best, unlinked, headlines)]
         return np.array([*densities, *place, *among_siblings, *named], np.float32).T.copy()

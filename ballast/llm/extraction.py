@@ -3,10 +3,13 @@
 The trees give each node the log-odds that it holds main text. Taken one by one, those verdicts can
 contradict each other, as when a paragraph is kept inside a rejected comment section. So a page is
 decoded as a whole: of all selections in which a node is kept only with its parent, and a container
-only with one of its children, the one with the greatest sum of log-odds wins.
+only with one of its children, the one with the greatest sum of log-odds wins. Inline elements
+are then taken out of the blocks that stay, which remain whole around them.
 """
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from dataclasses import dataclass
+from functools import lru_cache, partial
 
 import numpy as np
 import pyarrow as pa
@@ -17,10 +20,19 @@ from ballast.llm.batches import by_piece, pack_rows, pieces, unpack_rows
 from ballast.llm.boosting import BoostedTrees, fit_trees
 from ballast.llm.dom import Forest
 from ballast.llm.layouts import training_page
-from ballast.llm.tables import store, uniform, whole_text
+from ballast.llm.names import Name, NameModel
+from ballast.llm.tables import store, temporary_tables, uniform, whole_text
 
 
-def generated_pages(spark: SparkSession, count: int = 2000) -> DataFrame:
+@dataclass(frozen=True)
+class Extractor:
+    """The `trees` see, among other features, how `names` scores the attributes of a node."""
+
+    names: NameModel
+    trees: BoostedTrees
+
+
+def generated_pages(spark: SparkSession, count: int = 3000) -> DataFrame:
     """Labelled `html` in many made-up layouts, for corpora that have no labelled pages."""
 
     @F.arrow_udf("string")
@@ -30,29 +42,55 @@ def generated_pages(spark: SparkSession, count: int = 2000) -> DataFrame:
     return spark.range(count).select(page("id").alias("html"))
 
 
-def train_extractor(labelled: DataFrame, max_nodes: int = 100_000) -> BoostedTrees:
-    """Fit trees to pages whose `html` marks main text with `data-main="1"`.
+def _forests(batches: Iterator[pa.RecordBatch]) -> Iterator[Forest]:
+    return (Forest(piece.to_pylist()) for batch in batches for piece in pieces(batch["html"]))
+
+
+def _learn_names(pages: DataFrame, max_names: int) -> NameModel:
+    def uses(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for forest in _forests(batches):
+            examples = zip(*(column.tolist() for column in forest.examples()))
+            if rows := [(*name, main) for n, main in examples for name in forest.nodes[n].names]:
+                yield pa.record_batch([*map(pa.array, zip(*rows))], ["kind", "words", "main"])
+
+    kinds, words, main, total = (
+        pages.mapInArrow(uses, "kind string, words string, main boolean")
+        .groupBy("kind", "words")
+        .agg(F.count_if("main"), F.count("*").alias("total"))
+        .orderBy(F.desc("total"), F.xxhash64("kind", "words"))
+        .limit(max_names)
+        .toArrow()
+    )
+    names = list(zip(kinds.to_pylist(), words.to_pylist()))
+    return NameModel.fit(names, main.to_numpy(), total.to_numpy())
+
+
+@temporary_tables()
+def train_extractor(
+    labelled: DataFrame, max_nodes: int = 120_000, max_names: int = 100_000
+) -> Extractor:
+    """Fit an extractor to pages whose `html` marks main text with `data-main="1"`.
 
-    `data-main="0"` takes a part out again. Tasks parse the pages; the fit runs in one place, on at
-    most `max_nodes` nodes drawn by hash. Pages without any text raise `ValueError`.
+    `data-main="0"` takes a part out again. Tasks parse the pages; the fits run in one place, on the
+    `max_names` most frequent names and at most `max_nodes` nodes drawn by hash. Pages without any
+    text raise `ValueError`.
     """
+    pages = store(labelled.select(whole_text("html").alias("html")))
+    names = _learn_names(pages, max_names)
 
     def examples(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for pages in (piece for batch in batches for piece in pieces(batch["html"])):
-            forest = Forest(pages.to_pylist())
-            rows = np.column_stack([forest.features(), forest.holds_main_text()])
-            has_text = forest.over_subtrees(forest.own_chars) > 0
-            yield pa.record_batch({"node": pack_rows(rows[has_text])})
-
-    nodes = store(
-        labelled.select(whole_text("html").alias("html")).mapInArrow(examples, "node binary")
-    )
+        for forest in _forests(batches):
+            telling, labels = forest.examples()
+            rows = np.column_stack([forest.features(names.score)[telling], labels])
+            yield pa.record_batch({"node": pack_rows(rows)})
+
+    nodes = store(pages.mapInArrow(examples, "node binary"))
     if not (count := nodes.count()):
         raise ValueError("the labelled pages hold no text to learn from")
     drawn = nodes.withColumn("draw", uniform("node")).where(F.col("draw") < max_nodes / count)
     sample = drawn.distinct().toArrow().sort_by("draw")["node"][:max_nodes]
-    rows = unpack_rows(sample, np.float32, Forest([""]).features().shape[1] + 1)
-    return fit_trees(np.ascontiguousarray(rows[:, :-1]), rows[:, -1])
+    rows = unpack_rows(sample, np.float32, Forest([""]).features(names.score).shape[1] + 1)
+    return Extractor(names, fit_trees(np.ascontiguousarray(rows[:, :-1]), rows[:, -1]))
 
 
 def consistent_choice(log_odds: np.ndarray, parent: np.ndarray, levels: list) -> np.ndarray:
@@ -71,7 +109,18 @@ def consistent_choice(log_odds: np.ndarray, parent: np.ndarray, levels: list) ->
     return kept
 
 
-def main_text(html: Column | str, model: BoostedTrees) -> Column:
+def _extract(trees: BoostedTrees, score: Callable[[Name], float], pages: pa.Array) -> pa.Array:
+    forest = Forest(pages.to_pylist())
+    log_odds = np.full(len(forest.nodes), -np.inf)
+    log_odds[forest.has_text] = trees.log_odds(forest.features(score)[forest.has_text])
+    blocks = [level[~forest.inline[level]] for level in forest.levels]
+    kept = consistent_choice(log_odds, forest.parent, blocks)
+    for level in forest.levels[1:]:
+        kept[level] &= kept[forest.parent[level]]
+    return pa.array(forest.texts(kept), pa.string())
+
+
+def main_text(html: Column | str, model: Extractor) -> Column:
     """The article of a whole page, without menus, notices, adverts, forms or comments.
 
     Character references are decoded, white space within a block becomes one space, and blocks are
@@ -80,14 +129,7 @@ def main_text(html: Column | str, model: BoostedTrees) -> Column:
     is extracted on its own, so repeated rows get equal results.
     """
 
-    def extract(pages: pa.Array) -> pa.Array:
-        forest = Forest(pages.to_pylist())
-        has_text = forest.over_subtrees(forest.own_chars) > 0
-        log_odds = np.full(len(has_text), -np.inf)
-        log_odds[has_text] = model.log_odds(forest.features()[has_text])
-        kept = consistent_choice(log_odds, forest.parent, forest.levels)
-        blocks = np.flatnonzero(kept & (forest.own_chars > 0))
-        by_page = np.split(blocks, np.searchsorted(blocks, forest.offsets[1:-1]))
-        return pa.array(["\n\n".join(forest.nodes[n].text for n in own) for own in by_page])
-
-    return by_piece(whole_text(html), lambda: extract, pa.string())
+    def prepare() -> Callable[[pa.Array], pa.Array]:
+        return partial(_extract, model.trees, lru_cache(1 << 16)(model.names.score))
+
+    return by_piece(whole_text(html), prepare, pa.string())

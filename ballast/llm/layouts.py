@@ -1,16 +1,44 @@
 """Made-up pages in many common layouts, with their main text marked, to train an extractor on.
 
 A site uses semantic elements, telling class names, both or neither, so that a model has to learn
-from density and position as well as from names.
+from density and position as well as from names. The words that name parts of a layout also turn up
+as the topics of articles, in their categories and in the ids of their sections.
 """
 
 import random
 
-from ballast.llm.dom import LABEL_ATTRIBUTE, WORD_CUES
+from ballast.llm.dom import LABEL_ATTRIBUTE
 
 SYLLABLES = "a an ar be de el en er in is la lo ma mi no on or ra re sa ta te th ti un".split()
-NEUTRAL_NAMES = "box col container grid inner page panel row wrap wrapper".split()
-MISLEADING_NAMES = ("has-sidebar", "with-nav", "no-ads", "menu-closed", "comments-open")
+
+# The words with which sites commonly name the parts of a page.
+PARTS = {
+    "content": "article body content entry main post prose story text",
+    "header": "banner head header logo masthead top topbar",
+    "menu": "breadcrumb breadcrumbs links menu nav navbar navigation pager pagination skip toc",
+    "related": "more popular recommended related share sharing social tags trending",
+    "sidebar": "aside complementary rail side sidebar widget",
+    "footer": "bottom colophon contentinfo copyright foot footer legal",
+    "advert": "ad ads adsbygoogle adsense advert advertisement promo sponsor sponsored",
+    "notice": """alert consent cookie cookies dialog disclaimer gdpr login modal newsletter notice
+        paywall popup search signup subscribe""",
+    "comments": "comment comments discussion feedback replies reply responses thread",
+}
+TOPICS = " ".join(PARTS.values()).split()
+INTRUDERS = f"{PARTS['advert']} {PARTS['advert']} {PARTS['notice']}"
+
+# What they put before and after those words, and names that say nothing about a part.
+PREFIXES = "site page js is global inline mobile primary user".split()
+SUFFIXES = "area bar block box buttons container left list right section slot unit wrapper".split()
+NEUTRAL_NAMES = "box clearfix col container grid inner page panel row section wrap wrapper".split()
+INLINE_NAMES = "caps citation date external highlight internal link reference term".split()
+
+# First words of the classes that state an article's subject, and the state of a whole page.
+TAXONOMIES = "category tag topic type format status series author".split()
+STATES = "has with no layout".split()
+
+# Headings under which a site itself, and not an author, adds to a page.
+ADDED_HEADINGS = "advertisement comments newsletter related replies responses share".split()
 
 
 class _Site:
@@ -19,6 +47,7 @@ class _Site:
         self.semantic, self.telling = (self.pick(0.0, 0.5, 1.0, 1.0) for _ in range(2))
         self.paragraph_words = self.pick(8, 25, 60, 60, 120, 400)
         self.paragraph_tag = self.pick("p", "p", "p", "p", "div")
+        self.variety = self.pick(0.0, 0.25, 0.25, 0.5, 0.9)
         self.stops = self.pick(0.0, 0.08, 0.15, 0.15, 0.25)
 
     def pick(self, *options):
@@ -43,14 +72,52 @@ class _Site:
     def link(self, most: int = 3) -> str:
         return f'<a href="/">{self.words(1, most)}</a> '
 
-    def box(self, inner: str, tag: str = "div", names: str = "", main: bool | None = None) -> str:
+    def invented(self) -> str:
+        return "".join(self.random.choices(SYLLABLES, k=4))
+
+    def name(self, words: str) -> str:
+        """One of `words`, alone or as part of a longer name."""
+        word, second = (self.pick(*words.split()) for _ in range(2))
+        before, after = self.pick(*PREFIXES), self.pick(*SUFFIXES)
+        content = self.pick(*PARTS["content"].split())
+        compounds = [(before, word), (word, after), (word, after), (word, second)]
+        compounds += [(content, word), (word, content)]
+        return "-".join(self.pick(*compounds)) if self.chance(0.5) else word
+
+    def attributes(self, words: str) -> str:
+        name, unknown = self.name(words), self.invented()
+        branded = self.pick(f"{unknown}-{name}", f"{name}-{unknown}")
+        other = self.pick(*NEUTRAL_NAMES, *[unknown] * 4)
+        if self.chance(0.3):
+            return f'id="{branded if self.chance(0.05) else name}"'
+        return f'class="{self.pick(name, name, name, branded, f"{other} {name}")}"'
+
+    def subject(self) -> list[str]:
+        """What an article or a section is about, often in words that also name parts of pages."""
+        words = [self.invented() for _ in range(self.pick(1, 1, 2, 3))]
+        for _ in range(self.pick(0, 1, 1, 1, 2)):
+            words.insert(self.random.randint(0, len(words)), self.pick(*TOPICS))
+        return words
+
+    def box(
+        self, inner: str, tag: str = "div", names: str = "", main: bool | None = None, more: str = ""
+    ) -> str:
         """An element that has its semantic `tag` and one of its `names` as far as the site does."""
         tag = tag if self.chance(self.semantic) else self.pick("div", "div", "div", "section")
-        name = self.pick(*NEUTRAL_NAMES, "", "c7")
+        plain = self.pick(*NEUTRAL_NAMES, "c7", *[self.invented()] * 3, *[""] * 5)
+        attributes = f'{self.pick("class", "class", "class", "id")}="{plain}"'
         if names and self.chance(self.telling):
-            name = self.pick(*names.split())
+            attributes = self.attributes(names)
+        attributes = attributes.replace('class="', f'class="{more} ')
         label = "" if main is None else f' {LABEL_ATTRIBUTE}="{main:d}"'
-        return f'<{tag} class="{name}"{label}>{inner}</{tag}>'
+        return f"<{tag} {attributes}{label}>{inner}</{tag}>"
+
+    def under_heading(self, inner: str, headings: str) -> str:
+        """A part that only its heading names, and an id that repeats the heading."""
+        word = self.pick(*headings.split())
+        heading = f"<h2>{word.title()} {self.words(0, 2)}</h2>"
+        tag = self.pick("section", "div")
+        return f'<{tag} id="{word}" {LABEL_ATTRIBUTE}="0">{heading}{inner}</{tag}>'
 
     def blurb(self, most: int = 30) -> str:
         text = self.words(2, most) + self.maybe(0.3, self.link)
@@ -66,13 +133,13 @@ class _Site:
         return self.several(lambda: self.link(words) + between, 2, 7)
 
     def menu(self) -> str:
-        return self.box(self.links(), "nav", WORD_CUES["menu word"], False)
+        return self.box(self.links(), "nav", PARTS["menu"], False)
 
     def masthead(self) -> str:
         name = self.pick(self.link(), self.words(1, 3))
         logo = self.pick(f"<h1>{name}</h1>", f"<div>{name}</div>", name, name)
         inner = logo + self.maybe(0.3, lambda: self.blurb(12)) + self.maybe(0.6, self.menu)
-        return self.box(inner + self.maybe(0.2, self.form), "header", WORD_CUES["header word"])
+        return self.box(inner + self.maybe(0.2, self.form), "header", PARTS["header"])
 
     def form(self) -> str:
         fields = self.several(lambda: f"<label>{self.words(1, 4)}</label><input>", 1, 2)
@@ -81,16 +148,16 @@ class _Site:
 
     def notice(self) -> str:
         button = self.maybe(0.3, lambda: f"<button>{self.words(1, 2)}</button>")
-        return self.box(self.blurb(self.pick(12, 30, 70)) + button, "div", WORD_CUES["notice word"])
+        return self.box(self.blurb(self.pick(12, 30, 70)) + button, "div", INTRUDERS)
 
     def related(self) -> str:
         def teaser() -> str:
             return self.box(f"<h3>{self.link(8)}</h3>{self.blurb()}", self.pick("div", "article"))
 
         inner = self.links(9) if self.chance(0.7) else self.several(teaser, 2, 4)
-        return self.box(
-            self.maybe(0.7, self.title) + inner, "aside", "related more share tags", False
-        )
+        if self.chance(0.08):
+            return self.under_heading(inner, "related share")
+        return self.box(self.maybe(0.7, self.title) + inner, "aside", PARTS["related"], False)
 
     def sidebar(self) -> str:
         def about() -> str:
@@ -99,7 +166,7 @@ class _Site:
         inner = self.several(
             lambda: self.pick(self.related, self.related, about, self.notice)(), 1, 3
         )
-        return self.box(inner, "aside", "sidebar side rail widget aside complementary")
+        return self.box(inner, "aside", PARTS["sidebar"])
 
     def comments(self) -> str:
         tag, most = self.pick("div", "div", "article", "li"), self.pick(15, 40, 120)
@@ -112,25 +179,64 @@ class _Site:
 
         inner = self.maybe(0.7, self.title) + self.several(comment, 1, 6)
         inner += self.maybe(0.3, self.form)
-        return self.box(inner, "section", WORD_CUES["comment word"], False)
+        if self.chance(0.15):
+            return self.under_heading(inner, "comments comments replies responses")
+        return self.box(inner, "section", PARTS["comments"], False)
 
     def footer(self) -> str:
         inner = self.maybe(0.5, self.links) + "&copy; " + self.blurb(self.pick(8, 20, 60))
-        return self.box(inner, "footer", "footer foot bottom copyright legal colophon", False)
+        return self.box(inner, "footer", PARTS["footer"], False)
 
     def interruption(self) -> str:
         """Something inside an article that is not part of it. Plain text must be named as such."""
-        name = self.pick(*WORD_CUES["notice word"].split())
-        advert = f'<div class="{name}" {LABEL_ATTRIBUTE}="0">{self.blurb()}</div>'
+        tag = self.pick("div", "div", "div", "section", "p")
+        inner = self.words(2, 30) if tag == "p" else self.blurb()
+        advert = f'<{tag} {self.attributes(INTRUDERS)} {LABEL_ATTRIBUTE}="0">{inner}</{tag}>'
         aside = f'<aside {LABEL_ATTRIBUTE}="0">{self.blurb(60)}</aside>'
-        return self.pick(advert, advert, aside, self.related(), self.form())
+        offer = self.under_heading(self.blurb(), "advertisement newsletter")
+        contents = f'<nav {LABEL_ATTRIBUTE}="0">{self.maybe(0.5, self.title)}{self.links(4)}</nav>'
+        others = aside, self.pick(offer, contents), self.related(), self.form(), self.intrusion()
+        return self.pick(advert, advert, advert, *others)
+
+    def intrusion(self) -> str:
+        """An advert or a control that is an inline element."""
+        text, label = self.pick(self.words(1, 15), self.link(8)), f'{LABEL_ATTRIBUTE}="0"'
+        if self.chance(0.35):
+            tag, name = self.pick("button", "button", "label"), self.pick("", "btn", self.invented())
+            return f'<{tag} class="{name}" {label}>{self.words(1, 4)}</{tag}>'
+        tag = self.pick("ins", "span", "span", "a", "small")
+        return f'<{tag} class="{self.name(INTRUDERS + " share social")}" {label}>{text}</{tag}>'
+
+    def emphasis(self) -> str:
+        """A named inline element that belongs to the text around it."""
+        tag = self.pick("span", "span", "a", "em", "code", "ins", "sup")
+        name = self.pick(*INLINE_NAMES, *NEUTRAL_NAMES, "c7", *[self.invented()] * 12)
+        attribute = self.pick(*[f'class="{name}"'] * 4, f'id="{"_".join(self.subject())}"')
+        return f"<{tag} {attribute}>{self.words(1, self.pick(2, 4, 12))}</{tag}>"
 
     def paragraph(self) -> str:
         text = self.words(1, self.paragraph_words)
         for _ in range(self.pick(0, 0, 0, 0, 1, 1, 3)):
-            text += self.pick(self.link(4), f"<b>{self.words(1, 4)}</b>", "<br>")
-            text += self.words(3, 15)
-        return f"<{self.paragraph_tag}>{text}</{self.paragraph_tag}>"
+            plain = self.link(4), f"<b>{self.words(1, 4)}</b>", "<br>", self.emphasis()
+            text += (self.maybe(0.08, self.intrusion) or self.pick(*plain)) + self.words(3, 15)
+        if self.chance(0.03):
+            text = f'<span class="{self.pick(self.invented(), "c7")}">{text}</span>'
+        name = self.maybe(0.1, self.invented)
+        return f'<{self.paragraph_tag} class="{name}">{text}</{self.paragraph_tag}>'
+
+    def section(self) -> str:
+        """A part of an article with its subject as an id, which its heading may repeat."""
+        subject, repeats = self.subject(), self.chance(0.5)
+        if repeats and self.chance(0.4):
+            subject = self.random.sample(sorted({*TOPICS} - {*ADDED_HEADINGS}), self.pick(1, 1, 2))
+        title = " ".join(subject).capitalize() if repeats else self.words(1, 7)
+        anchor, body = f'id="{"-".join(subject)}"', self.several(self.paragraph, 1, 4)
+        if self.chance(0.3):
+            inline = f"<h2><span {anchor}>{title}</span></h2>"
+            return self.pick(f"<h2 {anchor}>{title}</h2>", inline) + body
+        heading = f"<h2>{title}</h2>" if repeats or self.chance(0.7) else ""
+        tag = self.pick("section", "section", "div")
+        return f"<{tag} {anchor}>{heading}{body}</{tag}>"
 
     def passage(self) -> str:
         def items(tag: str, most: int) -> str:
@@ -141,6 +247,7 @@ class _Site:
             lambda: self.box(
                 self.maybe(0.7, self.title) + self.several(self.paragraph, 1, 4), "section"
             ),
+            *[self.section] * 4,
             lambda: f"<ul>{items('li', self.pick(4, 25))}</ul>",
             lambda: f"<blockquote>{self.blurb(50)}</blockquote>",
             lambda: f"<pre>{self.words(3, 40)}</pre>",
@@ -148,24 +255,32 @@ class _Site:
             lambda: f"<figure><img><figcaption>{self.words(2, 14)}</figcaption></figure>",
             lambda: self.words(5, max(self.paragraph_words, 20)),
         )
-        return self.pick(*others)() if self.chance(0.25) else self.paragraph()
+        return self.pick(*others)() if self.chance(self.variety) else self.paragraph()
 
     def article(self) -> str:
         headline = self.maybe(0.9, lambda: f'<h1 {LABEL_ATTRIBUTE}="1">{self.words(1, 14)}</h1>')
         if self.chance(0.2):
             headline = self.box(headline, "header", "entry-header post-head title")
-        restless = self.pick(0.0, 0.0, 0.2)
-        body = self.paragraph() + self.several(
+        restless = self.pick(0.0, 0.1, 0.3)
+        body = self.pick(*[self.paragraph] * 6, self.section)() + self.several(
             lambda: self.maybe(restless, self.interruption) + self.passage(), 0, self.pick(1, 5, 14)
         )
         if self.chance(0.3):
-            body = self.box(body, "div", WORD_CUES["content word"])
+            body = self.box(body, "div", PARTS["content"])
         body += self.maybe(0.15, self.related) + self.maybe(0.1, self.comments)
         body += self.maybe(0.1 * max(self.semantic, self.telling) ** 4, self.footer)
         outside, inside = (headline, "") if self.chance(0.12) else ("", headline)
-        return outside + self.box(
-            inside + body, self.pick("article", "article", "main"), WORD_CUES["content word"], True
-        )
+        tag, classes = self.pick("article", "article", "main"), self.maybe(0.4, self.categories)
+        if inside and self.chance(0.06):
+            classes += f" {self.pick(*TOPICS)}"
+        return outside + self.box(inside + body, tag, PARTS["content"], True, classes)
+
+    def categories(self) -> str:
+        def category() -> str:
+            subject = self.pick(self.subject(), [self.pick(*TOPICS)], self.random.sample(TOPICS, 2))
+            return "-".join([self.pick(*TAXONOMIES), *subject]) + " "
+
+        return self.several(category, 1, 5)
 
     def page(self) -> str:
         if self.chance(0.1):
@@ -189,10 +304,10 @@ class _Site:
         top = self.maybe(0.8 * richness, self.masthead) + self.maybe(0.6, self.menu)
         before, between, after, last = (self.maybe(p, self.notice) for p in (0.15, 0.3, 0.15, 0.15))
         body = before + top + between + middle + after + self.maybe(0.85, self.footer) + last
-        if self.chance(0.08):
-            body = self.pick(
-                f'<div class="{self.pick(*MISLEADING_NAMES)}">{body}</div>', f"<form>{body}</form>"
-            )
+        if self.chance(0.15):
+            part = self.pick(*TOPICS)
+            state = self.pick(f"{self.pick(*STATES)}-{part}", f"{part}-{self.pick('open', 'right')}")
+            body = self.pick(*[f'<div class="{state}">{body}</div>'] * 3, f"<form>{body}</form>")
         for _ in range(self.pick(0, 0, 0, 1, 2, 5)):
             body = self.box(body)
         return f"<body>{body}</body>"

@@ -13,6 +13,7 @@ from ballast.llm.boosting import fit_trees
 from ballast.llm.dom import LABEL_ATTRIBUTE, parse
 from ballast.llm.layouts import training_page
 from tests.llm.corpus import LONG_TEXT, sentence, with_clashes
+from tests.llm.pages import HAND_WRITTEN
 from tests.support import frame, rows_of
 
 A, B, C, OTHER = (sentence(n, 45) for n in range(4))
@@ -56,13 +57,36 @@ def test_hand_written_pages_give_their_articles(extract):
     assert extract(list(PAGES)) == ["\n\n".join(blocks) for blocks in PAGES.values()]
 
 
+@pytest.fixture(scope="module")
+def hand_written_texts(extract) -> dict[str, str]:
+    return dict(zip(HAND_WRITTEN, extract([page for page, _ in HAND_WRITTEN.values()])))
+
+
+@pytest.mark.parametrize("name", HAND_WRITTEN)
+def test_common_markup_loses_no_article_text_and_keeps_nothing_else(hand_written_texts, name):
+    assert hand_written_texts[name].split("\n\n") == HAND_WRITTEN[name][1]
+
+
+def test_names_of_any_language_are_learnt_from_labelled_pages(spark):
+    def page(seed: int, label: str) -> str:
+        parts = [
+            f'<div class="{name}" {label}="{main}">{sentence(seed + main, 40)}</div>'
+            for main, name in enumerate(["werbung", "inhalt"])
+        ]
+        return "".join(parts[:: 1 if seed % 2 else -1])
+
+    labelled = frame(spark, "html string", [(page(n, LABEL_ATTRIBUTE),) for n in range(100)])
+    unseen = frame(spark, "page_id long, html string", [(n, page(n, "title")) for n in (500, 501)])
+    text = extraction.main_text("html", extraction.train_extractor(labelled))
+    assert rows_of(unseen.select("page_id", text)) == [(n, sentence(n + 1, 40)) for n in (500, 501)]
+
+
 def test_held_out_layouts_are_extracted_almost_exactly(extract):
     pages = [training_page(seed) for seed in range(10**6, 10**6 + 300)]
     texts = extract([page.replace(LABEL_ATTRIBUTE, "title") for page in pages])
     found = {(n, block) for n, text in enumerate(texts) for block in text.split("\n\n") if block}
-    wanted = {
-        (n, b.text) for n, page in enumerate(pages) for b in parse(page) if b.is_main and b.text
-    }
+    marked = (page.blocks([node.is_main for node in page.nodes]) for page in map(parse, pages))
+    wanted = {(n, block) for n, blocks in enumerate(marked) for block in blocks}
     assert len(found & wanted) >= 0.96 * max(len(found), len(wanted))
 
 
@@ -76,7 +100,8 @@ def test_odd_pages_are_read_to_their_end(extract):
 
 
 def test_character_references_may_have_any_number_of_digits():
-    assert parse(f"<p>&#{'0' * 5000}65; &#{'9' * 5000}; &#0;</p>")[1].text == "A \ufffd \ufffd"
+    page = parse(f"<p>&#{'0' * 5000}65; &#{'9' * 5000}; &#0;</p>")
+    assert page.nodes[1].text == "A \ufffd \ufffd"
 
 
 def test_the_query_returns_the_article_of_every_page(spark, sample):

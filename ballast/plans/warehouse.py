@@ -32,12 +32,12 @@ ALLOCATIONS = """
 
 CLOSES = "ticker string, date date, close double, frame_id bigint, place int"
 LIVE_QUOTES = f"{CLOSES}, open double, high double, low double"
-SCORES = "ticker string, last_date date, n_rows int, momentum double, batch_id bigint"
+SCORES = "ticker string, last_date date, n_rows int, momentum double"
 TICKS = "tick_id bigint, ticker string, ts timestamp_ntz, price double, shares bigint"
 
 MINUTE_BARS = """
     ticker string, bar_start timestamp_ntz, open double, high double, low double, close double,
-    volume bigint, n_ticks bigint, batch_id bigint"""
+    volume bigint, n_ticks bigint"""
 
 ACCOUNT_VALUES = """
     account_id bigint, n_marked bigint, net_value double, marked_at timestamp_ntz,
@@ -56,6 +56,12 @@ HOUR_OF = "floor(bigint({} - timestamp_ntz '0001-01-01 00:00:00') / 3600)"
 MONTH_OF_TEXT = "coalesce(cast(trunc(try_cast(date AS date), 'month') AS string), 'undated')"
 DESTINATION_BUCKET = "pmod(xxhash64(bigint(universe_id), table_name), 32)"
 
+# State that grows with the market is hashed into buckets. Ids that grow with time stay together in
+# runs instead, so that a batch of recent ones touches few partitions.
+BUCKET_OF = "pmod(xxhash64({}), 16)"
+RUN_OF = "pmod(shiftright({}, 16), 1024)"
+BY_TICKER, BY_ACCOUNT = BUCKET_OF.format("ticker"), BUCKET_OF.format("account_id")
+
 
 class Layout(NamedTuple):
     """A table's schema, the expression that partitions it, and its keys if it is upserted into.
@@ -86,16 +92,22 @@ TABLES = {
     "limit_tickets": Layout(LIMIT_TICKETS),
     "allocations": Layout(ALLOCATIONS, "as_of"),
     "live_quotes": Layout(LIVE_QUOTES, "trunc(date, 'month')", "ticker date", "frame_id place"),
-    "live_quotes_rejects": Layout(REJECTED_BARS, keys="frame_id place", earliest="date"),
-    "live_closes": Layout(CLOSES, keys="ticker date", latest="frame_id place"),
-    "live_scores": Layout(SCORES, keys="ticker", latest="batch_id"),
-    "live_ticks": Layout(TICKS, HOUR_OF.format("ts")),
-    "minute_bars": Layout(MINUTE_BARS, "date(bar_start)", "ticker bar_start", "batch_id"),
-    "marks": Layout(TICKS, keys="ticker", latest="ts tick_id"),
-    "account_values": Layout(ACCOUNT_VALUES, keys="account_id", latest="batch_id"),
-    "order_states": Layout(SCHEMAS["order_log"], keys="order_id", latest="updated_at record_id"),
-    "limit_orders": Layout(LIMIT_ORDERS, "trunc(date(submitted_at), 'month')"),
-    "limit_touches": Layout(TOUCHES, keys="record_id", earliest="touch_ts tick_id"),
+    "live_quotes_rejects": Layout(
+        REJECTED_BARS, RUN_OF.format("frame_id"), "frame_id place", earliest="date"
+    ),
+    "live_closes": Layout(CLOSES, BY_TICKER, "ticker date", "frame_id place"),
+    "live_scores": Layout(SCORES, BY_TICKER),
+    "live_ticks": Layout(TICKS, HOUR_OF.format("ts"), "tick_id", "ts"),
+    "minute_bars": Layout(MINUTE_BARS, HOUR_OF.format("bar_start")),
+    "marks": Layout(TICKS, BY_TICKER, "ticker", "ts tick_id"),
+    "account_values": Layout(ACCOUNT_VALUES, BY_ACCOUNT, "account_id", "batch_id"),
+    "order_states": Layout(
+        SCHEMAS["order_log"], RUN_OF.format("order_id"), "order_id", "updated_at record_id"
+    ),
+    "limit_orders": Layout(LIMIT_ORDERS, "date(submitted_at)", "record_id", "submitted_at"),
+    "limit_touches": Layout(
+        TOUCHES, RUN_OF.format("record_id"), "record_id", earliest="touch_ts tick_id"
+    ),
 }
 
 

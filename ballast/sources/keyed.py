@@ -1,19 +1,18 @@
-"""Tables that are upserted into, and that every reader sees with one row per key."""
+"""Tables that are upserted into, and whose files hold one row per key."""
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 
 from ballast.operators.ranking import Order, first_per_key
-from ballast.operators.skew import lookup
 from ballast.sources.tables import Table, Transform
 
 
 class KeyedTable(Table):
     """A table with one row per key: of all rows ever upserted, the first in the order `prefer`.
 
-    An upsert writes only the batch, and reading settles rivals. Whenever the table merges earlier
-    writes the losers go for good. The keys must determine the partition.
+    An upsert rewrites the partitions that its rows fall into, and reads no other. Repeating it
+    changes nothing. The keys must determine the partition.
     """
 
     def __init__(
@@ -21,7 +20,7 @@ class KeyedTable(Table):
         spark: SparkSession,
         path: str,
         schema: str,
-        partition_by: Column | None,
+        partition_by: Column,
         keys: Sequence[str],
         prefer: Order,
     ) -> None:
@@ -29,25 +28,23 @@ class KeyedTable(Table):
         self.keys = keys
         self.prefer = prefer
 
-    def upsert(self, rows: DataFrame, batch_id: int, retain: Transform = lambda rows: rows) -> None:
+    def partitions_of(self, rows: DataFrame) -> list[str]:
+        """The partitions that `rows` fall into; the calendar or the buckets bound their number."""
+        return sorted(str(name) for (name,) in rows.select(self.partition_by).distinct().collect())
+
+    def upsert(
+        self,
+        rows: DataFrame,
+        partitions: list[str] | None = None,
+        retain: Transform = lambda rows: rows,
+    ) -> list[str]:
         """Offer `rows`; each takes its key's place if it is preferred to the row there.
 
-        A merge keeps only what passes `retain`.
+        Returns their `partitions`, which a caller who knows them may pass. In those, only what
+        passes `retain` is kept.
         """
-        label = f"batch-{batch_id}"
-        self.append(self._winners(rows), label, lambda old: retain(self._winners(old)))
-
-    def read(
-        self, partitions: Iterable | None = None, matching: DataFrame | None = None
-    ) -> DataFrame:
-        """The current rows, optionally only those that match `matching` on its key columns."""
-        folders = self.folders(partitions)
-        rows = self.scan(folders)
-        if matching is not None:
-            rows = lookup(rows, matching.distinct(), matching.columns, "left_semi")
-        if any(len(writes) > 1 for writes in folders.values()):
-            rows = self._winners(rows)
-        return rows.select(*self.schema.names)
-
-    def _winners(self, rows: DataFrame) -> DataFrame:
-        return first_per_key(rows, self.keys, self.prefer)
+        touched = self.partitions_of(rows) if partitions is None else partitions
+        if touched:
+            rivals = self.read(touched).union(rows.select(*self.schema.names))
+            self.replace_partitions(retain(first_per_key(rivals, self.keys, self.prefer)), touched)
+        return touched

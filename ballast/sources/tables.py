@@ -16,7 +16,6 @@ from pyspark.sql.types import StructType
 
 PARTITION = "part"
 WHOLE = "all"
-MERGE_AT = 16
 
 Folders = dict[str, list[str]]
 Transform = Callable[[DataFrame], DataFrame]
@@ -48,11 +47,8 @@ class Table:
 
     def read(self, partitions: Iterable | None = None) -> DataFrame:
         """The rows as of now; later changes to the table do not affect the result."""
-        return self.scan(self.folders(partitions))
-
-    def scan(self, folders: Folders) -> DataFrame:
-        """The rows in the given folders."""
-        paths = [f"{self.path}/{name}" for names in folders.values() for name in names]
+        folders = self.folders(partitions).values()
+        paths = [f"{self.path}/{name}" for names in folders for name in names]
         if not paths:
             nulls = (F.lit(None).cast(field.dataType).alias(field.name) for field in self.schema)
             return self.spark.range(0).select(*nulls).where(F.lit(False))
@@ -70,37 +66,14 @@ class Table:
             raise ValueError(f"rows fall outside the partitions to replace: {sorted(strays)}")
         self._publish(self.folders() | emptied | written)
 
-    def append(
-        self, rows: DataFrame, label: str, settle: Transform = lambda rows: rows
-    ) -> list[str]:
-        """Add `rows` and name their partitions. Repeating the latest `label` adds nothing.
-
-        So that small appends do not pile up, every `MERGE_AT` folders of a partition that have
-        been merged equally often are first merged once more, passing through `settle`.
-        """
-        done = [
-            partition
-            for partition, names in self.folders().items()
-            if any(name.startswith(f"data/0.{label}.") for name in names)
-        ]
-        if done:
-            return sorted(done)
-        level = 0
-        while crowded := self._crowded(level):
-            level += 1
-            self._swap(crowded, self._write(settle(self.scan(crowded)), f"{level}.merged"))
-        written = self._write(rows, f"0.{label}", regroup=False)
-        self._swap({}, written)
-        return sorted(written)
-
     def unused_folders(self) -> list[str]:
         """Folders of replaced or failed writes, which may be expired once no job uses them."""
         used = {folder.split("/")[1] for folders in self.folders().values() for folder in folders}
         written = self._files.names("data")
         return [f"{self.path}/data/{name}" for name in written if name not in used]
 
-    def _write(self, rows: DataFrame, label: str = "rows", regroup: bool = True) -> Folders:
-        folder = f"data/{label}.{uuid.uuid4().hex}"
+    def _write(self, rows: DataFrame, regroup: bool = True) -> Folders:
+        folder = f"data/rows.{uuid.uuid4().hex}"
         rows = rows.select(*(F.col(field.name).cast(field.dataType) for field in self.schema))
         if self.partition_by is None:
             rows.write.parquet(f"{self.path}/{folder}")
@@ -115,20 +88,6 @@ class Table:
             for name in self._files.names(folder)
         }
 
-    def _crowded(self, level: int) -> Folders:
-        peers = {
-            partition: [name for name in names if name.startswith(f"data/{level}.")]
-            for partition, names in self.folders().items()
-        }
-        return {partition: names for partition, names in peers.items() if len(names) >= MERGE_AT}
-
-    def _swap(self, old: Folders, new: Folders) -> None:
-        folders = self.folders()
-        for partition in old.keys() | new.keys():
-            kept = set(folders.get(partition, [])) - set(old.get(partition, []))
-            folders[partition] = [*sorted(kept), *new.get(partition, [])]
-        self._publish(folders)
-
     def _publish(self, folders: Folders) -> None:
         self._files.create("versions", str(self._latest_version() + 1), json.dumps(folders))
 

@@ -1,6 +1,7 @@
 """Structured Streaming jobs that keep tables current as bars, trades and order records arrive.
 
 No input is ever too late for these jobs, so no watermark could bound Spark's state store. They
-keep their state in tables instead, and every update can be repeated without harm. Together with
-the stream's checkpoint, that lets a job stop at any point and resume without losing or doubling.
+keep their state in partitioned tables instead, and rewrite the partitions that a batch touches.
+Every update can be repeated without harm. Together with the stream's checkpoint, that lets a job
+stop at any point and resume without losing or doubling.
 """

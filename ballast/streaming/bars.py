@@ -20,15 +20,15 @@ class QuoteIngest(StreamJob):
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         entries = frames.bar_entries(batch)
-        self.rejects.upsert(frames.set_aside(entries), batch_id)
-        self.quotes.upsert(entries.where(frames.is_storable()), batch_id)
+        self.rejects.upsert(frames.set_aside(entries))
+        self.quotes.upsert(entries.where(frames.is_storable()))
 
     def result(self) -> DataFrame:
         return frames.in_stored_layout(self.quotes.read(), "frame_id")
 
 
 class LiveMomentum(StreamJob):
-    """Keeps `live_scores`, rescoring a batch's tickers from their last window of `live_closes`.
+    """Keeps `live_scores`, rescoring the buckets of a batch's tickers from `live_closes`.
 
     A day that has left a ticker's window can never return to it, so older closes are let go.
     """
@@ -42,12 +42,12 @@ class LiveMomentum(StreamJob):
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         bars = frames.bar_entries(batch).where(frames.is_storable())
-        self.closes.upsert(bars, batch_id, self._last_window)
-        scores = trailing_scores(self.closes.read(matching=bars.select("ticker")), self.strategy)
-        self.scores.upsert(scores.withColumn("batch_id", F.lit(batch_id)), batch_id)
+        if buckets := self.closes.upsert(bars, retain=self._last_window):
+            scores = trailing_scores(self.closes.read(buckets), self.strategy)
+            self.scores.replace_partitions(scores, buckets)
 
     def result(self) -> DataFrame:
-        return self.scores.read().drop("batch_id")
+        return self.scores.read()
 
     def _last_window(self, closes: DataFrame) -> DataFrame:
         return top_n(closes, ["ticker"], [F.desc("date")], self.strategy.window)

@@ -20,7 +20,7 @@ class OrderFills(StreamJob):
         self.orders = self.warehouse["order_states"]
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        self.orders.upsert(batch, batch_id)
+        self.orders.upsert(batch)
 
     def result(self) -> DataFrame:
         return broker.order_totals(self.orders.read())
@@ -51,18 +51,16 @@ class LimitTouches(StreamJob):
         submitted = period_number("submitted_at", HOUR)
         # One row for each hour of the calendar at most.
         order_hours = new_orders.select(submitted).distinct().collect()
-        earlier = self.ticks.folders({hour + step for (hour,) in order_hours for step in (0, 1)})
+        earlier = self.ticks.read({hour + step for (hour,) in order_hours for step in (0, 1)})
 
-        self.orders.append(new_orders, f"batch-{batch_id}")
-        tick_hours = self.ticks.append(new_ticks, f"batch-{batch_id}")
+        self.orders.upsert(new_orders)
+        tick_hours = self.ticks.upsert(new_ticks)
         reached = {max(int(hour) - step, 0) for hour in tick_hours for step in (0, 1)}
-        months = {(dt.date.min + dt.timedelta(hours=hour)).replace(day=1) for hour in reached}
-        waiting = self.orders.read(months).where(submitted.isin([*reached]))
+        days = {dt.date.min + dt.timedelta(hours=hour) for hour in reached}
+        waiting = self.orders.read(days).where(submitted.isin([*reached]))
 
-        touches = first_touches(waiting, new_ticks)
-        if earlier:
-            touches = touches.unionByName(first_touches(new_orders, self.ticks.scan(earlier)))
-        self.touches.upsert(touches, batch_id)
+        touches = first_touches(waiting, new_ticks).unionByName(first_touches(new_orders, earlier))
+        self.touches.upsert(touches, self.touches.partitions_of(waiting.unionByName(new_orders)))
 
     def result(self) -> DataFrame:
         return self.touches.read()

@@ -1,58 +1,62 @@
 """Streams of trade prints."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ballast.functions.clock import MINUTE, period_number
 from ballast.operators import broker, ticks
 from ballast.operators.skew import lookup
-from ballast.session import materialise
+from ballast.session import scratch_folder
 from ballast.streaming.job import StreamJob
 
 
 class MinuteBars(StreamJob):
-    """Keeps `minute_bars`, rebuilding from `live_ticks` each bar that a batch touches.
-
-    Ticks are stored by the hour, so a batch reads only the hours that its prints belong to.
-    """
+    """Keeps `minute_bars`, rebuilding from `live_ticks` the hours that a batch's prints are in."""
 
     def __init__(self, spark: SparkSession, folder: str | None = None) -> None:
         super().__init__(spark, folder)
         self.ticks, self.bars = self.warehouse["live_ticks"], self.warehouse["minute_bars"]
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        minute = period_number("ts", MINUTE).alias("minute")
-        arrived, before = ticks.priced_ticks(batch), self.ticks.folders()
-        hours = self.ticks.append(arrived, f"batch-{batch_id}")
-        folders = {hour: before.get(hour, []) for hour in hours}
-        earlier = self.ticks.scan(folders).select("*", minute)
-        touched = arrived.select("ticker", minute).distinct()
-        neighbours = lookup(earlier, touched, touched.columns, "left_semi").drop("minute")
-        bars = ticks.tick_bars(neighbours.unionByName(arrived), "minute")
-        self.bars.upsert(bars.withColumn("batch_id", F.lit(batch_id)), batch_id)
+        if hours := self.ticks.upsert(ticks.priced_ticks(batch)):
+            self.bars.replace_partitions(ticks.tick_bars(self.ticks.read(hours), "minute"), hours)
 
     def result(self) -> DataFrame:
-        return self.bars.read().drop("batch_id")
+        return self.bars.read()
+
+
+def _in_buckets(rows: DataFrame, bucket: Column) -> DataFrame:
+    """Store `rows` in the shared folder, so that a filter on `bucket` reads only its own files."""
+    spark, bucketed = rows.sparkSession, rows.withColumn("bucket", bucket.cast("string"))
+    folder = scratch_folder(spark)
+    bucketed.hint("rebalance", "bucket").write.partitionBy("bucket").parquet(folder)
+    return spark.read.schema(bucketed.schema).parquet(folder)
 
 
 class AccountValues(StreamJob):
-    """Keeps each ticker's latest trade in `marks`, and the `account_values` that they move."""
+    """Keeps each ticker's latest trade in `marks`, and the `account_values` that they move.
+
+    A batch reads only the buckets of its tickers, of their holders and of what else those hold.
+    """
 
     def __init__(
         self, spark: SparkSession, positions: DataFrame, folder: str | None = None
     ) -> None:
         super().__init__(spark, folder)
-        self.holdings = materialise(broker.holdings(positions))
         self.marks, self.values = self.warehouse["marks"], self.warehouse["account_values"]
+        self.by_ticker = _in_buckets(broker.holdings(positions), self.marks.partition_by)
+        self.by_account = _in_buckets(self.by_ticker, self.values.partition_by)
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
+        def holdings(stored: DataFrame, buckets: list[str], keys: DataFrame) -> DataFrame:
+            near = stored.where(F.col("bucket").isin(buckets))
+            return lookup(near, keys.distinct(), keys.columns, "left_semi")
+
         trades = ticks.priced_ticks(batch)
-        self.marks.upsert(trades, batch_id)
-        moved = lookup(self.holdings, trades.select("ticker").distinct(), ["ticker"], "left_semi")
-        holders = moved.select("account_id").distinct()
-        affected = lookup(self.holdings, holders, ["account_id"], "left_semi")
+        moved = holdings(self.by_ticker, self.marks.upsert(trades), trades.select("ticker"))
+        buckets = self.values.partitions_of(moved)
+        affected = holdings(self.by_account, buckets, moved.select("account_id"))
         values = (
-            lookup(affected, self.marks.read(), ["ticker"])
+            lookup(affected, self.marks.read(self.marks.partitions_of(affected)), ["ticker"])
             .groupBy("account_id")
             .agg(
                 F.count("*").alias("n_marked"),
@@ -61,7 +65,7 @@ class AccountValues(StreamJob):
                 F.lit(batch_id).alias("batch_id"),
             )
         )
-        self.values.upsert(values, batch_id)
+        self.values.upsert(values, buckets)
 
     def result(self) -> DataFrame:
         return self.values.read().drop("batch_id")

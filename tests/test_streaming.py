@@ -12,9 +12,9 @@ from ballast.plans.warehouse import Warehouse
 from ballast.queries import streams, streams_sql
 from ballast.sources import tables
 from ballast.sources.inputs import SCHEMAS, Inputs
-from ballast.streaming.bars import QuoteIngest
+from ballast.streaming.bars import LiveMomentum, QuoteIngest
 from ballast.streaming.orders import LimitTouches, OrderFills
-from ballast.streaming.trades import MinuteBars
+from ballast.streaming.trades import AccountValues, MinuteBars
 from tests.support import assert_same, frame, interrupted_at, moment, rows_of, run_sql
 
 FEEDS = ("ticks", "bar_frames", "order_log")
@@ -53,10 +53,7 @@ def deliver(source: str, folder: Path, part: int, parts: int) -> str:
 
 
 @pytest.mark.parametrize("name", PUBLISHES)
-def test_late_input_and_crashes_do_not_change_the_result(
-    spark, awkward, tmp_path, monkeypatch, name
-):
-    monkeypatch.setattr(tables, "MERGE_AT", 3)
+def test_late_input_and_crashes_do_not_change_the_result(spark, awkward, tmp_path, name):
     query, statement = getattr(streams, name), getattr(streams_sql, name.upper())
     for part in range(4):
         folder = deliver(awkward, tmp_path / "in", part, 4)
@@ -68,7 +65,7 @@ def test_late_input_and_crashes_do_not_change_the_result(
 
     stored = Warehouse(spark, tmp_path / "out")[RESULT_TABLES.get(name, "order_states")].read()
     keys = statement if name in RESULT_TABLES else "SELECT DISTINCT order_id FROM order_log"
-    assert stored.count() == run_sql(folder, keys).num_rows
+    assert spark.read.parquet(*stored.inputFiles()).count() == run_sql(folder, keys).num_rows
 
 
 def test_a_batch_reads_only_the_hours_that_it_touches(spark, tmp_path, monkeypatch, capsys):
@@ -86,22 +83,48 @@ def test_a_batch_reads_only_the_hours_that_it_touches(spark, tmp_path, monkeypat
     bars.apply(whole_day, 0)
     touches.apply(LimitTouches.merge(orders.limit(0), whole_day), 0)
 
-    scan, hours_read = tables.Table.scan, []
+    read, hours_read = tables.Table.read, []
 
-    def recording(table, folders):
+    def recording(table, partitions=None):
         if table.path.endswith("live_ticks"):
-            hours_read.append({time.hour for (time,) in rows_of(scan(table, folders), "ts")})
-        return scan(table, folders)
+            hours_read.append({time.hour for (time,) in rows_of(read(table, partitions), "ts")})
+        return read(table, partitions)
 
-    monkeypatch.setattr(tables.Table, "scan", recording)
+    monkeypatch.setattr(tables.Table, "read", recording)
     bars.apply(prints("12:05:30"), 1)
     touches.apply(LimitTouches.merge(orders, prints()), 1)
-    assert hours_read == [{12}, {11, 12}]
+    assert hours_read == [{12}, {12}, {11, 12}]
     assert rows_of(touches.result(), "touch_ts") == [(moment("2024-07-02 12:05"),)]
     main(["show", "minute_bars", "--output", bars.folder])
     assert capsys.readouterr().out.count("2024-07-02 12:05:00") == 1
 
 
+def test_a_batch_of_one_ticker_reads_one_bucket_of_each_table(spark, tmp_path, monkeypatch):
+    names, noon = [f"T{n}" for n in range(40)], moment("2024-07-02 12:00")
+    held = frame(spark, SCHEMAS["positions"], [(n, name, "2") for n, name in enumerate(names)])
+    values = AccountValues(spark, held, tmp_path / "values")
+    scores = LiveMomentum(spark, tmp_path / "scores")
+
+    def apply(tickers: list[str], price: float, batch_id: int) -> None:
+        prints = [(100 * batch_id + n, name, noon, price, 1) for n, name in enumerate(tickers)]
+        bars = [(name, price, price, price, price, 1) for name in tickers]
+        values.apply(frame(spark, SCHEMAS["ticks"], prints), batch_id)
+        scores.apply(frame(spark, SCHEMAS["bar_frames"], [(batch_id, noon, noon, bars)]), batch_id)
+
+    apply(names, 1.0, 0)
+    read, partitions_read = tables.Table.read, []
+
+    def recording(table, partitions=None):
+        partitions_read.append(len(table.folders(partitions)))
+        return read(table, partitions)
+
+    monkeypatch.setattr(tables.Table, "read", recording)
+    apply(names[:1], 5.0, 1)
+    assert set(partitions_read) == {1} and len(values.marks.partitions()) > 8
+    assert rows_of(values.result(), "net_value") == [(2.0,)] * 39 + [(10.0,)]
+    assert scores.result().count() == 40
+
+
 @pytest.mark.parametrize("name", PUBLISHES)
 def test_a_batch_that_was_applied_but_not_recorded_counts_once(spark, awkward, tmp_path, name):
     query = getattr(streams, name)

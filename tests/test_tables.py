@@ -8,7 +8,7 @@ from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from ballast import session
-from ballast.sources import tables
+from ballast.sources.keyed import KeyedTable
 from ballast.sources.tables import Table
 from tests.support import frame, rows_of
 
@@ -60,22 +60,15 @@ def test_a_write_that_fails_midway_changes_nothing(spark, table):
     assert rows_of(table.read(), "item") == [("a",), ("b",), ("c",)]
 
 
-def test_appending_under_the_same_label_adds_rows_once(table, items):
-    for label in ("batch-10", "batch-1", "batch-1"):
-        assert table.append(items((3, label), (4, label)), label) == ["3", "4"]
-    assert rows_of(table.read([3])) == [(3, "batch-1"), (3, "batch-10"), (3, "c")]
-
-
-def test_small_appends_are_merged_in_tiers_without_loss(spark, tmp_path, items, monkeypatch):
-    monkeypatch.setattr(tables, "MERGE_AT", 2)
-    log = Table(spark, tmp_path, SCHEMA, F.col("shelf"))
-    batches = [[(1, str(number)), (10 + number, "alone")] for number in range(9)]
-    for number, rows in enumerate(batches):
-        for _ in range(2):
-            log.append(items(*rows), f"batch-{number}")
-    reopened = Table(spark, tmp_path, SCHEMA)
-    assert rows_of(reopened.read()) == sorted(row for rows in batches for row in rows)
-    assert len(reopened.folders()["1"]) == 2
+def test_upserts_leave_one_stored_row_per_key_and_other_partitions_alone(spark, tmp_path, items):
+    keyed = KeyedTable(spark, tmp_path, SCHEMA, F.col("shelf") % 2, ["shelf"], [F.desc("item")])
+    assert keyed.upsert(items((1, "b"), (2, "b"), (3, "b"))) == ["0", "1"]
+    even = keyed.folders([0])
+    for _ in range(2):
+        assert keyed.upsert(items((1, "a"), (3, "c"), (3, "c"), (5, "a"))) == ["1"]
+    assert keyed.upsert(items()) == [] and keyed.folders([0]) == even
+    files = spark.read.parquet(*keyed.read().inputFiles())
+    assert rows_of(files) == [(1, "b"), (2, "b"), (3, "c"), (5, "a")]
 
 
 def test_only_fully_replaced_writes_are_listed_as_unused(table, items):

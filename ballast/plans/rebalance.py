@@ -36,11 +36,10 @@ class Rebalancer:
         Orders carry the given `terms`, except that a ticker without any price is sold at market.
         Returns every ticker that an account holds or has picked, even if it needs no order.
         """
-        targets = materialise(self._dated(self.allocator.targets(self.inputs["accounts"])))
+        targets = materialise(self._optimised_targets())
         trades = orders.trades_to_target(targets, self.inputs["positions"])
         lines = materialise(self._on_terms(self._numbered(trades), terms))
-        warehouse["skipped_accounts"].replace_partitions(self._skipped(targets), self._partitions)
-        warehouse["order_tickets"].replace_partitions(lines.where("qty > 0"), self._partitions)
+        self._publish(warehouse, targets, lines.where("qty > 0"))
         return lines
 
     def publish_screened(self, warehouse: Warehouse, terms: OrderTerms = AT_MARKET) -> DataFrame:
@@ -48,18 +47,28 @@ class Rebalancer:
 
         The others keep their lines and their `seq`.
         """
-        targets = materialise(self._dated(self.allocator.targets(self.inputs["accounts"])))
+        targets = materialise(self._optimised_targets())
         trades = orders.trades_to_target(targets, self.inputs["positions"])
         priced = lookup(self.screen(trades), self.allocator.prices(), ["ticker"], "left")
         tickets = orders.as_tickets(priced, terms.order_type, terms.time_in_force, **terms.prices())
         stated = "seq", "order_type", "time_in_force", "stop_price", "limit_price"
         verdict = F.when(F.col("qty") > 0, F.col("verdict")).alias("verdict")
         lines = materialise(tickets.select(*trades.columns, *stated, verdict))
-        passed = lines.where(F.col("verdict") == "ok")
-        warehouse["skipped_accounts"].replace_partitions(self._skipped(targets), self._partitions)
-        warehouse["order_tickets"].replace_partitions(passed, self._partitions)
+        self._publish(warehouse, targets, lines.where(F.col("verdict") == "ok"))
         return lines
 
+    def publish_tickets(self, warehouse: Warehouse, terms: OrderTerms = AT_MARKET) -> DataFrame:
+        """The tickets of `publish_optimised` with a `verdict`; only those that pass are stored."""
+        targets = materialise(self._optimised_targets())
+        screened = self.screen(self._on_terms(self._trades(targets), terms))
+        tickets = materialise(screened.select(*warehouse["order_tickets"].schema.names, "verdict"))
+        self._publish(warehouse, targets, tickets.where(F.col("verdict") == "ok"))
+        return tickets
+
+    def skipped_accounts(self) -> DataFrame:
+        """The accounts that an optimised rebalance leaves out, and why. Nothing is published."""
+        return self._skipped(self._optimised_targets())
+
     def equal_weight_trades(self) -> DataFrame:
         """The trades to equal amounts of each pick: the baseline that needs no optimiser."""
         return self._trades(self._equal_weight_targets())
@@ -106,6 +115,13 @@ class Rebalancer:
     def _orders(self) -> DataFrame:
         return broker.current_orders(self.inputs["order_log"])
 
+    def _optimised_targets(self) -> DataFrame:
+        return self._dated(self.allocator.targets(self.inputs["accounts"]))
+
+    def _publish(self, warehouse: Warehouse, targets: DataFrame, tickets: DataFrame) -> None:
+        warehouse["skipped_accounts"].replace_partitions(self._skipped(targets), self._partitions)
+        warehouse["order_tickets"].replace_partitions(tickets, self._partitions)
+
     def _equal_weight_targets(self) -> DataFrame:
         weighted = self.allocator.equally_weighted(self.inputs["accounts"])
         return self._dated(optimiser.floored_shares(weighted))

@@ -110,12 +110,12 @@ def max_sharpe_walk_forward(spark: SparkSession, folder: str) -> DataFrame:
     return evaluation.weighted_against_equal(weights, returns)
 
 
-def daily_rebalance_backtest(spark: SparkSession, folder: str, reinvest: bool = True) -> DataFrame:
+def daily_rebalance_backtest(spark: SparkSession, folder: str, reinvest: bool = False) -> DataFrame:
     """Each account's trades, cash and value per day, had it been rebalanced every session."""
     return replay.backtest(Inputs(spark, folder), reinvest=reinvest)
 
 
-def backtest_performance(spark: SparkSession, folder: str, reinvest: bool = True) -> DataFrame:
+def backtest_performance(spark: SparkSession, folder: str, reinvest: bool = False) -> DataFrame:
     """Each account's replayed return, risk and turnover, against equal amounts of its universe."""
     return replay.backtest_summary(Inputs(spark, folder), reinvest=reinvest)
 

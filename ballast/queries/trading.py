@@ -28,11 +28,8 @@ def order_tickets(
     output: str | None = None,
     terms: OrderTerms = OrderTerms("limit", "day", limit_margin=0.005),
 ) -> DataFrame:
-    """Publish the optimised orders on chosen terms, and screen the tickets before they are sent."""
-    rebalancer, warehouse = Rebalancer(Inputs(spark, folder)), Warehouse(spark, output)
-    rebalancer.publish_optimised(warehouse, terms)
-    tickets = warehouse["order_tickets"].read([rebalancer.day])
-    return rebalancer.screen(tickets.drop("seq")).select(*tickets.columns, "verdict")
+    """The optimised orders as tickets on chosen terms; those that pass the checks are published."""
+    return Rebalancer(Inputs(spark, folder)).publish_tickets(Warehouse(spark, output), terms)
 
 
 def rebalance_order_terms(
@@ -45,11 +42,9 @@ def rebalance_order_terms(
     return Rebalancer(Inputs(spark, folder)).publish_screened(Warehouse(spark, output), terms)
 
 
-def skipped_accounts(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
-    """Rebalance to optimised targets, and list the accounts that were left out with the reason."""
-    rebalancer, warehouse = Rebalancer(Inputs(spark, folder)), Warehouse(spark, output)
-    rebalancer.publish_optimised(warehouse)
-    return warehouse["skipped_accounts"].read([rebalancer.day])
+def skipped_accounts(spark: SparkSession, folder: str) -> DataFrame:
+    """The accounts that a rebalance to optimised targets leaves out, each with the reason."""
+    return Rebalancer(Inputs(spark, folder)).skipped_accounts()
 
 
 def equal_weight_rebalance(

@@ -23,8 +23,14 @@ def reinvest(request) -> bool:
 
 
 @pytest.fixture(scope="module")
-def result(spark, awkward, reinvest) -> pd.DataFrame:
-    days = pandas_of(daily_rebalance_backtest(spark, awkward, reinvest))
+def options(reinvest) -> dict:
+    """The fixed budget is the default."""
+    return {"reinvest": True} if reinvest else {}
+
+
+@pytest.fixture(scope="module")
+def result(spark, awkward, options) -> pd.DataFrame:
+    days = pandas_of(daily_rebalance_backtest(spark, awkward, **options))
     return days.sort_values(["account_id", "date"])
 
 
@@ -80,10 +86,11 @@ def test_holdings_and_cash_are_carried_forward(
         expected.append((*trades, (held > 0).sum(), worth, cash, cash + worth))
 
     found = result[result.account_id == account].drop(columns=["account_id", "date"])
+    assert (found.pop("status") == np.where(found.rebalanced, "ok", "held")).all()
     np.testing.assert_allclose(found.to_numpy(float), expected, atol=1e-6)
 
 
-def test_performance_summarises_the_days_of_the_backtest(spark, awkward, reinvest, result):
+def test_performance_summarises_the_days_of_the_backtest(spark, awkward, options, result):
     closes = by_hand.grid(by_hand.history(awkward), "max")
     returns = closes / closes.ffill().shift() - 1
     accounts = by_hand.table(awkward, "accounts").set_index("account_id")
@@ -104,17 +111,17 @@ def test_performance_summarises_the_days_of_the_backtest(spark, awkward, reinves
             (account, len(days), gains.sum(), volatility, sharpe, fall, turnover, benchmark)
         )
 
-    found = pandas_of(backtest_performance(spark, awkward, reinvest)).sort_values("account_id")
+    found = pandas_of(backtest_performance(spark, awkward, **options)).sort_values("account_id")
     assert 5 < len(expected) < result.account_id.nunique()
     np.testing.assert_allclose(found.to_numpy(float), expected, atol=1e-9)
 
 
 def test_reinvesting_accounts_never_borrow_and_never_see_the_future(spark, data_root, tmp_path):
     folder = data_root / "sf0.001"
-    whole = daily_rebalance_backtest(spark, str(folder)).toArrow()
+    whole = daily_rebalance_backtest(spark, str(folder), reinvest=True).toArrow()
     assert min(whole["cash"].to_pylist()) > -1e-6
 
     tables = {name: pq.read_table(folder / f"{name}.parquet").to_pylist() for name in SCHEMAS}
     tables["quotes_history"] = [row for row in tables["quotes_history"] if row["date"] < "2024"]
-    last_year = daily_rebalance_backtest(spark, write_tables(tmp_path, **tables))
+    last_year = daily_rebalance_backtest(spark, write_tables(tmp_path, **tables), reinvest=True)
     assert_same(last_year, whole.filter(pc.year(whole["date"]).to_numpy() < 2024))

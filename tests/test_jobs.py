@@ -216,7 +216,10 @@ def test_one_absurd_budget_fails_its_own_account_only(
 
 
 def test_every_account_left_out_has_a_reason(spark, awkward):
-    assert dict(rows_of(trading.skipped_accounts(spark, awkward), "account_id", "reason")) == {
+    # A report must publish nothing, so a crash at the first table change cannot stop it.
+    with interrupted_at(1):
+        skipped = trading.skipped_accounts(spark, awkward)
+    assert dict(rows_of(skipped, "account_id", "reason")) == {
         **dict.fromkeys([5, 8, 10], "allocation_failed"),
         7: "no_picks",
         11: "blocked",

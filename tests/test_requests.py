@@ -67,7 +67,11 @@ def test_stop_limit_tickets_are_stored_with_both_prices(spark, tmp_path):
         assets=[(n, name, name, "NORX", "active", True) for n, name in enumerate(["NEW", "OLD"])],
     )
     terms = OrderTerms("stop_limit", "ioc", limit_margin=0.25, stop_margin=0.125)
-    assert rows_of(order_tickets(spark, folder, terms=terms).drop("account_id", "as_of")) == [
+    tickets = order_tickets(spark, folder, f"{tmp_path}/tickets", terms)
+    assert rows_of(Warehouse(spark, tmp_path / "tickets")["order_tickets"].read(), "seq") == [
+        (1,), (3,)
+    ]
+    assert rows_of(tickets.drop("account_id", "as_of")) == [
         (1, "OLD", "sell", 3, "stop_limit", "ioc", 6.0, 7.0, "ok"),
         (2, "UNPRICED", "sell", 1, "market", "ioc", None, None, "not_tradable"),
         (3, "NEW", "buy", 12, "stop_limit", "ioc", 10.0, 9.0, "ok"),

@@ -4,7 +4,7 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ballast.operators import broker, calendar, execution, learning, performance
+from ballast.operators import broker, calendar, execution, learning, paper, performance
 from ballast.plans.history import History
 from ballast.sources.inputs import Inputs
 
@@ -37,6 +37,12 @@ def order_slippage(spark: SparkSession, folder: str) -> DataFrame:
     return execution.slippage(_orders(inputs), inputs["ticks"])
 
 
+def paper_trade_orders(spark: SparkSession, folder: str) -> DataFrame:
+    """Each order executed against the trade feed, under its type, limit and time in force."""
+    inputs = Inputs(spark, folder)
+    return paper.paper_fills(_orders(inputs), inputs["ticks"], inputs["market_calendar"])
+
+
 def positions_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
     """The holdings that differ from what the account's filled orders add up to."""
     inputs = Inputs(spark, folder)

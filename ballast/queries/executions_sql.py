@@ -41,6 +41,41 @@ SELECT order_id, account_id, symbol, side, arrival_price,
        10000 * worse_by / arrival_price AS slippage_bps, worse_by * filled_qty AS cost
 FROM compared"""
 
+PAPER_TRADE_ORDERS = f"""
+WITH {BROKER}, {TRADES},
+live AS (
+    SELECT order_id, symbol, side, qty, order_type, time_in_force, limit_price, submitted_at,
+           (SELECT min(close_ts) FROM market_calendar
+            WHERE time_in_force = 'day' AND close_ts > submitted_at
+               OR time_in_force = 'opg' AND open_ts >= submitted_at) AS closes
+    FROM current_orders
+    WHERE side IN ('buy', 'sell') AND order_type IN ('market', 'limit') AND qty > 0
+      AND submitted_at >= (SELECT min(ts)::DATE FROM ticks)
+),
+seen AS (
+    SELECT * FROM live JOIN session_trades ON ticker = symbol AND ts >= submitted_at
+    WHERE shares > 0 AND (time_in_force NOT IN ('day', 'opg') OR ts::DATE = closes::DATE)
+    QUALIFY time_in_force <> 'opg'
+         OR row_number() OVER (PARTITION BY order_id ORDER BY ts, tick_id) = 1
+),
+offers AS (
+    SELECT order_id, ts, price, least(
+        shares, qty + shares - sum(shares) OVER (PARTITION BY order_id ORDER BY ts, tick_id)
+    ) AS taken
+    FROM seen
+    WHERE order_type = 'market'
+       OR isfinite(limit_price) AND if(side = 'buy', price <= limit_price, price >= limit_price)
+),
+executed AS (
+    SELECT order_id, sum(taken)::BIGINT AS total, fsum(taken * price) AS cost, max(ts) AS last_fill_at
+    FROM offers WHERE taken > 0 GROUP BY ALL
+)
+SELECT order_id,
+       CASE WHEN total = qty THEN 'filled'
+            WHEN closes <= (SELECT max(ts) FROM ticks) THEN 'expired' ELSE 'open' END AS status,
+       coalesce(total, 0) AS filled_qty, cost / total AS filled_avg_price, last_fill_at
+FROM live LEFT JOIN executed USING (order_id)"""
+
 POSITIONS_RECONCILIATION = f"""
 WITH {BROKER},
 traded AS (

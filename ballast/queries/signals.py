@@ -4,9 +4,10 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ballast.operators import evaluation, learning, momentum, picks
+from ballast.operators import evaluation, learning, luck, momentum, picks
 from ballast.plans.allocation import Allocator
 from ballast.plans.history import History
+from ballast.session import materialise
 from ballast.sources.inputs import Inputs
 from ballast.strategy import DEFAULT
 
@@ -58,6 +59,13 @@ def momentum_walk_forward(spark: SparkSession, folder: str) -> DataFrame:
     return _walks(spark, folder, [DEFAULT.window]).drop("window_rows")
 
 
+def momentum_luck_test(spark: SparkSession, folder: str) -> DataFrame:
+    """For each universe, the chance that picks by lot would have done as well as its top ten."""
+    inputs, size = Inputs(spark, folder), DEFAULT.portfolio_size
+    scores, members = materialise(_month_end_scores(History.of(inputs))), inputs["universe_members"]
+    return luck.against_chance(evaluation.walk_forward(scores, members, size), scores, members, size)
+
+
 def momentum_window_sweep(
     spark: SparkSession, folder: str, window_lengths: Sequence[int] = (40, 60, 90, 125, 200)
 ) -> DataFrame:

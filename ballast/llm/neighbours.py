@@ -1,20 +1,23 @@
 """Nearest neighbours by Euclidean distance, with one vantage-point tree per shard (Yianilos, 1993).
 
-Vectors are dealt into shards of bounded size regardless of where they lie, so a crowd of equal
-vectors loads no shard more than another. Each block of queries meets each shard in a task of its
-own, and the best few of every shard are merged per query. Nothing is broadcast.
+Space is divided into cells around top-level vantage points, each with a ball that holds all its
+vectors. A cell is dealt into shards of bounded size, so a crowd of equal vectors loads no shard
+more than another. A query first searches one shard of its own cell. Its k-th distance there is the
+radius with which it then visits only those shards whose ball is near enough, and prunes in them.
 """
 
 import math
 from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from ballast.llm.tables import store
-from ballast.operators.skew import spread
+from ballast.llm.batches import as_lists, by_piece, flat, offsets_of
+from ballast.llm.tables import bounded_sample, store, stores_result, uniform
+from ballast.operators.skew import in_blocks, spread
 
 LEAF_SIZE = 128
 
@@ -24,8 +27,16 @@ FACTOR = 2.0
 # More than the relative rounding error of a distance, so that no bound cuts off a true neighbour.
 ROUNDING = 1e-9
 
-INDEX = "dimension int, shard int, ids binary, points binary, vantages binary, radii binary"
+# Vantage points are chosen from so many vectors for each cell.
+SAMPLED_PER_CELL = 32
+
+QUERIES_AT_ONCE = 1024
+
+SHARD = ("dimension", "cell", "part")
+TREES = """dimension int, cell int, part int,
+    ids binary, points binary, vantages binary, radii binary"""
 FOUND = "query_id long, variant long, vec_id long, score double"
+PLACE = pa.struct({"cell": pa.int32(), "distance": pa.float64()})
 
 
 def _distances(points: np.ndarray, others: np.ndarray) -> np.ndarray:
@@ -33,19 +44,26 @@ def _distances(points: np.ndarray, others: np.ndarray) -> np.ndarray:
 
 
 class _Nearest:
-    """The `k` nearest points seen so far for each query, ordered by distance and then by id."""
+    """The `k` nearest points seen so far for each query, ordered by distance and then by id.
+
+    Points beyond a query's `limits` are of no use to it, and may be passed over.
+    """
 
-    def __init__(self, query_ids: np.ndarray, queries: np.ndarray, k: int):
+    def __init__(self, query_ids: np.ndarray, queries: np.ndarray, k: int, limits=np.inf):
         self.query_ids, self.queries, self.k = query_ids, queries, k
+        self.limits = np.broadcast_to(limits, len(queries))
         self.scores = np.full((len(queries), k), np.inf)
         self.ids = np.zeros((len(queries), k), np.int64)
 
+    def radii(self, asking: np.ndarray) -> np.ndarray:
+        return np.minimum(self.scores[asking, -1], self.limits[asking])
+
     def offer(self, asking: np.ndarray, ids: np.ndarray, points: np.ndarray) -> None:
         """Rule most `points` out by a matrix product, and measure the others exactly."""
         queries = self.queries[asking]
         norms = np.square(queries).sum(axis=1)[:, None] + np.square(points).sum(axis=1)
         at_least = norms * (1 - ROUNDING) - 2 * queries @ points.T
-        ruled_out = at_least > np.square(self.scores[asking, -1:])
+        ruled_out = at_least > np.square(self.radii(asking))[:, None]
         hopeful = ~ruled_out & (self.query_ids[asking, None] != ids)
         changing = hopeful.any(axis=1)
         asking, (row, column) = asking[changing], np.nonzero(hopeful[changing])
@@ -97,7 +115,7 @@ class VantageTree:
         """
 
         def visit(node, start, stop, asking, gap, at_home, first_pass):
-            wanted = at_home if first_pass else ~(gap * factor > nearest.scores[asking, -1])
+            wanted = at_home if first_pass else ~(gap * factor > nearest.radii(asking))
             is_leaf = stop - start <= LEAF_SIZE
             if is_leaf and not first_pass:
                 wanted &= ~at_home
@@ -136,32 +154,162 @@ def _arrays(rows: pa.Table, dimension: int) -> tuple[np.ndarray, np.ndarray]:
     return rows["vec_id"].to_numpy(), values.astype(float).reshape(-1, dimension)
 
 
-def build_index(vectors: DataFrame, shard_values: int = 1 << 19) -> DataFrame:
-    """Index every row of `vectors` (`vec_id`, `embedding`): one row for each shard, with its tree.
+def _by_dimension(vectors: pa.Array | pa.ChunkedArray) -> dict[int, tuple[np.ndarray, np.ndarray]]:
+    """For each length, the row numbers of the vectors that have it, and those as a matrix."""
+    values, offsets = flat(vectors)
+    lengths = np.diff(offsets)
+    rows = {int(length): np.flatnonzero(lengths == length) for length in np.unique(lengths)}
+    return {d: (r, values[offsets[r, None] + np.arange(d)].astype(float)) for d, r in rows.items()}
+
+
+def _at_least(points: np.ndarray, centres: np.ndarray) -> np.ndarray:
+    """The distance from each point to each centre by a matrix product, rounded downwards."""
+    points, centres = points - centres[0], centres - centres[0]
+    norms = np.square(points).sum(axis=1)[:, None] + np.square(centres).sum(axis=1)
+    return np.sqrt(np.maximum(norms * (1 - ROUNDING) - 2 * points @ centres.T, 0))
+
+
+def _centres(sample: np.ndarray, count: int) -> np.ndarray:
+    """Points that lie far apart (Gonzalez, 1985), each moved to the mean of those around it."""
+    apart, cell = _distances(sample, sample[0]), np.zeros(len(sample), int)
+    for number in range(1, count):
+        distances = _distances(sample, sample[apart.argmax()])
+        cell[distances < apart], apart = number, np.minimum(apart, distances)
+    return np.array([sample[cell == number].mean(axis=0) for number in np.unique(cell)])
+
+
+def _places(centres: dict[int, np.ndarray], vectors: pa.Array) -> pa.Array:
+    """The cell of each vector, and its distance from the centre. Rare lengths have one cell."""
+    cells, distances = np.zeros(len(vectors), np.int32), np.zeros(len(vectors))
+    for dimension, (rows, points) in _by_dimension(vectors).items():
+        own = centres.get(dimension, np.zeros((1, dimension)))
+        cells[rows] = _at_least(points, own).argmin(axis=1)
+        distances[rows] = _distances(points, own[cells[rows]])
+    return pa.StructArray.from_arrays([cells, distances], fields=list(PLACE))
+
+
+@dataclass(frozen=True)
+class Balls:
+    """The `cells` that hold vectors of one length, with their `centres` and `radii`."""
 
-    A shard holds about `shard_values` components. Rows without an id, and vectors that are null,
-    empty, zero or hold a null or non-finite component, take no part. Vectors of different lengths
-    go into different trees. A repeated row is indexed as often as it occurs.
+    cells: np.ndarray
+    centres: np.ndarray
+    radii: np.ndarray
+
+
+def _visits(balls: dict[int, Balls], factor: float | None, queries: pa.Array) -> pa.Array:
+    """The cells within each query's radius, or without a `factor` just the nearest one."""
+    vectors, radii = queries.flatten()
+    visits = [np.zeros((2, 0), np.int64)]
+    for dimension, (rows, points) in _by_dimension(vectors).items():
+        if own := balls.get(dimension):
+            distances = _at_least(points, own.centres)
+            if factor is None:
+                query, ball = np.arange(len(rows)), distances.argmin(axis=1)
+            else:
+                gaps = distances - own.radii * (1 + ROUNDING)
+                query, ball = np.nonzero(~(gaps * factor > radii.to_numpy()[rows, None]))
+            visits.append([rows[query], own.cells[ball]])
+    rows, cells = np.hstack(visits)
+    offsets = offsets_of(np.bincount(rows, minlength=len(queries)))
+    return as_lists(offsets, cells[np.argsort(rows, kind="stable")].astype(np.int32))
+
+
+@dataclass(frozen=True)
+class Index:
+    """The `trees`, a row for each shard; how many `parts` each cell has; and the cells' `balls`."""
+
+    trees: DataFrame
+    parts: DataFrame
+    balls: dict[int, Balls]
+
+    def visits(self, queries: DataFrame, factor: float | None) -> DataFrame:
+        """`queries` once for each `cell` that they have to visit, with the number of its `parts`."""
+        route = partial(_visits, self.balls, factor)
+        cells = by_piece(F.struct("embedding", "radius"), lambda: route, pa.list_(pa.int32()), 1 << 14)
+        visits = queries.withColumn("cell", cells).withColumn("cell", F.explode("cell"))
+        return visits.join(F.broadcast(self.parts), ["dimension", "cell"])
+
+
+def build_index(vectors: DataFrame, shard_values: int = 1 << 19, max_cells: int = 1024) -> Index:
+    """Index every row of `vectors` (`vec_id`, `embedding`).
+
+    A shard holds about `shard_values` components at most. The centres of up to `max_cells` cells
+    are chosen from a sample of `SAMPLED_PER_CELL` vectors a cell; only they travel to all tasks.
+
+    Rows without an id, and vectors that are null, empty, zero or hold a null or non-finite
+    component, take no part. Vectors of different lengths go into different trees. A repeated row is
+    indexed as often as it occurs, and an empty table gives an index in which nothing is found.
     """
 
     def plant(key: tuple, rows: pa.Table) -> pa.Table:
         tree = VantageTree.build(*_arrays(rows, key[0].as_py()))
         packed = {name: [array.tobytes()] for name, array in vars(tree).items()}
-        return pa.table({"dimension": [key[0]], "shard": [key[1]], **packed})
+        return pa.table({**{name: [value] for name, value in zip(SHARD, key)}, **packed})
 
     usable = _usable(vectors)
-    shards = (usable.agg(F.sum("dimension")).first()[0] or 0) // shard_values + 1
-    dealt = usable.withColumn("shard", F.pmod(F.hash("vec_id", "embedding"), F.lit(shards)))
-    grouped = spread(dealt, "dimension", "shard").groupBy("dimension", "shard")
-    return store(grouped.applyInArrow(plant, INDEX))
+    values = usable.agg(F.sum("dimension")).first()[0] or 0
+    sampled = SAMPLED_PER_CELL * min(2 * values // shard_values + 1, max_cells)
+    sample = bounded_sample(usable, sampled, uniform("vec_id", "embedding"), "embedding").toArrow()
+    centres = {
+        dimension: _centres(points, len(points) // SAMPLED_PER_CELL)
+        for dimension, (_, points) in _by_dimension(sample["embedding"]).items()
+    }
+    place = by_piece(F.col("embedding"), lambda: partial(_places, centres), PLACE, 1 << 14)
+    placed = usable.withColumn("place", place).select(*usable.columns, "place.*")
+    shards = F.ceil(F.sum("dimension") / shard_values).cast("int").alias("parts")
+    cells = placed.groupBy("dimension", "cell").agg(shards, F.max("distance")).toArrow()
+    dimensions, numbers, _, radii = (column.to_numpy() for column in cells.columns)
+    balls = {}
+    for dimension in np.unique(dimensions).tolist():
+        own, around = dimensions == dimension, centres.get(dimension, np.zeros((1, dimension)))
+        balls[dimension] = Balls(numbers[own], around[numbers[own]], radii[own])
+
+    parts = vectors.sparkSession.createDataFrame(cells.select(["dimension", "cell", "parts"]))
+    dealt = placed.join(F.broadcast(parts), ["dimension", "cell"]).withColumn(
+        "part", F.pmod(F.hash("vec_id", "embedding"), F.col("parts"))
+    )
+    trees = spread(dealt, *SHARD).groupBy(*SHARD).applyInArrow(plant, TREES)
+    return Index(store(trees), parts, balls)
 
 
+def _search_shards(
+    trees: DataFrame, visits: DataFrame, k: int, factor: float, block_size: int
+) -> DataFrame:
+    """What each query finds in each shard that it visits. A shard meets its visitors in blocks."""
+
+    def ask(shard: pa.Table, block: pa.Table) -> pa.Table:
+        packed, answers = shard.to_pylist()[0], []
+        tree = VantageTree(
+            np.frombuffer(packed["ids"], np.int64),
+            np.frombuffer(packed["points"]).reshape(-1, packed["dimension"]),
+            np.frombuffer(packed["vantages"]).reshape(-1, packed["dimension"]),
+            np.frombuffer(packed["radii"]),
+        )
+        for start in range(0, len(block), QUERIES_AT_ONCE):
+            some = block[start : start + QUERIES_AT_ONCE]
+            nearest = _Nearest(*_arrays(some, packed["dimension"]), k, some["radius"].to_numpy())
+            tree.search(nearest, factor)
+            found = np.nonzero(np.isfinite(nearest.scores))
+            asking = nearest.query_ids[found[0]], some["variant"].take(found[0])
+            answers.append([*asking, nearest.ids[found], nearest.scores[found]])
+        return pa.concat_tables(pa.table(answer, FOUND.split()[::2]) for answer in answers)
+
+    tile = [*SHARD, "block"]
+    asking = in_blocks(store(visits), SHARD, "variant", block_size)
+    visited = trees.join(asking.select(*SHARD, "blocks").distinct(), list(SHARD)).withColumn(
+        "block", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))
+    )
+    # Both sides derive from the visits, and Spark tells their columns apart only if they are new.
+    visited, asking = (
+        spread(side.toDF(*side.columns), *tile).groupBy(*tile) for side in (visited, asking)
+    )
+    return visited.cogroup(asking).applyInArrow(ask, FOUND)
+
+
+@stores_result
 def search(
-    index: DataFrame,
-    queries: DataFrame,
-    k: int = 10,
-    factor: float = FACTOR,
-    block_size: int = 1024,
+    index: Index, queries: DataFrame, k: int = 10, factor: float = FACTOR, block_size: int = 8192
 ) -> DataFrame:
     """The `k` nearest indexed rows of each query: `query_id`, `rank`, `vec_id` and `score`.
 
@@ -172,46 +320,32 @@ def search(
     `queries` has the columns and the exclusions of `build_index`. A query meets only vectors of
     its own length and never a row of its own id, and gets fewer than `k` rows if there are no
     more. Repeated queries are answered once; different vectors with one id are each answered.
+    No queries give no rows.
     """
     if factor < 1 or k < 1:
         raise ValueError("factor and k must be at least 1")
-
-    def ask(shard: pa.Table, block: pa.Table) -> pa.Table:
-        if not (shard.num_rows and block.num_rows):
-            none = pa.array([], pa.int64())
-            return pa.table([none, none, none, none.cast(pa.float64())], FOUND.split()[::2])
-        packed = shard.to_pylist()[0]
-        tree = VantageTree(
-            np.frombuffer(packed["ids"], np.int64),
-            np.frombuffer(packed["points"]).reshape(-1, packed["dimension"]),
-            np.frombuffer(packed["vantages"]).reshape(-1, packed["dimension"]),
-            np.frombuffer(packed["radii"]),
-        )
-        nearest = _Nearest(*_arrays(block, packed["dimension"]), k)
-        tree.search(nearest, factor)
-        found = np.nonzero(np.isfinite(nearest.scores))
-        return pa.table(
-            {
-                "query_id": nearest.query_ids[found[0]],
-                "variant": block["variant"].take(found[0]),
-                "vec_id": nearest.ids[found],
-                "score": nearest.scores[found],
-            }
-        )
-
-    queries = store(_usable(queries).distinct().withColumn("variant", F.xxhash64("embedding")))
-    blocks = queries.count() // block_size + 1
-    last_shard = index.agg(F.max("shard")).first()[0] or 0
-    shards = index.withColumn("block", F.explode(F.sequence(F.lit(0), F.lit(blocks - 1))))
-    asking = queries.withColumn(
-        "block", F.pmod(F.hash("vec_id", "variant"), F.lit(blocks))
-    ).withColumn("shard", F.explode(F.sequence(F.lit(0), F.lit(last_shard))))
-    tile = ["dimension", "shard", "block"]
-    shards, asking = (spread(side, *tile).groupBy(*tile) for side in (shards, asking))
+    variant = F.xxhash64("vec_id", "embedding")
+    queries = store(_usable(queries).distinct().withColumn("variant", variant))
+    own_part = F.pmod("variant", "parts").cast("int").alias("part")
+    homes = index.visits(queries.withColumn("radius", F.lit(math.inf)), None).select("*", own_part)
+    at_home = store(_search_shards(index.trees, homes, k, factor, block_size))
+
+    radii = at_home.groupBy(F.col("query_id").alias("vec_id"), "variant").agg(
+        F.when(F.count("*") == k, F.max("score")).alias("radius")
+    )
+    bounded = (
+        homes.select(*queries.columns, F.struct("cell", "part").alias("home"))
+        .join(radii, ["vec_id", "variant"], "left")
+        .fillna({"radius": math.inf})
+    )
+    away = (
+        index.visits(bounded, factor)
+        .withColumn("part", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
+        .where(F.struct("cell", "part") != F.col("home"))
+    )
     nearest_first = Window.partitionBy("query_id", "variant").orderBy("score", "vec_id")
     return (
-        shards.cogroup(asking)
-        .applyInArrow(ask, FOUND)
+        at_home.union(_search_shards(index.trees, away, k, factor, block_size))
         .select("query_id", F.row_number().over(nearest_first).alias("rank"), "vec_id", "score")
         .where(F.col("rank") <= k)
     )

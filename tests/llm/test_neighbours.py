@@ -30,10 +30,29 @@ def test_factor_one_is_exact_with_ties_and_a_crowd_of_copies(spark):
     vectors = frame(spark, VECTORS, enumerate(points.tolist()))
     index = neighbours.build_index(vectors, shard_values=2000)
     found = neighbours.search(index, vectors.where("vec_id % 50 = 0"), factor=1, block_size=25)
-    assert index.count() == 5
+    sizes = [len(ids) // 8 for (ids,) in index.trees.select("ids").collect()]
+    assert sum(sizes) == 3000 and max(sizes) < 1.1 * 2000 / 3
     assert rows_of(found) == brute_force(points, range(0, 3000, 50))
 
 
+@pytest.mark.parametrize("factor", [1, neighbours.FACTOR])
+def test_most_shards_are_skipped_on_clustered_vectors(spark, monkeypatch, factor):
+    draw, search_shards, visits = np.random.default_rng(2), neighbours._search_shards, []
+    points = np.repeat(10 * draw.normal(size=(20, 16)), 200, axis=0) + draw.normal(size=(4000, 16))
+
+    def counting(trees, visiting, *settings):
+        visits.append(visiting.count())
+        return search_shards(trees, visiting, *settings)
+
+    monkeypatch.setattr(neighbours, "_search_shards", counting)
+    vectors = frame(spark, VECTORS, enumerate(points.tolist()))
+    index = neighbours.build_index(vectors, shard_values=4000)
+    found = rows_of(neighbours.search(index, vectors.where("vec_id % 100 = 0"), factor=factor))
+    expected = brute_force(points, range(0, 4000, 100))
+    assert found == expected if factor == 1 else recall(found, expected) >= 0.9
+    assert sum(visits) < 0.15 * 40 * index.trees.count()
+
+
 @pytest.mark.parametrize("dimension", [4, 12])
 def test_a_greater_factor_prunes_more_within_its_bound(dimension, monkeypatch):
     points, ids = np.random.default_rng(1).normal(size=(8000, dimension)), np.arange(8000)

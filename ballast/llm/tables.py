@@ -14,7 +14,7 @@ from ballast.session import scratch_folder
 MAX_BROADCAST_ROWS = "spark.ballast.maxBroadcastRows"
 
 # The tables that `store` has written within the innermost `temporary_tables` block.
-_temporary: ContextVar[list[tuple[SparkSession, str]]] = ContextVar("temporary")
+_temporary: ContextVar[list[tuple[DataFrame, str]]] = ContextVar("temporary")
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -31,8 +31,9 @@ def store(rows: DataFrame) -> DataFrame:
     folder = scratch_folder(spark)
     # Most of what is stored are hashes, for which a dictionary is wasted work.
     rows.write.option("parquet.enable.dictionary", "false").parquet(folder)
-    _temporary.get([]).append((spark, folder))
-    return spark.read.schema(rows.schema).parquet(folder)
+    stored = spark.read.schema(rows.schema).parquet(folder)
+    _temporary.get([]).append((stored, folder))
+    return stored
 
 
 @contextmanager
@@ -44,7 +45,8 @@ def temporary_tables() -> Iterator[None]:
         yield
     finally:
         _temporary.reset(token)
-        for spark, folder in made:
+        for table, folder in made:
+            spark = table.sparkSession
             path = spark._jvm.org.apache.hadoop.fs.Path(folder)
             path.getFileSystem(spark._jsc.hadoopConfiguration()).delete(path, True)
 
@@ -56,8 +58,10 @@ def stores_result(step: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
     def stored(*args, **options) -> DataFrame:
         outer = _temporary.get([])
         with temporary_tables():
-            result = store(step(*args, **options))
-            outer.append(_temporary.get().pop())
+            result, made = step(*args, **options), _temporary.get()
+            if not made or result is not made[-1][0]:
+                result = store(result)
+            outer.append(made.pop())
         return result
 
     return stored

@@ -1,12 +1,16 @@
 """Each stage of the corpus pipeline acts on what the one before it kept."""
 
+from pathlib import Path
+from urllib.parse import urlparse
+
 import pandas as pd
 import pytest
+from pyspark.sql import functions as F
 
 import corpus_pipeline
 from ballast.llm.tables import read_table, store
-from tests.llm.corpus import with_clashes
-from tests.support import pandas_of
+from tests.llm.corpus import documents, edited, prose, with_clashes
+from tests.support import Interrupted, pandas_of, rows_of
 
 OUTPUT_NAMES = ("kept", "n_removed", "size", "copies", "copy", "ids")
 
@@ -57,3 +61,43 @@ def test_an_empty_corpus_passes_through(spark, sample, tmp_path):
     for name in ("documents", "labels"):
         read_table(spark, sample, name).limit(0).write.parquet(f"{tmp_path}/{name}.parquet")
     assert corpus_pipeline.run(spark, str(tmp_path)).collect() == []
+
+
+def test_a_near_copy_that_survives_line_dedup_is_removed_next(spark, sample):
+    rewrapped = edited(prose(1, 6), 2, 0).replace("\n", " ")
+    docs = documents(spark, [(1, prose(1, 6)), (2, rewrapped), (3, prose(2, 6))])
+    shortened = store(corpus_pipeline.remove_repeated_lines(spark, docs, sample))
+    assert rows_of(shortened) == rows_of(docs)
+    unique = corpus_pipeline.remove_near_duplicates(spark, shortened, sample)
+    assert rows_of(unique, "doc_id") == [(1,), (3,)]
+
+
+def test_a_stopped_run_resumes_after_its_last_finished_stage(spark, tmp_path, monkeypatch):
+    data, work, ran, scratch = f"{tmp_path}/in put", f"{tmp_path}/work", [], []
+
+    def stage(name: str):
+        def append_name(spark, docs, sf_dir):
+            ran.append(name)
+            longer = store(docs.withColumn("text", F.concat("text", F.lit(name))))
+            scratch.extend(longer.inputFiles())
+            if ran == ["a", "b"]:
+                raise Interrupted
+            return longer
+
+        return name, append_name
+
+    def deliver(table: str, text: str) -> None:
+        documents(spark, [(1, text)]).write.mode("append").parquet(f"{data}/{table}.parquet")
+
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [*map(stage, "abc")])
+    deliver("documents", "x")
+    deliver("labels", "")
+    with pytest.raises(Interrupted):
+        corpus_pipeline.run(spark, data, work)
+    for _ in range(2):
+        assert rows_of(corpus_pipeline.run(spark, data, work), "text") == [("xabc",)]
+    assert "".join(ran) == "abbc"
+
+    deliver("documents", "y")
+    assert rows_of(corpus_pipeline.run(spark, data, work), "text") == [("xabc",), ("yabc",)]
+    assert scratch and not any(Path(urlparse(name).path).exists() for name in scratch)

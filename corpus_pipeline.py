@@ -6,13 +6,16 @@ treated as each operator's docstring says, and an empty table passes through eve
 """
 
 import argparse
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ballast.llm import line_dedup, mixing, near_duplicates, quality, tokenizer
 from ballast.llm.queries import SOURCE_WEIGHTS
-from ballast.llm.tables import read_table, store
+from ballast.llm.settings import entry_point
+from ballast.llm.stages import run_stages
+from ballast.llm.tables import read_table
 from ballast.session import build_session
 
 
@@ -21,15 +24,23 @@ def _set_aside(docs: DataFrame, *needed: str) -> DataFrame:
     return docs.select(*needed, F.struct("*").alias("row"))
 
 
+@entry_point
 def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop what a classifier, co-trained on these documents and the `labels` table, rejects."""
+    """Drop what a classifier, co-trained on these documents and the `labels` table, rejects.
+
+    A null text is scored as an empty one, and repeated rows stay or go together.
+    """
     model = quality.co_train(docs, read_table(spark, sf_dir, "labels"))
     scored = model.score(_set_aside(docs, "text", *model.metadata_columns))
     return scored.where("kept").select("row.*")
 
 
+@entry_point
 def remove_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one occurrence of each recurring line, and drop documents that this leaves blank."""
+    """Keep one occurrence of each recurring line, and drop documents that this leaves blank.
+
+    A text that was null or blank to begin with stays. Repeated rows count as one document.
+    """
     text = F.col("text")
     shortened = line_dedup.dedup_lines(_set_aside(docs, "doc_id", "text"))
     row = F.col("row").withField("text", text).withField("n_chars", F.length(text).cast("long"))
@@ -37,19 +48,31 @@ def remove_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
     return remaining.select(row.alias("row")).select("row.*")
 
 
+@entry_point
 def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of each group of near duplicates."""
+    """Keep the document with the smallest id of each group of near duplicates.
+
+    Of repeated rows one stays. Texts that are null or have no words all stay.
+    """
     return near_duplicates.drop_near_duplicates(docs)
 
 
+@entry_point
 def mix_to_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Leave out or repeat documents until each source has its share of the words."""
+    """Leave out or repeat documents until each source has its share of the words.
+
+    Null is a source of its own. Texts that are null or have no words are left out.
+    """
     mixed = mixing.mix_sources(_set_aside(docs, "doc_id", "text", "source"), SOURCE_WEIGHTS)
     return mixing.repeat_copies(mixed).select("row.*")
 
 
+@entry_point
 def tokenise(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One row for each row of the mix: `doc_id`, `source`, its token `ids` and `n_tokens`."""
+    """One row for each row of the mix: `doc_id`, `source`, its token `ids` and `n_tokens`.
+
+    A null or empty text has just the end id.
+    """
     ids = tokenizer.encode("text", tokenizer.Vocabulary.load()).alias("ids")
     return docs.select("doc_id", "source", ids).withColumn("n_tokens", F.size("ids").cast("long"))
 
@@ -63,17 +86,22 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to the `documents` table, writing each result to the shared folder."""
-    docs = read_table(spark, sf_dir, "documents")
-    for _, stage in STAGES:
-        docs = store(stage(spark, docs, sf_dir))
-    return docs
+@entry_point
+def run(spark: SparkSession, sf_dir: str, work: str | None = None) -> DataFrame:
+    """Apply all stages to the `documents` table, writing each result to the folder `work`.
+
+    That is by default a new part of the shared folder. A run that is given the folder of an
+    earlier one over the same tables goes on after that run's last finished stage.
+    """
+    docs, labels = (read_table(spark, sf_dir, name) for name in ("documents", "labels"))
+    steps = [(name, partial(stage, spark, sf_dir=sf_dir)) for name, stage in STAGES]
+    return run_stages(docs, steps, work, also_read=[labels])
 
 
 if __name__ == "__main__":
     parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
     parser.add_argument("--data", required=True, help="folder of the documents and labels tables")
     parser.add_argument("--save", required=True, help="new folder to write the token ids to")
+    parser.add_argument("--work", help="shared folder for the stages' results, to resume from")
     options = parser.parse_args()
-    run(build_session("corpus-pipeline"), options.data).write.parquet(options.save)
+    run(build_session("corpus-pipeline"), options.data, options.work).write.parquet(options.save)

@@ -1,14 +1,43 @@
-"""Connected components by alternating large-star and small-star steps (Kiveris et al., 2014)."""
+"""Connected components by alternating large-star and small-star steps (Kiveris et al., 2014).
 
+Each task first turns its own share of the edges into stars, which leaves the steps little to do.
+"""
+
+import math
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ballast.llm.batches import gathered
 from ballast.llm.tables import are_few, store, stores_result
 from ballast.operators.skew import lookup
 
 # How far a large-star step follows lowest neighbours. Going further saves whole passes.
 HOPS = 3
 
+TASK_EDGES = 1 << 20
+
+
+def lowest_connected(count: int, one: np.ndarray, other: np.ndarray) -> np.ndarray:
+    """For each of `count` nodes, the lowest that edges from `one` to `other` lead to."""
+    roots = np.arange(count)
+    while (apart := roots[one] != roots[other]).any():
+        one, other = roots[one[apart]], roots[other[apart]]
+        np.minimum.at(roots, np.maximum(one, other), np.minimum(one, other))
+        while (roots != roots[roots]).any():
+            roots = roots[roots]
+    return roots
+
+
+def _own_stars(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for edges in gathered(batches, 32 * TASK_EDGES):
+        nodes, ends = np.unique([edges["high"], edges["low"]], return_inverse=True)
+        roots = nodes[lowest_connected(len(nodes), *ends.reshape(2, -1))]
+        yield pa.record_batch({"id": nodes, "component": roots}).filter(nodes != roots)
+
 
 def _with_lowest(rows: DataFrame, end: str, edges: DataFrame, most_edges: int) -> DataFrame:
     """Add the `lowest` neighbour that `edges` give the node in column `end`, or null.
@@ -56,8 +85,8 @@ def connected_components(links: DataFrame) -> DataFrame:
     ends = F.greatest(one, other).alias("high"), F.least(one, other).alias("low")
     edges = links.where(one != other).select(*ends)
     most_edges = edges.count()
-    finished = most_edges == 0
-    while not finished:
-        edges = store(_small_star(_large_star(edges, most_edges), most_edges))
-        finished = _are_stars(edges)
-    return edges.select(F.col("high").alias("id"), F.col("low").alias("component"))
+    tasks = max(math.ceil(most_edges / TASK_EDGES), 1)
+    stars = store(edges.coalesce(tasks).mapInArrow(_own_stars, "id long, component long"))
+    while tasks > 1 and not _are_stars(edges := stars.toDF("high", "low")):
+        stars = store(_small_star(_large_star(edges, most_edges), most_edges).toDF(*stars.columns))
+    return stars

@@ -2,51 +2,67 @@
 
 Only connections matter, so two items that are already connected are never tested, and a task hands
 on one link per item. A group too large for one task is cut into blocks, which share a few hubs.
-That connects a crowd of similar items in linear time. What stays outside the group's main class is
-then tested against all the rest of the group, tile by tile, so no link is lost.
+A few members of each block are tested against all the rest, which connects a crowd of similar
+items in linear time. If many members stay outside the group's main class, the crowd is not similar
+after all, and is split by a second key. Whatever is still outside then meets all of its group, tile
+by tile, so no link is lost.
+
+Memberships have the columns `group` and `id`. Classes have an `id` and the smallest id linked to it,
+its `component`.
 """
 
+import math
 from collections.abc import Callable, Iterator
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ballast.llm.batches import run_starts
-from ballast.llm.components import connected_components
-from ballast.llm.tables import broadcast_if_few, store
+from ballast.llm.batches import release_memory, run_starts
+from ballast.llm.components import connected_components, lowest_connected
+from ballast.llm.tables import broadcast_if_few, store, stores_result
 from ballast.operators.skew import lookup, spread
 
 HUBS = 8
 
+# A group is a crowd if more members than this are outside its main class.
+CROWD = 256
+
+# Tiles are tested side by side, as many as weigh so many blocks.
+BLOCKS_AT_ONCE = 8
+
 # Takes two arrays of row numbers and tells which of those pairs are linked.
 PairTest = Callable[[np.ndarray, np.ndarray], np.ndarray]
 
 
-def merge_labels(tiles: np.ndarray, labels: np.ndarray, linked: PairTest) -> np.ndarray:
-    """Merge the `labels` of rows that are linked within a tile; rows come sorted by tile.
+def merge_labels(
+    tiles: np.ndarray,
+    labels: np.ndarray,
+    linked: PairTest,
+    hosts: np.ndarray | bool = True,
+    patience: float = math.inf,
+) -> np.ndarray:
+    """Merge the `labels` of rows that are linked within a tile. Rows come by tile, `hosts` first.
 
     All tiles advance together: the first open row of each is tested against the later rows that
-    have another label, and a tile is finished once those all have one label.
+    have another label. A tile is finished once those all have one label, or none is a host, and
+    is given up after `patience` steps.
     """
     names, labels = np.unique(labels, return_inverse=True)
-    open_rows = np.arange(len(tiles))
-    while len(open_rows):
+    open_rows, hosts, steps = np.arange(len(tiles)), np.broadcast_to(hosts, len(tiles)), 0
+    while len(open_rows) and steps < patience:
         starts = run_starts(tiles[open_rows])
         sizes = np.diff(starts, append=len(open_rows))
         pivots = np.repeat(open_rows[starts], sizes)
-        apart = labels[open_rows] != labels[pivots]
+        apart = (labels[open_rows] != labels[pivots]) & hosts[pivots]
         left, right = pivots[apart], open_rows[apart]
         hits = linked(left, right)
-        left, right = left[hits], right[hits]
-        while (labels[left] != labels[right]).any():
-            renamed = np.arange(len(names))
-            low, high = np.sort([labels[left], labels[right]], axis=0)
-            np.minimum.at(renamed, high, low)
-            labels = renamed[labels]
+        if hits.any():
+            labels = lowest_connected(len(names), labels[left[hits]], labels[right[hits]])[labels]
         unfinished = np.repeat(np.logical_or.reduceat(apart, starts), sizes)
-        open_rows = open_rows[unfinished & (open_rows != pivots)]
+        open_rows, steps = open_rows[unfinished & (open_rows != pivots)], steps + 1
     return names[labels]
 
 
@@ -62,99 +78,212 @@ def _whole_tiles(batches: Iterator[pa.RecordBatch], weight: int) -> Iterator[pa.
         pending = rows[cuts[-1] :].to_batches()
     if pending:
         yield pa.Table.from_batches(pending)
+    release_memory()
 
 
-def _link_tiles(rows: DataFrame, test: Callable[[pa.Table], PairTest], weight: int) -> DataFrame:
-    """The rows whose `label` changes, or that ask to be `reported`, with their new label."""
-    returned = rows.select("group", "id", "weight", "reported", "label").schema
+def _labelled(members: DataFrame, classes: DataFrame | None) -> DataFrame:
+    if classes is None:
+        return members.withColumn("label", F.col("id"))
+    joined = lookup(members, classes, ["id"], "left")
+    return joined.withColumn("label", F.coalesce("component", "id")).drop("component")
 
-    def link(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for table in _whole_tiles(batches, weight):
-            known = table["label"].to_numpy()
-            labels = merge_labels(table["tile"].to_numpy(), known, test(table))
-            result = table.select(returned.names[:-1]).append_column("label", pa.array(labels))
-            yield from result.filter((labels != known) | table["reported"].to_numpy()).to_batches()
 
-    return spread(rows, "tile").sortWithinPartitions("tile", "late").mapInArrow(link, returned)
+def _open_groups(memberships: DataFrame, classes: DataFrame) -> DataFrame:
+    """The labelled members of the groups that have a host and more than one class.
+
+    Similar items share dozens of groups, so those with the same lowest and highest id become one.
+    """
+    members = _labelled(memberships, classes)
+    is_open = (F.min("label") != F.max("label")) & F.bool_or("host")
+    merged = F.when(is_open, F.xxhash64(F.min("id"), F.max("id"))).alias("merged")
+    return (
+        lookup(members, members.groupBy("group").agg(merged).dropna(), ["group"])
+        .groupBy(F.col("merged").alias("group"), "id", "label")
+        .agg(F.bool_or("host").alias("host"))
+    )
 
 
-def _blocks(memberships: DataFrame, weight: Column, block_weight: int) -> DataFrame:
-    """Each member of a group of several in one block of it, and a few hubs in all of them."""
-    groups = store(
-        memberships.groupBy("group")
-        .agg(F.count("*").alias("size"), F.ceil(F.sum(weight) / block_weight).alias("blocks"))
-        .where(F.col("size") > 1)
+def _blocks(members: DataFrame, block_weight: int, patience: float) -> DataFrame:
+    """Each member in one block of its group, and a few hosts, the lightest among them, in all.
+
+    A group that one task is sure to finish is a single block. The others ask to be `reported`.
+    """
+    host, blocks, draw = F.col("host"), F.col("blocks"), F.xxhash64("group", "id")
+    lightness = F.col("weight") + F.pmod(draw, F.lit(2**30)) / 2**30
+    large = store(
+        members.groupBy("group")
+        .agg(
+            F.count_if(host).alias("hosts"),
+            F.min(F.when(host, lightness)).alias("lightest"),
+            F.ceil(F.sum("weight") / block_weight).alias("blocks"),
+        )
+        .where((blocks > 1) | (F.col("hosts") > patience))
     )
-    blocks = F.col("blocks")
-    is_hub = F.pmod(F.xxhash64("group", "id"), F.ceil(F.col("size") / HUBS)) == 0
-    homes = F.when(is_hub, F.sequence(F.lit(0), blocks - 1))
+    is_drawn = F.pmod(draw, F.ceil(F.col("hosts") / HUBS)) == 0
+    turn = F.when(lightness == F.col("lightest"), 0).when(host & is_drawn, 1).otherwise(2)
+    homes = F.when(turn < 2, F.sequence(F.lit(0), blocks - 1))
     homes = homes.otherwise(F.array(F.pmod(F.xxhash64("id", "group"), blocks)))
     return (
-        memberships.join(broadcast_if_few(groups, groups.count()), "group")
+        members.join(broadcast_if_few(large, large.count()), "group", "left")
         .withColumn("block", F.explode(homes))
         .select(
-            "group",
-            "id",
-            weight.cast("long").alias("weight"),
-            F.col("id").alias("label"),
+            *members.columns,
             F.xxhash64("group", "block").alias("tile"),
-            (blocks > 1).alias("reported"),
-            (~is_hub).alias("late"),
+            turn.alias("turn"),
+            blocks.isNotNull().alias("reported"),
         )
     )
 
 
-def _remaining_tiles(members: DataFrame, classes: DataFrame, block_weight: int) -> DataFrame:
-    """Tiles in which each member outside the main class of its group meets every other member."""
-    members = lookup(members, classes, ["id"], "left").select(
-        "group", "id", "weight", F.coalesce("component", "id").alias("label")
-    )
+def _unsettled(members: DataFrame, classes: DataFrame) -> DataFrame:
+    """The members of groups with `outsiders`, and whether each is `inside` the `main` class."""
+    members = _labelled(members, classes)
     groups = (
         members.groupBy("group", "label")
-        .agg(F.sum("weight").alias("weight"))
+        .count()
         .groupBy("group")
         .agg(
-            F.max(F.struct("weight", "label"))["label"].alias("main"),
-            F.ceil(F.max("weight") / block_weight).alias("inner"),
-            F.ceil((F.sum("weight") - F.max("weight")) / block_weight).alias("outer"),
+            F.max(F.struct("count", "label"))["label"].alias("main"),
+            (F.sum("count") - F.max("count")).alias("outsiders"),
         )
+        .where(F.col("outsiders") > 0)
     )
-    inside, inner, outer = F.col("label") == F.col("main"), F.col("inner"), F.col("outer")
-    draw = F.xxhash64("id")
-    block = F.when(inside, outer + F.pmod(draw, inner)).otherwise(F.pmod(draw, outer))
-    partners = F.sequence(F.lit(0), F.when(inside, outer).otherwise(outer + inner) - 1)
-    tile = F.xxhash64("group", F.least(block, "partner"), F.greatest(block, "partner"))
+    inside = (F.col("label") == F.col("main")).alias("inside")
+    return lookup(members, groups, ["group"]).select("*", inside)
+
+
+def _remaining_tiles(members: DataFrame, block_weight: int) -> DataFrame:
+    """Tiles in which any two members of a group meet, if one is a host and one an outsider.
+
+    Blocks are numbered from those of outside hosts, over other outsiders, to the main class.
+    """
+    inside, host = F.col("inside"), F.col("host")
+    kinds = {"hosts": ~inside & host, "guests": ~inside & ~host, "inner": inside}
+    counts = members.groupBy("group").agg(
+        *(
+            F.ceil(F.sum(F.col("weight") * kind.cast("int")) / block_weight).alias(name)
+            for name, kind in kinds.items()
+        )
+    )
+    hosts, guests, inner = map(F.col, kinds)
+    draw, outer = F.xxhash64("id"), hosts + guests
+    block = F.when(inside, outer + F.pmod(draw, inner)).when(host, F.pmod(draw, hosts))
+    block = block.otherwise(hosts + F.pmod(draw, guests))
+    partners = F.when(host, outer).otherwise(hosts) + F.when(inside, 0).otherwise(inner)
+    step = F.col("step")
+    partner = F.when(~host & (step >= hosts), step + guests).otherwise(step)
+    tile = F.xxhash64("group", F.least(block, partner), F.greatest(block, partner))
     return (
-        lookup(members, groups.where(outer > 0), ["group"])
-        .withColumn("partner", F.explode(partners))
-        .select(*members.columns, tile.alias("tile"), inside.alias("late"))
-        .withColumn("reported", F.lit(False))
+        lookup(members, counts, ["group"])
+        .where(partners > 0)
+        .withColumn("step", F.explode(F.sequence(F.lit(0), partners - 1)))
+        .withColumns({"tile": tile, "turn": inside, "reported": F.lit(False)})
+        .select("group", "id", "host", "weight", "label", "tile", "turn", "reported")
     )
 
 
-def linked_classes(
-    memberships: DataFrame,
-    payloads: DataFrame,
-    test: Callable[[pa.Table], PairTest],
-    weight: Column,
-    block_weight: int,
-) -> DataFrame:
-    """Each `id` that is linked to another, with the smallest id of its class as `component`.
+def _with_roots(classes: DataFrame) -> DataFrame:
+    return classes.union(classes.select("component", "component").distinct())
+
+
+@dataclass(frozen=True)
+class Linker:
+    """Links members of a group that pass the pair test which `test` builds from their `payloads`.
 
-    Two ids are linked if `memberships` (`group`, `id`) has them in one group and they pass the
-    pair test, which `test` builds from some rows of `payloads` (`id` and any other columns). A
-    task holds members whose `weight` adds up to a small multiple of `block_weight`; the result
-    depends on neither.
+    `payloads` has an `id` and any other columns, from which `weight` is computed. A block holds
+    members that weigh about `block_weight`, and in a first pass each of them is tested at most
+    `patience` times. Memberships are distinct and should be stored.
     """
 
-    def link(tiles: DataFrame) -> DataFrame:
-        return store(_link_tiles(tiles.join(payloads, "id"), test, block_weight))
+    payloads: DataFrame
+    test: Callable[[pa.Table], PairTest]
+    weight: Column
+    block_weight: int
+    patience: int = 16
 
-    within_blocks = link(_blocks(memberships, weight, block_weight))
-    classes = connected_components(within_blocks.select("id", "label"))
-    split = within_blocks.where("reported").select("group", "id", "weight")
-    if split.count():
-        across = link(_remaining_tiles(split.distinct(), classes, block_weight))
-        if across.count():
-            classes = connected_components(classes.union(across.select("id", "label")))
-    return classes.union(classes.select("component", "component").distinct())
+    @stores_result
+    def first_classes(self, memberships: DataFrame) -> DataFrame:
+        """The classes of the first pass. Only those within large groups can be incomplete."""
+        return _with_roots(self._first_pass(memberships, None)[0])
+
+    @stores_result
+    def neighbourhoods(self, memberships: DataFrame) -> DataFrame:
+        """Unions of whole classes, found in linear time among members of little weight.
+
+        A group of more than `patience` members is not tested, but taken for connected.
+        """
+        hub = F.when(F.count("*") > self.patience, F.min("id")).alias("hub")
+        large = store(memberships.groupBy("group").agg(hub).dropna())
+        members = memberships.join(broadcast_if_few(large, large.count()), "group", "left")
+        small = broadcast_if_few(members.where(F.col("hub").isNull()), memberships.count())
+        tiles = self.payloads.join(small, "id").withColumns(
+            {"tile": F.col("group"), "label": F.col("id"), "weight": self.weight.cast("long")}
+            | {"host": F.lit(True), "turn": F.lit(0), "reported": F.lit(False)}
+        )
+        links = self._link(tiles.drop("hub"), math.inf).select("id", "label")
+        stars = store(members.select("id", "hub").dropna().distinct())
+        return _with_roots(connected_components(links.union(stars)))
+
+    @stores_result
+    def classes(
+        self,
+        memberships: DataFrame,
+        split: Callable[[DataFrame], DataFrame],
+        known: DataFrame | None = None,
+    ) -> DataFrame:
+        """The classes of all links, and of those already `known`, whatever the blocks and patience.
+
+        `split` turns the memberships of crowds into smaller ones that keep every linked pair. It
+        adds the column `host`; two members that are both no hosts need not be tested.
+        """
+        classes, reported = self._first_pass(memberships, known)
+        if reported.isEmpty():
+            return _with_roots(classes)
+        members = store(_unsettled(reported.distinct(), classes))
+        crowds = members.where(F.col("outsiders") > CROWD).select("group", "id")
+        if not crowds.isEmpty():
+            others = members.where(F.col("outsiders") <= CROWD).select(*reported.columns)
+            finer = store(_open_groups(split(crowds), classes))
+            classes, reported = self._within_blocks(finer, finer.count(), classes, math.inf)
+            members = store(_unsettled(reported.union(others).distinct(), classes))
+        if not members.isEmpty() and not (across := self._across_blocks(members)).isEmpty():
+            classes = connected_components(classes.union(across))
+        return _with_roots(classes)
+
+    def _first_pass(
+        self, memberships: DataFrame, known: DataFrame | None
+    ) -> tuple[DataFrame, DataFrame]:
+        members = _labelled(memberships.withColumn("host", F.lit(True)), known)
+        return self._within_blocks(members, memberships.count(), known, self.patience)
+
+    def _within_blocks(
+        self, members: DataFrame, count: int, known: DataFrame | None, patience: float
+    ) -> tuple[DataFrame, DataFrame]:
+        """The classes after one pass, and the members of the groups that it may not have settled."""
+        loaded = self.payloads.join(broadcast_if_few(members, count), "id")
+        weighed = store(loaded.withColumn("weight", self.weight.cast("long")))
+        tested = self._link(_blocks(weighed, self.block_weight, patience), patience)
+        links = tested.select("id", "label")
+        reported = tested.where("reported").select("group", "id", "host", "weight")
+        return connected_components(links if known is None else links.union(known)), reported
+
+    def _across_blocks(self, members: DataFrame) -> DataFrame:
+        tiles = store(_remaining_tiles(members, self.block_weight))
+        loaded = self.payloads.join(broadcast_if_few(tiles, tiles.count()), "id")
+        return self._link(loaded, math.inf).select("id", "label")
+
+    def _link(self, tiles: DataFrame, patience: float) -> DataFrame:
+        """The rows whose `label` changes, or that ask to be `reported`, with their new label."""
+        returned = tiles.select("group", "id", "host", "weight", "reported", "label").schema
+        test, weight = self.test, BLOCKS_AT_ONCE * self.block_weight
+
+        def link(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for table in _whole_tiles(batches, weight):
+                tile, known, host = (table[name].to_numpy() for name in ("tile", "label", "host"))
+                labels = merge_labels(tile, known, test(table), host, patience)
+                result = table.select(returned.names[:-1]).append_column("label", pa.array(labels))
+                wanted = (labels != known) | table["reported"].to_numpy()
+                yield from result.filter(wanted).to_batches()
+
+        ordered = spread(tiles, "tile").sortWithinPartitions("tile", F.desc("host"), "turn", "id")
+        return store(ordered.mapInArrow(link, returned))

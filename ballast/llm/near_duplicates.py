@@ -4,12 +4,13 @@ Equal sets of shingles are collapsed first. The others become candidates by shar
 MinHash samples. Each document's samples are also folded into a parity bitmap, its odd sketch
 (Mitzenmacher, Pagh and Pham, 2014): shared samples cancel in the XOR of two sketches, so its
 population count estimates high similarities well from 128 bytes. Candidates that the sketches
-support form neighbourhoods, and only their texts are fetched and compared exactly.
+support form neighbourhoods, and only their texts are fetched and compared exactly. A crowd whose
+members are nearly, but not quite, similar enough is split by its rarest shingles first.
 """
 
 import math
 from dataclasses import dataclass
-from functools import cache
+from functools import cache, partial
 
 import numpy as np
 import pyarrow as pa
@@ -17,9 +18,18 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ballast.llm.batches import as_lists, by_piece, pack_rows, run_starts, unpack_rows
-from ballast.llm.linking import PairTest, linked_classes
-from ballast.llm.tables import broadcast_if_few, row_key, spare_name, store, whole_text
+from ballast.llm.batches import as_lists, by_piece, offsets_of, pack_rows, run_starts, unpack_rows
+from ballast.llm.collisions import shared_keys
+from ballast.llm.linking import Linker, PairTest
+from ballast.llm.prefixes import prefix_buckets
+from ballast.llm.tables import (
+    broadcast_if_few,
+    row_key,
+    spare_name,
+    store,
+    stores_result,
+    whole_text,
+)
 from ballast.llm.words import NOT_SPACE, Words, scramble, seeds, sequence_hashes
 from ballast.operators.skew import lookup
 
@@ -28,6 +38,9 @@ SKETCH_BITS = 1024
 # A pair at the threshold fails the sketch test only this many standard deviations from its mean.
 SKETCH_MARGIN = 5.0
 
+# Sketch tests cost so little that all pairs are tested in bands of up to so many documents.
+SKETCH_PATIENCE = 128
+
 # Shingles that are permuted at once, and documents whose samples are held at once.
 STRIDE = 256
 
@@ -54,8 +67,8 @@ class MinHash:
     samples: int = 512
     bands: int = 48
     band_samples: int = 5
-    block_sketches: int = 4096
-    block_bytes: int = 2_000_000
+    block_sketches: int = 512
+    block_bytes: int = 500_000
 
     def __post_init__(self):
         if self.bands * self.band_samples > self.samples or not 0 < self.percent <= 100:
@@ -103,6 +116,10 @@ class MinHash:
                 sets.append(ordered[run_starts(ordered)])
         return sets
 
+    def shingle_lists(self, texts: pa.Array) -> pa.Array:
+        sets = self._hashed_sets(texts)
+        return as_lists(offsets_of([*map(len, sets)]), np.concatenate(sets).view(np.int64))
+
     def sketch_limit(self) -> float:
         """The population count up to which the XOR of two sketches can mean a similar pair.
 
@@ -144,6 +161,17 @@ class MinHash:
         return linked
 
 
+def _by_rare_shingles(method: MinHash, texts: DataFrame, crowds: DataFrame) -> DataFrame:
+    """Split `crowds`: sets of sizes n and m are similar if they share p (n + m) / (100 + p)."""
+    tokens = by_piece(F.col("text"), lambda: method.shingle_lists, pa.list_(pa.int64()))
+    return prefix_buckets(
+        crowds.join(texts, "id").select("group", "id", tokens.alias("tokens")),
+        method.percent,
+        lambda size, shared: F.floor((100 + method.percent) * shared / method.percent) - size,
+    )
+
+
+@stores_result
 def _keepers(docs: DataFrame, method: MinHash) -> DataFrame:
     """For each row of `docs` its `row` key, its `n_shingles` and the first row of its class."""
     keyed = docs.select(row_key().alias("row"), whole_text("text").alias("text"))
@@ -157,27 +185,28 @@ def _keepers(docs: DataFrame, method: MinHash) -> DataFrame:
         )
         .withColumn("id", F.monotonically_increasing_id())
     )
-    neighbourhoods = linked_classes(
-        sets.select("id", F.explode("bands").alias("group")),
+    buckets = shared_keys(sets, "bands", lambda bands: bands, method.bands * sets.count())
+    neighbourhoods = Linker(
         sets.select("id", "sketch"),
         method.sketch_test,
         F.lit(1),
         method.block_sketches,
-    )
+        SKETCH_PATIENCE,
+    ).neighbourhoods(buckets)
     wanted = store(sets.select("id", "row", "digest", "sketch").join(neighbourhoods, "id"))
     fetched = store(
-        keyed.join(broadcast_if_few(wanted.select("row", "id", "component"), wanted.count()), "row")
-        .select("id", F.col("component").alias("group"), "text")
+        keyed.join(broadcast_if_few(wanted.select("row", "id"), wanted.count()), "row")
+        .select("id", "text")
         .dropDuplicates(["id"])
+        .join(wanted.select("id", "sketch"), "id")
         .withColumn("bytes", F.octet_length("text"))
     )
-    classes = linked_classes(
-        fetched.select("group", "id", "bytes"),
-        fetched.select("id", "text").join(wanted.select("id", "sketch"), "id"),
-        method.exact_test,
-        F.col("bytes") + method.block_bytes // method.block_sketches,
-        method.block_bytes,
-    ).join(wanted.select("id", "row", "digest"), "id")
+    weight = F.col("bytes") + method.block_bytes // method.block_sketches
+    classes = (
+        Linker(fetched, method.exact_test, weight, method.block_bytes)
+        .classes(neighbourhoods.toDF("id", "group"), partial(_by_rare_shingles, method, fetched))
+        .join(wanted.select("id", "row", "digest"), "id")
+    )
     firsts = classes.groupBy("component").agg(F.min("row").alias("of_class"))
     of_class = lookup(classes, firsts, ["component"]).select("digest", "of_class")
     by_set = sets.select("digest", F.col("row").alias("of_set")).join(of_class, "digest", "left")
@@ -195,7 +224,7 @@ def near_duplicate_classes(docs: DataFrame, method: MinHash = MinHash()) -> Data
 
     A text that is null or has no words is linked with nothing. Repeated rows get equal results,
     and different texts under one id are different documents. A null id names a component only if
-    that has no other. No column but `doc_id` and `text` is read.
+    that has no other. An empty table gives no rows. No column but `doc_id` and `text` is read.
     """
     own, first = F.col("row.doc_id"), F.col("keeper.doc_id")
     return _keepers(docs, method).select(

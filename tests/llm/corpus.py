@@ -83,3 +83,22 @@ def as_table(rows: DataFrame, folder: Path, name: str = "documents") -> str:
     """Write `rows` as an input table, and return the folder to run queries on."""
     rows.write.parquet(f"{folder}/{name}.parquet")
     return str(folder)
+
+
+def counting(spark: SparkSession, method: type, *pair_tests: str):
+    """An instance of `method`, and an accumulator of the pairs that its `pair_tests` are given."""
+    tested = spark.sparkContext.accumulator(0)
+
+    def counted(name: str):
+        def build(self, rows):
+            test = getattr(method, name)(self, rows)
+
+            def linked(left, right):
+                tested.add(len(left))
+                return test(left, right)
+
+            return linked
+
+        return build
+
+    return type("Counting", (method,), {name: counted(name) for name in pair_tests})(), tested

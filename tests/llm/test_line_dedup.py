@@ -1,6 +1,7 @@
 """Fuzzy line deduplication: its parts against plain versions, and the whole on planted lines."""
 
 import random
+import re
 from itertools import combinations, product
 
 import numpy as np
@@ -9,13 +10,24 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from ballast.llm.edit_distance import edit_distance
-from ballast.llm.line_dedup import FuzzyLines, dedup_lines, word_commonness
+from ballast.llm import queries, simhash
+from ballast.llm.batches import offsets_of, pack
+from ballast.llm.edit_distance import edit_distance, edits_with_one_gap, within_edits
+from ballast.llm.line_dedup import (
+    FuzzyLines,
+    dedup_lines,
+    normalised_words,
+    simhash_keys,
+    word_commonness,
+)
 from ballast.llm.tables import MAX_BROADCAST_ROWS
+from ballast.llm.words import GOLDEN
 from tests import support
 from tests.llm.corpus import (
     ODD_ROWS,
+    as_table,
     assert_clashes_survive,
+    counting,
     documents,
     edited,
     sentence,
@@ -42,10 +54,37 @@ def similar_pairs(lines: list[str], percent: int) -> list[tuple[int, int]]:
     return [(a, b) for a, b in pairs if similar(lines[a].split(), lines[b].split())]
 
 
+def packed(lines: list[str]) -> pa.Array:
+    words = normalised_words(pa.array(lines))
+    return pack(words.offsets, words.hashes().astype(np.uint32))
+
+
 def keys_of(lines: list[str], percent: int = 80) -> list[set[int]]:
-    commonness = word_commonness(pa.array(lines[::3]))
-    signatures = FuzzyLines(percent).signatures(commonness, pa.array(lines))
-    return [set(keys) for keys in signatures.flatten().field("keys").to_pylist()]
+    keys = FuzzyLines(percent).shingle_keys(word_commonness(packed(lines[::3])), packed(lines))
+    return list(map(set, keys.to_pylist()))
+
+
+def texts_by_hand(texts: dict[int, str]) -> list[tuple[int, str]]:
+    """What is left of each text if every distinct line is compared with every other."""
+
+    def words(line: str) -> tuple[str, ...]:
+        return tuple(re.findall(r"[^\W_]+", line.lower()))
+
+    def similar(one: tuple, other: tuple) -> bool:
+        allowed = len(other) // 5
+        return len(other) - len(one) <= allowed and edit_distance(one, other) <= allowed
+
+    lines = {words(line) for text in texts.values() for line in text.split("\n")} - {()}
+    roots = smallest_reachable(p for p in combinations(sorted(lines, key=len), 2) if similar(*p))
+    seen, left = set(), []
+    for doc_id, text in sorted(texts.items()):
+        staying = []
+        for line in text.split("\n"):
+            if not (root := roots.get(words(line), words(line))) or root not in seen:
+                staying.append(line)
+            seen.add(root)
+        left.append((doc_id, "\n".join(staying)))
+    return left
 
 
 def reworded(line: str, changes: int, seed: int) -> str:
@@ -63,6 +102,22 @@ def test_edit_distance_is_levenshteins(one, other, strip):
     assert edit_distance(one, other, strip) == levenshtein(one, other)
 
 
+@settings(max_examples=200, deadline=None, derandomize=True)
+@given(st.text("abc", min_size=1, max_size=12), st.text("abc", min_size=1, max_size=12))
+def test_one_gap_bounds_the_edit_distance_from_above(one, other):
+    items = np.frombuffer((one + other).encode(), np.uint8)
+    offsets = offsets_of([len(one), len(other)])
+    there, back, same = edits_with_one_gap(items, offsets, np.array([0, 1, 1]), np.array([1, 0, 1]))
+    assert levenshtein(one, other) <= there == back <= max(len(one), len(other)) and same == 0
+
+
+def test_anchors_do_not_change_the_verdict_on_long_sequences():
+    one = sentence(1, 3000).split()
+    for other in (reworded(" ".join(one), 400, 0).split(), one[500:] + one[:500]):
+        distance = edit_distance(one, other)
+        assert within_edits(one, other, distance) and not within_edits(one, other, distance - 1)
+
+
 def share_found(lines: list[str], changes: int) -> float:
     keys = keys_of(lines + [edited(line, changes, n) for n, line in enumerate(lines)])
     return np.mean([bool(one & other) for one, other in zip(keys, keys[len(lines) :])])
@@ -87,7 +142,74 @@ def test_no_filter_loses_a_pair_among_all_short_lines_of_two_words(percent):
     lines = [" ".join(line) for length in range(1, 8) for line in product("ab", repeat=length)]
     pairs, keys = similar_pairs(lines, percent), keys_of(lines, percent)
     assert all(keys[a] & keys[b] for a, b in pairs)
-    assert FuzzyLines(percent).edit_test(pa.table({"text": lines}))(*np.array(pairs).T).all()
+    everything = np.array(list(combinations(range(len(lines)), 2)))
+    linked = FuzzyLines(percent).edit_test(pa.table({"words": packed(lines)}))(*everything.T)
+    assert list(map(tuple, everything[linked])) == pairs
+
+
+def test_each_bit_of_a_simhash_block_is_the_majority_of_its_voters():
+    lengths, blocks_voted_in = [0, 5, 20, 700], [4, 4, 2, 1]
+    features = np.random.default_rng(0).integers(2**64, size=sum(lengths), dtype=np.uint64)
+    offsets = offsets_of(lengths)
+    for line, blocks in enumerate(simhash.fingerprints(features, offsets)[0].tolist()):
+        own = features[offsets[line] : offsets[line + 1]].tolist()
+        homes = {feature: feature * int(GOLDEN) % 2**64 >> 61 for feature in own}
+        for number, block in enumerate(blocks):
+            voters = [f for f in own if (number - homes[f]) % 8 < blocks_voted_in[line]]
+            ones = (sum(voter >> bit & 1 for voter in voters) for bit in range(64))
+            assert block == sum((2 * count > len(voters)) << bit for bit, count in enumerate(ones))
+
+
+@pytest.mark.parametrize(
+    "length, changes, recall",
+    [(10, 1, 0.7), (20, 2, 0.85), (50, 3, 0.99), (50, 5, 0.9), (100, 3, 1.0), (50, 10, 0.3)],
+)
+def test_simhash_blocks_find_most_similar_lines_and_no_unrelated_ones(length, changes, recall):
+    lines = [sentence(n, length) for n in range(300)]
+    copies = [edited(line, changes, n) for n, line in enumerate(lines)]
+    own, other = (list(map(set, simhash_keys(packed(x)).to_pylist())) for x in (lines, copies))
+    assert np.mean([bool(a & b) for a, b in zip(own, other)]) >= recall
+    assert not any(a & b for a, b in zip(own, own[1:]))
+
+
+def test_the_query_matches_brute_force_and_simhash_alone_makes_most_links(
+    spark, sample_docs, tmp_path
+):
+    texts = sample_docs.text[sample_docs.n_chars < 2500][:25].to_dict()
+    for copy, (doc_id, text) in product((1, 2), list(texts.items())):
+        lines = enumerate(text.split("\n"), doc_id)
+        changed = (reworded(line, len(line.split()) * copy // 11, n) for n, line in lines)
+        texts[(-1) ** copy * 1000 + doc_id] = "\n".join(changed)
+    docs = documents(spark, list(texts.items()))
+    result = queries.texts_without_repeated_lines(spark, as_table(docs, tmp_path))
+    assert rows_of(result, "doc_id", "text") == texts_by_hand(texts)
+
+    def removed(shortened) -> int:
+        return sum(n for (n,) in rows_of(shortened, "n_removed"))
+
+    by_simhash = removed(dedup_lines(docs, FuzzyLines(complete=False)))
+    assert 0.6 * removed(result) < by_simhash < removed(result)
+
+
+def test_doubling_a_crowd_of_templated_lines_doubles_the_pair_tests(spark):
+    def pair_tests(crowd: int) -> int:
+        lines = [f"this entry was posted in the forum by a{n} b{n} c{n}" for n in range(crowd)]
+        planted = [f"this entry was posted in the forum by x{n} b{n} y{n}" for n in range(0, 900, 9)]
+        method, tested = counting(spark, FuzzyLines, "sketch_test", "edit_test")
+        result = dedup_lines(documents(spark, list(enumerate(lines + planted))), method)
+        removed = rows_of(result.where("n_removed > 0"), "doc_id")
+        assert removed == [(crowd + n,) for n in range(100)]
+        return tested.value
+
+    assert pair_tests(20_000) < 2.3 * pair_tests(10_000)
+
+
+def test_very_long_lines_are_linked_exactly_at_the_threshold(spark):
+    line = sentence(3, 60_000).lower()[:-1]
+    rows = [(1, line), (2, reworded(line, 6000, 0)), (3, edited(line, 12_001, 1))]
+    assert rows_of(dedup_lines(documents(spark, rows)), "doc_id", "n_removed") == [
+        (1, 0), (2, 1), (3, 0)
+    ]
 
 
 @pytest.mark.parametrize("percent", [80, 90, 95])

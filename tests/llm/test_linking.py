@@ -1,15 +1,19 @@
 """Connected components, and linking within groups, against union-find over all pairs."""
 
 import random
+from collections import defaultdict
 from itertools import combinations
 
 import numpy as np
+import pytest
 from pyspark.sql import functions as F
 
+from ballast.llm import collisions, components, linking
 from ballast.llm.components import connected_components
-from ballast.llm.linking import linked_classes, merge_labels
+from ballast.llm.linking import Linker, merge_labels
+from ballast.llm.prefixes import prefix_buckets
 from tests.llm.corpus import smallest_reachable
-from tests.support import frame
+from tests.support import frame, rows_of, settings
 
 
 def within_two(rows):
@@ -17,14 +21,19 @@ def within_two(rows):
     return lambda left, right: np.abs(values[left] - values[right]) <= 2
 
 
-def test_chains_stars_and_repeats_end_at_their_smallest_id(spark):
+@pytest.mark.parametrize("task_edges", [1, 1000])
+def test_chains_stars_and_repeats_end_at_their_smallest_id(spark, monkeypatch, task_edges):
+    monkeypatch.setattr(components, "TASK_EDGES", task_edges)
     chain = random.Random(0).sample(range(100, 200), 30)
     links = [*zip(chain, chain[1:]), *((999, n) for n in range(300, 900)), (1, 1), (2, 3), (3, 2)]
+    random.Random(0).shuffle(links)
     expected = {node: root for node, root in smallest_reachable(links).items() if node != root}
     assert dict(connected_components(frame(spark, "a long, b long", links)).collect()) == expected
 
 
-def test_groups_cut_into_blocks_lose_no_link(spark):
+@pytest.mark.parametrize("crowd", [4, 1000])
+def test_groups_cut_into_blocks_lose_no_link(spark, monkeypatch, crowd):
+    monkeypatch.setattr(linking, "CROWD", crowd)
     draw = random.Random(1)
     values = [draw.choice([50, draw.randrange(500)]) for _ in range(300)]
     groups = {0: range(240), 1: range(230, 260), 2: range(260, 263), 3: [299]}
@@ -36,10 +45,54 @@ def test_groups_cut_into_blocks_lose_no_link(spark):
     ]
     memberships = frame(spark, "group long, id long", [(g, n) for g in groups for n in groups[g]])
     payloads = frame(spark, "id long, value long", enumerate(values))
-    classes = linked_classes(memberships, payloads, within_two, F.lit(1), 25)
+    one_end_of_each_link = F.col("id").isin([*{b for _, b in links}])
+    classes = Linker(payloads, within_two, F.lit(1), 25, patience=4).classes(
+        memberships, lambda crowds: crowds.withColumn("host", one_end_of_each_link)
+    )
     assert dict(classes.collect()) == smallest_reachable(links)
 
 
+def test_shared_keys_are_found_across_batches_and_beside_a_hot_one(spark, monkeypatch):
+    for name, value in {"SENT_BYTES": 1, "RECEIVED_BYTES": 1, "HOT": 3}.items():
+        monkeypatch.setattr(collisions, name, value)
+    draw = random.Random(2)
+    ids = [draw.getrandbits(64) - 2**63 for _ in range(500)]
+    rows = [
+        (draw.choice(ids), draw.sample(range(-4000, 0), n % 7) + [7] * (n % 3 == 0))
+        for n in range(900)
+    ]
+
+    def meetings(memberships) -> set[tuple]:
+        groups = defaultdict(set)
+        for group, member in memberships:
+            groups[group].add(member)
+        return {pair for members in groups.values() for pair in combinations(sorted(members), 2)}
+
+    with settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "8"}):
+        table = frame(spark, "id long, keys array<long>", rows).coalesce(3)
+        found = collisions.shared_keys(table, "keys", lambda keys: keys, 3000)
+    assert meetings(rows_of(found)) == meetings((key, n) for n, keys in rows for key in keys)
+
+
+def test_prefix_buckets_keep_every_similar_pair_with_a_host(spark):
+    draw = random.Random(3)
+    sets = [set(draw.sample(range(14), draw.randint(1, 12))) for _ in range(300)]
+    rows = [(0, n, list(tokens)) for n, tokens in enumerate(sets)]
+    buckets = prefix_buckets(
+        frame(spark, "group long, id long, tokens array<long>", rows),
+        75,
+        lambda size, shared: F.floor(175 * shared / 75) - size,
+    )
+    member, host = ([set() for _ in sets] for _ in range(2))
+    for group, n, is_host in buckets.collect():
+        member[n].add(group)
+        host[n] |= {group} if is_host else set()
+    pairs = combinations(range(300), 2)
+    similar = [(a, b) for a, b in pairs if 4 * len(sets[a] & sets[b]) >= 3 * len(sets[a] | sets[b])]
+    assert len(similar) > 500
+    assert all(host[a] & member[b] or host[b] & member[a] for a, b in similar)
+
+
 def test_a_crowd_is_connected_with_one_test_per_member():
     tested = []
 

@@ -19,6 +19,7 @@ from tests.llm.corpus import (
     LONG_TEXT,
     ODD_ROWS,
     assert_clashes_survive,
+    counting,
     documents,
     edited,
     prose,
@@ -68,6 +69,23 @@ def test_a_crowd_that_fills_many_blocks_and_links_at_the_threshold(spark):
     ]
 
 
+@pytest.mark.parametrize("own_words", [20, 32], ids=["similarity 0.67", "similarity 0.52"])
+def test_doubling_a_crowd_just_under_the_threshold_doubles_the_pair_tests(spark, own_words):
+    def pair_tests(crowd: int) -> int:
+        template = numbered(0, 104 - own_words)
+        texts = [f"{template} {numbered(200 * n, 200 * n + own_words)}" for n in range(1, crowd + 1)]
+        planted = [text.rsplit(" ", 10)[0] for text in texts[:300:10]]
+        method, tested = counting(spark, MinHash, "sketch_test", "exact_test")
+        classes = near_duplicate_classes(documents(spark, [*enumerate(texts + planted)]), method)
+        dropped = rows_of(classes.where("NOT kept"), "doc_id", "component_id")
+        involved = dict(enumerate(texts[:300])) | dict(enumerate(planted, crowd))
+        assert dropped == [(n, root) for n, _, root, kept in classes_by_hand(involved) if not kept]
+        assert len(dropped) >= 30
+        return tested.value
+
+    assert pair_tests(6000) < 2.3 * pair_tests(3000)
+
+
 @pytest.mark.parametrize("similarity", [0.75, 0.9, 0.97])
 def test_odd_sketches_estimate_high_similarities(similarity):
     method, starts = MinHash(), range(0, 200_000, 1000)
@@ -97,3 +115,4 @@ def test_odd_rows_are_each_their_own_class(odd_docs):
 
 def test_no_rows_give_no_rows(no_docs):
     assert drop_near_duplicates(no_docs).collect() == []
+    assert near_duplicate_classes(no_docs).collect() == []

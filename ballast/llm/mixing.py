@@ -144,12 +144,14 @@ def mix_sources(
     The mix has `share` times the words of the corpus, and no document more than `max_copies`
     times. The chance of one copy beyond the certain ones is in proportion to `preference`, a
     function of the document's size that may use other columns too; the default mildly favours
-    documents over stubs. A source misses its target by at most half of one document.
+    documents over stubs. A source misses its target by at most half of one document, where rows
+    that repeat both id and text count as one document of their total size.
 
     Adds `size`, `source_size`, `target`, `copies` and `taken` (words), replacing columns of those
     names. Null is a source of its own. A document without words gets no copy, and one whose
     preference is null, NaN or not positive only the certain ones. The draw depends on `seed`, id
-    and text alone, so reruns agree, and rows that repeat both are taken or left together.
+    and text alone, so reruns agree, and rows that repeat both are taken or left together. An empty
+    table gives no rows.
     """
     size, item, plan = spare_name(), spare_name(), spare_name()
     liking = F.nanvl(preference(F.col(size)).cast("double"), F.lit(0.0))
@@ -181,7 +183,10 @@ def mix_sources(
 
 
 def repeat_copies(mixed: DataFrame) -> DataFrame:
-    """The mix itself: each row as often as its `copies` say, numbered from 0 in `copy`."""
+    """The mix itself: each row as often as its `copies` say, numbered from 0 in `copy`.
+
+    That replaces a column of the same name.
+    """
     number, filler = spare_name(), spare_name()
     repeats = F.posexplode(F.array_repeat(F.lit(0), "copies")).alias(number, filler)
     return mixed.select("*", repeats).withColumn("copy", F.col(number)).drop(number, filler)

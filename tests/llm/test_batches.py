@@ -50,9 +50,10 @@ def test_a_step_deletes_its_own_tables_and_keeps_its_input_and_result(spark):
     def step(rows, depth):
         halfway = step(rows, depth - 1) if depth else store(rows)
         passing.append(folder_of(halfway))
-        return halfway
+        return halfway.select("id")
 
     given = store(spark.range(5))
     result = step(given, 2)
     assert len(passing) == 3 and not any(folder.exists() for folder in passing)
     assert rows_of(result) == rows_of(given) == [(n,) for n in range(5)]
+    assert rows_of(stores_result(store)(given)) == rows_of(given)

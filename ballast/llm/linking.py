@@ -36,6 +36,9 @@ BLOCKS_AT_ONCE = 8
 # Takes two arrays of row numbers and tells which of those pairs are linked.
 PairTest = Callable[[np.ndarray, np.ndarray], np.ndarray]
 
+# Takes rows that are sorted by `tile` and tells which of them may have a link within it.
+Screen = Callable[[pa.Table], np.ndarray]
+
 
 def merge_labels(
     tiles: np.ndarray,
@@ -207,7 +210,7 @@ class Linker:
         return _with_roots(self._first_pass(memberships, None)[0])
 
     @stores_result
-    def neighbourhoods(self, memberships: DataFrame) -> DataFrame:
+    def neighbourhoods(self, memberships: DataFrame, screen: Screen | None = None) -> DataFrame:
         """Unions of whole classes, found in linear time among members of little weight.
 
         A group of more than `patience` members is not tested, but taken for connected.
@@ -220,7 +223,7 @@ class Linker:
             {"tile": F.col("group"), "label": F.col("id"), "weight": self.weight.cast("long")}
             | {"host": F.lit(True), "turn": F.lit(0), "reported": F.lit(False)}
         )
-        links = self._link(tiles.drop("hub"), math.inf).select("id", "label")
+        links = self._link(tiles.drop("hub"), math.inf, screen).select("id", "label")
         stars = store(members.select("id", "hub").dropna().distinct())
         return _with_roots(connected_components(links.union(stars)))
 
@@ -272,13 +275,15 @@ class Linker:
         loaded = self.payloads.join(broadcast_if_few(tiles, tiles.count()), "id")
         return self._link(loaded, math.inf).select("id", "label")
 
-    def _link(self, tiles: DataFrame, patience: float) -> DataFrame:
+    def _link(self, tiles: DataFrame, patience: float, screen: Screen | None = None) -> DataFrame:
         """The rows whose `label` changes, or that ask to be `reported`, with their new label."""
         returned = tiles.select("group", "id", "host", "weight", "reported", "label").schema
         test, weight = self.test, BLOCKS_AT_ONCE * self.block_weight
 
         def link(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for table in _whole_tiles(batches, weight):
+                if screen and not len(table := table.filter(screen(table))):
+                    continue
                 tile, known, host = (table[name].to_numpy() for name in ("tile", "label", "host"))
                 labels = merge_labels(tile, known, test(table), host, patience)
                 result = table.select(returned.names[:-1]).append_column("label", pa.array(labels))

@@ -10,7 +10,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from ballast.llm import queries, simhash
+from ballast.llm import line_dedup, queries, simhash
 from ballast.llm.batches import offsets_of, pack
 from ballast.llm.edit_distance import edit_distance, edits_with_one_gap, within_edits
 from ballast.llm.line_dedup import (
@@ -147,6 +147,25 @@ def test_no_filter_loses_a_pair_among_all_short_lines_of_two_words(percent):
     assert list(map(tuple, everything[linked])) == pairs
 
 
+def test_the_screen_keeps_exactly_the_rows_with_a_partner_in_their_tile():
+    draw, method = np.random.default_rng(0), FuzzyLines()
+    lines = [reworded(sentence(n % 300, 8 + n % 300), n // 300 * 2, n) for n in range(400)]
+    sizes = np.array([len(line.split()) for line in lines])
+    rows = pa.table(
+        {
+            "tile": np.arange(400) % 2,
+            "sketch": line_dedup._narrow_sketches(packed(lines)),
+            "least": sizes,
+            "most": sizes + draw.integers(0, 3, 400),
+            "radius": draw.choice([0, 0, 0, 12], 400),
+        }
+    ).sort_by("tile")
+    pairs = np.array([(a, b) for a, b in combinations(range(400), 2) if a // 200 == b // 200])
+    with_partner = np.unique(pairs[method.sketch_test(rows)(*pairs.T)])
+    assert 100 < len(with_partner) < 400
+    assert np.flatnonzero(method.sketch_screen(rows)).tolist() == with_partner.tolist()
+
+
 def test_each_bit_of_a_simhash_block_is_the_majority_of_its_voters():
     lengths, blocks_voted_in = [0, 5, 20, 700], [4, 4, 2, 1]
     features = np.random.default_rng(0).integers(2**64, size=sum(lengths), dtype=np.uint64)

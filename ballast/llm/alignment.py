@@ -37,7 +37,8 @@ TEXT_BYTES = 1 << 20
 IDS = pa.list_(pa.int32())
 LINKS = pa.struct({"a_id": IDS, "b_id": IDS, "count": IDS})
 ALIGNMENT = pa.struct(
-    {"a_ids": IDS, "b_ids": IDS, "a_cuts": IDS, "b_cuts": IDS, "groups": pa.string(), "links": LINKS}
+    {"a_ids": IDS, "b_ids": IDS, "a_cuts": IDS, "b_cuts": IDS}
+    | {"groups": pa.string(), "links": LINKS}
 )
 SUPPORT = pa.struct({"n_links": pa.int64(), "n_best": pa.int64(), "count_sum": pa.int64()})
 

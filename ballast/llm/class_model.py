@@ -86,7 +86,7 @@ def _with_other_words(rows: pa.Array) -> pa.Array:
 
 @stores_result
 def tag(docs: DataFrame, vocabulary: DataFrame, common_words: int = COMMON_WORDS) -> DataFrame:
-    """For each of `docs` the `EVIDENCE` of its `text`, and its other columns in the struct `doc`."""
+    """For each of `docs` the `EVIDENCE` of its `text`, and its other columns in `doc`."""
     common = most_frequent(vocabulary, common_words)
     partly = by_piece(
         whole_text("text"),
@@ -136,7 +136,7 @@ def _ngram_counts(tagged: DataFrame, size: int, order: int) -> np.ndarray:
 
 
 def interpolated(counts: np.ndarray) -> np.ndarray:
-    """The probability of the last index given the others, backing off by the variety of contexts."""
+    """The probability of the last index given the others, backing off to shorter contexts."""
     shorter = interpolated(counts.sum(axis=0)) if counts.ndim > 1 else 1 / len(counts)
     variety = np.maximum((counts > 0).sum(axis=-1, keepdims=True), 1)
     return (counts + variety * shorter) / (counts.sum(axis=-1, keepdims=True) + variety)

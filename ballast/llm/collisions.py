@@ -28,7 +28,7 @@ PIECE_SIZE, SENT_BYTES, RECEIVED_BYTES = 1 << 17, 1 << 20, 16 << 20
 
 
 def _frequent(keys: np.ndarray, ids: np.ndarray, least: int) -> tuple[np.ndarray, ...]:
-    """Which keys occur `least` times; their distinct pairs in order, and the offsets of the keys."""
+    """Which keys occur `least` times; their distinct pairs in order, with offsets by key."""
     ordered = np.sort(keys)
     later = ordered[least - 1 :]
     frequent = pa.array(later[later == ordered[: len(later)]])
@@ -40,7 +40,7 @@ def _frequent(keys: np.ndarray, ids: np.ndarray, least: int) -> tuple[np.ndarray
 
 
 def _thinned(keys: np.ndarray, ids: np.ndarray) -> tuple[np.ndarray, ...]:
-    """The pairs with no more than `HOT` ids for each key, and all pairs of the keys that reach it."""
+    """The pairs with at most `HOT` ids for each key, and all pairs of the keys that reach it."""
     chosen, its_keys, its_ids, offsets = _frequent(keys, ids, HOT)
     owner = owners_of(offsets)
     held, hot = np.arange(len(owner)) - offsets[owner] < HOT, np.diff(offsets)[owner] >= HOT

@@ -100,7 +100,12 @@ class _Site:
         return words
 
     def box(
-        self, inner: str, tag: str = "div", names: str = "", main: bool | None = None, more: str = ""
+        self,
+        inner: str,
+        tag: str = "div",
+        names: str = "",
+        main: bool | None = None,
+        more: str = "",
     ) -> str:
         """An element that has its semantic `tag` and one of its `names` as far as the site does."""
         tag = tag if self.chance(self.semantic) else self.pick("div", "div", "div", "section")
@@ -202,7 +207,8 @@ class _Site:
         """An advert or a control that is an inline element."""
         text, label = self.pick(self.words(1, 15), self.link(8)), f'{LABEL_ATTRIBUTE}="0"'
         if self.chance(0.35):
-            tag, name = self.pick("button", "button", "label"), self.pick("", "btn", self.invented())
+            tag = self.pick("button", "button", "label")
+            name = self.pick("", "btn", self.invented())
             return f'<{tag} class="{name}" {label}>{self.words(1, 4)}</{tag}>'
         tag = self.pick("ins", "span", "span", "a", "small")
         return f'<{tag} class="{self.name(INTRUDERS + " share social")}" {label}>{text}</{tag}>'
@@ -306,7 +312,9 @@ class _Site:
         body = before + top + between + middle + after + self.maybe(0.85, self.footer) + last
         if self.chance(0.15):
             part = self.pick(*TOPICS)
-            state = self.pick(f"{self.pick(*STATES)}-{part}", f"{part}-{self.pick('open', 'right')}")
+            state = self.pick(
+                f"{self.pick(*STATES)}-{part}", f"{part}-{self.pick('open', 'right')}"
+            )
             body = self.pick(*[f'<div class="{state}">{body}</div>'] * 3, f"<form>{body}</form>")
         for _ in range(self.pick(0, 0, 0, 1, 2, 5)):
             body = self.box(body)

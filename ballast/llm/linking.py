@@ -7,8 +7,8 @@ items in linear time. If many members stay outside the group's main class, the c
 after all, and is split by a second key. Whatever is still outside then meets all of its group, tile
 by tile, so no link is lost.
 
-Memberships have the columns `group` and `id`. Classes have an `id` and the smallest id linked to it,
-its `component`.
+Memberships have the columns `group` and `id`. Classes have an `id` and the smallest id linked to
+it, its `component`.
 """
 
 import math
@@ -262,7 +262,7 @@ class Linker:
     def _within_blocks(
         self, members: DataFrame, count: int, known: DataFrame | None, patience: float
     ) -> tuple[DataFrame, DataFrame]:
-        """The classes after one pass, and the members of the groups that it may not have settled."""
+        """The classes after one pass, and the members of groups that it may not have settled."""
         loaded = self.payloads.join(broadcast_if_few(members, count), "id")
         weighed = store(loaded.withColumn("weight", self.weight.cast("long")))
         tested = self._link(_blocks(weighed, self.block_weight, patience), patience)

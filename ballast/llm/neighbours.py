@@ -224,9 +224,9 @@ class Index:
     balls: dict[int, Balls]
 
     def visits(self, queries: DataFrame, factor: float | None) -> DataFrame:
-        """`queries` once for each `cell` that they have to visit, with the number of its `parts`."""
-        route = partial(_visits, self.balls, factor)
-        cells = by_piece(F.struct("embedding", "radius"), lambda: route, pa.list_(pa.int32()), 1 << 14)
+        """`queries` once for each `cell` that they must visit, with the number of its `parts`."""
+        route, asking = partial(_visits, self.balls, factor), F.struct("embedding", "radius")
+        cells = by_piece(asking, lambda: route, pa.list_(pa.int32()), 1 << 14)
         visits = queries.withColumn("cell", cells).withColumn("cell", F.explode("cell"))
         return visits.join(F.broadcast(self.parts), ["dimension", "cell"])
 

@@ -22,7 +22,7 @@ def prefix_buckets(
 
     `members` has a `group`, an `id` and distinct 64-bit `tokens`. Similar sets share at least
     `percent` of the tokens of each, and `reach(size, shared)` is the largest partner for which a
-    set gets by with so many shared ones. Of two similar sets, the smaller is a host where they meet.
+    set gets by with so many shared ones. Where two similar sets meet, the smaller is a host.
     """
 
     def tokens(sets: DataFrame) -> DataFrame:

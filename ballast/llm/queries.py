@@ -128,13 +128,14 @@ def secret_report(spark: SparkSession, folder: str) -> DataFrame:
 def tokenizer_alignment(spark: SparkSession, folder: str) -> DataFrame:
     """How each document's byte-level and SentencePiece tokens line up, and how usual that is."""
     aligned = alignment.align("text", ByteLevelTokens.load(), PieceTokens.load())
+    digest = F.when(F.size("a_cuts") > 0, F.sha2("groups", 256)).otherwise("")
     summaries = store(
         with_fields(read_table(spark, folder, "documents"), aligned).select(
             "doc_id",
             F.size("a_ids").cast("long").alias("n_a"),
             F.size("b_ids").cast("long").alias("n_b"),
             F.size("a_cuts").cast("long").alias("n_groups"),
-            F.when(F.size("a_cuts") > 0, F.sha2("groups", 256)).otherwise("").alias("groups_sha256"),
+            digest.alias("groups_sha256"),
             "links",
         )
     )
@@ -162,16 +163,17 @@ def whitened_embeddings(spark: SparkSession, folder: str) -> DataFrame:
     `deviation` is null where it does not fit a bigint.
     """
     scaled = F.transform("embedding", lambda entry: GRID_STEPS * entry.cast("double"))
+    whole = F.transform(scaled, lambda entry: F.floor(entry) + GRID_ORIGIN)
     on_grid = (
         read_table(spark, folder, "embeddings")
         .where(F.forall(scaled, lambda entry: F.abs(entry) < 2.0**62))
-        .select("vec_id", F.transform(scaled, lambda e: F.floor(e) + GRID_ORIGIN).alias("embedding"))
+        .select("vec_id", whole.alias("embedding"))
     )
     fit_list = store(on_grid.select("embedding").distinct())
     model = whitening.fit_whitening(fit_list, components=16)
-    deviation = whitening.exact_deviation("embedding", fit_list)
+    deviation = whitening.exact_deviation("embedding", fit_list).alias("deviation")
     return (
-        on_grid.select("vec_id", deviation.alias("deviation"), model.whiten("embedding").alias("of"))
+        on_grid.select("vec_id", deviation, model.whiten("embedding").alias("of"))
         .select("*", F.posexplode("of.whitened").alias("place", "whitened"))
         .select(
             "vec_id",

@@ -138,7 +138,7 @@ class Exchange:
             .groupBy("word")
             .agg(F.collect_list(F.struct("slot", "count")).alias("contexts"))
         )
-        lists = (F.coalesce(f"contexts.{name}", F.array()).alias(name) for name in ("slot", "count"))
+        lists = (F.coalesce(f"contexts.{n}", F.array()).alias(n) for n in ("slot", "count"))
         described = F.struct(*lists, F.col("count").alias("total"), "word")
         choose = self._chooser(anchors, classes, class_bigrams(bigrams, classes, self.classes))
         chosen = by_piece(described, lambda: choose, pa.int32())
@@ -182,7 +182,7 @@ class Exchange:
     def _chooser(
         self, anchors: pa.Array, classes: np.ndarray, pairs: np.ndarray
     ) -> Callable[[pa.Array], pa.Array]:
-        """Picks the class with the greatest gain, which for a light word is linear in its counts."""
+        """Picks the class of greatest gain, which for a light word is linear in its counts."""
         size, min_count, totals = self.classes, self.min_count, pairs.sum(axis=1)
         slopes = np.log(np.hstack([pairs, pairs.T]) + 0.5) - np.log(totals + size / 2)[:, None]
         is_open = (totals > 0) | (np.arange(size) == RARE_CLASS)

@@ -87,7 +87,8 @@ HAND_WRITTEN = {
     "advert as an element of its own": article(f"<ad-slot><p>{OFFER}</p></ad-slot>"),
     "named spans in a sentence": article(
         '<p><span class="dropcap">T</span>he <a class="wikilink" href="/p">pilot</a> '
-        '<em class="foreign">en route</em> <ins>now</ins> calls <code class="hljs">port</code>.</p>',
+        '<em class="foreign">en route</em> <ins>now</ins> calls '
+        '<code class="hljs">port</code>.</p>',
         "The pilot en route now calls port.",
     ),
     "paragraphs wrapped in spans": (

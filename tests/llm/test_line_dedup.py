@@ -212,8 +212,9 @@ def test_the_query_matches_brute_force_and_simhash_alone_makes_most_links(
 
 def test_doubling_a_crowd_of_templated_lines_doubles_the_pair_tests(spark):
     def pair_tests(crowd: int) -> int:
-        lines = [f"this entry was posted in the forum by a{n} b{n} c{n}" for n in range(crowd)]
-        planted = [f"this entry was posted in the forum by x{n} b{n} y{n}" for n in range(0, 900, 9)]
+        template = "this entry was posted in the forum by"
+        lines = [f"{template} a{n} b{n} c{n}" for n in range(crowd)]
+        planted = [f"{template} x{n} b{n} y{n}" for n in range(0, 900, 9)]
         method, tested = counting(spark, FuzzyLines, "sketch_test", "edit_test")
         result = dedup_lines(documents(spark, list(enumerate(lines + planted))), method)
         removed = rows_of(result.where("n_removed > 0"), "doc_id")

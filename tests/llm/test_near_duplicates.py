@@ -73,7 +73,8 @@ def test_a_crowd_that_fills_many_blocks_and_links_at_the_threshold(spark):
 def test_doubling_a_crowd_just_under_the_threshold_doubles_the_pair_tests(spark, own_words):
     def pair_tests(crowd: int) -> int:
         template = numbered(0, 104 - own_words)
-        texts = [f"{template} {numbered(200 * n, 200 * n + own_words)}" for n in range(1, crowd + 1)]
+        starts = range(200, 200 * (crowd + 1), 200)
+        texts = [f"{template} {numbered(start, start + own_words)}" for start in starts]
         planted = [text.rsplit(" ", 10)[0] for text in texts[:300:10]]
         method, tested = counting(spark, MinHash, "sketch_test", "exact_test")
         classes = near_duplicate_classes(documents(spark, [*enumerate(texts + planted)]), method)

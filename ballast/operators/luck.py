@@ -85,7 +85,8 @@ def against_chance(walks: DataFrame, scores: DataFrame, members: DataFrame, size
             F.sum("forward_return").alias("total"),
         )
     )
-    month, keys = Window.partitionBy("universe_id", "month_no"), ["universe_id", "month_no", "block"]
+    month = Window.partitionBy("universe_id", "month_no")
+    keys = ["universe_id", "month_no", "block"]
     places = blocks.select(
         *keys,
         (F.sum("n").over(month.orderBy("block")) - F.col("n")).alias("first"),
@@ -93,9 +94,10 @@ def against_chance(walks: DataFrame, scores: DataFrame, members: DataFrame, size
         (F.sum("total").over(month) / F.sum("n").over(month)).alias("mean"),
     )
     expected = places.where(F.col("first") == 0).groupBy("universe_id")
+    n_months = F.count("*").cast("int").alias("n_months")
     universes = materialise(
         walks.groupBy("universe_id")
-        .agg(F.count("*").cast("int").alias("n_months"), F.max_by("growth", "as_of").alias("growth"))
+        .agg(n_months, F.max_by("growth", "as_of").alias("growth"))
         .join(expected.agg(F.product(1 + F.col("mean")).alias("random_growth")), "universe_id")
     )
     numbered = blocks.join(places, keys).join(universes, "universe_id")

@@ -32,7 +32,7 @@ def _enclosing(time: str, level: int) -> Column:
 
 
 def _ladder(prints: DataFrame, level: int) -> DataFrame:
-    """The `shares` traded at each `price` in each period of a level, which lies `within` another."""
+    """The `shares` traded at each `price` in each period of a level, `within` a longer one."""
     if level == PRINTS:
         ladder = prints.withColumn("start", F.col("ts"))
     else:
@@ -73,7 +73,7 @@ def _with_terms(orders: DataFrame, calendar: DataFrame) -> DataFrame:
     closings = calendar.select(F.col("close_ts").alias("open_ts"))
     closing = with_next_open(orders, closings, "submitted_at").toDF(*orders.columns, "next_close")
     just_before = F.col("submitted_at") - dt.timedelta(microseconds=1)
-    opening = with_next_open(closing.withColumn("just_before", just_before), calendar, "just_before")
+    opening = with_next_open(closing.withColumn("before", just_before), calendar, "before")
     sessions = F.broadcast(calendar.select(F.col("open_ts").alias("next_open"), "close_ts"))
     closes = F.when(lasts == "day", F.col("next_close")).when(lasts == "opg", F.col("close_ts"))
     return opening.join(sessions, "next_open", "left").select(
@@ -130,7 +130,8 @@ def paper_fills(orders: DataFrame, ticks: DataFrame, calendar: DataFrame) -> Dat
         F.sum(F.col("cost") / F.col("shares") * F.col("taken")).alias("cost"),
         F.max("ts").alias("last_fill_at"),
     )
-    status = F.when(F.col("taken") == F.col("qty"), "filled").when(F.col("closes") <= last, "expired")
+    status = F.when(F.col("taken") == F.col("qty"), "filled")
+    status = status.when(F.col("closes") <= last, "expired")
     return live.join(fills, "order_id", "left").select(
         "order_id",
         status.otherwise("open").alias("status"),

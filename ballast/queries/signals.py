@@ -63,7 +63,8 @@ def momentum_luck_test(spark: SparkSession, folder: str) -> DataFrame:
     """For each universe, the chance that picks by lot would have done as well as its top ten."""
     inputs, size = Inputs(spark, folder), DEFAULT.portfolio_size
     scores, members = materialise(_month_end_scores(History.of(inputs))), inputs["universe_members"]
-    return luck.against_chance(evaluation.walk_forward(scores, members, size), scores, members, size)
+    walks = evaluation.walk_forward(scores, members, size)
+    return luck.against_chance(walks, scores, members, size)
 
 
 def momentum_window_sweep(

@@ -12,7 +12,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ballast.llm.tables import broadcast_if_few, spare_name, store, uniform, with_fields
-from ballast.operators.skew import task_count
+from ballast.operators.skew import lookup, task_count
+from ballast.session import materialise
 
 WORD = r"[^\x20\x09-\x0D]+"
 
@@ -79,9 +80,10 @@ def _rank(item: Column, plan: Column) -> Column:
 
 
 def _cuts(ranked: DataFrame) -> DataFrame:
-    """For each source the last rank taken, without sorting any source in one place.
+    """For each source the last rank taken whole, its `cut`, without sorting it in one place.
 
     A histogram of ranks shows the bin in which the remainder runs out; only that bin is sorted.
+    If it runs out among rows of equal rank, that rank is the `tie`, and its `quota` of them go in.
     """
     bins = 64 * task_count(ranked)
     ranked = ranked.withColumn("bin", F.floor(F.col("rank") * bins))
@@ -96,14 +98,32 @@ def _cuts(ranked: DataFrame) -> DataFrame:
         .agg(F.max(F.struct("bin", "before", "top")).alias("last"))
         .select("key", "last.*")
     )
-    halfway = before + F.sum(size).over(by_rank) - size / 2
+    rows, quota, rank = F.col("rows"), F.col("quota"), F.col("rank")
+    lacking = remainder - (before + F.sum(size).over(by_rank) - size)
+    is_split = (quota > 0) & (quota < rows)
     return (
         ranked.join(last_bins, ["key", "bin"])
         .groupBy("key", "remainder", "before", "top", "rank")
-        .agg(F.sum("size").alias("size"))
-        .withColumn("cut", F.when(halfway <= remainder, F.col("rank")).otherwise(F.col("top")))
+        .agg(F.sum("size").alias("size"), F.count("*").alias("rows"))
+        .withColumn("quota", F.floor(lacking / (size / rows) + 0.5))
         .groupBy("key")
-        .agg(F.max("cut").alias("cut"))
+        .agg(
+            F.max(F.when(quota >= rows, rank).otherwise(F.col("top"))).alias("cut"),
+            F.max(F.when(is_split, rank)).alias("tie"),
+            F.max(F.when(is_split, quota)).alias("quota"),
+        )
+    )
+
+
+def _numbered(rows: DataFrame, group: Column, number: str) -> DataFrame:
+    """Number the `rows` of each `group` from 1, in any order, without gathering it in one task."""
+    key, part, before = spare_name(), spare_name(), spare_name()
+    rows = materialise(rows.withColumns({key: group, part: F.spark_partition_id()}))
+    earlier = F.sum("count").over(Window.partitionBy(key).orderBy(part)) - F.col("count")
+    parts = rows.groupBy(key, part).count().select(key, part, earlier.alias(before))
+    within = F.row_number().over(Window.partitionBy(key, part).orderBy(part))
+    return lookup(rows, parts, [key, part]).withColumn(number, F.col(before) + within).drop(
+        key, part, before
     )
 
 
@@ -128,7 +148,7 @@ def _plans(items: DataFrame, weights: Weights, share: float, max_copies: int) ->
         .join(broadcast_if_few(plans, plans.count()), "key")
         .withColumn("rank", _rank(F.struct("draw", "preference"), F.col("plan")))
     )
-    return store(plans.join(_cuts(ranked), "key", "left").select("key", "plan.*", "cut"))
+    return store(plans.select("key", "plan.*").join(_cuts(ranked), "key", "left"))
 
 
 def mix_sources(
@@ -144,16 +164,16 @@ def mix_sources(
     The mix has `share` times the words of the corpus, and no document more than `max_copies`
     times. The chance of one copy beyond the certain ones is in proportion to `preference`, a
     function of the document's size that may use other columns too; the default mildly favours
-    documents over stubs. A source misses its target by at most half of one document, where rows
-    that repeat both id and text count as one document of their total size.
+    documents over stubs. A source misses its target by at most half of one row.
 
     Adds `size`, `source_size`, `target`, `copies` and `taken` (words), replacing columns of those
     names. Null is a source of its own. A document without words gets no copy, and one whose
     preference is null, NaN or not positive only the certain ones. The draw depends on `seed`, id
-    and text alone, so reruns agree, and rows that repeat both are taken or left together. An empty
-    table gives no rows.
+    and text alone, so reruns agree. Rows that repeat both rank side by side; if the target is
+    reached among them, only as many as it needs are taken, no matter which. An empty table gives
+    no rows.
     """
-    size, item, plan = spare_name(), spare_name(), spare_name()
+    size, item, plan, turn = (spare_name() for _ in range(4))
     liking = F.nanvl(preference(F.col(size)).cast("double"), F.lit(0.0))
     measured = docs.withColumn(
         size, F.coalesce(F.regexp_count("text", F.lit(WORD)), F.lit(0)).cast("long")
@@ -167,9 +187,18 @@ def mix_sources(
         ),
     )
     plans = _plans(store(measured.select("source", f"{item}.*")), weights, share, max_copies)
-    plans = broadcast_if_few(plans.select(F.struct("*").alias(plan)), plans.count())
+    sources, ties = plans.agg(F.count("*"), F.count("tie")).first()
+    plans = broadcast_if_few(plans.select(F.struct("*").alias(plan)), sources)
     own, its = F.col(item), F.col(plan)
-    sampled = (_rank(own, its) <= its["cut"]).eqNullSafe(True).cast("int")
+    joined = measured.join(plans, own["key"] == its["key"], "left")
+    joined = joined.withColumn(turn, F.lit(None).cast("long"))
+    if ties:
+        competes = (own["size"] > 0) & (own["preference"] > 0)
+        is_tied = (competes & (_rank(own, its) == its["tie"])).eqNullSafe(True)
+        tied = _numbered(joined.where(is_tied), own["key"], turn)
+        joined = joined.where(~is_tied).union(tied)
+    is_drawn = (_rank(own, its) <= its["cut"]) | (F.col(turn) <= its["quota"])
+    sampled = is_drawn.eqNullSafe(True).cast("int")
     copies = F.when(own["size"] > 0, its["whole"] + sampled).otherwise(0).cast("int")
     decision = F.struct(
         own["size"].alias("size"),
@@ -178,8 +207,7 @@ def mix_sources(
         (copies * own["size"]).alias("taken"),
         copies.alias("copies"),
     )
-    joined = measured.join(plans, own["key"] == its["key"], "left")
-    return with_fields(joined, decision).drop(size, item, plan)
+    return with_fields(joined, decision).drop(size, item, plan, turn)
 
 
 def repeat_copies(mixed: DataFrame) -> DataFrame:

@@ -73,6 +73,14 @@ def test_inclusion_follows_the_preference_and_not_the_partitioning(spark):
     assert shares.mean() == pytest.approx(0.2)
 
 
+def test_a_crowd_of_repeated_rows_is_split_where_the_target_is_reached(spark):
+    rows = [(1, "word", "en", "a"), (2, "two words", "en", "b")] * 1000 + [(3, None, "en", "a")]
+    docs = with_clashes(documents(spark, rows).coalesce(3))
+    mixed = mixing.mix_sources(docs, mixing.named_weights({"a": 2, "b": 7}))
+    totals = mixed.groupBy("source", "count", "`a.b`").agg(F.count("*"), F.sum("taken"))
+    assert rows_of(totals) == [("a", "mine", "mine", 1001, 667), ("b", "mine", "mine", 1000, 2334)]
+
+
 def test_odd_rows_all_get_a_decision(odd_docs):
     mixed = mixing.mix_sources(with_clashes(odd_docs, "size", "copies"), queries.SOURCE_WEIGHTS)
     assert_clashes_survive(mixed)

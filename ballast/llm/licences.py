@@ -89,13 +89,15 @@ class _IndexedTemplate:
         """The positions in a document at which the template begins, and their scores.
 
         A word counts if it stands within `slack` of its place, beside one of its two neighbours.
+        So a posting proposes the starts within `slack` too, after those that it points right at.
         """
         proposals = [
             np.subtract.outer(np.flatnonzero(codes == code), positions).ravel()
             for code, positions in self.postings.items()
         ]
         starts, votes = np.unique(np.concatenate(proposals), return_counts=True)
-        starts = starts[np.argsort(-votes, kind="stable")]
+        nearby = np.setdiff1d(np.add.outer(starts, np.arange(-slack, slack + 1)), starts)
+        starts = np.append(starts[np.argsort(-votes, kind="stable")], nearby)
         length, run = len(self.codes), min(2, len(self.codes))
         scores, follows = np.zeros(len(starts)), False
         for position, weight in enumerate(self.weights):
@@ -130,6 +132,7 @@ def scan_licences(
 
     The new columns replace any of the same names. A null or empty text has no words and no
     findings. Repeated rows get equal results and each count for the IDF; no other column is read.
+    An empty table gives no rows.
     """
     exact = [Template(label, phrase, (phrase,)) for phrase, label in phrases.items()]
     wordings = [set(_words(" ".join([t.text, *t.key_phrases]))) for t in [*exact, *templates]]

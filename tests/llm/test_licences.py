@@ -1,7 +1,11 @@
 """Licence scans against a plain search for phrases, and on reworded notices."""
 
+import math
+import random
 import re
 
+import pytest
+
 from ballast.llm import queries
 from ballast.llm.__main__ import main
 from ballast.llm.licence_templates import NAMING_PHRASES, TEMPLATES
@@ -12,8 +16,35 @@ MIT = TEMPLATES[0].text
 OTHERS = {"gpl-3": "Public License, version 3", "all-rights-reserved": "All rights reserved"}
 
 
+def words_of(text: str | None) -> list[bytes]:
+    return re.findall(rb"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+", (text or "").encode().lower())
+
+
+def sliding_scores(texts: list[str], templates: list, slack: int) -> list[list[tuple]]:
+    """For each text the labels and scores of `templates`, tried at every start without an index."""
+    wordings = [*texts, *NAMING_PHRASES, *(" ".join([t.text, *t.key_phrases]) for t in templates)]
+    holders = [set(words_of(wording)) for wording in wordings]
+
+    def best(words: list[bytes], template) -> float:
+        def stands(run: list[bytes], low: int, high: int) -> bool:
+            return any(words[at : at + len(run)] == run for at in range(max(low, 0), high + 1))
+
+        own, phrases = words_of(template.text), list(map(words_of, template.key_phrases))
+        idf = [math.log1p(len(holders) / sum(word in held for held in holders)) for word in own]
+        scores = [0.0]
+        for start in range(-len(own), len(words)):
+            low, high = start - slack, start + slack
+            if all(stands(phrase, low, high + len(own) - len(phrase)) for phrase in phrases):
+                pairs = [n for n in range(len(own) - 1) if stands(own[n : n + 2], low + n, high + n)]
+                scores.append(sum(idf[n] for n in {*pairs, *(n + 1 for n in pairs)}) / sum(idf))
+        return max(scores)
+
+    scored = ([(t.label, best(words_of(text), t)) for t in templates] for text in texts)
+    return [sorted(found for found in own if found[1] >= 0.7) for own in scored]
+
+
 def mentions_by_hand(text: str | None) -> tuple[int, list[tuple]]:
-    words = re.findall(rb"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+", (text or "").encode().lower())
+    words = words_of(text)
     phrases = [(phrase.encode().split(), label) for phrase, label in NAMING_PHRASES.items()]
     return len(words), [
         (label, start)
@@ -62,6 +93,26 @@ def test_rewording_passes_but_not_without_order_or_key_phrases(spark):
     assert found[0][0].word in (3, 4) and 0.8 < found[0][0].score < 1
 
 
+@pytest.mark.parametrize("slack", [0, 6])
+def test_the_index_scores_as_a_window_that_slides_over_every_start(spark, slack):
+    draw, texts = random.Random(0), []
+    templates = [t for t in TEMPLATES if len(words_of(t.text)) > 1][::4]
+    # Notices with words replaced, dropped and inserted; the damage is made up for the test.
+    for template in templates * 6:
+        parts = template.text.split()
+        for _ in range(draw.randrange(len(parts) // 8 + 2)):
+            at = draw.randrange(len(parts))
+            parts[at : at + draw.randrange(2)] = ["filler"] * draw.choice([0, 1, 1, 5, 9])
+        texts.append(" ".join(["intro"] * draw.randrange(20) + parts))
+    docs = documents(spark, list(enumerate(texts))).coalesce(2)
+    scanned = sorted(scan_licences(docs, templates, slack=slack).collect())
+    expected = sliding_scores(texts, templates, slack)
+    assert 20 < sum(map(bool, expected)) < len(texts)
+    assert [sorted((n.label, n.score) for n in row.notices) for row in scanned] == [
+        [(label, pytest.approx(score)) for label, score in own] for own in expected
+    ]
+
+
 def test_odd_rows_and_phrases_that_span_rows(spark, odd_docs):
     texts = ["cc by", "nc", "CC-BY_NC cc by nc", "under the MİT license", LONG_TEXT + " cc by nc"]
     docs = odd_docs.unionByName(with_clashes(documents(spark, list(enumerate(texts))).coalesce(1)))

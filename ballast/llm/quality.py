@@ -116,7 +116,8 @@ class QualityModel:
 
         Scores are probabilities of good quality, from the whole text. They replace columns of the
         same names. A null text is scored as an empty one and null metadata as a value of its own,
-        but a document that is all white space is never kept. Equal rows get equal scores.
+        but a document that is all white space is never kept. Equal rows get equal scores, and an
+        empty table gives no rows.
         """
         trust = np.array([self.content.skill, self.metadata.skill]) + 1e-9
 

@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from ballast.llm.fingerprints import likeness, locate_edits, merkle_tree
-from tests.llm.corpus import documents, prose
+from tests.llm.corpus import ODD_ROWS, documents, prose
 from tests.support import frame, rows_of
 
 
@@ -26,6 +26,16 @@ def root_by_hand(text: str | None) -> str:
     return digest("root", "".join(digest("section", nodes) for nodes in sections))
 
 
+def likeness_by_hand(one: str | None, other: str | None) -> float:
+    """The length of the sentences in both texts over that of those in either, without digests."""
+    if (one or "") == (other or ""):
+        return 1.0
+    broken = (re.sub("(?<=[。！？])", "\n", text or "") for text in (one, other))
+    a, b = (set(re.split("\n|(?<=[.!?]) ", text)) for text in broken)
+    shared, either = (sum(len(sentence) + 1 for sentence in both) for both in (a & b, a | b))
+    return shared / (either + 1)
+
+
 def trees(spark, rows):
     return documents(spark, rows).withColumn("tree", merkle_tree("text"))
 
@@ -61,6 +71,16 @@ def test_likeness_is_the_share_of_common_sentences(spark):
         assert found == pytest.approx(expected)
 
 
+def test_likeness_of_whole_and_spliced_documents_is_as_by_hand(spark, sample_docs):
+    texts = [*sample_docs.text[:150], *(text or "" for _, text, *_ in ODD_ROWS), "梦。好！\n梦。"]
+    pairs = list(zip(texts, texts[1:] + texts[:1]))
+    # The second half of each text is swapped for another's; the damage is made up for the test.
+    pairs += [(one, one[: len(one) // 2] + other[len(other) // 2 :]) for one, other in pairs]
+    table = frame(spark, "n int, one string, other string", [(n, *p) for n, p in enumerate(pairs)])
+    found = rows_of(table.select("n", likeness(merkle_tree("one"), merkle_tree("other"))))
+    assert [value for _, value in found] == pytest.approx([likeness_by_hand(*p) for p in pairs])
+
+
 def test_differing_branches_lead_to_the_edited_paragraphs(spark):
     old = prose(1, 200).split("\n")
     new = [*old[:20], "inserted", *old[20:90], "rewritten", *old[91:150], *old[151:], old[0]]

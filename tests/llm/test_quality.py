@@ -1,17 +1,77 @@
-"""The co-trained classifier on labels that it has not seen."""
+"""The co-trained classifier on labels that it has not seen, and against a plain co-training."""
 
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark.sql import functions as F
 
-from ballast.llm.quality import co_train
-from ballast.llm.tables import read_table
-from tests.llm.corpus import assert_clashes_survive, documents, prose, with_clashes
+from ballast.llm import queries
+from ballast.llm.quality import FOLDS, VIEWS, co_train
+from ballast.llm.quality_views import packed_views, unpack_views
+from ballast.llm.tables import read_table, uniform
+from tests.llm.corpus import as_table, assert_clashes_survive, documents, prose, with_clashes
 from tests.support import frame, pandas_of
 
 LABELS = "doc_id long, quality int"
 
 
+def chance(log_odds: np.ndarray) -> np.ndarray:
+    return np.exp(-np.logaddexp(0, -log_odds))
+
+
+def log_odds_by_hand(known: np.ndarray, labels: np.ndarray, penalty: float, asked: np.ndarray):
+    """Fit a ridge logistic model to the `known` rows by short Newton steps, and apply it."""
+    design = np.c_[known, np.ones(len(known))]
+    ridge, weights = np.diag([penalty] * known.shape[1] + [1e-3]), np.zeros(design.shape[1])
+    for _ in range(25):
+        fitted = chance(design @ weights)
+        curvature = (design.T * fitted * (1 - fitted)) @ design + ridge
+        weights += 0.7 * np.linalg.solve(curvature, design.T @ (labels - fitted) - ridge @ weights)
+    return asked @ weights[:-1] + weights[-1]
+
+
+def view_by_hand(features, penalty, labels, folds, lessons) -> tuple[np.ndarray, float]:
+    """The calibrated log-odds of all rows, and the view's skill. The first rows have `labels`."""
+    rows = np.array([*range(len(labels)), *(row for row, _ in lessons)])
+    targets = np.array([*labels, *(label for _, label in lessons)], float)
+    held_out = np.zeros(len(labels))
+    for fold in range(FOLDS):
+        held = np.flatnonzero(folds[: len(labels)] == fold)
+        rest, their_targets = np.delete(rows, held), np.delete(targets, held)
+        held_out[held] = log_odds_by_hand(features[rest], their_targets, penalty, features[held])
+    good, bad = labels.sum(), (1 - labels).sum()
+    soft = np.where(labels == 1, (good + 1) / (good + 2), 1 / (bad + 2))
+
+    def calibrated(margins: np.ndarray) -> np.ndarray:
+        return log_odds_by_hand(held_out[:, None], soft, 1e-3, margins[:, None])
+
+    def loss(chances) -> float:
+        return -np.log(np.where(labels == 1, chances, 1 - chances)).sum()
+
+    skill = 1 - loss(chance(calibrated(held_out))) / loss(soft.mean())
+    return calibrated(log_odds_by_hand(features[rows], targets, penalty, features)), max(skill, 0)
+
+
+def co_trained_by_hand(features, labels, folds, draws) -> tuple[np.ndarray, list[list]]:
+    """The combined score and each view's for all rows, and what each view was taught."""
+    lessons = [[], []]
+
+    def fit() -> tuple:
+        views = [(features[:, columns], penalty, labels, folds) for columns, penalty in VIEWS]
+        return tuple(zip(*(view_by_hand(*view, own) for view, own in zip(views, lessons))))
+
+    for draw in draws:
+        chances = chance(np.array(fit()[0]))
+        verdicts = 1 * (chances >= 0.97) - (chances <= 0.03)
+        for teacher, pupil in (0, 1), (1, 0):
+            undisputed = (verdicts[teacher] != 0) & (verdicts[pupil] != -verdicts[teacher])
+            rows = [row for row in np.argsort(draw) if row >= len(labels) and undisputed[row]]
+            distinct = list({draw[row]: row for row in rows}.values())[: len(labels)]
+            lessons[pupil] += [(row, verdicts[teacher, row] > 0) for row in distinct]
+    log_odds, skills = fit()
+    return chance(np.array([np.average(log_odds, axis=0, weights=skills), *log_odds])).T, lessons
+
+
 @pytest.fixture(scope="module")
 def docs(spark, sample):
     return read_table(spark, sample, "documents")
@@ -30,6 +90,27 @@ def test_held_out_documents_are_judged_right_and_with_honest_scores(model, docs,
     assert np.mean((scored.quality_score - scored.quality) ** 2) < 0.02
 
 
+def test_the_query_scores_as_a_plain_co_training(spark, docs, sample, tmp_path):
+    labels = read_table(spark, sample, "labels").dropna(subset="quality").where("doc_id % 2 = 0")
+    as_table(labels, tmp_path, "labels")
+    scores = pandas_of(queries.quality_scores(spark, as_table(docs, tmp_path))).set_index("doc_id")
+    views = packed_views(docs, ["source", "lang", "n_chars"]).alias("views")
+    draws = [uniform(F.lit(exchange), "views").alias(f"draw{exchange}") for exchange in (0, 1)]
+    ids, packed, known, *others = (
+        docs.select("doc_id", views)
+        .join(labels.select("doc_id", F.col("quality").cast("int")), "doc_id", "left")
+        .select("*", F.pmod(F.hash("views"), F.lit(FOLDS)), *draws)
+        .orderBy(F.col("quality").isNull(), "doc_id")
+        .toArrow()
+        .columns
+    )
+    features, (folds, *draws) = unpack_views(packed).astype(float), map(np.array, others)
+    expected, lessons = co_trained_by_hand(features, known.drop_null().to_numpy(), folds, draws)
+    found = scores.loc[ids.to_numpy(), ["quality_score", "content_score", "metadata_score"]]
+    assert all(lessons) and len(scores) == len(ids)
+    np.testing.assert_allclose(found, expected, atol=2e-3)
+
+
 def test_each_view_has_learnt_from_the_other(model):
     assert min(model.content.pseudo_labels, model.metadata.pseudo_labels) > 0
     assert model.content.skill > model.metadata.skill > 0

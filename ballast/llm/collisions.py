@@ -3,13 +3,15 @@
 A row of its own would cost a key several times its eight bytes. So a task sends its keys in
 parcels, one for each shard of the key space. A key that is hot within a batch sends its shard only
 enough rows to show that. Its rows stay with their batch, which spreads it over all tasks.
+
+A key may carry a note in its lowest bits, such as where in its row it stands. Rows whose notes do
+not agree are then set apart in the shard, before anything else about them is fetched.
 """
 
 from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
 from ballast.llm.batches import flat, gathered, owners_of, pack, pieces, run_starts, unpack
@@ -24,78 +26,142 @@ SHARD_KEYS = 1 << 19
 HOT = 64
 
 # Keys are made from pieces so small that all working arrays stay in the CPU's cache.
-PIECE_SIZE, SENT_BYTES, RECEIVED_BYTES = 1 << 17, 1 << 20, 16 << 20
+PIECE_SIZE, SENT_BYTES, RECEIVED_BYTES = 1 << 17, 1 << 20, 8 << 20
+
+NOTE_BITS = 16
+
+# The byte that stands for a step between ids which is sent in full.
+LEAP = 255
+
+PARCEL = "shard long, keys binary, steps binary, leaps binary"
+
+# Takes two arrays of notes and tells which of those pairs agree.
+NoteTest = Callable[[np.ndarray, np.ndarray], np.ndarray]
 
 
-def _frequent(keys: np.ndarray, ids: np.ndarray, least: int) -> tuple[np.ndarray, ...]:
-    """Which keys occur `least` times; their distinct pairs in order, with offsets by key."""
-    ordered = np.sort(keys)
+def _frequent(
+    keys: np.ndarray, ids: np.ndarray, least: int, note_bits: int
+) -> tuple[np.ndarray, ...]:
+    """Which keys may occur `least` times; their distinct pairs in order, with offsets by key."""
+    bare = keys >> note_bits
+    ordered = np.sort(bare)
     later = ordered[least - 1 :]
-    frequent = pa.array(later[later == ordered[: len(later)]])
-    chosen = pc.is_in(keys, frequent).to_numpy(zero_copy_only=False)
+    frequent = later[later == ordered[: len(later)]]
+    slots = np.zeros(1 << (32 * len(run_starts(frequent))).bit_length(), bool)
+    slots[frequent & (len(slots) - 1)] = True
+    chosen = slots.take(bare & (len(slots) - 1))
     keys, ids = keys[chosen], ids[chosen]
     order = np.lexsort((ids, keys))
     order = order[run_starts(keys[order], ids[order])]
-    return chosen, keys[order], ids[order], np.append(run_starts(keys[order]), len(order))
+    keys, ids = keys[order], ids[order]
+    return chosen, keys, ids, np.append(run_starts(keys >> note_bits), len(keys))
 
 
-def _thinned(keys: np.ndarray, ids: np.ndarray) -> tuple[np.ndarray, ...]:
-    """The pairs with at most `HOT` ids for each key, and all pairs of the keys that reach it."""
-    chosen, its_keys, its_ids, offsets = _frequent(keys, ids, HOT)
+def _thinned(keys: np.ndarray, ids: np.ndarray, note_bits: int) -> tuple[np.ndarray, ...]:
+    """At most `HOT` pairs of each key, and all pairs of the keys that reach it."""
+    chosen, its_keys, its_ids, offsets = _frequent(keys, ids, HOT, note_bits)
     owner = owners_of(offsets)
     held, hot = np.arange(len(owner)) - offsets[owner] < HOT, np.diff(offsets)[owner] >= HOT
     kept = np.append(keys[~chosen], its_keys[held]), np.append(ids[~chosen], its_ids[held])
     return *kept, its_keys[hot], its_ids[hot]
 
 
-def _parcels(keys: np.ndarray, ids: np.ndarray, shards: int) -> pa.RecordBatch:
-    """Ids are sent as the steps from one to the next, which compress well."""
-    keys, ids, hot_keys, hot_ids = _thinned(keys, ids)
-    routes = np.append(keys, np.full(len(hot_keys), ids.sum())).view(np.uint64) * GOLDEN >> 32
-    ordered = np.sort(routes * shards >> 32 << 32 | np.arange(len(routes), dtype=np.uint64))
+def _parcels(keys: np.ndarray, ids: np.ndarray, shards: int, note_bits: int) -> pa.RecordBatch:
+    """Ids are sent as the steps from one to the next, most of which fit a byte."""
+    keys, ids, hot_keys, hot_ids = _thinned(keys, ids, note_bits)
+    routes = np.append(keys >> note_bits, np.full(len(hot_keys), ids.sum())).view(np.uint64)
+    homes = (routes * GOLDEN >> 32) * shards >> 32
+    ordered = np.sort(homes << 32 | np.arange(len(routes), dtype=np.uint64))
     shard, order = ordered >> 32, ordered.astype(np.uint32)
     keys, ids = np.append(keys, hot_keys).take(order), np.append(ids, hot_ids).take(order)
     starts, steps = run_starts(shard), np.diff(ids, prepend=0)
     steps[starts] = ids[starts]
-    offsets = np.append(starts, len(keys))
-    columns = [shard[starts].view(np.int64), pack(offsets, keys), pack(offsets, steps)]
-    return pa.record_batch(columns, ["shard", "keys", "steps"])
-
-
-def _groups_of_shard(parcels: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    offsets, short = np.append(starts, len(keys)), np.minimum(steps.view(np.uint64), LEAP)
+    leaps = np.flatnonzero(short == LEAP)
+    return pa.record_batch(
+        {
+            "shard": shard[starts].view(np.int64),
+            "keys": pack(offsets, keys),
+            "steps": pack(offsets, short.astype(np.uint8)),
+            "leaps": pack(np.searchsorted(leaps, offsets), steps[leaps]),
+        }
+    )
+
+
+def _ids_of(parcels: pa.Table) -> np.ndarray:
+    short, offsets = unpack(parcels["steps"], np.uint8)
+    steps = np.append(0, short)
+    steps[1:][short == LEAP] = unpack(parcels["leaps"], np.int64)[0]
+    running = np.cumsum(steps)
+    return running[1:] - np.repeat(running[offsets[:-1]], np.diff(offsets))
+
+
+def _partnered(
+    keys: np.ndarray, ids: np.ndarray, offsets: np.ndarray, agree: NoteTest | None
+) -> np.ndarray:
+    """Which rows have a key that is not hot, and share it with another id whose note agrees."""
+    sizes, owner = np.diff(offsets), owners_of(offsets)
+    sharing = ((sizes > 1) & (sizes < HOT))[owner]
+    if agree is None:
+        return sharing
+    notes, ends = keys & (2**NOTE_BITS - 1), offsets[1:][owner]
+    partnered, rows = np.zeros(len(keys), bool), np.flatnonzero(sharing)
+    for distance in range(1, HOT):
+        if not len(rows := rows[rows + distance < ends[rows]]):
+            break
+        hits = (ids[rows] != ids[rows + distance]) & agree(notes[rows], notes[rows + distance])
+        partnered[rows[hits]] = partnered[rows[hits] + distance] = True
+    return partnered
+
+
+def _groups_of_shard(
+    parcels: Iterator[pa.RecordBatch], note_bits: int, agree: NoteTest | None
+) -> Iterator[pa.RecordBatch]:
     keys = ids = np.zeros(0, np.int64)
     for table in gathered(parcels, RECEIVED_BYTES):
         if len(keys):
-            keys, ids, hot_keys, hot_ids = _thinned(keys, ids)
-            yield pa.record_batch({"group": hot_keys, "id": hot_ids})
-        steps, offsets = unpack(table["steps"], np.int64)
-        running = np.cumsum(np.append(0, steps))
-        ids = np.append(ids, running[1:] - np.repeat(running[offsets[:-1]], np.diff(offsets)))
+            keys, ids, hot_keys, hot_ids = _thinned(keys, ids, note_bits)
+            yield pa.record_batch({"group": hot_keys >> note_bits, "id": hot_ids})
+        ids = np.append(ids, _ids_of(table))
         keys = np.append(keys, unpack(table["keys"], np.int64)[0])
-    _, keys, ids, offsets = _frequent(keys, ids, 2)
-    low, high = (ids[ends].view(np.uint64) for ends in (offsets[:-1], offsets[1:] - 1))
-    owner = owners_of(offsets)
-    merged, size = (scramble(low) + high).view(np.int64)[owner], np.diff(offsets)[owner]
-    yield pa.record_batch({"group": np.where(size < HOT, merged, keys), "id": ids}).filter(size > 1)
+    _, keys, ids, offsets = _frequent(keys, ids, 2, note_bits)
+    hot = np.diff(offsets)[owners_of(offsets)] >= HOT
+    yield pa.record_batch({"group": keys[hot] >> note_bits, "id": ids[hot]})
+    partnered = _partnered(keys, ids, offsets, agree)
+    ids, starts = ids[partnered], run_starts(keys[partnered] >> note_bits)
+    low, high = (end.reduceat(ids, starts).view(np.uint64) for end in (np.minimum, np.maximum))
+    merged = np.repeat((scramble(low) + high).view(np.int64), np.diff(starts, append=len(ids)))
+    yield pa.record_batch({"group": merged, "id": ids})
 
 
 def shared_keys(
-    rows: DataFrame, column: str, keys_of: Callable[[pa.Array], pa.Array], most_keys: int
+    rows: DataFrame,
+    column: str,
+    keys_of: Callable[[pa.Array], pa.Array],
+    most_keys: int,
+    agree: NoteTest | None = None,
 ) -> DataFrame:
     """Rows of `group` and `id`, such that any two ids with a common key share a group.
 
     `keys_of` turns values of `column` into lists of 64-bit keys, once for each row; an id may have
     several rows. Similar rows share dozens of keys, so those that have the same lowest and highest
     id form one group. About `most_keys` keys in all size the shards. The result is stored.
+
+    With `agree`, the lowest `NOTE_BITS` bits are a note and no part of the key, and two ids are
+    sure to share a group only if their notes on a common key agree.
     """
     shards = max(most_keys // SHARD_KEYS, 4 * task_count(rows))
+    note_bits = NOTE_BITS if agree else 0
 
     def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for table in gathered(batches, SENT_BYTES):
             values = table[column].combine_chunks()
             keys, offsets = flat(pa.chunked_array(map(keys_of, pieces(values, PIECE_SIZE))))
-            yield _parcels(keys, table["id"].to_numpy()[owners_of(offsets)], shards)
+            ids = np.repeat(table["id"].to_numpy(), np.diff(offsets))
+            yield _parcels(keys, ids, shards, note_bits)
+
+    def receive(parcels: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        yield from _groups_of_shard(parcels, note_bits, agree)
 
-    parcels = rows.select("id", column).mapInArrow(send, "shard long, keys binary, steps binary")
-    by_shard = spread(parcels, "shard").groupBy("shard")
-    return store(by_shard.applyInArrow(_groups_of_shard, "group long, id long").distinct())
+    by_shard = spread(rows.select("id", column).mapInArrow(send, PARCEL), "shard").groupBy("shard")
+    return store(by_shard.applyInArrow(receive, "group long, id long").distinct())

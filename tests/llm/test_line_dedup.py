@@ -12,6 +12,7 @@ from hypothesis import strategies as st
 
 from ballast.llm import line_dedup, queries, simhash
 from ballast.llm.batches import offsets_of, pack
+from ballast.llm.collisions import NOTE_BITS
 from ballast.llm.edit_distance import edit_distance, edits_with_one_gap, within_edits
 from ballast.llm.line_dedup import (
     FuzzyLines,
@@ -59,9 +60,19 @@ def packed(lines: list[str]) -> pa.Array:
     return pack(words.offsets, words.hashes().astype(np.uint32))
 
 
-def keys_of(lines: list[str], percent: int = 80) -> list[set[int]]:
+def keys_of(lines: list[str], percent: int = 80) -> list[dict[int, list[int]]]:
+    """For each line its keys, each with the notes of the places where it stands."""
     keys = FuzzyLines(percent).shingle_keys(word_commonness(packed(lines[::3])), packed(lines))
-    return list(map(set, keys.to_pylist()))
+    noted = [{} for _ in lines]
+    for notes, own in zip(noted, keys.to_pylist()):
+        for key in own:
+            notes.setdefault(key >> NOTE_BITS, []).append(key % 2**NOTE_BITS)
+    return noted
+
+
+def meet(one: dict, other: dict, percent: int = 80) -> bool:
+    notes = [pair for key in one.keys() & other.keys() for pair in product(one[key], other[key])]
+    return bool(notes) and FuzzyLines(percent).aligned(*np.array(notes).T).any()
 
 
 def texts_by_hand(texts: dict[int, str]) -> list[tuple[int, str]]:
@@ -120,7 +131,7 @@ def test_anchors_do_not_change_the_verdict_on_long_sequences():
 
 def share_found(lines: list[str], changes: int) -> float:
     keys = keys_of(lines + [edited(line, changes, n) for n, line in enumerate(lines)])
-    return np.mean([bool(one & other) for one, other in zip(keys, keys[len(lines) :])])
+    return np.mean([meet(one, other) for one, other in zip(keys, keys[len(lines) :])])
 
 
 @pytest.mark.parametrize("length, changes", [(12, 1), (12, 2), (50, 1), (50, 10), (100, 20)])
@@ -128,7 +139,7 @@ def test_similar_lines_always_share_a_key_and_unrelated_ones_do_not(length, chan
     lines = [sentence(n, length) for n in range(200)]
     assert share_found(lines, changes) == 1
     keys = keys_of(lines)
-    assert not any(one & other for one, other in zip(keys, keys[1:]))
+    assert not any(one.keys() & other.keys() for one, other in zip(keys, keys[1:]))
 
 
 @pytest.mark.parametrize("changes", [10, 300])
@@ -141,12 +152,28 @@ def test_long_similar_lines_always_share_a_key(changes):
 def test_no_filter_loses_a_pair_among_all_short_lines_of_two_words(percent):
     lines = [" ".join(line) for length in range(1, 8) for line in product("ab", repeat=length)]
     pairs, keys = similar_pairs(lines, percent), keys_of(lines, percent)
-    assert all(keys[a] & keys[b] for a, b in pairs)
+    assert all(meet(keys[a], keys[b], percent) for a, b in pairs)
     everything = np.array(list(combinations(range(len(lines)), 2)))
     linked = FuzzyLines(percent).edit_test(pa.table({"words": packed(lines)}))(*everything.T)
     assert list(map(tuple, everything[linked])) == pairs
 
 
+@pytest.mark.parametrize("length", [8, 40, 204, 255, 256, 400, 520, 1200])
+def test_lines_meet_even_if_every_allowed_edit_moves_their_words(length):
+    line, more = [f"w{n}" for n in range(length)], [f"x{n}" for n in range(length // 4)]
+    shift = length // 10
+    moved = [more + line, line + more, line[length // 5 :], more[:shift] + line[: length - shift]]
+    own, *others = keys_of([" ".join(words) for words in [line, *moved]])
+    assert all(meet(own, other) and meet(other, own) for other in others)
+
+
+def test_lines_that_quote_a_phrase_at_distant_places_do_not_meet():
+    phrase, filler = "four quite rare words", "the " * 30
+    one, other = keys_of([f"{phrase} {filler}", f"{filler} {phrase}"])
+    rare = {key: notes for key, notes in one.items() if len(notes) == 1}
+    assert rare.keys() & other.keys() and not meet(rare, other)
+
+
 def test_the_screen_keeps_exactly_the_rows_with_a_partner_in_their_tile():
     draw, method = np.random.default_rng(0), FuzzyLines()
     lines = [reworded(sentence(n % 300, 8 + n % 300), n // 300 * 2, n) for n in range(400)]

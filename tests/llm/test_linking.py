@@ -21,6 +21,13 @@ def within_two(rows):
     return lambda left, right: np.abs(values[left] - values[right]) <= 2
 
 
+def meetings(memberships) -> set[tuple]:
+    groups = defaultdict(set)
+    for group, member in memberships:
+        groups[group].add(member)
+    return {pair for members in groups.values() for pair in combinations(sorted(members), 2)}
+
+
 @pytest.mark.parametrize("task_edges", [1, 1000])
 def test_chains_stars_and_repeats_end_at_their_smallest_id(spark, monkeypatch, task_edges):
     monkeypatch.setattr(components, "TASK_EDGES", task_edges)
@@ -61,19 +68,28 @@ def test_shared_keys_are_found_across_batches_and_beside_a_hot_one(spark, monkey
         (draw.choice(ids), draw.sample(range(-4000, 0), n % 7) + [7] * (n % 3 == 0))
         for n in range(900)
     ]
-
-    def meetings(memberships) -> set[tuple]:
-        groups = defaultdict(set)
-        for group, member in memberships:
-            groups[group].add(member)
-        return {pair for members in groups.values() for pair in combinations(sorted(members), 2)}
-
     with settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "8"}):
         table = frame(spark, "id long, keys array<long>", rows).coalesce(3)
         found = collisions.shared_keys(table, "keys", lambda keys: keys, 3000)
     assert meetings(rows_of(found)) == meetings((key, n) for n, keys in rows for key in keys)
 
 
+@pytest.mark.parametrize("hot", [4, 1000])
+def test_ids_meet_if_their_notes_on_a_key_agree(spark, monkeypatch, hot):
+    for name, value in {"SENT_BYTES": 1, "RECEIVED_BYTES": 1, "HOT": hot}.items():
+        monkeypatch.setattr(collisions, name, value)
+    draw = random.Random(4)
+    noted = [(draw.choice([7, draw.randrange(-90, 0)]), draw.randrange(9)) for _ in range(600)]
+    rows = [(n, [key << collisions.NOTE_BITS | note]) for n, (key, note) in enumerate(noted)]
+    with settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "16"}):
+        table = frame(spark, "id long, keys array<long>", rows).coalesce(3)
+        found = rows_of(collisions.shared_keys(table, "keys", lambda keys: keys, 600, np.equal))
+    agreeing = meetings(zip(noted, range(600)))
+    assert agreeing <= meetings(found) <= meetings((key, n) for n, (key, _) in enumerate(noted))
+    if hot > len(rows):
+        assert {n for _, n in found} == {n for pair in agreeing for n in pair}
+
+
 def test_prefix_buckets_keep_every_similar_pair_with_a_host(spark):
     draw = random.Random(3)
     sets = [set(draw.sample(range(14), draw.randint(1, 12))) for _ in range(300)]

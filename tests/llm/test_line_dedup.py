@@ -296,6 +296,19 @@ def test_the_first_occurrence_of_each_group_stays(spark):
     ]
 
 
+def test_repeated_rows_in_any_batch_are_one_document_and_each_loss_names_its_keeper(spark):
+    line = sentence(1, 60)
+    near = edited(line, 1, 0)
+    rows = [(1, f"{line}\nown\nOwn!")] * 5 + [(2, near)] * 3 + [(None, f"last\n{near}")] * 2
+    docs, method = documents(spark, rows).coalesce(2), FuzzyLines(complete=False)
+    with support.settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "2"}):
+        result, losses = dedup_lines(docs, method), line_dedup.repeated_lines(docs, method)
+    left = [(1, f"{line}\nown")] * 5 + [(2, "")] * 3 + [(None, "last")] * 2
+    assert rows_of(result, "doc_id", "text") == left
+    places = "place.row.doc_id", "place.line", "keeper.row.doc_id", "keeper.line"
+    assert rows_of(losses, *places) == [(1, 2, 1, 1), (2, 0, 1, 0), (None, 1, 1, 0)]
+
+
 def test_a_crowd_in_many_blocks_is_grouped_as_by_testing_all_pairs(spark):
     lines = [edited(sentence(1, 20).lower()[:-1], n % 6, n) for n in range(150)]
     roots = smallest_reachable(similar_pairs(lines, 80))

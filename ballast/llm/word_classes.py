@@ -15,8 +15,10 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ballast.llm.batches import by_piece, flat, gathered, owners_of
-from ballast.llm.tables import store, stores_result, whole_text
+from ballast.llm.batches import by_piece, gathered, owners_of, pack, run_starts, sums_of, unpack
+from ballast.llm.tables import store, stores_result, whole_text, with_fields
+from ballast.llm.words import word_hashes
+from ballast.operators.skew import spread, task_count
 
 # The token that ends every text. No word is empty, so none can be mistaken for it.
 END = ""
@@ -27,6 +29,12 @@ END_CLASS, RARE_CLASS, FIRST_FREE_CLASS = 0, 1, 2
 # Tasks add up their counts over so many bytes of text before they hand them to Spark.
 COUNTED_BYTES = 8 << 20
 
+# A task holds the contexts of about so many words, and judges so many at once.
+SHARD_WORDS, JUDGED_WORDS = 1 << 15, 1 << 11
+
+# A context is one number: the key of a word, and in so many low bits its slot.
+SLOT_BITS = 8
+
 
 def tokens_of(texts: pa.Array | pa.ChunkedArray) -> pa.Array | pa.ChunkedArray:
     """The words of each text, cut at ASCII white space and with A to Z in lower case, and `END`."""
@@ -47,18 +55,40 @@ def most_frequent(vocabulary: DataFrame, size: int) -> pa.Table:
     return frequent.orderBy(F.desc("count"), "word").limit(size).toArrow()
 
 
+def _token_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Array]:
+    """The tokens of the column `text`, for some whole texts at a time."""
+    for table in gathered(batches, COUNTED_BYTES):
+        yield pc.list_flatten(tokens_of(table["text"])).combine_chunks()
+
+
 def _counted(texts: DataFrame, count: Callable[[pa.Array], dict], keys: str) -> DataFrame:
     """Add up by `keys` the columns that `count` makes of the tokens of some whole texts."""
 
     def counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for table in gathered(batches, COUNTED_BYTES):
-            tokens = pc.list_flatten(tokens_of(table["text"])).combine_chunks()
+        for tokens in _token_runs(batches):
             yield from pa.table(count(tokens)).to_batches(1 << 16)
 
     partial_counts = texts.mapInArrow(counts, f"{keys}, count long")
     return partial_counts.groupBy(*partial_counts.columns[:-1]).agg(F.sum("count").alias("count"))
 
 
+def _keys(words: pa.Array) -> np.ndarray:
+    """Words that chance to have one key get one class; their counts stay apart."""
+    return word_hashes(words).view(np.int64) >> SLOT_BITS
+
+
+def _summed(parcels: Iterator[pa.RecordBatch]) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct contexts of a shard in order, and the total count of each."""
+    contexts = counts = np.zeros(0, np.int64)
+    for table in gathered(parcels, COUNTED_BYTES):
+        contexts = np.append(contexts, unpack(table["contexts"], np.int64)[0])
+        counts = np.append(counts, unpack(table["counts"], np.int32)[0])
+        order = np.argsort(contexts)
+        starts = run_starts(contexts := contexts[order])
+        contexts, counts = contexts[starts], np.add.reduceat(counts[order], starts)
+    return contexts, counts
+
+
 def _x_log_x(counts: np.ndarray) -> np.ndarray:
     return counts * np.log(np.maximum(counts, 1))
 
@@ -133,16 +163,21 @@ class Exchange:
         dealt = FIRST_FREE_CLASS + np.arange(len(anchors) - 1) % (self.classes - FIRST_FREE_CLASS)
         classes = exchange(bigrams, np.r_[END_CLASS, dealt, RARE_CLASS], self.classes)
 
-        contexts = (
-            self._contexts(texts, anchors, classes)
-            .groupBy("word")
-            .agg(F.collect_list(F.struct("slot", "count")).alias("contexts"))
+        def describe(words: pa.Array) -> pa.Array:
+            own = classes[pc.index_in(words, anchors).fill_null(-1).to_numpy()].astype(np.int32)
+            return pa.StructArray.from_arrays([_keys(words), own], ["key", "class"])
+
+        shards = max(counts.count() // SHARD_WORDS, task_count(counts))
+        by_shard = spread(self._contexts(texts, anchors, classes, shards), "shard").groupBy("shard")
+        choose = self._chooser(class_bigrams(bigrams, classes, self.classes))
+        described = pa.struct({"key": pa.int64(), "class": pa.int32()})
+        is_free = (F.col("class") == RARE_CLASS) & (F.col("count") >= self.min_count)
+        final = F.coalesce(F.when(is_free, F.col("chosen")), "class").alias("class")
+        return (
+            with_fields(counts, by_piece(F.col("word"), lambda: describe, described))
+            .join(by_shard.applyInArrow(choose, "key long, chosen int"), "key", "left")
+            .select("word", "count", final)
         )
-        lists = (F.coalesce(f"contexts.{n}", F.array()).alias(n) for n in ("slot", "count"))
-        described = F.struct(*lists, F.col("count").alias("total"), "word")
-        choose = self._chooser(anchors, classes, class_bigrams(bigrams, classes, self.classes))
-        chosen = by_piece(described, lambda: choose, pa.int32())
-        return counts.join(contexts, "word", "left").select("word", "count", chosen.alias("class"))
 
     def _anchor_bigrams(self, texts: DataFrame, anchors: pa.Array) -> np.ndarray:
         """How often each anchor follows another. The last row and column hold all other words."""
@@ -158,45 +193,67 @@ class Exchange:
         bigrams[counted["pair"].to_numpy()] = counted["count"].to_numpy()
         return bigrams.reshape(size, size)
 
-    def _contexts(self, texts: DataFrame, anchors: pa.Array, classes: np.ndarray) -> DataFrame:
-        """How often each other word has an anchor of some class on one side, by word and `slot`.
+    def _contexts(
+        self, texts: DataFrame, anchors: pa.Array, classes: np.ndarray, shards: int
+    ) -> DataFrame:
+        """How often each other word has a token of some class on one side, in parcels by `shard`.
 
         The slot is the class of the next token, or `self.classes` more than that of the previous.
+        The slot of a previous token that is no anchor is left out, since the others imply it.
+        Most contexts are seen once, so a row for each would cost far more than adding them saves.
         """
         size = self.classes
 
-        def contexts(tokens: pa.Array) -> dict:
+        def parcels(tokens: pa.Array) -> pa.RecordBatch:
             coded = tokens.dictionary_encode()
-            words = coded.indices.to_numpy().astype(np.int64)
+            keys, words = _keys(coded.dictionary), coded.indices.to_numpy()
             own = classes[pc.index_in(coded.dictionary, anchors).fill_null(-1).to_numpy()][words]
-            found = []
-            for beside, first_slot in (np.roll(own, -1), 0), (np.roll(own, 1), size):
-                telling = np.flatnonzero((own == RARE_CLASS) & (beside != RARE_CLASS))
-                found.append(words[telling] * 2 * size + first_slot + beside[telling])
-            codes, counts = np.unique(np.concatenate(found), return_counts=True)
-            words, slots = np.divmod(codes, 2 * size)
-            return {"word": coded.dictionary.take(words), "slot": slots, "count": counts}
-
-        return _counted(texts, contexts, "word string, slot long")
-
-    def _chooser(
-        self, anchors: pa.Array, classes: np.ndarray, pairs: np.ndarray
-    ) -> Callable[[pa.Array], pa.Array]:
+            by_shard = np.argsort(keys % shards)
+            numbered = (np.argsort(by_shard) << SLOT_BITS)[words]
+            is_free, after, before = own == RARE_CLASS, np.roll(own, -1), np.roll(own, 1)
+            preceded = (numbered + size + before)[is_free & (before != RARE_CLASS)]
+            found = np.append((numbered + after)[is_free], preceded)
+            found, counts = np.unique(found, return_counts=True)
+            keys = keys[by_shard][found >> SLOT_BITS]
+            starts = run_starts(shard := keys % shards)
+            offsets = np.append(starts, len(found))
+            return pa.record_batch(
+                {
+                    "shard": shard[starts],
+                    "contexts": pack(offsets, keys << SLOT_BITS | found & (2**SLOT_BITS - 1)),
+                    "counts": pack(offsets, counts.astype(np.int32)),
+                }
+            )
+
+        return texts.mapInArrow(
+            lambda batches: map(parcels, _token_runs(batches)),
+            "shard long, contexts binary, counts binary",
+        )
+
+    def _chooser(self, pairs: np.ndarray) -> Callable[[Iterator], Iterator[pa.RecordBatch]]:
         """Picks the class of greatest gain, which for a light word is linear in its counts."""
         size, min_count, totals = self.classes, self.min_count, pairs.sum(axis=1)
         slopes = np.log(np.hstack([pairs, pairs.T]) + 0.5) - np.log(totals + size / 2)[:, None]
         is_open = (totals > 0) | (np.arange(size) == RARE_CLASS)
         is_open[END_CLASS] = False
 
-        def choose(rows: pa.Array) -> pa.Array:
-            slots, counts, total, words = rows.flatten()
-            (slots, offsets), total = flat(slots), total.to_numpy()
-            beside = np.zeros((len(rows), 2, size))
-            beside.reshape(len(rows), -1)[owners_of(offsets), slots] = flat(counts)[0]
-            beside[:, :, RARE_CLASS] = total[:, None] - beside.sum(axis=2)
-            gains = np.where(is_open, beside.reshape(len(rows), -1) @ slopes.T, -np.inf)
-            best = np.where(total >= min_count, gains.argmax(axis=1), RARE_CLASS)
-            anchor = pc.index_in(words, anchors).fill_null(-1).to_numpy()
-            return pa.array(np.where(anchor >= 0, classes[anchor], best), pa.int32())
+        def best(offsets: np.ndarray, slots: np.ndarray, counts: np.ndarray) -> pa.Array:
+            beside, own = np.zeros((len(offsets) - 1, 2 * size)), slice(offsets[0], offsets[-1])
+            beside[owners_of(offsets), slots[own]] = counts[own]
+            followed, preceded = beside.reshape(-1, 2, size).sum(axis=2).T
+            beside[:, size + RARE_CLASS] = followed - preceded
+            gains = np.where(is_open, beside @ slopes.T, -np.inf)
+            return pa.array(gains.argmax(axis=1), pa.int32())
+
+        def choose(parcels: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            contexts, counts = _summed(parcels)
+            keys, slots = contexts >> SLOT_BITS, contexts & (2**SLOT_BITS - 1)
+            offsets = np.append(run_starts(keys), len(keys))
+            placed = (sums_of(counts * (slots < size), offsets) >= min_count)[owners_of(offsets)]
+            keys, slots, counts = keys[placed], slots[placed], counts[placed]
+            offsets = np.append(run_starts(keys), len(keys))
+            for first in range(0, len(offsets) - 1, JUDGED_WORDS):
+                own = offsets[first : first + JUDGED_WORDS + 1]
+                yield pa.record_batch({"key": keys[own[:-1]], "chosen": best(own, slots, counts)})
 
         return choose

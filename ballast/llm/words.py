@@ -89,3 +89,9 @@ class Words:
         at_every_byte = np.ndarray(len(self.data), "<u8", self.data + bytes(8), strides=(1,))
         surplus = 8 * np.maximum(8 - (ends - starts), 0)
         return at_every_byte[starts] << surplus.view(np.uint64)
+
+
+def word_hashes(words: pa.Array) -> np.ndarray:
+    """A 64-bit hash of each of `words`, which are already cut."""
+    data, offsets = joined_bytes(words)
+    return Words(data, offsets[:-1], offsets[1:] - 1, np.arange(len(offsets))).hashes()

@@ -76,11 +76,11 @@ def _with_common_words(common: pa.Table, texts: pa.Array) -> pa.Array:
 
 
 def _with_other_words(rows: pa.Array) -> pa.Array:
-    packed, *so_far, places, counts, joined_classes = rows.flatten()
-    (classes, offsets), (places, of_places) = unpack(packed, np.uint8), flat(places)
-    classes = classes.copy()
-    classes[offsets[owners_of(of_places)] + places] = flat(joined_classes)[0]
-    packed, *added = _evidence(classes, offsets, flat(counts)[0], of_places)
+    packed, *so_far, marks, counts = rows.flatten()
+    (classes, offsets), (marks, of_marks) = unpack(packed, np.uint8), flat(marks)
+    classes, (places, joined_classes) = classes.copy(), np.divmod(marks, 256)
+    classes[offsets[owners_of(of_marks)] + places] = joined_classes
+    packed, *added = _evidence(classes, offsets, flat(counts)[0], of_marks)
     return pa.StructArray.from_arrays([packed, *map(pc.add, so_far, added)], list(EVIDENCE))
 
 
@@ -100,13 +100,17 @@ def tag(docs: DataFrame, vocabulary: DataFrame, common_words: int = COMMON_WORDS
             F.monotonically_increasing_id().alias("row"), "doc", "of.*"
         )
     )
+    mark = 256 * F.col("place").cast("long") + F.col("class")
     joined = (
         begun.select("row", F.inline("uncommon"))
         .join(vocabulary, "word")
+        # The join scatters a row's tokens, so lists begun before this shuffle would hold just one.
+        .repartition("row")
         .groupBy("row")
-        .agg(F.sort_array(F.collect_list(F.struct("place", "count", "class"))).alias("joined"))
+        .agg(F.collect_list(mark), F.sort_array(F.collect_list("count")))
+        .toDF("row", "marks", "counts")
     )
-    lists = (F.coalesce(f"joined.{n}", F.array()).alias(n) for n in ("place", "count", "class"))
+    lists = (F.coalesce(name, F.array()).alias(name) for name in ("marks", "counts"))
     whole = by_piece(F.struct(*EVIDENCE, *lists), lambda: _with_other_words, pa.struct(EVIDENCE))
     return begun.join(joined, "row", "left").select("doc", whole.alias("of")).select("doc", "of.*")
 

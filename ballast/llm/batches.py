@@ -1,5 +1,6 @@
 """Running NumPy over Arrow batches in pieces of bounded size."""
 
+import gc
 from collections.abc import Callable, Iterator
 
 import numpy as np
@@ -27,7 +28,14 @@ def pieces(values: pa.Array, size: int = PIECE_SIZE) -> Iterator[pa.Array]:
 
 
 def release_memory() -> None:
-    """A Python worker outlives its task, and would otherwise sit on its peak in later stages."""
+    """A Python worker outlives its task, and would otherwise sit on its peak in later stages.
+
+    It also collects garbage after every task. What it has imported by the end of its first one is
+    set aside, because walking over all that again costs more than a small task does.
+    """
+    if not gc.get_freeze_count():
+        gc.collect()
+        gc.freeze()
     pa.default_memory_pool().release_unused()
     pa.system_memory_pool().release_unused()
 

@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from ballast.llm.batches import release_memory, run_starts
 from ballast.llm.components import connected_components, lowest_connected
 from ballast.llm.tables import broadcast_if_few, store, stores_result
-from ballast.operators.skew import lookup, spread
+from ballast.operators.skew import lookup, task_count
 
 HUBS = 8
 
@@ -33,6 +33,9 @@ CROWD = 256
 # Tiles are tested side by side, as many as weigh so many blocks.
 BLOCKS_AT_ONCE = 8
 
+# Once every core has a task, another is worth its start only for so many members.
+TASK_MEMBERS = 16_384
+
 # Takes two arrays of row numbers and tells which of those pairs are linked.
 PairTest = Callable[[np.ndarray, np.ndarray], np.ndarray]
 
@@ -218,12 +221,13 @@ class Linker:
         hub = F.when(F.count("*") > self.patience, F.min("id")).alias("hub")
         large = store(memberships.groupBy("group").agg(hub).dropna())
         members = memberships.join(broadcast_if_few(large, large.count()), "group", "left")
-        small = broadcast_if_few(members.where(F.col("hub").isNull()), memberships.count())
+        count = memberships.count()
+        small = broadcast_if_few(members.where(F.col("hub").isNull()), count)
         tiles = self.payloads.join(small, "id").withColumns(
             {"tile": F.col("group"), "label": F.col("id"), "weight": self.weight.cast("long")}
             | {"host": F.lit(True), "turn": F.lit(0), "reported": F.lit(False)}
         )
-        links = self._link(tiles.drop("hub"), math.inf, screen).select("id", "label")
+        links = self._link(tiles.drop("hub"), count, math.inf, screen).select("id", "label")
         stars = store(members.select("id", "hub").dropna().distinct())
         return _with_roots(connected_components(links.union(stars)))
 
@@ -265,18 +269,21 @@ class Linker:
         """The classes after one pass, and the members of groups that it may not have settled."""
         loaded = self.payloads.join(broadcast_if_few(members, count), "id")
         weighed = store(loaded.withColumn("weight", self.weight.cast("long")))
-        tested = self._link(_blocks(weighed, self.block_weight, patience), patience)
+        tested = self._link(_blocks(weighed, self.block_weight, patience), count, patience)
         links = tested.select("id", "label")
         reported = tested.where("reported").select("group", "id", "host", "weight")
         return connected_components(links if known is None else links.union(known)), reported
 
     def _across_blocks(self, members: DataFrame) -> DataFrame:
         tiles = store(_remaining_tiles(members, self.block_weight))
-        loaded = self.payloads.join(broadcast_if_few(tiles, tiles.count()), "id")
-        return self._link(loaded, math.inf).select("id", "label")
+        count = tiles.count()
+        loaded = self.payloads.join(broadcast_if_few(tiles, count), "id")
+        return self._link(loaded, count, math.inf).select("id", "label")
 
-    def _link(self, tiles: DataFrame, patience: float, screen: Screen | None = None) -> DataFrame:
-        """The rows whose `label` changes, or that ask to be `reported`, with their new label."""
+    def _link(
+        self, tiles: DataFrame, count: int, patience: float, screen: Screen | None = None
+    ) -> DataFrame:
+        """Of about `count` rows, those that get a new `label` or ask to be `reported`."""
         returned = tiles.select("group", "id", "host", "weight", "reported", "label").schema
         test, weight = self.test, BLOCKS_AT_ONCE * self.block_weight
 
@@ -290,5 +297,7 @@ class Linker:
                 wanted = (labels != known) | table["reported"].to_numpy()
                 yield from result.filter(wanted).to_batches()
 
-        ordered = spread(tiles, "tile").sortWithinPartitions("tile", F.desc("host"), "turn", "id")
+        cores = tiles.sparkSession.sparkContext.defaultParallelism
+        dealt = tiles.repartition(min(max(count // TASK_MEMBERS, cores), task_count(tiles)), "tile")
+        ordered = dealt.sortWithinPartitions("tile", F.desc("host"), "turn", "id")
         return store(ordered.mapInArrow(link, returned))

@@ -21,16 +21,17 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet")
 
 
-def store(rows: DataFrame) -> DataFrame:
+def store(rows: DataFrame, compressed: bool = True) -> DataFrame:
     """Write `rows` to a new table in the shared folder and read them back.
 
-    Like a checkpoint this cuts the lineage and outlives an executor. Unlike one it is compressed,
-    can be read by column and is counted without a scan.
+    Like a checkpoint this cuts the lineage and outlives an executor. Unlike one it can be read by
+    column and is counted without a scan. A table of packed hashes is not worth being `compressed`.
     """
     spark = rows.sparkSession
     folder = scratch_folder(spark)
     # Most of what is stored are hashes, for which a dictionary is wasted work.
-    rows.write.option("parquet.enable.dictionary", "false").parquet(folder)
+    writer = rows.write.option("parquet.enable.dictionary", "false")
+    writer.parquet(folder, compression=None if compressed else "none")
     stored = spark.read.schema(rows.schema).parquet(folder)
     _temporary.get([]).append((stored, folder))
     return stored

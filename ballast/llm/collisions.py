@@ -39,27 +39,33 @@ PARCEL = "shard long, keys binary, steps binary, leaps binary"
 NoteTest = Callable[[np.ndarray, np.ndarray], np.ndarray]
 
 
-def _frequent(
-    keys: np.ndarray, ids: np.ndarray, least: int, note_bits: int
-) -> tuple[np.ndarray, ...]:
-    """Which keys may occur `least` times; their distinct pairs in order, with offsets by key."""
-    bare = keys >> note_bits
-    ordered = np.sort(bare)
-    later = ordered[least - 1 :]
-    frequent = later[later == ordered[: len(later)]]
-    slots = np.zeros(1 << (32 * len(run_starts(frequent))).bit_length(), bool)
-    slots[frequent & (len(slots) - 1)] = True
-    chosen = slots.take(bare & (len(slots) - 1))
-    keys, ids = keys[chosen], ids[chosen]
+def _maybe_repeated(keys: np.ndarray) -> np.ndarray:
+    """True for all `keys` that occur twice, and for few others."""
+    ordered = np.sort(keys)
+    repeated = ordered[1:][ordered[1:] == ordered[:-1]]
+    slots = np.zeros(1 << (32 * len(run_starts(repeated))).bit_length(), bool)
+    slots[repeated & (len(slots) - 1)] = True
+    return slots.take(keys & (len(slots) - 1))
+
+
+def _maybe_hot(keys: np.ndarray) -> np.ndarray:
+    """True for all `keys` that occur `HOT` times, and for few others. They share their counters."""
+    slots = keys & ((1 << (8 * len(keys) // HOT).bit_length()) - 1)
+    return (np.bincount(slots) >= HOT).take(slots)
+
+
+def _by_key(keys: np.ndarray, ids: np.ndarray, note_bits: int) -> tuple[np.ndarray, ...]:
+    """The distinct pairs of key and id in order, with offsets by key."""
     order = np.lexsort((ids, keys))
     order = order[run_starts(keys[order], ids[order])]
     keys, ids = keys[order], ids[order]
-    return chosen, keys, ids, np.append(run_starts(keys >> note_bits), len(keys))
+    return keys, ids, np.append(run_starts(keys >> note_bits), len(keys))
 
 
 def _thinned(keys: np.ndarray, ids: np.ndarray, note_bits: int) -> tuple[np.ndarray, ...]:
     """At most `HOT` pairs of each key, and all pairs of the keys that reach it."""
-    chosen, its_keys, its_ids, offsets = _frequent(keys, ids, HOT, note_bits)
+    chosen = _maybe_hot(keys >> note_bits)
+    its_keys, its_ids, offsets = _by_key(keys[chosen], ids[chosen], note_bits)
     owner = owners_of(offsets)
     held, hot = np.arange(len(owner)) - offsets[owner] < HOT, np.diff(offsets)[owner] >= HOT
     kept = np.append(keys[~chosen], its_keys[held]), np.append(ids[~chosen], its_ids[held])
@@ -70,9 +76,9 @@ def _parcels(keys: np.ndarray, ids: np.ndarray, shards: int, note_bits: int) ->
     """Ids are sent as the steps from one to the next, most of which fit a byte."""
     keys, ids, hot_keys, hot_ids = _thinned(keys, ids, note_bits)
     routes = np.append(keys >> note_bits, np.full(len(hot_keys), ids.sum())).view(np.uint64)
-    homes = (routes * GOLDEN >> 32) * shards >> 32
-    ordered = np.sort(homes << 32 | np.arange(len(routes), dtype=np.uint64))
-    shard, order = ordered >> 32, ordered.astype(np.uint32)
+    homes = ((routes * GOLDEN >> 32) * shards >> 32).astype(np.min_scalar_type(shards))
+    order = np.argsort(homes, kind="stable")
+    shard = homes.take(order)
     keys, ids = np.append(keys, hot_keys).take(order), np.append(ids, hot_ids).take(order)
     starts, steps = run_starts(shard), np.diff(ids, prepend=0)
     steps[starts] = ids[starts]
@@ -80,7 +86,7 @@ def _parcels(keys: np.ndarray, ids: np.ndarray, shards: int, note_bits: int) ->
     leaps = np.flatnonzero(short == LEAP)
     return pa.record_batch(
         {
-            "shard": shard[starts].view(np.int64),
+            "shard": shard[starts].astype(np.int64),
             "keys": pack(offsets, keys),
             "steps": pack(offsets, short.astype(np.uint8)),
             "leaps": pack(np.searchsorted(leaps, offsets), steps[leaps]),
@@ -124,7 +130,8 @@ def _groups_of_shard(
             yield pa.record_batch({"group": hot_keys >> note_bits, "id": hot_ids})
         ids = np.append(ids, _ids_of(table))
         keys = np.append(keys, unpack(table["keys"], np.int64)[0])
-    _, keys, ids, offsets = _frequent(keys, ids, 2, note_bits)
+    chosen = _maybe_repeated(keys >> note_bits)
+    keys, ids, offsets = _by_key(keys[chosen], ids[chosen], note_bits)
     hot = np.diff(offsets)[owners_of(offsets)] >= HOT
     yield pa.record_batch({"group": keys[hot] >> note_bits, "id": ids[hot]})
     partnered = _partnered(keys, ids, offsets, agree)

@@ -15,13 +15,16 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from ballast.llm.batches import flat, gathered, owners_of, pack, pieces, run_starts, unpack
-from ballast.llm.tables import store
+from ballast.llm.tables import store, tasks_for
 from ballast.llm.words import GOLDEN, scramble
-from ballast.operators.skew import spread, task_count
+from ballast.operators.skew import task_count
 
 # A task holds about so many keys of a shard at once.
 SHARD_KEYS = 1 << 19
 
+# Once every core is busy, another task is worth its start only for so many keys.
+TASK_KEYS = 1 << 23
+
 # No task holds more rows than this for one key.
 HOT = 64
 
@@ -157,7 +160,8 @@ def shared_keys(
     With `agree`, the lowest `NOTE_BITS` bits are a note and no part of the key, and two ids are
     sure to share a group only if their notes on a common key agree.
     """
-    shards = max(most_keys // SHARD_KEYS, 4 * task_count(rows))
+    tasks = min(tasks_for(rows, most_keys, TASK_KEYS), task_count(rows))
+    shards = max(most_keys // SHARD_KEYS, 4 * tasks)
     note_bits = NOTE_BITS if agree else 0
 
     def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -170,5 +174,6 @@ def shared_keys(
     def receive(parcels: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield from _groups_of_shard(parcels, note_bits, agree)
 
-    by_shard = spread(rows.select("id", column).mapInArrow(send, PARCEL), "shard").groupBy("shard")
+    sent = rows.select("id", column).mapInArrow(send, PARCEL)
+    by_shard = sent.repartition(tasks, "shard").groupBy("shard")
     return store(by_shard.applyInArrow(receive, "group long, id long").distinct())

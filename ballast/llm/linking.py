@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from ballast.llm.batches import release_memory, run_starts
 from ballast.llm.components import connected_components, lowest_connected
-from ballast.llm.tables import broadcast_if_few, store, stores_result
+from ballast.llm.tables import broadcast_if_few, store, stores_result, tasks_for
 from ballast.operators.skew import lookup, task_count
 
 HUBS = 8
@@ -33,8 +33,8 @@ CROWD = 256
 # Tiles are tested side by side, as many as weigh so many blocks.
 BLOCKS_AT_ONCE = 8
 
-# Once every core has a task, another is worth its start only for so many members.
-TASK_MEMBERS = 16_384
+# Once every core is busy, another task is worth its start only for so many members.
+TASK_MEMBERS = 1 << 16
 
 # Takes two arrays of row numbers and tells which of those pairs are linked.
 PairTest = Callable[[np.ndarray, np.ndarray], np.ndarray]
@@ -297,7 +297,7 @@ class Linker:
                 wanted = (labels != known) | table["reported"].to_numpy()
                 yield from result.filter(wanted).to_batches()
 
-        cores = tiles.sparkSession.sparkContext.defaultParallelism
-        dealt = tiles.repartition(min(max(count // TASK_MEMBERS, cores), task_count(tiles)), "tile")
+        tasks = min(tasks_for(tiles, count, TASK_MEMBERS), task_count(tiles))
+        dealt = tiles.repartition(tasks, "tile")
         ordered = dealt.sortWithinPartitions("tile", F.desc("host"), "turn", "id")
         return store(ordered.mapInArrow(link, returned))

@@ -68,6 +68,11 @@ def stores_result(step: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
     return stored
 
 
+def tasks_for(rows: DataFrame, items: int, per_task: int) -> int:
+    """Two tasks for each core, and more only where each of them gets `per_task` of the `items`."""
+    return max(items // per_task, 2 * rows.sparkSession.sparkContext.defaultParallelism)
+
+
 def are_few(table: DataFrame, entries: int) -> bool:
     """Whether that many `entries` are within `spark.ballast.maxBroadcastRows`."""
     return entries <= int(table.sparkSession.conf.get(MAX_BROADCAST_ROWS, "1000000"))

@@ -193,6 +193,28 @@ def test_the_screen_keeps_exactly_the_rows_with_a_partner_in_their_tile():
     assert np.flatnonzero(method.sketch_screen(rows)).tolist() == with_partner.tolist()
 
 
+def test_a_line_has_the_same_word_set_wherever_it_stands_in_a_batch():
+    lines = ["", "a", "a a a", "b a b a", *(sentence(n, 1 + n % 9) for n in range(2500))]
+    together = line_dedup._word_sets(packed(lines)).to_pylist()
+    assert together == [line_dedup._word_sets(packed([line]))[0].as_py() for line in lines]
+    assert [len(set(words)) for words in together] == [len(line.split()) for line in lines]
+    assert len(set(together[2]) & set(together[3])) == 2
+
+
+@pytest.mark.parametrize("stretches", [1, 2, 255, 256, 5000])
+@pytest.mark.parametrize("least", [0, 2**32 - 50])
+def test_the_lowest_ranks_of_every_stretch_are_chosen(stretches, least):
+    draw = np.random.default_rng(stretches)
+    sizes = draw.integers(1, 30, stretches)
+    offsets, counts = offsets_of(sizes), draw.integers(0, sizes + 1)
+    ranks = draw.integers(least, 2**32, offsets[-1], np.uint32)
+    chosen = np.isin(np.arange(len(ranks)), line_dedup._lowest(ranks, offsets, counts))
+    for start, stop, count in zip(offsets, offsets[1:], counts):
+        own = chosen[start:stop][np.argsort(ranks[start:stop])]
+        assert own[:count].all() and (count or not own.any())
+    assert least or chosen.sum() <= 1.01 * counts.sum()
+
+
 def test_each_bit_of_a_simhash_block_is_the_majority_of_its_voters():
     lengths, blocks_voted_in = [0, 5, 20, 700], [4, 4, 2, 1]
     features = np.random.default_rng(0).integers(2**64, size=sum(lengths), dtype=np.uint64)

@@ -19,7 +19,7 @@ KINDS = [("assign", ASSIGN, 6), ("access", "(AKIA[A-Z0-9]+)", 20), ("hex", "([0-
 
 def base_by_hand(text: str | None) -> list[tuple]:
     spans = [
-        (kind, *match.span(1))
+        (kind, *match.span())
         for kind, pattern, least in KINDS
         for match in re.finditer(pattern, text or "")
         if len(match[1]) >= least
@@ -78,6 +78,13 @@ def test_the_tagger_adds_what_the_patterns_miss(spark, tagger):
     ] == list(cases.values())
 
 
+def test_an_assignment_spans_its_whole_match_and_only_its_value_must_be_long():
+    texts = pa.array(["é Token = 'abcdef'", "password=abcde", f"secret:{'0f' * 12}"])
+    assert secret_scan.pattern_spans(texts) == [
+        (0, "assign", 2, 17), (2, "assign", 0, 31), (2, "hex", 7, 31)
+    ]
+
+
 def test_pattern_spans_stay_among_odd_rows(spark, odd_docs, tagger):
     texts = [
         f'🧿 API_KEY" : "{"ab12" * 7}" token=AKIA{"X" * 16} AKIA{"X" * 15} {"f" * 23}',

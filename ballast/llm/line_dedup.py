@@ -9,8 +9,8 @@ taking part as one item. An edit spoils only the few shingles (runs of words) ar
 lines share one of their rarest shingles, at about the same place; it also flips at most two bits of
 a line's sketch. Where two groups pass both filters, their lines are verified too.
 
-Words are compared by 32-bit hashes, and whole lines by 64-bit ones. Texts are read twice, and only
-move if their losses are too many to broadcast.
+Words are compared by 32-bit hashes, and whole lines by 64-bit ones. Texts are read twice. If their
+losses are too many to broadcast, they are read once more, and those that lose lines are shuffled.
 """
 
 from collections.abc import Iterator
@@ -45,6 +45,7 @@ from ballast.llm.tables import (
     broadcast_if_few,
     row_key,
     spare_name,
+    sparse_join,
     store,
     stores_result,
     tasks_for,
@@ -391,7 +392,7 @@ def _simhash_classes(lines: DataFrame, count: int, method: FuzzyLines) -> DataFr
 
 def _among(rows: DataFrame, wanted: DataFrame, column: str) -> DataFrame:
     values = store(wanted.select(column).distinct())
-    return rows.join(broadcast_if_few(values, values.count()), column, "left_semi")
+    return sparse_join(rows, values, column, values.count())
 
 
 @stores_result
@@ -410,7 +411,7 @@ def _outlines(labelled: DataFrame) -> DataFrame:
         .agg(F.min("size"), F.max("size"), F.max("flips"))
         .toDF("label", "least", "most", "radius")
     )
-    return roots.join(broadcast_if_few(spans, spans.count()), "label", "left").select(
+    return sparse_join(roots, spans, "label", spans.count(), outer=True).select(
         F.col("label").alias("id"),
         "sketch",
         F.least("least", "size").alias("least"),
@@ -427,7 +428,7 @@ def _neighbourhoods(
     excerpt = F.substring("words", 1, 4 * EXCERPT_WORDS).alias("words")
     sample = bounded_sample(lines, EXCERPTS, uniform("digest"), excerpt).toArrow()["words"]
     keys = partial(method.shingle_keys, word_commonness(sample))
-    labelled = lines.join(broadcast_if_few(known, known.count()), "id", "left").withColumn(
+    labelled = sparse_join(lines, known, "id", known.count(), outer=True).withColumn(
         "label", F.coalesce("component", "id")
     )
     by_label = labelled.withColumn("id", F.col("label"))
@@ -458,7 +459,7 @@ def _replaced(lines: DataFrame, method: FuzzyLines) -> DataFrame:
     if method.complete:
         classes = _completed(distinct, words, classes, method)
     firsts = distinct.select("id", "digest", "place")
-    linked = store(firsts.join(broadcast_if_few(classes, classes.count()), "id"))
+    linked = store(sparse_join(firsts, classes, "id", classes.count()))
     keepers = linked.groupBy("component").agg(F.min("place").alias("keeper"))
     later = lookup(linked, keepers, ["component"]).where(F.col("place") != F.col("keeper"))
     return later.select("digest", "place", "keeper")
@@ -506,8 +507,7 @@ def dedup_lines(docs: DataFrame, method: FuzzyLines = FuzzyLines()) -> DataFrame
     staying = F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), F.col(removed))
     shortened = F.array_join(F.transform(staying, lambda number: F.col(lines)[number]), "\n")
     return (
-        docs.withColumn(key, row_key())
-        .join(broadcast_if_few(losses, total), key, "left")
+        sparse_join(docs.withColumn(key, row_key()), losses, key, total, outer=True)
         .withColumn(lines, F.split("text", "\n"))
         .withColumns(
             {

@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from ballast.llm.batches import release_memory, run_starts
 from ballast.llm.components import connected_components, lowest_connected
-from ballast.llm.tables import broadcast_if_few, store, stores_result, tasks_for
+from ballast.llm.tables import broadcast_if_few, sparse_join, store, stores_result, tasks_for
 from ballast.operators.skew import lookup, task_count
 
 HUBS = 8
@@ -267,7 +267,7 @@ class Linker:
         self, members: DataFrame, count: int, known: DataFrame | None, patience: float
     ) -> tuple[DataFrame, DataFrame]:
         """The classes after one pass, and the members of groups that it may not have settled."""
-        loaded = self.payloads.join(broadcast_if_few(members, count), "id")
+        loaded = sparse_join(self.payloads, members, "id", count)
         weighed = store(loaded.withColumn("weight", self.weight.cast("long")))
         tested = self._link(_blocks(weighed, self.block_weight, patience), count, patience)
         links = tested.select("id", "label")
@@ -277,7 +277,7 @@ class Linker:
     def _across_blocks(self, members: DataFrame) -> DataFrame:
         tiles = store(_remaining_tiles(members, self.block_weight))
         count = tiles.count()
-        loaded = self.payloads.join(broadcast_if_few(tiles, count), "id")
+        loaded = sparse_join(self.payloads, tiles, "id", count)
         return self._link(loaded, count, math.inf).select("id", "label")
 
     def _link(

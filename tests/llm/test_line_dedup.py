@@ -342,6 +342,19 @@ def test_a_crowd_in_many_blocks_is_grouped_as_by_testing_all_pairs(spark):
         ]
 
 
+def test_untouched_texts_are_not_shuffled_when_nothing_can_be_broadcast(spark):
+    draw = random.Random(0)
+    lines = [" ".join(f"{draw.getrandbits(40):x}" for _ in range(200)) for _ in range(2000)]
+    docs = documents(spark, list(enumerate([*lines, f"{lines[0]} more", lines[1]])))
+
+    def run():
+        assert rows_of(dedup_lines(docs), "text") == [(t,) for t in sorted([*lines, "", ""])]
+
+    nothing_small = {MAX_BROADCAST_ROWS: "0", "spark.sql.autoBroadcastJoinThreshold": "-1"}
+    with support.settings(spark, nothing_small):
+        assert support.shuffled_bytes(spark, run) < 20 * 200 * len(lines)
+
+
 def test_odd_rows_without_repeats_are_left_as_they_are(odd_docs):
     result = dedup_lines(with_clashes(odd_docs, "n_removed", "lines"))
     assert rows_of(result, "doc_id", "text") == rows_of(odd_docs, "doc_id", "text")

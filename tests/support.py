@@ -45,6 +45,19 @@ def settings(spark: SparkSession, changes: dict[str, str]) -> Iterator[None]:
                 spark.conf.set(key, value)
 
 
+def shuffled_bytes(spark: SparkSession, action: Callable[[], object]) -> int:
+    """How many bytes the jobs of `action` write to shuffles."""
+    context = spark.sparkContext._jsc.sc()
+
+    def so_far() -> int:
+        context.listenerBus().waitUntilEmpty()
+        return context.statusStore().executorSummary("driver").totalShuffleWrite()
+
+    before = so_far()
+    action()
+    return so_far() - before
+
+
 def side_by_side(action: Callable[[str], object], names: Iterable[str]) -> dict[str, Future]:
     """Finish `action` for every name. Small Spark jobs mostly wait, so several run at a time."""
     with ThreadPoolExecutor(max_workers=4) as pool:

@@ -67,7 +67,7 @@ SKETCH_LANES, WIDE_LANES, FOLDED_LANES = 16, 64, 4
 # Splitting a bucket costs a line as much as thousands of sketch tests, so smaller ones stay whole.
 CROWDED_BUCKET = 4096
 
-STRIP = 48
+STRIP, PAIRS_AT_ONCE = 48, 1 << 15
 
 # The filters tell words apart by so many bits. Words that they confuse only add candidates.
 FILTER_BITS = 22
@@ -282,12 +282,17 @@ class FuzzyLines:
             for first in range(0, len(own), STRIP):
                 strip = slice(first, first + STRIP)
                 near = slice(first, ends[strip].max())
+                if hopeful[own[near]].all():
+                    continue
                 spare = np.maximum.outer(flips[strip], flips[near]) + slack[strip, None]
                 for lane in lanes:
                     spare -= np.bitwise_count(lane[strip, None] ^ lane[near])
                 a, b = np.divmod(np.flatnonzero(spare >= -slack[near]), spare.shape[1])
-                if (pairs := own[first + np.array([a, b])[:, a < b]]).size:
-                    hopeful[pairs[:, close(*pairs)]] = True
+                pairs = own[first + np.array([a, b])[:, a < b]]
+                for start in range(0, pairs.shape[1], PAIRS_AT_ONCE):
+                    some = pairs[:, start : start + PAIRS_AT_ONCE]
+                    some = some[:, ~hopeful[some].all(axis=0)]
+                    hopeful[some[:, close(*some)]] = True
         return hopeful
 
     def edit_test(self, rows: pa.Table) -> PairTest:

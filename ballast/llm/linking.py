@@ -24,6 +24,7 @@ from ballast.llm.batches import release_memory, run_starts
 from ballast.llm.components import connected_components, lowest_connected
 from ballast.llm.tables import broadcast_if_few, sparse_join, store, stores_result, tasks_for
 from ballast.operators.skew import lookup, task_count
+from ballast.operators.skew import tiles as in_tiles
 
 HUBS = 8
 
@@ -36,6 +37,10 @@ BLOCKS_AT_ONCE = 8
 # Once every core is busy, another task is worth its start only for so many members.
 TASK_MEMBERS = 1 << 16
 
+# Large groups are screened in blocks of so many members. Screening grows with the square of a
+# group, so above the second number it is cheaper to split the group by a second key.
+SCREEN_BLOCK, MOST_SCREENED = 1 << 14, 1 << 18
+
 # Takes two arrays of row numbers and tells which of those pairs are linked.
 PairTest = Callable[[np.ndarray, np.ndarray], np.ndarray]
 
@@ -216,20 +221,26 @@ class Linker:
     def neighbourhoods(self, memberships: DataFrame, screen: Screen | None = None) -> DataFrame:
         """Unions of whole classes, found in linear time among members of little weight.
 
-        A group of more than `patience` members is not tested, but taken for connected.
+        A group of more than `patience` members is not tested. Those of its members that the
+        `screen` does not clear are taken for connected.
         """
-        hub = F.when(F.count("*") > self.patience, F.min("id")).alias("hub")
-        large = store(memberships.groupBy("group").agg(hub).dropna())
-        members = memberships.join(broadcast_if_few(large, large.count()), "group", "left")
-        count = memberships.count()
-        small = broadcast_if_few(members.where(F.col("hub").isNull()), count)
+        sizes = memberships.groupBy("group").agg(F.count("*").alias("crowd"))
+        large = store(sizes.where(F.col("crowd") > self.patience))
+        count, crowds = memberships.count(), large.count()
+        members = memberships.join(broadcast_if_few(large, crowds), "group", "left")
+        small = broadcast_if_few(members.where(F.col("crowd").isNull()), count)
         tiles = self.payloads.join(small, "id").withColumns(
             {"tile": F.col("group"), "label": F.col("id"), "weight": self.weight.cast("long")}
             | {"host": F.lit(True), "turn": F.lit(0), "reported": F.lit(False)}
         )
-        links = self._link(tiles.drop("hub"), count, math.inf, screen).select("id", "label")
-        stars = store(members.select("id", "hub").dropna().distinct())
-        return _with_roots(connected_components(links.union(stars)))
+        links = self._link(tiles.drop("crowd"), count, math.inf, screen).select("id", "label")
+        if crowds:
+            suspects = members.where(F.col("crowd").isNotNull())
+            suspects = self._screened(suspects, screen) if screen else suspects
+            hubs = suspects.groupBy("group").agg(F.min("id").alias("hub"))
+            stars = suspects.join(broadcast_if_few(hubs, crowds), "group").select("id", "hub")
+            links = links.union(store(stars.distinct()))
+        return _with_roots(connected_components(links))
 
     @stores_result
     def classes(
@@ -257,6 +268,21 @@ class Linker:
             classes = connected_components(classes.union(across))
         return _with_roots(classes)
 
+    def _screened(self, members: DataFrame, screen: Screen) -> DataFrame:
+        """The `members` of groups of size `crowd` that may have a link within their group."""
+
+        def hopeful(tile: pa.Table) -> pa.Table:
+            return tile.select(["group", "id"]).filter(screen(tile))
+
+        fits = F.col("crowd") <= MOST_SCREENED
+        screened, others = (members.where(part).select("group", "id") for part in (fits, ~fits))
+        tiled = in_tiles(screened, ["group"], "id", SCREEN_BLOCK)
+        tiled = store(tiled.select("group", "id", F.xxhash64("group", "low", "high").alias("tile")))
+        count = tiled.count()
+        tasks = min(tasks_for(tiled, count, TASK_MEMBERS), task_count(tiled))
+        loaded = sparse_join(self.payloads, tiled, "id", count).repartition(tasks, "tile")
+        return store(loaded.groupBy("tile").applyInArrow(hopeful, screened.schema).union(others))
+
     def _first_pass(
         self, memberships: DataFrame, known: DataFrame | None
     ) -> tuple[DataFrame, DataFrame]:

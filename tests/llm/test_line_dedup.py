@@ -9,8 +9,9 @@ import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
-from ballast.llm import line_dedup, queries, simhash
+from ballast.llm import line_dedup, linking, queries, simhash
 from ballast.llm.batches import offsets_of, pack
 from ballast.llm.collisions import NOTE_BITS
 from ballast.llm.edit_distance import edit_distance, edits_with_one_gap, within_edits
@@ -273,6 +274,22 @@ def test_doubling_a_crowd_of_templated_lines_doubles_the_pair_tests(spark):
     assert pair_tests(20_000) < 2.3 * pair_tests(10_000)
 
 
+def test_lines_that_only_share_a_phrase_with_a_crowd_are_not_verified(spark, monkeypatch):
+    monkeypatch.setattr(linking, "SCREEN_BLOCK", 100)
+    lines = [" ".join(f"w{n}x{word}" for word in range(40)) for n in range(200)]
+    lines += [edited(line, 8, n) for n, line in enumerate(lines[:20])]
+    sketches, method = line_dedup._narrow_sketches(packed(lines)).to_pylist(), FuzzyLines()
+    outlines = support.frame(
+        spark,
+        "id long, sketch binary, least long, most long, radius long",
+        [(n, sketch, 40, 40, 0) for n, sketch in enumerate(sketches)],
+    )
+    linker = linking.Linker(outlines, method.sketch_test, F.lit(1), 512, patience=50)
+    bucket = support.frame(spark, "group long, id long", [(0, n) for n in range(220)])
+    near = linker.neighbourhoods(bucket, method.sketch_screen)
+    assert rows_of(near, "id", "component") == [(n, 0) for n in [*range(20), *range(200, 220)]]
+
+
 def test_very_long_lines_are_linked_exactly_at_the_threshold(spark):
     line = sentence(3, 60_000).lower()[:-1]
     rows = [(1, line), (2, reworded(line, 6000, 0)), (3, edited(line, 12_001, 1))]

@@ -27,6 +27,7 @@ from ballast.llm import simhash
 from ballast.llm.batches import (
     as_lists,
     by_piece,
+    gathered,
     offsets_of,
     owners_of,
     pack,
@@ -41,7 +42,6 @@ from ballast.llm.edit_distance import edits_with_one_gap, within_edits
 from ballast.llm.linking import Linker, PairTest
 from ballast.llm.prefixes import prefix_buckets
 from ballast.llm.tables import (
-    bounded_sample,
     broadcast_if_few,
     row_key,
     spare_name,
@@ -49,7 +49,6 @@ from ballast.llm.tables import (
     store,
     stores_result,
     tasks_for,
-    uniform,
     whole_text,
 )
 from ballast.llm.words import ALPHANUMERIC, GOLDEN, Words, scramble, sequence_hashes
@@ -72,8 +71,8 @@ STRIP, PAIRS_AT_ONCE = 48, 1 << 15
 # The filters tell words apart by so many bits. Words that they confuse only add candidates.
 FILTER_BITS = 22
 
-# Word frequencies are estimated from so many excerpts. They affect the work, never the result.
-EXCERPTS, EXCERPT_WORDS, WORD_SLOTS = 30_000, 200, 1 << 19
+# Words are counted in so many slots, which are added up in stripes. Counts affect only the work.
+WORD_SLOTS, STRIPES = 1 << 19, 64
 
 WIDE_PUNCTUATION = r"[^\x00-\x7F\p{L}\p{N}\p{M}]"
 UNSPACED_CHARACTER = r"[\p{Han}\p{Hiragana}\p{Katakana}\p{Thai}]"
@@ -88,10 +87,39 @@ def normalised_words(lines: pa.Array) -> Words:
     return Words.of(lines, ALPHANUMERIC)
 
 
-def word_commonness(lines: pa.Array) -> np.ndarray:
-    """For each slot of word hashes, how often packed `lines` hit it, on a logarithmic scale."""
-    counts = np.bincount(unpack(lines, np.uint32)[0] % WORD_SLOTS, minlength=WORD_SLOTS)
-    return (2 * np.log2(1 + 2 * counts)).astype(np.uint8)
+def _slot_counts(lines: pa.Array, times: np.ndarray | None = None) -> np.ndarray:
+    return np.bincount(unpack(lines, np.uint32)[0] & (WORD_SLOTS - 1), times, WORD_SLOTS)
+
+
+def word_commonness(lines: pa.Array, times: np.ndarray | None = None) -> np.ndarray:
+    """For each slot of word hashes, how often packed `lines` hit it, on a logarithmic scale.
+
+    Each word counts once, or so many `times`.
+    """
+    return (2 * np.log2(1 + 2 * _slot_counts(lines, times))).astype(np.uint8)
+
+
+def _corpus_commonness(lines: DataFrame) -> np.ndarray:
+    """The `word_commonness` of all `words` of all `lines`. Only the slots' totals are collected."""
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        counts = np.zeros(WORD_SLOTS, np.int64)
+        for table in gathered(batches, counts.nbytes):
+            counts += _slot_counts(table["words"])
+        stripes = pack_rows(counts.reshape(STRIPES, -1))
+        yield pa.record_batch({"stripe": np.arange(STRIPES), "counts": stripes})
+
+    def total(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        counts = np.zeros((STRIPES, WORD_SLOTS // STRIPES), np.int64)
+        for batch in batches:
+            for stripe, part in zip(*batch.to_pydict().values()):
+                counts[stripe] += np.frombuffer(part, np.int64)
+        slots = np.flatnonzero(counts).astype(np.uint32)
+        yield pa.record_batch({"slot": pack_rows(slots[:, None]), "times": counts.take(slots)})
+
+    parts = lines.select("words").mapInArrow(count, "stripe long, counts binary")
+    totals = parts.repartition("stripe").mapInArrow(total, "slot binary, times long").toArrow()
+    return word_commonness(totals["slot"], totals["times"].to_numpy())
 
 
 def _numbered(lines: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -430,9 +458,7 @@ def _neighbourhoods(
     lines: DataFrame, words: int, known: DataFrame, method: FuzzyLines
 ) -> DataFrame:
     """Memberships that put `lines` into one group if a link between them may yet be missing."""
-    excerpt = F.substring("words", 1, 4 * EXCERPT_WORDS).alias("words")
-    sample = bounded_sample(lines, EXCERPTS, uniform("digest"), excerpt).toArrow()["words"]
-    keys = partial(method.shingle_keys, word_commonness(sample))
+    keys = partial(method.shingle_keys, _corpus_commonness(lines))
     labelled = sparse_join(lines, known, "id", known.count(), outer=True).withColumn(
         "label", F.coalesce("component", "id")
     )

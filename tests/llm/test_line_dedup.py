@@ -194,6 +194,12 @@ def test_the_screen_keeps_exactly_the_rows_with_a_partner_in_their_tile():
     assert np.flatnonzero(method.sketch_screen(rows)).tolist() == with_partner.tolist()
 
 
+def test_word_counts_cover_every_word_of_every_line(spark):
+    words = packed([*(f"the w{n}" for n in range(40_000)), "the " * 500 + "end"])
+    lines = spark.createDataFrame(pa.table({"words": words})).repartition(3)
+    np.testing.assert_array_equal(line_dedup._corpus_commonness(lines), word_commonness(words))
+
+
 def test_a_line_has_the_same_word_set_wherever_it_stands_in_a_batch():
     lines = ["", "a", "a a a", "b a b a", *(sentence(n, 1 + n % 9) for n in range(2500))]
     together = line_dedup._word_sets(packed(lines)).to_pylist()

@@ -13,12 +13,12 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ballast.functions.cleaning import is_finite
-from ballast.functions.clock import DAY, MINUTE, period_number, period_start
+from ballast.functions.clock import DAY, HOUR, MINUTE, period_number, period_start
 from ballast.operators.calendar import with_next_open
 from ballast.operators.ranking import first_per_key
-from ballast.operators.skew import lookup
+from ballast.operators.skew import lookup, sifted, spread
 from ballast.operators.ticks import TRADE_ORDER, priced_ticks, session_ticks
-from ballast.session import materialise
+from ballast.session import materialise, materialise_large
 
 # Seconds per period on each level. The level after the last is that of single prints.
 PERIODS = (DAY, 15 * MINUTE, 15)
@@ -31,8 +31,15 @@ def _enclosing(time: str, level: int) -> Column:
     return (period_number(time, PERIODS[level - 1]) if level else F.lit(0)).cast("long")
 
 
-def _ladder(prints: DataFrame, level: int) -> DataFrame:
-    """The `shares` traded at each `price` in each period of a level, `within` a longer one."""
+def _asked_for(prints: DataFrame, orders: DataFrame, level: int) -> DataFrame:
+    """The prints `within` the periods that `orders` look into on a level, and few others."""
+    placed = prints.withColumn("within", _enclosing("ts", level))
+    return sifted(placed, orders, ["ticker", "within"])
+
+
+def _ladder(prints: DataFrame, orders: DataFrame, level: int) -> DataFrame:
+    """The `shares` traded at each `price` in a level's periods, `within` those of `orders`."""
+    prints = _asked_for(prints, orders, level)
     if level == PRINTS:
         ladder = prints.withColumn("start", F.col("ts"))
     else:
@@ -103,26 +110,26 @@ def paper_fills(orders: DataFrame, ticks: DataFrame, calendar: DataFrame) -> Dat
     recent = orders.where(is_valid & (F.col("qty") > 0) & (submitted >= first.cast("date")))
     live = materialise(_with_terms(recent, calendar))
     traded = priced_ticks(session_ticks(ticks, calendar)).where(F.col("shares") > 0)
-    wanted = lookup(traded, live.select("ticker").distinct(), ["ticker"], "left_semi")
-    prints = materialise(wanted.distinct())
-    ladders = [_ladder(prints, level) for level in range(PRINTS + 1)]
+    # Prints of one hour are kept together, so that tasks add them up before the later shuffles.
+    wanted = sifted(traded, live, ["ticker"]).withColumn("hour", period_number("ts", HOUR))
+    prints = materialise_large(spread(wanted, "ticker", "hour").distinct().drop("hour"))
 
-    by_day = ladders[PRINTS].withColumn("within", period_number("ts", DAY))
+    at_opening = live.where(lasts == "opg").withColumn("within", _enclosing("next_open", 1))
+    by_day = _asked_for(prints, at_opening, 1).withColumn("start", F.col("ts"))
     openings = first_per_key(by_day, ["ticker", "within"], TRADE_ORDER)
-    at_opening = live.where(lasts == "opg").withColumn("within", period_number("next_open", DAY))
     parts = [_offers(at_opening, openings, PRINTS, F.lit(True))]
-    for level, ladder in enumerate(ladders):
+    for level in range(PRINTS + 1):
         waiting = live.where(lasts != "opg").withColumn("within", _enclosing("submitted_at", level))
         later = start >= submitted if level == PRINTS else start > submitted
         in_force = (lasts != "day") | (start < F.col("closes"))
-        parts.append(_offers(waiting, ladder, level, later & in_force))
+        parts.append(_offers(waiting, _ladder(prints, waiting, level), level, later & in_force))
 
     offers = _needed(reduce(DataFrame.union, parts))
     for level in range(1, PRINTS + 1):
         offers = materialise(offers)
         completes = (F.col("level") == level - 1) & (F.col("taken") < F.col("shares"))
         opened = offers.where(completes).select(*TERMS, _enclosing("start", level).alias("within"))
-        finer = _offers(opened, ladders[level], level, F.lit(True))
+        finer = _offers(opened, _ladder(prints, opened, level), level, F.lit(True))
         offers = _needed(offers.where(~completes).drop("taken").union(finer))
 
     fills = offers.groupBy("order_id").agg(

@@ -5,6 +5,7 @@ import re
 import pytest
 from pyspark.sql import DataFrame
 
+from ballast import session
 from ballast.plans.history import History
 from ballast.queries.catalog import QUERIES
 from ballast.sources.tables import Table
@@ -37,6 +38,7 @@ def plans_of(spark, awkward, monkeypatch):
     frame_class = type(spark.range(0))
     monkeypatch.setattr(frame_class, "checkpoint", recording(frame_class.checkpoint, 0))
     monkeypatch.setattr(Table, "_write", recording(Table._write, 1))
+    monkeypatch.setattr(session, "_write_scratch", recording(session._write_scratch, 0))
 
     def run(*names: str) -> str:
         with settings(spark, {"spark.sql.maxMetadataStringLength": "1000"}):

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from ballast.functions.cleaning import is_finite
 from ballast.functions.clock import microseconds
 from ballast.operators.ranking import first_per_key, top_n
-from ballast.operators.skew import lookup
+from ballast.operators.skew import lookup, sifted
 from ballast.operators.ticks import priced_ticks
 from ballast.session import materialise
 
@@ -18,6 +18,9 @@ PATIENCE = dt.timedelta(minutes=30)
 CELL_BITS = (26, 20, 14, 8, 2)
 TICKS_PER_CELL = 1024
 
+# Ticks are sifted by cells of 18 minutes, so that an order adds only a few keys to the sieve.
+SIEVE_BITS = 30
+
 
 def new_limit_orders(order_log: DataFrame) -> DataFrame:
     """The records that announce a limit order with a finite limit."""
@@ -38,7 +41,8 @@ def first_touches(
     Pairing each order with every tick of its half hour is quadratic in a busy ticker. Orders meet
     the price range of each cell of time instead, and only follow the first two cells that reach
     their limit: the first may have done so before the order existed, but then the second holds
-    the answer. Cells are refined until they hold about `ticks_per_cell` ticks.
+    the answer. Cells are refined until they hold about `ticks_per_cell` ticks. Ticks of cells in
+    which no order waits are dropped where they are read.
     """
     trades = priced_ticks(ticks).select(
         F.col("ticker").alias("symbol"),
@@ -53,10 +57,11 @@ def first_touches(
     )
 
     bits = CELL_BITS[0]
+    placed = trades.withColumn("cell", F.shiftright("at", SIEVE_BITS))
+    trades = sifted(placed, _per_cell(waiting, SIEVE_BITS), ["symbol", "cell"]).drop("cell")
     ranges = materialise(_price_ranges(trades, bits))
     crowd = ranges.agg(F.max("n_ticks")).first()[0] or 0
-    cells = F.sequence(F.shiftright("first", bits), F.shiftright("last", bits))
-    leads = lookup(waiting.withColumn("cell", F.explode(cells)), ranges, ["symbol", "cell"])
+    leads = lookup(_per_cell(waiting, bits), ranges, ["symbol", "cell"])
     leads = _first_two(leads, waiting.columns)
     for finer in CELL_BITS[1:]:
         if crowd >> (CELL_BITS[0] - bits) <= ticks_per_cell:
@@ -71,11 +76,19 @@ def first_touches(
     touching = lookup(placed, leads, ["symbol", "cell"]).where(
         F.col("at").between(F.col("first"), F.col("last")) & _reaches("touch_price", "touch_price")
     )
-    return first_per_key(touching, ["record_id"], ["touch_ts", "tick_id"]).select(
+    # A minimum holds one row per order, where ranking would sort all its pairs with a tick.
+    moments = touching.groupBy(*waiting.columns).agg(F.min("at").alias("at"))
+    tied = lookup(trades, moments, ["symbol", "at"]).where(_reaches("touch_price", "touch_price"))
+    return first_per_key(tied, ["record_id"], ["touch_ts", "tick_id"]).select(
         "record_id", "order_id", "symbol", "tick_id", "touch_ts", "touch_price"
     )
 
 
+def _per_cell(waiting: DataFrame, bits: int) -> DataFrame:
+    cells = F.sequence(F.shiftright("first", bits), F.shiftright("last", bits))
+    return waiting.withColumn("cell", F.explode(cells))
+
+
 def _price_ranges(trades: DataFrame, bits: int) -> DataFrame:
     return trades.groupBy("symbol", F.shiftright("at", bits).alias("cell")).agg(
         F.min("touch_price").alias("low"),

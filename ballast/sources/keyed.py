@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 
 from ballast.operators.ranking import Order, first_per_key
+from ballast.operators.skew import batch_count
 from ballast.sources.tables import Table, Transform
 
 
@@ -37,14 +38,20 @@ class KeyedTable(Table):
         rows: DataFrame,
         partitions: list[str] | None = None,
         retain: Transform = lambda rows: rows,
+        rows_per_task: int | None = None,
     ) -> list[str]:
         """Offer `rows`; each takes its key's place if it is preferred to the row there.
 
         Returns their `partitions`, which a caller who knows them may pass. In those, only what
         passes `retain` is kept.
+
+        By default each task sorts all it reads, to thin out frequent keys before the shuffle. Where
+        keys hardly repeat, `rows_per_task` deals the rows out in portions of that size instead.
         """
         touched = self.partitions_of(rows) if partitions is None else partitions
         if touched:
             rivals = self.read(touched).union(rows.select(*self.schema.names))
+            if rows_per_task:
+                rivals = rivals.repartition(batch_count(rivals, rows_per_task), *self.keys)
             self.replace_partitions(retain(first_per_key(rivals, self.keys, self.prefer)), touched)
         return touched

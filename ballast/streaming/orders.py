@@ -11,6 +11,8 @@ from ballast.operators.ticks import priced_ticks
 from ballast.operators.touches import first_touches, new_limit_orders
 from ballast.streaming.job import StreamJob
 
+TICKS_PER_TASK = 500_000
+
 
 class OrderFills(StreamJob):
     """Keeps each order's newest record in `order_states`; the result totals them per holding."""
@@ -54,7 +56,7 @@ class LimitTouches(StreamJob):
         earlier = self.ticks.read({hour + step for (hour,) in order_hours for step in (0, 1)})
 
         self.orders.upsert(new_orders)
-        tick_hours = self.ticks.upsert(new_ticks)
+        tick_hours = self.ticks.upsert(new_ticks, rows_per_task=TICKS_PER_TASK)
         reached = {max(int(hour) - step, 0) for hour in tick_hours for step in (0, 1)}
         days = {dt.date.min + dt.timedelta(hours=hour) for hour in reached}
         waiting = self.orders.read(days).where(submitted.isin([*reached]))

@@ -4,7 +4,8 @@ import datetime as dt
 
 import pytest
 
-from ballast.operators import paper
+from ballast.operators import paper, touches
+from ballast.plans.warehouse import LIMIT_ORDERS
 from ballast.sources.inputs import SCHEMAS
 from tests.support import day, frame, moment, rows_of, settings, shuffled_bytes
 
@@ -42,3 +43,13 @@ def test_paper_trading_shuffles_the_whole_feed_only_once(spark, ticks):
 
     once = shuffled_bytes(spark, ticks.repartition("tick_id").toArrow)
     assert shuffled_bytes(spark, run) < 1.5 * once
+
+
+def test_ticks_that_no_limit_order_waits_for_are_not_shuffled(spark, ticks):
+    orders = frame(spark, LIMIT_ORDERS, [(1, 1, "A0", "sell", 13.0, OPENING)])
+
+    def run():
+        assert rows_of(touches.first_touches(orders, ticks), "record_id", "tick_id") == [(1, 3)]
+
+    once = shuffled_bytes(spark, ticks.repartition("tick_id").toArrow)
+    assert shuffled_bytes(spark, run) < 0.5 * once

@@ -9,7 +9,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Most numbers in one stack of square matrices, which bounds the memory of a task.
+# Most numbers in one stack of matrices, which bounds the memory of a task.
 STACK_CELLS = 200_000
 
 
@@ -26,12 +26,15 @@ def as_lists(stack: np.ndarray) -> pa.ListArray:
     return pa.ListArray.from_arrays(offsets, pa.array(stack.ravel(), from_pandas=True))
 
 
-def rows_by_length(lists: pa.ListArray) -> Iterator[np.ndarray]:
-    """Row numbers of the non-empty lists, in chunks whose lists are equally long."""
+def rows_by_length(lists: pa.ListArray, depth: int = 0) -> Iterator[np.ndarray]:
+    """Row numbers of the non-empty lists, in chunks whose lists are equally long.
+
+    A chunk fits a stack both as square matrices and with `depth` numbers for each item.
+    """
     lengths = as_numpy(lists.value_lengths().fill_null(0))
     for length in np.unique(lengths[lengths > 0]).tolist():
         rows = np.flatnonzero(lengths == length)
-        step = max(1, STACK_CELLS // max(length, 8) ** 2)
+        step = max(1, STACK_CELLS // max(max(length, 8) ** 2, length * depth))
         for start in range(0, len(rows), step):
             yield rows[start : start + step]
 

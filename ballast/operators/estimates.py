@@ -131,7 +131,7 @@ def _models(
     stop = panel.days.searchsorted(as_of, side="right")
     start = 0 * stop if max_age_days is None else panel.days.searchsorted(as_of - max_age_days)
     tickers, models = portfolios["tickers"].combine_chunks(), []
-    for rows in rows_by_length(tickers):
+    for rows in rows_by_length(tickers, int((stop - start).max(initial=0))):
         members = panel.rows_of(tickers.take(rows).flatten()).reshape(len(rows), -1, 1)
         in_view = stop[rows, None] + np.arange(-(stop - start)[rows].max(initial=1), 0)
         in_view[in_view < start[rows, None]] = -1

@@ -17,6 +17,9 @@ from ballast.strategy import DEFAULT, Strategy
 
 PICKS_PER_BATCH = 20_000
 
+# A task lays a batch's series out as one matrix.
+SERIES_PER_BATCH = 4_000
+
 
 class Allocator:
     """The strategy as of the latest date of a quote history.
@@ -108,4 +111,4 @@ class Allocator:
 
     def _batches(self, dates: int) -> int:
         """How many batches to estimate in. No date has more picks than there are members."""
-        return batch_count(self.members, PICKS_PER_BATCH / max(dates, 1))
+        return batch_count(self.members, min(PICKS_PER_BATCH / max(dates, 1), SERIES_PER_BATCH))

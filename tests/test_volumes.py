@@ -1,10 +1,14 @@
 """How much the heavy jobs shuffle and hold in memory, on made-up markets."""
 
 import datetime as dt
+import tracemalloc
 
+import numpy as np
+import pyarrow as pa
 import pytest
 
-from ballast.operators import paper, touches
+from ballast.functions.arrays import Panel
+from ballast.operators import estimates, paper, touches
 from ballast.plans.warehouse import LIMIT_ORDERS
 from ballast.sources.inputs import SCHEMAS
 from tests.support import day, frame, moment, rows_of, settings, shuffled_bytes
@@ -53,3 +57,18 @@ def test_ticks_that_no_limit_order_waits_for_are_not_shuffled(spark, ticks):
 
     once = shuffled_bytes(spark, ticks.repartition("tick_id").toArrow)
     assert shuffled_bytes(spark, run) < 0.5 * once
+
+
+def test_the_memory_of_risk_models_does_not_grow_with_portfolios_times_days():
+    names, days = [f"T{n}" for n in range(10)], np.arange(300)
+    closes = np.random.default_rng(0).uniform(10, 11, (10, 300))
+    panel = Panel(pa.array(names), days, np.pad(closes, (0, 1), constant_values=np.nan))
+    portfolios = pa.table({"as_of": [day("1971-01-01")] * 2000, "tickers": [names] * 2000})
+    tracemalloc.start()
+    try:
+        models = estimates._models(portfolios, panel, False, None)
+        peak = tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+    assert models["status"].to_pylist() == ["ok"] * 2000
+    assert peak < 30e6

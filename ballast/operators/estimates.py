@@ -20,6 +20,9 @@ from ballast.strategy import DEFAULT, TRADING_DAYS, Strategy
 MODEL_COLUMNS = """
     status string, prices array<double>, mu array<double>, cov array<double>, n_dates array<int>"""
 
+# A universe's portfolios share a batch up to so many tickers, and covariances over all dates.
+SHARING_TICKERS, SHARING_CELLS = 32, 100_000
+
 
 def price_grid(picks: DataFrame, prices: DataFrame, size: int) -> DataFrame:
     """One row per universe and date, with the price of the pick of each rank in `close_<rank>`.
@@ -88,6 +91,7 @@ def risk_models(
     batches: int,
     strategy: Strategy = DEFAULT,
     max_age_days: int | None = None,
+    dates: int = 1,
 ) -> DataFrame:
     """Add to each portfolio what the optimiser needs, as arrays in the order of its `tickers`.
 
@@ -97,10 +101,15 @@ def risk_models(
     `max_age_days` before it.
 
     Portfolios are hashed into `batches`, where the tickers² × dates products happen in a matrix
-    multiplication instead of a self-join. A batch holds the series of picked tickers only, so
-    neither a huge universe nor a popular one, with its many sizes and dates, makes it larger.
+    multiplication instead of a self-join. A batch holds the series of picked tickers only. A
+    universe picks much the same ones at all its sizes and on all of so many `dates`, so these
+    share a batch and one copy of each series. Only large portfolios are dealt out over several.
     """
-    batch = F.pmod(F.xxhash64("universe_id", "portfolio_size", "as_of"), F.lit(batches))
+    size = F.size("tickers").cast("long")
+    parts = F.ceil(size * size * max(dates, 1) / SHARING_CELLS)
+    part = F.struct(size, F.pmod(F.xxhash64("as_of"), parts))
+    apart = F.when((size > SHARING_TICKERS) | (parts > 1), part)
+    batch = F.pmod(F.xxhash64("universe_id", apart), F.lit(batches))
     estimate = partial(_models, compounding=strategy.compounding, max_age_days=max_age_days)
     return apply_with_series(portfolios, batch, prices, estimate, MODEL_COLUMNS)
 

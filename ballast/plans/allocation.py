@@ -11,11 +11,11 @@ from ballast.operators import estimates, momentum, optimiser, picks, quotes
 from ballast.operators.broker import investable_accounts
 from ballast.operators.skew import batch_count
 from ballast.plans.history import History
-from ballast.session import materialise
+from ballast.session import materialise, materialise_large
 from ballast.sources.inputs import Inputs
 from ballast.strategy import DEFAULT, Strategy
 
-PICKS_PER_BATCH = 20_000
+PICKS_PER_BATCH = 200_000
 
 # A task lays a batch's series out as one matrix.
 SERIES_PER_BATCH = 4_000
@@ -94,8 +94,9 @@ class Allocator:
             portfolios = picks.portfolios_of(picked, strategy.portfolio_size)
         else:
             portfolios = picks.account_portfolios(scores, self.members, sizes)
+        batches = self._batches(len(dates))
         models = estimates.risk_models(
-            materialise(portfolios), past.closes(), self._batches(len(dates)), strategy, age
+            materialise_large(portfolios), past.closes(), batches, strategy, age, len(dates)
         )
         return optimiser.optimal_weights(models, strategy)
 

@@ -72,3 +72,28 @@ def test_the_memory_of_risk_models_does_not_grow_with_portfolios_times_days():
         tracemalloc.stop()
     assert models["status"].to_pylist() == ["ok"] * 2000
     assert peak < 30e6
+
+
+@pytest.fixture
+def prices(spark):
+    """A thousand tickers, ten for each universe, over 300 days."""
+    return spark.range(300_000).selectExpr(
+        "string(id % 1000) AS ticker",
+        "date_from_unix_date(int(id div 1000)) AS date",
+        "10 + pmod(xxhash64(id), 1000003) / 1000003D AS price",
+    )
+
+
+def held_daily(spark, dates: int):
+    """The ten tickers of each of a hundred universes, on each of the last `dates` days."""
+    return spark.range(100 * dates).selectExpr(
+        "id % 100 AS universe_id",
+        "10 AS portfolio_size",
+        "date_from_unix_date(int(299 - id div 100)) AS as_of",
+        "transform(sequence(0, 9), n -> string(id % 100 * 10 + n)) AS tickers",
+    )
+
+
+def test_a_series_reaches_a_universe_once_for_all_dates(spark, prices):
+    one, many = (estimates.risk_models(held_daily(spark, n), prices, 64) for n in (1, 20))
+    assert shuffled_bytes(spark, many.toArrow) < 1.2 * shuffled_bytes(spark, one.toArrow)

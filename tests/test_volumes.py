@@ -6,9 +6,10 @@ import tracemalloc
 import numpy as np
 import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
 from ballast.functions.arrays import Panel
-from ballast.operators import estimates, paper, touches
+from ballast.operators import estimates, ledger, paper, touches
 from ballast.plans.warehouse import LIMIT_ORDERS
 from ballast.sources.inputs import SCHEMAS
 from tests.support import day, frame, moment, rows_of, settings, shuffled_bytes
@@ -97,3 +98,18 @@ def held_daily(spark, dates: int):
 def test_a_series_reaches_a_universe_once_for_all_dates(spark, prices):
     one, many = (estimates.risk_models(held_daily(spark, n), prices, 64) for n in (1, 20))
     assert shuffled_bytes(spark, many.toArrow) < 1.2 * shuffled_bytes(spark, one.toArrow)
+
+
+def test_the_ledger_shuffles_no_row_per_holding_and_day(spark, prices):
+    keys, sessions = ["universe_id", "budget"], np.arange(300).astype("datetime64[D]").tolist()
+    budgets = F.explode(F.lit([1000.0 * n for n in range(1, 6)]))
+    targets = held_daily(spark, 300).withColumn("budget", budgets)
+    targets = targets.withColumn("shares", F.array_repeat(F.lit(2).cast("long"), 10))
+    holdings = ledger.carried_holdings(targets.select(*keys).distinct(), targets, keys)
+
+    def run():
+        days = ledger.daily_balances(holdings, prices, sessions, keys, F.col("universe_id") % 8)
+        totals = days.agg(F.count("*"), *map(F.sum, ["n_buys", "n_sells", "n_holdings"]))
+        assert rows_of(totals) == [(150_000, 5000, 0, 1_500_000)]
+
+    assert shuffled_bytes(spark, run) < 12 * 1_500_000

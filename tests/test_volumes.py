@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from ballast.functions.arrays import Panel
-from ballast.operators import estimates, ledger, paper, touches
+from ballast.operators import estimates, ledger, paper, performance, touches
 from ballast.plans.warehouse import LIMIT_ORDERS
 from ballast.sources.inputs import SCHEMAS
 from tests.support import day, frame, moment, rows_of, settings, shuffled_bytes
@@ -113,3 +113,18 @@ def test_the_ledger_shuffles_no_row_per_holding_and_day(spark, prices):
         assert rows_of(totals) == [(150_000, 5000, 0, 1_500_000)]
 
     assert shuffled_bytes(spark, run) < 12 * 1_500_000
+
+
+def test_the_days_of_books_are_shuffled_once_to_be_judged(spark, prices):
+    balances = prices.selectExpr(
+        *("bigint(ticker) % 10 AS universe_id", "1 + double(ticker) AS budget", "date"),
+        *("true AS rebalanced", "price AS value", "0D AS bought_value", "0D AS sold_value"),
+    )
+    benchmarks = balances.where("budget <= 10").selectExpr("universe_id", "date", "1D AS benchmark")
+    books = performance.book_performance(balances, benchmarks, ["universe_id", "budget"])
+
+    def run():
+        assert {(row.n_days, row.benchmark_return) for row in books.collect()} == {(299, 299.0)}
+
+    once = shuffled_bytes(spark, balances.repartition("budget").toArrow)
+    assert shuffled_bytes(spark, run) < 1.5 * once

@@ -42,7 +42,9 @@ def remove_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
     A text that was null or blank to begin with stays. Repeated rows count as one document.
     """
     text = F.col("text")
-    shortened = line_dedup.dedup_lines(_set_aside(docs, "doc_id", "text"))
+    # The text is put back below, and need not travel twice.
+    blank = F.col("row").withField("text", F.lit(""))
+    shortened = line_dedup.dedup_lines(_set_aside(docs, "doc_id", "text").withColumn("row", blank))
     row = F.col("row").withField("text", text).withField("n_chars", F.length(text).cast("long"))
     remaining = shortened.where((F.col("n_removed") == 0) | text.rlike(r"\S"))
     return remaining.select(row.alias("row")).select("row.*")

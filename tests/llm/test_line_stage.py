@@ -19,3 +19,17 @@ def test_each_text_is_handed_over_once(spark, monkeypatch):
     result = corpus_pipeline.remove_repeated_lines(spark, docs, "")
     assert rows_of(result) == [(1, "menu", "a", 4), (2, "story", None, 5)]
     assert repr(given).count("story") == 1
+
+
+def test_shingles_are_ranked_by_the_counts_of_all_words(spark, monkeypatch):
+    commonness, counted = line_dedup.word_commonness, []
+
+    def recording(*words):
+        counted.append(line_dedup._slot_counts(*words).sum())
+        return commonness(*words)
+
+    monkeypatch.setattr(line_dedup, "word_commonness", recording)
+    text = "\n".join([*(f"w{n}" for n in range(31_000)), "long " * 900])
+    docs = frame(spark, DOCUMENTS, [(1, text, "a", len(text))])
+    assert rows_of(corpus_pipeline.remove_repeated_lines(spark, docs, "")) == rows_of(docs)
+    assert counted == [31_900]

@@ -1,28 +1,33 @@
 """A quality classifier learnt by co-training (Blum and Mitchell, 1998).
 
 One logistic model reads a document's content and another its metadata. Both start from the labelled
-documents. In each exchange both score the whole corpus, and each hands the other some of the
-documents that it is sure of, with its verdict as the label. In the end each is calibrated on true
-labels that it was not fitted to, and their log-odds are averaged by how well they did on those.
+documents. In each exchange both score the whole corpus, and each hands the other all the documents
+that it is sure of, with its verdict as the label. In the end each is calibrated on true labels that
+it was not fitted to, and their log-odds are averaged by how well they did on those.
 """
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ballast.llm.batches import as_lists, by_piece
+from ballast.llm.logistic import Examples, fit_logistic, log_losses, margins, sigmoid, totals
 from ballast.llm.quality_views import CONTENT, METADATA, map_views, packed_views, unpack_views
-from ballast.llm.tables import bounded_sample, store, uniform, with_fields
+from ballast.llm.tables import broadcast_if_few, store, stores_result, tasks_for, with_fields
 
 FOLDS = 3
 
 # The columns of each view, and its ridge penalty: shares vary far less than indicators do.
 VIEWS = ((CONTENT, 0.01), (METADATA, 1.0))
 
+# A second task is worth its start for the first number of rows, and one that has to wait for a
+# core for the second.
+FEW_ROWS, TASK_ROWS = 1 << 13, 1 << 17
+
 SCORES = pa.struct(
     {
         "quality_score": pa.float64(),
@@ -33,40 +38,6 @@ SCORES = pa.struct(
 )
 
 
-def sigmoid(log_odds: np.ndarray) -> np.ndarray:
-    return 0.5 + 0.5 * np.tanh(log_odds / 2)
-
-
-def _log_loss(log_odds: np.ndarray, targets: np.ndarray) -> float:
-    return float(np.sum(np.logaddexp(0, log_odds) - targets * log_odds))
-
-
-def _fit_logistic(features, targets, penalty: float, start: np.ndarray | None = None) -> np.ndarray:
-    """Ridge logistic regression by damped Newton steps; the last weight is the intercept."""
-    design = np.column_stack([features.astype(float), np.ones(len(features))])
-    ridge = np.append(np.full(features.shape[1], penalty), 1e-3)
-    weights = np.zeros(len(ridge)) if start is None else start
-
-    def cost(at: np.ndarray) -> float:
-        return _log_loss(design @ at, targets) + ridge @ at**2 / 2
-
-    while True:
-        chances = sigmoid(design @ weights)
-        gradient = design.T @ (chances - targets) + ridge * weights
-        scaled = design * np.sqrt(chances * (1 - chances))[:, None]
-        step = np.linalg.solve(scaled.T @ scaled + np.diag(ridge), gradient)
-        while cost(weights - step) > cost(weights) and gradient @ step > 1e-6:
-            step /= 2
-        if not gradient @ step > 1e-6:
-            return weights
-        weights = weights - step
-
-
-def _margins(weights: np.ndarray, features: np.ndarray) -> np.ndarray:
-    # Not a matrix product, whose rounding would depend on a row's place in its batch.
-    return (features * weights[:-1]).sum(axis=1) + weights[-1]
-
-
 @dataclass(frozen=True)
 class View:
     """A calibrated classifier of one view, with the share of the labels' entropy it explains."""
@@ -76,33 +47,8 @@ class View:
     skill: float
     pseudo_labels: int
 
-    @classmethod
-    def fit(cls, columns: slice, penalty: float, known: pa.Table, taught: pa.Table) -> "View":
-        """Fit to true and pseudo-labels, and scale by Platt's method on held-out true ones."""
-        features = np.vstack([unpack_views(part["views"])[:, columns] for part in (known, taught)])
-        labels = np.append(known["label"].to_numpy(), taught["label"].to_numpy())
-        weights = _fit_logistic(features, labels, penalty)
-        folds = np.append(known["fold"].to_numpy(), np.full(len(taught), -1))
-        held_out = np.zeros(len(known))
-        for fold in range(FOLDS):
-            without = _fit_logistic(
-                features[folds != fold], labels[folds != fold], penalty, weights
-            )
-            held_out[np.flatnonzero(folds == fold)] = _margins(without, features[folds == fold])
-        good = labels[: len(known)] == 1
-        softened = np.where(good, 1 - 1 / (good.sum() + 2), 1 / ((~good).sum() + 2))
-        slope, intercept = _fit_logistic(held_out[:, None], softened, 1e-3)
-        if slope <= 0:
-            # Too few labels to hold any out: a fold has lost a whole class.
-            return cls(columns, weights, 0.0, len(taught))
-        (prior,) = _fit_logistic(np.zeros((len(known), 0)), softened, 0.0)
-        entropy = _log_loss(np.full(len(known), prior), good)
-        skill = 1 - _log_loss(slope * held_out + intercept, good) / entropy
-        calibrated = np.append(slope * weights[:-1], slope * weights[-1] + intercept)
-        return cls(columns, calibrated, max(skill, 0.0), len(taught))
-
     def log_odds(self, views: np.ndarray) -> np.ndarray:
-        return _margins(self.weights, views[:, self.columns])
+        return margins(self.weights, views[:, self.columns])
 
 
 @dataclass(frozen=True)
@@ -133,83 +79,153 @@ class QualityModel:
         )
 
 
-def _labelled(corpus: DataFrame, labels: DataFrame, size: int) -> DataFrame:
-    """Up to `size` ids of the corpus whose labels agree, with that label."""
-    agreed = (
+@stores_result
+def _training_rows(docs: DataFrame, labels: DataFrame, metadata: Sequence[str]) -> DataFrame:
+    """The `views`, `label` and `fold` of each id whose labels agree, and all other distinct views.
+
+    Those have no label, and the fold -1.
+    """
+    corpus = store(docs.select("doc_id", packed_views(docs, metadata).alias("views")))
+    agreed = store(
         labels.groupBy("doc_id")
         .agg(F.avg((F.col("quality").cast("double") > 0).cast("double")).alias("label"))
         .where(F.col("label").isin(0.0, 1.0))
-        .join(corpus.select("doc_id"), "doc_id", "left_semi")
     )
-    return store(bounded_sample(agreed, size, uniform("doc_id"), "doc_id", "label"))
-
-
-def _pseudo_labels(
-    unlabelled: DataFrame, views: Sequence[View], confidence: float, size: int, exchange: int
-) -> list[pa.Table]:
-    """For each view up to `size` documents that it is sure of and the other does not dispute."""
-
-    def verdicts(packed: pa.Array) -> pa.Array:
-        chances = sigmoid(np.column_stack([view.log_odds(unpack_views(packed)) for view in views]))
-        sure = (chances >= confidence).astype(np.int8) - (chances <= 1 - confidence)
-        sure[sure.prod(axis=1) < 0] = 0
-        return as_lists(len(views) * np.arange(len(packed) + 1), sure.ravel())
-
-    def confident(rows: DataFrame) -> DataFrame:
-        by_view = by_piece(F.col("views"), lambda: verdicts, pa.list_(pa.int8()))
-        each = F.posexplode("verdicts").alias("teacher", "verdict")
-        return rows.withColumn("verdicts", by_view).select("*", each).where("verdict != 0")
-
-    counts = dict(confident(unlabelled).groupBy("teacher").count().collect())
-    chances = [(2 * size + 50) / counts[n] if n in counts else 0.0 for n in range(len(views))]
-    draw = uniform(F.lit(exchange), "views")
-    offered = (
-        confident(unlabelled.where(draw < max(chances)))
-        .where(draw < F.lit(chances)[F.col("teacher")])
-        .select("teacher", draw.alias("draw"), "views", ((F.col("verdict") + 1) / 2).alias("label"))
-        .distinct()
-        .toArrow()
-        .sort_by("draw")
+    joined = corpus.join(broadcast_if_few(agreed, agreed.count()), "doc_id", "left")
+    known = (
+        joined.where(F.col("label").isNotNull())
+        .groupBy("doc_id", "label")
+        .agg(F.max("views").alias("views"))
+        .select("views", "label", F.pmod(F.hash("views"), F.lit(FOLDS)).alias("fold"))
     )
-    return [offered.filter(offered["teacher"].to_numpy() == n)[:size] for n in range(len(views))]
+    others = joined.where(F.col("label").isNull()).select("views", "label", F.lit(-1)).distinct()
+    count = corpus.count()
+    tasks = min(count // FEW_ROWS + 1, tasks_for(corpus, count, TASK_ROWS))
+    # A fixed order makes the sums over these rows round alike in every run.
+    return known.union(others).repartition(tasks, "views").sortWithinPartitions("label", "views")
+
+
+def _unpacked(piece: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The views, labels and folds of some training rows. A missing label is NaN."""
+    labels = piece["label"].to_numpy(zero_copy_only=False)
+    return unpack_views(piece["views"]).astype(float), labels, piece["fold"].to_numpy()
+
+
+def _verdicts(teachers: Sequence[View], confidence: float, views: np.ndarray) -> np.ndarray:
+    """A row for each pupil: 1 or -1 where the other view is sure and it does not dispute that."""
+    chances = sigmoid(np.array([teacher.log_odds(views) for teacher in teachers]))
+    sure = (chances >= confidence).astype(np.int8) - (chances <= 1 - confidence)
+    return sure[::-1] * (sure.prod(axis=0) >= 0)
+
+
+@dataclass(frozen=True)
+class _Exchange:
+    """The `counts` of pseudo-labels that each view is handed, which share the weight `worth`."""
+
+    teachers: Sequence[View]
+    confidence: float
+    counts: np.ndarray
+    worth: int
+
+    @classmethod
+    def over(
+        cls, rows: DataFrame, teachers: Sequence[View], confidence: float, worth: int
+    ) -> "_Exchange":
+        def count(piece: pa.RecordBatch) -> list[np.ndarray]:
+            return [np.count_nonzero(_verdicts(teachers, confidence, _unpacked(piece)[0]), axis=1)]
+
+        (counts,) = totals(rows.where(F.col("label").isNull()), count, [len(teachers)])
+        return cls(teachers, confidence, counts, worth)
+
+    def votes(self, views: np.ndarray) -> np.ndarray:
+        """The `_verdicts`, each scaled to its share of the weight, which is at most 1."""
+        shares = np.minimum(self.worth / np.maximum(self.counts, 1), 1)
+        return shares[:, None] * _verdicts(self.teachers, self.confidence, views)
+
+
+def _examples(exchanges: Sequence[_Exchange], piece: pa.RecordBatch) -> list[Examples]:
+    """For each view its true and pseudo-labels: without each fold in turn, and then all of them."""
+    views, labels, folds = _unpacked(piece)
+    unlabelled = np.isnan(labels)
+    votes = np.zeros((len(VIEWS), 1 + len(exchanges), len(labels)))
+    votes[:, 0] = np.where(unlabelled, 0, 2 * labels - 1)
+    for number, exchange in enumerate(exchanges, 1):
+        votes[:, number, unlabelled] = exchange.votes(views[unlabelled])
+    examples = []
+    for (columns, _), own in zip(VIEWS, votes):
+        good, times = np.maximum(own, 0).sum(axis=0), np.abs(own).sum(axis=0)
+        for fold in range(FOLDS + 1):
+            at = (times > 0) & (folds != fold)
+            examples.append(Examples(views[at, columns], good[at] / times[at], times[at]))
+    return examples
+
+
+def _calibrated(
+    known: DataFrame, bad: int, good: int, models: Sequence[np.ndarray], taught: np.ndarray
+) -> list[View]:
+    """Scale the `models` of the `_examples` by Platt's method, on held-out `known` labels."""
+    by_view = [models[first : first + FOLDS + 1] for first in range(0, len(models), FOLDS + 1)]
+
+    def held_out(piece: pa.RecordBatch) -> list[Examples]:
+        """No feature at all, for the prior, and then the held-out log-odds of each view."""
+        views, labels, folds = _unpacked(piece)
+        softened = np.where(labels == 1, 1 - 1 / (good + 2), 1 / (bad + 2))
+        examples = [Examples(views[:, :0], softened)]
+        for (columns, _), own in zip(VIEWS, by_view):
+            log_odds = np.zeros((len(labels), 1))
+            for fold in range(FOLDS):
+                log_odds[folds == fold, 0] = margins(own[fold], views[folds == fold, columns])
+            examples.append(Examples(log_odds, softened))
+        return examples
+
+    unscaled = [np.zeros(1), *(np.array([1.0, 0.0]) for _ in VIEWS)]
+    scales = fit_logistic(known, held_out, [1e-3] * len(unscaled), unscaled)
+
+    def true_losses(piece: pa.RecordBatch) -> list[np.ndarray]:
+        each = [margins(scale, own.features) for scale, own in zip(scales, held_out(piece))]
+        return [log_losses(np.array(each), piece["label"].to_numpy()).sum(axis=1)]
+
+    entropy, *losses = totals(known, true_losses, [len(scales)])[0].tolist()
+    calibrated = []
+    for number, (columns, _) in enumerate(VIEWS):
+        weights, (slope, intercept), skill = by_view[number][-1], scales[1 + number], 0.0
+        # Otherwise there are too few labels to hold any out: a fold has lost a whole class.
+        if slope > 0 and entropy > 0:
+            weights = np.append(slope * weights[:-1], slope * weights[-1] + intercept)
+            skill = max(1 - losses[number] / entropy, 0.0)
+        calibrated.append(View(columns, weights, skill, int(taught[number])))
+    return calibrated
 
 
 def co_train(
     docs: DataFrame,
     labels: DataFrame,
     metadata: Sequence[str] = ("source", "lang", "n_chars"),
-    max_labelled: int = 10_000,
+    *,
     exchanges: int = 2,
     per_exchange: int = 1_000,
     confidence: float = 0.97,
 ) -> QualityModel:
     """Learn from `docs` (`doc_id`, `text`, the `metadata`) and `labels` (`doc_id`, `quality` 0/1).
 
-    The models are fitted in one place, to at most `max_labelled` labelled documents and
-    `per_exchange` pseudo-labelled ones from each exchange, but never more of these than there are
-    true labels. Both are drawn by hash from the whole corpus, so reruns agree.
+    The models are fitted and calibrated in Spark, on every labelled document and every
+    pseudo-label. The pseudo-labels that a view gets in one exchange together weigh at most as much
+    as `per_exchange` true labels, and never more than all of those. Nothing is drawn, so reruns
+    agree, on another number of cores up to rounding.
 
     Labels that are null, contradict one another or match no document are ignored, and repeated
     rows count once. Without any label every score is 0.5, and with labels of one class only every
     document is given that class.
     """
-    corpus = store(docs.select("doc_id", packed_views(docs, metadata).alias("views")))
-    chosen = F.broadcast(_labelled(corpus, labels, max_labelled))
-    known = (
-        corpus.join(chosen, "doc_id")
-        .groupBy("doc_id", "label")
-        .agg(F.max("views").alias("views"))
-        .withColumn("fold", F.pmod(F.hash("views"), F.lit(FOLDS)))
-        .toArrow()
-        .sort_by("doc_id")
-    )
-    unlabelled = corpus.join(chosen, "doc_id", "left_anti").select("views")
-    views = [View.fit(*view, known, known[:0]) for view in VIEWS]
-    lessons = [[], []]
-    for exchange in range(exchanges):
-        offers = _pseudo_labels(
-            unlabelled, views, confidence, min(per_exchange, len(known)), exchange
-        )
-        lessons = [[*earlier, offer] for earlier, offer in zip(lessons, reversed(offers))]
-        views = [View.fit(*view, known, pa.concat_tables(own)) for view, own in zip(VIEWS, lessons)]
+    rows = _training_rows(docs, labels, metadata)
+    known = rows.where(F.col("label").isNotNull())
+    bad, good = known.agg(*(F.count_if(F.col("label") == label) for label in (0, 1))).first()
+    penalties = [penalty for _, penalty in VIEWS for _ in range(FOLDS + 1)]
+    models = [np.zeros(own.stop - own.start + 1) for own, _ in VIEWS for _ in range(FOLDS + 1)]
+    models = fit_logistic(known, partial(_examples, []), penalties, models)
+    held, views = [], _calibrated(known, bad, good, models, np.zeros(len(VIEWS)))
+    for _ in range(exchanges):
+        held.append(_Exchange.over(rows, views, confidence, min(per_exchange, bad + good)))
+        models = fit_logistic(rows, partial(_examples, held), penalties, models)
+        views = _calibrated(known, bad, good, models, sum(exchange.counts for exchange in held))
     return QualityModel(*views, tuple(metadata))

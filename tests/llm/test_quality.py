@@ -19,26 +19,32 @@ def chance(log_odds: np.ndarray) -> np.ndarray:
     return np.exp(-np.logaddexp(0, -log_odds))
 
 
-def log_odds_by_hand(known: np.ndarray, labels: np.ndarray, penalty: float, asked: np.ndarray):
+def log_odds_by_hand(
+    known: np.ndarray, labels: np.ndarray, penalty: float, asked: np.ndarray, times=1.0
+):
     """Fit a ridge logistic model to the `known` rows by short Newton steps, and apply it."""
     design = np.c_[known, np.ones(len(known))]
     ridge, weights = np.diag([penalty] * known.shape[1] + [1e-3]), np.zeros(design.shape[1])
     for _ in range(25):
         fitted = chance(design @ weights)
-        curvature = (design.T * fitted * (1 - fitted)) @ design + ridge
-        weights += 0.7 * np.linalg.solve(curvature, design.T @ (labels - fitted) - ridge @ weights)
+        curvature = (design.T * times * fitted * (1 - fitted)) @ design + ridge
+        slope = design.T @ (times * (labels - fitted)) - ridge @ weights
+        weights += 0.7 * np.linalg.solve(curvature, slope)
     return asked @ weights[:-1] + weights[-1]
 
 
 def view_by_hand(features, penalty, labels, folds, lessons) -> tuple[np.ndarray, float]:
     """The calibrated log-odds of all rows, and the view's skill. The first rows have `labels`."""
-    rows = np.array([*range(len(labels)), *(row for row, _ in lessons)])
-    targets = np.array([*labels, *(label for _, label in lessons)], float)
+    rows = np.array([*range(len(labels)), *(row for row, _, _ in lessons)])
+    targets = np.array([*labels, *(label for _, label, _ in lessons)], float)
+    times = np.array([*np.ones(len(labels)), *(share for _, _, share in lessons)])
     held_out = np.zeros(len(labels))
     for fold in range(FOLDS):
         held = np.flatnonzero(folds[: len(labels)] == fold)
         rest, their_targets = np.delete(rows, held), np.delete(targets, held)
-        held_out[held] = log_odds_by_hand(features[rest], their_targets, penalty, features[held])
+        held_out[held] = log_odds_by_hand(
+            features[rest], their_targets, penalty, features[held], np.delete(times, held)
+        )
     good, bad = labels.sum(), (1 - labels).sum()
     soft = np.where(labels == 1, (good + 1) / (good + 2), 1 / (bad + 2))
 
@@ -49,10 +55,11 @@ def view_by_hand(features, penalty, labels, folds, lessons) -> tuple[np.ndarray,
         return -np.log(np.where(labels == 1, chances, 1 - chances)).sum()
 
     skill = 1 - loss(chance(calibrated(held_out))) / loss(soft.mean())
-    return calibrated(log_odds_by_hand(features[rows], targets, penalty, features)), max(skill, 0)
+    log_odds = log_odds_by_hand(features[rows], targets, penalty, features, times)
+    return calibrated(log_odds), max(skill, 0)
 
 
-def co_trained_by_hand(features, labels, folds, draws) -> tuple[np.ndarray, list[list]]:
+def co_trained_by_hand(features, labels, folds, exchanges) -> tuple[np.ndarray, list[list]]:
     """The combined score and each view's for all rows, and what each view was taught."""
     lessons = [[], []]
 
@@ -60,14 +67,15 @@ def co_trained_by_hand(features, labels, folds, draws) -> tuple[np.ndarray, list
         views = [(features[:, columns], penalty, labels, folds) for columns, penalty in VIEWS]
         return tuple(zip(*(view_by_hand(*view, own) for view, own in zip(views, lessons))))
 
-    for draw in draws:
+    for _ in range(exchanges):
         chances = chance(np.array(fit()[0]))
         verdicts = 1 * (chances >= 0.97) - (chances <= 0.03)
         for teacher, pupil in (0, 1), (1, 0):
             undisputed = (verdicts[teacher] != 0) & (verdicts[pupil] != -verdicts[teacher])
-            rows = [row for row in np.argsort(draw) if row >= len(labels) and undisputed[row]]
-            distinct = list({draw[row]: row for row in rows}.values())[: len(labels)]
-            lessons[pupil] += [(row, verdicts[teacher, row] > 0) for row in distinct]
+            rows = [row for row in range(len(labels), len(features)) if undisputed[row]]
+            distinct = {features[row].tobytes(): row for row in rows}.values()
+            share = len(labels) / max(len(distinct), len(labels))
+            lessons[pupil] += [(row, verdicts[teacher, row] > 0, share) for row in distinct]
     log_odds, skills = fit()
     return chance(np.array([np.average(log_odds, axis=0, weights=skills), *log_odds])).T, lessons
 
@@ -95,17 +103,16 @@ def test_the_query_scores_as_a_plain_co_training(spark, docs, sample, tmp_path):
     as_table(labels, tmp_path, "labels")
     scores = pandas_of(queries.quality_scores(spark, as_table(docs, tmp_path))).set_index("doc_id")
     views = packed_views(docs, ["source", "lang", "n_chars"]).alias("views")
-    draws = [uniform(F.lit(exchange), "views").alias(f"draw{exchange}") for exchange in (0, 1)]
-    ids, packed, known, *others = (
+    ids, packed, known, folds = (
         docs.select("doc_id", views)
         .join(labels.select("doc_id", F.col("quality").cast("int")), "doc_id", "left")
-        .select("*", F.pmod(F.hash("views"), F.lit(FOLDS)), *draws)
+        .select("*", F.pmod(F.hash("views"), F.lit(FOLDS)))
         .orderBy(F.col("quality").isNull(), "doc_id")
         .toArrow()
         .columns
     )
-    features, (folds, *draws) = unpack_views(packed).astype(float), map(np.array, others)
-    expected, lessons = co_trained_by_hand(features, known.drop_null().to_numpy(), folds, draws)
+    features, folds = unpack_views(packed).astype(float), np.array(folds)
+    expected, lessons = co_trained_by_hand(features, known.drop_null().to_numpy(), folds, 2)
     found = scores.loc[ids.to_numpy(), ["quality_score", "content_score", "metadata_score"]]
     assert all(lessons) and len(scores) == len(ids)
     np.testing.assert_allclose(found, expected, atol=2e-3)
@@ -129,6 +136,35 @@ def test_the_content_view_teaches_a_source_that_has_no_labels(spark):
     assert taught.metadata_score < alone.metadata_score
 
 
+def test_every_label_counts_however_many_there_are(spark):
+    # Made-up documents, which are the more often good the higher the number of their source.
+    docs = spark.range(24_000).selectExpr(
+        "id AS doc_id", "concat('word ', id % 997) AS text", "string(id % 40) AS source"
+    )
+    docs = docs.withColumn("quality", (40 * uniform("doc_id") < F.col("doc_id") % 40).cast("int"))
+    model = co_train(docs, docs.select("doc_id", "quality"), ["source"], exchanges=0)
+    packed, labels, folds = (
+        docs.select(packed_views(docs, ["source"]).alias("views"), "quality")
+        .withColumn("fold", F.pmod(F.hash("views"), F.lit(FOLDS)))
+        .toArrow()
+        .columns
+    )
+    features, known = unpack_views(packed).astype(float), (labels.to_numpy(), folds.to_numpy())
+    columns, penalty = VIEWS[1]
+    log_odds, skill = view_by_hand(features[:, columns], penalty, *known, [])
+    np.testing.assert_allclose(model.metadata.log_odds(features), log_odds, atol=1e-3)
+    assert model.metadata.skill == pytest.approx(skill, abs=1e-5)
+
+
+def test_every_confident_document_teaches_once(spark):
+    # Made-up documents, in which shouted text stands for junk. Every row is repeated.
+    texts = [prose(n).upper().replace(" ", "!! ") if n % 2 else prose(n) for n in range(1_500)]
+    rows = [(n, text, "en", "bad" if n % 2 else "good") for n, text in enumerate(texts)]
+    labels = frame(spark, LABELS, [(n, 1 - n % 2) for n in range(300)])
+    model = co_train(documents(spark, 2 * rows).coalesce(2), labels, exchanges=1)
+    assert model.metadata.pseudo_labels == 1_200
+
+
 def test_odd_rows_all_get_a_score(model, odd_docs):
     result = model.score(with_clashes(odd_docs, "kept", "views"))
     assert_clashes_survive(result)
